@@ -44,7 +44,7 @@ def run_experiment(
     training = fit_network(study, method, config)
     scored = robust.predict(study.split("test"), training.model)
     predictions = checkpoint(scored.selectExpr("session_id", "y AS y_true", "y_prob", "y_pred", "group_id", "env"))
-    summary, *_ = in_parallel(
+    summary, groups, *_ = in_parallel(
         spark,
         lambda: summarize_runs(predictions, []).first(),
         lambda: write_report(worst_group_metrics(predictions, []), folder, "groups"),
@@ -52,7 +52,8 @@ def run_experiment(
         lambda: write_predictions(predictions, folder, runs={}),
         lambda: save_classifier(spark, training.model, files.join(folder, "model")),
     )
-    metrics = {**summary.asDict(), "best_epoch": training.best_epoch}
+    worst_auc = groups.selectExpr("min(auc) AS worst_group_auc").first()
+    metrics = {**summary.asDict(), **worst_auc.asDict(), "best_epoch": training.best_epoch}
     if method == "groupdro":
         metrics["group_weights"] = {str(group): weight for group, weight in training.group_weights.items()}
     files.write_json(spark, files.join(folder, "metrics.json"), metrics)

@@ -7,12 +7,13 @@ the same to a model share one fit. So the cost grows with the methods, and hardl
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.concurrency import in_parallel
+from matinee.concurrency import in_parallel, overlapped
 from matinee.config import ExperimentConfig
 from matinee.functions.classification import sigmoid
 from matinee.operators import robust
@@ -22,7 +23,7 @@ from matinee.operators.shift import Shift, apply_shifts, draw_sessions, name_cel
 from matinee.operators.study import Moments, measure_study
 from matinee.sources import files
 from matinee.sources.outputs import read_report, write_predictions, write_report, write_table
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import store
 from matinee.sources.tables import ddl, small_table
 
 RUN_KEY = {"train_method": "string", "shift_type": "string", "severity_pct": "int"}
@@ -52,21 +53,32 @@ def run_sweep(
     pending = {
         method: [shift for shift in shifts if not _is_finished(spark, output, method, shift)] for method in methods
     }
-    trainings = list(dict.fromkeys(shift.as_seen_in_training() for todo in pending.values() for shift in todo))
-    if trainings:
-        drawn = checkpoint(draw_sessions(sessions, config.features, config.seed))
-        study = measure_study(apply_shifts(drawn, trainings), config.features, len(trainings))
-        for method in filter(pending.get, methods):
-            cells = {shift: trainings.index(shift.as_seen_in_training()) for shift in pending[method]}
-            usable = study.restricted_to(c for c in cells.values() if _is_usable(study.cells[c], method))
-            fits = robust.LINEAR_METHODS[method](usable, config) if usable.cells else {}
-            models = {shift: fits[cell].model for shift, cell in cells.items() if cell in fits}
-            moments = {shift: study.cells[cell] for shift, cell in cells.items()}
-            _write_runs(drawn, method, models, moments, output)
+    if any(pending.values()):
+        _run(sessions, {method: todo for method, todo in pending.items() if todo}, output, config)
     results = read_report(spark, output, "metrics", StructType.fromDDL(ddl(_SIZES | _METRICS)))
     return write_table(results, output, "results")
 
 
+def _run(sessions: DataFrame, pending: Mapping[str, list[Shift]], output: str, config: ExperimentConfig) -> None:
+    """Train the methods side by side, and write their runs in order until one fails."""
+    shifts = [shift for todo in pending.values() for shift in todo]
+    trainings = list(dict.fromkeys(shift.as_seen_in_training() for shift in shifts))
+    cells = {shift: trainings.index(shift.as_seen_in_training()) for shift in shifts}
+    drawn = store(draw_sessions(sessions, config.features, config.seed))
+    study = measure_study(apply_shifts(drawn, trainings), config.features, len(trainings))
+
+    def train(method: str) -> dict[Shift, LinearModel]:
+        usable = [shift for shift in pending[method] if _is_usable(study.cells[cells[shift]], method)]
+        if not usable:
+            return {}
+        fits = robust.LINEAR_METHODS[method](study.restricted_to(map(cells.get, usable)), config)
+        return {shift: fits[cells[shift]].model for shift in usable}
+
+    trained = overlapped(sessions.sparkSession, *(partial(train, method) for method in pending))
+    for models, (method, todo) in zip(trained, pending.items()):
+        _write_runs(drawn, method, models, {shift: study.cells[cells[shift]] for shift in todo}, output)
+
+
 def _claim_output(spark: SparkSession, output: str, config: ExperimentConfig) -> None:
     """Refuse to add runs to a sweep that was started with other settings."""
     path, settings = files.join(output, "config.json"), json.loads(json.dumps(asdict(config)))

@@ -17,7 +17,7 @@ from matinee.operators.recommend import fit_hybrid, recommend_hybrid
 from matinee.sources import files, models
 from matinee.sources.delimited import read_dataset
 from matinee.sources.outputs import write_table
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import checkpoint, store
 
 
 class TrainingReport(NamedTuple):
@@ -92,14 +92,12 @@ def train_from_files(
     Rejected lines go to ``report_folder/rejected``. Returns the report, the number of ratings read
     and the number of distinct catalogue items.
     """
-    rating_lines, item_lines = read_dataset(spark, data_folder)
-    first_entry = F.min(F.struct("title", "genres")).alias("entry")
-    catalogue = item_lines.accepted.groupBy("item_id").agg(first_entry).select("item_id", "entry.*")
+    parsed_ratings, parsed_items, rejected = read_dataset(spark, data_folder)
     ratings, items, _ = in_parallel(
         spark,
-        lambda: checkpoint(rating_lines.accepted.drop("folder")),
-        lambda: checkpoint(catalogue),
-        lambda: write_table(rating_lines.rejected.union(item_lines.rejected), report_folder, "rejected"),
+        lambda: store(parsed_ratings),
+        lambda: store(parsed_items),
+        lambda: write_table(rejected, report_folder, "rejected"),
     )
     report = train_and_evaluate(ratings, items, stop_words, model_folder, report_folder, config)
     return report, *in_parallel(spark, ratings.count, items.count)

@@ -5,6 +5,8 @@ from itertools import pairwise
 
 import numpy as np
 
+ROWS_IN_CACHE = 256
+
 
 def layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each layer's weights and biases, as views into the flat vector."""
@@ -27,9 +29,13 @@ def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
 def logits(parameters: np.ndarray, sizes: Sequence[int], x: np.ndarray) -> np.ndarray:
     """The log-odds of class 1, without dropout."""
     *hidden, (weights, bias) = layers(parameters, sizes)
-    for layer_weights, layer_bias in hidden:
-        x = np.maximum(x @ layer_weights + layer_bias, 0)
-    return (x @ weights + bias)[:, 0]
+    log_odds = np.empty(len(x))
+    for start in range(0, len(x), ROWS_IN_CACHE):
+        part = x[start : start + ROWS_IN_CACHE]
+        for layer_weights, layer_bias in hidden:
+            part = np.maximum(part @ layer_weights + layer_bias, 0)
+        log_odds[start : start + ROWS_IN_CACHE] = (part @ weights + bias)[:, 0]
+    return log_odds
 
 
 def probabilities(log_odds: np.ndarray) -> np.ndarray:
@@ -55,9 +61,10 @@ def gradient(
     """The gradient of the mean weighted log loss, and the labelled rows' losses.
 
     Rows of ``x`` beyond those of ``y`` are unlabelled deployment rows. They add ``coral_weight``
-    times the covariance distance between the two sets' last hidden activations.
+    times the covariance distance between the two sets' last hidden activations. The arithmetic
+    has the precision of the arguments.
     """
-    network, n, keep = layers(parameters, sizes), len(y), 1 - dropout
+    network, n, keep = layers(parameters, sizes), len(y), x.dtype.type(1 - dropout)
     activations = [x]
     for weights, bias in network[:-1]:
         hidden = np.maximum(activations[-1] @ weights + bias, 0)
@@ -66,7 +73,7 @@ def gradient(
     log_odds = (activations[-1][:n] @ network[-1][0] + network[-1][1])[:, 0]
 
     total = np.empty_like(parameters)
-    slope = np.zeros((len(x), 1))
+    slope = np.zeros((len(x), 1), x.dtype)
     slope[:n, 0] = row_weights * (probabilities(log_odds) - y) / n
     for depth, (weight_slope, bias_slope) in reversed(list(enumerate(layers(total, sizes)))):
         inputs = activations[depth]

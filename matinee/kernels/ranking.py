@@ -13,13 +13,27 @@ from matinee.kernels.arrays import gather, offsets_of, owners, ragged, to_lists,
 TIE_DECIMALS = 9
 # Scores whose range is narrower than this all scale to 0.
 FLAT_RANGE = 1e-8
-# How many scores exist at once in a task; small enough for the processor's cache.
-CHUNK_SCORES = 2**18
+# How many scores of one kind exist at once in a task.
+CHUNK_SCORES = 2**19
 MAX_COMMON_TERMS = 128
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Workspace:
+    """Named matrices that every chunk reuses. Fresh memory would cost as much as the arithmetic."""
+
+    def __init__(self):
+        self._memory = {}
+
+    def matrix(self, name: str, n_rows: int, n_columns: int) -> np.ndarray:
+        """A matrix with arbitrary content, valid until the name is asked for again."""
+        size = n_rows * n_columns
+        if name not in self._memory or len(self._memory[name]) < size:
+            self._memory[name] = np.empty(size)
+        return self._memory[name][:size].reshape(n_rows, n_columns)
+
+
 class TermIndex:
     """Items' text vectors, arranged for multiplication.
 
@@ -27,8 +41,8 @@ class TermIndex:
     others are looked up in posting lists.
     """
 
-    def __init__(self, vectors):
-        self.n_items = len(vectors)
+    def __init__(self, vectors, workspace: Workspace):
+        self.n_items, self.workspace = len(vectors), workspace
         self.offsets, entries = ragged(vectors)
         encoded = entries.field("term").dictionary_encode()
         self.terms = encoded.dictionary
@@ -62,13 +76,15 @@ class TermIndex:
         return self._dense(len(vectors), owners(offsets)[known], columns[known], weights[known])
 
     def _dense(self, n_rows, rows, columns, weights) -> np.ndarray:
-        profiles = np.zeros((n_rows, len(self.terms)))
+        profiles = self.workspace.matrix("profiles", n_rows, len(self.terms))
+        profiles.fill(0)
         np.add.at(profiles.ravel(), rows * len(self.terms) + columns, weights)
         return profiles
 
     def dot(self, profiles: np.ndarray) -> np.ndarray:
         """The dot product of every profile with every item."""
-        scores = profiles[:, self.common] @ self.common_weights
+        scores = self.workspace.matrix("text", len(profiles), self.n_items)
+        np.matmul(profiles[:, self.common], self.common_weights, out=scores)
         rare = profiles != 0
         rare[:, self.common] = False
         rows, terms = np.divmod(np.flatnonzero(rare), max(1, len(self.terms)))
@@ -94,7 +110,8 @@ class ItemBlock:
 
         self.ids = to_numpy(items["item_id"])
         self.by_id = np.argsort(self.ids)
-        self.text = TermIndex(items["vector"][self.with_text])
+        self.workspace = Workspace()
+        self.text = TermIndex(items["vector"][self.with_text], self.workspace)
         self.factors = to_matrix(items["factors"][self.with_factors], rank)
         self.lengths = np.linalg.norm(self.factors, axis=1)
         self.by_length = np.argsort(-self.lengths, kind="stable")
@@ -121,7 +138,11 @@ class Chunk:
         offsets, seen = ragged(lists["seen"])
         found, self.seen_columns = block.locate(to_numpy(seen))
         self.seen_rows = owners(offsets)[found]
-        self._raw, self._scaled = {}, {}
+        self._raw, self._bounds = {}, {}
+
+    def matrix(self, name: str, n_columns: int) -> np.ndarray:
+        """Reused memory for a matrix with one row per list."""
+        return self.block.workspace.matrix(name, len(self.k), n_columns)
 
     def _profiles(self) -> np.ndarray:
         if "profile" in self.lists.schema.names:
@@ -138,37 +159,42 @@ class Chunk:
             if side == "text":
                 self._raw[side] = self.block.text.dot(self._profiles())
             else:
-                self._raw[side] = self.factors @ self.block.factors.T
+                scores = self.matrix(side, len(self.block.factors))
+                self._raw[side] = np.matmul(self.factors, self.block.factors.T, out=scores)
         return self._raw[side]
 
     def bounds(self, side: str) -> tuple[np.ndarray, np.ndarray]:
         """Each list's lowest and highest raw score: over all blocks if given, else in this one."""
         if f"{side}_low" in self.lists.schema.names:
             return to_numpy(self.lists[f"{side}_low"]), to_numpy(self.lists[f"{side}_high"])
-        return self.raw(side).min(1, initial=np.inf), self.raw(side).max(1, initial=-np.inf)
-
-    def scaled(self, side: str) -> np.ndarray:
-        """Raw scores stretched to run from 0 to 1 within each list."""
-        if side not in self._scaled:
-            low, high = self.bounds(side)
-            scores = self.raw(side) - low[:, None]
-            scores /= np.where(high - low < FLAT_RANGE, np.inf, high - low)[:, None]
-            self._scaled[side] = scores
-        return self._scaled[side]
-
-    def best(self, scores: np.ndarray, columns, rows=slice(None)) -> Entries:
+        if side not in self._bounds:
+            raw = self.raw(side)
+            self._bounds[side] = raw.min(1, initial=np.inf), raw.max(1, initial=-np.inf)
+        return self._bounds[side]
+
+    def scale(self, side: str, weights, out: np.ndarray) -> np.ndarray:
+        """Stretch each list's raw scores to run from 0 to its weight."""
+        low, high = self.bounds(side)
+        np.subtract(self.raw(side), low[:, None], out=out)
+        out *= (weights / np.where(high - low < FLAT_RANGE, np.inf, high - low))[:, None]
+        return out
+
+    def best(self, scores: np.ndarray, columns, rows=slice(None), above=-np.inf) -> Entries:
         """The top unseen entries of a score matrix over the given lists and item columns.
 
-        Minus infinity marks an item that is no candidate. The matrix is overwritten.
+        Only scores greater than ``above`` qualify, so minus infinity rules an item out.
         """
         rows, columns = np.arange(len(self.k))[rows], np.arange(len(self.block.ids))[columns]
         seen_rows = _inverse(rows, len(self.k))[self.seen_rows]
         seen_columns = _inverse(columns, len(self.block.ids))[self.seen_columns]
         inside = (seen_rows >= 0) & (seen_columns >= 0)
-        scores[seen_rows[inside], seen_columns[inside]] = -np.inf
+        seen = seen_rows[inside], seen_columns[inside]
+        hidden, scores[seen] = scores[seen], -np.inf
 
         floor = _kth_best_at_least(scores, int(self.k.max(initial=1))) - 2 * 10.0**-TIE_DECIMALS
-        cells = np.flatnonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None])
+        cells = np.flatnonzero(scores > np.maximum(np.nextafter(floor, -np.inf), above)[:, None])
+        scores[seen] = hidden
+
         row, column = np.divmod(cells, max(1, len(columns)))
         row, column, score = rows[row], columns[column], scores.ravel()[cells]
         level = np.floor(score * 10.0**TIE_DECIMALS + 0.5)
@@ -205,9 +231,8 @@ class TextRule:
     positive_only: bool = False
 
     def entries(self, chunk: Chunk) -> Entries:
-        raw = chunk.raw("text")
-        scores = np.where(raw > 0, raw, -np.inf) if self.positive_only else raw.copy()
-        return chunk.best(scores, chunk.block.with_text)
+        above = 0.0 if self.positive_only else -np.inf
+        return chunk.best(chunk.raw("text"), chunk.block.with_text, above=above)
 
 
 @dataclass(frozen=True)
@@ -218,8 +243,8 @@ class FactorRule:
     n_components: int | None = None
 
     def entries(self, chunk: Chunk) -> Entries:
-        leading = slice(self.n_components)
-        scores = chunk.factors[:, leading] @ chunk.block.factors[:, leading].T
+        leading, scores = slice(self.n_components), chunk.matrix("rule", len(chunk.block.factors))
+        np.matmul(chunk.factors[:, leading], chunk.block.factors[:, leading].T, out=scores)
         scores += np.where(chunk.modelled, self.mean, 0.0)[:, None]
         return chunk.best(scores, chunk.block.with_factors)
 
@@ -272,15 +297,16 @@ class BlendRule:
 
     def entries(self, chunk: Chunk) -> Entries:
         block = chunk.block
-        scores = np.zeros((len(chunk.k), block.with_factors.stop))
-        np.multiply(chunk.scaled("text"), self.content_weight, out=scores[:, block.with_text])
+        scores = chunk.matrix("rule", block.with_factors.stop)
+        chunk.scale("text", self.content_weight, out=scores[:, block.with_text])
+        scores[:, block.with_text.stop :] = np.where(chunk.cold, -np.inf, 0.0)[:, None]
         factor_weights = np.where(chunk.cold, 0.0, self.factor_weight)
-        scores[:, block.with_factors] += chunk.scaled("factor") * factor_weights[:, None]
-        if chunk.cold.any():
-            ranks = block.pop_ranks[block.with_text]
-            ranked = (ranks > 0) & (ranks <= self.prior_depth)
-            scores[chunk.cold, block.with_text] += self.prior_weight / np.where(ranked, ranks, np.inf)
-            scores[chunk.cold, block.with_text.stop :] = -np.inf
+        factor_part = chunk.matrix("part", len(block.factors))
+        scores[:, block.with_factors] += chunk.scale("factor", factor_weights, out=factor_part)
+        ranks = block.pop_ranks[block.with_text]
+        prior = self.prior_weight / np.where((ranks > 0) & (ranks <= self.prior_depth), ranks, np.inf)
+        for row in np.flatnonzero(chunk.cold):
+            scores[row, block.with_text] += prior
         return self._padded(chunk, chunk.best(scores, slice(scores.shape[1])))
 
     @staticmethod

@@ -62,8 +62,8 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFra
     """
     outcomes = _outcomes(predictions)
     per_score = _aggregate(outcomes, [*by, "y_prob"], positives="sum(positives)", negatives="sum(negatives)")
-    running = {"negatives_so_far": F.col("negatives")}
-    ranked = skew.with_running_sums(per_score, by, ["y_prob"], running, hot=skew.find_hot_keys(outcomes, by))
+    running, hot = {"negatives_so_far": F.col("negatives")}, skew.find_hot_keys(outcomes, by)
+    ranked = skew.with_position(per_score, by, ["y_prob"], "place", sums=running, hot=hot)
     return _aggregate(ranked.withColumn("bin", probability_bin()), by, **_QUALITY, auc=_AUC)
 
 
@@ -128,18 +128,15 @@ def worst_group_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarize_runs(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per run with its average, worst-group and calibration metrics."""
-    scoped = predictions.selectExpr(
-        *by, "y_true", "y_prob", "stack(2, true, NULL, false, group_id) AS (overall, group_id)"
-    )
-    overall = {name: f"max({name}) FILTER (WHERE overall)" for name in (*_QUALITY, "auc")}
+    """:func:`classification_metrics`, with the accuracy and log loss of the worst ``group_id``."""
+    overall = classification_metrics(predictions, by)
+    groups = _aggregate(_outcomes(predictions), [*by, "group_id"], group_accuracy=_ACCURACY, group_loss=_LOG_LOSS)
     return _aggregate(
-        classification_metrics(scoped, [*by, "overall", "group_id"]),
+        overall.unionByName(groups, allowMissingColumns=True),
         by,
-        **overall,
-        worst_group_accuracy="min(accuracy) FILTER (WHERE NOT overall)",
-        worst_group_log_loss="max(log_loss) FILTER (WHERE NOT overall)",
-        worst_group_auc="min(auc) FILTER (WHERE NOT overall)",
+        **{name: f"max({name})" for name in (*_QUALITY, "auc")},
+        worst_group_accuracy="min(group_accuracy)",
+        worst_group_log_loss="max(group_loss)",
     )
 
 

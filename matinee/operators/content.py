@@ -133,14 +133,17 @@ def user_profiles(history: DataFrame, vectors: DataFrame, key: str = "user_id")
     views = entries.groupBy(key, "item_id").agg(F.count("*").alias("views"))
     vectors = checkpoint(vectors)
     catalogued = skew.join_lookup(views, vectors.select("item_id"), "item_id", "left_semi")
+
+    def average(counted: DataFrame) -> DataFrame:
+        return (
+            skew.join_lookup(counted, vectors, "item_id", row_bytes=vector_bytes())
+            .selectExpr(key, "views / n_views AS share", "inline(vector)")
+            .groupBy(key, "term")
+            .agg(F.expr("sum(share * weight) AS weight"))
+        )
+
     hot = skew.find_hot_keys(entries, [key])
-    counted = skew.with_group_stats(catalogued, [key], {"n_views": F.sum("views")}, hot)
-    return (
-        skew.join_lookup(counted, vectors, "item_id", row_bytes=vector_bytes())
-        .selectExpr(key, "views / n_views AS share", "inline(vector)")
-        .groupBy(key, "term")
-        .agg(F.expr("sum(share * weight) AS weight"))
-    )
+    return skew.with_group_stats(catalogued, [key], {"n_views": F.sum("views")}, hot, then=average)
 
 
 def content_scores(pairs: DataFrame, history: DataFrame, vectors: DataFrame) -> DataFrame:

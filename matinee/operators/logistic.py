@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.classification import MIN_PROBABILITY, sigmoid
-from matinee.operators.study import Scaler, sql_double, symmetric
+from matinee.operators.study import Scaler, per_cell, sql_double, symmetric
 
 # A Newton step this short is still taken, and leaves an error of about its square.
 STEP_TOLERANCE = 1e-4
@@ -87,16 +87,6 @@ def update_group_weights(weights: np.ndarray, losses: np.ndarray, eta: float) ->
     return raised / raised.sum()
 
 
-def per_cell(values: Mapping[int, Sequence[float]]) -> Column:
-    """The array that belongs to a row's ``cell``.
-
-    Numbers inside an array literal are no part of the generated code, which is therefore compiled
-    once and reused by every pass.
-    """
-    arrays = (", ".join(map(sql_double, values.get(cell, [0.0]))) for cell in range(max(values) + 1))
-    return F.expr("array({})[cell]".format(", ".join(f"array({array})" for array in arrays)))
-
-
 def with_cell_logits(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
     """The rows of the cells that have a model, with that model's log-odds as ``logit``."""
     features = next(iter(models.values())).scaler.features
@@ -107,7 +97,7 @@ def with_cell_logits(rows: DataFrame, models: Mapping[int, LinearModel]) -> Data
     size = len(features)
     products = (f"(`{name}` - _numbers[{i}]) * _numbers[{size + i}]" for i, name in enumerate(features))
     logit = F.expr(" + ".join([f"_numbers[{2 * size}]", *products]))
-    modelled = rows.where(F.col("cell").isin(*models)).withColumn("_numbers", per_cell(numbers))
+    modelled = rows.withColumn("_numbers", per_cell(numbers)).where("_numbers IS NOT NULL")
     return modelled.withColumn("logit", logit).drop("_numbers")
 
 
@@ -191,16 +181,13 @@ def _expand(
         *(f"_curvature * {x[i]} * {x[j]}" for i, j in zip(*np.triu_indices(size))),
     ]
     totals = (
-        rows.where(f"cell IN ({', '.join(map(str, problems))})")
-        .withColumn("_model", per_cell({cell: models.get(cell, []) for cell in problems}))
-        .where("size(_model) > 0")
+        rows.withColumn("_model", per_cell(models))
+        .where("_model IS NOT NULL")
+        .selectExpr("*", *(f"`{name}` - _model[{size + i}] AS {x[i + 1]}" for i, name in enumerate(features)))
+        .selectExpr("*", " + ".join(f"_model[{i}] * {value}" for i, value in enumerate(x)) + " AS _logit")
+        .selectExpr("*", "1 / (1 + exp(-_logit)) AS _p")
         .selectExpr(
-            "cell",
-            "_group",
-            "_w",
-            *(f"`{name}` - _model[{size + i}] AS {x[i + 1]}" for i, name in enumerate(features)),
-            " + ".join(f"_model[{i}] * {value}" for i, value in enumerate(x)) + " AS _logit",
-            "1 / (1 + exp(-_logit)) AS _p",
+            "*",
             "_w * (_p - _y) AS _slope",
             "_w * _p * (1 - _p) AS _curvature",
             "greatest(_logit, 0) - _y * _logit - ln(greatest(_p, 1 - _p)) AS _loss",

@@ -167,9 +167,9 @@ def _epoch_task(start, sizes, finished: int, shard_rows: float, groups, emphasis
             labelled, unlabelled = np.flatnonzero(is_train), np.flatnonzero(~is_train & ~is_val)
             for rows in np.array_split(random.permutation(labelled), -(-len(labelled) // batch_size)):
                 partners = random.choice(unlabelled, min(len(rows), len(unlabelled)), replace=False)
-                inputs = x[np.concatenate([rows, partners])]
+                inputs = x[np.concatenate([rows, partners])].astype(np.float32)
                 slope, losses[rows] = gradient(
-                    state[0], sizes, inputs, y[rows], weights[rows], coral_weight, dropout, random
+                    state[0].astype(np.float32), sizes, inputs, y[rows], weights[rows], coral_weight, dropout, random
                 )
                 n_steps += 1
                 adam_step(state, slope + decay * state[0], n_steps, rate)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import comparable
@@ -22,8 +22,8 @@ def item_stats(ratings: DataFrame) -> DataFrame:
 
 def rank_by_popularity(stats: DataFrame) -> DataFrame:
     """Add ``pop_rank`` to item statistics: by count, then mean rating, then id."""
-    order = [F.desc("cnt"), comparable("avg_rating").desc(), "item_id"]
-    return skew.with_position(checkpoint(stats), [], order, "pop_rank")
+    order, level = [F.desc("cnt"), F.desc("_level"), "item_id"], {"_level": comparable("avg_rating")}
+    return skew.with_position(checkpoint(stats), [], order, "pop_rank", sort_keys=level)
 
 
 def fit_popularity(ratings: DataFrame) -> DataFrame:
@@ -86,17 +86,22 @@ def backfill_popular(
     """
     keys = ["user_id", *by]
     reserve = recommend_popular(popularity, seen, k, users=lists).select(*PAIR, "rank")
-    padding = (
-        (reserve.join(lists, "user_id") if by else reserve)
-        .join(entries, [*keys, "item_id"], "left_anti")
-        .withColumn("origin", F.lit("popular"))
-    )
+    padding = reserve.join(lists, "user_id") if by else reserve
     combined = (
         entries.withColumn("origin", F.lit("ranker"))
-        .unionByName(padding, allowMissingColumns=True)
-        .withColumnRenamed("rank", "_place")
+        .unionByName(padding.withColumn("origin", F.lit("popular")), allowMissingColumns=True)
+        .withColumn("_place", F.expr(f"if(origin = 'ranker', rank, rank + {k})"))
+        .repartition(*keys)
+    )
+    # A list now has at most 2k rows, so plain windows are safe.
+    is_first = F.row_number().over(Window.partitionBy(*keys, "item_id").orderBy("_place")) == 1
+    return (
+        combined.withColumn("_first", is_first)
+        .where("_first")
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+        .where(F.col("rank") <= k)
+        .drop("_first", "_place")
     )
-    return skew.top_k(combined, keys, [F.col("origin") == "popular", "_place"], k).drop("_place")
 
 
 def approximate_reach(ratings: DataFrame, precision_bits: int = 12) -> DataFrame:

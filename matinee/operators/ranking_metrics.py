@@ -36,8 +36,8 @@ def mark_hits(
     hot = skew.find_hot_keys(entries, keys) if hot is None else hot
     relevant = distinct_pairs(truth).withColumn("hit", F.lit(True))
     marked = entries.join(relevant, PAIR, "left").fillna(False, ["hit"])
-    sums = {"place": F.lit(1), "hits_so_far": F.col("hit").cast("int")}
-    counted = skew.with_running_sums(marked, keys, order, sums, hot=hot)
+    sums = {"hits_so_far": F.col("hit").cast("int")}
+    counted = skew.with_position(marked, keys, order, "place", sums=sums, hot=hot)
     return counted.selectExpr(*keys, "int(place) AS rank", "item_id", "hit", "hits_so_far")
 
 

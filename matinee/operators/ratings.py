@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import skew
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import checkpoint, store
 
 PAIR = ["user_id", "item_id"]
 
@@ -55,9 +55,10 @@ def shuffle_within_user(ratings: DataFrame, seed: int = 42) -> DataFrame:
     The order comes from a hash of the row, so neither input order nor a retried task changes it.
     """
     draw = F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id"))
-    drawn = interactions(ratings).withColumn("_draw", draw)
     order = ["_draw", "ts", "rating"]
-    return skew.with_position(drawn, ["user_id"], order, "pos", size="n_rows").drop("_draw")
+    return skew.with_position(
+        interactions(ratings), ["user_id"], order, "pos", size="n_rows", sort_keys={"_draw": draw}
+    )
 
 
 def holdout_split(
@@ -80,7 +81,7 @@ def holdout_split(
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of :func:`holdout_split`, computed once for all the work that follows."""
-    stored = checkpoint(split.drop("pos"))
+    stored = store(split.drop("pos"))
     return stored.where("split_name = 'train'"), stored.where("split_name = 'test'")
 
 

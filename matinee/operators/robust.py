@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from matinee.config import ExperimentConfig
 from matinee.functions.classification import decision, sigmoid
 from matinee.operators import skew
-from matinee.operators.logistic import Fit, Problem, fit_logistic, per_cell, with_cell_logits
-from matinee.operators.study import Moments, Study, sql_double
+from matinee.operators.logistic import Fit, Problem, fit_logistic, with_cell_logits
+from matinee.operators.study import Moments, Study, covariances, only, per_cell, sql_double
 from matinee.sources.scratch import checkpoint
 
 
@@ -29,15 +29,13 @@ def _problem(moments: Moments, n_ones: int, n_zeros: int, transform: np.ndarray
     return Problem(moments.scaler, start, transform)
 
 
-def _label_problems(study: Study, aligned: bool = False) -> dict[int, Problem]:
-    problems = {}
-    for cell, moments in study.cells.items():
-        if not moments.has_both_classes:
-            raise ValueError("the train rows must hold both classes")
-        positive = moments.n_train_positive
-        transform = coral_transform(moments) if aligned else None
-        problems[cell] = _problem(moments, positive, moments.n_train - positive, transform)
-    return problems
+def _label_problems(study: Study, transforms: Mapping[int, np.ndarray] | None = None) -> dict[int, Problem]:
+    if not all(moments.has_both_classes for moments in study.cells.values()):
+        raise ValueError("the train rows must hold both classes")
+    return {
+        cell: _problem(m, m.n_train_positive, m.n_train - m.n_train_positive, (transforms or {}).get(cell))
+        for cell, m in study.cells.items()
+    }
 
 
 def fit_erm(study: Study, config: ExperimentConfig = ExperimentConfig()) -> dict[int, Fit]:
@@ -53,7 +51,8 @@ def fit_iw(study: Study, config: ExperimentConfig = ExperimentConfig()) -> dict[
 
 def fit_coral(study: Study, config: ExperimentConfig = ExperimentConfig()) -> dict[int, Fit]:
     """Training on aligned features. The model then applies to test rows as they are."""
-    return fit_logistic(study.split("train"), _label_problems(study, aligned=True), config.weight_decay)
+    transforms = {cell: coral_transform(*pair) for cell, pair in covariances(study).items()}
+    return fit_logistic(study.split("train"), _label_problems(study, transforms), config.weight_decay)
 
 
 def fit_group_dro(study: Study, config: ExperimentConfig = ExperimentConfig()) -> dict[int, Fit]:
@@ -121,25 +120,22 @@ def stratum_weights(
     return skew.join_lookup(train, weights, "_stratum", row_bytes=row_bytes).drop("_stratum")
 
 
-def coral_distance(moments: Moments) -> float | None:
-    """How far train and test covariances differ (Sun and Saenko 2016), if both exist."""
-    if moments.train_covariance is None or moments.test_covariance is None:
+def coral_distance(study: Study) -> float | None:
+    """How far a one-cell study's covariances differ (Sun and Saenko 2016), if both exist."""
+    if min(study.moments.n_train, study.moments.n_test) < 2:
         return None
-    gap = moments.train_covariance - moments.test_covariance
-    return float(np.sum(gap**2) / (4 * gap.size))
+    train, test = only(covariances(study))
+    return float(np.sum((train - test) ** 2) / (4 * train.size))
 
 
-def coral_transform(moments: Moments) -> np.ndarray:
+def coral_transform(train_covariance: np.ndarray, test_covariance: np.ndarray) -> np.ndarray:
     """The matrix that whitens train features and recolours them as test (Sun et al. 2016)."""
-    if moments.train_covariance is None or moments.test_covariance is None:
-        raise ValueError("alignment needs at least two train rows and two test rows")
 
     def regularised_power(covariance, exponent):
         values, vectors = np.linalg.eigh(covariance)
         return vectors * (values + 1) ** exponent @ vectors.T
 
-    whiten = regularised_power(moments.train_covariance, -0.5)
-    return whiten @ regularised_power(moments.test_covariance, 0.5)
+    return regularised_power(train_covariance, -0.5) @ regularised_power(test_covariance, 0.5)
 
 
 def coral_align(study: Study) -> DataFrame:
@@ -147,6 +143,6 @@ def coral_align(study: Study) -> DataFrame:
     standardised = study.moments.scaler.sql()
     aligned = {
         name: F.expr(" + ".join(f"{x} * {sql_double(c)}" for x, c in zip(standardised, column)))
-        for name, column in zip(study.features, coral_transform(study.moments).T)
+        for name, column in zip(study.features, coral_transform(*only(covariances(study))).T)
     }
     return study.split("train").withColumns(aligned)

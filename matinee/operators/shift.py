@@ -89,14 +89,19 @@ def apply_shifts(drawn: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
 
     ``cell`` is the shift's position in ``shifts``.
     """
+    predicates = [shift.target or TARGETS[shift.shift_type] for shift in shifts]
+    distinct = list(dict.fromkeys(predicates))
+    matches = ", ".join(f"coalesce({predicate}, false)" for predicate in distinct)
     settings = ", ".join(
-        f"struct({cell} AS cell, coalesce({shift.target or TARGETS[shift.shift_type]}, false) AS _target, "
+        f"struct({cell} AS cell, {distinct.index(predicates[cell])} AS _predicate, "
         f"{float(shift.as_seen_in_training().severity)}D AS _drop_rate, "
         f"{float(shift.severity * (shift.shift_type == 'concept'))}D AS _flip_rate)"
         for cell, shift in enumerate(shifts)
     )
     return (
-        drawn.selectExpr("*", f"inline(array({settings}))")
+        drawn.selectExpr("*", f"array({matches}) AS _matches")
+        .selectExpr("*", f"inline(array({settings}))")
+        .selectExpr("*", "_matches[_predicate] AS _target")
         .where("draw >= _drop_rate OR _target = (split_name = 'test')")
         .withColumns(
             {
@@ -104,7 +109,7 @@ def apply_shifts(drawn: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
                 "y": F.expr("if(_target AND split_name = 'test' AND draw < _flip_rate, 1 - y, y)"),
             }
         )
-        .drop("_target", "_drop_rate", "_flip_rate", "draw")
+        .drop("_matches", "_predicate", "_target", "_drop_rate", "_flip_rate", "draw")
     )
 
 

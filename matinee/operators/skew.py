@@ -6,10 +6,10 @@ Both routes are exact.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import limits
@@ -66,90 +66,91 @@ def with_group_stats(
     keys: Sequence[str],
     stats: Mapping[str, Column],
     hot: HotKeys | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add aggregates of each row's group as columns.
 
-    ``hot`` may be found beforehand on a superset of the rows that is cheaper to count.
+    ``hot`` may be found beforehand on a superset of the rows that is cheaper to count. ``then`` is
+    further per-group work; it runs on each route separately and so reuses the window's shuffle.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     windowed = {name: stat.over(Window.partitionBy(*keys)) for name, stat in stats.items()}
     if not hot:
-        return rows.withColumns(windowed)
+        return then(rows.withColumns(windowed))
     hot_rows, other_rows = hot.split(rows)
     hot_stats = hot_rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
-    return other_rows.withColumns(windowed).unionByName(_attach_bounded(hot_rows, hot_stats, keys))
+    return then(other_rows.withColumns(windowed)).unionByName(then(_attach_bounded(hot_rows, hot_stats, keys)))
 
 
-def with_running_sums(
+def with_position(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    sums: Mapping[str, Column],
+    name: str,
     size: str | None = None,
+    sums: Mapping[str, Column] | None = None,
+    sort_keys: Mapping[str, Column] | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add inclusive running sums of non-null values per group, and the group's size if named.
+    """Number each group's rows from 1 in ``name``, in 64 bits.
 
-    A hot group is cut into consecutive slices by range partitioning. Each slice is summed on its
-    own and then shifted by the totals of the slices before it.
+    ``size`` names a column for the group's number of rows, and ``sums`` adds inclusive running sums
+    of non-null values. ``sort_keys`` are computed columns for ``order``, such as hashes, that stay
+    out of the shuffle and the result. ``hot`` is as in :func:`with_group_stats`.
     """
+    sums, sort_keys = dict(sums or {}), dict(sort_keys or {})
     hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot_rows, other_rows = hot.split(rows) if hot else (None, rows)
+    grouped = other_rows.repartition(*keys) if keys else other_rows
+    group = Window.partitionBy(*keys).orderBy(*order)
+    columns = _running_sums(group, {name: F.lit(1), **sums})
+    if size:
+        columns[size] = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = grouped.withColumns(sort_keys).withColumns(columns).drop(*sort_keys)
     if not hot:
-        return _running_sums(rows, keys, order, sums, size)
-    hot_rows, other_rows = hot.split(rows)
+        return numbered
+    sliced = _number_in_slices(hot_rows.withColumns(sort_keys), hot, order, name, size or "_size", sums)
+    return numbered.union(sliced.select(*numbered.columns))
+
+
+def _running_sums(group: WindowSpec, sums: Mapping[str, Column]) -> dict[str, Column]:
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(value).over(so_far) for name, value in sums.items()}
+
+
+def _number_in_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], name: str, size: str, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Cut hot groups into consecutive slices, number each, and shift it by the slices before it."""
     spark = rows.sparkSession
-    wanted = math.ceil(hot.n_rows / limits.max_group_rows(spark))
     tasks = limits.parallelism(spark)
-    n_slices = min(max(wanted, tasks), 4 * tasks, MAX_SLICES)
-    # The input partition is the last sort key so that even identical rows spread over slices.
+    n_slices = min(max(math.ceil(hot.n_rows / limits.max_group_rows(spark)), tasks), 4 * tasks, MAX_SLICES)
+    # The input partition is the last range key so that even identical rows spread over slices.
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
     sliced = checkpoint(
-        hot_rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(n_slices, *keys, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
+        rows.withColumn("_slice", F.spark_partition_id())
+        .repartitionByRange(n_slices, *hot.keys, *order, "_slice")
+        .sortWithinPartitions(*hot.keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    slice_keys = [*keys, "_slice"]
-    slices = Window.partitionBy(*keys).orderBy("_slice")
+    slice_keys = [*hot.keys, "_slice"]
+    slices = Window.partitionBy(*hot.keys).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.count("*"), **{total: F.sum(value) for total, value in sums.items()}}
     offsets = sliced.groupBy(*slice_keys).agg(
-        *(F.sum(F.sum(value)).over(earlier).alias(f"_{name}") for name, value in sums.items()),
-        *([F.sum(F.count("*")).over(every).alias(size)] if size else []),
+        F.min("_row").alias("_first_row"),
+        F.sum(F.count("*")).over(every).alias(size),
+        *(F.sum(value).over(earlier).alias(f"_before_{total}") for total, value in totals.items()),
     )
-    shifted = (
-        _attach_bounded(_running_sums(sliced, slice_keys, order, sums), offsets, slice_keys)
-        .withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums})
-        .drop(*(f"_{name}" for name in sums))
+    if sums:
+        within_slice = _running_sums(Window.partitionBy(*slice_keys).orderBy("_row"), sums)
+        sliced = sliced.repartitionById(n_slices, "_slice").withColumns(within_slice)
+    return (
+        _attach_bounded(sliced, offsets, slice_keys)
+        .withColumn(name, F.expr("_row - _first_row + 1"))
+        .withColumns({total: F.expr(f"`{total}` + coalesce(`_before_{total}`, 0)") for total in totals})
     )
-    return _running_sums(other_rows, keys, order, sums, size).unionByName(shifted)
-
-
-def _running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column],
-    size: str | None = None,
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: F.sum(value).over(so_far) for name, value in sums.items()}
-    if size:
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        columns[size] = F.count("*").over(whole)
-    return rows.withColumns(columns)
-
-
-def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    size: str | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Number each group's rows from 1, as a 64-bit ``row_number`` that splits hot groups."""
-    return with_running_sums(rows, keys, order, {name: F.lit(1)}, size, hot)
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

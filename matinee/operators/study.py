@@ -1,15 +1,16 @@
 """Split sessions together with the feature moments that every training method starts from."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.config import ExperimentConfig
 from matinee.operators.shift import Shift, apply_shifts, draw_sessions
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -43,20 +44,25 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-@dataclass(frozen=True)
-class Moments:
-    """One cell's sizes, its train scaler, and the covariances of its standardised features.
+def per_cell(values: Mapping[int, Sequence[float]]) -> Column:
+    """The array that belongs to a row's ``cell``; null for a cell that has none.
 
-    A covariance is ``None`` for fewer than two rows.
+    Numbers inside an array literal are no part of the generated code, which is therefore compiled
+    once and reused by every pass.
     """
+    arrays = [list(map(float, values[cell])) if cell in values else None for cell in range(max(values) + 1)]
+    return F.expr(f"get(from_json('{json.dumps(arrays)}', 'array<array<double>>'), cell)")
+
+
+@dataclass(frozen=True)
+class Moments:
+    """One cell's sizes, and the means and deviations of its train rows."""
 
     n_train: int
     n_val: int
     n_test: int
     n_train_positive: int
     scaler: Scaler
-    train_covariance: np.ndarray | None
-    test_covariance: np.ndarray | None
 
     @property
     def has_both_classes(self) -> bool:
@@ -100,44 +106,54 @@ def prepare_study(sessions: DataFrame, config: ExperimentConfig = ExperimentConf
     drawn = draw_sessions(sessions, config.features, config.seed)
     rows = apply_shifts(drawn, [Shift(config.shift_type, config.severity)])
     kept = rows.select("cell", "session_id", "split_name", "env", "group_id", "y", *config.features)
-    return measure_study(checkpoint(kept), config.features, n_cells=1)
+    return measure_study(store(kept), config.features, n_cells=1)
 
 
 def measure_study(rows: DataFrame, features: Sequence[str], n_cells: int) -> Study:
     """Take the moments of all cells in one aggregation, which returns three rows per cell."""
-    names = [f"`{name}`" for name in features]
-    pairs = zip(*np.triu_indices(len(names)))
-    measures = {
-        "means": [f"avg({name})" for name in names],
-        "varies": [f"min({name}) < max({name})" for name in names],
-        "covariances": [f"covar_samp({names[i]}, {names[j]})" for i, j in pairs],
-    }
+    features = tuple(features)
+    means = ", ".join(f"avg(`{name}`)" for name in features)
+    deviations = ", ".join(f"if(min(`{name}`) < max(`{name}`), stddev_samp(`{name}`), 0)" for name in features)
     measured = rows.groupBy("cell", "split_name").agg(
         F.count("*").alias("n"),
         F.sum("y").alias("n_positive"),
-        *(F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in measures.items()),
+        F.expr(f"array({means}) AS means"),
+        F.expr(f"array({deviations}) AS deviations"),
     )
-    splits = {cell: {} for cell in range(n_cells)}
-    for row in measured.collect():
-        splits[row.cell][row.split_name] = row
-    cells = {cell: _moments(tuple(features), found) for cell, found in splits.items()}
-    return Study(rows, tuple(features), cells)
-
-
-def _moments(features: tuple[str, ...], splits: Mapping) -> Moments:
-    train = splits.get("train")
-    raw = [_covariance(splits.get(name), len(features)) for name in ("train", "test")]
-    zeros = (0.0,) * len(features)
-    deviations = zeros if raw[0] is None else (np.sqrt(np.diag(raw[0])) * train.varies).tolist()
-    scaler = Scaler(features, tuple(train.means) if train else zeros, tuple(deviations))
-    scale = np.outer(scaler.factors, scaler.factors)
-    sizes = (splits[name].n if name in splits else 0 for name in ("train", "val", "test"))
-    covariances = (None if matrix is None else matrix * scale for matrix in raw)
-    return Moments(*sizes, train.n_positive if train else 0, scaler, *covariances)
-
-
-def _covariance(row, size: int) -> np.ndarray | None:
-    return symmetric(row.covariances, size) if row and row.n > 1 else None
+    splits = {(row.cell, row.split_name): row for row in measured.collect()}
+
+    def moments(cell: int) -> Moments:
+        train, val, test = (splits.get((cell, name)) for name in ("train", "val", "test"))
+        sizes = (split.n if split else 0 for split in (train, val, test))
+        if train is None:
+            return Moments(*sizes, 0, Scaler.identity(features))
+        return Moments(*sizes, train.n_positive, Scaler(features, tuple(train.means), tuple(train.deviations)))
+
+    return Study(rows, features, {cell: moments(cell) for cell in range(n_cells)})
+
+
+def covariances(study: Study) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The sample covariances of each cell's standardised train features and test features."""
+    if any(min(moments.n_train, moments.n_test) < 2 for moments in study.cells.values()):
+        raise ValueError("covariances need at least two train rows and two test rows")
+    size = len(study.features)
+    scalers = {cell: [*m.scaler.means, *m.scaler.factors] for cell, m in study.cells.items()}
+    standardised = (f"(`{name}` - _scaler[{i}]) * _scaler[{size + i}] AS x{i}" for i, name in enumerate(study.features))
+    sums = ", ".join(f"sum(x{i})" for i in range(size))
+    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(*np.triu_indices(size)))
+    totals = (
+        study.split("train", "test")
+        .withColumn("_scaler", per_cell(scalers))
+        .where("_scaler IS NOT NULL")
+        .selectExpr("cell", "split_name", *standardised)
+        .groupBy("cell", "split_name")
+        .agg(F.count("*"), F.expr(f"array({sums}) AS sums"), F.expr(f"array({products}) AS products"))
+    )
+    found = {
+        (cell, split): (symmetric(second, size) - np.outer(first, first) / n) / (n - 1)
+        for cell, split, n, first, second in totals.collect()
+    }
+    return {cell: (found[cell, "train"], found[cell, "test"]) for cell in study.cells}
 
 
 def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import limits
+from matinee.concurrency import single_blas_thread
 from matinee.functions.scores import weighted_vector_sum
 from matinee.kernels.arrays import matrix_to_lists, to_matrix
 from matinee.kernels.products import RatingRows
@@ -68,7 +69,7 @@ def fit_svd(
     n_users = basis.count_users()
     rank = _checked_rank(n_components, min(n_users, n_items))
 
-    eigenvalues, rotation = _block_lanczos(basis, width, rank, tolerance, max_passes)
+    eigenvalues, rotation = _block_lanczos(basis, rank, tolerance, max_passes)
     model = FactorModel(*basis.factors(rotation), mean=mean, rank=rank)
     return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), n_users, n_items)
 
@@ -80,7 +81,8 @@ def _checked_rank(n_components: int, shorter_side: int) -> int:
     return rank
 
 
-def _block_lanczos(basis, width: int, rank: int, tolerance: float, max_passes: int):
+@single_blas_thread()
+def _block_lanczos(basis, rank: int, tolerance: float, max_passes: int):
     """The leading eigenvalues of R'R, and their eigenvectors as combinations of the basis.
 
     The basis holds orthonormal columns K and a pending block W. This loop sees only their inner

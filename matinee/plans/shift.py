@@ -60,8 +60,8 @@ def importance_weights_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coral_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feature covariances of train and test sessions differ."""
-    moments = _study(spark, data_dir).moments
-    row = (moments.n_train, moments.n_test, robust.coral_distance(moments))
+    study = _study(spark, data_dir)
+    row = (study.moments.n_train, study.moments.n_test, robust.coral_distance(study))
     return small_table(spark, [row], "n_train bigint, n_test bigint, distance double")
 
 

@@ -5,7 +5,6 @@ Spark's CSV reader would interpret some of those and accept numbers such as ``1e
 read as text, split, and checked against the declared schema.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -106,9 +105,10 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> Parsed:
         if name in file_format.required:
             checks.append(f"{field} != ''")
     fits = F.expr(" AND ".join(checks))
+    # No line holds a line break, and splitting at one plain character compiles no pattern per row.
+    fields = F.split(F.replace("raw_line", F.lit(file_format.separator), F.lit("\n")), "\n")
     # Exploding a one-element array keeps the optimiser from copying the split into every check.
-    fields = F.explode(F.array(F.split("raw_line", re.escape(file_format.separator))))
-    split = lines.withColumn("fields", fields)
+    split = lines.withColumn("fields", F.explode(F.array(fields)))
     accepted = split.where(fits).selectExpr("folder", *values)
     if GENRE_FLAGS[0] in file_format.columns:
         accepted = accepted.select("folder", "item_id", "title", genres_from_flags().alias("genres"))
@@ -125,9 +125,15 @@ def dataset_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: files.join(root, name) for name in files.list_names(spark, root, folders_only=True)}
 
 
-def read_dataset(spark: SparkSession, folder: str) -> tuple[Parsed, Parsed]:
-    """A folder's ratings and its catalogue, in the same schemas for either layout."""
+def read_dataset(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A folder's ratings, its catalogue with one row per id, and the rejected lines of both.
+
+    The schemas are the same for either layout.
+    """
     layout = detect_layout(spark, folder)
     if layout is None:
         raise FileNotFoundError(missing_pair_message(folder))
-    return read_files(spark, [folder], layout.ratings), read_files(spark, [folder], layout.items)
+    ratings, items = read_files(spark, [folder], layout.ratings), read_files(spark, [folder], layout.items)
+    first_entry = F.min(F.struct("title", "genres")).alias("entry")
+    catalogue = items.accepted.groupBy("item_id").agg(first_entry).select("item_id", "entry.*")
+    return ratings.accepted.drop("folder"), catalogue, ratings.rejected.union(items.rejected)

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,15 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder that Hadoop removes when this application ends."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, destination = _locate(spark, target)

@@ -36,12 +36,14 @@ class MergedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> int:
         """Merge in changes that have one row per key, and return the table's new version.
 
-        A stream passes its batch id as ``version``; a batch that is replayed is then skipped.
+        A stream passes its batch id as ``version``; a batch that is replayed is then not merged again.
         """
         live = self._live_parts()
         last = max(map(_number, live), default=-1)
         version = last + 1 if version is None else version
         if version <= last:
+            # The stateful steps of a replayed batch must still run, or their state is lost.
+            changes.write.format("noop").mode("append").save()
             return last
         if len(live) > self.max_changes:
             kind, changes = "snapshot", self.combine(self._scan(live).unionByName(changes))

@@ -60,5 +60,6 @@ def write_predictions(predictions: DataFrame, folder: str, runs: Mapping[str, st
 def read_predictions(spark: SparkSession, folder: str, runs: Mapping[str, str] = RUN_COLUMNS) -> DataFrame:
     """Read all exported runs; the run columns come from the folder names."""
     reader = spark.read.schema(ddl({**PREDICTION_FILE_COLUMNS, **runs})).options(mode="FAILFAST", **_CSV_OPTIONS)
-    rows = reader.csv(files.join(folder, "predictions"))
+    # An empty field reads as null under any marker; a non-empty marker lets a quoted "" stay text.
+    rows = reader.csv(files.join(folder, "predictions"), nullValue="\0")
     return rows.select(*runs, *PREDICTION_FILE_COLUMNS).withColumnRenamed("group", "group_id")

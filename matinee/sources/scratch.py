@@ -34,3 +34,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for large tables that are scanned many times.
+
+    Later scans then read only the columns they need. The table goes when the application ends.
+    """
+    spark = rows.sparkSession
+    table = files.join(files.make_temporary_folder(spark, shared_folder(spark)), "rows")
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
