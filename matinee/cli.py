@@ -77,7 +77,7 @@ def _experiment(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sessions, config = spark.read.parquet(arguments.sessions), _experiment_config(arguments.config)
     shifts = shift.shift_grid(arguments.shift_types, arguments.severities)
-    results = sweep.run_sweep(sessions, arguments.output, config, arguments.methods, shifts)
+    results = sweep.run_sweep(sessions, arguments.output, config, arguments.methods, shifts, arguments.network)
     results.orderBy(*sweep.RUN_KEY).show(1000)
 
 
@@ -114,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     grid.add_argument("--methods", nargs="+", choices=list(LINEAR_METHODS), default=list(LINEAR_METHODS))
     grid.add_argument("--shift-types", nargs="+", choices=list(shift.TARGETS), default=shift.GRID_TYPES)
     grid.add_argument("--severities", nargs="+", type=int, default=shift.GRID_SEVERITIES_PCT, help="in percent")
+    grid.add_argument("--network", action="store_true", help="train networks instead of linear models")
     return parser
 
 

@@ -1,13 +1,14 @@
-"""Every training method under every shift of a grid, with the linear classifier.
+"""Every training method under every shift of a grid.
 
-One method's cells are trained together, in the same passes over the sessions, and shifts that look
-the same to a model share one fit. So the cost grows with the methods, and hardly with the grid.
+Shifts that look the same to a model share one fit. With the linear classifier, one method's cells
+are also trained in the same passes over the sessions, so their number does not grow with the grid.
+Networks are trained one cell after another.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from matinee.functions.classification import sigmoid
 from matinee.operators import robust
 from matinee.operators.classifier_metrics import summarize_runs
 from matinee.operators.logistic import LinearModel, with_cell_logits
+from matinee.operators.network import Classifier, fit_network
 from matinee.operators.shift import Shift, apply_shifts, draw_sessions, name_cells, shift_grid
-from matinee.operators.study import Moments, measure_study
+from matinee.operators.study import Moments, Study, measure_study
 from matinee.sources import files
 from matinee.sources.outputs import read_report, write_predictions, write_report, write_table
 from matinee.sources.scratch import store
@@ -37,6 +39,7 @@ def run_sweep(
     config: ExperimentConfig = ExperimentConfig(),
     methods: Sequence[str] = tuple(robust.LINEAR_METHODS),
     shifts: Sequence[Shift] = tuple(shift_grid()),
+    use_network: bool = False,
 ) -> DataFrame:
     """Run what ``output`` does not hold yet, and gather all runs into the table ``results``.
 
@@ -49,42 +52,51 @@ def run_sweep(
     if len({(shift.shift_type, shift.severity_pct) for shift in shifts}) < len(shifts):
         raise ValueError("every shift needs its own type and whole-percent severity")
     spark = sessions.sparkSession
-    _claim_output(spark, output, config)
+    _claim_output(spark, output, {**asdict(config), "use_network": use_network})
     pending = {
         method: [shift for shift in shifts if not _is_finished(spark, output, method, shift)] for method in methods
     }
     if any(pending.values()):
-        _run(sessions, {method: todo for method, todo in pending.items() if todo}, output, config)
+        _run(sessions, {method: todo for method, todo in pending.items() if todo}, output, config, use_network)
     results = read_report(spark, output, "metrics", StructType.fromDDL(ddl(_SIZES | _METRICS)))
     return write_table(results, output, "results")
 
 
-def _run(sessions: DataFrame, pending: Mapping[str, list[Shift]], output: str, config: ExperimentConfig) -> None:
+def _run(
+    sessions: DataFrame, pending: Mapping[str, list[Shift]], output: str, config: ExperimentConfig, use_network: bool
+) -> None:
     """Train the methods side by side, and write their runs in order until one fails."""
     shifts = [shift for todo in pending.values() for shift in todo]
     trainings = list(dict.fromkeys(shift.as_seen_in_training() for shift in shifts))
     cells = {shift: trainings.index(shift.as_seen_in_training()) for shift in shifts}
     drawn = store(draw_sessions(sessions, config.features, config.seed))
     study = measure_study(apply_shifts(drawn, trainings), config.features, len(trainings))
+    train = (
+        partial(_train, study.restricted_to(map(cells.get, todo)), method, config, use_network)
+        for method, todo in pending.items()
+    )
+    for fitted, (method, todo) in zip(overlapped(sessions.sparkSession, *train), pending.items()):
+        models = {shift: fitted[cells[shift]] for shift in todo if cells[shift] in fitted}
+        _write_runs(drawn, method, models, {shift: study.cells[cells[shift]] for shift in todo}, output)
 
-    def train(method: str) -> dict[Shift, LinearModel]:
-        usable = [shift for shift in pending[method] if _is_usable(study.cells[cells[shift]], method)]
-        if not usable:
-            return {}
-        fits = robust.LINEAR_METHODS[method](study.restricted_to(map(cells.get, usable)), config)
-        return {shift: fits[cells[shift]].model for shift in usable}
 
-    trained = overlapped(sessions.sparkSession, *(partial(train, method) for method in pending))
-    for models, (method, todo) in zip(trained, pending.items()):
-        _write_runs(drawn, method, models, {shift: study.cells[cells[shift]] for shift in todo}, output)
+def _train(study: Study, method: str, config: ExperimentConfig, use_network: bool) -> dict[int, Classifier]:
+    """A model for each cell that has the rows to train and to test one."""
+    min_test_rows = 2 if method == "coral" and not use_network else 1
+    usable = [cell for cell, m in study.cells.items() if m.has_both_classes and m.n_test >= min_test_rows]
+    if use_network:
+        validated = (cell for cell in usable if study.cells[cell].n_val)
+        return {cell: fit_network(study.restricted_to([cell]), method, config).model for cell in validated}
+    fits = robust.LINEAR_METHODS[method](study.restricted_to(usable), config) if usable else {}
+    return {cell: fit.model for cell, fit in fits.items()}
 
 
-def _claim_output(spark: SparkSession, output: str, config: ExperimentConfig) -> None:
+def _claim_output(spark: SparkSession, output: str, settings: Mapping) -> None:
     """Refuse to add runs to a sweep that was started with other settings."""
-    path, settings = files.join(output, "config.json"), json.loads(json.dumps(asdict(config)))
+    path = files.join(output, "config.json")
     if not files.exists(spark, files.join(output, "metrics")):
         files.write_json(spark, path, settings)
-    elif files.read_json(spark, path) != settings:
+    elif files.read_json(spark, path) != json.loads(json.dumps(settings)):
         raise ValueError(f"{output} holds runs with a different configuration")
 
 
@@ -93,29 +105,25 @@ def _is_finished(spark: SparkSession, output: str, method: str, shift: Shift) ->
     return files.exists(spark, files.join(output, "metrics", *map("{}={}".format, RUN_KEY, values)))
 
 
-def _is_usable(moments: Moments, method: str) -> bool:
-    return moments.has_both_classes and moments.n_test >= (2 if method == "coral" else 1)
+def _predict(drawn: DataFrame, models: Mapping[Shift, Classifier]) -> DataFrame:
+    """Each shift's test rows, scored by that shift's model."""
+    tested = apply_shifts(drawn.where("split_name = 'test'"), list(models))
+    by_cell = dict(enumerate(models.values()))
+    if isinstance(by_cell[0], LinearModel):
+        scored = with_cell_logits(tested, by_cell).withColumn("y_prob", sigmoid(F.col("logit")))
+    else:
+        parts = (robust.predict(tested.where(F.col("cell") == cell), model) for cell, model in by_cell.items())
+        scored = reduce(DataFrame.union, parts)
+    return scored.selectExpr("cell", "y AS y_true", "y_prob", "group_id", "env")
 
 
 def _write_runs(
-    drawn: DataFrame,
-    method: str,
-    models: Mapping[Shift, LinearModel],
-    moments: Mapping[Shift, Moments],
-    output: str,
+    drawn: DataFrame, method: str, models: Mapping[Shift, Classifier], moments: Mapping[Shift, Moments], output: str
 ) -> None:
     spark = drawn.sparkSession
     quality = {}
     if models:
-        tested = apply_shifts(drawn.where("split_name = 'test'"), list(models))
-        scored = with_cell_logits(tested, dict(enumerate(models.values()))).select(
-            "cell",
-            F.lit(method).alias("train_method"),
-            F.col("y").alias("y_true"),
-            sigmoid(F.col("logit")).alias("y_prob"),
-            "group_id",
-            "env",
-        )
+        scored = _predict(drawn, models).withColumn("train_method", F.lit(method))
         summaries, _ = in_parallel(
             spark,
             lambda: summarize_runs(scored, ["cell"]).select("cell", *_METRICS).collect(),

@@ -26,7 +26,7 @@ from matinee.kernels.perceptron import (
     probabilities,
 )
 from matinee.operators import robust
-from matinee.operators.logistic import MAX_GROUPS, update_group_weights
+from matinee.operators.logistic import MAX_GROUPS, LinearModel, update_group_weights
 from matinee.operators.reduction import sum_over_partitions
 from matinee.operators.study import Scaler, Study
 from matinee.sources.scratch import checkpoint
@@ -61,6 +61,9 @@ class NetworkModel:
         return score(_inputs(self.scaler))
 
 
+Classifier = LinearModel | NetworkModel
+
+
 @dataclass(frozen=True)
 class Training:
     """The best epoch's model, and ``(train_loss, val_loss)`` after every epoch."""
@@ -96,7 +99,7 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
     for finished in range(config.epochs + 1):
         emphasis = group_weights * moments.n_train / np.array(group_sizes)
         task = _epoch_task(state, sizes, finished, moments.n_train / n_shards, groups, emphasis, config)
-        totals = sum_over_partitions(shards, n_shards, task)
+        totals = sum_over_partitions(shards, n_shards, 2 + len(groups) + state.size, task)
         (train_loss, val_loss), group_losses, next_state = np.split(totals, [2, 2 + len(groups)])
         if finished:
             losses.append((float(train_loss / moments.n_train), float(val_loss / moments.n_val)))

@@ -7,16 +7,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FAN_IN = 16
+# No process adds up more arrays than this at once, nor more bytes if the arrays are large.
+MAX_FAN_IN = 64
+MAX_FAN_IN_BYTES = 128 * 2**20
 
 
 def sum_over_partitions(
-    rows: DataFrame, n_partitions: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+    rows: DataFrame, n_partitions: int, size: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:
-    """The flat sum of the arrays that ``partial`` makes from each partition's batches.
+    """The flat sum of the arrays of ``size`` numbers that ``partial`` makes from each partition.
 
-    The arrays are added up in a tree of shuffles, so no process receives much more than ``FAN_IN``
-    of them however many partitions there are.
+    They are added up in a tree of shuffles, so what one process receives does not grow with the
+    number of partitions.
     """
 
     def as_batch(array):
@@ -31,7 +33,8 @@ def sum_over_partitions(
             yield as_batch(total)
 
     arrays = rows.mapInArrow(compute, "array binary")
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
+    fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * size)))
+    while n_partitions > fan_in:
+        n_partitions = math.ceil(n_partitions / fan_in)
         arrays = arrays.repartition(n_partitions).mapInArrow(add, "array binary")
     return sum(np.frombuffer(array) for (array,) in arrays.collect())

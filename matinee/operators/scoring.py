@@ -24,6 +24,9 @@ from matinee.operators.content import vector_bytes
 from matinee.operators.factors import FactorModel
 from matinee.sources.scratch import checkpoint
 
+# A task hands over its lists in portions, so that very long ones do not pile up in memory.
+LISTS_PER_OUTPUT = 1000
+
 _VECTOR = "array<struct<term: string, weight: double>>"
 _ITEM_COLUMNS = {
     "item_id": "bigint",
@@ -81,7 +84,8 @@ class Scorer:
         def fill(batches):
             block = ItemBlock(shared.value, rank)
             for batch in batches:
-                yield from rank_batch(batch, block, rules).to_batches()
+                for start in range(0, len(batch), LISTS_PER_OUTPUT):
+                    yield from rank_batch(batch.slice(start, LISTS_PER_OUTPUT), block, rules).to_batches()
 
         packed = audience.packed(self._factors, self._items.select("item_id"))
         return _typed(packed).mapInArrow(fill, LISTS_SCHEMA)
@@ -119,7 +123,8 @@ class Scorer:
             f" + {24 * len(rules)}L * least(greatest(k, 0), 100000)"
         )
         seen_bytes = F.size("seen") * 8 / self._n_blocks
-        n_list_blocks = max(_count_blocks(lists, list_bytes), _count_blocks(seen, seen_bytes))
+        enough_tiles = math.ceil(limits.parallelism(lists.sparkSession) / self._n_blocks)
+        n_list_blocks = max(_count_blocks(lists, list_bytes), _count_blocks(seen, seen_bytes), enough_tiles)
         items = items.withColumn("list_block", _every_block(n_list_blocks))
 
         def over_tiles(lists: DataFrame, kernel: Callable, schema: str) -> DataFrame:

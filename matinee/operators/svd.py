@@ -159,7 +159,7 @@ class _BroadcastBasis:
                     product += rows.gram_times(vector)
             return products
 
-        products = sum_over_partitions(self.rows, self.n_tasks, multiply)
+        products = sum_over_partitions(self.rows, self.n_tasks, block.size, multiply)
         shared.unpersist()
         self.columns = np.hstack([self.columns, block])
         self.pending = products.reshape(block.shape[1], -1).T
@@ -243,7 +243,7 @@ class _TableBasis:
                 products += np.hstack([vectors[:, :known], combined]).T @ combined
             return products
 
-        return sum_over_partitions(self.table, self.n_tasks, multiply).reshape(combination.shape)
+        return sum_over_partitions(self.table, self.n_tasks, combination.size, multiply).reshape(combination.shape)
 
     def _times(self, matrix: np.ndarray) -> DataFrame:
         def multiply(batches):

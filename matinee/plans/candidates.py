@@ -44,6 +44,11 @@ def top_k_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.top_scored(_logged(spark, data_dir))
 
 
+def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged lists as a person would read them: with titles, and without uncatalogued items."""
+    return candidates.attach_titles(_logged(spark, data_dir).distinct(), read_table(spark, data_dir, "movies"))
+
+
 def backfill_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged list without seen items, filled up to ten with popular ones."""
     ratings = read_table(spark, data_dir, "ratings")

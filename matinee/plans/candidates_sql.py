@@ -55,6 +55,11 @@ SELECT user_id, ranker,
 FROM {_BEST_SCORES} QUALIFY rank <= 10
 """
 
+ATTACH_TITLES = """
+SELECT DISTINCT user_id, ranker, slot, item_id, score, title
+FROM candidate_lists JOIN movies USING (item_id)
+"""
+
 BACKFILL_POPULAR = f"""
 SELECT user_id, ranker,
        (row_number() OVER (PARTITION BY user_id, ranker ORDER BY slot NULLS LAST, pop_rank))::INT

@@ -28,6 +28,11 @@ def keep_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.keep_active_users(read_table(spark, data_dir, "ratings"))
 
 
+def shuffle_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's interactions in a repeatable random order, from which any split can be cut."""
+    return ratings.shuffle_within_user(read_table(spark, data_dir, "ratings"))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users' rows in a repeatable random order, with the first fifth held out."""
     return ratings.holdout_split(read_table(spark, data_dir, "ratings"))

@@ -49,17 +49,20 @@ SELECT user_id, item_id, rating, ts FROM ratings
 WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(item_id) >= 10)
 """
 
+SHUFFLE_WITHIN_USER = f"""
+SELECT user_id, item_id, rating, ts,
+       row_number() OVER (
+           PARTITION BY user_id
+           ORDER BY md5('42:' || user_id || ':' || item_id), ts NULLS FIRST, rating NULLS FIRST
+       ) AS pos,
+       count(*) OVER (PARTITION BY user_id) AS n_rows
+FROM ratings WHERE {HAS_IDS}
+"""
+
 HOLDOUT_SPLIT = f"""
 SELECT user_id, pos, item_id, rating, ts,
-       if(pos <= greatest(1, floor(0.2::DOUBLE * n)), 'test', 'train') AS split_name
-FROM (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS n,
-           row_number() OVER (
-               PARTITION BY user_id
-               ORDER BY md5('42:' || user_id || ':' || item_id), ts NULLS FIRST, rating NULLS FIRST
-           ) AS pos
-    FROM ratings WHERE {HAS_IDS}
-) WHERE n >= 10
+       if(pos <= greatest(1, floor(0.2::DOUBLE * n_rows)), 'test', 'train') AS split_name
+FROM ({SHUFFLE_WITHIN_USER}) WHERE n_rows >= 10
 """
 
 USER_SEEN_RELEVANT = f"""

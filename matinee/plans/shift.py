@@ -8,7 +8,7 @@ from matinee.operators import classifier_metrics, network, robust, shift
 from matinee.operators.logistic import Fit
 from matinee.operators.study import Study, only, prepare_study
 from matinee.plans import deployed
-from matinee.sources.models import save_classifier
+from matinee.sources.models import open_model, save_classifier
 from matinee.sources.scratch import new_folder
 from matinee.sources.tables import SESSION_DIMENSIONS, read_table, small_table
 
@@ -113,6 +113,14 @@ def fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "epoch int, train_loss double, val_loss double, is_best boolean")
 
 
+def predict_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a network into service: train it, save it, and score every session from the saved copy."""
+    folder = new_folder(spark, "classifier")
+    save_classifier(spark, network.fit_network(_study(spark, data_dir)).model, folder)
+    sessions = _sessions(spark, data_dir).dropDuplicates(["session_id"])
+    return robust.predict(sessions, open_model(spark, folder).classifier()).select("session_id", "y_prob", "y_pred")
+
+
 def shift_experiment_erm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment with standard training; its test predictions."""
     return _experiment(spark, data_dir, "erm")
@@ -136,3 +144,9 @@ def shift_experiment_groupdro(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test quality of four methods under five shift types at four severities."""
     return run_sweep(_sessions(spark, data_dir), new_folder(spark, "sweep"))
+
+
+def shift_sweep_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test quality of four methods when the access network or the bitrate policy shifts."""
+    shifts = shift.shift_grid(("network", "policy"))
+    return run_sweep(_sessions(spark, data_dir), new_folder(spark, "sweep"), shifts=shifts)

@@ -20,7 +20,7 @@ from matinee.kernels.ranking import BlendRule
 from matinee.operators.content import ContentModel
 from matinee.operators.factors import FactorModel
 from matinee.operators.logistic import LinearModel
-from matinee.operators.network import NetworkModel
+from matinee.operators.network import Classifier, NetworkModel
 from matinee.operators.recommend import HybridModel
 from matinee.operators.study import Scaler
 from matinee.sources import files
@@ -59,7 +59,7 @@ class SavedModel:
         """The settings of the job that fitted a hybrid."""
         return RecommenderConfig(**self.manifest["config"])
 
-    def classifier(self) -> LinearModel | NetworkModel:
+    def classifier(self) -> Classifier:
         """A linear model or a network, with its scaler."""
         fields = _with_tuples(self.manifest["classifier"])
         fields["scaler"] = Scaler(**_with_tuples(fields["scaler"]))
@@ -144,6 +144,6 @@ def save_hybrid(model: HybridModel, folder: str, config: RecommenderConfig = Rec
     return _save(spark, folder, tables, **parameters, blend=asdict(model.blend), config=asdict(config))
 
 
-def save_classifier(spark: SparkSession, model: LinearModel | NetworkModel, folder: str) -> SavedModel:
+def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> SavedModel:
     """Publish a classifier, with the means and deviations it needs, as the newest version."""
     return _save(spark, folder, {}, classifier=asdict(model))

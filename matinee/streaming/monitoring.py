@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.classification import is_correct, is_usable, log_loss, probability_bin
 from matinee.operators.classifier_metrics import is_worst
+from matinee.operators.network import Classifier
 from matinee.operators.robust import predict
 from matinee.sources import files
 from matinee.sources.merged_table import MergedTable
@@ -38,7 +39,7 @@ def _daily_table(spark: SparkSession, output: str) -> MergedTable:
     return _table_of_sums(spark, files.join(output, "daily_groups"), _DAY_KEYS, _DAY_SUMS)
 
 
-def score_sessions(sessions: DataFrame, model, output: str, every: str | None = None) -> StreamingQuery:
+def score_sessions(sessions: DataFrame, model: Classifier, output: str, every: str | None = None) -> StreamingQuery:
     """Write each session's prediction once to ``predictions``, and keep daily sums per group."""
 
     def store(batch: DataFrame, batch_id: int) -> None:

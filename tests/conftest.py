@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "

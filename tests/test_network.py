@@ -70,6 +70,16 @@ def test_the_learning_curve_ends_near_the_linear_model(spark, small_tables, dire
     assert min(val_losses) <= brute_force.losses(direct.y_val, linear).mean() + 0.02
 
 
+def test_a_saved_network_scores_every_session(spark, small_tables, direct):
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in SESSION_FEATURES)
+    sessions = dict(connect(small_tables).sql(f"SELECT session_id, {complete} FROM qoe_sessions").fetchall())
+    scored = rows(queries.predict_saved_network(spark, small_tables), "session_id", "y_prob")
+    assert [(session, p is not None) for session, p in scored] == sorted(sessions.items())
+    held_out = direct.test.session_id.map(dict(scored)).to_numpy()
+    linear = brute_force.chance(direct.x_test, direct.parameters("erm"))
+    assert brute_force.auc(direct.y_test, held_out) >= brute_force.auc(direct.y_test, linear) - 0.015
+
+
 def test_several_shards_stop_early_and_keep_the_best_weights(odd_study, monkeypatch):
     monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
     training = network.fit_network(odd_study, "erm", ExperimentConfig(learning_rate=0.05, epochs=40, patience=2))

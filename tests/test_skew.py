@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import skew
-from matinee.operators.reduction import FAN_IN, sum_over_partitions
+from matinee.operators import reduction, skew
 from tests.compare import rows
 
 SCHEMA = "key bigint, value bigint"
@@ -70,11 +69,11 @@ def test_a_parameter_list_has_a_bound(spark):
         skew.distinct_values(spark.range(6), "id", at_most=5)
 
 
-def test_arrays_from_many_partitions_are_summed_in_a_tree(spark):
+def test_arrays_from_many_partitions_are_summed_in_a_tree(spark, monkeypatch):
     def count_and_sum(batches):
         ids = [value for batch in batches for value in batch["id"].to_pylist()]
         return np.array([len(ids), sum(ids)])
 
-    n_partitions = 2 * FAN_IN + 1
-    total = sum_over_partitions(spark.range(0, 20, numPartitions=n_partitions), n_partitions, count_and_sum)
+    monkeypatch.setattr(reduction, "MAX_FAN_IN", 4)
+    total = reduction.sum_over_partitions(spark.range(0, 20, numPartitions=33), 33, 2, count_and_sum)
     assert total.tolist() == [20, 190]

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from matinee.config import ExperimentConfig
+from matinee.jobs.experiment import run_experiment
 from matinee.jobs.sweep import run_sweep
 from matinee.operators import robust, shift
-from matinee.plans.shift import shift_sweep
+from matinee.plans.shift import shift_sweep, shift_sweep_delivery
 from matinee.sources.tables import SESSION_FEATURES, read_table
 from tests import brute_force, samples
 from tests.compare import rows
@@ -21,11 +22,16 @@ def direct_result(study: brute_force.LinearStudy, method: str) -> tuple:
     return len(study.y), len(y), correct.mean(), brute_force.losses(y, p).mean(), brute_force.auc(y, p), worst, ece
 
 
-def test_all_eighty_runs_equal_separate_fits(spark, tiny_tables):
-    grid = shift.shift_grid()
+@pytest.mark.parametrize(
+    "query, shift_types, n_runs",
+    [(shift_sweep, shift.GRID_TYPES, 80), (shift_sweep_delivery, ("network", "policy"), 32)],
+    ids=["standard", "delivery"],
+)
+def test_all_runs_equal_separate_fits(spark, tiny_tables, query, shift_types, n_runs):
+    grid = shift.shift_grid(shift_types)
     cells = shift.apply_shifts(shift.draw_sessions(read_table(spark, tiny_tables, "qoe_sessions")), grid)
-    results = {row[:3]: row[3:] for row in rows(shift_sweep(spark, tiny_tables))}
-    assert len(results) == 80
+    results = {row[:3]: row[3:] for row in rows(query(spark, tiny_tables))}
+    assert len(results) == n_runs
     for cell, sessions in cells.toArrow().to_pandas().groupby("cell"):
         study = brute_force.LinearStudy(sessions, SESSION_FEATURES)
         for method in robust.LINEAR_METHODS:
@@ -33,6 +39,14 @@ def test_all_eighty_runs_equal_separate_fits(spark, tiny_tables):
             assert results[run] == pytest.approx(direct_result(study, method), abs=1e-6), run
 
 
+def test_a_network_cell_equals_the_single_experiment(table, tmp_path):
+    sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(hidden_sizes=(8,), epochs=2)
+    results = run_sweep(sessions, str(tmp_path), config, ["erm"], [shift.NO_SHIFT, shift.Shift()], use_network=True)
+    cell = results.where("shift_type = 'region_device'").select("accuracy", "log_loss", "auc", "ece").first().asDict()
+    single = run_experiment(sessions, "erm", str(tmp_path), config).metrics
+    assert cell == pytest.approx({name: single[name] for name in cell})
+
+
 def test_a_restart_completes_only_the_missing_runs(table, tmp_path, monkeypatch):
     def broken(study, config):
         raise RuntimeError("lost the cluster")
