@@ -113,7 +113,9 @@ SELECT list_id AS request_id, rank, item_id, score, cold FROM ({ranked_lists(_RE
 
 _NEWCOMERS = "(SELECT DISTINCT * FROM rating_feed ANTI JOIN ratings USING (user_id))"
 
+# Newcomers are all served as cold, even one who happens to have stored factors.
 RECOMMEND_NEW_USERS = f"""
+WITH user_factors AS (SELECT 0 AS user_id, []::FLOAT[] AS factors LIMIT 0)
 {_BY_USER}, score FROM ({ranked_lists(users_of(_NEWCOMERS, _NEWCOMERS), "hybrid")})
 """
 
