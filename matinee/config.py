@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
-from matinee.kernels.ranking import BlendRule
+from matinee.kernels.rules import BlendRule
 from matinee.sources.tables import SESSION_FEATURES
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.kernels.ranking import FLAT_RANGE, TIE_DECIMALS
+from matinee.kernels.chunks import FLAT_RANGE, TIE_DECIMALS
 
 
 def comparable(value: Column | str) -> Column:

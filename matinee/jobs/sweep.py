@@ -123,7 +123,7 @@ def _write_runs(
     spark = drawn.sparkSession
     quality = {}
     if models:
-        scored = _predict(drawn, models).withColumn("train_method", F.lit(method))
+        scored = store(_predict(drawn, models)).withColumn("train_method", F.lit(method))
         summaries, _ = in_parallel(
             spark,
             lambda: summarize_runs(scored, ["cell"]).select("cell", *_METRICS).collect(),

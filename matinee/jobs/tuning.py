@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.config import RecommenderConfig
 from matinee.jobs.training import held_out_users, split_log
-from matinee.kernels.ranking import FactorRule, Rule, TextRule
+from matinee.kernels.rules import FactorRule, Rule, TextRule
 from matinee.operators.audience import Users
 from matinee.operators.popularity import recommend_popular
 from matinee.operators.ranking_metrics import evaluate_lists

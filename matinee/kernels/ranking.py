@@ -1,327 +1,17 @@
-"""Scoring a few lists against one block of items, and keeping only each list's best entries."""
+"""What a scoring task does with an Arrow batch of lists and a block of items."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from matinee.kernels.arrays import gather, offsets_of, owners, ragged, to_lists, to_matrix, to_numpy
+from matinee.kernels.arrays import offsets_of, to_lists
+from matinee.kernels.blocks import ItemBlock
+from matinee.kernels.chunks import Chunk
+from matinee.kernels.rules import Rule
 
-# Scores that agree to this many decimals tie, and the lower item id wins.
-TIE_DECIMALS = 9
-# Scores whose range is narrower than this all scale to 0.
-FLAT_RANGE = 1e-8
 # How many scores of one kind exist at once in a task.
-CHUNK_SCORES = 2**19
-MAX_COMMON_TERMS = 128
-
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-class Workspace:
-    """Named matrices that every chunk reuses. Fresh memory would cost as much as the arithmetic."""
-
-    def __init__(self):
-        self._memory = {}
-
-    def matrix(self, name: str, n_rows: int, n_columns: int) -> np.ndarray:
-        """A matrix with arbitrary content, valid until the name is asked for again."""
-        size = n_rows * n_columns
-        if name not in self._memory or len(self._memory[name]) < size:
-            self._memory[name] = np.empty(size)
-        return self._memory[name][:size].reshape(n_rows, n_columns)
-
-
-class TermIndex:
-    """Items' text vectors, arranged for multiplication.
-
-    Terms such as genres occur in a large share of the items and go through a dense product. All
-    others are looked up in posting lists.
-    """
-
-    def __init__(self, vectors, workspace: Workspace):
-        self.n_items, self.workspace = len(vectors), workspace
-        self.offsets, entries = ragged(vectors)
-        encoded = entries.field("term").dictionary_encode()
-        self.terms = encoded.dictionary
-        self.columns = to_numpy(encoded.indices).astype(np.int64)
-        self.weights = to_numpy(entries.field("weight"))
-
-        frequency = np.bincount(self.columns, minlength=len(self.terms))
-        by_term = np.argsort(self.columns, kind="stable")
-        self.posting_offsets = offsets_of(frequency)
-        self.posting_items = owners(self.offsets)[by_term]
-        self.posting_weights = self.weights[by_term]
-
-        frequent = np.argsort(-frequency, kind="stable")[:MAX_COMMON_TERMS]
-        self.common = frequent[frequency[frequent] * 64 > self.n_items]
-        term, at = gather(self.posting_offsets, self.common)
-        self.common_weights = np.zeros((len(self.common), self.n_items))
-        self.common_weights[term, self.posting_items[at]] = self.posting_weights[at]
-
-    def mean_vectors(self, n_rows, rows, items, views) -> np.ndarray:
-        """For each row, the mean of its items' vectors, weighted by views."""
-        share = views / np.bincount(rows, views, n_rows)[rows]
-        source, at = gather(self.offsets, items)
-        return self._dense(n_rows, rows[source], self.columns[at], self.weights[at] * share[source])
-
-    def align(self, vectors) -> np.ndarray:
-        """Vectors from elsewhere, over this index's terms."""
-        offsets, entries = ragged(vectors)
-        columns = to_numpy(pc.index_in(entries.field("term"), self.terms), fill=-1)
-        known = columns >= 0
-        weights = to_numpy(entries.field("weight"))
-        return self._dense(len(vectors), owners(offsets)[known], columns[known], weights[known])
-
-    def _dense(self, n_rows, rows, columns, weights) -> np.ndarray:
-        profiles = self.workspace.matrix("profiles", n_rows, len(self.terms))
-        profiles.fill(0)
-        np.add.at(profiles.ravel(), rows * len(self.terms) + columns, weights)
-        return profiles
-
-    def dot(self, profiles: np.ndarray) -> np.ndarray:
-        """The dot product of every profile with every item."""
-        scores = self.workspace.matrix("text", len(profiles), self.n_items)
-        np.matmul(profiles[:, self.common], self.common_weights, out=scores)
-        rare = profiles != 0
-        rare[:, self.common] = False
-        rows, terms = np.divmod(np.flatnonzero(rare), max(1, len(self.terms)))
-        source, at = gather(self.posting_offsets, terms)
-        products = profiles[rows, terms][source] * self.posting_weights[at]
-        np.add.at(scores.ravel(), (rows * self.n_items)[source] + self.posting_items[at], products)
-        return scores
-
-
-class ItemBlock:
-    """Rows ``item_id, vector, factors, pop_rank`` as arrays with one column per item.
-
-    The columns run from text only, through text and factors and factors only, to neither. Each
-    model's scores therefore fill one slice of them.
-    """
-
-    def __init__(self, items: pa.Table, rank: int):
-        has_text, has_factors = (to_numpy(items[name].is_valid()) for name in ("vector", "factors"))
-        kind = np.where(has_text, has_factors, 3 - has_factors)
-        items = items.take(np.lexsort((to_numpy(items["item_id"]), kind)))
-        self.with_text = slice(0, int(has_text.sum()))
-        self.with_factors = slice(int((kind == 0).sum()), int((kind < 3).sum()))
-
-        self.ids = to_numpy(items["item_id"])
-        self.by_id = np.argsort(self.ids)
-        self.workspace = Workspace()
-        self.text = TermIndex(items["vector"][self.with_text], self.workspace)
-        self.factors = to_matrix(items["factors"][self.with_factors], rank)
-        self.lengths = np.linalg.norm(self.factors, axis=1)
-        self.by_length = np.argsort(-self.lengths, kind="stable")
-        self.pop_ranks = to_numpy(items["pop_rank"], fill=0)
-        self.by_popularity = np.argsort(self.pop_ranks)[np.count_nonzero(self.pop_ranks == 0) :]
-
-    def locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the ids are in the block, and the columns of those that are."""
-        place = np.searchsorted(self.ids, ids, sorter=self.by_id)
-        found = place < len(self.ids)
-        found[found] = self.ids[self.by_id[place[found]]] == ids[found]
-        return found, self.by_id[place[found]]
-
-
-class Chunk:
-    """A few lists facing a block. Raw scores are computed once and shared by all rules."""
-
-    def __init__(self, lists: pa.RecordBatch, block: ItemBlock):
-        self.lists, self.block = lists, block
-        self.k = np.clip(to_numpy(lists["k"]), 0, len(block.ids))
-        self.cold = to_numpy(lists["cold"])
-        self.modelled = to_numpy(lists["factors"].is_valid())
-        self.factors = to_matrix(lists["factors"], block.factors.shape[1])
-        offsets, seen = ragged(lists["seen"])
-        found, self.seen_columns = block.locate(to_numpy(seen))
-        self.seen_rows = owners(offsets)[found]
-        self._raw, self._bounds = {}, {}
-
-    def matrix(self, name: str, n_columns: int) -> np.ndarray:
-        """Reused memory for a matrix with one row per list."""
-        return self.block.workspace.matrix(name, len(self.k), n_columns)
-
-    def _profiles(self) -> np.ndarray:
-        if "profile" in self.lists.schema.names:
-            return self.block.text.align(self.lists["profile"])
-        offsets, history = ragged(self.lists["history"])
-        found, columns = self.block.locate(to_numpy(history.field("item_id")))
-        rows, views = owners(offsets)[found], to_numpy(history.field("views"))[found]
-        usable = columns < self.block.with_text.stop
-        return self.block.text.mean_vectors(len(self.k), rows[usable], columns[usable], views[usable])
-
-    def raw(self, side: str) -> np.ndarray:
-        """Dot products with the block's ``text`` vectors or with its ``factor`` vectors."""
-        if side not in self._raw:
-            if side == "text":
-                self._raw[side] = self.block.text.dot(self._profiles())
-            else:
-                scores = self.matrix(side, len(self.block.factors))
-                self._raw[side] = np.matmul(self.factors, self.block.factors.T, out=scores)
-        return self._raw[side]
-
-    def bounds(self, side: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each list's lowest and highest raw score: over all blocks if given, else in this one."""
-        if f"{side}_low" in self.lists.schema.names:
-            return to_numpy(self.lists[f"{side}_low"]), to_numpy(self.lists[f"{side}_high"])
-        if side not in self._bounds:
-            raw = self.raw(side)
-            self._bounds[side] = raw.min(1, initial=np.inf), raw.max(1, initial=-np.inf)
-        return self._bounds[side]
-
-    def scale(self, side: str, weights, out: np.ndarray) -> np.ndarray:
-        """Stretch each list's raw scores to run from 0 to its weight."""
-        low, high = self.bounds(side)
-        np.subtract(self.raw(side), low[:, None], out=out)
-        out *= (weights / np.where(high - low < FLAT_RANGE, np.inf, high - low))[:, None]
-        return out
-
-    def best(self, scores: np.ndarray, columns, rows=slice(None), above=-np.inf) -> Entries:
-        """The top unseen entries of a score matrix over the given lists and item columns.
-
-        Only scores greater than ``above`` qualify, so minus infinity rules an item out.
-        """
-        rows, columns = np.arange(len(self.k))[rows], np.arange(len(self.block.ids))[columns]
-        seen_rows = _inverse(rows, len(self.k))[self.seen_rows]
-        seen_columns = _inverse(columns, len(self.block.ids))[self.seen_columns]
-        inside = (seen_rows >= 0) & (seen_columns >= 0)
-        seen = seen_rows[inside], seen_columns[inside]
-        hidden, scores[seen] = scores[seen], -np.inf
-
-        floor = _kth_best_at_least(scores, int(self.k.max(initial=1))) - 2 * 10.0**-TIE_DECIMALS
-        cells = np.flatnonzero(scores > np.maximum(np.nextafter(floor, -np.inf), above)[:, None])
-        scores[seen] = hidden
-
-        row, column = np.divmod(cells, max(1, len(columns)))
-        row, column, score = rows[row], columns[column], scores.ravel()[cells]
-        level = np.floor(score * 10.0**TIE_DECIMALS + 0.5)
-        order = np.lexsort((self.block.ids[column], -level, row))
-        starts = offsets_of(np.bincount(row, minlength=len(self.k)))
-        kept = order[np.arange(len(row)) - starts[row] < self.k[row]]
-        return row[kept], column[kept], score[kept]
-
-
-def _inverse(chosen: np.ndarray, size: int) -> np.ndarray:
-    places = np.full(size, -1)
-    places[chosen] = np.arange(len(chosen))
-    return places
-
-
-def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
-    """A lower bound on each row's k-th best score: the k-th best of some disjoint maxima."""
-    if scores.shape[1] <= k:
-        return np.full(len(scores), -np.inf)
-    starts = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
-    return np.partition(np.maximum.reduceat(scores, starts, axis=1), -k, axis=1)[:, -k]
-
-
-def _concatenate(parts: Sequence[Entries]) -> Entries:
-    rows, columns, scores = (np.concatenate(arrays) for arrays in zip(*parts))
-    order = np.argsort(rows, kind="stable")
-    return rows[order], columns[order], scores[order]
-
-
-@dataclass(frozen=True)
-class TextRule:
-    """Rank catalogue items by their dot product with the list's text profile."""
-
-    positive_only: bool = False
-
-    def entries(self, chunk: Chunk) -> Entries:
-        above = 0.0 if self.positive_only else -np.inf
-        return chunk.best(chunk.raw("text"), chunk.block.with_text, above=above)
-
-
-@dataclass(frozen=True)
-class FactorRule:
-    """Rank by predicted rating from the leading factors. A user without factors scores 0."""
-
-    mean: float
-    n_components: int | None = None
-
-    def entries(self, chunk: Chunk) -> Entries:
-        leading, scores = slice(self.n_components), chunk.matrix("rule", len(chunk.block.factors))
-        np.matmul(chunk.factors[:, leading], chunk.block.factors[:, leading].T, out=scores)
-        scores += np.where(chunk.modelled, self.mean, 0.0)[:, None]
-        return chunk.best(scores, chunk.block.with_factors)
-
-
-@dataclass(frozen=True)
-class PrunedFactorRule:
-    """Rank by predicted rating, looking at the longest item vectors first.
-
-    No item scores above the product of its length and the user's. A list is closed once ``recall``
-    of its entries beat that bound for all items not yet scored, and so belong to the exact list.
-    """
-
-    mean: float
-    recall: float
-
-    def entries(self, chunk: Chunk) -> Entries:
-        block, parts = chunk.block, []
-        user_lengths = np.linalg.norm(chunk.factors, axis=1)
-        is_open = np.ones(len(chunk.k), bool)
-        depth = max(64, len(block.factors) // 16)
-        while is_open.any():
-            longest, rest = block.by_length[:depth], block.by_length[depth:]
-            scores = chunk.factors[is_open] @ block.factors[longest].T
-            row, column, score = chunk.best(scores, longest + block.with_factors.start, is_open)
-            if len(rest):
-                certain = score >= user_lengths[row] * block.lengths[rest[0]]
-                is_short = np.bincount(row, minlength=len(chunk.k)) < chunk.k
-                is_open &= is_short | (np.bincount(row, certain, len(chunk.k)) < self.recall * chunk.k)
-            else:
-                is_open[:] = False
-            done = ~is_open[row]
-            rating = np.floor(score[done] * 10.0**TIE_DECIMALS + 0.5) / 10.0**TIE_DECIMALS + self.mean
-            parts.append((row[done], column[done], rating))
-            depth *= 3
-        return _concatenate(parts)
-
-
-@dataclass(frozen=True)
-class BlendRule:
-    """Rank by a weighted sum of scaled text and factor scores, and pad by popularity.
-
-    A cold list has only catalogue items as candidates, and a popularity prior in place of the
-    factor score. Padding has no score.
-    """
-
-    content_weight: float = 0.35
-    factor_weight: float = 0.65
-    prior_weight: float = 0.10
-    prior_depth: int = 5000
-
-    def entries(self, chunk: Chunk) -> Entries:
-        block = chunk.block
-        scores = chunk.matrix("rule", block.with_factors.stop)
-        chunk.scale("text", self.content_weight, out=scores[:, block.with_text])
-        scores[:, block.with_text.stop :] = np.where(chunk.cold, -np.inf, 0.0)[:, None]
-        factor_weights = np.where(chunk.cold, 0.0, self.factor_weight)
-        factor_part = chunk.matrix("part", len(block.factors))
-        scores[:, block.with_factors] += chunk.scale("factor", factor_weights, out=factor_part)
-        ranks = block.pop_ranks[block.with_text]
-        prior = self.prior_weight / np.where((ranks > 0) & (ranks <= self.prior_depth), ranks, np.inf)
-        for row in np.flatnonzero(chunk.cold):
-            scores[row, block.with_text] += prior
-        return self._padded(chunk, chunk.best(scores, slice(scores.shape[1])))
-
-    @staticmethod
-    def _padded(chunk: Chunk, entries: Entries) -> Entries:
-        rows, columns, _ = entries
-        parts, popular = [entries], chunk.block.by_popularity
-        free_places = chunk.k - np.bincount(rows, minlength=len(chunk.k))
-        for row in np.flatnonzero(free_places):
-            taken = np.concatenate([columns[rows == row], chunk.seen_columns[chunk.seen_rows == row]])
-            padding = popular[~np.isin(popular, taken)][: free_places[row]]
-            parts.append((np.full(len(padding), row), padding, np.full(len(padding), np.nan)))
-        return _concatenate(parts)
-
-
-Rule = TextRule | FactorRule | PrunedFactorRule | BlendRule
+CHUNK_SCORES = 2**20
 
 
 def _chunks(lists: pa.RecordBatch, block: ItemBlock) -> Iterator[Chunk]:

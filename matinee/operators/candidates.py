@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import comparable, min_max
-from matinee.kernels.ranking import BlendRule
+from matinee.kernels.rules import BlendRule
 from matinee.operators import skew
 from matinee.operators.factors import flag_cold_users
 from matinee.operators.popularity import backfill_popular

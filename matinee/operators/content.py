@@ -26,9 +26,9 @@ class ContentModel:
     vectors: DataFrame
 
 
-def vector_bytes() -> Column:
-    """A generous estimate of the size of a row that has a ``vector``."""
-    return F.expr("32 + 64 * coalesce(array_size(vector), 0)")
+def vector_bytes(column: str = "vector") -> Column:
+    """A generous estimate of the size of a row that holds a text vector."""
+    return F.expr(f"32 + 64 * coalesce(array_size({column}), 0)")
 
 
 def fold_genre_flags(wide_items: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from matinee import limits
 from matinee.functions.scores import comparable
 from matinee.kernels.arrays import to_lists
-from matinee.kernels.ranking import ItemBlock, TextRule, rank_batch
+from matinee.kernels.blocks import ItemBlock
+from matinee.kernels.ranking import rank_batch
+from matinee.kernels.rules import TextRule
 from matinee.operators import skew
 from matinee.operators.audience import Items
 from matinee.operators.content import ContentModel

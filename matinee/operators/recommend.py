@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from matinee.concurrency import in_parallel
 from matinee.config import RecommenderConfig
-from matinee.kernels.ranking import BlendRule, FactorRule, PrunedFactorRule, TextRule
+from matinee.kernels.rules import BlendRule, FactorRule, TextRule
 from matinee.operators.audience import Audience, Requests
 from matinee.operators.content import ContentModel, fit_content
 from matinee.operators.factors import FactorModel
@@ -67,13 +67,13 @@ def recommend_content(content: ContentModel, audience: Audience) -> DataFrame:
     return Scorer(vectors=content.vectors).entries(audience, [TextRule()]).drop("rule", "cold")
 
 
-def recommend_factors(factors: FactorModel, audience: Audience, recall: float | None = None) -> DataFrame:
+def recommend_factors(factors: FactorModel, audience: Audience, recall: float = 1.0) -> DataFrame:
     """The unseen items with the highest predicted rating.
 
-    With ``recall``, items with short vectors are skipped where they cannot matter much: at least
-    that share of every list still belongs to the exact list. All users must then have factors.
+    A ``recall`` below 1 stops the search sooner: only that share of every list is then certain to
+    belong to the exact list.
     """
-    rule = FactorRule(factors.mean) if recall is None else PrunedFactorRule(factors.mean, recall)
+    rule = FactorRule(factors.mean, recall=recall)
     return Scorer(factors=factors).entries(audience, [rule]).drop("rule", "cold")
 
 

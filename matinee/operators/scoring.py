@@ -17,7 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee import limits
-from matinee.kernels.ranking import TIE_DECIMALS, BlendRule, ItemBlock, Rule, bound_batch, rank_batch
+from matinee.kernels.blocks import ItemBlock
+from matinee.kernels.chunks import TIE_DECIMALS
+from matinee.kernels.ranking import bound_batch, rank_batch
+from matinee.kernels.rules import BlendRule, Rule
 from matinee.operators import skew
 from matinee.operators.audience import Audience
 from matinee.operators.content import vector_bytes
@@ -62,7 +65,7 @@ class Scorer:
         self._factors = factors
         self._rank = factors.rank if factors else 0
         self._has_text = vectors is not None
-        self._n_blocks = _count_blocks(self._items, vector_bytes() + 8 * self._rank)
+        self._n_items, self._n_blocks = _count_rows_and_blocks(self._items, vector_bytes() + 8 * self._rank)
         self._shared = None
         if self._n_blocks == 1:
             self._shared = joined.sparkSession.sparkContext.broadcast(self._items.toArrow())
@@ -118,23 +121,18 @@ class Scorer:
             .groupBy("list_id", "item_block")
             .agg(F.collect_list("item_id").alias("seen"))
         )
-        list_bytes = F.expr(
-            f"{64 + 8 * self._rank} + 64 * coalesce(array_size(profile), 0)"
-            f" + {24 * len(rules)}L * least(greatest(k, 0), 100000)"
-        )
-        seen_bytes = F.size("seen") * 8 / self._n_blocks
-        enough_tiles = math.ceil(limits.parallelism(lists.sparkSession) / self._n_blocks)
-        n_list_blocks = max(_count_blocks(lists, list_bytes), _count_blocks(seen, seen_bytes), enough_tiles)
-        items = items.withColumn("list_block", _every_block(n_list_blocks))
+        n_list_blocks = self._count_list_blocks(lists, seen, len(rules))
+        tile = F.expr(f"bigint(list_block) * {self._n_blocks} + item_block")
+        items = items.withColumn("list_block", _every_block(n_list_blocks)).withColumn("tile", tile)
 
         def over_tiles(lists: DataFrame, kernel: Callable, schema: str) -> DataFrame:
             tiles = (
                 lists.withColumn("list_block", _block("list_id", n_list_blocks))
                 .withColumn("item_block", _every_block(self._n_blocks))
                 .join(seen, ["list_id", "item_block"], "left")
+                .withColumn("tile", tile)
             )
-            n_tiles = n_list_blocks * self._n_blocks
-            return _apply_to_tiles(tiles, items, n_tiles, self._rank, kernel, schema)
+            return _apply_to_tiles(tiles, items, n_list_blocks * self._n_blocks, self._rank, kernel, schema)
 
         if any(isinstance(rule, BlendRule) for rule in rules):
             # Scaling needs each list's range over all blocks before any block can be ranked.
@@ -144,6 +142,14 @@ class Scorer:
             lists = lists.join(bounds.agg(*lows, *highs), "list_id")
         return _merge_lists(over_tiles(lists, partial(rank_batch, rules=rules), LISTS_SCHEMA))
 
+    def _count_list_blocks(self, lists: DataFrame, seen: DataFrame, n_rules: int) -> int:
+        """Enough blocks for a tile's input and output to fit the limit, and to occupy all tasks."""
+        n_entries = F.least(F.greatest("k", F.lit(0)), F.lit(self._n_items / self._n_blocks))
+        list_bytes = vector_bytes("profile") + 8 * self._rank + n_entries * 24 * n_rules
+        _, for_lists = _count_rows_and_blocks(lists, list_bytes)
+        _, for_seen = _count_rows_and_blocks(seen, F.size("seen") * (8 / self._n_blocks))
+        return max(for_lists, for_seen, 2 * limits.parallelism(lists.sparkSession) // self._n_blocks)
+
 
 def _typed(lists: DataFrame) -> DataFrame:
     return lists.withColumns(
@@ -156,9 +162,9 @@ def _typed(lists: DataFrame) -> DataFrame:
     )
 
 
-def _count_blocks(rows: DataFrame, row_bytes: Column) -> int:
-    (size,) = rows.agg(F.sum(row_bytes)).first()
-    return max(1, math.ceil((size or 0) / limits.max_broadcast_bytes(rows.sparkSession)))
+def _count_rows_and_blocks(rows: DataFrame, row_bytes: Column) -> tuple[int, int]:
+    n_rows, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, max(1, min(n_rows, math.ceil((size or 0) / limits.max_broadcast_bytes(rows.sparkSession))))
 
 
 def _block(key: str, n_blocks: int) -> Column:
@@ -180,9 +186,14 @@ def _apply_to_tiles(
         block = ItemBlock(tile_items, rank)
         return pa.concat_tables(kernel(batch, block) for batch in tile_lists.to_batches())
 
-    tile = ["list_block", "item_block"]
-    n_tasks = min(2 * n_tiles, 4 * limits.parallelism(lists.sparkSession))
-    left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (lists, items))
+    # Tiles are few and equally heavy, so they are dealt out in turn; hashing would pile some up.
+    n_tasks = min(n_tiles, 4 * limits.parallelism(lists.sparkSession))
+    left, right = (
+        side.withColumn("task", F.expr(f"int(tile % {n_tasks})"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
+        for side in (lists, items)
+    )
     return left.cogroup(right).applyInArrow(apply, schema)
 
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import limits
@@ -109,8 +109,9 @@ def with_position(
     numbered = grouped.withColumns(sort_keys).withColumns(columns).drop(*sort_keys)
     if not hot:
         return numbered
-    sliced = _number_in_slices(hot_rows.withColumns(sort_keys), hot, order, name, size or "_size", sums)
-    return numbered.union(sliced.select(*numbered.columns))
+    sliced = _slices(hot_rows.withColumns(sort_keys), hot, order).drop(*sort_keys)
+    shifted = _number_slices(sliced, hot, name, size or "_size", sums)
+    return numbered.union(shifted.select(*numbered.columns))
 
 
 def _running_sums(group: WindowSpec, sums: Mapping[str, Column]) -> dict[str, Column]:
@@ -118,21 +119,26 @@ def _running_sums(group: WindowSpec, sums: Mapping[str, Column]) -> dict[str, Co
     return {name: F.sum(value).over(so_far) for name, value in sums.items()}
 
 
-def _number_in_slices(
-    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], name: str, size: str, sums: Mapping[str, Column]
-) -> DataFrame:
-    """Cut hot groups into consecutive slices, number each, and shift it by the slices before it."""
-    spark = rows.sparkSession
+def _count_slices(spark: SparkSession, hot: HotKeys) -> int:
     tasks = limits.parallelism(spark)
-    n_slices = min(max(math.ceil(hot.n_rows / limits.max_group_rows(spark)), tasks), 4 * tasks, MAX_SLICES)
+    return min(max(math.ceil(hot.n_rows / limits.max_group_rows(spark)), tasks), 4 * tasks, MAX_SLICES)
+
+
+def _slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
+    """Cut hot groups into consecutive ranges ``_slice``, within which ``_row`` rises by one."""
     # The input partition is the last range key so that even identical rows spread over slices.
-    # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
-    sliced = checkpoint(
+    return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(n_slices, *hot.keys, *order, "_slice")
+        .repartitionByRange(_count_slices(rows.sparkSession, hot), *hot.keys, *order, "_slice")
         .sortWithinPartitions(*hot.keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def _number_slices(sliced: DataFrame, hot: HotKeys, name: str, size: str, sums: Mapping[str, Column]) -> DataFrame:
+    """Number and sum each slice on its own, then shift it by the totals of the slices before it."""
+    # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
+    sliced = checkpoint(sliced)
     slice_keys = [*hot.keys, "_slice"]
     slices = Window.partitionBy(*hot.keys).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -145,7 +151,7 @@ def _number_in_slices(
     )
     if sums:
         within_slice = _running_sums(Window.partitionBy(*slice_keys).orderBy("_row"), sums)
-        sliced = sliced.repartitionById(n_slices, "_slice").withColumns(within_slice)
+        sliced = sliced.repartitionById(_count_slices(sliced.sparkSession, hot), "_slice").withColumns(within_slice)
     return (
         _attach_bounded(sliced, offsets, slice_keys)
         .withColumn(name, F.expr("_row - _first_row + 1"))

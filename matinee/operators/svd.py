@@ -91,12 +91,11 @@ def _block_lanczos(basis, rank: int, tolerance: float, max_passes: int):
     projected = np.zeros((0, 0))
     _, gram = basis.orthogonalize()
     for _ in range(max_passes):
-        energies, directions = np.linalg.eigh(gram)
-        is_new = energies > 1e-14 * max(energies[-1], np.abs(projected).max(initial=0) ** 2)
-        width = int(is_new.sum())
+        normalizer = _normalizer(basis, gram, scale=np.abs(projected).max(initial=0))
+        width = normalizer.shape[1]
         if width == 0:
             break
-        basis.advance(directions[:, is_new] / np.sqrt(energies[is_new]))
+        basis.advance(normalizer)
         overlap, gram = basis.orthogonalize()
         projected = np.pad(projected, (0, width))
         projected[:, -width:] = overlap
@@ -105,13 +104,25 @@ def _block_lanczos(basis, rank: int, tolerance: float, max_passes: int):
         eigenvalues, rotation = eigenvalues[::-1][:rank], rotation[:, ::-1][:, :rank]
         newest = rotation[-width:]
         residuals = np.sqrt(np.abs(np.sum(newest * (gram @ newest), axis=0)))
-        if np.all(residuals <= tolerance * eigenvalues + 1e-10 * eigenvalues[0]):
+        if np.all(residuals <= tolerance * eigenvalues + 1e-13 * eigenvalues[0]):
             break
     else:
         warnings.warn(f"the decomposition did not converge in {max_passes} passes", stacklevel=3)
     return eigenvalues, rotation
 
 
+def _normalizer(basis, gram: np.ndarray, scale: float) -> np.ndarray:
+    """The matrix that makes the pending block orthonormal, leaving out mere rounding noise."""
+    energies, directions = np.linalg.eigh(gram)
+    largest = max(energies[-1], scale**2)
+    if energies[0] < 1e-8 * largest:
+        # W'W squares the spread of lengths, so the weakest directions need a second look.
+        _, gram = basis.orthogonalize(directions / np.sqrt(energies.clip(1e-14 * largest)))
+        energies, directions = np.linalg.eigh(gram)
+        energies, directions = energies[energies > 1e-10], directions[:, energies > 1e-10]
+    return directions / np.sqrt(energies)
+
+
 class _BroadcastBasis:
     """Item-side vectors as matrices, for when one block of them fits the broadcast limit.
 
@@ -138,8 +149,10 @@ class _BroadcastBasis:
     def count_users(self) -> int:
         return self.rows.count()
 
-    def orthogonalize(self) -> tuple[np.ndarray, np.ndarray]:
-        """Remove from W its part along K. Returns K'W from before, and W'W from after."""
+    def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Mix W's columns, then remove its part along K. Returns that part K'W, and the new W'W."""
+        if mixing is not None:
+            self.pending = self.pending @ mixing
         overlap = self.columns.T @ self.pending
         self.pending -= self.columns @ overlap
         self.pending -= self.columns @ (self.columns.T @ self.pending)
@@ -193,19 +206,21 @@ class _TableBasis:
     def __init__(self, cells: DataFrame, items: DataFrame, width: int, seed: int):
         self.n_tasks = limits.parallelism(cells.sparkSession)
         self.cells = checkpoint(cells)
-        self.n_columns, self.n_pending = 0, width
+        self.n_columns, self.n_pending, self.to_pending = 0, width, np.eye(width)
         noise = f"transform(sequence(1, {width}), i -> xxhash64(item_id, i, {seed}) / pow(2, 63))"
         self.table = self._stored(items.selectExpr("bigint(item_id)", f"{noise} AS vector"))
 
     def count_users(self) -> int:
         return self.cells.select("user_id").distinct().count()
 
-    def orthogonalize(self) -> tuple[np.ndarray, np.ndarray]:
-        known, pending = self.n_columns, np.eye(self.n_pending)
-        overlap = self._inner_products(np.vstack([np.zeros((known, self.n_pending)), pending]))[:known]
-        products = self._inner_products(np.vstack([-overlap, pending]))
-        leftover, gram = products[:known], products[known:]
-        self.to_pending = np.vstack([-overlap - leftover, pending])
+    def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        # The table is not rewritten for this; W is kept as the combination ``to_pending`` of it.
+        known, pending = self.n_columns, self.n_pending
+        self.to_pending = np.eye(known + pending, pending, -known) if mixing is None else self.to_pending @ mixing
+        overlap = self._inner_products(self.to_pending)[:known]
+        self.to_pending[:known] -= overlap
+        leftover, gram = np.split(self._inner_products(self.to_pending), [known])
+        self.to_pending[:known] -= leftover
         return overlap, gram - leftover.T @ leftover
 
     def advance(self, normalizer: np.ndarray) -> None:

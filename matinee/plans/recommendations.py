@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.scores import comparable
 from matinee.jobs import serving, training
 from matinee.operators import popularity, recommend, svd
 from matinee.operators.audience import Requests, Users
@@ -106,7 +107,7 @@ def recommend_svd_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items for every modelled user, at least nine of them from the exact top ten."""
     factors = deployed.factors(spark, data_dir)
     users = Users.among(factors.users, read_table(spark, data_dir, "ratings"))
-    return recommend.recommend_factors(factors, users, recall=0.9)
+    return recommend.recommend_factors(factors, users, recall=0.9).withColumn("score", comparable("score"))
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:

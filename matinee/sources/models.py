@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from matinee.concurrency import in_parallel
 from matinee.config import RecommenderConfig
-from matinee.kernels.ranking import BlendRule
+from matinee.kernels.rules import BlendRule
 from matinee.operators.content import ContentModel
 from matinee.operators.factors import FactorModel
 from matinee.operators.logistic import LinearModel

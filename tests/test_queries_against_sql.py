@@ -7,6 +7,7 @@ import pytest
 
 from matinee import plans
 from tests.compare import assert_same_table, connect
+from tests.odd_tables import write_odd_tables
 
 
 def stated_queries():
@@ -18,8 +19,13 @@ def stated_queries():
                     yield pytest.param(query, sql, id=name.lower())
 
 
+@pytest.fixture(scope="module", params=["given tables", "odd tables"])
+def data_dir(request, tiny_tables, tmp_path_factory):
+    return tiny_tables if request.param == "given tables" else write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
-def test_query_equals_its_sql(spark, tiny_tables, query, sql):
-    expected = connect(tiny_tables).sql(sql).to_arrow_table()
+def test_query_equals_its_sql(spark, data_dir, query, sql):
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert len(expected) > 0
-    assert_same_table(query(spark, tiny_tables).toArrow(), expected)
+    assert_same_table(query(spark, data_dir).toArrow(), expected)

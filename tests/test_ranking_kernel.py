@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.kernels.ranking import BlendRule, FactorRule, ItemBlock, PrunedFactorRule, TextRule, rank_batch
+from matinee.kernels.blocks import ItemBlock
+from matinee.kernels.ranking import rank_batch
+from matinee.kernels.rules import BlendRule, FactorRule, TextRule
 from tests import brute_force
 
 IDS = st.integers(-2, 14)
@@ -78,18 +80,19 @@ def test_rare_and_common_terms_add_up():
 
 
 @pytest.mark.parametrize("length_spread", [0.0, 0.3, 1.0])
-def test_pruning_keeps_its_promised_recall_whatever_the_vector_lengths(length_spread):
+def test_pruning_is_exact_or_keeps_its_promised_recall(length_spread):
     random = np.random.default_rng(1)
     directions = random.normal(size=(2000, 8))
     lengths = random.lognormal(0, length_spread, (2000, 1))
     factors = directions / np.linalg.norm(directions, axis=1, keepdims=True) * lengths
     lists = [(random.normal(size=8).tolist(), [0], random.integers(2000, size=n).tolist(), 10) for n in range(60)]
-    lists.append((lists[0][0], [0], list(range(1996)), 10))
+    lists += [(lists[0][0], [0], list(range(1996)), 10), ([0.0] * 8, [0], [0], 10)]
     block = block_of({}, dict(enumerate(factors.tolist())), [], rank=8)
-    found = ranked(block, lists, [FactorRule(3.0), PrunedFactorRule(3.0, recall=0.9)])
+    found = ranked(block, lists, [FactorRule(3.0), FactorRule(3.0, n_components=3), FactorRule(3.0, recall=0.9)])
     for number, (taste, _, seen, _) in enumerate(lists):
-        exact, pruned = dict(found[number, 0]), dict(found[number, 1])
-        assert len(pruned) == len(exact) and len(pruned.keys() - exact.keys()) <= 1
-        assert not pruned.keys() & set(seen)
-        assert pruned == pytest.approx({item: factors[item] @ taste + 3 for item in pruned}, abs=1e-8)
-        assert list(pruned.values()) == sorted(pruned.values(), reverse=True)
+        ratings = dict(enumerate(factors @ taste + 3))
+        exact, approximate = brute_force.top(ratings, set(seen), 10), found[number, 2]
+        leading = brute_force.top(dict(enumerate(factors[:, :3] @ taste[:3] + 3)), set(seen), 10)
+        assert found[number, 0] == close_to(exact) and found[number, 1] == close_to(leading)
+        assert len(approximate) == len(exact) and approximate[:9] == close_to(exact[:9])
+        assert approximate == close_to(brute_force.top({item: ratings[item] for item, _ in approximate}, seen, 10))

@@ -31,6 +31,13 @@ def test_factors_reconstruct_the_best_low_rank_matrix(table, either_plan):
     np.testing.assert_allclose(user_factors @ item_factors.T, left[:, :4] * values[:4] @ right[:4], atol=1e-5)
 
 
+def test_a_rating_far_off_the_scale_does_not_drown_the_other_components(table, either_plan):
+    log = samples.rating_log() + [(2, 3, 1e6, 99), (3, 4, -1e6, 99)]
+    fitted = fit_svd(table(log, RATINGS), n_components=5)
+    exact = np.linalg.svd(brute_force.rating_matrix(log)[2], compute_uv=False)
+    np.testing.assert_allclose(fitted.singular_values, exact[:5], rtol=0.002)
+
+
 def test_fifty_singular_values_of_the_log(spark, small_tables):
     users, items, matrix, _ = brute_force.rating_matrix(connect(small_tables).sql("FROM ratings").fetchall())
     components, values, n_users, n_items = zip(*rows(recommendations.fit_svd(spark, small_tables)))
