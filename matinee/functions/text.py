@@ -1,5 +1,6 @@
 """From a film's title and genres to its terms."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -14,10 +15,12 @@ def item_text() -> Column:
     return F.expr("concat(coalesce(title, ''), ' ', coalesce(genres, ''))")
 
 
-def tokens(text: Column, stop_words: Collection[str]) -> Column:
-    """The lower-cased words of a text in order, repeats kept and stop words left out."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
-    return F.filter(words, lambda word: ~word.isin(*stop_words)) if stop_words else words
+def tokens(text: str, stop_words: Collection[str]) -> Column:
+    """The lower-cased words of a text column in order, repeats kept and stop words left out."""
+    words = f"regexp_extract_all(lower(`{text}`), r'{WORD_PATTERN}', 0)"
+    # A stop word with any other character can match no word, and the rest need no escaping.
+    stopped = ", ".join(f"'{word}'" for word in stop_words if re.fullmatch(r"\w+", word))
+    return F.expr(f"filter({words}, word -> word NOT IN ({stopped}))" if stopped else words)
 
 
 def terms(words: Column) -> Column:

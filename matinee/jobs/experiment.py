@@ -30,7 +30,7 @@ class Run:
 def run_experiment(
     sessions: DataFrame, method: str, output: str, config: ExperimentConfig = ExperimentConfig()
 ) -> Run:
-    """Train by one method and judge the result on the shifted test sessions.
+    """Train by one method and measure the result on the shifted test sessions.
 
     The run's folder is named by start time and method. It holds ``config.json``, ``metrics.json``,
     the reports ``groups`` and ``reliability``, the CSV ``predictions`` and the ``model``.

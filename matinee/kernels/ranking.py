@@ -15,7 +15,7 @@ CHUNK_SCORES = 2**20
 
 
 def _chunks(lists: pa.RecordBatch, block: ItemBlock) -> Iterator[Chunk]:
-    width = max(1, len(block.ids), len(block.text.terms), len(block.text.weights) // 16)
+    width = max(1, block.with_factors.stop, len(block.text.terms), len(block.text.weights) // 16)
     step = max(8, CHUNK_SCORES // width)
     return (Chunk(lists.slice(start, step), block) for start in range(0, len(lists), step))
 

@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
 
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is too much for one task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

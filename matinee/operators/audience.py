@@ -133,7 +133,7 @@ class Requests:
         rows = self._cleaned().selectExpr("*", "coalesce(array_size(history), 0) > 0 AS has_history")
         if factors is None:
             return _without_factors(rows)
-        return skew.join_lookup(rows, factors.users, "user_id", "left", factors.row_bytes)
+        return skew.join_lookup(rows, factors.users, "user_id", "left", factors.row_bytes, few_rows=True)
 
     def lists(self, factors):
         return self._with_factors(factors).drop("history", "seen")

@@ -72,7 +72,7 @@ def approximate_auc(
 ) -> DataFrame:
     """``n_positive, n_negative, auc`` from a histogram of fixed size, within ``tolerance``.
 
-    Only pairs with different scores in one bucket can be misjudged, by half a pair each. Where that
+    Only pairs with different scores in one bucket can be miscounted, by half a pair each. Where that
     could exceed the tolerance, because scores crowd together, the group is computed exactly.
     """
     outcomes = _outcomes(predictions)

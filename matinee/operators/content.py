@@ -39,7 +39,7 @@ def fold_genre_flags(wide_items: DataFrame) -> DataFrame:
 def item_tokens(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """``item_id, item_text, tokens`` for every item."""
     texts = items.select("item_id", text.item_text().alias("item_text"))
-    return texts.withColumn("tokens", text.tokens(F.col("item_text"), stop_words))
+    return texts.withColumn("tokens", text.tokens("item_text", stop_words))
 
 
 def _term_counts(items: DataFrame, stop_words: Collection[str]) -> DataFrame:

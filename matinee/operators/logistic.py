@@ -6,7 +6,7 @@ first-order solver takes dozens for each model separately.
 """
 
 import math
-from collections.abc import Generator, Mapping, Sequence
+from collections.abc import Generator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 

@@ -1,4 +1,4 @@
-"""Judging ranked lists (``user_id, rank, item_id``) against what users went on to watch.
+"""Measuring ranked lists (``user_id, rank, item_id``) against what users went on to watch.
 
 ``truth`` is any table with ``user_id`` and ``item_id``; each distinct pair in it is relevant,
 whatever its rating. ``by`` names the columns that tell several lists of one user apart, such as a

@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,9 +42,7 @@ LISTS_SCHEMA = (
     "list_id bigint, user_id bigint, k int, cold boolean, rule int, "
     "entries array<struct<item_id: bigint, score: double, pop_rank: bigint>>"
 )
-_BOUNDS_SCHEMA = (
-    "list_id bigint, text_low double, text_high double, factor_low double, factor_high double"
-)
+_BOUNDS_SCHEMA = "list_id bigint, text_low double, text_high double, factor_low double, factor_high double"
 
 
 class Scorer:
@@ -65,7 +64,8 @@ class Scorer:
         self._factors = factors
         self._rank = factors.rank if factors else 0
         self._has_text = vectors is not None
-        self._n_items, self._n_blocks = _count_rows_and_blocks(self._items, vector_bytes() + 8 * self._rank)
+        item_bytes = vector_bytes() + F.expr("8 * coalesce(array_size(factors), 0)")
+        self._n_items, self._n_blocks = _count_rows_and_blocks(self._items, item_bytes)
         self._shared = None
         if self._n_blocks == 1:
             self._shared = joined.sparkSession.sparkContext.broadcast(self._items.toArrow())
@@ -122,17 +122,15 @@ class Scorer:
             .agg(F.collect_list("item_id").alias("seen"))
         )
         n_list_blocks = self._count_list_blocks(lists, seen, len(rules))
-        tile = F.expr(f"bigint(list_block) * {self._n_blocks} + item_block")
-        items = items.withColumn("list_block", _every_block(n_list_blocks)).withColumn("tile", tile)
+        list_block = _block("list_id", n_list_blocks)
+        items_and_seen = items.withColumn("list_block", _every_block(n_list_blocks)).unionByName(
+            seen.withColumn("list_block", list_block), allowMissingColumns=True
+        )
 
         def over_tiles(lists: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-            tiles = (
-                lists.withColumn("list_block", _block("list_id", n_list_blocks))
-                .withColumn("item_block", _every_block(self._n_blocks))
-                .join(seen, ["list_id", "item_block"], "left")
-                .withColumn("tile", tile)
-            )
-            return _apply_to_tiles(tiles, items, n_list_blocks * self._n_blocks, self._rank, kernel, schema)
+            copies = lists.withColumn("list_block", list_block).withColumn("item_block", _every_block(self._n_blocks))
+            left, right = (_by_tile(side, n_list_blocks, self._n_blocks) for side in (copies, items_and_seen))
+            return left.cogroup(right).applyInArrow(_tile_task(kernel, self._rank, schema), schema)
 
         if any(isinstance(rule, BlendRule) for rule in rules):
             # Scaling needs each list's range over all blocks before any block can be ranked.
@@ -175,26 +173,25 @@ def _every_block(n_blocks: int) -> Column:
     return F.expr(f"explode(sequence(0, {n_blocks - 1}))")
 
 
-def _apply_to_tiles(
-    lists: DataFrame, items: DataFrame, n_tiles: int, rank: int, kernel: Callable, schema: str
-) -> DataFrame:
+def _by_tile(rows: DataFrame, n_list_blocks: int, n_item_blocks: int) -> GroupedData:
+    # Tiles are few and equally heavy, so they are dealt out in turn; hashing would pile some up.
+    n_tasks = min(n_list_blocks * n_item_blocks, 4 * limits.parallelism(rows.sparkSession))
+    dealt = rows.withColumn("task", F.expr(f"int((list_block * {n_item_blocks}L + item_block) % {n_tasks})"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "list_block", "item_block")
+
+
+def _tile_task(kernel: Callable, rank: int, schema: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def apply(tile_lists, tile_items):
-        if not len(tile_lists):
+    def run(lists, items_and_seen):
+        if not len(lists):
             return nothing
-        block = ItemBlock(tile_items, rank)
-        return pa.concat_tables(kernel(batch, block) for batch in tile_lists.to_batches())
+        items, seen = (items_and_seen.filter(items_and_seen[key].is_valid()) for key in ("item_id", "list_id"))
+        lists = lists.append_column("seen", seen["seen"].take(pc.index_in(lists["list_id"], seen["list_id"])))
+        block = ItemBlock(items, rank)
+        return pa.concat_tables(kernel(batch, block) for batch in lists.to_batches())
 
-    # Tiles are few and equally heavy, so they are dealt out in turn; hashing would pile some up.
-    n_tasks = min(n_tiles, 4 * limits.parallelism(lists.sparkSession))
-    left, right = (
-        side.withColumn("task", F.expr(f"int(tile % {n_tasks})"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "tile")
-        for side in (lists, items)
-    )
-    return left.cogroup(right).applyInArrow(apply, schema)
+    return run
 
 
 def _merge_lists(partial_lists: DataFrame) -> DataFrame:

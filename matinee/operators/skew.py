@@ -175,25 +175,34 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_bytes: Column | int = 32
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    row_bytes: Column | int = 32,
+    few_rows: bool = False,
 ) -> DataFrame:
     """Join a table that has at most one row per key to rows whose keys may be hot.
 
     The lookup is measured by summing ``row_bytes`` and broadcast if it fits. Otherwise only its
     rows for the hot keys are broadcast, and the remaining keys meet in a shuffle. It is read more
     than once, so it should be a stored or checkpointed table.
+
+    ``few_rows`` is for rows that need little of a large lookup, such as a stream's batch: the
+    lookup is first cut down to their keys, which takes a scan of it but no shuffle.
     """
     (size,) = lookup.agg(F.sum(F.lit(row_bytes))).first()
     if (size or 0) <= limits.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
+    if few_rows:
+        needed = checkpoint(join_lookup(lookup, rows.select(key).distinct(), key, "left_semi"))
+        return join_lookup(rows, needed, key, how, row_bytes)
     hot = find_hot_keys(rows, [key])
     if not hot:
         return rows.join(lookup, key, how)
     hot_rows, other_rows = hot.split(rows)
     hot_lookup, _ = hot.split(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
-    return other_rows.join(lookup, key, how).unionByName(
-        hot_rows.join(F.broadcast(hot_lookup), key, how)
-    )
+    return other_rows.join(lookup, key, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
 
 
 def distinct_values(rows: DataFrame, column: str, at_most: int = 100_000) -> list:

@@ -57,6 +57,6 @@ def backfill_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final, titled list per user: scaled, blended, with prior, seen filter and backfill."""
-    ratings, user_factors, movies = (read_table(spark, data_dir, name) for name in ("ratings", "user_factors", "movies"))
+    ratings, user_factors = (read_table(spark, data_dir, name) for name in ("ratings", "user_factors"))
     lists = candidates.rerank(_logged(spark, data_dir), ratings, user_factors, fit_popularity(ratings))
-    return candidates.attach_titles(lists, movies)
+    return candidates.attach_titles(lists, read_table(spark, data_dir, "movies"))

@@ -9,7 +9,8 @@ def _genres(flags: list[str]) -> str:
 
 
 def _fields(file_name: str, separator: str) -> str:
-    return f"(SELECT folder, string_split(raw_line, {separator}) AS f FROM dataset_lines WHERE file_name = '{file_name}')"
+    fields = f"string_split(raw_line, {separator})"
+    return f"(SELECT folder, {fields} AS f FROM dataset_lines WHERE file_name = '{file_name}')"
 
 
 def _is_whole(field: str) -> str:

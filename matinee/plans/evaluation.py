@@ -42,24 +42,24 @@ def ranking_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline to beat: the ten most popular unseen items, judged on held-out ratings."""
+    """The baseline to beat: the ten most popular unseen items, measured on held-out ratings."""
     train, test = training.split_log(read_table(spark, data_dir, "ratings"), RecommenderConfig())
     lists = popularity.recommend_popular(popularity.fit_popularity(train), train)
     return ranking_metrics.evaluate_lists(lists, test)
 
 
 def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity, content, factor and hybrid recommenders, judged on the feed."""
+    """The popularity, content, factor and hybrid recommenders, measured on the feed."""
     history, later = (read_table(spark, data_dir, name) for name in ("ratings", "rating_feed"))
     return tuning.compare_recommenders(deployed.hybrid(spark, data_dir), history, later)
 
 
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hybrid at six balances between content and factors, judged on the feed."""
+    """The hybrid at six balances between content and factors, measured on the feed."""
     history, later = (read_table(spark, data_dir, name) for name in ("ratings", "rating_feed"))
     return tuning.sweep_blend_weights(deployed.hybrid(spark, data_dir), history, later)
 
 
 def svd_rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor model with 10, 25 and 50 components, judged on held-out ratings."""
+    """The factor model with 10, 25 and 50 components, measured on held-out ratings."""
     return tuning.sweep_ranks(read_table(spark, data_dir, "ratings"))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.recommend import fit_hybrid
 from matinee.plans import deployed
-from matinee.sources import files, models
+from matinee.sources import files
 from matinee.sources.scratch import new_folder
-from matinee.sources.tables import read_table, stream_table
+from matinee.sources.tables import read_table, stream_table, table_path
 from matinee.streaming import monitoring, ratings, serving
 
 
@@ -39,17 +38,29 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the hybrid from the feed, then answer the requests from its newest version."""
-    output = new_folder(spark, "refresh")
-    model_folder, refresh_output, serving_output = (files.join(output, name) for name in ("model", "refit", "serving"))
-    log, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    feed, requests = (stream_table(spark, data_dir, name) for name in ("rating_feed", "rec_requests"))
-    stop_words = deployed.stop_words(spark, data_dir)
-    serving.refresh_model(feed, log, movies, stop_words, model_folder, refresh_output).awaitTermination()
-    if models.latest_version(spark, model_folder) is None:
-        models.save_hybrid(fit_hybrid(log, movies, stop_words), model_folder)
-    serving.serve_latest_model(requests, model_folder, serving_output).awaitTermination()
-    return serving.read_answers(spark, serving_output, with_version=True)
+    """Swap a refitted hybrid into a running service; every answer, with its ``model_version``.
+
+    Serving starts on a model of the log and answers the earlier half of the period's requests. The
+    feed then yields new versions, and the same stream answers the later requests from the newest.
+    """
+    folder = new_folder(spark, "refresh")
+    model_folder, refits, output = (files.join(folder, name) for name in ("model", "refits", "serving"))
+    log, movies, requests = (read_table(spark, data_dir, name) for name in ("ratings", "movies", "rec_requests"))
+    training = (log, movies, deployed.stop_words(spark, data_dir), model_folder)
+    midpoint = requests.selectExpr("min(requested_at) + (max(requested_at) - min(requested_at)) / 2").scalar()
+    inbox = table_path(folder, "rec_requests")
+
+    serving.publish_first_model(*training)
+    requests.where(requests.requested_at < midpoint).write.parquet(inbox)
+    service = serving.serve_latest_model(stream_table(spark, folder, "rec_requests"), model_folder, output, "0 seconds")
+    try:
+        service.processAllAvailable()
+        serving.refresh_model(stream_table(spark, data_dir, "rating_feed"), *training, refits).awaitTermination()
+        requests.where(requests.requested_at >= midpoint).write.mode("append").parquet(inbox)
+        service.processAllAvailable()
+    finally:
+        service.stop()
+    return serving.read_answers(spark, output, with_version=True)
 
 
 def stream_score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,15 @@ def refresh_model(
         models.save_hybrid(fit_hybrid(ratings, items, stop_words, config), model_folder, config)
 
     return runner.start(events.dropDuplicates(["event_id"]), refit, output, every)
+
+
+def publish_first_model(
+    log: DataFrame,
+    items: DataFrame,
+    stop_words: Collection[str],
+    model_folder: str,
+    config: RecommenderConfig = RecommenderConfig(),
+) -> None:
+    """Fit on the log alone unless a model exists, so that serving can start before any refit."""
+    if models.latest_version(log.sparkSession, model_folder) is None:
+        models.save_hybrid(fit_hybrid(log, items, stop_words, config), model_folder, config)

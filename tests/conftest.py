@@ -42,7 +42,7 @@ def tiny_tables():
 
 @pytest.fixture(scope="session")
 def small_tables():
-    """A folder of input tables with enough rows to judge a model's quality."""
+    """A folder of input tables with enough rows to measure a model's quality."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

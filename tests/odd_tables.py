@@ -81,7 +81,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "rating_feed": feed + feed[:1] * 100 + feed[:40],
         "movies": [(item, *draw.optional(draw.title(), draw.choice(["", "Drama", "A|Sci-Fi"]))) for item in ITEMS[1:]],
         "movies_wide": [
-            (item, *draw.optional(draw.title(), "", "", "", *draw.choices([0, 1, 2], [20, 2, 1], k=19))) for item in ITEMS
+            (item, *draw.optional(draw.title(), "", "", "", *draw.choices([0, 1, 2], [20, 2, 1], k=19)))
+            for item in ITEMS
         ],
         "stop_words": [("the",), ("of",), ("été",), ("it's",), ("RIVER",)],
         "dataset_lines": [(n, *file, draw.line(file[1])) for n, file in enumerate(files * 40)],
@@ -95,7 +96,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "item_factors": [(item, draw.factors()) for item in ITEMS[:30] + [500, 501]],
         "qoe_sessions": sessions + sessions[:1] * 150,
         "qoe_predictions": [
-            (n, draw.skewed(["007", "a/b=c", "2024-01-01"]), draw.skewed(["erm", "iw", "É"]), draw.choice(["val", "test"]))
+            (n, draw.skewed(["007", "a/b=c", "2024-01-01"]), draw.skewed(["erm", "iw", "É"]))
+            + (draw.choice(["val", "test"]),)
             + draw.optional(draw.choice([0, 0, 1, 1, 2]), draw.choice([-1.0, 0.0, 0.3, 0.5, 0.7, 1.0, draw.random()]))
             + (draw.skewed([2**40, -1, 0]), draw.choice(["source", "target", "a,b"]), draw.time())
             for n in range(500)

@@ -70,7 +70,12 @@ def test_genre_flags_fold_into_names(spark, tmp_path):
 
 
 def test_the_colon_layout_wins_and_a_broken_folder_stops_nothing(spark, tmp_path):
-    contents = {"ratings.dat": ["1::1::1::1", "x"], "movies.dat": ["1::a::b"], "u.data": ["1\t1\t1\t1"] * 2, "u.item": []}
+    contents = {
+        "ratings.dat": ["1::1::1::1", "x"],
+        "movies.dat": ["1::a::b"],
+        "u.data": ["1\t1\t1\t1"] * 2,
+        "u.item": [],
+    }
     folders = {"both": contents, "old": ["ratings.dat", "u.data", "u.item"], "odd": ["movies.dat", "u.data"]}
     (tmp_path / "in").mkdir()
     for folder, names in folders.items():

@@ -101,7 +101,9 @@ def test_aligned_features(spark, tiny_tables, direct_on_tables):
     np.testing.assert_allclose(aligned[:, 1:], direct_on_tables.aligned(), atol=1e-10)
 
 
-@pytest.mark.parametrize("method, query", [("erm", queries.fit_erm), ("iw", queries.fit_iw), ("coral", queries.fit_coral)])
+@pytest.mark.parametrize(
+    "method, query", [("erm", queries.fit_erm), ("iw", queries.fit_iw), ("coral", queries.fit_coral)]
+)
 def test_coefficient_tables(spark, tiny_tables, direct_on_tables, method, query):
     expected = dict(zip(["intercept", *SESSION_FEATURES], direct_on_tables.parameters(method)))
     assert dict(rows(query(spark, tiny_tables))) == pytest.approx(expected, abs=1e-7)

@@ -133,7 +133,8 @@ def test_the_files_of_a_run_agree_with_each_other(spark, odd_sessions, tmp_path)
     assert list(exported) == ["y_true", "y_prob", "y_pred", "group", "env"]
     assert metrics["auc"] == pytest.approx(brute_force.auc(y, p))
     assert metrics["worst_group_accuracy"] == pytest.approx((exported.y_pred == y).groupby(exported.group).mean().min())
-    assert sum(metrics["group_weights"].values()) == pytest.approx(1) and len(set(metrics["group_weights"].values())) == 3
+    assert sum(metrics["group_weights"].values()) == pytest.approx(1)
+    assert len(set(metrics["group_weights"].values())) == 3
     assert spark.read.json(str(run / "reliability")).agg(F.sum("n")).first()[0] == metrics["n"] == len(y)
 
     rescored = robust.predict(odd_sessions, open_model(spark, str(run / "model")).classifier()).toArrow().to_pandas()

@@ -67,7 +67,12 @@ def test_upserts_are_idempotent_and_ignore_older_events(spark, table, tmp_path):
     stored = ingest.current_ratings_table(spark, str(tmp_path))
     start = ingest.upsert_ratings(stored, table([(1, 1, 3.0, 10), (1, 2, 3.0, None), (1, 3, 3.0, None)], RATINGS))
     feed = table([(1, 1, 5.0, 9), (1, 2, 3.0, 0), (1, 3, 3.0, None), (2, 1, 1.0, 1), (2, None, 1.0, 1)], RATINGS)
-    expected = [(1, 1, 3.0, 10, "kept"), (1, 2, 3.0, 0, "updated"), (1, 3, 3.0, None, "kept"), (2, 1, 1.0, 1, "inserted")]
+    expected = [
+        (1, 1, 3.0, 10, "kept"),
+        (1, 2, 3.0, 0, "updated"),
+        (1, 3, 3.0, None, "kept"),
+        (2, 1, 1.0, 1, "inserted"),
+    ]
     for _ in range(2):
         ingest.upsert_ratings(stored, feed)
         assert rows(ingest.changes_since(stored, start)) == expected

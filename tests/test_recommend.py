@@ -88,7 +88,8 @@ def test_reranking_blends_filters_and_pads(five_film_model, ten_ratings, table,
         ],
         "user_id bigint, ranker string, slot int, item_id bigint, score double",
     )
-    lists = lists_of(candidates.rerank(logged, ten_ratings, five_film_model.factors.users, five_film_model.popularity, 4))
+    modelled, popularity = five_film_model.factors.users, five_film_model.popularity
+    lists = lists_of(candidates.rerank(logged, ten_ratings, modelled, popularity, k=4))
     assert lists[1] == close_to([(4, 0.325), (5, 0.0), (3, None), (9, None)])
     assert lists[7] == close_to([(1, 0.1), (3, 0.05), (2, None), (4, None)])
     assert lists[8] == [(1, None), (3, None), (2, None), (4, None)]

@@ -80,8 +80,9 @@ def test_a_merged_table_compacts_skips_replays_and_survives_a_failure(spark, tab
 def test_a_report_keeps_types_and_is_replaced(table, tmp_path):
     report = [("007", 0.1 + 0.2, None), ("été", 1e-300, 1.0)]
     (tmp_path / "notes.txt").write_text("kept")
+    frame = table(report, "run_id string, loss double, auc double")
     for _ in range(2):
-        written = outputs.write_report(table(report, "run_id string, loss double, auc double"), str(tmp_path), "metrics")
+        written = outputs.write_report(frame, str(tmp_path), "metrics")
     assert rows(written) == report
     assert (tmp_path / "notes.txt").exists()
 

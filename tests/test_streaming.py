@@ -100,7 +100,8 @@ def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path
 
     refit_after([(1, 4, 5, 3.0, 20), (2, None, None, None, None)])
     ask(1)
-    query = serving.serve_latest_model(stream_table(spark, str(tmp_path), "rec_requests"), model_folder, output, "1 second")
+    requests = stream_table(spark, str(tmp_path), "rec_requests")
+    query = serving.serve_latest_model(requests, model_folder, output, every="1 second")
     try:
         query.processAllAvailable()
         refit_after([(1, 4, 5, 3.0, 20), (3, 20, 1, 5.0, 21)])
@@ -113,13 +114,15 @@ def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path
     assert spark.read.parquet(str(tmp_path / "refit" / "events")).count() == 3
 
 
-def test_a_refreshed_model_knows_the_users_of_the_feed(spark, tiny_tables):
+def test_later_requests_meet_a_model_that_knows_the_users_of_the_feed(spark, tiny_tables):
     database = connect(tiny_tables)
-    rated = "SELECT user_id FROM (FROM ratings UNION BY NAME FROM rating_feed) WHERE item_id + rating IS NOT NULL"
-    modelled = {user for (user,) in database.sql(rated).fetchall()} - {None}
-    requests = database.sql("SELECT request_id, user_id, coalesce(k, 10), history_ids, seen_ids FROM rec_requests")
+    rated = "SELECT user_id FROM {} WHERE user_id + item_id + rating IS NOT NULL"
+    in_log, in_feed = (set(database.sql(rated.format(name)).df().user_id) for name in ("ratings", "rating_feed"))
+    requests = database.sql("FROM rec_requests ORDER BY request_id").fetchall()
+    first, last = database.sql("SELECT min(requested_at), max(requested_at) FROM rec_requests").fetchall()[0]
     answers = rows(streams.stream_refresh_model(spark, tiny_tables))
-    for answer, (request, user, k, history, seen) in zip(answers, sorted(requests.fetchall()), strict=True):
+    for answer, (request, user, time, k, history, seen) in zip(answers, requests, strict=True):
+        version, modelled = (1, in_log) if time - first < last - time else (2, in_log | in_feed)
         cold = user not in modelled or not set(history or []) - {None}
-        assert answer[:3] == (request, user, cold) and answer[4] == 1
-        assert len(set(answer[3]) - set(seen or [])) == k
+        assert answer[:3] == (request, user, cold) and answer[4] == version
+        assert len(set(answer[3]) - set(seen or [])) == (10 if k is None else k)

@@ -147,5 +147,6 @@ def test_the_serving_command_reproduces_the_training_commands_report(spark, tabl
     report = json.loads((tmp_path / "metrics.json").read_text())
     assert list(report) == ["Precision@5", "Recall@5", "NDCG@5", "MAP@5", "UsersEvaluated"]
     served = {user: [lists[user, "recommended"].get(rank) for rank in range(1, 6)] for user in relevant}
-    assert list(report.values()) == pytest.approx([*brute_force.mean_ranking_metrics(served, relevant, 5), len(relevant)])
+    quality = brute_force.mean_ranking_metrics(served, relevant, k=5)
+    assert list(report.values()) == pytest.approx([*quality, len(relevant)])
     assert spark.read.parquet(str(tmp_path / "rejected")).count() == 2
