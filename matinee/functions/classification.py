@@ -1,5 +1,7 @@
 """Per-row quantities of a binary classifier, over the columns ``y_true`` and ``y_prob``."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ DECISION_THRESHOLD = 0.5
 CALIBRATION_BINS = 10
 # A probability is raised to this before its logarithm is taken, so that losses stay finite.
 MIN_PROBABILITY = 1e-15
+MAX_LOSS = -math.log(MIN_PROBABILITY)
 
 
 def sigmoid(logit: Column) -> Column:

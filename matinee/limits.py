@@ -4,6 +4,8 @@ Both plans give the same result, so the limits only tune speed and memory. They
 session, which lets a cluster set them once for every job.
 """
 
+import math
+
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
@@ -28,3 +30,12 @@ def parallelism(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(cores, min(shuffle_partitions, 4 * cores))
+
+
+def shard_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """The number of tasks for a pass in which each also receives and returns a whole model.
+
+    That is one per core, unless the shards would then be smaller or larger than the given bounds.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / max_rows), min(math.ceil(n_rows / min_rows), cores))

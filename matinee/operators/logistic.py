@@ -5,16 +5,15 @@ current model. With a handful of features, Newton's method is exact after about
 first-order solver takes dozens for each model separately.
 """
 
-import math
 from collections.abc import Generator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.functions.classification import MIN_PROBABILITY, sigmoid
+from matinee.functions.classification import MAX_LOSS, sigmoid
 from matinee.operators.study import Scaler, per_cell, sql_double, symmetric
 
 # A Newton step this short is still taken, and leaves an error of about its square.
@@ -87,6 +86,14 @@ def update_group_weights(weights: np.ndarray, losses: np.ndarray, eta: float) ->
     return raised / raised.sum()
 
 
+def collect_groups(per_group: DataFrame, *keys: str) -> list[Row]:
+    """One row per group, in order. Each group adds a weight to the model, so they are bounded."""
+    found = per_group.orderBy(*keys).limit(MAX_GROUPS + 1).collect()
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"cannot train on more than {MAX_GROUPS} groups")
+    return found
+
+
 def with_cell_logits(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
     """The rows of the cells that have a model, with that model's log-odds as ``logit``."""
     features = next(iter(models.values())).scaler.features
@@ -176,7 +183,7 @@ def _expand(
     sums = [
         "_w",
         "_w * _loss",
-        f"_w * least(_loss, {sql_double(-math.log(MIN_PROBABILITY))})",
+        f"_w * least(_loss, {sql_double(MAX_LOSS)})",
         *(f"_slope * {value}" for value in x),
         *(f"_curvature * {x[i]} * {x[j]}" for i, j in zip(*np.triu_indices(size))),
     ]
@@ -194,14 +201,9 @@ def _expand(
         )
         .groupBy("cell", "_group")
         .agg(F.expr("array({}) AS sums".format(", ".join(f"sum({term})" for term in sums))))
-        .orderBy("cell", "_group")
-        .limit(MAX_GROUPS + 1)
-        .collect()
     )
-    if len(totals) > MAX_GROUPS:
-        raise ValueError(f"cannot train on more than {MAX_GROUPS} groups")
     expansions = {}
-    for cell, found in groupby(totals, lambda row: row.cell):
+    for cell, found in groupby(collect_groups(totals, "cell", "_group"), lambda row: row.cell):
         _, groups, group_sums = zip(*found)
         means = np.array(group_sums)[:, 1:] / np.array(group_sums)[:, :1]
         basis = problems[cell].to_centred()

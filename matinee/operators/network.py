@@ -14,19 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.config import ExperimentConfig
-from matinee.functions.classification import MIN_PROBABILITY
-from matinee.kernels.arrays import to_matrix, to_numpy
-from matinee.kernels.perceptron import (
-    adam_step,
-    gradient,
-    initial_parameters,
-    log_losses,
-    logits,
-    probabilities,
-)
+from matinee.functions.classification import MAX_LOSS
+from matinee.kernels.arrays import to_matrix
+from matinee.kernels.epochs import Epoch, Recipe
+from matinee.kernels.perceptron import initial_parameters, logits, probabilities
 from matinee.operators import robust
-from matinee.operators.logistic import MAX_GROUPS, LinearModel, update_group_weights
+from matinee.operators.logistic import LinearModel, collect_groups, update_group_weights
 from matinee.operators.reduction import sum_over_partitions
 from matinee.operators.study import Scaler, Study
 from matinee.sources.scratch import checkpoint
@@ -84,35 +79,51 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
     moments = study.moments
     if not moments.has_both_classes or not moments.n_val or config.epochs < 1:
         raise ValueError("training needs both classes, a validation row and an epoch")
-    cores = study.rows.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(
-        math.ceil(moments.n_train / MAX_SHARD_ROWS), min(math.ceil(moments.n_train / MIN_SHARD_ROWS), cores)
-    )
+    n_shards = limits.shard_count(study.rows.sparkSession, moments.n_train, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
     shards = _shards(study, method, config, n_shards)
-    groups, group_sizes = _groups(shards) if method == "groupdro" else ([0], [moments.n_train])
-    group_weights = np.full(len(groups), 1 / len(groups))
+    groups, group_sizes = (0,), (moments.n_train,)
+    if method == "groupdro":
+        groups, group_sizes = zip(*collect_groups(shards.where("is_train").groupBy("group_id").count(), "group_id"))
+    recipe = _recipe(config, len(study.features), groups, moments.n_train / n_shards)
 
-    sizes = (len(study.features), *config.hidden_sizes, 1)
-    parameters = initial_parameters(sizes, config.seed)
+    parameters = initial_parameters(recipe.sizes, config.seed)
     state = np.vstack([parameters, np.zeros((2, len(parameters)))])
+    group_weights = np.full(len(groups), 1 / len(groups))
     losses, best_epoch, best = [], 0, None
     for finished in range(config.epochs + 1):
-        emphasis = group_weights * moments.n_train / np.array(group_sizes)
-        task = _epoch_task(state, sizes, finished, moments.n_train / n_shards, groups, emphasis, config)
-        totals = sum_over_partitions(shards, n_shards, 2 + len(groups) + state.size, task)
-        (train_loss, val_loss), group_losses, next_state = np.split(totals, [2, 2 + len(groups)])
+        emphasis = group_weights * moments.n_train / group_sizes
+        epoch = Epoch(recipe, finished, state, emphasis, trains=finished < config.epochs)
+        sums = epoch.unpack(sum_over_partitions(shards, n_shards, epoch.size, epoch.run))
         if finished:
-            losses.append((float(train_loss / moments.n_train), float(val_loss / moments.n_val)))
+            losses.append((sums.train_loss / moments.n_train, sums.val_loss / moments.n_val))
             if best is None or losses[-1][1] < losses[best_epoch - 1][1]:
                 best_epoch, best = finished, state[0]
             elif finished - best_epoch >= config.patience:
                 break
-        state = next_state.reshape(state.shape) / moments.n_train
-        group_weights = update_group_weights(group_weights, group_losses / group_sizes, config.dro_eta)
-    model = NetworkModel(moments.scaler, sizes, tuple(best.tolist()))
+        state = sums.state / moments.n_train
+        group_weights = update_group_weights(group_weights, sums.group_losses / group_sizes, config.dro_eta)
+    model = NetworkModel(moments.scaler, recipe.sizes, tuple(best.tolist()))
     return Training(model, losses, best_epoch, dict(zip(groups, group_weights.tolist())))
 
 
+def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...], shard_rows: float) -> Recipe:
+    """The configuration, with batch size and learning rate adapted to the size of a shard."""
+    batch_size = int(min(config.batch_size, max(MIN_BATCH_SIZE, shard_rows / MIN_STEPS_PER_EPOCH)))
+    steps_per_epoch = shard_rows / batch_size
+    return Recipe(
+        sizes=(n_features, *config.hidden_sizes, 1),
+        groups=groups,
+        batch_size=batch_size,
+        steps_per_epoch=steps_per_epoch,
+        learning_rate=config.learning_rate * min(1.0, math.sqrt(MAX_FULL_RATE_STEPS / steps_per_epoch)),
+        weight_decay=config.weight_decay,
+        dropout=config.dropout,
+        coral_weight=config.coral_weight,
+        max_loss=MAX_LOSS,
+        seed=config.seed,
+    )
+
+
 def _shards(study: Study, method: str, config: ExperimentConfig, n_shards: int) -> DataFrame:
     """The rows that the method needs, dealt out and shuffled by a hash. Test labels stay behind."""
     rows = study.rows if method == "coral" else study.split("train", "val")
@@ -132,52 +143,3 @@ def _shards(study: Study, method: str, config: ExperimentConfig, n_shards: int)
             F.col("group_id") if method == "groupdro" else F.lit(0).alias("group_id"),
         )
     )
-
-
-def _groups(shards: DataFrame) -> tuple[list[int], list[int]]:
-    counts = shards.where("is_train").groupBy("group_id").count()
-    found = counts.orderBy("group_id").limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"cannot train on more than {MAX_GROUPS} groups")
-    return [group for group, _ in found], [size for _, size in found]
-
-
-def _epoch_task(start, sizes, finished: int, shard_rows: float, groups, emphasis, config: ExperimentConfig):
-    """One shard's part of an epoch, after ``finished`` earlier ones.
-
-    It returns, end to end: the train and validation loss sums of the starting weights, each group's
-    loss sum while training, and the final optimiser state times the number of train rows.
-    """
-    batch_size = int(min(config.batch_size, max(MIN_BATCH_SIZE, shard_rows / MIN_STEPS_PER_EPOCH)))
-    steps_per_epoch = shard_rows / batch_size
-    rate = config.learning_rate * min(1.0, math.sqrt(MAX_FULL_RATE_STEPS / steps_per_epoch))
-    decay, dropout, coral_weight = config.weight_decay, config.dropout, config.coral_weight
-    seed, trains, max_loss = config.seed, finished < config.epochs, -math.log(MIN_PROBABILITY)
-
-    def run(batches):
-        state, n_steps, n_rows = start.copy(), finished * steps_per_epoch, 0
-        random = np.random.default_rng([seed, finished])
-        split_losses, group_losses = np.zeros(2), np.zeros(len(groups))
-        for batch in batches:
-            x = to_matrix(batch["x"], sizes[0])
-            y, is_train, is_val = (to_numpy(batch[name]) for name in ("y", "is_train", "is_val"))
-            losses = np.minimum(log_losses(logits(start[0], sizes, x), y), max_loss)
-            split_losses += losses[is_train].sum(), losses[is_val].sum()
-            if not trains or not is_train.any():
-                continue
-            group = np.searchsorted(groups, to_numpy(batch["group_id"])).clip(max=len(groups) - 1)
-            weights = to_numpy(batch["weight"]) * emphasis[group]
-            labelled, unlabelled = np.flatnonzero(is_train), np.flatnonzero(~is_train & ~is_val)
-            for rows in np.array_split(random.permutation(labelled), -(-len(labelled) // batch_size)):
-                partners = random.choice(unlabelled, min(len(rows), len(unlabelled)), replace=False)
-                inputs = x[np.concatenate([rows, partners])].astype(np.float32)
-                slope, losses[rows] = gradient(
-                    state[0].astype(np.float32), sizes, inputs, y[rows], weights[rows], coral_weight, dropout, random
-                )
-                n_steps += 1
-                adam_step(state, slope + decay * state[0], n_steps, rate)
-            group_losses += np.bincount(group[labelled], losses[labelled], len(groups))
-            n_rows += len(labelled)
-        return np.concatenate([split_losses, group_losses, n_rows * state.ravel()])
-
-    return run

@@ -6,9 +6,9 @@ over the ratings multiplies a whole block of item-side vectors by R'R, so a hand
 work for which a one-vector solver such as MLlib's needs hundreds. R'R itself is never formed.
 """
 
-import math
 import warnings
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +81,27 @@ def _checked_rank(n_components: int, shorter_side: int) -> int:
     return rank
 
 
+class _Basis(Protocol):
+    """Item-side vectors: orthonormal columns K, and a pending block W that is to extend them."""
+
+    def count_users(self) -> int:
+        """The number of rows of R."""
+
+    def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Mix W's columns, then remove its part along K. Returns that part K'W, and the new W'W."""
+
+    def advance(self, normalizer: np.ndarray) -> None:
+        """Append Q = W times the normaliser to K, and make R'R Q pending. One pass over R."""
+
+    def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        """The tables of R V and of V = K times the rotation."""
+
+
 @single_blas_thread()
-def _block_lanczos(basis, rank: int, tolerance: float, max_passes: int):
+def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading eigenvalues of R'R, and their eigenvectors as combinations of the basis.
 
-    The basis holds orthonormal columns K and a pending block W. This loop sees only their inner
-    products, which are small whatever the number of items.
+    This loop sees only inner products of the basis, which are small whatever the number of items.
     """
     projected = np.zeros((0, 0))
     _, gram = basis.orthogonalize()
@@ -111,7 +126,7 @@ def _block_lanczos(basis, rank: int, tolerance: float, max_passes: int):
     return eigenvalues, rotation
 
 
-def _normalizer(basis, gram: np.ndarray, scale: float) -> np.ndarray:
+def _normalizer(basis: _Basis, gram: np.ndarray, scale: float) -> np.ndarray:
     """The matrix that makes the pending block orthonormal, leaving out mere rounding noise."""
     energies, directions = np.linalg.eigh(gram)
     largest = max(energies[-1], scale**2)
@@ -132,10 +147,7 @@ class _BroadcastBasis:
 
     def __init__(self, cells: DataFrame, items: DataFrame, n_cells: int, width: int, seed: int):
         self.spark = cells.sparkSession
-        self.n_tasks = max(
-            math.ceil(n_cells / MAX_CELLS_PER_TASK),
-            min(math.ceil(n_cells / MIN_CELLS_PER_TASK), self.spark.sparkContext.defaultParallelism),
-        )
+        self.n_tasks = limits.shard_count(self.spark, n_cells, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK)
         self.rows = checkpoint(
             cells.repartition(self.n_tasks, "user_id")
             .groupBy("user_id")
@@ -150,7 +162,6 @@ class _BroadcastBasis:
         return self.rows.count()
 
     def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Mix W's columns, then remove its part along K. Returns that part K'W, and the new W'W."""
         if mixing is not None:
             self.pending = self.pending @ mixing
         overlap = self.columns.T @ self.pending
@@ -159,7 +170,6 @@ class _BroadcastBasis:
         return overlap, self.pending.T @ self.pending
 
     def advance(self, normalizer: np.ndarray) -> None:
-        """Append the normalised pending block Q to K, and make R'R Q pending."""
         block = self.pending @ normalizer
         shared = self._share(block)
 
@@ -178,7 +188,6 @@ class _BroadcastBasis:
         self.pending = products.reshape(block.shape[1], -1).T
 
     def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
-        """The tables of R V and of V = K times the rotation."""
         item_factors = self.columns @ rotation
         shared = self._share(item_factors)
 

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -24,6 +24,9 @@ DEFAULTS = {
 
 def build_session(name: str = "matinee", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or get the session. ``settings`` win over ``spark-submit``'s, and those over ours."""
+    settings = settings or {}
+    # Submitted settings live in the JVM, and a SparkConf sees them only once that is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
     submitted = SparkConf()
     defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()

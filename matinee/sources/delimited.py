@@ -17,8 +17,8 @@ from matinee.sources import files
 from matinee.sources.tables import ITEM_COLUMNS, RATING_COLUMNS, WIDE_ITEM_COLUMNS
 
 ENCODING = "ISO-8859-1"
-# What a non-empty numeric field must look like.
-_NUMBER_PATTERNS = {"bigint": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
+# What a non-empty field of each type must look like.
+_FIELD_PATTERNS = {"bigint": r"-?[0-9]+", "double": r"-?[0-9]+(?:\.[0-9]+)?", "string": r"[^\n]+"}
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,8 @@ def read_lines(spark: SparkSession, folders: Sequence[str], file_name: str) -> D
     """
     paths = [files.literal(files.join(folder, file_name)) for folder in folders]
     name = F.lit(file_name)
-    depth = F.when(F.col("_metadata.file_name") == name, -2).otherwise(-3)
-    folder = F.split_part("_metadata.file_path", F.lit("/"), depth)
+    whole, part = (F.substring_index("_metadata.file_path", "/", -depth) for depth in (2, 3))
+    folder = F.substring_index(F.when(F.col("_metadata.file_name") == name, whole).otherwise(part), "/", 1)
     return (
         spark.read.text(paths)
         .where("value != ''")
@@ -95,19 +95,17 @@ def read_lines(spark: SparkSession, folders: Sequence[str], file_name: str) -> D
 
 def parse_lines(lines: DataFrame, file_format: FileFormat) -> Parsed:
     """Type the lines that fit the format and set the others aside. An empty field is null."""
-    values, checks = [], [f"size(fields) = {len(file_format.columns)}"]
-    for position, (name, kind) in enumerate(file_format.columns.items()):
-        field = f"get(fields, {position})"
-        value = f"try_cast(nullif({field}, '') AS {kind})"
-        values.append(f"{value} AS {name}")
-        if kind in _NUMBER_PATTERNS:
-            checks.append(f"({field} = '' OR {field} RLIKE r'{_NUMBER_PATTERNS[kind]}' AND {value} IS NOT NULL)")
-        if name in file_format.required:
-            checks.append(f"{field} != ''")
-    fits = F.expr(" AND ".join(checks))
+    kinds = file_format.columns
+    shape = r"\n".join(
+        f"(?:{_FIELD_PATTERNS[kind]})" + ("" if name in file_format.required else "?") for name, kind in kinds.items()
+    )
+    wholes = ", ".join(f"get(fields, {i})" for i, kind in enumerate(kinds.values()) if kind == "bigint")
+    in_range = F.expr(f"forall(array({wholes}), n -> octet_length(n) < 19 OR try_cast(n AS bigint) IS NOT NULL)")
+    fits = F.concat_ws("\n", "fields").rlike(rf"\A{shape}\z") & in_range
+    values = [f"try_cast(nullif(get(fields, {i}), '') AS {kinds[name]}) AS {name}" for i, name in enumerate(kinds)]
     # No line holds a line break, and splitting at one plain character compiles no pattern per row.
     fields = F.split(F.replace("raw_line", F.lit(file_format.separator), F.lit("\n")), "\n")
-    # Exploding a one-element array keeps the optimiser from copying the split into every check.
+    # Exploding a one-element array keeps the optimiser from copying the split into every use.
     split = lines.withColumn("fields", F.explode(F.array(fields)))
     accepted = split.where(fits).selectExpr("folder", *values)
     if GENRE_FLAGS[0] in file_format.columns:
@@ -128,7 +126,8 @@ def dataset_folders(spark: SparkSession, root: str) -> dict[str, str]:
 def read_dataset(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A folder's ratings, its catalogue with one row per id, and the rejected lines of both.
 
-    The schemas are the same for either layout.
+    The schemas are the same for either layout. Of several lines for one id, the one that sorts
+    first by title and genres is kept, so the order of lines does not matter.
     """
     layout = detect_layout(spark, folder)
     if layout is None:

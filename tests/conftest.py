@@ -8,6 +8,7 @@ import pytest
 from matinee import limits
 from matinee.session import build_session
 from matinee.sources.tables import small_table
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -46,6 +47,18 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    """A made-up folder of input tables that is full of odd rows."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["tiny_tables", "odd_tables"])
+def data_dir(request):
+    """Runs a test on ordinary tables and on odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds a DataFrame from rows and a schema string."""

@@ -54,6 +54,8 @@ class Draw(random.Random):
         return self.choice([[0.0] * 50, [0.25] * 50, *[[self.gauss(0, 1) for _ in range(50)]] * 4])
 
     def line(self, file_name):
+        if file_name == "ratings.dat" and self.random() < 0.7:
+            return f"{self.skewed(range(8))}::{self.randrange(25)}::{self.randrange(1, 6)}::{self.randrange(3)}"
         separator, n_fields = {"u.data": ("\t", 4), "u.item": ("|", 24), "movies.dat": ("::", 3)}.get(
             file_name, ("::", 4)
         )
@@ -85,7 +87,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
             for item in ITEMS
         ],
         "stop_words": [("the",), ("of",), ("été",), ("it's",), ("RIVER",)],
-        "dataset_lines": [(n, *file, draw.line(file[1])) for n, file in enumerate(files * 40)],
+        "dataset_lines": [(n, *file, draw.line(file[1])) for n, file in enumerate(files * 200)],
         "rec_requests": [
             (n, *draw.optional(draw.skewed(USERS)), draw.time())
             + draw.optional(draw.choice([-1, 0, 1, 10, 2**31 - 1]), draw.item_list(), draw.item_list())

@@ -1,13 +1,16 @@
-"""Every query that SQL can state gives the same rows in Spark and in DuckDB."""
+"""Every query that SQL can state gives the same rows in Spark and in DuckDB.
+
+It also gets there without a cross join and without row-at-a-time Python.
+"""
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 from matinee import plans
 from tests.compare import assert_same_table, connect
-from tests.odd_tables import write_odd_tables
 
 
 def stated_queries():
@@ -19,13 +22,11 @@ def stated_queries():
                     yield pytest.param(query, sql, id=name.lower())
 
 
-@pytest.fixture(scope="module", params=["given tables", "odd tables"])
-def data_dir(request, tiny_tables, tmp_path_factory):
-    return tiny_tables if request.param == "given tables" else write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
+def test_query_equals_its_sql(spark, data_dir, query, sql, capsys):
     expected = connect(data_dir).sql(sql).to_arrow_table()
     assert len(expected) > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    result = query(spark, data_dir)
+    assert_same_table(result.toArrow(), expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -38,6 +38,8 @@ class ExactRecommender:
         self.right = np.linalg.svd(self.matrix, full_matrices=False)[2][:-1]
 
     def predictions(self, user, rank: int = 50) -> dict:
+        if user not in self.users:
+            return dict.fromkeys(self.items, 0.0)
         taste = self.matrix[self.users.index(user)] @ self.right[:rank].T
         return dict(zip(self.items, (taste @ self.right[:rank]).tolist()))
 
@@ -55,64 +57,72 @@ class ExactRecommender:
     def list_for(self, user, scores: dict) -> list[tuple]:
         return brute_force.top(scores, set(self.history[user]), 10)
 
-    def quality(self, scores_of) -> list[float]:
-        lists = {user: [item for item, _ in self.list_for(user, scores_of(user))] for user in self.relevant}
+    def hybrid_list(self, user) -> list[tuple]:
+        scores = self.blended(user)
+        padding = [(item, None) for item in self.popular if item not in scores and item not in self.history[user]]
+        return (self.list_for(user, scores) + padding)[:10]
+
+    def quality(self, list_of) -> list[float]:
+        lists = {user: [item for item, _ in list_of(user)] for user in self.relevant}
         return brute_force.mean_ranking_metrics(lists, self.relevant)
 
 
 @pytest.fixture(scope="module")
-def exact(tiny_tables):
-    return ExactRecommender(connect(tiny_tables))
+def exact(data_dir):
+    return ExactRecommender(connect(data_dir))
 
 
-def test_training_on_the_log(spark, tiny_tables, exact):
-    (report,) = rows(recommendations.train_evaluate_hybrid(spark, tiny_tables))
+def test_training_on_the_log(spark, data_dir, exact):
+    (report,) = rows(recommendations.train_evaluate_hybrid(spark, data_dir))
     assert report[:4] == (10, len(exact.train), len(exact.test), len(exact.relevant))
-    assert report[4:] == pytest.approx(exact.quality(exact.blended), rel=0.01)
+    assert report[4:] == pytest.approx(exact.quality(exact.hybrid_list), rel=0.01)
 
 
-def test_training_on_raw_files(spark, tiny_tables):
-    database = connect(tiny_tables)
-    for view, columns, lines in (
-        ("ratings", "user_id, item_id, rating, ts", datasets_sql.READ_RATINGS_COLON),
-        ("movies", "DISTINCT ON (item_id) item_id, title, genres", datasets_sql.READ_ITEMS_COLON),
-    ):
-        database.execute(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({lines}) WHERE folder = 'main'")
+def test_training_on_raw_files(spark, data_dir):
+    database = connect(data_dir)
+    rating_lines, item_lines = (
+        f"SELECT * EXCLUDE folder FROM ({lines}) WHERE folder = 'main'"
+        for lines in (datasets_sql.READ_RATINGS_COLON, datasets_sql.READ_ITEMS_COLON)
+    )
+    place = "row_number() OVER (PARTITION BY item_id ORDER BY title NULLS FIRST, genres NULLS FIRST)"
+    database.execute(f"CREATE OR REPLACE VIEW ratings AS {rating_lines}")
+    database.execute(f"CREATE OR REPLACE VIEW movies AS {item_lines} QUALIFY {place} = 1")
     exact, n_ratings = ExactRecommender(database), len(database.sql("FROM ratings"))
-    (report,) = rows(recommendations.train_evaluate_from_files(spark, tiny_tables))
+    (report,) = rows(recommendations.train_evaluate_from_files(spark, data_dir))
     assert report[:6] == (10, n_ratings, len(exact.films), len(exact.train), len(exact.test), len(exact.relevant))
-    assert report[6:] == pytest.approx(exact.quality(exact.blended), rel=0.01)
+    assert report[6:] == pytest.approx(exact.quality(exact.hybrid_list), rel=0.01)
 
 
-def test_one_fit_serves_every_rank_of_a_sweep(spark, tiny_tables, exact):
-    found = rows(evaluation.svd_rank_sweep(spark, tiny_tables))
+def test_one_fit_serves_every_rank_of_a_sweep(spark, data_dir, exact):
+    found = rows(evaluation.svd_rank_sweep(spark, data_dir))
     assert [row[:2] for row in found] == [(rank, len(exact.relevant)) for rank in (10, 25, 50)]
     for rank, _, *metrics in found:
-        assert metrics == pytest.approx(exact.quality(lambda user: exact.predictions(user, rank)), rel=0.01)
+        expected = exact.quality(lambda user: exact.list_for(user, exact.predictions(user, rank)))
+        assert metrics == pytest.approx(expected, rel=0.01)
 
 
-def test_lists_from_a_model_that_was_saved_and_loaded(spark, tiny_tables):
-    exact = ExactRecommender(connect(tiny_tables), split=False)
+def test_lists_from_a_model_that_was_saved_and_loaded(spark, data_dir):
+    exact = ExactRecommender(connect(data_dir), split=False)
     expected = [
         (user, rank, item, pytest.approx(score, abs=1e-6))
         for user in sorted(exact.history.keys() - {None})
-        for rank, (item, score) in enumerate(exact.list_for(user, exact.blended(user)), 1)
+        for rank, (item, score) in enumerate(exact.hybrid_list(user), 1)
     ]
-    assert rows(recommendations.save_load_model(spark, tiny_tables)) == expected
+    assert rows(recommendations.save_load_model(spark, data_dir)) == expected
 
 
-def test_pruned_factor_lists_are_nearly_exact(spark, tiny_tables):
-    database = connect(tiny_tables)
+def test_pruned_factor_lists_are_nearly_exact(spark, data_dir):
+    database = connect(data_dir)
     items, vectors = map(np.array, zip(*database.sql("FROM item_factors").fetchall()))
     seen = dict(database.sql("SELECT user_id, list(item_id) FROM ratings WHERE item_id NOT NULL GROUP BY 1").fetchall())
     lists = defaultdict(dict)
-    for user, _, item, score in rows(recommendations.recommend_svd_approx(spark, tiny_tables)):
+    for user, _, item, score in rows(recommendations.recommend_svd_approx(spark, data_dir)):
         lists[user][item] = score
     for user, taste in database.sql("FROM user_factors").fetchall():
         unseen = ~np.isin(items, seen.get(user, []))
         scores = dict(zip(items[unseen].tolist(), vectors[unseen] @ taste + 3.4))
         assert lists[user] == pytest.approx({item: scores[item] for item in lists[user]}, abs=1e-8)
-        assert len(lists[user]) == 10
+        assert len(lists[user]) == min(10, len(scores))
         assert list(lists[user].values())[:9] == pytest.approx(sorted(scores.values())[:-10:-1], abs=1e-8)
 
 
