@@ -126,8 +126,8 @@ def term_weights(vectors: DataFrame) -> DataFrame:
 def user_profiles(history: DataFrame, vectors: DataFrame, key: str = "user_id") -> DataFrame:
     """``key, term, weight``: the mean vector of the catalogued items in each history.
 
-    Repeats count each time. They are folded into counts before the vectors are attached, and the
-    vectors are exploded only after the last shuffle.
+    Repeats count each time, and are folded into counts first. Vectors that can be broadcast are
+    exploded only after the last shuffle.
     """
     entries = history.where(f"{key} IS NOT NULL AND item_id IS NOT NULL")
     views = entries.groupBy(key, "item_id").agg(F.count("*").alias("views"))
@@ -142,7 +142,7 @@ def user_profiles(history: DataFrame, vectors: DataFrame, key: str = "user_id")
             .agg(F.expr("sum(share * weight) AS weight"))
         )
 
-    hot = skew.find_hot_keys(entries, [key])
+    hot = skew.find_hot_keys(entries, [key], bounded_by=vectors)
     return skew.with_group_stats(catalogued, [key], {"n_views": F.sum("views")}, hot, then=average)
 
 

@@ -44,7 +44,7 @@ def recommend_popular(
         raise ValueError(f"k must be at least 1, got {k}")
     ranks = popularity.select("item_id", "pop_rank")
     seen_ranks = skew.join_lookup(distinct_pairs(seen), ranks, "item_id")
-    hot = skew.find_hot_keys(interactions(seen), ["user_id"])
+    hot = skew.find_hot_keys(interactions(seen), ["user_id"], bounded_by=ranks)
     pushes = (
         skew.with_position(seen_ranks.drop("item_id"), ["user_id"], ["pop_rank"], "nth", hot=hot)
         .selectExpr("user_id", "pop_rank - nth AS unseen_before")

@@ -41,8 +41,14 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return "xxhash64({})".format(", ".join(f"`{key}`" for key in keys) or "0")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count rows per key and return the oversized keys. With no key, the table is one group."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], bounded_by: DataFrame | None = None) -> HotKeys:
+    """Count rows per key and return the oversized keys. With no key, the table is one group.
+
+    ``bounded_by`` is for groups that will hold at most one row per row of that table, as a user's
+    distinct items do for a catalogue. If that table is small, no key is hot and none is counted.
+    """
+    if bounded_by is not None and bounded_by.count() <= limits.max_group_rows(rows.sparkSession):
+        return HotKeys(tuple(keys), (), 0)
     largest = (
         rows.groupBy(F.expr(_hash_sql(keys)))
         .count()
@@ -197,12 +203,14 @@ def join_lookup(
     if few_rows:
         needed = checkpoint(join_lookup(lookup, rows.select(key).distinct(), key, "left_semi"))
         return join_lookup(rows, needed, key, how, row_bytes)
+    # The optimiser guesses sizes, far too low for arrays, and must not overrule the measurement.
+    shuffled = lookup.hint("merge")
     hot = find_hot_keys(rows, [key])
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(shuffled, key, how)
     hot_rows, other_rows = hot.split(rows)
     hot_lookup, _ = hot.split(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
-    return other_rows.join(lookup, key, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
+    return other_rows.join(shuffled, key, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
 
 
 def distinct_values(rows: DataFrame, column: str, at_most: int = 100_000) -> list:

@@ -239,7 +239,7 @@ class _TableBasis:
         block = columns.select("item_id", F.slice("vector", known + 1, width).alias("vector"))
         per_user = checkpoint(self._through_ratings(block, "item_id", "user_id", width))
         per_item = self._through_ratings(per_user, "user_id", "item_id", width)
-        extended = columns.join(per_item.withColumnRenamed("vector", "product"), "item_id")
+        extended = columns.hint("merge").join(per_item.withColumnRenamed("vector", "product"), "item_id")
         self.table = self._stored(extended.selectExpr("item_id", "concat(vector, product) AS vector"))
         self.n_columns, self.n_pending = known + width, width
 

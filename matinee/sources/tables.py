@@ -96,7 +96,8 @@ def stream_table(
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     pattern = files.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default a file that turns up with a date over a week behind the newest would be skipped.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs give their batch results across batches, restarts and replays."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +16,19 @@ from tests import samples
 from tests.compare import assert_same_table, connect, rows
 
 
-def deliver(rows_to_add: pa.Table, data_dir: Path, name: str) -> None:
+def deliver(rows_to_add: pa.Table, data_dir: Path, name: str) -> Path:
     """Add one file to a table. It is hidden from the stream until it is whole."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(exist_ok=True)
     pq.write_table(rows_to_add, folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def run_with_a_crash(spark, source: str, name: str, start, tmp_path: Path, redeliver: bool) -> str:
-    """Feed a table in shuffled parts, and lose the commit of a batch whose output was written."""
+    """Feed a table in shuffled parts, and lose the commit of a batch whose output was written.
+
+    The last part arrives with a file date from long ago.
+    """
     whole = pq.read_table(table_path(source, name))
     parts = [whole.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(whole)), 3)]
     if redeliver:
@@ -39,7 +43,7 @@ def run_with_a_crash(spark, source: str, name: str, start, tmp_path: Path, redel
     catch_up()
     for commit in ("1", ".1.crc"):
         (output / "checkpoint" / "commits" / commit).unlink()
-    deliver(parts[2], tmp_path, name)
+    os.utime(deliver(parts[2], tmp_path, name), (1e9, 1e9))
     catch_up()
     return str(output)
 
