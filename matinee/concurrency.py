@@ -1,7 +1,7 @@
 """Sharing the application's own process between Spark jobs and small local arithmetic."""
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -17,16 +17,24 @@ _BLAS_THREAD_FUNCTIONS = (
 )
 
 
-def overlapped(spark: SparkSession, *actions: Callable) -> Iterator:
-    """Submit the actions' Spark jobs side by side, and yield their results in the given order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+@contextmanager
+def overlapped(spark: SparkSession, actions: Iterable[Callable], at_once: int) -> Iterator[Iterator]:
+    """Submit the actions' Spark jobs side by side, and give their results in order.
+
+    Leaving the block, as on an error, cancels the actions that have not started.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        yield from (future.result() for future in futures)
+        yield (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run the actions at once, so that a small job does not idle the cluster, and wait for all."""
-    return list(overlapped(spark, *actions))
+    with overlapped(spark, actions, max(1, len(actions))) as results:
+        return list(results)
 
 
 @contextmanager

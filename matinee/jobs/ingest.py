@@ -1,7 +1,7 @@
 """Getting ratings and catalogues in: loading raw folders, validating, and merging updates."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +46,11 @@ def load_datasets(spark: SparkSession, root: str, output: str) -> DataFrame:
             parts[table].append(parsed.accepted)
             parts["rejected"].append(parsed.rejected)
 
-    def store(table: str) -> DataFrame:
+    def write(table: str) -> DataFrame:
         stored = write_table(reduce(DataFrame.unionByName, parts[table]), output, table)
         return stored.select("folder", F.lit(table).alias("kind"))
 
-    lines = reduce(DataFrame.unionByName, in_parallel(spark, *(lambda t=t: store(t) for t in parts)))
+    lines = reduce(DataFrame.unionByName, in_parallel(spark, *(partial(write, table) for table in parts)))
     counts = lines.groupBy("folder").agg(*(F.expr(f"count_if(kind = '{t}') AS n_{t}") for t in parts))
     named = [(name, layout.name if layout else "missing") for name, layout in layouts.items()]
     return small_table(spark, named, "folder string, layout string").join(counts, "folder", "left").fillna(0)

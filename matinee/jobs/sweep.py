@@ -2,10 +2,11 @@
 
 Shifts that look the same to a model share one fit. With the linear classifier, one method's cells
 are also trained in the same passes over the sessions, so their number does not grow with the grid.
-Networks are trained one cell after another.
+Networks are trained, and their runs written, cell by cell.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
@@ -28,6 +29,7 @@ from matinee.sources.outputs import read_report, write_predictions, write_report
 from matinee.sources.scratch import store
 from matinee.sources.tables import ddl, small_table
 
+LOTS_AT_ONCE = 4
 RUN_KEY = {"train_method": "string", "shift_type": "string", "severity_pct": "int"}
 _SIZES = {**RUN_KEY, "n_train": "bigint", "n_test": "bigint"}
 _METRICS = dict.fromkeys(("accuracy", "log_loss", "auc", "worst_group_accuracy", "ece"), "double")
@@ -57,7 +59,7 @@ def run_sweep(
         method: [shift for shift in shifts if not _is_finished(spark, output, method, shift)] for method in methods
     }
     if any(pending.values()):
-        _run(sessions, {method: todo for method, todo in pending.items() if todo}, output, config, use_network)
+        _run(sessions, pending, output, config, use_network)
     results = read_report(spark, output, "metrics", StructType.fromDDL(ddl(_SIZES | _METRICS)))
     return write_table(results, output, "results")
 
@@ -65,19 +67,25 @@ def run_sweep(
 def _run(
     sessions: DataFrame, pending: Mapping[str, list[Shift]], output: str, config: ExperimentConfig, use_network: bool
 ) -> None:
-    """Train the methods side by side, and write their runs in order until one fails."""
+    """Train a few lots of runs side by side, and write them in order until one fails."""
     shifts = [shift for todo in pending.values() for shift in todo]
     trainings = list(dict.fromkeys(shift.as_seen_in_training() for shift in shifts))
     cells = {shift: trainings.index(shift.as_seen_in_training()) for shift in shifts}
     drawn = store(draw_sessions(sessions, config.features, config.seed))
     study = measure_study(apply_shifts(drawn, trainings), config.features, len(trainings))
-    train = (
-        partial(_train, study.restricted_to(map(cells.get, todo)), method, config, use_network)
-        for method, todo in pending.items()
+
+    lots = defaultdict(list)
+    for method, todo in pending.items():
+        for shift in todo:
+            lots[method, cells[shift] if use_network else None].append(shift)
+    actions = (
+        partial(_train, study.restricted_to(map(cells.get, lot)), method, config, use_network)
+        for (method, _), lot in lots.items()
     )
-    for fitted, (method, todo) in zip(overlapped(sessions.sparkSession, *train), pending.items()):
-        models = {shift: fitted[cells[shift]] for shift in todo if cells[shift] in fitted}
-        _write_runs(drawn, method, models, {shift: study.cells[cells[shift]] for shift in todo}, output)
+    with overlapped(sessions.sparkSession, actions, LOTS_AT_ONCE) as trained:
+        for fitted, ((method, _), lot) in zip(trained, lots.items()):
+            models = {shift: fitted[cells[shift]] for shift in lot if cells[shift] in fitted}
+            _write_runs(drawn, method, models, {shift: study.cells[cells[shift]] for shift in lot}, output)
 
 
 def _train(study: Study, method: str, config: ExperimentConfig, use_network: bool) -> dict[int, Classifier]:

@@ -29,7 +29,8 @@ def parallelism(spark: SparkSession) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    # Spark's default of 200 says nothing about the data, whereas a higher setting does.
+    return max(cores, shuffle_partitions if shuffle_partitions > 200 else min(shuffle_partitions, 2 * cores))
 
 
 def shard_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:

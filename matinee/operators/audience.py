@@ -60,8 +60,7 @@ class Users:
     key = "user_id"
 
     def __post_init__(self):
-        if self.k < 1:
-            raise ValueError(f"k must be at least 1, got {self.k}")
+        skew.check_length(self.k)
 
     @classmethod
     def among(cls, users: DataFrame, log: DataFrame, k: int = 10) -> "Users":
@@ -157,6 +156,9 @@ class Items:
     exclude_self: bool = True
     key = "source_id"
 
+    def __post_init__(self):
+        skew.check_length(self.k)
+
     def _rows(self) -> DataFrame:
         return _without_factors(self.vectors).selectExpr(
             "item_id AS list_id",

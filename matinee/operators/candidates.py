@@ -25,7 +25,7 @@ def seen_by(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def exclude_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the rows whose user and item occur together in ``seen``."""
-    return rows.join(distinct_pairs(seen), PAIR, "left_anti").select(*rows.columns)
+    return skew.join_large_lookup(rows, distinct_pairs(seen), PAIR, "left_anti").select(*rows.columns)
 
 
 def best_scores(candidates: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def fill_displayed_lists(
 ) -> DataFrame:
     """Each logged list without its seen items, cut or padded to ``k``."""
     seen = checkpoint(seen_by(candidates, ratings))
-    unseen = exclude_seen(first_slots(candidates), seen)
+    unseen = first_slots(candidates).join(seen, PAIR, "left_anti")
     entries = skew.top_k(unseen, LIST, ["slot", "item_id"], k).drop("slot")
     lists = candidates.select(LIST).distinct()
     filled = backfill_popular(entries, lists, popularity, seen, k, by=["ranker"])
@@ -126,6 +126,6 @@ def rerank(
     scores = add_popularity_prior(blended, cold_flags, popularity, blend).select(*PAIR, "score")
     seen = checkpoint(seen_by(candidates, ratings))
     order = [comparable("score").desc(), "item_id"]
-    entries = skew.top_k(exclude_seen(scores, seen), ["user_id"], order, k)
+    entries = skew.top_k(scores.join(seen, PAIR, "left_anti"), ["user_id"], order, k)
     filled = backfill_popular(entries, distinct_users(candidates), popularity, seen, k)
     return filled.select("user_id", "rank", "item_id", "score")

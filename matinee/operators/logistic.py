@@ -71,7 +71,10 @@ class Fit:
 
 @dataclass(frozen=True)
 class _Expansion:
-    """Each group's mean loss, with its gradient and Hessian, at one point."""
+    """Each group's mean loss, with its gradient and Hessian, at one point.
+
+    ``capped_losses`` limit each row's loss as the reports do; they drive the group weights.
+    """
 
     groups: list[int]
     losses: np.ndarray

@@ -40,8 +40,7 @@ def recommend_popular(
     more popular, and then it pushes the list entries behind it down by one rank. Counting those
     pushes gives each entry's popularity rank directly, at a cost linear in the seen pairs.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
+    skew.check_length(k)
     ranks = popularity.select("item_id", "pop_rank")
     seen_ranks = skew.join_lookup(distinct_pairs(seen), ranks, "item_id")
     hot = skew.find_hot_keys(interactions(seen), ["user_id"], bounded_by=ranks)

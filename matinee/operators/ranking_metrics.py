@@ -53,8 +53,7 @@ def _hit_ranks(lists: DataFrame, truth: DataFrame, k: int, by: Sequence[str]) ->
 
 def _with_metrics(users: DataFrame, ks: Sequence[int]) -> DataFrame:
     """One row per cut-off ``k`` for each row that has ``hit_ranks`` and ``n_relevant``."""
-    if min(ks) < 1:
-        raise ValueError(f"k must be at least 1, got {min(ks)}")
+    skew.check_length(min(ks))
     cut = users.withColumn("k", F.explode(F.lit(list(ks)))).withColumn(
         "hit_ranks", F.expr("filter(coalesce(hit_ranks, array()), rank -> rank <= k)")
     )

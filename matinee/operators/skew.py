@@ -165,14 +165,19 @@ def _number_slices(sliced: DataFrame, hot: HotKeys, name: str, size: str, sums:
     )
 
 
+def check_length(k: int) -> None:
+    """Refuse a list length that leaves no room for an entry."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Keep each group's first ``k`` rows, numbered in ``rank``.
 
     Spark cuts every group to ``k`` rows per task before the shuffle, so hot groups do no harm. It
     stops doing so for a very large ``k``, and then the rows are numbered in slices.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
+    check_length(k)
     if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -190,9 +195,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that has at most one row per key to rows whose keys may be hot.
 
-    The lookup is measured by summing ``row_bytes`` and broadcast if it fits. Otherwise only its
-    rows for the hot keys are broadcast, and the remaining keys meet in a shuffle. It is read more
-    than once, so it should be a stored or checkpointed table.
+    The lookup is measured by summing ``row_bytes`` and broadcast if it fits. Otherwise this is
+    :func:`join_large_lookup`. It is read more than once, so it should be a stored or checkpointed
+    table.
 
     ``few_rows`` is for rows that need little of a large lookup, such as a stream's batch: the
     lookup is first cut down to their keys, which takes a scan of it but no shuffle.
@@ -204,13 +209,20 @@ def join_lookup(
         needed = checkpoint(join_lookup(lookup, rows.select(key).distinct(), key, "left_semi"))
         return join_lookup(rows, needed, key, how, row_bytes)
     # The optimiser guesses sizes, far too low for arrays, and must not overrule the measurement.
-    shuffled = lookup.hint("merge")
-    hot = find_hot_keys(rows, [key])
+    return join_large_lookup(rows, lookup, [key], how, hint="merge")
+
+
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hint: str | None = None
+) -> DataFrame:
+    """Join at most one row per key: by broadcast for the hot keys, and as usual for the rest."""
+    keys, hinted = list(keys), lookup.hint(hint) if hint else lookup
+    hot = find_hot_keys(rows, keys)
     if not hot:
-        return rows.join(shuffled, key, how)
+        return rows.join(hinted, keys, how)
     hot_rows, other_rows = hot.split(rows)
-    hot_lookup, _ = hot.split(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
-    return other_rows.join(shuffled, key, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
+    hot_lookup, _ = hot.split(lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys}))
+    return other_rows.join(hinted, keys, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), keys, how))
 
 
 def distinct_values(rows: DataFrame, column: str, at_most: int = 100_000) -> list:

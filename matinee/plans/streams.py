@@ -52,7 +52,8 @@ def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     serving.publish_first_model(*training)
     requests.where(requests.requested_at < midpoint).write.parquet(inbox)
-    service = serving.serve_latest_model(stream_table(spark, folder, "rec_requests"), model_folder, output, "0 seconds")
+    arriving = stream_table(spark, folder, "rec_requests")
+    service = serving.serve_latest_model(arriving, model_folder, output, every="200 milliseconds")
     try:
         service.processAllAvailable()
         serving.refresh_model(stream_table(spark, data_dir, "rating_feed"), *training, refits).awaitTermination()

@@ -60,7 +60,7 @@ def score_sessions(sessions: DataFrame, model: Classifier, output: str, every: s
     scored = predict(sessions, model).selectExpr(
         "session_id", "date(started_at) AS utc_date", "group_id", "y AS y_true", "y_prob", "y_pred"
     )
-    return runner.start(scored.dropDuplicates(["session_id"]), store, output, every)
+    return runner.start(runner.first_deliveries(scored, "session_id"), store, output, every)
 
 
 def read_daily_groups(spark: SparkSession, output: str) -> DataFrame:

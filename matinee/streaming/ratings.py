@@ -1,8 +1,8 @@
 """Tables kept current from the rating feed.
 
 An event may be redelivered or arrive years late and must still count exactly once, so there is no
-watermark: jobs that count keep every ``event_id`` in the state store. That key cannot be hot. All
-other state lives in stored tables, and is aggregated map-side within a batch before it is merged.
+watermark: jobs that count keep every ``event_id`` in the state store. All other state lives in
+stored tables, and is aggregated map-side within a batch before it is merged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def track_popularity(events: DataFrame, output: str, every: str | None = None) -
         _item_table(batch.sparkSession, output).merge(_sum_by_item(counts), batch_id)
 
     rated = events.where("item_id IS NOT NULL").select("event_id", "item_id", "rating")
-    return runner.start(rated.dropDuplicates(["event_id"]), merge, output, every)
+    return runner.start(runner.first_deliveries(rated, "event_id"), merge, output, every)
 
 
 def read_popularity(spark: SparkSession, output: str) -> DataFrame:
@@ -95,7 +95,7 @@ def track_users(events: DataFrame, output: str, every: str | None = None) -> Str
             _user_table(batch.sparkSession, output).merge(states, batch_id)
 
     watched = interactions(events).select("event_id", "user_id", "item_id", "ts")
-    return runner.start(watched.dropDuplicates(["event_id"]), merge, output, every)
+    return runner.start(runner.first_deliveries(watched, "event_id"), merge, output, every)
 
 
 def read_users(spark: SparkSession, output: str, min_interactions: int = 10) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Starting and finishing the streaming jobs."""
+"""The steps that all streaming jobs share."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.sources import files
@@ -22,6 +23,20 @@ def start(
     return writer.option("checkpointLocation", files.join(output, "checkpoint")).start()
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per id, however late a copy comes. Ids may not be null, and are kept for good.
+
+    Streaming de-duplication shuffles every row, so a storm of copies of one event would all reach
+    one task. Copies are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def reused(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch that is read more than once, so its stateful steps run only once."""
@@ -36,7 +51,7 @@ def append_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> None
     rows.write.mode("overwrite").parquet(files.join(output, name, f"batch_id={batch_id}"))
 
 
-def read_appended(spark, output: str, name: str, schema: str) -> DataFrame:
+def read_appended(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
     """All batches of an append-only table; no rows if there has been none."""
     path = files.join(output, name)
     paths = [path] if files.exists(spark, path) else []

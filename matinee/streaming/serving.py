@@ -70,7 +70,7 @@ def refresh_model(
         ratings = log.select(*RATING_COLUMNS).unionByName(arrived)
         models.save_hybrid(fit_hybrid(ratings, items, stop_words, config), model_folder, config)
 
-    return runner.start(events.dropDuplicates(["event_id"]), refit, output, every)
+    return runner.start(runner.first_deliveries(events, "event_id"), refit, output, every)
 
 
 def publish_first_model(

@@ -73,6 +73,12 @@ def test_a_saved_model_serves_the_same_lists(spark, five_film_model, ten_ratings
     assert before == after
 
 
+def test_seen_items_leave_a_list_even_if_they_fill_most_of_its_slots(ten_ratings, table, either_plan):
+    shown = [(1, 1, slot) for slot in range(9)] + [(1, 5, slot) for slot in range(9, 15)] + [(2, 1, 1), (7, 1, 1)]
+    unseen = candidates.exclude_seen(table(shown, "user_id bigint, item_id bigint, slot int"), ten_ratings)
+    assert rows(unseen) == shown[9:15] + [(7, 1, 1)]
+
+
 def test_reranking_blends_filters_and_pads(five_film_model, ten_ratings, table, either_plan):
     logged = table(
         [

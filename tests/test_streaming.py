@@ -73,6 +73,15 @@ def test_each_session_is_scored_once(spark, tiny_tables, tmp_path):
     assert rows(spark.read.parquet(f"{output}/predictions"), "session_id") == session_ids
 
 
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, table, tmp_path):
+    events = [(1, 7, 3, 5.0, 1)] * 5000 + [(2, 7, 3, 1.0, 2)]
+    deliver(table(events, f"event_id bigint, {samples.RATINGS}").toArrow(), tmp_path, "rating_feed")
+    query = ratings.track_popularity(stream_table(spark, str(tmp_path), "rating_feed"), str(tmp_path))
+    query.awaitTermination()
+    assert rows(ratings.read_popularity(spark, str(tmp_path))) == [(3, 2, 3.0, 1)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+
+
 def test_weekly_calibration(spark, tiny_tables, tmp_path):
     output = run_with_a_crash(spark, tiny_tables, "qoe_predictions", monitoring.track_calibration, tmp_path, False)
     expected = connect(tiny_tables).sql(streams_sql.STREAM_CALIBRATION).to_arrow_table()

@@ -8,6 +8,7 @@ from matinee.config import ExperimentConfig
 from matinee.jobs.experiment import run_experiment
 from matinee.jobs.sweep import run_sweep
 from matinee.operators import robust, shift
+from matinee.operators.network import fit_network
 from matinee.plans.shift import shift_sweep, shift_sweep_delivery
 from matinee.sources.tables import SESSION_FEATURES, read_table
 from tests import brute_force, samples
@@ -47,6 +48,19 @@ def test_a_network_cell_equals_the_single_experiment(table, tmp_path):
     assert cell == pytest.approx({name: single[name] for name in cell})
 
 
+def test_a_network_sweep_keeps_each_finished_cell(table, tmp_path, monkeypatch):
+    def fails_on_the_second_cell(study, method, config):
+        if 1 in study.cells:
+            raise RuntimeError("lost the cluster")
+        return fit_network(study, method, config)
+
+    monkeypatch.setattr("matinee.jobs.sweep.fit_network", fails_on_the_second_cell)
+    sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(hidden_sizes=(8,), epochs=1)
+    with pytest.raises(RuntimeError, match="lost the cluster"):
+        run_sweep(sessions, str(tmp_path), config, ["erm"], [shift.NO_SHIFT, shift.Shift()], use_network=True)
+    assert [path.name for path in tmp_path.glob("metrics/*/shift_type=*")] == ["shift_type=none"]
+
+
 def test_a_restart_completes_only_the_missing_runs(table, tmp_path, monkeypatch):
     def broken(study, config):
         raise RuntimeError("lost the cluster")
