@@ -1,6 +1,7 @@
 """Watching classifier quality as sessions and predictions arrive.
 
-The stored tables hold sums, so a late row simply adds to the day or week it belongs to.
+The jobs keep sums, so a late row simply adds to the day or week it belongs to. After each batch they
+rewrite a small, plain Parquet table of metrics from those sums, for dashboards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from matinee.operators.network import Classifier
 from matinee.operators.robust import predict
 from matinee.sources import files
 from matinee.sources.merged_table import MergedTable
+from matinee.sources.outputs import write_table
 from matinee.sources.tables import ddl
 from matinee.streaming import runner
 
@@ -40,7 +42,7 @@ def _daily_table(spark: SparkSession, output: str) -> MergedTable:
 
 
 def score_sessions(sessions: DataFrame, model: Classifier, output: str, every: str | None = None) -> StreamingQuery:
-    """Write each session's prediction once to ``predictions``, and keep daily sums per group."""
+    """Write each session's prediction once to ``predictions``, and keep ``daily_metrics`` current."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = _daily_table(batch.sparkSession, output)
@@ -56,6 +58,7 @@ def score_sessions(sessions: DataFrame, model: Classifier, output: str, every: s
                 F.when(evaluated, log_loss()).alias("loss_sum"),
             )
             table.merge(table.combine(contributions), batch_id)
+        write_table(read_daily_groups(sessions.sparkSession, output), output, "daily_metrics")
 
     scored = predict(sessions, model).selectExpr(
         "session_id", "date(started_at) AS utc_date", "group_id", "y AS y_true", "y_prob", "y_pred"
@@ -81,11 +84,12 @@ def _weekly_table(spark: SparkSession, output: str) -> MergedTable:
 
 
 def track_calibration(predictions: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep reliability bins per run, environment and week, counted from Monday."""
+    """Keep ``weekly_calibration`` current, per run, environment and week counted from Monday."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = _weekly_table(batch.sparkSession, output)
         table.merge(table.combine(batch), batch_id)
+        write_table(read_calibration(predictions.sparkSession, output), output, "weekly_calibration")
 
     contributions = predictions.where(is_usable()).withColumns(
         {

@@ -17,6 +17,7 @@ def start(
 
     With ``every``, such as ``"1 minute"``, the query runs until it is stopped. Without, it works
     off what has arrived and ends. A batch may be handled twice after a failure, under the same id.
+    The stored tables go by those ids, so they and the checkpoint must be kept or dropped together.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)

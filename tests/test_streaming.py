@@ -69,6 +69,7 @@ def test_each_session_is_scored_once(spark, tiny_tables, tmp_path):
     output, database = run_with_a_crash(spark, tiny_tables, "qoe_sessions", start, tmp_path, True), connect(tiny_tables)
     expected = database.sql(streams_sql.STREAM_SCORE_SESSIONS).to_arrow_table()
     assert_same_table(monitoring.read_daily_groups(spark, output).toArrow(), expected)
+    assert_same_table(spark.read.parquet(f"{output}/daily_metrics").toArrow(), expected)
     session_ids = database.sql("SELECT DISTINCT session_id FROM qoe_sessions ORDER BY 1").fetchall()
     assert rows(spark.read.parquet(f"{output}/predictions"), "session_id") == session_ids
 
@@ -78,7 +79,7 @@ def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, table, tmp_p
     deliver(table(events, f"event_id bigint, {samples.RATINGS}").toArrow(), tmp_path, "rating_feed")
     query = ratings.track_popularity(stream_table(spark, str(tmp_path), "rating_feed"), str(tmp_path))
     query.awaitTermination()
-    assert rows(ratings.read_popularity(spark, str(tmp_path))) == [(3, 2, 3.0, 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "popularity"))) == [(3, 2, 3.0, 1)]
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
 
 
@@ -86,6 +87,7 @@ def test_weekly_calibration(spark, tiny_tables, tmp_path):
     output = run_with_a_crash(spark, tiny_tables, "qoe_predictions", monitoring.track_calibration, tmp_path, False)
     expected = connect(tiny_tables).sql(streams_sql.STREAM_CALIBRATION).to_arrow_table()
     assert_same_table(monitoring.read_calibration(spark, output).toArrow(), expected)
+    assert_same_table(spark.read.parquet(f"{output}/weekly_calibration").toArrow(), expected)
 
 
 def test_each_request_is_answered_once(spark, tiny_tables, tmp_path):

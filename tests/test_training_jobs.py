@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from matinee.cli import main
+from matinee.config import RecommenderConfig
 from matinee.jobs import training, tuning
 from matinee.plans import datasets_sql, evaluation, ratings_sql, recommendations, text_sql
-from matinee.sources.models import latest_version
+from matinee.sources.models import latest_version, open_model
 from tests import brute_force, samples
 from tests.compare import connect, rows
 from tests.samples import MOVIES, RATINGS
@@ -134,6 +135,15 @@ def test_without_active_users_the_report_has_zeros_and_no_model_is_published(spa
     assert rows(tuning.sweep_ranks(log, [2])) == [(2, 0, 0.0, 0.0, 0.0, 0.0)]
 
 
+def test_a_rerun_replaces_the_model_and_the_report(spark, table, tmp_path):
+    log, films = table(samples.rating_log(), RATINGS), table(samples.catalogue(), MOVIES)
+    for size in (3, 2):
+        config = RecommenderConfig(n_components=size, k=size)
+        report = training.train_and_evaluate(log, films, ["the"], str(tmp_path / "model"), str(tmp_path), config)
+    assert json.loads((tmp_path / "metrics.json").read_text()) == report.metrics()
+    assert open_model(spark, str(tmp_path / "model")).hybrid().factors.rank == 2
+
+
 def test_the_serving_command_reproduces_the_training_commands_report(spark, table, tmp_path):
     log, data = samples.rating_log(), tmp_path / "raw"
     data.mkdir()
@@ -148,7 +158,7 @@ def test_the_serving_command_reproduces_the_training_commands_report(spark, tabl
     lists, relevant = defaultdict(dict), defaultdict(set)
     for user, section, rank, item, _ in rows(spark.read.parquet(str(tmp_path / "lists"))):
         lists[user, section][rank] = item
-    train, test = training.split_log(table(log, RATINGS), training.RecommenderConfig(seed=7))
+    train, test = training.split_log(table(log, RATINGS), RecommenderConfig(seed=7))
     for user, item in rows(test, "user_id", "item_id"):
         relevant[user].add(item)
     assert not {(user, item) for user in relevant for item in lists[user, "recommended"].values()} & set(
