@@ -166,7 +166,7 @@ def _count_rows_and_blocks(rows: DataFrame, row_bytes: Column) -> tuple[int, int
 
 
 def _block(key: str, n_blocks: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64({key}), {n_blocks}))")
+    return F.expr(f"int(pmod(xxhash64(bigint({key})), {n_blocks}))")
 
 
 def _every_block(n_blocks: int) -> Column:

@@ -3,7 +3,8 @@
 A model folder holds numbered versions. Each has its Parquet tables, a ``model.json`` with the
 parameters, and a completion marker that is written last. Loading takes the newest complete version.
 So a new model replaces the old in one step, a failed save leaves the old one in service, and jobs
-that are still reading it can finish. Old versions stay until their owner retires them.
+that are still reading it can finish. Old versions stay until their owner retires them. A new version
+must have every table of the current one, since running jobs will switch to it.
 """
 
 import re
@@ -99,6 +100,9 @@ def open_model(spark: SparkSession, folder: str, version: int | None = None) ->
 
 
 def _save(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], **parameters) -> SavedModel:
+    current = latest_version(spark, folder)
+    if current and (lost := open_model(spark, folder, current).manifest["tables"].keys() - tables.keys()):
+        raise ValueError(f"the model in {folder} cannot be replaced by one without {', '.join(sorted(lost))}")
     version = max(_versions(spark, folder), default=0) + 1
     path = _version_path(folder, version)
 

@@ -68,6 +68,11 @@ def test_auc_with_ties_and_with_crowded_scores(table, either_plan):
     assert estimates == pytest.approx(exact, abs=0.004)
 
 
+def test_approximate_auc_of_a_whole_table_of_crowded_scores(table):
+    crowded = table([(0, 0, 0.3), (0, 1, 0.3 + 1e-9), (0, 0, 0.3 + 2e-9), (0, 1, 0.3 + 3e-9)], SCHEMA)
+    assert rows(metrics.approximate_auc(crowded, [])) == [(2, 2, 0.75)]
+
+
 def test_approximate_auc_of_the_logged_runs(spark, small_tables):
     logged = connect(small_tables).sql("FROM qoe_predictions WHERE y_true IN (0, 1) AND y_prob BETWEEN 0 AND 1").df()
     expected = []

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from matinee.config import RecommenderConfig
-from matinee.operators import candidates, recommend
+from matinee.kernels.rules import FactorRule
+from matinee.operators import candidates, content, neighbors, recommend
 from matinee.operators.audience import Requests, Users
 from matinee.operators.popularity import recommend_popular
 from matinee.sources import models
@@ -61,6 +63,16 @@ def test_hybrid_lists_for_warm_and_cold_users(five_film_model, table):
     assert lists[3] == close_to([(1, 0.1), (3, 0.05), (2, 0.1 / 3), (4, 0.025), (5, 0.0), (9, None)])
 
 
+def test_ids_may_be_narrower_than_64_bits(table, set_limits):
+    log = table(samples.TEN_RATINGS, "user_id int, item_id int, rating float, ts int")
+    films = table(samples.FIVE_FILMS, "item_id int, title string, genres string")
+    model = recommend.fit_hybrid(log, films, ["the"], RecommenderConfig(n_components=2))
+    for broadcast_bytes in (10**6, 1500):
+        set_limits(group_rows=2, broadcast_bytes=broadcast_bytes)
+        lists = lists_of(recommend.recommend_hybrid(model, Users(log, 3)))
+        assert lists[1] == close_to([(9, 0.064598), (5, 0.038507), (3, 0.025316)])
+
+
 def test_a_list_needs_a_length(ten_ratings):
     with pytest.raises(ValueError, match="at least 1"):
         Users(ten_ratings, k=0)
@@ -147,6 +159,32 @@ def test_odd_requests(odd_model, expected_list, table, any_blocks):
         assert lists[request] == expected_list(user, 10 if k is None else k, history, seen), request
 
 
+def test_neighbors_within_the_catalogue_and_for_outside_items(odd_model, table, any_blocks):
+    vectors = {item: dict(vector) for item, vector in odd_model.content.vectors.collect()}
+    found = neighbors.similar_items(odd_model.content, k=4).toDF("user_id", "rank", "item_id", "score")
+    assert lists_of(found) == {
+        item: close_to(brute_force.top(brute_force.text_scores(vectors, [item]), [item], 4)) for item in vectors
+    }
+
+    films = table([(2, "Red Night", "Drama"), (3, "Unheard Of", None), (4, None, "Comedy")], MOVIES)
+    outside = content.vectorize(films, ["the"], odd_model.content.vocabulary)
+    matched = lists_of(neighbors.match_items(outside, odd_model.content, k=30).toDF(*found.columns))
+    for item, vector in outside.collect():
+        cosines = {film: brute_force.cosine(dict(vector), other) for film, other in vectors.items()}
+        assert matched[item] == close_to(entry for entry in brute_force.top(cosines, [], 30) if entry[1] > 0)
+
+
+def test_factor_lists_for_requests(odd_model, table, any_blocks):
+    tastes, item_factors = dict(odd_model.factors.users.collect()), dict(odd_model.factors.items.collect())
+    requests = [(1, 1, 6, None, [0, 1, None]), (2, 77, 3, [4], [1]), (3, None, 2, [], None)]
+    scorer, rule = odd_model.scorer(), FactorRule(odd_model.factors.mean)
+    lists = lists_of(scorer.entries(Requests(table(requests, REQUESTS)), [rule]), "request_id")
+    for request, user, k, _, seen in requests:
+        known = user in tastes
+        ratings = {item: np.dot(tastes[user], f) + rule.mean if known else 0 for item, f in item_factors.items()}
+        assert lists[request] == close_to(brute_force.top(ratings, seen or [], k))
+
+
 def test_all_users_of_an_odd_log(odd_model, expected_list, table, any_blocks):
     log = samples.rating_log(seed=3) + [(5, None, 1.0, 1), (6, 999, None, None)]
     lists = lists_of(recommend.recommend_hybrid(odd_model, Users(table(log, RATINGS))))

@@ -56,6 +56,13 @@ def test_a_model_that_lost_a_file_is_refused(spark, factor_model, tmp_path):
         models.open_model(spark, str(tmp_path)).factors()
 
 
+def test_a_model_is_not_replaced_by_one_that_its_readers_cannot_use(spark, factor_model, tmp_path):
+    models.save_factors(factor_model(1.0), str(tmp_path))
+    with pytest.raises(ValueError, match="without item_factors, user_factors"):
+        models.save_classifier(spark, CLASSIFIER, str(tmp_path))
+    assert models.latest_version(spark, str(tmp_path)) == 1
+
+
 def test_a_classifier_survives_saving(spark, tmp_path):
     models.save_classifier(spark, CLASSIFIER, str(tmp_path))
     assert models.open_model(spark, str(tmp_path)).classifier() == CLASSIFIER
