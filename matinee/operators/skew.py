@@ -41,17 +41,20 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return "xxhash64({})".format(", ".join(f"`{key}`" for key in keys) or "0")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], bounded_by: DataFrame | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], bounded_by: DataFrame | None = None, weight: str | None = None
+) -> HotKeys:
     """Count rows per key and return the oversized keys. With no key, the table is one group.
 
     ``bounded_by`` is for groups that will hold at most one row per row of that table, as a user's
     distinct items do for a catalogue. If that table is small, no key is hot and none is counted.
+    ``weight`` names a column of counts, for rows that each stand for that many.
     """
     if bounded_by is not None and bounded_by.count() <= limits.max_group_rows(rows.sparkSession):
         return HotKeys(tuple(keys), (), 0)
     largest = (
         rows.groupBy(F.expr(_hash_sql(keys)))
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .where(F.col("count") > limits.max_group_rows(rows.sparkSession))
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
@@ -213,11 +216,19 @@ def join_lookup(
 
 
 def join_large_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hint: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hint: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join at most one row per key: by broadcast for the hot keys, and as usual for the rest."""
+    """Join at most one row per key: by broadcast for the hot keys, and as usual for the rest.
+
+    ``hot`` saves the count where the hot keys are known already.
+    """
     keys, hinted = list(keys), lookup.hint(hint) if hint else lookup
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(hinted, keys, how)
     hot_rows, other_rows = hot.split(rows)

@@ -47,6 +47,13 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder, and return its path with the scheme and host of its file system."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that Hadoop removes when this application ends."""
     folder = join(parent, f"temporary-{uuid.uuid4().hex}")
