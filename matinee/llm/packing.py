@@ -23,9 +23,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut it into full pieces after one that may be shorter.
 
-    A row has ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and
-    ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every
-    row is cut on its own, so null and repeated ids are carried along.
+    A row has ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length``, the
+    ``ids`` as little-endian unsigned 32-bit numbers, and their checksum ``ids_crc32``. A null or empty
+    text is the end id alone. Every row is cut on its own, so null and repeated ids are carried along.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
@@ -42,7 +42,8 @@ def cut_pieces(
                     done += len(offsets) - 1
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _deal_into_pools(pieces: DataFrame, pool_size: int) -> DataFrame:
@@ -62,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 25
     Pieces are dealt into pools of about ``pool_size``, each a fair sample of the lengths. A task packs
     a pool by best fit and then by local search, so a pool wastes about one sequence more than packing
     everything together would. Repeated pieces each get a place; no pieces give no rows. A length
-    outside 1 to ``capacity`` is an error.
+    outside 1 to ``capacity`` is an error. For a mere plan, drop ``ids`` first and they are not shuffled.
     """
     wrapped = store(wrap(pieces, length=F.col("length"), draw=F.xxhash64("doc_id", "piece", "length")))
 
@@ -79,12 +80,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 25
     return unwrap(packed, {"sequence_id": "sequence_id", "offset": "offset"})
 
 
-def packing_plan(docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
-    """The packed pieces of the documents, with ``ids_crc32`` in place of the ids, which then are not shuffled."""
-    pieces = cut_pieces(docs, capacity, tokenizer_path=tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -64,14 +64,17 @@ def find_personal_data(docs: DataFrame, tagger: dict) -> DataFrame:
     return docs.withColumn("spans", text_udf(SPANS_TYPE, lambda: find))
 
 
-def mask_personal_data(docs: DataFrame, tagger: dict) -> DataFrame:
+def mask_personal_data(docs: DataFrame, tagger: dict, length_column: str | None = None) -> DataFrame:
     """Replace each span of :func:`find_personal_data` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mark, named after the first. Other texts, also null ones, stay as they are.
+    ``length_column`` names a count of code points to bring up to date where the text changes.
     """
     find = _span_finder(docs, tagger)
 
     def mask(texts: pa.Array) -> list[str | None]:
         return [patterns.mask(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(find(texts))]
 
-    return docs.withColumn("text", F.coalesce(text_udf("string", lambda: mask), "text"))
+    masked = text_udf("string", lambda: mask)
+    changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in changes.items()})

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import decontamination, language, near_duplicates, packing, pii, quality, sharding, token_counts, toxicity, warc
+from matinee.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    warc,
+)
 from matinee.llm.kernels.patterns import KINDS
 from matinee.llm.tables import held_out, read_table
 from matinee.sources import files
@@ -17,11 +28,16 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.length_histogram(read_table(spark, data_dir, "documents"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that has seen no label of the held-out quarter."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier of a folder's labelled documents. It sees no label of the held-out quarter."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = toxicity.fit_toxicity(toxicity.labelled_examples(docs, labels.where(~held_out())))
-    return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return toxicity.fit_toxicity(toxicity.labelled_examples(docs, labels.where(~held_out())))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from the model."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +80,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 1024-token sequences, with a checksum of its ids."""
-    return packing.packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(packing.cut_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def _listed(spans: Column) -> Column:
