@@ -4,21 +4,20 @@ Toxic documents go first, so that a group of copies is never represented by one
 Personal data is masked after the searches for copies and benchmark items, which need the original words.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.llm import decontamination, near_duplicates, packing, pii, toxicity
-from matinee.llm.tables import held_out, read_table
+from matinee.llm.queries import toxicity_model
+from matinee.llm.tables import read_table
+from matinee.session import build_session
 from matinee.sources.scratch import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels of these documents, and drop those that the model rejects.
-
-    The held-out labels stay unused. Without any usable label, every document stays.
-    """
-    labels = read_table(spark, sf_dir, "labels").where(~held_out())
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(toxicity.labelled_examples(docs, labels)))
+    """Drop the documents that the classifier of the folder's labels rejects. Without labels, all stay."""
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +31,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text and count ``n_chars`` anew. Every row stays, and a null text unchanged."""
-    masked = pii.mask_personal_data(docs, pii.fit_tagger(pii.starter_table(spark)))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Mask personal data and update ``n_chars``. Rows without any, such as null texts, stay unchanged."""
+    return pii.mask_personal_data(docs, pii.fit_tagger(pii.starter_table(spark)), "n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a 1024-token sequence. A null text is the end token alone."""
-    return packing.packing_plan(docs)
+    """Every document's token ids, in pieces placed in 1024-token sequences. A null text is the end id alone."""
+    return packing.pack_pieces(packing.cut_pieces(docs))
 
 
 STAGES = [
@@ -57,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the table of sequences")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session("corpus"), arguments.data)).write.parquet(arguments.output)
