@@ -1,21 +1,12 @@
-"""Sharing the application's own process between Spark jobs and small local arithmetic."""
+"""Running independent Spark jobs side by side."""
 
-import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# How OpenBLAS names its thread setting in the builds that NumPy ships with.
-_BLAS_THREAD_FUNCTIONS = (
-    "scipy_openblas_{}_num_threads64_",
-    "openblas_{}_num_threads64_",
-    "openblas_{}_num_threads",
-)
-
 
 @contextmanager
 def overlapped(spark: SparkSession, actions: Iterable[Callable], at_once: int) -> Iterator[Iterator]:
@@ -35,23 +26,3 @@ def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run the actions at once, so that a small job does not idle the cluster, and wait for all."""
     with overlapped(spark, actions, max(1, len(actions))) as results:
         return list(results)
-
-
-@contextmanager
-def single_blas_thread() -> Iterator[None]:
-    """Keep NumPy on one thread, where it uses OpenBLAS.
-
-    On matrices of a few hundred rows, threads that compete with the JVM for cores make an
-    eigendecomposition dozens of times slower.
-    """
-    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
-    name = next((name for name in _BLAS_THREAD_FUNCTIONS if hasattr(library, name.format("set"))), None)
-    if name is None:
-        yield
-        return
-    set_threads, before = library[name.format("set")], library[name.format("get")]()
-    set_threads(1)
-    try:
-        yield
-    finally:
-        set_threads(before)

@@ -1,4 +1,4 @@
-"""The recommender's batch serving job: titled lists for every user, beside what they watched."""
+"""The recommender's batch serving job: titled lists for all or for chosen users, beside what they watched."""
 
 from collections.abc import Collection
 
@@ -13,25 +13,51 @@ from matinee.operators.ratings import recent_items
 from matinee.operators.recommend import HybridModel, hybrid_with_factors, recommend_hybrid
 from matinee.sources.models import open_model
 from matinee.sources.outputs import write_table
+from matinee.sources.tables import small_table
+
+# Whom to serve: one user id, several, a table with a column ``user_id``, or None for everybody with a history.
+Chosen = int | Collection[int] | DataFrame | None
+
+
+def _audience(history: DataFrame, chosen: Chosen, k: int) -> Users:
+    if chosen is None:
+        return Users(history, k)
+    if not isinstance(chosen, DataFrame):
+        ids = [chosen] if isinstance(chosen, int) else chosen
+        chosen = small_table(history.sparkSession, list(zip(ids)), "user_id bigint")
+    return Users.among(chosen, history, k)
 
 
 def publish_lists(
-    model: HybridModel, history: DataFrame, items: DataFrame, output: str, k: int = 10, n_recent: int = 5
+    model: HybridModel,
+    history: DataFrame,
+    items: DataFrame,
+    output: str,
+    k: int = 10,
+    n_recent: int = 5,
+    users: Chosen = None,
 ) -> DataFrame:
-    """Write the table ``lists`` with each user's sections ``recommended`` and ``recent``."""
-    recommended = recommend_hybrid(model, Users(history, k))
+    """Write the table ``lists`` with each user's sections ``recommended`` and ``recent``.
+
+    If ``users`` are chosen, only they are scored, those without a history as cold. Their table is
+    ``chosen_lists``, so the one for everybody stays as it is.
+    """
+    audience = _audience(history, users, k)
+    recommended = recommend_hybrid(model, audience)
     sections = recommended.selectExpr("user_id", "'recommended' AS section", "rank", "item_id").union(
-        recent_items(history, n_recent).selectExpr("user_id", "'recent'", "rank", "item_id")
+        recent_items(audience.log, n_recent).selectExpr("user_id", "'recent'", "rank", "item_id")
     )
-    return write_table(attach_titles(sections, items), output, "lists")
+    return write_table(attach_titles(sections, items), output, "lists" if users is None else "chosen_lists")
 
 
-def serve_saved_model(ratings: DataFrame, items: DataFrame, model_folder: str, output: str) -> DataFrame:
+def serve_saved_model(
+    ratings: DataFrame, items: DataFrame, model_folder: str, output: str, users: Chosen = None
+) -> DataFrame:
     """Serve from a model of the training job. Its stored settings recover the same train rows."""
     saved = open_model(ratings.sparkSession, model_folder)
     config = saved.training_config()
     train, _ = split_log(ratings, config)
-    return publish_lists(saved.hybrid(), train, items, output, config.k)
+    return publish_lists(saved.hybrid(), train, items, output, config.k, users=users)
 
 
 def serve_stored_factors(
@@ -41,8 +67,9 @@ def serve_stored_factors(
     factors: FactorModel,
     output: str,
     config: RecommenderConfig = RecommenderConfig(),
+    users: Chosen = None,
 ) -> DataFrame:
     """Serve from factors fitted earlier, with popularity and text vectors of today."""
     train, _ = split_log(ratings, config)
     model = hybrid_with_factors(factors, train, items, stop_words, config)
-    return publish_lists(model, train, items, output, config.k)
+    return publish_lists(model, train, items, output, config.k, users=users)

@@ -48,9 +48,9 @@ def split_log(ratings: DataFrame, config: RecommenderConfig) -> tuple[DataFrame,
     return train_and_test(holdout_split(ratings, config.test_ratio, config.min_interactions, config.seed))
 
 
-def held_out_users(train: DataFrame, test: DataFrame, k: int) -> Users:
+def held_out_users(train: DataFrame, test: DataFrame, k: int, n_users: int | None = None) -> Users:
     """All users of a split, even one whose only row is held out, with their train history."""
-    return Users(train.unionByName(test.select("user_id"), allowMissingColumns=True), k)
+    return Users(train.unionByName(test.select("user_id"), allowMissingColumns=True), k, n_users)
 
 
 def train_and_evaluate(
@@ -64,17 +64,21 @@ def train_and_evaluate(
     """Split the log, fit and publish the hybrid, and write its quality to ``metrics.json``.
 
     The lists come from the saved copy, so the report describes exactly what will be served. If no
-    user is active, the report has zeros and the earlier model stays in service.
+    user is active, the report has zeros and the earlier model stays in service. ``report.json``
+    repeats the metrics beside the ``model`` that they describe, which is then null.
     """
     spark = ratings.sparkSession
     train, test = split_log(ratings, config)
-    n_train, n_test = in_parallel(spark, train.count, test.count)
-    report = TrainingReport(config.k)
+    sizes = "count_if(split_name = 'train')", "count_if(split_name = 'test')", "approx_count_distinct(user_id)"
+    n_train, n_test, n_users = train.union(test).selectExpr(*sizes).first()
+    report, described = TrainingReport(config.k), None
     if n_test:
         saved = models.save_hybrid(fit_hybrid(train, items, stop_words, config), model_folder, config)
-        lists = recommend_hybrid(saved.hybrid(), held_out_users(train, test, config.k))
+        lists = recommend_hybrid(saved.hybrid(), held_out_users(train, test, config.k, n_users))
         quality = evaluate_lists(lists, test, [config.k]).first()
         report = TrainingReport(n_train=n_train, n_test=n_test, **quality.asDict())
+        described = {"path": saved.path, "version": saved.version}
+    files.write_json(spark, files.join(report_folder, "report.json"), {"model": described, **report._asdict()})
     files.write_json(spark, files.join(report_folder, "metrics.json"), report.metrics())
     return report
 

@@ -54,3 +54,15 @@ def to_lists(offsets: np.ndarray, values) -> pa.ListArray:
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as a list column with one list per row."""
     return to_lists(np.arange(len(matrix) + 1) * matrix.shape[1], pa.array(matrix.ravel()))
+
+
+def matrix_to_binary(matrix: np.ndarray) -> pa.Array:
+    """A matrix of doubles with each row as its bytes, which Spark moves much faster than a list."""
+    offsets = np.arange(len(matrix) + 1) * 8 * matrix.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())
+
+
+def binary_to_matrix(column, width: int) -> np.ndarray:
+    """Undo :func:`matrix_to_binary`."""
+    return np.frombuffer(b"".join(to_numpy(column))).reshape(-1, width)

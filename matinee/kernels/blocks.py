@@ -1,10 +1,13 @@
 """One block of items, laid out for multiplying many lists with all of them."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.kernels.arrays import gather, offsets_of, owners, ragged, to_matrix, to_numpy
+from matinee.kernels.pages import Pages
 
 # A term is common if more than this share of the items have it; at most this many are.
 COMMON_TERM_SHARE = 1 / 64
@@ -117,6 +120,11 @@ class ItemBlock:
             self._by_length[n_components] = order + self.with_factors.start, vectors[order], lengths[order]
         return self._by_length[n_components]
 
+    @cached_property
+    def pages(self) -> Pages:
+        """The items with factors, clustered for approximate search."""
+        return Pages(self.factors)
+
     def locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the ids are in the block, and the columns of those that are."""
         place = np.searchsorted(self.ids, ids, sorter=self.by_id)

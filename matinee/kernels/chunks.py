@@ -53,10 +53,17 @@ class Chunk:
                 self._raw[side] = np.matmul(self.factors, self.block.factors.T, out=scores)
         return self._raw[side]
 
+    def raw_at(self, side: str, rows: np.ndarray, columns: np.ndarray) -> pa.Array:
+        """The raw scores of some entries; null for an item without that side."""
+        span = self.block.with_text if side == "text" else self.block.with_factors
+        inside, scores = (span.start <= columns) & (columns < span.stop), np.zeros(len(rows))
+        scores[inside] = self.raw(side)[rows[inside], columns[inside] - span.start]
+        return pa.array(scores, mask=~inside)
+
     def bounds(self, side: str) -> tuple[np.ndarray, np.ndarray]:
         """Each list's lowest and highest raw score: over all blocks if given, else in this one."""
-        if f"{side}_low" in self.lists.schema.names:
-            return to_numpy(self.lists[f"{side}_low"]), to_numpy(self.lists[f"{side}_high"])
+        if "ranges" in self.lists.schema.names:
+            return tuple(to_numpy(self.lists["ranges"].field(f"{side}_{end}")) for end in ("low", "high"))
         if side not in self._bounds:
             raw = self.raw(side)
             self._bounds[side] = raw.min(1, initial=np.inf), raw.max(1, initial=-np.inf)
@@ -84,11 +91,14 @@ class Chunk:
         scores[seen] = hidden
 
         row, column = np.divmod(cells, max(1, len(columns)))
-        row, column, score = rows[row], columns[column], scores.ravel()[cells]
+        return self.top(rows[row], columns[column], scores.ravel()[cells])
+
+    def top(self, row: np.ndarray, column: np.ndarray, score: np.ndarray) -> Entries:
+        """The first ``k`` of each list's candidates."""
         level = np.floor(score * 10.0**TIE_DECIMALS + 0.5)
         order = np.lexsort((self.block.ids[column], -level, row))
         starts = offsets_of(np.bincount(row, minlength=len(self.k)))
-        kept = order[np.arange(len(row)) - starts[row] < self.k[row]]
+        kept = order[np.arange(len(row)) - starts[row[order]] < self.k[row[order]]]
         return row[kept], column[kept], score[kept]
 
 

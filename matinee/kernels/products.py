@@ -1,9 +1,11 @@
-"""Products of a batch of sparse rating rows with a dense matrix."""
+"""Products of sparse rating rows with dense item-side vectors, which are the rows of a matrix here."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import ragged, to_numpy
+from matinee.kernels.arrays import binary_to_matrix, matrix_to_binary, matrix_to_lists, ragged, to_numpy
 
 
 class RatingRows:
@@ -23,3 +25,42 @@ class RatingRows:
         """``R' R v``: one number per item."""
         per_cell = np.repeat(self.times(vector), self.lengths) * self.cells
         return np.bincount(self.columns, per_cell, len(vector))
+
+
+def gram_products(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """``R' R v`` for every vector, over some users' rows."""
+    products = np.zeros_like(vectors)
+    for batch in batches:
+        rows = RatingRows(batch, item_ids)
+        for product, vector in zip(products, vectors):
+            product += rows.gram_times(vector)
+    return products
+
+
+def user_factors(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray, vectors: np.ndarray) -> Iterator:
+    """``R v`` for every vector, as batches of ``user_id, factors``."""
+    for batch in batches:
+        rows = RatingRows(batch, item_ids)
+        factors = np.column_stack([rows.times(vector) for vector in vectors])
+        yield pa.record_batch({"user_id": batch["user_id"], "factors": matrix_to_lists(factors)})
+
+
+def by_item(item_ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+    """A matrix with a row per item as ``item_id, vector``."""
+    return pa.record_batch({"item_id": item_ids, "vector": matrix_to_binary(matrix)})
+
+
+def sorted_vectors(delivered: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows ``item_id, vector`` as the sorted ids and the vectors over them."""
+    delivered = delivered.sort_by("item_id")
+    return to_numpy(delivered["item_id"]), np.ascontiguousarray(binary_to_matrix(delivered["vector"], width).T)
+
+
+def sum_by_item(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The sum of each item's rows ``item_id, vector``, which must arrive sorted by item."""
+    ids, sums = np.empty(0, np.int64), np.empty((0, width))
+    for batch in batches:
+        ids, firsts = np.unique(np.append(ids[-1:], to_numpy(batch["item_id"])), return_index=True)
+        sums = np.add.reduceat(np.vstack([sums[-1:], binary_to_matrix(batch["vector"], width)]), firsts)
+        yield by_item(ids[:-1], sums[:-1])
+    yield by_item(ids[-1:], sums[-1:])

@@ -20,28 +20,28 @@ def _chunks(lists: pa.RecordBatch, block: ItemBlock) -> Iterator[Chunk]:
     return (Chunk(lists.slice(start, step), block) for start in range(0, len(lists), step))
 
 
-def rank_batch(lists: pa.RecordBatch, block: ItemBlock, rules: Sequence[Rule]) -> pa.Table:
-    """One row per list and rule, holding the list's ``entries`` from this block in rank order."""
-    parts = []
+def _struct(fields: dict) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def rank_batch(lists: pa.RecordBatch, block: ItemBlock, rules: Sequence[Rule], detailed: bool = False) -> pa.Table:
+    """One row per list and rule, holding the list's ``entries`` from this block in rank order.
+
+    ``detailed`` adds each entry's raw scores, and the ``ranges`` by which a blend scales them.
+    """
+    parts, sides = [], ("text", "factor") if detailed else ()
     for chunk in _chunks(lists, block):
         kept = {name: chunk.lists[name] for name in ("list_id", "user_id", "k", "cold")}
+        ranges = {f"{side}_{end}": bound for side in sides for end, bound in zip(("low", "high"), chunk.bounds(side))}
         for number, rule in enumerate(rules):
             rows, columns, scores = rule.entries(chunk)
-            entries = pa.StructArray.from_arrays(
-                [block.ids[columns], pa.array(scores, mask=np.isnan(scores)), block.pop_ranks[columns]],
-                ["item_id", "score", "pop_rank"],
-            )
-            offsets = offsets_of(np.bincount(rows, minlength=len(chunk.k)))
-            rule_column = np.full(len(chunk.k), number, np.int32)
-            parts.append(pa.table({**kept, "rule": rule_column, "entries": to_lists(offsets, entries)}))
-    return pa.concat_tables(parts).combine_chunks()
-
-
-def bound_batch(lists: pa.RecordBatch, block: ItemBlock) -> pa.Table:
-    """Each list's lowest and highest text and factor score in this block."""
-    names = ["list_id", "text_low", "text_high", "factor_low", "factor_high"]
-    parts = [
-        pa.table([chunk.lists["list_id"], *chunk.bounds("text"), *chunk.bounds("factor")], names)
-        for chunk in _chunks(lists, block)
-    ]
+            entry = {
+                "item_id": block.ids[columns],
+                "score": pa.array(scores, mask=np.isnan(scores)),
+                "pop_rank": block.pop_ranks[columns],
+                **{side: chunk.raw_at(side, rows, columns) for side in sides},
+            }
+            entries = to_lists(offsets_of(np.bincount(rows, minlength=len(chunk.k))), _struct(entry))
+            listed = {**kept, "rule": np.full(len(chunk.k), number, np.int32), "entries": entries}
+            parts.append(pa.table(listed | ({"ranges": _struct(ranges)} if detailed else {})))
     return pa.concat_tables(parts).combine_chunks()

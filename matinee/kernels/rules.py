@@ -42,22 +42,62 @@ class FactorRule:
         columns, vectors, lengths = chunk.block.longest_first(self.n_components)
         tastes = chunk.factors[:, : self.n_components]
         taste_lengths, means = np.linalg.norm(tastes, axis=1), np.where(chunk.modelled, self.mean, 0.0)
-        parts, is_open, depth = [], np.ones(len(tastes), bool), max(64, len(vectors) // 16 + 1)
-        while is_open.any():
-            scores = chunk.block.workspace.matrix("rule", is_open.sum(), min(depth, len(vectors)))
-            np.matmul(tastes[is_open], vectors[:depth].T, out=scores)
+        found, is_open = (np.empty(0, int), np.empty(0, int), np.empty(0)), np.ones(len(tastes), bool)
+        done, depth = 0, max(64, len(vectors) // 16 + 1)
+        while is_open.any() and done < len(vectors):
+            scores = chunk.block.workspace.matrix("rule", is_open.sum(), len(vectors[done:depth]))
+            np.matmul(tastes[is_open], vectors[done:depth].T, out=scores)
             scores += means[is_open, None]
-            row, column, score = chunk.best(scores, columns[:depth], is_open)
+            found = chunk.top(*map(np.append, found, chunk.best(scores, columns[done:depth], is_open)))
             if depth < len(vectors):
+                row, _, score = found
                 certain = score > (means + taste_lengths * lengths[depth] + TIE_MARGIN)[row]
                 n_listed, n_certain = (np.bincount(row, weights, len(tastes)) for weights in (None, certain))
                 is_open &= (n_listed < chunk.k) | (n_certain < self.recall * chunk.k)
-            else:
-                is_open[:] = False
-            closed = ~is_open[row]
-            parts.append((row[closed], column[closed], score[closed]))
-            depth *= 4
-        return _concatenate(parts)
+            done, depth = depth, 4 * depth
+        return found
+
+
+@dataclass(frozen=True, eq=False)
+class ProbeRule:
+    """Rank by predicted rating, but only the items on each user's most promising pages.
+
+    So many pages are probed that they hold ``recall`` of the best items of the ``sample`` of user
+    factors, counted to twice the list's length because the very best are often seen. A list that they
+    do not fill, or whose user has no taste, is made by the exact rule.
+    """
+
+    mean: float
+    sample: np.ndarray
+    recall: float = 0.97
+
+    def entries(self, chunk: Chunk) -> Entries:
+        tasteful = chunk.factors.any(axis=1) & (len(chunk.block.factors) > 0)
+        lengths = np.unique(chunk.k[tasteful & (chunk.k > 0)])
+        probed = [self._probe(chunk, np.flatnonzero(tasteful & (chunk.k == k)), k) for k in lengths]
+        row, column, score = _concatenate([(np.empty(0, int), np.empty(0, int), np.empty(0)), *probed])
+        short = np.bincount(row, minlength=len(chunk.k)) < chunk.k
+        place, *exact = FactorRule(self.mean).entries(Chunk(chunk.lists.filter(short), chunk.block))
+        filled = ~short[row]
+        return _concatenate([(row[filled], column[filled], score[filled]), (np.flatnonzero(short)[place], *exact)])
+
+    def _probe(self, chunk: Chunk, rows: np.ndarray, k: int) -> Entries:
+        pages, first, tastes = chunk.block.pages, chunk.block.with_factors.start, chunk.factors[rows]
+        n_probes = pages.probes_needed(self.sample, 2 * k, self.recall)
+        probed = np.argpartition(-pages.promise(tastes), n_probes - 1, axis=1)[:, :n_probes]
+        items = pages.members[probed]
+        scores = np.where(items < 0, -np.inf, pages.scores(tastes, probed) + self.mean)
+
+        seen = chunk.seen_columns - first
+        matters = np.isin(chunk.seen_rows, rows) & (seen >= 0) & (seen < len(pages.page_of))
+        viewer, seen = np.searchsorted(rows, chunk.seen_rows[matters]), seen[matters]
+        hit, probe = np.nonzero(probed[viewer] == pages.page_of[seen, None])
+        scores[viewer[hit], probe, pages.place_of[seen[hit]]] = -np.inf
+
+        scores, items = scores.reshape(len(rows), -1), items.reshape(len(rows), -1)
+        last = -min(k, scores.shape[1])
+        row, place = np.nonzero(scores > np.partition(scores, last, axis=1)[:, [last]] - TIE_MARGIN)
+        return chunk.top(rows[row], first + items[row, place], scores[row, place])
 
 
 @dataclass(frozen=True)
@@ -99,4 +139,4 @@ class BlendRule:
         return _concatenate(parts)
 
 
-Rule = TextRule | FactorRule | BlendRule
+Rule = TextRule | FactorRule | ProbeRule | BlendRule

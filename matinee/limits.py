@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
+MAX_LOCAL_BYTES = "spark.matinee.maxLocalBytes"
+MAX_TASKS = 200_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -22,15 +24,18 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for work that is heavy to compute but light to shuffle.
+def max_local_bytes(spark: SparkSession) -> int:
+    """The size above which a model's working matrices are not held by one process."""
+    return int(spark.conf.get(MAX_LOCAL_BYTES, str(256 * 2**20)))
 
-    Adaptive execution sizes tasks by bytes and would merge such work into too few of them.
+
+def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
+    """The number of tasks for a measured amount of work that is heavy to compute but light to shuffle.
+
+    Adaptive execution sizes tasks by bytes and would merge such work into too few of them. The cores
+    are only a lower bound, since a cluster that allocates them on demand has few at first.
     """
-    cores = spark.sparkContext.defaultParallelism
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Spark's default of 200 says nothing about the data, whereas a higher setting does.
-    return max(cores, shuffle_partitions if shuffle_partitions > 200 else min(shuffle_partitions, 2 * cores))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / work_per_task), MAX_TASKS))
 
 
 def shard_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:

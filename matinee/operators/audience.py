@@ -12,12 +12,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee import limits
 from matinee.operators import skew
 from matinee.operators.content import user_profiles
 from matinee.operators.factors import FactorModel
-from matinee.operators.ratings import PAIR, distinct_pairs, distinct_users, history_sizes
-from matinee.sources.scratch import checkpoint
+from matinee.operators.ratings import distinct_pairs, distinct_users, history_sizes
+from matinee.sources.scratch import measured
 
 
 class Audience(Protocol):
@@ -25,10 +24,13 @@ class Audience(Protocol):
 
     key: str
 
+    def size(self) -> int:
+        """About how many lists there are."""
+
     def lists(self, factors: FactorModel | None) -> DataFrame:
         """``list_id, user_id, k, has_history, factors``."""
 
-    def packed(self, factors: FactorModel | None, item_ids: DataFrame) -> DataFrame:
+    def packed(self, factors: FactorModel | None, item_ids: DataFrame, n_tasks: int) -> DataFrame:
         """:meth:`lists` with ``seen`` and either ``history`` or ``profile``, spread over tasks."""
 
     def profiles(self, vectors: DataFrame) -> DataFrame:
@@ -38,10 +40,6 @@ class Audience(Protocol):
         """``list_id, item_id``."""
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(limits.parallelism(rows.sparkSession), key)
-
-
 def _without_factors(lists: DataFrame) -> DataFrame:
     return lists.withColumn("factors", F.expr("CAST(NULL AS array<double>)"))
 
@@ -53,10 +51,14 @@ def _packed_profiles(history: DataFrame, vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Users:
-    """One list per user of a log. The user's items there are both history and seen."""
+    """One list per user of a log. The user's items there are both history and seen.
+
+    ``n_users`` saves counting them where their number is roughly known.
+    """
 
     log: DataFrame
     k: int = 10
+    n_users: int | None = None
     key = "user_id"
 
     def __post_init__(self):
@@ -65,9 +67,12 @@ class Users:
     @classmethod
     def among(cls, users: DataFrame, log: DataFrame, k: int = 10) -> "Users":
         """Exactly the users that occur in ``users``, whether or not the log knows them."""
-        chosen = checkpoint(distinct_users(users))
-        their_log = skew.join_lookup(log.select(PAIR), chosen, "user_id", "left_semi")
-        return cls(their_log.unionByName(chosen, allowMissingColumns=True), k)
+        chosen, n_users = measured(distinct_users(users), "count(*)")
+        their_log = skew.join_lookup(log, chosen, "user_id", "left_semi")
+        return cls(their_log.unionByName(chosen, allowMissingColumns=True), k, n_users)
+
+    def size(self):
+        return self.log.agg(F.approx_count_distinct("user_id")).first()[0] if self.n_users is None else self.n_users
 
     def _finish(self, users: DataFrame, factors: FactorModel | None) -> DataFrame:
         users = users.join(factors.users, "user_id", "left") if factors else _without_factors(users)
@@ -77,7 +82,7 @@ class Users:
         users = history_sizes(self.log).selectExpr("user_id", "n_history > 0 AS has_history")
         return self._finish(users, factors)
 
-    def packed(self, factors, item_ids):
+    def packed(self, factors, item_ids, n_tasks):
         # Unscored items fold into one null and repeats into counts, so even the busiest user's row
         # has no more entries than the block, whose size the scorer has checked.
         scored = F.broadcast(item_ids.selectExpr("item_id", "item_id AS scored_id"))
@@ -88,7 +93,7 @@ class Users:
             .agg(F.count("item_id").alias("views"))
         )
         users = (
-            _spread(views, "user_id")
+            views.repartition(n_tasks, "user_id")
             .groupBy("user_id")
             .agg(
                 F.expr("sum(views) > 0 AS has_history"),
@@ -134,11 +139,14 @@ class Requests:
             return _without_factors(rows)
         return skew.join_lookup(rows, factors.users, "user_id", "left", factors.row_bytes, few_rows=True)
 
+    def size(self):
+        return self.requests.count()
+
     def lists(self, factors):
         return self._with_factors(factors).drop("history", "seen")
 
-    def packed(self, factors, item_ids):
-        return _spread(self._with_factors(factors), "list_id")
+    def packed(self, factors, item_ids, n_tasks):
+        return self._with_factors(factors).repartition(n_tasks, "list_id")
 
     def profiles(self, vectors):
         return _packed_profiles(self._cleaned().select("list_id", F.inline("history")), vectors)
@@ -170,11 +178,14 @@ class Items:
             f"slice(array(item_id), 1, {int(self.exclude_self)}) AS seen",
         )
 
+    def size(self):
+        return self.vectors.count()
+
     def lists(self, factors):
         return self._rows().drop("profile", "seen")
 
-    def packed(self, factors, item_ids):
-        return _spread(self._rows(), "list_id")
+    def packed(self, factors, item_ids, n_tasks):
+        return self._rows().repartition(n_tasks, "list_id")
 
     def profiles(self, vectors):
         return self._rows().select("list_id", "profile")

@@ -25,7 +25,8 @@ def seen_by(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def exclude_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the rows whose user and item occur together in ``seen``."""
-    return skew.join_large_lookup(rows, distinct_pairs(seen), PAIR, "left_anti").select(*rows.columns)
+    hot = skew.find_hot_within(rows, PAIR, "user_id")
+    return skew.join_large_lookup(rows, seen_by(rows, seen), PAIR, "left_anti", hot=hot).select(*rows.columns)
 
 
 def best_scores(candidates: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from matinee.operators import skew
 from matinee.operators.ratings import PAIR, distinct_users, interactions
 from matinee.sources.scratch import checkpoint
 
+ITEMS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -42,14 +44,13 @@ def item_tokens(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return texts.withColumn("tokens", text.tokens("item_text", stop_words))
 
 
-def _term_counts(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _term_counts(items: DataFrame, stop_words: Collection[str], n_items: int) -> DataFrame:
     """``item_id, term, tf``, with one null term for an item that has none.
 
     The text is shuffled by item before it is exploded, so no later per-item step shuffles.
     """
-    spread = items.select("item_id", "title", "genres").repartition(
-        limits.parallelism(items.sparkSession), "item_id"
-    )
+    n_tasks = limits.task_count(items.sparkSession, n_items, ITEMS_PER_TASK)
+    spread = items.select("item_id", "title", "genres").repartition(n_tasks, "item_id")
     return (
         item_tokens(spread, stop_words)
         .select("item_id", F.explode_outer(text.terms(F.col("tokens"))).alias("term"))
@@ -60,18 +61,18 @@ def _term_counts(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
 def term_counts(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """``item_id, term, tf``: how often each word and word pair occurs in each item's text."""
-    return _term_counts(items, stop_words).where("term IS NOT NULL")
+    return _term_counts(items, stop_words, items.count()).where("term IS NOT NULL")
 
 
 def build_vocabulary(
     items: DataFrame, stop_words: Collection[str], max_terms: int = 5000
 ) -> DataFrame:
     """The ``max_terms`` terms with the most occurrences, with smoothed inverse frequencies."""
-    return _vocabulary(items, _term_counts(items, stop_words), max_terms)
+    n_items = items.count()
+    return _vocabulary(n_items, _term_counts(items, stop_words, n_items), max_terms)
 
 
-def _vocabulary(items: DataFrame, counts: DataFrame, max_terms: int) -> DataFrame:
-    n_items = items.select(F.count("*")).scalar()
+def _vocabulary(n_items: int, counts: DataFrame, max_terms: int) -> DataFrame:
     return (
         counts.where("term IS NOT NULL")
         .groupBy("term")
@@ -108,14 +109,15 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def fit_content(items: DataFrame, stop_words: Collection[str], max_terms: int = 5000) -> ContentModel:
     """Fit the vocabulary and the vectors of a catalogue with one row per ``item_id``."""
-    counts = _term_counts(items, stop_words)
-    vocabulary = checkpoint(_vocabulary(items, counts, max_terms))
+    n_items = items.count()
+    counts = _term_counts(items, stop_words, n_items)
+    vocabulary = checkpoint(_vocabulary(n_items, counts, max_terms))
     return ContentModel(vocabulary, _unit_vectors(counts, vocabulary))
 
 
 def vectorize(items: DataFrame, stop_words: Collection[str], vocabulary: DataFrame) -> DataFrame:
     """Vectors for new items over a fitted vocabulary; terms outside it are ignored."""
-    return _unit_vectors(_term_counts(items, stop_words), vocabulary)
+    return _unit_vectors(_term_counts(items, stop_words, items.count()), vocabulary)
 
 
 def term_weights(vectors: DataFrame) -> DataFrame:

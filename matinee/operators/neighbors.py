@@ -15,7 +15,9 @@ from matinee.operators import skew
 from matinee.operators.audience import Items
 from matinee.operators.content import ContentModel
 from matinee.operators.scoring import LISTS_SCHEMA, Scorer
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import measured
+
+POSTINGS_PER_TASK = 500_000
 
 
 def _as_neighbors(entries: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def similar_items_approx(content: ContentModel, k: int = 10, block_size: int = 2
     file is sorted so that items sharing their still more frequent terms lie together, and is then
     cut into blocks. Only ``k`` entries per item leave a block.
     """
-    postings = checkpoint(_postings(content))
+    postings, n_postings = measured(_postings(content), "count(*)")
     order = ["later_terms", F.desc("weight"), "item_id"]
     placed = skew.with_position(postings, ["start"], order, "pos")
     block = F.expr(f"(start + if(df <= {block_size}, 0, pos - 1)) div {block_size}")
@@ -67,7 +69,7 @@ def similar_items_approx(content: ContentModel, k: int = 10, block_size: int = 2
 
     found = (
         placed.select(block.alias("block"), F.expr("bigint(item_id)"), "vector")
-        .repartition(limits.parallelism(postings.sparkSession), "block")
+        .repartition(limits.task_count(postings.sparkSession, n_postings, POSTINGS_PER_TASK), "block")
         .groupBy("block")
         .applyInArrow(search, LISTS_SCHEMA)
         .selectExpr("list_id AS source_id", "inline(entries)")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.functions.scores import comparable
 from matinee.operators import skew
 from matinee.operators.ratings import PAIR, distinct_pairs, distinct_users, interactions
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import measured
 
 
 def item_stats(ratings: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def item_stats(ratings: DataFrame) -> DataFrame:
 def rank_by_popularity(stats: DataFrame) -> DataFrame:
     """Add ``pop_rank`` to item statistics: by count, then mean rating, then id."""
     order, level = [F.desc("cnt"), F.desc("_level"), "item_id"], {"_level": comparable("avg_rating")}
-    return skew.with_position(checkpoint(stats), [], order, "pop_rank", sort_keys=level)
+    stats, n_items = measured(stats, "count(*)")
+    hot = skew.none_hot() if n_items <= limits.max_group_rows(stats.sparkSession) else None
+    return skew.with_position(stats, [], order, "pop_rank", sort_keys=level, hot=hot)
 
 
 def fit_popularity(ratings: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``truth`` is any table with ``user_id`` and ``item_id``; each distinct pair in it is relevant,
 whatever its rating. ``by`` names the columns that tell several lists of one user apart, such as a
-ranker or a model setting.
+ranker or a model setting. ``labels`` are the values of such a column that results must cover: a few
+given ones, or a table in which they occur.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from matinee.functions import ranking
 from matinee.functions.scores import comparable
 from matinee.operators import skew
 from matinee.operators.ratings import PAIR, distinct_pairs, history_sizes
+from matinee.sources.scratch import checkpoint, measured
+from matinee.sources.tables import ddl, small_table
 
 # The name of each per-user metric, and of its mean over users.
 MEANS = {
@@ -72,7 +75,7 @@ def _with_metrics(users: DataFrame, ks: Sequence[int]) -> DataFrame:
 
 
 def user_metrics(
-    lists: DataFrame, truth: DataFrame, k: int = 10, by: str | None = None, labels: Sequence = ()
+    lists: DataFrame, truth: DataFrame, k: int = 10, by: str | None = None, labels: Sequence | DataFrame = ()
 ) -> DataFrame:
     """Precision, recall, DCG, NDCG and average precision for every user with relevant items.
 
@@ -81,14 +84,18 @@ def user_metrics(
     keys = [by] if by else []
     users = _relevant_counts(truth)
     if by:
-        users = users.withColumn(by, _each_label(lists, by, labels))
+        numbered, n_labels = measured(skew.with_position(_label_table(lists, by, labels), [], [by], "_nth"), "count(*)")
+        copies = users.withColumn("_nth", F.expr(f"explode(sequence(1L, {n_labels}L))"))
+        users = skew.join_lookup(copies, numbered, "_nth", row_bytes=F.octet_length(F.col(by).cast("string")) + 32)
     scored = _with_metrics(users.join(_hit_ranks(lists, truth, k, keys), ["user_id", *keys], "left"), [k])
     metrics = ["hits", "precision_at_k", "recall_at_k", "dcg_at_k", "ndcg_at_k", "ap_at_k"]
     return scored.select(*keys, "user_id", "n_relevant", *metrics)
 
 
-def _each_label(lists: DataFrame, by: str, labels: Sequence):
-    return F.explode(F.lit(list(labels)).cast(f"array<{lists.schema[by].dataType.simpleString()}>"))
+def _label_table(lists: DataFrame, by: str, labels: Sequence | DataFrame) -> DataFrame:
+    if isinstance(labels, DataFrame):
+        return checkpoint(labels.select(by).dropna().distinct())
+    return small_table(lists.sparkSession, list(zip(labels)), ddl({by: dict(lists.dtypes)[by]}))
 
 
 def evaluate_lists(
@@ -96,7 +103,7 @@ def evaluate_lists(
     truth: DataFrame,
     ks: Sequence[int] = (10,),
     by: str | None = None,
-    labels: Sequence = (),
+    labels: Sequence | DataFrame = (),
 ) -> DataFrame:
     """Mean precision, recall, NDCG and average precision over all users with relevant items.
 
@@ -106,9 +113,10 @@ def evaluate_lists(
     keys = [by] if by else []
     counts = _relevant_counts(truth)
     scored = _with_metrics(_hit_ranks(lists, truth, max(ks), keys).join(counts, "user_id"), ks)
-    totals = counts.agg(F.count("*").alias("users")).withColumn("k", F.explode(F.lit(list(ks))))
+    totals = counts.agg(F.count("*").alias("users"))
     if by:
-        totals = totals.withColumn(by, _each_label(lists, by, labels))
+        totals = _label_table(lists, by, labels).withColumn("users", totals.scalar())
+    totals = totals.withColumn("k", F.explode(F.lit(list(ks))))
     means = (
         F.expr(f"coalesce(try_divide(sum({metric}), max(users)), 0D) AS {mean}")
         for metric, mean in MEANS.items()

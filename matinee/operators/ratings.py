@@ -151,7 +151,8 @@ def incomplete_ratings(ratings: DataFrame) -> DataFrame:
 def classify_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """The complete ratings, with the ``status`` ``superseded``, ``uncatalogued`` or ``ok``."""
     newest_first = [F.desc_nulls_last("ts"), F.desc("rating")]
-    numbered = skew.with_position(complete_ratings(ratings), PAIR, newest_first, "_age")
+    hot = skew.find_hot_within(complete_ratings(ratings), PAIR, "user_id")
+    numbered = skew.with_position(complete_ratings(ratings), PAIR, newest_first, "_age", hot=hot)
     catalogue = items.selectExpr("item_id", "true AS _catalogued")
     status = F.expr(
         "CASE WHEN _age > 1 THEN 'superseded' WHEN _catalogued THEN 'ok' ELSE 'uncatalogued' END"

@@ -4,10 +4,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.concurrency import in_parallel
 from matinee.config import RecommenderConfig
-from matinee.kernels.rules import BlendRule, FactorRule, TextRule
+from matinee.kernels.arrays import to_matrix
+from matinee.kernels.rules import BlendRule, FactorRule, ProbeRule, TextRule
 from matinee.operators.audience import Audience, Requests
 from matinee.operators.content import ContentModel, fit_content
 from matinee.operators.factors import FactorModel
@@ -67,13 +69,22 @@ def recommend_content(content: ContentModel, audience: Audience) -> DataFrame:
     return Scorer(vectors=content.vectors).entries(audience, [TextRule()]).drop("rule", "cold")
 
 
-def recommend_factors(factors: FactorModel, audience: Audience, recall: float = 1.0) -> DataFrame:
-    """The unseen items with the highest predicted rating.
+def recommend_factors(factors: FactorModel, audience: Audience) -> DataFrame:
+    """The unseen items with the highest predicted rating."""
+    return Scorer(factors=factors).entries(audience, [FactorRule(factors.mean)]).drop("rule", "cold")
 
-    A ``recall`` below 1 stops the search sooner: only that share of every list is then certain to
-    belong to the exact list.
+
+def recommend_factors_approx(
+    factors: FactorModel, audience: Audience, recall: float = ProbeRule.recall, sample_users: int = 256
+) -> DataFrame:
+    """Nearly those items, with their true scores, from a search of a few clusters of items per user.
+
+    ``recall`` is the share of the best items that the search must reach, on average, for a sample of
+    ``sample_users`` modelled users drawn by hash.
     """
-    rule = FactorRule(factors.mean, recall=recall)
+    tasteful = factors.users.where("exists(factors, x -> x != 0)")
+    sample = tasteful.orderBy(F.xxhash64("user_id")).limit(sample_users).toArrow()
+    rule = ProbeRule(factors.mean, to_matrix(sample["factors"], factors.rank), recall)
     return Scorer(factors=factors).entries(audience, [rule]).drop("rule", "cold")
 
 

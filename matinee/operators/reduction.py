@@ -37,4 +37,4 @@ def sum_over_partitions(
     while n_partitions > fan_in:
         n_partitions = math.ceil(n_partitions / fan_in)
         arrays = arrays.repartition(n_partitions).mapInArrow(add, "array binary")
-    return sum(np.frombuffer(array) for (array,) in arrays.collect())
+    return sum((np.frombuffer(array) for (array,) in arrays.collect()), np.zeros(size))

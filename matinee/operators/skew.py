@@ -5,11 +5,10 @@ window or join. With some, only their rows take a second route that spreads them
 Both routes are exact.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import limits
@@ -17,7 +16,7 @@ from matinee.sources.scratch import checkpoint
 
 # Any key beyond this many of the largest holds under 0.01% of the rows, and is treated as ordinary.
 MAX_HOT_KEYS = 10_000
-MAX_SLICES = 200_000
+MIN_SLICE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ def find_hot_keys(
     ``weight`` names a column of counts, for rows that each stand for that many.
     """
     if bounded_by is not None and bounded_by.count() <= limits.max_group_rows(rows.sparkSession):
-        return HotKeys(tuple(keys), (), 0)
+        return none_hot(*keys)
     largest = (
         rows.groupBy(F.expr(_hash_sql(keys)))
         .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
@@ -63,8 +62,22 @@ def find_hot_keys(
     return HotKeys(tuple(keys), tuple(key for key, _ in largest), sum(n for _, n in largest))
 
 
+def none_hot(*keys: str) -> HotKeys:
+    """For keys that the caller knows to be light, so that they are not counted."""
+    return HotKeys(keys, (), 0)
+
+
+def find_hot_within(rows: DataFrame, keys: Sequence[str], coarse: str) -> HotKeys:
+    """The hot ones of nearly unique keys, whose count would shuffle every row.
+
+    A key is hot only if its ``coarse`` part is, so the rows of all other values are not counted by it.
+    """
+    busy = find_hot_keys(rows, [coarse])
+    return find_hot_keys(busy.split(rows)[0], keys) if busy else none_hot(*keys)
+
+
 def _attach_bounded(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a table that is bounded by ``MAX_HOT_KEYS + MAX_SLICES`` rows, matching null keys."""
+    """Join a table that is bounded by ``MAX_HOT_KEYS + limits.MAX_TASKS`` rows, matching null keys."""
     group = F.struct(*keys)
     values = values.withColumn("_group", group).drop(*keys)
     return rows.withColumn("_group", group).join(F.broadcast(values), "_group").drop("_group")
@@ -118,8 +131,10 @@ def with_position(
     numbered = grouped.withColumns(sort_keys).withColumns(columns).drop(*sort_keys)
     if not hot:
         return numbered
-    sliced = _slices(hot_rows.withColumns(sort_keys), hot, order).drop(*sort_keys)
-    shifted = _number_slices(sliced, hot, name, size or "_size", sums)
+    slice_rows = max(limits.max_group_rows(rows.sparkSession), MIN_SLICE_ROWS)
+    n_slices = limits.task_count(rows.sparkSession, hot.n_rows, slice_rows)
+    sliced = _slices(hot_rows.withColumns(sort_keys), hot, order, n_slices).drop(*sort_keys)
+    shifted = _number_slices(sliced, hot, name, size or "_size", sums, n_slices)
     return numbered.union(shifted.select(*numbered.columns))
 
 
@@ -128,23 +143,20 @@ def _running_sums(group: WindowSpec, sums: Mapping[str, Column]) -> dict[str, Co
     return {name: F.sum(value).over(so_far) for name, value in sums.items()}
 
 
-def _count_slices(spark: SparkSession, hot: HotKeys) -> int:
-    tasks = limits.parallelism(spark)
-    return min(max(math.ceil(hot.n_rows / limits.max_group_rows(spark)), tasks), 4 * tasks, MAX_SLICES)
-
-
-def _slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
+def _slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], n_slices: int) -> DataFrame:
     """Cut hot groups into consecutive ranges ``_slice``, within which ``_row`` rises by one."""
     # The input partition is the last range key so that even identical rows spread over slices.
     return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(_count_slices(rows.sparkSession, hot), *hot.keys, *order, "_slice")
+        .repartitionByRange(n_slices, *hot.keys, *order, "_slice")
         .sortWithinPartitions(*hot.keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
 
 
-def _number_slices(sliced: DataFrame, hot: HotKeys, name: str, size: str, sums: Mapping[str, Column]) -> DataFrame:
+def _number_slices(
+    sliced: DataFrame, hot: HotKeys, name: str, size: str, sums: Mapping[str, Column], n_slices: int
+) -> DataFrame:
     """Number and sum each slice on its own, then shift it by the totals of the slices before it."""
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
     sliced = checkpoint(sliced)
@@ -160,7 +172,7 @@ def _number_slices(sliced: DataFrame, hot: HotKeys, name: str, size: str, sums:
     )
     if sums:
         within_slice = _running_sums(Window.partitionBy(*slice_keys).orderBy("_row"), sums)
-        sliced = sliced.repartitionById(_count_slices(sliced.sparkSession, hot), "_slice").withColumns(within_slice)
+        sliced = sliced.repartitionById(n_slices, "_slice").withColumns(within_slice)
     return (
         _attach_bounded(sliced, offsets, slice_keys)
         .withColumn(name, F.expr("_row - _first_row + 1"))

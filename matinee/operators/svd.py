@@ -4,10 +4,13 @@ Unrated cells are zeros, not missing values, so alternating least squares would
 model. This is block Lanczos iteration (Golub and Underwood 1977; Musco and Musco 2015). Every pass
 over the ratings multiplies a whole block of item-side vectors by R'R, so a handful of passes do the
 work for which a one-vector solver such as MLlib's needs hundreds. R'R itself is never formed.
+
+The ratings are shuffled once, into blocks of users. Only item-side vectors move after that.
 """
 
-import warnings
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -16,18 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import limits
-from matinee.concurrency import single_blas_thread
-from matinee.functions.scores import weighted_vector_sum
-from matinee.kernels.arrays import matrix_to_lists, to_matrix
-from matinee.kernels.products import RatingRows
+from matinee.kernels import products
+from matinee.kernels.arrays import binary_to_matrix, matrix_to_lists, to_matrix, to_numpy
 from matinee.operators import skew
 from matinee.operators.factors import FactorModel
-from matinee.operators.ratings import center_ratings, complete_ratings
+from matinee.operators.ratings import complete_ratings, latest_ratings
 from matinee.operators.reduction import sum_over_partitions
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import checkpoint, measured
 
 MIN_CELLS_PER_TASK = 25_000
-MAX_CELLS_PER_TASK = 20_000_000
+MAX_CELLS_PER_TASK = 10_000_000
+# A basis of this many blocks is cut back to its best vectors, so its size does not grow with the passes.
+MAX_BLOCKS = 8
+
+_VECTORS = "item_id bigint, vector binary"
+_USER_FACTORS = "user_id bigint, factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -45,33 +51,38 @@ def fit_svd(
     n_components: int = 50,
     seed: int = 42,
     tolerance: float = 0.02,
-    max_passes: int = 16,
+    max_passes: int = 100,
 ) -> Decomposition:
     """Fit orthonormal item factors V and user factors R V.
 
     The rank is ``n_components``, or one less than the smaller side of R if that is lower. Iteration
-    stops when every component's residual is within ``tolerance`` of its eigenvalue.
+    stops when every component's residual is within ``tolerance`` of its eigenvalue; needing more than
+    ``max_passes`` is an error. It starts from hashes of the item ids, so the model is the same
+    wherever the vectors are kept.
     """
     spark = ratings.sparkSession
-    items = checkpoint(
-        complete_ratings(ratings)
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
-    n_items, n_ratings, mean = items.selectExpr("count(*)", "sum(n)", "sum(total) / sum(n)").first()
+    rated = complete_ratings(ratings).selectExpr("bigint(user_id)", "bigint(item_id)", "rating", "ts")
+    per_item = rated.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    items, n_items, n_ratings, mean = measured(per_item, "count(*)", "sum(n)", "sum(total) / sum(n)")
     _checked_rank(n_components, n_items)
-    cells = center_ratings(ratings, mean).drop("global_mean")
     width = min(n_items, n_components + max(n_components, 10))
-    if 8 * n_items * width <= limits.max_broadcast_bytes(spark):
-        basis = _BroadcastBasis(cells, items.select("item_id"), n_ratings, width, seed)
-    else:
-        basis = _TableBasis(cells, items.select("item_id"), width, seed)
-    n_users = basis.count_users()
-    rank = _checked_rank(n_components, min(n_users, n_items))
-
-    eigenvalues, rotation = _block_lanczos(basis, rank, tolerance, max_passes)
-    model = FactorModel(*basis.factors(rotation), mean=mean, rank=rank)
-    return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), n_users, n_items)
+    noise = f"transform(sequence(1, {width}), i -> xxhash64(item_id, i, {int(seed)}) / pow(2, 63))"
+    start = items.selectExpr("item_id", f"{noise} AS vector")
+
+    block_bytes, room = 8 * n_items * width, limits.max_local_bytes(spark)
+    # A task holds a vector for each item that its users rated, so at most one for each of its cells.
+    max_cells = MAX_CELLS_PER_TASK if block_bytes <= room else max(1, room // (8 * width))
+    n_tasks = limits.shard_count(spark, n_ratings, MIN_CELLS_PER_TASK, max_cells)
+    rows = _user_rows(rated, n_ratings, mean, n_tasks)
+    with ExitStack() as cleanup:
+        if block_bytes <= limits.max_broadcast_bytes(spark) and (MAX_BLOCKS + 1) * block_bytes <= room:
+            basis = _BroadcastBasis(rows, n_tasks, start, width)
+        else:
+            basis = _TableBasis(rows, limits.task_count(spark, MAX_BLOCKS * block_bytes, room), start, width, cleanup)
+        rank = _checked_rank(n_components, min(basis.n_users, n_items))
+        eigenvalues, rotation = _block_lanczos(basis, rank, tolerance, max_passes)
+        model = FactorModel(*basis.factors(rotation), mean=mean, rank=rank)
+    return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), basis.n_users, n_items)
 
 
 def _checked_rank(n_components: int, shorter_side: int) -> int:
@@ -81,11 +92,29 @@ def _checked_rank(n_components: int, shorter_side: int) -> int:
     return rank
 
 
+def _user_rows(rated: DataFrame, n_ratings: int, mean: float, n_blocks: int) -> DataFrame:
+    """The rows of R as ``block, user_id, item_ids, cells``, with one block in each partition.
+
+    A very busy user's repeats are reduced first, so that no user brings more than a cell per item.
+    """
+    if n_ratings > limits.max_group_rows(rated.sparkSession) and (hot := skew.find_hot_keys(rated, ["user_id"])):
+        busy, others = hot.split(rated)
+        rated = others.unionByName(latest_ratings(busy))
+    return (
+        rated.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {n_blocks}))"))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block", "user_id", "item_id")
+        .agg((F.expr("max(struct(ts, rating)).rating") - mean).alias("centered"))
+        .groupBy("block", "user_id")
+        .agg(F.expr("collect_list(struct(item_id, centered)) AS rated"))
+        .selectExpr("block", "user_id", "rated.item_id AS item_ids", "rated.centered AS cells")
+    )
+
+
 class _Basis(Protocol):
     """Item-side vectors: orthonormal columns K, and a pending block W that is to extend them."""
 
-    def count_users(self) -> int:
-        """The number of rows of R."""
+    n_users: int
 
     def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Mix W's columns, then remove its part along K. Returns that part K'W, and the new W'W."""
@@ -93,11 +122,13 @@ class _Basis(Protocol):
     def advance(self, normalizer: np.ndarray) -> None:
         """Append Q = W times the normaliser to K, and make R'R Q pending. One pass over R."""
 
+    def restart(self, rotation: np.ndarray) -> None:
+        """Replace K by the fewer columns K times the rotation."""
+
     def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
         """The tables of R V and of V = K times the rotation."""
 
 
-@single_blas_thread()
 def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading eigenvalues of R'R, and their eigenvectors as combinations of the basis.
 
@@ -105,25 +136,25 @@ def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int)
     """
     projected = np.zeros((0, 0))
     _, gram = basis.orthogonalize()
+    max_columns = MAX_BLOCKS * len(gram)
+    normalizer = _normalizer(basis, gram, scale=0)
     for _ in range(max_passes):
-        normalizer = _normalizer(basis, gram, scale=np.abs(projected).max(initial=0))
         width = normalizer.shape[1]
-        if width == 0:
-            break
         basis.advance(normalizer)
         overlap, gram = basis.orthogonalize()
         projected = np.pad(projected, (0, width))
         projected[:, -width:] = overlap
 
-        eigenvalues, rotation = np.linalg.eigh(projected, UPLO="U")
-        eigenvalues, rotation = eigenvalues[::-1][:rank], rotation[:, ::-1][:, :rank]
-        newest = rotation[-width:]
+        eigenvalues, rotation = (np.flip(part, -1) for part in np.linalg.eigh(projected, UPLO="U"))
+        newest = rotation[-width:, :rank]
         residuals = np.sqrt(np.abs(np.sum(newest * (gram @ newest), axis=0)))
-        if np.all(residuals <= tolerance * eigenvalues + 1e-13 * eigenvalues[0]):
-            break
-    else:
-        warnings.warn(f"the decomposition did not converge in {max_passes} passes", stacklevel=3)
-    return eigenvalues, rotation
+        converged = np.all(residuals <= tolerance * eigenvalues[:rank] + 1e-13 * eigenvalues[0])
+        if converged or not (normalizer := _normalizer(basis, gram, scale=np.abs(projected).max())).size:
+            return eigenvalues[:rank], rotation[:, :rank]
+        if len(projected) + normalizer.shape[1] > max_columns:
+            basis.restart(rotation[:, : max_columns // 2])
+            projected = np.diag(eigenvalues[: max_columns // 2])
+    raise RuntimeError(f"the decomposition did not converge in {max_passes} passes")
 
 
 def _normalizer(basis: _Basis, gram: np.ndarray, scale: float) -> np.ndarray:
@@ -139,27 +170,15 @@ def _normalizer(basis: _Basis, gram: np.ndarray, scale: float) -> np.ndarray:
 
 
 class _BroadcastBasis:
-    """Item-side vectors as matrices, for when one block of them fits the broadcast limit.
-
-    The ratings are stored as one row per user, so a pass shuffles nothing. The same size check
-    bounds those rows, as a user has at most one cell per item.
-    """
-
-    def __init__(self, cells: DataFrame, items: DataFrame, n_cells: int, width: int, seed: int):
-        self.spark = cells.sparkSession
-        self.n_tasks = limits.shard_count(self.spark, n_cells, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK)
-        self.rows = checkpoint(
-            cells.repartition(self.n_tasks, "user_id")
-            .groupBy("user_id")
-            .agg(F.expr("collect_list(struct(item_id, centered)) AS rated"))
-            .selectExpr("bigint(user_id)", "rated.item_id AS item_ids", "rated.centered AS cells")
-        )
-        self.item_ids = np.sort(items.toArrow()["item_id"].to_numpy().astype(np.int64))
-        self.columns = np.zeros((len(self.item_ids), 0))
-        self.pending = np.random.default_rng(seed).standard_normal((len(self.item_ids), width))
+    """Item-side vectors as matrices, for when all of them fit one process. A pass shuffles nothing."""
 
-    def count_users(self) -> int:
-        return self.rows.count()
+    def __init__(self, rows: DataFrame, n_tasks: int, start: DataFrame, width: int):
+        self.spark, self.n_tasks = rows.sparkSession, n_tasks
+        self.rows, self.n_users = measured(rows, "count(*)")
+        first = start.toArrow().sort_by("item_id")
+        self.item_ids, self.pending = to_numpy(first["item_id"]), to_matrix(first["vector"], width)
+        self.memory = np.empty((len(first), MAX_BLOCKS * width), order="F")
+        self.columns = self.memory[:, :0]
 
     def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         if mixing is not None:
@@ -172,58 +191,52 @@ class _BroadcastBasis:
     def advance(self, normalizer: np.ndarray) -> None:
         block = self.pending @ normalizer
         shared = self._share(block)
+        sums = sum_over_partitions(
+            self.rows, self.n_tasks, block.size, lambda batches: products.gram_products(batches, *shared.value)
+        )
+        shared.destroy()
+        self._end_with(block, self.columns.shape[1])
+        self.pending = sums.reshape(block.shape[1], -1).T
 
-        def multiply(batches):
-            item_ids, vectors = shared.value
-            products = np.zeros_like(vectors)
-            for batch in batches:
-                rows = RatingRows(batch, item_ids)
-                for product, vector in zip(products, vectors):
-                    product += rows.gram_times(vector)
-            return products
-
-        products = sum_over_partitions(self.rows, self.n_tasks, block.size, multiply)
-        shared.unpersist()
-        self.columns = np.hstack([self.columns, block])
-        self.pending = products.reshape(block.shape[1], -1).T
+    def restart(self, rotation: np.ndarray) -> None:
+        self._end_with(self.columns @ rotation, 0)
 
     def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
         item_factors = self.columns @ rotation
         shared = self._share(item_factors)
-
-        def project(batches):
-            item_ids, vectors = shared.value
-            for batch in batches:
-                rows = RatingRows(batch, item_ids)
-                factors = np.column_stack([rows.times(vector) for vector in vectors])
-                yield pa.record_batch({"user_id": batch["user_id"], "factors": matrix_to_lists(factors)})
-
         items = pa.table({"item_id": self.item_ids, "factors": matrix_to_lists(item_factors)})
-        users = self.rows.mapInArrow(project, "user_id bigint, factors array<double>")
+        users = self.rows.mapInArrow(lambda batches: products.user_factors(batches, *shared.value), _USER_FACTORS)
         return users, self.spark.createDataFrame(items)
 
+    def _end_with(self, block: np.ndarray, n_kept: int) -> None:
+        self.columns = self.memory[:, : n_kept + block.shape[1]]
+        self.columns[:, n_kept:] = block
+
     def _share(self, matrix: np.ndarray):
         return self.spark.sparkContext.broadcast((self.item_ids, np.ascontiguousarray(matrix.T)))
 
 
 class _TableBasis:
-    """Item-side vectors as a table, for any number of items. Products are joins and sums.
+    """Item-side vectors as tables, for any number of items: one for each block of K, and a last one for W.
 
-    Each item's ``vector`` holds its entries of K followed by those of W.
+    The tables are partitioned alike, so joining them shuffles nothing, and a pass writes only the new
+    block. In a pass, an item's vector goes once to each block of users in which it is rated.
     """
 
-    def __init__(self, cells: DataFrame, items: DataFrame, width: int, seed: int):
-        self.n_tasks = limits.parallelism(cells.sparkSession)
-        self.cells = checkpoint(cells)
-        self.n_columns, self.n_pending, self.to_pending = 0, width, np.eye(width)
-        noise = f"transform(sequence(1, {width}), i -> xxhash64(item_id, i, {seed}) / pow(2, 63))"
-        self.table = self._stored(items.selectExpr("bigint(item_id)", f"{noise} AS vector"))
+    def __init__(self, rows: DataFrame, n_tasks: int, start: DataFrame, width: int, cleanup: ExitStack):
+        self.n_tasks, self.cleanup = n_tasks, cleanup
+        self.rows, self.n_users = rows, self._cache(rows)
+        needed = rows.selectExpr("block", "explode(item_ids) AS item_id").distinct()
+        self.routes = self._by_item(needed.groupBy("item_id").agg(F.collect_list("block").alias("blocks")))
 
-    def count_users(self) -> int:
-        return self.cells.select("user_id").distinct().count()
+        def pack(batches):
+            return (products.by_item(batch["item_id"], to_matrix(batch["vector"], width)) for batch in batches)
+
+        self.tables = [self._by_item(start.mapInArrow(pack, _VECTORS))]
+        self.n_columns, self.n_pending, self.to_pending = 0, width, np.eye(width)
 
     def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        # The table is not rewritten for this; W is kept as the combination ``to_pending`` of it.
+        # No table is rewritten for this; W is kept as the combination ``to_pending`` of them.
         known, pending = self.n_columns, self.n_pending
         self.to_pending = np.eye(known + pending, pending, -known) if mixing is None else self.to_pending @ mixing
         overlap = self._inner_products(self.to_pending)[:known]
@@ -233,46 +246,86 @@ class _TableBasis:
         return overlap, gram - leftover.T @ leftover
 
     def advance(self, normalizer: np.ndarray) -> None:
-        known, width = self.n_columns, normalizer.shape[1]
-        unchanged = np.eye(known + self.n_pending, known)
-        columns = checkpoint(self._times(np.hstack([unchanged, self.to_pending @ normalizer])))
-        block = columns.select("item_id", F.slice("vector", known + 1, width).alias("vector"))
-        per_user = checkpoint(self._through_ratings(block, "item_id", "user_id", width))
-        per_item = self._through_ratings(per_user, "user_id", "item_id", width)
-        extended = columns.hint("merge").join(per_item.withColumnRenamed("vector", "product"), "item_id")
-        self.table = self._stored(extended.selectExpr("item_id", "concat(vector, product) AS vector"))
-        self.n_columns, self.n_pending = known + width, width
+        width = normalizer.shape[1]
+
+        def multiply(rows, delivered):
+            item_ids, vectors = products.sorted_vectors(delivered, width)
+            return pa.table(products.by_item(item_ids, products.gram_products(rows.to_batches(), item_ids, vectors).T))
+
+        block = self._times(self.to_pending @ normalizer)
+        parts = self._meet_ratings(block).applyInArrow(multiply, _VECTORS)
+        parts = parts.repartition(self.n_tasks, "item_id").sortWithinPartitions("item_id")
+        pending = self._by_item(parts.mapInArrow(lambda batches: products.sum_by_item(batches, width), _VECTORS))
+        self.tables.pop().unpersist()
+        self.tables += [block, pending]
+        self.n_columns, self.n_pending = self.n_columns + width, width
+
+    def restart(self, rotation: np.ndarray) -> None:
+        fewer = [self._times(self._over_columns(rotation)), self._times(self.to_pending)]
+        for table in self.tables:
+            table.unpersist()
+        self.tables, self.n_columns, self.n_pending = fewer, rotation.shape[1], self.to_pending.shape[1]
+        self.to_pending = np.eye(self.n_columns + self.n_pending, self.n_pending, -self.n_columns)
 
     def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
-        items = checkpoint(self._times(np.pad(rotation, ((0, self.n_pending), (0, 0)))))
-        users = self._through_ratings(items, "item_id", "user_id", rotation.shape[1])
-        return tuple(side.withColumnRenamed("vector", "factors") for side in (users, items))
+        vectors, rank = self._times(self._over_columns(rotation)), rotation.shape[1]
 
-    def _stored(self, table: DataFrame) -> DataFrame:
-        return checkpoint(table.repartition(self.n_tasks, "item_id"))
+        def project(rows, delivered):
+            factors = products.user_factors(rows.to_batches(), *products.sorted_vectors(delivered, rank))
+            return pa.Table.from_batches(factors)
 
-    def _through_ratings(self, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
-        joined = skew.join_lookup(self.cells, vectors, source, row_bytes=32 + 8 * width)
-        return joined.groupBy(target).agg(weighted_vector_sum("centered", "vector", width).alias("vector"))
+        def unpack(batches):
+            for batch in batches:
+                factors = matrix_to_lists(binary_to_matrix(batch["vector"], rank))
+                yield pa.record_batch({"item_id": batch["item_id"], "factors": factors})
+
+        users = self._meet_ratings(vectors).applyInArrow(project, _USER_FACTORS)
+        return checkpoint(users), checkpoint(vectors.mapInArrow(unpack, "item_id bigint, factors array<double>"))
+
+    def _cache(self, table: DataFrame) -> int:
+        """Keep a table, with its partitioning, until the fit ends. Returns its number of rows."""
+        self.cleanup.callback(table.unpersist)
+        return table.persist().count()
+
+    def _by_item(self, table: DataFrame) -> DataFrame:
+        # A checkpoint alone would forget the partitioning, and a cache alone would let the lineage grow.
+        arranged = checkpoint(table).repartition(self.n_tasks, "item_id").sortWithinPartitions("item_id")
+        self._cache(arranged)
+        return arranged
+
+    def _over_columns(self, rotation: np.ndarray) -> np.ndarray:
+        return np.pad(rotation, ((0, self.n_pending), (0, 0)))
+
+    def _meet_ratings(self, vectors: DataFrame):
+        routed = vectors.hint("merge").join(self.routes, "item_id")
+        delivered = routed.select(F.explode("blocks").alias("block"), "item_id", "vector")
+        return self.rows.groupBy("block").cogroup(delivered.groupBy("block"))
+
+    def _side_by_side(self) -> DataFrame:
+        """Each item's entries of K followed by those of W, as one ``vector``."""
+        names = [f"part{number}" for number in range(len(self.tables))]
+        parts = (table.withColumnRenamed("vector", name) for table, name in zip(self.tables, names))
+        joined = reduce(lambda left, right: left.join(right.hint("merge"), "item_id"), parts)
+        return joined.select("item_id", F.concat(*names).alias("vector"))
 
     def _inner_products(self, combination: np.ndarray) -> np.ndarray:
-        """K'C stacked on C'C, where C is the table's vectors times the combination."""
+        """K'C stacked on C'C, where C is all vectors times the combination."""
         known = self.n_columns
 
         def multiply(batches):
-            products = np.zeros(combination.shape)
+            sums = np.zeros(combination.shape)
             for batch in batches:
-                vectors = to_matrix(batch["vector"], len(combination))
+                vectors = binary_to_matrix(batch["vector"], len(combination))
                 combined = vectors @ combination
-                products += np.hstack([vectors[:, :known], combined]).T @ combined
-            return products
+                sums += np.vstack([vectors[:, :known].T @ combined, combined.T @ combined])
+            return sums
 
-        return sum_over_partitions(self.table, self.n_tasks, combination.size, multiply).reshape(combination.shape)
+        sums = sum_over_partitions(self._side_by_side(), self.n_tasks, combination.size, multiply)
+        return sums.reshape(combination.shape)
 
     def _times(self, matrix: np.ndarray) -> DataFrame:
         def multiply(batches):
             for batch in batches:
-                vectors = matrix_to_lists(to_matrix(batch["vector"], len(matrix)) @ matrix)
-                yield pa.record_batch({"item_id": batch["item_id"], "vector": vectors})
+                yield products.by_item(batch["item_id"], binary_to_matrix(batch["vector"], len(matrix)) @ matrix)
 
-        return self.table.mapInArrow(multiply, "item_id bigint, vector array<double>")
+        return self._by_item(self._side_by_side().mapInArrow(multiply, _VECTORS))

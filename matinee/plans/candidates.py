@@ -19,7 +19,7 @@ def svd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged lists without the items their users have rated."""
-    return candidates.exclude_seen(_logged(spark, data_dir).distinct(), read_table(spark, data_dir, "ratings"))
+    return candidates.exclude_seen(_logged(spark, data_dir), read_table(spark, data_dir, "ratings")).distinct()
 
 
 def minmax_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

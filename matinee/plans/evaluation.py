@@ -24,15 +24,13 @@ def mark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Precision, recall, DCG, NDCG and average precision for every ranker and user."""
     logged, later = _logged_and_later(spark, data_dir)
-    rankers = skew.distinct_values(logged, "ranker")
-    return ranking_metrics.user_metrics(displayed_lists(logged, k), later, k, "ranker", rankers)
+    return ranking_metrics.user_metrics(displayed_lists(logged, k), later, k, "ranker", logged)
 
 
 def evaluate_ranking(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
     """Every ranker's mean precision, recall, NDCG and average precision at several lengths."""
     logged, later = _logged_and_later(spark, data_dir)
-    rankers = skew.distinct_values(logged, "ranker")
-    return ranking_metrics.evaluate_lists(displayed_lists(logged, max(ks)), later, ks, "ranker", rankers)
+    return ranking_metrics.evaluate_lists(displayed_lists(logged, max(ks)), later, ks, "ranker", logged)
 
 
 def ranking_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:

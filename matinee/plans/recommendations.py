@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.config import RecommenderConfig
 from matinee.functions.scores import comparable
 from matinee.jobs import serving, training
-from matinee.operators import popularity, recommend, svd
+from matinee.operators import explain, popularity, recommend, svd
 from matinee.operators.audience import Requests, Users
 from matinee.operators.ratings import newcomer_events
 from matinee.plans import deployed
@@ -48,7 +49,7 @@ def train_evaluate_from_files(spark: SparkSession, data_dir: str, dataset: str =
     return small_table(spark, [(k, n_ratings, n_items, *report)], schema)
 
 
-def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_recommendations(spark: SparkSession, data_dir: str, users: serving.Chosen = None) -> DataFrame:
     """The serving job with the stored factors: titled top-ten lists beside recent films."""
     return serving.serve_stored_factors(
         read_table(spark, data_dir, "ratings"),
@@ -56,9 +57,23 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         deployed.stop_words(spark, data_dir),
         deployed.factors(spark, data_dir),
         new_folder(spark, "serving"),
+        users=users,
     )
 
 
+def serve_chosen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists on demand, for just the users who have sent a request. Unknown ones are served as cold."""
+    return serve_recommendations(spark, data_dir, users=read_table(spark, data_dir, "rec_requests"))
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served entry with the three parts of its score, and the watched film that it most resembles."""
+    train, _ = training.split_log(read_table(spark, data_dir, "ratings"), RecommenderConfig())
+    movies, stop_words = read_table(spark, data_dir, "movies"), deployed.stop_words(spark, data_dir)
+    model = recommend.hybrid_with_factors(deployed.factors(spark, data_dir), train, movies, stop_words)
+    return explain.explain_lists(model, Users(train))
+
+
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the hybrid on the whole log, save it, and serve every user from the saved copy."""
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
@@ -104,10 +119,10 @@ def recommend_svd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_svd_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten items for every modelled user, at least nine of them from the exact top ten."""
+    """Ten items for every modelled user, over nine in ten of them from the exact top ten."""
     factors = deployed.factors(spark, data_dir)
     users = Users.among(factors.users, read_table(spark, data_dir, "ratings"))
-    return recommend.recommend_factors(factors, users, recall=0.9).withColumn("score", comparable("score"))
+    return recommend.recommend_factors_approx(factors, users).withColumn("score", comparable("score"))
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:

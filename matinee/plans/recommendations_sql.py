@@ -39,8 +39,8 @@ CASE WHEN max(score) OVER w - min(score) OVER w < 1e-8 THEN 0
 """
 
 
-def ranked_lists(audience: str, model: str, log: str = "ratings", content_pct: int = 35) -> str:
-    """``list_id, rank, item_id, score, pop_rank, cold`` under one of the four models."""
+def ranked_lists(audience: str, model: str, log: str = "ratings", content_pct: int = 35, more: str = "") -> str:
+    """``list_id, rank, item_id, score, pop_rank, cold`` and ``more`` columns under one of the four models."""
     return f"""
 WITH {audience},
 vectors AS ({TFIDF_VECTORS}),
@@ -74,25 +74,28 @@ svd AS (
 popular AS (SELECT list_id, item_id, NULL::DOUBLE AS score, pop_rank FROM lists, popularity),
 hybrid AS (
     SELECT list_id, item_id, sum(part) AS score,
-           if(sum(part) IS NULL, min(padding), NULL) AS pop_rank
+           if(sum(part) IS NULL, min(padding), NULL) AS pop_rank,
+           sum(part * (side = 'content')::INT) AS content_part,
+           sum(part * (side = 'factor')::INT) AS factor_part,
+           sum(part * (side = 'prior')::INT) AS prior_part
     FROM (
-        SELECT list_id, item_id, {content_pct} / 100 * {_SCALED} AS part, NULL AS padding
+        SELECT list_id, item_id, {content_pct} / 100 * {_SCALED} AS part, NULL AS padding, 'content' AS side
         FROM content WINDOW w AS (PARTITION BY list_id)
         UNION ALL SELECT * FROM (
-            SELECT list_id, item_id, (1 - {content_pct} / 100) * {_SCALED}, NULL
+            SELECT list_id, item_id, (1 - {content_pct} / 100) * {_SCALED}, NULL, 'factor'
             FROM svd JOIN flagged USING (list_id) WHERE NOT cold WINDOW w AS (PARTITION BY list_id)
         )
-        UNION ALL SELECT list_id, item_id, 0.1::DOUBLE / pop_rank, NULL
+        UNION ALL SELECT list_id, item_id, 0.1::DOUBLE / pop_rank, NULL, 'prior'
         FROM popular JOIN flagged USING (list_id) JOIN movies USING (item_id)
         WHERE cold AND pop_rank <= 5000
-        UNION ALL SELECT * FROM popular
+        UNION ALL SELECT *, 'padding' FROM popular
     ) GROUP BY list_id, item_id
 )
 SELECT list_id,
        (row_number() OVER (
            PARTITION BY list_id ORDER BY round(score, 9) DESC NULLS LAST, pop_rank, item_id
        ))::INT AS rank,
-       item_id, score, pop_rank, cold
+       item_id, score, pop_rank, cold, {more}
 FROM {model} ANTI JOIN seen USING (list_id, item_id) JOIN flagged USING (list_id)
 QUALIFY rank <= k
 """
@@ -119,15 +122,45 @@ WITH user_factors AS (SELECT 0 AS user_id, []::FLOAT[] AS factors LIMIT 0)
 {_BY_USER}, score FROM ({ranked_lists(users_of(_NEWCOMERS, _NEWCOMERS), "hybrid")})
 """
 
-SERVE_RECOMMENDATIONS = f"""
+
+def _served(users: str) -> str:
+    return f"""
 WITH train AS {TRAIN_ROWS}
 SELECT user_id, section, rank, item_id, title FROM (
     {_BY_USER}, 'recommended' AS section
-    FROM ({ranked_lists(users_of("train", "train"), "hybrid", "train")})
+    FROM ({ranked_lists(users_of(users, "train"), "hybrid", "train")})
     UNION ALL SELECT user_id, rank, item_id, 'recent' FROM ({recent_items_of("train")})
+    WHERE user_id IN (SELECT user_id FROM {users})
 ) JOIN movies USING (item_id)
 """
 
+
+SERVE_RECOMMENDATIONS = _served("train")
+
+SERVE_CHOSEN_USERS = _served("rec_requests")
+
+_PARTS = "content_part, factor_part, prior_part"
+
+EXPLAIN_RECOMMENDATIONS = f"""
+WITH train AS {TRAIN_ROWS},
+served AS MATERIALIZED (
+    {_BY_USER}, {_PARTS} FROM ({ranked_lists(users_of("train", "train"), "hybrid", "train", more=_PARTS)})
+),
+weights AS MATERIALIZED ({TFIDF_VECTORS}),
+reasons AS (
+    SELECT user_id, offered.item_id, watched.item_id AS because_item_id,
+           sum(offered.weight * watched.weight) AS similarity
+    FROM (FROM served JOIN weights USING (item_id)) offered
+    JOIN (SELECT DISTINCT user_id, item_id, term, weight FROM train JOIN weights USING (item_id)) watched
+        USING (user_id, term)
+    GROUP BY user_id, offered.item_id, watched.item_id
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, offered.item_id ORDER BY round(similarity, 9) DESC, because_item_id
+    ) = 1
+)
+FROM served LEFT JOIN reasons USING (user_id, item_id)
+"""
+
 FOLD_IN_USERS = """
 SELECT user_id, component::INT AS component, round(sum((rating - 3.4) * entry), 9) AS factor,
        count(*) AS n_items

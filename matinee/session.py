@@ -1,32 +1,41 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf, SparkContext
+import os
+
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These take effect only when the application starts.
+START_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The iterative fits submit many short jobs; these two cut the cost of planning each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
     # De-duplicating a stream keeps every id, so its state must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The iterative fits submit many short jobs; these three cut the cost of planning each.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "matinee", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or get the session. ``settings`` win over ``spark-submit``'s, and those over ours."""
-    settings = settings or {}
-    # Submitted settings live in the JVM, and a SparkConf sees them only once that is connected.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
-    submitted = SparkConf()
-    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
+    """Start or get the session. ``settings`` win over ``spark-submit``'s, and those over ours.
+
+    What ``spark-submit`` was given cannot be read before the start, so under it ``START_DEFAULTS`` are
+    left to whoever submits.
+    """
+    under_submit, options = "PYSPARK_GATEWAY_PORT" in os.environ, os.environ.get("PYSPARK_SUBMIT_ARGS", "")
+    at_start = {key: value for key, value in START_DEFAULTS.items() if not under_submit and key not in options}
+    spark = SparkSession.builder.appName(name).config(map=at_start | (settings or {})).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | (settings or {})
+    for key in SESSION_DEFAULTS.keys() - given.keys():
+        spark.conf.set(key, SESSION_DEFAULTS[key])
+    return spark

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.sources import files
 
@@ -36,12 +37,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, *aggregates: Column | str) -> tuple:
+    """A :func:`checkpoint` of the rows, followed by aggregates of them that are taken in the same job."""
+    observation = Observation()
+    columns = (F.expr(value) if isinstance(value, str) else value for value in aggregates)
+    stored = checkpoint(rows.observe(observation, *(value.alias(f"m{i}") for i, value in enumerate(columns))))
+    values = observation.get
+    return stored, *(values[f"m{i}"] for i in range(len(aggregates)))
+
+
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for large tables that are scanned many times.
 
-    Later scans then read only the columns they need. The table goes when the application ends.
+    Later scans then read only the columns they need, and only the values of ``partition_by`` that they
+    ask for; those columns come last. The table goes when the application ends.
     """
     spark = rows.sparkSession
     table = files.join(files.make_temporary_folder(spark, shared_folder(spark)), "rows")
-    rows.write.parquet(table)
+    rows.write.partitionBy(*partition_by).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -33,16 +33,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     """The smallest folder of input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables():
     """A folder of input tables with enough rows to measure a model's quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,11 +73,13 @@ def table(spark):
 def set_limits(spark):
     """Lowers the size limits for one test, so that small rows take the large-data plans."""
 
-    def lower(group_rows: int = 3, broadcast_bytes: int = 100):
+    def lower(group_rows: int = 3, broadcast_bytes: int = 100, local_bytes: int = 2**28):
+        spark.conf.set(limits.MAX_LOCAL_BYTES, local_bytes)
         spark.conf.set(limits.MAX_GROUP_ROWS, group_rows)
         spark.conf.set(limits.MAX_BROADCAST_BYTES, broadcast_bytes)
 
     yield lower
+    spark.conf.unset(limits.MAX_LOCAL_BYTES)
     spark.conf.unset(limits.MAX_GROUP_ROWS)
     spark.conf.unset(limits.MAX_BROADCAST_BYTES)
 

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.kernels.blocks import ItemBlock
+from matinee.kernels.pages import PAGE_ITEMS
 from matinee.kernels.ranking import rank_batch
-from matinee.kernels.rules import BlendRule, FactorRule, TextRule
+from matinee.kernels.rules import BlendRule, FactorRule, ProbeRule, TextRule
 from tests import brute_force
 
 IDS = st.integers(-2, 14)
@@ -96,3 +97,22 @@ def test_pruning_is_exact_or_keeps_its_promised_recall(length_spread):
         assert found[number, 0] == close_to(exact) and found[number, 1] == close_to(leading)
         assert len(approximate) == len(exact) and approximate[:9] == close_to(exact[:9])
         assert approximate == close_to(brute_force.top({item: ratings[item] for item, _ in approximate}, seen, 10))
+
+
+@pytest.mark.parametrize("length_spread", [0.0, 1.0])
+def test_probing_scores_few_items_whatever_their_lengths(length_spread):
+    random = np.random.default_rng(2)
+    directions, lengths = random.normal(size=(6000, 8)), random.lognormal(0, length_spread, (6000, 1))
+    factors = directions / np.linalg.norm(directions, axis=1, keepdims=True) * lengths
+    block = block_of({-1: {"text only": 1.0}}, dict(enumerate(factors.tolist())), [], rank=8)
+    tastes, rule = random.normal(size=(100, 8)), ProbeRule(3.0, random.normal(size=(200, 8)))
+    lists = [(taste.tolist(), [0], [-1, *np.argsort(factors @ -taste)[:9:3].tolist()], 10) for taste in tastes]
+    odd = [(lists[0][0], [0], list(range(5996)), 10), ([0.0] * 8, [0], [0], 10), (None, [], [], 3)]
+    odd += [(lists[0][0], [], [], 0)]
+    found = ranked(block, lists + odd, [FactorRule(3.0), rule])
+    for number, (taste, _, seen, _) in enumerate(lists):
+        true_scores = {item: factors[item] @ taste + 3 for item, _ in found[number, 1]}
+        assert len(true_scores) == 10 and found[number, 1] == close_to(brute_force.top(true_scores, seen, 10))
+    assert sum(len(dict(found[number, 0]).keys() & dict(found[number, 1])) for number in range(100)) >= 950
+    assert all(found[number, 1] == close_to(found[number, 0]) for number in range(100, 104))
+    assert block.pages.probes_needed(rule.sample, 20, rule.recall) * PAGE_ITEMS < 0.2 * len(factors)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from matinee.config import RecommenderConfig
-from matinee.kernels.rules import FactorRule
-from matinee.operators import candidates, content, neighbors, recommend
+from matinee.functions.scores import dot
+from matinee.kernels.rules import BlendRule, FactorRule, TextRule
+from matinee.operators import candidates, content, explain, neighbors, recommend, scoring
 from matinee.operators.audience import Requests, Users
 from matinee.operators.popularity import recommend_popular
 from matinee.sources import models
@@ -191,3 +192,38 @@ def test_all_users_of_an_odd_log(odd_model, expected_list, table, any_blocks):
     for user in {row[0] for row in log} - {None}:
         history = [row[1] for row in log if row[0] == user]
         assert lists[user] == expected_list(user, 10, history, history), user
+
+
+@pytest.mark.parametrize("depth", [1, 4])
+def test_tiles_give_the_same_lists_and_few_are_scored_twice(odd_model, table, set_limits, monkeypatch, depth):
+    users = Users(table(samples.rating_log(n_rows=200, n_users=40, seed=4), RATINGS), k=2)
+    rules = [BlendRule(), BlendRule(1.0, 0.0), BlendRule(0.1, 0.9, 0.5), TextRule()]
+    expected, settled, settle = rows(odd_model.scorer().entries(users, rules)), [], scoring._settle
+    monkeypatch.setattr(scoring, "BLEND_DEPTH", depth)
+    monkeypatch.setattr(scoring, "_settle", lambda *arguments: settled.append(settle(*arguments)) or settled[0])
+    set_limits(group_rows=100, broadcast_bytes=6000)
+    assert rows(odd_model.scorer().entries(users, rules)) == close_to(expected, 1e-12)
+    (open_per_list,) = settled[0].selectExpr("avg(size(open))").first()
+    assert open_per_list > 0.2 if depth == 1 else open_per_list < 0.1
+
+
+def test_explanations_split_each_score_and_name_the_closest_film(odd_model, table, any_blocks):
+    log = samples.rating_log(n_rows=150, n_users=30, seed=5) + [(5, 101, 1.0, 1)]
+    users = Users(table(log, RATINGS), k=60)
+    vectors = {item: dict(vector) for item, vector in odd_model.content.vectors.collect()}
+    served = rows(recommend.recommend_hybrid(odd_model, users), "user_id", "rank", "item_id", "score")
+    for (*entry, score), found in zip(served, rows(explain.explain_lists(odd_model, users)), strict=True):
+        watched = {item for user, item, *_ in log if user == entry[0] and item in vectors}
+        cosines = {item: brute_force.cosine(vectors[item], vectors.get(entry[2], {})) for item in watched}
+        closest = brute_force.top({item: cosine for item, cosine in cosines.items() if cosine > 0}, [], 1)
+        assert list(found[:3]) == entry and [found[6:]] == (close_to(closest) or [(None, None)])
+        assert found[3:6] == (None,) * 3 if score is None else sum(found[3:6]) == pytest.approx(score, abs=1e-12)
+
+
+def test_a_long_dot_product_stays_out_of_whole_stage_code_generation(spark, capsys):
+    vectors = spark.range(3).selectExpr("array_repeat(double(id), 50) AS v").repartition(2)
+    products = vectors.select(dot("v", "v", 50).alias("product"))
+    assert rows(products) == [(0.0,), (50.0,), (200.0,)]
+    products.explain()
+    plan = capsys.readouterr().out
+    assert "*(" in plan and not any("*(" in line for line in plan.splitlines() if "AS product" in line)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.operators import reduction, skew
 from tests.compare import rows
 
@@ -77,3 +78,14 @@ def test_arrays_from_many_partitions_are_summed_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduction, "MAX_FAN_IN", 4)
     total = reduction.sum_over_partitions(spark.range(0, 20, numPartitions=33), 33, 2, count_and_sum)
     assert total.tolist() == [20, 190]
+
+
+def test_hot_pairs_are_found_among_the_rows_of_hot_users(table, set_limits):
+    set_limits(group_rows=10)
+    assert skew.find_hot_within(table(ROWS, SCHEMA), ["key", "value"], "key").n_rows == 41
+    assert not skew.find_hot_within(table(ROWS[-3:], SCHEMA), ["key", "value"], "key")
+
+
+def test_task_counts_follow_the_work_and_not_just_the_cores(spark):
+    assert limits.task_count(spark, 0, 100) == spark.sparkContext.defaultParallelism
+    assert limits.task_count(spark, 10**6, 100) == 10_000

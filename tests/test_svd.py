@@ -4,10 +4,14 @@ import numpy as np
 import pytest
 
 from matinee.jobs.training import extend_factors
+from matinee.operators import svd
+from matinee.operators.audience import Users
 from matinee.operators.factors import FactorModel
+from matinee.operators.recommend import recommend_factors
 from matinee.operators.svd import fit_svd
 from matinee.plans import recommendations
 from matinee.sources.models import open_model
+from matinee.sources.tables import read_table
 from tests import brute_force, samples
 from tests.compare import connect, rows
 from tests.samples import RATINGS
@@ -38,6 +42,26 @@ def test_a_rating_far_off_the_scale_does_not_drown_the_other_components(table, e
     np.testing.assert_allclose(fitted.singular_values, exact[:5], rtol=0.002)
 
 
+def test_both_routes_give_the_same_lists_at_the_default_tolerance(spark, small_tables, set_limits):
+    log = read_table(spark, small_tables, "ratings")
+    from_matrices = fit_svd(log).model
+    set_limits(group_rows=1000, broadcast_bytes=2**26, local_bytes=2**24)
+    lists = [rows(recommend_factors(model, Users(log)).drop("score")) for model in (from_matrices, fit_svd(log).model)]
+    assert len(lists[0]) > 10_000 and lists[0] == lists[1]
+
+
+def test_a_full_basis_is_cut_back_and_still_converges(table, either_plan, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_BLOCKS", 2)
+    log = samples.rating_log(n_rows=2000, n_users=80, n_items=120)
+    exact = np.linalg.svd(brute_force.rating_matrix(log)[2], compute_uv=False)
+    np.testing.assert_allclose(fit_svd(table(log, RATINGS), n_components=2).singular_values, exact[:2], rtol=0.002)
+
+
+def test_an_unconverged_model_is_never_returned(table):
+    with pytest.raises(RuntimeError, match="did not converge in 2 passes"):
+        fit_svd(table(samples.rating_log(n_rows=2000, n_users=80, n_items=120), RATINGS), 4, max_passes=2)
+
+
 def test_fifty_singular_values_of_the_log(spark, small_tables):
     users, items, matrix, _ = brute_force.rating_matrix(connect(small_tables).sql("FROM ratings").fetchall())
     components, values, n_users, n_items = zip(*rows(recommendations.fit_svd(spark, small_tables)))
