@@ -54,9 +54,10 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
         ratings, items = (_checked_table(spark, arguments.data, name) for name in ("ratings", "movies"))
     else:
         ratings, items, _ = read_dataset(spark, arguments.data)
-    lists = serving.serve_saved_model(ratings, items, arguments.model, arguments.output)
-    if arguments.show_user is not None:
-        lists.where(lists.user_id == arguments.show_user).orderBy("section", "rank").show(1000, truncate=False)
+    users = spark.read.parquet(arguments.users) if arguments.users else arguments.user
+    lists = serving.serve_saved_model(ratings, items, arguments.model, arguments.output, users)
+    if arguments.user:
+        lists.orderBy("user_id", "section", "rank").show(1000, truncate=False)
 
 
 def _experiment_config(path: str | None) -> ExperimentConfig:
@@ -70,14 +71,15 @@ def _experiment_config(path: str | None) -> ExperimentConfig:
 
 def _experiment(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sessions, config = spark.read.parquet(arguments.sessions), _experiment_config(arguments.config)
-    run = experiment.run_experiment(sessions, arguments.method, arguments.output, config)
+    run = experiment.run_experiment(sessions, arguments.method, arguments.output or config.out_dir, config)
     print(json.dumps({"folder": run.folder, **run.metrics}, indent=2))
 
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sessions, config = spark.read.parquet(arguments.sessions), _experiment_config(arguments.config)
     shifts = shift.shift_grid(arguments.shift_types, arguments.severities)
-    results = sweep.run_sweep(sessions, arguments.output, config, arguments.methods, shifts, arguments.network)
+    output = arguments.output or files.join(config.out_dir, "sweep")
+    results = sweep.run_sweep(sessions, output, config, arguments.methods, shifts, arguments.network)
     results.orderBy(*sweep.RUN_KEY).show(1000)
 
 
@@ -92,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     train = command("train", _train, "fit, save and evaluate the hybrid recommender")
-    serve = command("serve", _serve, "write titled lists for all users from a saved model")
+    serve = command("serve", _serve, "write titled lists for all or for chosen users from a saved model")
     for options in (train, serve):
         options.add_argument("--data", required=True, help="folder of Parquet tables or of raw files")
         options.add_argument("--model", required=True, help="folder of model versions")
@@ -102,13 +104,15 @@ def build_parser() -> argparse.ArgumentParser:
         flag = "--" + field.name.replace("_", "-")
         train.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
     serve.add_argument("--output", required=True, help="folder for the table of lists")
-    serve.add_argument("--show-user", type=int, help="also print this user's lists")
+    chosen = serve.add_mutually_exclusive_group()
+    chosen.add_argument("--user", type=int, nargs="+", help="serve only these ids, and print their lists")
+    chosen.add_argument("--users", help="serve only the user_id values of this Parquet table")
 
     single = command("experiment", _experiment, "train a network under shift and report on it")
     grid = command("sweep", _sweep, "compare all methods over a grid of shifts")
     for options in (single, grid):
         options.add_argument("--sessions", required=True, help="Parquet table of labelled sessions")
-        options.add_argument("--output", required=True, help="folder for the runs")
+        options.add_argument("--output", help="folder for the runs; default: outputs.out_dir of the settings")
         options.add_argument("--config", help="JSON or YAML file of settings")
     single.add_argument("--method", required=True, choices=list(LINEAR_METHODS))
     grid.add_argument("--methods", nargs="+", choices=list(LINEAR_METHODS), default=list(LINEAR_METHODS))

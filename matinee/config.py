@@ -32,12 +32,17 @@ class RecommenderConfig:
 
 @dataclass(frozen=True)
 class ExperimentConfig:
-    """The shift to impose, the classifier to train, and the strength of each robust method."""
+    """The shift to impose, the classifier to train, and the strength of each robust method.
+
+    ``split_ratio`` relates train, validation and test sessions before the shift. A network's shards
+    take ``steps_per_average`` mini-batches each, and ``shards_per_average`` of them are averaged at once.
+    """
 
     seed: int = 42
     features: tuple[str, ...] = SESSION_FEATURES
     shift_type: str = "region_device"
     severity: float = 0.7
+    split_ratio: tuple[int, int, int] = (6, 1, 2)
     hidden_sizes: tuple[int, ...] = (64, 64)
     dropout: float = 0.1
     epochs: int = 15
@@ -45,9 +50,12 @@ class ExperimentConfig:
     learning_rate: float = 1e-3
     weight_decay: float = 1e-4
     patience: int = 3
+    steps_per_average: int = 32
+    shards_per_average: int = 4096
     dro_eta: float = 0.05
     coral_weight: float = 1.0
     weight_clip: float = 10.0
+    out_dir: str = "runs"
 
 
 # Where each setting stands in an experiment file, and how its value is read.
@@ -56,6 +64,7 @@ _EXPERIMENT_KEYS = {
     "data.features": ("features", tuple),
     "data.shift.type": ("shift_type", str),
     "data.shift.severity": ("severity", float),
+    "data.split_ratio": ("split_ratio", tuple),
     "model.hidden_sizes": ("hidden_sizes", tuple),
     "model.dropout": ("dropout", float),
     "train.epochs": ("epochs", int),
@@ -63,10 +72,15 @@ _EXPERIMENT_KEYS = {
     "train.lr": ("learning_rate", float),
     "train.weight_decay": ("weight_decay", float),
     "train.early_stop_patience": ("patience", int),
+    "train.steps_per_average": ("steps_per_average", int),
+    "train.shards_per_average": ("shards_per_average", int),
     "robust.groupdro.eta": ("dro_eta", float),
     "robust.coral.lambda": ("coral_weight", float),
     "robust.iw.clip": ("weight_clip", float),
+    "outputs.out_dir": ("out_dir", str),
 }
+# Together, these three sizes are another way to give the ratio. They never cap the number of rows.
+_SPLIT_SIZES = ("data.n_train", "data.n_val", "data.n_test")
 
 
 def load_experiment_config(path: str) -> tuple[ExperimentConfig, list[str]]:
@@ -81,6 +95,8 @@ def load_experiment_config(path: str) -> tuple[ExperimentConfig, list[str]]:
     else:
         document = json.loads(text)
     values = _flatten(document)
+    if "data.split_ratio" not in values and values.keys() >= set(_SPLIT_SIZES):
+        values["data.split_ratio"] = [values.pop(key) for key in _SPLIT_SIZES]
     settings = {
         field: convert(values[key]) for key, (field, convert) in _EXPERIMENT_KEYS.items() if key in values
     }

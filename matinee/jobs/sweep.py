@@ -43,25 +43,30 @@ def run_sweep(
     shifts: Sequence[Shift] = tuple(shift_grid()),
     use_network: bool = False,
 ) -> DataFrame:
-    """Run what ``output`` does not hold yet, and gather all runs into the table ``results``.
+    """Run what ``output`` does not hold yet, and gather the runs of this grid into the table ``results``.
 
     Each run has its own folder under ``predictions`` and under ``metrics``; the latter is written
     last and marks the run as finished. A failure stops the sweep and keeps the finished runs. A
-    cell that cannot be trained or tested has null metrics.
+    cell that cannot be trained or tested has null metrics; ``coral`` needs two test rows. Runs made
+    from other sessions or settings, or for another shift of the same name, are never reused.
     """
     for method in methods:
         robust.check_method(method)
-    if len({(shift.shift_type, shift.severity_pct) for shift in shifts}) < len(shifts):
+    if len(set(map(_name, shifts))) < len(shifts):
         raise ValueError("every shift needs its own type and whole-percent severity")
     spark = sessions.sparkSession
-    _claim_output(spark, output, {**asdict(config), "use_network": use_network})
+    settings = {**asdict(config), "use_network": use_network, "sessions": _fingerprint(sessions)}
+    del settings["out_dir"]
+    _claim_output(spark, output, settings, shifts)
     pending = {
         method: [shift for shift in shifts if not _is_finished(spark, output, method, shift)] for method in methods
     }
     if any(pending.values()):
         _run(sessions, pending, output, config, use_network)
     results = read_report(spark, output, "metrics", StructType.fromDDL(ddl(_SIZES | _METRICS)))
-    return write_table(results, output, "results")
+    cell = F.concat_ws(" ", "shift_type", "severity_pct")
+    asked = F.col("train_method").isin(*methods) & cell.isin(*map(_name, shifts))
+    return write_table(results.where(asked), output, "results")
 
 
 def _run(
@@ -71,7 +76,7 @@ def _run(
     shifts = [shift for todo in pending.values() for shift in todo]
     trainings = list(dict.fromkeys(shift.as_seen_in_training() for shift in shifts))
     cells = {shift: trainings.index(shift.as_seen_in_training()) for shift in shifts}
-    drawn = store(draw_sessions(sessions, config.features, config.seed))
+    drawn = store(draw_sessions(sessions, config.features, config.seed, config.split_ratio))
     study = measure_study(apply_shifts(drawn, trainings), config.features, len(trainings))
 
     lots = defaultdict(list)
@@ -90,7 +95,7 @@ def _run(
 
 def _train(study: Study, method: str, config: ExperimentConfig, use_network: bool) -> dict[int, Classifier]:
     """A model for each cell that has the rows to train and to test one."""
-    min_test_rows = 2 if method == "coral" and not use_network else 1
+    min_test_rows = 2 if method == "coral" else 1
     usable = [cell for cell, m in study.cells.items() if m.has_both_classes and m.n_test >= min_test_rows]
     if use_network:
         validated = (cell for cell in usable if study.cells[cell].n_val)
@@ -99,13 +104,25 @@ def _train(study: Study, method: str, config: ExperimentConfig, use_network: boo
     return {cell: fit.model for cell, fit in fits.items()}
 
 
-def _claim_output(spark: SparkSession, output: str, settings: Mapping) -> None:
-    """Refuse to add runs to a sweep that was started with other settings."""
+def _name(shift: Shift) -> str:
+    return f"{shift.shift_type} {shift.severity_pct}"
+
+
+def _fingerprint(sessions: DataFrame) -> str:
+    """The number of rows and a sum of their hashes, which their order and partitioning do not change."""
+    columns = [sessions[name] for name in sorted(sessions.columns)]
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+    return "{} rows, checksum {}".format(*sessions.agg(F.count("*"), F.sum(row_hash)).first())
+
+
+def _claim_output(spark: SparkSession, output: str, settings: Mapping, shifts: Sequence[Shift]) -> None:
+    """Record what the runs are made from, and refuse to add to runs that were made from anything else."""
     path = files.join(output, "config.json")
-    if not files.exists(spark, files.join(output, "metrics")):
-        files.write_json(spark, path, settings)
-    elif files.read_json(spark, path) != json.loads(json.dumps(settings)):
-        raise ValueError(f"{output} holds runs with a different configuration")
+    claimed = json.loads(json.dumps({**settings, **{_name(s): [s.predicate, s.severity] for s in shifts}}))
+    earlier = files.read_json(spark, path) if files.exists(spark, files.join(output, "metrics")) else claimed
+    if changed := [key for key in claimed if (key in earlier or key in settings) and earlier.get(key) != claimed[key]]:
+        raise ValueError(f"{output} holds runs with a different configuration: {', '.join(changed)}")
+    files.write_json(spark, path, earlier | claimed)
 
 
 def _is_finished(spark: SparkSession, output: str, method: str, shift: Shift) -> bool:

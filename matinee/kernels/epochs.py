@@ -1,4 +1,4 @@
-"""One shard's part of a training epoch."""
+"""What the shards of a network do between two averages."""
 
 import math
 from collections.abc import Iterator
@@ -11,6 +11,8 @@ import pyarrow as pa
 from matinee.kernels.arrays import to_matrix, to_numpy
 from matinee.kernels.perceptron import adam_step, gradient, log_losses, logits
 
+TRAIN, VALIDATION, UNLABELLED = range(3)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -19,7 +21,6 @@ class Recipe:
     sizes: tuple[int, ...]
     groups: tuple[int, ...]
     batch_size: int
-    steps_per_epoch: float
     learning_rate: float
     weight_decay: float
     dropout: float
@@ -27,74 +28,82 @@ class Recipe:
     max_loss: float
     seed: int
 
+    def pack(self, rows: pa.Table) -> pa.Table:
+        """A shard's rows ``role, y, weight, group_id, x`` as one matrix, in the order of their ``draw``."""
+        rows = rows.sort_by("draw")
+        group = np.searchsorted(self.groups, to_numpy(rows["group_id"]))
+        columns = [*(to_numpy(rows[name]) for name in ("role", "y", "weight")), group]
+        matrix = np.column_stack([*columns, to_matrix(rows["x"], self.sizes[0])])
+        return pa.table({"shard": rows["shard"][:1], "matrix": [matrix.tobytes()], "leg": rows["leg"][:1]})
+
 
-class EpochSums(NamedTuple):
-    """The results of an epoch, in a form that adds up over shards.
+class LegSums(NamedTuple):
+    """The results of a leg, in a form that adds up over shards.
 
     The train and validation losses are those of the weights that the epoch started from; the group
-    losses arose while training. ``state`` is the final optimiser state times the train rows used.
+    losses arose while training. ``steps`` and the optimiser ``state`` are multiplied by ``n_rows``.
     """
 
     train_loss: float
     val_loss: float
+    n_rows: float
+    steps: float
     group_losses: np.ndarray
     state: np.ndarray
 
 
 @dataclass(frozen=True)
-class Epoch:
-    """An epoch that follows ``finished`` others, from the optimiser state ``start``.
+class Leg:
+    """A part of the epoch after ``finished`` others, from the optimiser state ``start`` after ``n_steps``.
 
-    ``emphasis`` multiplies the weights of each group's rows. Without ``trains`` it only measures.
+    Losses are reported for the weights ``measured``. ``emphasis`` multiplies the weights of each group's
+    rows. Without ``trains`` it only measures.
     """
 
     recipe: Recipe
     finished: int
+    measured: np.ndarray
     start: np.ndarray
+    n_steps: float
     emphasis: np.ndarray
     trains: bool
 
     @property
     def size(self) -> int:
         """The length of the array that :meth:`run` returns."""
-        return 2 + len(self.emphasis) + self.start.size
+        return 4 + len(self.emphasis) + self.start.size
 
-    def unpack(self, sums: np.ndarray) -> EpochSums:
+    def unpack(self, sums: np.ndarray) -> LegSums:
         """Name the parts of a sum of results of :meth:`run`."""
-        losses, group_losses, state = np.split(sums, [2, 2 + len(self.emphasis)])
-        return EpochSums(*losses.tolist(), group_losses, state.reshape(self.start.shape))
+        numbers, group_losses, state = np.split(sums, [4, 4 + len(self.emphasis)])
+        return LegSums(*numbers.tolist(), group_losses, state.reshape(self.start.shape))
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """Work through rows ``x, y, is_train, is_val, weight, group_id``; the others are unlabelled."""
-        recipe, state = self.recipe, self.start.copy()
-        random = np.random.default_rng([recipe.seed, self.finished])
-        split_losses, group_losses = np.zeros(2), np.zeros(len(recipe.groups))
-        n_steps, n_rows = self.finished * recipe.steps_per_epoch, 0
+        """Work through packed shards, each on its own, so it does not matter which of them share a task."""
+        sums = np.zeros(self.size)
         for batch in batches:
-            x = to_matrix(batch["x"], recipe.sizes[0])
-            y, is_train, is_val = (to_numpy(batch[name]) for name in ("y", "is_train", "is_val"))
-            losses = np.minimum(log_losses(logits(self.start[0], recipe.sizes, x), y), recipe.max_loss)
-            split_losses += losses[is_train].sum(), losses[is_val].sum()
-            if self.trains and is_train.any():
-                train, unlabelled = batch.filter(is_train), x[~is_train & ~is_val]
-                n_steps = self._train(train, unlabelled, state, group_losses, n_steps, random)
-                n_rows += len(train)
-        return np.concatenate([split_losses, group_losses, n_rows * state.ravel()])
-
-    def _train(self, train: pa.RecordBatch, unlabelled, state, group_losses, n_steps: float, random) -> float:
-        """Update ``state`` and ``group_losses`` from shuffled mini-batches; returns the step count."""
-        recipe = self.recipe
-        x, y = to_matrix(train["x"], recipe.sizes[0]), to_numpy(train["y"])
-        group = np.searchsorted(recipe.groups, to_numpy(train["group_id"]))
-        weights = to_numpy(train["weight"]) * self.emphasis[group]
-        for rows in np.array_split(random.permutation(len(y)), math.ceil(len(y) / recipe.batch_size)):
-            partners = random.choice(len(unlabelled), min(len(rows), len(unlabelled)), replace=False)
-            inputs = np.concatenate([x[rows], unlabelled[partners]], dtype=np.float32)
+            for shard, matrix in zip(batch["shard"].to_pylist(), batch["matrix"]):
+                sums += self._run_shard(shard, np.frombuffer(matrix.as_py()).reshape(-1, 4 + self.recipe.sizes[0]))
+        return sums
+
+    def _run_shard(self, shard: int, matrix: np.ndarray) -> np.ndarray:
+        recipe, state, group_losses = self.recipe, self.start.copy(), np.zeros(len(self.emphasis))
+        (role, y, weight), group, x = matrix[:, :3].T, matrix[:, 3].astype(int), matrix[:, 4:]
+        train, val, unlabelled = (np.flatnonzero(role == kind) for kind in (TRAIN, VALIDATION, UNLABELLED))
+        split_losses = [
+            np.minimum(log_losses(logits(self.measured, recipe.sizes, x[rows]), y[rows]), recipe.max_loss).sum()
+            for rows in (train, val)
+        ]
+        random = np.random.default_rng([recipe.seed, self.finished, shard])
+        n_batches = math.ceil(len(train) / recipe.batch_size) * self.trains
+        for step, rows in enumerate(np.array_split(random.permutation(train), n_batches) if n_batches else (), 1):
+            partners = random.choice(unlabelled, min(max(len(rows), 2), len(unlabelled)), replace=False)
+            inputs, weights = x[np.append(rows, partners)].astype(np.float32), weight[rows] * self.emphasis[group[rows]]
             parameters = state[0].astype(np.float32)
             slope, losses = gradient(
-                parameters, recipe.sizes, inputs, y[rows], weights[rows], recipe.coral_weight, recipe.dropout, random
+                parameters, recipe.sizes, inputs, y[rows], weights, recipe.coral_weight, recipe.dropout, random
             )
-            n_steps += 1
-            adam_step(state, slope + recipe.weight_decay * state[0], n_steps, recipe.learning_rate)
+            adam_step(state, slope + recipe.weight_decay * state[0], self.n_steps + step, recipe.learning_rate)
             np.add.at(group_losses, group[rows], losses)
-        return n_steps
+        progress = [len(train), len(train) * (self.n_steps + n_batches)]
+        return np.concatenate([split_losses, progress, group_losses, len(train) * state.ravel()])

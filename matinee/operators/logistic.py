@@ -5,6 +5,7 @@ current model. With a handful of features, Newton's method is exact after about
 first-order solver takes dozens for each model separately.
 """
 
+from collections import Counter
 from collections.abc import Generator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -89,10 +90,10 @@ def update_group_weights(weights: np.ndarray, losses: np.ndarray, eta: float) ->
     return raised / raised.sum()
 
 
-def collect_groups(per_group: DataFrame, *keys: str) -> list[Row]:
-    """One row per group, in order. Each group adds a weight to the model, so they are bounded."""
-    found = per_group.orderBy(*keys).limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
+def collect_groups(per_group: DataFrame, group: str, n_cells: int) -> list[Row]:
+    """One row per ``cell`` and group, in order. Each group adds a weight to its cell's model, so they are bounded."""
+    found = per_group.orderBy("cell", group).limit(n_cells * MAX_GROUPS + 1).collect()
+    if max(Counter(row.cell for row in found).values(), default=0) > MAX_GROUPS:
         raise ValueError(f"cannot train on more than {MAX_GROUPS} groups")
     return found
 
@@ -206,7 +207,7 @@ def _expand(
         .agg(F.expr("array({}) AS sums".format(", ".join(f"sum({term})" for term in sums))))
     )
     expansions = {}
-    for cell, found in groupby(collect_groups(totals, "cell", "_group"), lambda row: row.cell):
+    for cell, found in groupby(collect_groups(totals, "_group", len(points)), lambda row: row.cell):
         _, groups, group_sums = zip(*found)
         means = np.array(group_sums)[:, 1:] / np.array(group_sums)[:, :1]
         basis = problems[cell].to_centred()

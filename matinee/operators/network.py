@@ -1,9 +1,12 @@
 """Data-parallel training of the multilayer classifier.
 
-One Spark job per mini-batch would be almost all overhead. So an epoch is one job: every shard runs
-Adam over its own rows from the same starting point, and the shards' results are averaged (McDonald
-et al. 2010). The same job measures the losses of the weights it started from, which saves a
-separate pass for the learning curve.
+One Spark job per mini-batch would be almost all overhead. So the rows are hashed into shards of
+``steps_per_average`` mini-batches. In one job, a leg, up to ``shards_per_average`` shards run Adam from
+the same starting point, and their results are averaged (McDonald et al. 2010). An epoch is as many
+legs as it takes to use every shard. It also measures the losses of the weights it started from, which
+saves a separate pass for the learning curve.
+
+The model follows from the rows and the settings alone: cores only decide which shards share a task.
 """
 
 import math
@@ -18,21 +21,17 @@ from matinee import limits
 from matinee.config import ExperimentConfig
 from matinee.functions.classification import MAX_LOSS
 from matinee.kernels.arrays import to_matrix
-from matinee.kernels.epochs import Epoch, Recipe
+from matinee.kernels.epochs import TRAIN, UNLABELLED, VALIDATION, Leg, Recipe
 from matinee.kernels.perceptron import initial_parameters, logits, probabilities
 from matinee.operators import robust
 from matinee.operators.logistic import LinearModel, collect_groups, update_group_weights
 from matinee.operators.reduction import sum_over_partitions
 from matinee.operators.study import Scaler, Study
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import store
 
-MIN_SHARD_ROWS = 5_000
-MAX_SHARD_ROWS = 2_000_000
-# Small shards use smaller batches, so that an epoch still takes about this many steps.
-MIN_STEPS_PER_EPOCH = 64
-MIN_BATCH_SIZE = 16
-# Beyond this many steps between averages the learning rate falls, or shards would drift apart.
-MAX_FULL_RATE_STEPS = 256
+# Test rows are copied to several shards if a shard would otherwise have fewer than this for its covariances.
+MIN_UNLABELLED_ROWS = 64
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,43 +78,47 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
     moments = study.moments
     if not moments.has_both_classes or not moments.n_val or config.epochs < 1:
         raise ValueError("training needs both classes, a validation row and an epoch")
-    n_shards = limits.shard_count(study.rows.sparkSession, moments.n_train, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
-    shards = _shards(study, method, config, n_shards)
+    if method == "coral" and moments.n_test < 2:
+        raise ValueError("covariances need at least two test rows")
+    rows = _weighted_rows(study, method, config)
     groups, group_sizes = (0,), (moments.n_train,)
     if method == "groupdro":
-        groups, group_sizes = zip(*collect_groups(shards.where("is_train").groupBy("group_id").count(), "group_id"))
-    recipe = _recipe(config, len(study.features), groups, moments.n_train / n_shards)
+        counts = rows.where("split_name = 'train'").groupBy("cell", "group_id").count()
+        _, groups, group_sizes = zip(*collect_groups(counts, "group_id", n_cells=1))
+    recipe = _recipe(config, len(study.features), groups)
+    legs, n_shards = _legs(rows, study, method, config, recipe)
 
     parameters = initial_parameters(recipe.sizes, config.seed)
-    state = np.vstack([parameters, np.zeros((2, len(parameters)))])
+    state, n_steps = np.vstack([parameters, np.zeros((2, len(parameters)))]), 0.0
     group_weights = np.full(len(groups), 1 / len(groups))
     losses, best_epoch, best = [], 0, None
     for finished in range(config.epochs + 1):
-        emphasis = group_weights * moments.n_train / group_sizes
-        epoch = Epoch(recipe, finished, state, emphasis, trains=finished < config.epochs)
-        sums = epoch.unpack(sum_over_partitions(shards, n_shards, epoch.size, epoch.run))
+        parameters, emphasis = state[0], group_weights * moments.n_train / group_sizes
+        split_losses, group_losses = np.zeros(2), np.zeros(len(groups))
+        for shards in legs:
+            leg = Leg(recipe, finished, parameters, state, n_steps, emphasis, trains=finished < config.epochs)
+            sums = leg.unpack(sum_over_partitions(shards, math.ceil(n_shards / len(legs)), leg.size, leg.run))
+            split_losses += sums.train_loss / moments.n_train, sums.val_loss / moments.n_val
+            group_losses += sums.group_losses / group_sizes
+            if sums.n_rows:
+                state, n_steps = sums.state / sums.n_rows, sums.steps / sums.n_rows
         if finished:
-            losses.append((sums.train_loss / moments.n_train, sums.val_loss / moments.n_val))
+            losses.append(tuple(split_losses.tolist()))
             if best is None or losses[-1][1] < losses[best_epoch - 1][1]:
-                best_epoch, best = finished, state[0]
+                best_epoch, best = finished, parameters
             elif finished - best_epoch >= config.patience:
                 break
-        state = sums.state / moments.n_train
-        group_weights = update_group_weights(group_weights, sums.group_losses / group_sizes, config.dro_eta)
+        group_weights = update_group_weights(group_weights, group_losses, config.dro_eta)
     model = NetworkModel(moments.scaler, recipe.sizes, tuple(best.tolist()))
     return Training(model, losses, best_epoch, dict(zip(groups, group_weights.tolist())))
 
 
-def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...], shard_rows: float) -> Recipe:
-    """The configuration, with batch size and learning rate adapted to the size of a shard."""
-    batch_size = int(min(config.batch_size, max(MIN_BATCH_SIZE, shard_rows / MIN_STEPS_PER_EPOCH)))
-    steps_per_epoch = shard_rows / batch_size
+def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...]) -> Recipe:
     return Recipe(
         sizes=(n_features, *config.hidden_sizes, 1),
         groups=groups,
-        batch_size=batch_size,
-        steps_per_epoch=steps_per_epoch,
-        learning_rate=config.learning_rate * min(1.0, math.sqrt(MAX_FULL_RATE_STEPS / steps_per_epoch)),
+        batch_size=config.batch_size,
+        learning_rate=config.learning_rate,
         weight_decay=config.weight_decay,
         dropout=config.dropout,
         coral_weight=config.coral_weight,
@@ -124,22 +127,40 @@ def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...],
     )
 
 
-def _shards(study: Study, method: str, config: ExperimentConfig, n_shards: int) -> DataFrame:
-    """The rows that the method needs, dealt out and shuffled by a hash. Test labels stay behind."""
+def _weighted_rows(study: Study, method: str, config: ExperimentConfig) -> DataFrame:
+    """The rows that the method needs, with their ``weight`` and the ``group_id`` that it tells apart."""
     rows = study.rows if method == "coral" else study.split("train", "val")
     rows = rows.where(F.col("cell").isin(*study.cells)).withColumn("weight", F.lit(1.0))
     if method == "iw":
         domain = robust.fit_domain_classifier(study, config)
         rows = robust.with_density_ratio(rows, study, domain, config.weight_clip)
-    return checkpoint(
-        rows.repartition(n_shards, "session_id")
-        .sortWithinPartitions(F.xxhash64("session_id", F.lit(config.seed)))
+    return rows if method == "groupdro" else rows.withColumn("group_id", F.lit(0))
+
+
+def _legs(
+    rows: DataFrame, study: Study, method: str, config: ExperimentConfig, recipe: Recipe
+) -> tuple[list[DataFrame], int]:
+    """A table of packed shards for each leg of an epoch, and the number of shards. Test labels stay behind."""
+    if min(config.batch_size, config.steps_per_average, config.shards_per_average) < 1:
+        raise ValueError("the batch size and the steps and shards per average must be at least 1")
+    moments = study.moments
+    largest_split = max(moments.n_train, moments.n_val, moments.n_test * (method == "coral"))
+    n_shards = math.ceil(largest_split / (config.batch_size * config.steps_per_average))
+    n_legs = math.ceil(n_shards / config.shards_per_average)
+    copies = min(n_shards, math.ceil(MIN_UNLABELLED_ROWS * n_shards / max(1, moments.n_test)))
+    n_tasks = min(n_shards, n_legs * limits.task_count(rows.sparkSession, largest_split / n_legs, ROWS_PER_TASK))
+    dealt = (
+        rows.withColumn("draw", F.xxhash64("session_id", F.lit(config.seed)))
+        .withColumn("copy", F.expr(f"explode(sequence(1, if(split_name = 'test', {copies}, 1)))"))
         .select(
-            _inputs(study.moments.scaler).alias("x"),
-            F.expr("split_name = 'train' AS is_train"),
-            F.expr("split_name = 'val' AS is_val"),
+            F.expr(f"(pmod(draw, {n_shards}) + copy) % {n_shards} AS shard"),
+            F.expr(f"decode(split_name, 'train', {TRAIN}, 'val', {VALIDATION}, {UNLABELLED}) AS role"),
             F.expr("if(split_name = 'test', 0D, double(y)) AS y"),
-            "weight",
-            F.col("group_id") if method == "groupdro" else F.lit(0).alias("group_id"),
+            _inputs(moments.scaler).alias("x"),
+            *("draw", "weight", "group_id"),
         )
+        .selectExpr("*", f"int(shard % {n_legs}) AS leg", f"int(shard % {n_tasks}) AS task")
     )
+    shards = dealt.repartitionById(n_tasks, "task").groupBy("task", "shard")
+    packed = store(shards.applyInArrow(lambda shard: recipe.pack(shard), "shard bigint, matrix binary, leg int"), "leg")
+    return [packed.where(F.col("leg") == leg) for leg in range(n_legs)], n_shards

@@ -1,5 +1,6 @@
 """Splitting labelled sessions so that training and deployment differ in a controlled way."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,11 @@ class Shift:
         """The severity as reports name it."""
         return round(100 * self.severity)
 
+    @property
+    def predicate(self) -> str:
+        """The SQL condition of the target sessions."""
+        return self.target or TARGETS[self.shift_type]
+
     def as_seen_in_training(self) -> "Shift":
         """The simplest shift that gives a model the same training rows and test features."""
         withholds_nothing = self.shift_type in ("none", "concept") or self.severity == 0
@@ -63,12 +69,17 @@ def shift_grid(
 
 
 def draw_sessions(
-    sessions: DataFrame, features: Sequence[str] = SESSION_FEATURES, seed: int = 42
+    sessions: DataFrame, features: Sequence[str] = SESSION_FEATURES, seed: int = 42, ratio: Sequence[int] = (6, 1, 2)
 ) -> DataFrame:
-    """Give each complete, labelled session a ``split_name`` (6:1:2) and a uniform ``draw``.
+    """Give each complete, labelled session a ``split_name`` and a uniform ``draw``.
 
-    Both come from a hash of its id, so a session's fate depends on no other row.
+    Both come from a hash of its id, so a session's fate depends on no other row. ``ratio`` relates
+    train, validation and test sessions; its multiples give the same split.
     """
+    if len(ratio) != 3 or min(ratio) < 0 or not sum(ratio):
+        raise ValueError(f"the split ratio needs three whole numbers from 0 up, not all 0, got {ratio}")
+    train, val, test = (part // math.gcd(*ratio) for part in ratio)
+    lot = f"bigint(conv(substr(_digest, 1, 8), 16, 10)) % {train + val + test}"
     complete = " AND ".join(["y IN (0, 1)", *(f"`{name}` IS NOT NULL" for name in features)])
     return (
         sessions.where(complete)
@@ -76,8 +87,8 @@ def draw_sessions(
         .selectExpr("*", f"md5(concat('{int(seed)}:', session_id)) AS _digest")
         .selectExpr(
             "*",
-            "CASE bigint(conv(substr(_digest, 1, 8), 16, 10)) % 9 WHEN 6 THEN 'val' "
-            "WHEN 7 THEN 'test' WHEN 8 THEN 'test' ELSE 'train' END AS split_name",
+            f"CASE WHEN {lot} < {train} THEN 'train' WHEN {lot} < {train + val} THEN 'val' "
+            "ELSE 'test' END AS split_name",
             "bigint(conv(substr(_digest, 9, 8), 16, 10)) / 4294967296D AS draw",
         )
         .drop("_digest")
@@ -89,7 +100,7 @@ def apply_shifts(drawn: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
 
     ``cell`` is the shift's position in ``shifts``.
     """
-    predicates = [shift.target or TARGETS[shift.shift_type] for shift in shifts]
+    predicates = [shift.predicate for shift in shifts]
     distinct = list(dict.fromkeys(predicates))
     matches = ", ".join(f"coalesce({predicate}, false)" for predicate in distinct)
     settings = ", ".join(
@@ -126,9 +137,10 @@ def shift_split(
     shift: Shift = Shift(),
     features: Sequence[str] = SESSION_FEATURES,
     seed: int = 42,
+    ratio: Sequence[int] = (6, 1, 2),
 ) -> DataFrame:
     """The sessions that remain under one shift, with ``split_name`` and ``env``."""
-    return apply_shifts(draw_sessions(sessions, features, seed), [shift]).drop("cell")
+    return apply_shifts(draw_sessions(sessions, features, seed, ratio), [shift]).drop("cell")
 
 
 def split_sizes(drawn: DataFrame, shifts: Sequence[Shift]) -> DataFrame:

@@ -103,7 +103,7 @@ def only(per_cell: Mapping):
 
 def prepare_study(sessions: DataFrame, config: ExperimentConfig = ExperimentConfig()) -> Study:
     """Split the sessions under the configured shift, store them and measure them."""
-    drawn = draw_sessions(sessions, config.features, config.seed)
+    drawn = draw_sessions(sessions, config.features, config.seed, config.split_ratio)
     rows = apply_shifts(drawn, [Shift(config.shift_type, config.severity)])
     kept = rows.select("cell", "session_id", "split_name", "env", "group_id", "y", *config.features)
     return measure_study(store(kept), config.features, n_cells=1)

@@ -13,8 +13,9 @@ from matinee.cli import main
 from matinee.config import ExperimentConfig, load_experiment_config
 from matinee.jobs.experiment import run_experiment
 from matinee.kernels import perceptron
+from matinee.kernels.epochs import UNLABELLED
 from matinee.operators import network, robust
-from matinee.operators.study import prepare_study
+from matinee.operators.study import measure_study, prepare_study
 from matinee.plans import shift as queries
 from matinee.plans.shift_sql import SHIFTED_SESSIONS
 from matinee.sources.models import open_model
@@ -23,6 +24,8 @@ from tests import brute_force, samples
 from tests.compare import connect, rows
 
 QUICK = ExperimentConfig(hidden_sizes=(8,), epochs=3)
+# Settings under which the made-up sessions make several shards and two legs.
+SHARDED = {"batch_size": 16, "steps_per_average": 6, "shards_per_average": 3}
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +83,9 @@ def test_a_saved_network_scores_every_session(spark, small_tables, direct):
     assert brute_force.auc(direct.y_test, held_out) >= brute_force.auc(direct.y_test, linear) - 0.015
 
 
-def test_several_shards_stop_early_and_keep_the_best_weights(odd_study, monkeypatch):
-    monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
-    training = network.fit_network(odd_study, "erm", ExperimentConfig(learning_rate=0.05, epochs=40, patience=2))
+def test_several_shards_stop_early_and_keep_the_best_weights(odd_study):
+    config = ExperimentConfig(learning_rate=0.05, epochs=40, patience=2, **SHARDED)
+    training = network.fit_network(odd_study, "erm", config)
     assert len(training.losses) == training.best_epoch + 2
     for split, reported in zip(("train", "val"), training.losses[training.best_epoch - 1]):
         y, p = np.array(robust.predict(odd_study.split(split), training.model).select("y", "y_prob").collect()).T
@@ -98,6 +101,62 @@ def test_test_features_matter_but_test_labels_do_not(odd_study, method):
     assert network.fit_network(odd_study, "erm", QUICK).model.parameters != pytest.approx(model.parameters, abs=1e-4)
 
 
+@pytest.mark.parametrize("method", ["coral", "groupdro"])
+def test_the_model_does_not_depend_on_tasks_or_arrow_batches(spark, odd_study, method, monkeypatch):
+    def chances(n_tasks: int, batch_rows: int) -> list:
+        monkeypatch.setattr("matinee.limits.task_count", lambda *_: n_tasks)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        try:
+            study = replace(odd_study, rows=odd_study.rows.repartition(n_tasks))
+            model = network.fit_network(study, method, replace(QUICK, epochs=2, learning_rate=0.02, **SHARDED)).model
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        return [p for _, p in rows(robust.predict(odd_study.split("test"), model), "session_id", "y_prob")]
+
+    assert chances(1, 10_000) == pytest.approx(chances(5, 7), abs=1e-9)
+
+
+def test_a_strong_coral_weight_narrows_the_gap_between_hidden_covariances(odd_study):
+    scaled = (odd_study.split(name).selectExpr(*odd_study.moments.scaler.sql()) for name in ("train", "test"))
+    inputs = [x[np.abs(x).max(axis=1) < 10] for x in (np.array(split.collect()) for split in scaled)]
+
+    def gap(weight: float) -> float:
+        config = replace(QUICK, batch_size=64, learning_rate=0.02, epochs=5, patience=5, coral_weight=weight)
+        model = network.fit_network(odd_study, "coral", config).model
+        matrix, offset = perceptron.layers(np.array(model.parameters), model.sizes)[0]
+        train, test = (np.cov(np.maximum(x @ matrix + offset, 0).T) for x in inputs)
+        return ((train - test) ** 2).sum()
+
+    assert gap(10_000) < gap(0) / 4
+
+
+def test_a_strong_eta_lowers_the_loss_of_the_worst_group(table):
+    random = np.random.default_rng(0)
+    # The label follows the feature in three groups, and opposes it in a fourth.
+    points = [(i, i % 4, x, int((x > 0) != (i % 4 == 0))) for i, x in enumerate(random.normal(size=600).tolist())]
+    balanced = [point for point in points if point[1] < 2]
+    sessions = [(0, "train", *point) for point in points] + [(0, "val", *point) for point in balanced]
+    schema = "cell int, split_name string, session_id bigint, group_id bigint, a double, y int"
+    study = measure_study(table(sessions, schema), ["a"], n_cells=1)
+
+    def worst_loss(eta: float) -> float:
+        config = replace(QUICK, batch_size=50, learning_rate=0.03, epochs=4, patience=4, dro_eta=eta)
+        scored = robust.predict(study.split("train"), network.fit_network(study, "groupdro", config).model)
+        group, y, p = np.array(scored.select("group_id", "y", "y_prob").collect()).T
+        return pd.Series(brute_force.losses(y, p)).groupby(group).mean().max()
+
+    assert worst_loss(1.0) < worst_loss(0) - 0.05
+
+
+def test_every_shard_gets_test_rows_even_if_they_are_scarce(odd_study):
+    scarce = odd_study.split("train", "val").union(odd_study.split("test").orderBy("session_id").limit(2))
+    study, config = measure_study(scarce, odd_study.features, n_cells=1), replace(QUICK, **SHARDED)
+    recipe, weighted = network._recipe(config, 6, (0,)), network._weighted_rows(study, "coral", config)
+    legs, n_shards = network._legs(weighted, study, "coral", config, recipe)
+    roles = [np.frombuffer(shard.matrix).reshape(-1, 10)[:, 0] for leg in legs for shard in leg.collect()]
+    assert n_shards > 3 and [(role == UNLABELLED).sum() for role in roles] == [2] * n_shards
+
+
 @pytest.mark.parametrize("method", list(robust.LINEAR_METHODS))
 def test_experiments_do_as_well_as_their_linear_models(spark, small_tables, direct, method):
     query = getattr(queries, f"shift_experiment_{method}")
@@ -122,12 +181,14 @@ def test_an_unknown_method_is_refused_before_anything_is_written(odd_sessions, t
 
 def test_the_files_of_a_run_agree_with_each_other(spark, odd_sessions, tmp_path):
     odd_sessions.write.parquet(str(tmp_path / "sessions"))
-    (tmp_path / "quick.json").write_text(json.dumps({"train": {"epochs": 2}, "data": {"shift": {"type": "device"}}}))
-    paths = {"--sessions": "sessions", "--output": "runs", "--config": "quick.json"}
+    settings = {"train": {"epochs": 2}, "data": {"shift": {"type": "device"}}}
+    (tmp_path / "quick.json").write_text(json.dumps(settings | {"outputs": {"out_dir": str(tmp_path / "runs")}}))
+    paths = {"--sessions": "sessions", "--config": "quick.json"}
     main(["experiment", "--method", "groupdro", *(f"{flag}={tmp_path / name}" for flag, name in paths.items())])
 
     (run,) = (tmp_path / "runs").glob("*-*_groupdro")
     metrics = json.loads((run / "metrics.json").read_text())
+    assert json.loads((run / "config.json").read_text()).keys() >= SHARDED.keys()
     exported = pd.concat(map(pd.read_csv, run.glob("predictions/part-*")))
     y, p = exported.y_true.to_numpy(), exported.y_prob.to_numpy()
     assert list(exported) == ["y_true", "y_prob", "y_pred", "group", "env"]
@@ -146,6 +207,18 @@ def test_the_example_file_holds_the_defaults():
     assert load_experiment_config(Path(__file__).parents[1] / "configs" / "experiment.json") == (ExperimentConfig(), [])
 
 
+def test_three_sizes_give_the_split_ratio_and_cap_nothing(odd_sessions, odd_study, tmp_path):
+    def study_with(**data):
+        (tmp_path / "sizes.json").write_text(json.dumps({"data": data}))
+        config, unused = load_experiment_config(tmp_path / "sizes.json")
+        assert not unused
+        return prepare_study(odd_sessions, config)
+
+    assert rows(study_with(n_train=30, n_val=5, n_test=10).rows) == rows(odd_study.rows)
+    moments = study_with(split_ratio=[1, 1, 2], shift={"type": "none"}).moments
+    assert [moments.n_train, moments.n_val, moments.n_test] == pytest.approx([210, 210, 420], abs=40)
+
+
 def test_yaml_settings_and_unused_keys(tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "study.yaml").write_text("train:\n  lr: 1e-2\n  typo: 1\n")

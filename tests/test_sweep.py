@@ -1,5 +1,7 @@
 """The sweep over methods and shifts."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -40,6 +42,49 @@ def test_all_runs_equal_separate_fits(spark, tiny_tables, query, shift_types, n_
             assert results[run] == pytest.approx(direct_result(study, method), abs=1e-6), run
 
 
+def test_network_and_policy_shifts_on_hand_made_rows(table):
+    """At full severity, training keeps only source sessions and testing only target ones."""
+    networks, policies = ("fibre", "cable", "dsl", "cellular", "satellite", None), ("steady", "eager", None)
+    sessions = [(i, None, "north", "tv", networks[i % 6], policies[i // 6 % 3], 0, *[1.0] * 6, 1) for i in range(180)]
+    in_test = {i for i, *_ in sessions if int(hashlib.md5(b"42:%d" % i).hexdigest()[:8], 16) % 9 >= 7}
+    for shift_type, is_target in {"network": lambda i: i % 6 in (3, 4), "policy": lambda i: i // 6 % 3 == 1}.items():
+        split = shift.shift_split(table(sessions, samples.SESSIONS), shift.Shift(shift_type, 1.0))
+        assert rows(split.selectExpr("session_id", "env", "split_name = 'test'", "y")) == [
+            (i, "target" if is_target(i) else "source", i in in_test, 1)
+            for i in range(180)
+            if is_target(i) == (i in in_test)
+        ]
+
+
+def test_only_coral_needs_a_second_test_row(table, tmp_path):
+    drawn = shift.draw_sessions(table(samples.sessions(), samples.SESSIONS))
+    one_test_row = drawn.where("split_name = 'test'").orderBy("session_id").limit(1)
+    sessions = drawn.where("split_name != 'test'").union(one_test_row).drop("split_name", "draw")
+    results = run_sweep(sessions, str(tmp_path), methods=["erm", "coral"], shifts=[shift.NO_SHIFT]).where("n_test = 1")
+    assert rows(results.selectExpr("train_method", "accuracy IS NULL")) == [("coral", True), ("erm", False)]
+
+
+def test_a_rerun_never_returns_stale_runs(table, tmp_path):
+    sessions, output = table(samples.sessions(), samples.SESSIONS), str(tmp_path)
+    grid = [shift.Shift("device", 0.5), shift.Shift("region", 0.5)]
+    both = rows(run_sweep(sessions, output, methods=["erm"], shifts=grid))
+    assert rows(run_sweep(sessions.repartition(3), output, methods=["erm"], shifts=grid[1:])) == both[1:]
+    with pytest.raises(ValueError, match="different configuration: sessions"):
+        run_sweep(sessions.where("session_id % 2 = 0"), output, methods=["erm"], shifts=grid)
+    with pytest.raises(ValueError, match="different configuration: device 50"):
+        run_sweep(sessions, output, methods=["erm"], shifts=[shift.Shift("device", 0.5, "device = 'tv'")])
+
+
+def test_the_bound_on_groups_holds_for_each_cell(table, tmp_path, monkeypatch):
+    sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(epochs=1)
+    grid = {"methods": ["groupdro"], "shifts": [shift.Shift("device", 0.5), shift.Shift("region", 0.5)]}
+    monkeypatch.setattr("matinee.operators.logistic.MAX_GROUPS", 3)
+    assert run_sweep(sessions, str(tmp_path / "three"), config, **grid).where("auc > 0.5").count() == 2
+    monkeypatch.setattr("matinee.operators.logistic.MAX_GROUPS", 2)
+    with pytest.raises(ValueError, match="more than 2 groups"):
+        run_sweep(sessions, str(tmp_path / "two"), config, **grid)
+
+
 def test_a_network_cell_equals_the_single_experiment(table, tmp_path):
     sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(hidden_sizes=(8,), epochs=2)
     results = run_sweep(sessions, str(tmp_path), config, ["erm"], [shift.NO_SHIFT, shift.Shift()], use_network=True)

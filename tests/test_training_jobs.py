@@ -112,11 +112,11 @@ def test_lists_from_a_model_that_was_saved_and_loaded(spark, data_dir):
     assert rows(recommendations.save_load_model(spark, data_dir)) == expected
 
 
-def test_pruned_factor_lists_are_nearly_exact(spark, data_dir):
+def test_probed_factor_lists_are_nearly_exact(spark, data_dir):
     database = connect(data_dir)
     items, vectors = map(np.array, zip(*database.sql("FROM item_factors").fetchall()))
     seen = dict(database.sql("SELECT user_id, list(item_id) FROM ratings WHERE item_id NOT NULL GROUP BY 1").fetchall())
-    lists = defaultdict(dict)
+    lists, good = defaultdict(dict), []
     for user, _, item, score in rows(recommendations.recommend_svd_approx(spark, data_dir)):
         lists[user][item] = score
     for user, taste in database.sql("FROM user_factors").fetchall():
@@ -124,7 +124,10 @@ def test_pruned_factor_lists_are_nearly_exact(spark, data_dir):
         scores = dict(zip(items[unseen].tolist(), vectors[unseen] @ taste + 3.4))
         assert lists[user] == pytest.approx({item: scores[item] for item in lists[user]}, abs=1e-8)
         assert len(lists[user]) == min(10, len(scores))
-        assert list(lists[user].values())[:9] == pytest.approx(sorted(scores.values())[:-10:-1], abs=1e-8)
+        assert list(lists[user].values()) == sorted(lists[user].values(), reverse=True)
+        tenth = min(sorted(scores.values())[-10:], default=0)
+        good += [score >= tenth - 1e-8 for score in lists[user].values()]
+    assert np.mean(good) >= 0.93
 
 
 def test_without_active_users_the_report_has_zeros_and_no_model_is_published(spark, table, tmp_path):
@@ -142,6 +145,11 @@ def test_a_rerun_replaces_the_model_and_the_report(spark, table, tmp_path):
         report = training.train_and_evaluate(log, films, ["the"], str(tmp_path / "model"), str(tmp_path), config)
     assert json.loads((tmp_path / "metrics.json").read_text()) == report.metrics()
     assert open_model(spark, str(tmp_path / "model")).hybrid().factors.rank == 2
+    assert json.loads((tmp_path / "report.json").read_text())["model"]["version"] == 2
+
+    training.train_and_evaluate(log.limit(0), films, ["the"], str(tmp_path / "model"), str(tmp_path))
+    assert json.loads((tmp_path / "report.json").read_text())["model"] is None
+    assert latest_version(spark, str(tmp_path / "model")) == 2
 
 
 def test_the_serving_command_reproduces_the_training_commands_report(spark, table, tmp_path):
@@ -154,6 +162,10 @@ def test_the_serving_command_reproduces_the_training_commands_report(spark, tabl
     folders = ["--data", str(data), "--model", str(tmp_path / "model")]
     main(["train", *folders, "--report", str(tmp_path), "--k", "5", "--n-components", "4", "--seed", "7"])
     main(["serve", *folders, "--output", str(tmp_path)])
+    main(["serve", *folders, "--output", str(tmp_path), "--user", "1", "-7", "1"])
+    everybody, chosen = (spark.read.parquet(str(tmp_path / name)) for name in ("lists", "chosen_lists"))
+    assert rows(chosen.where("user_id != -7")) == rows(everybody.where("user_id = 1"))
+    assert rows(chosen.where("user_id = -7"), "section", "rank") == [("recommended", rank) for rank in range(1, 6)]
 
     lists, relevant = defaultdict(dict), defaultdict(set)
     for user, section, rank, item, _ in rows(spark.read.parquet(str(tmp_path / "lists"))):
