@@ -94,9 +94,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
+def mark_complete(spark: SparkSession, folder: str, marker: str = "_COMPLETE") -> None:
     """Record that everything in a folder has been written. An empty file cannot be half-made."""
-    file_system, location = _locate(spark, join(folder, "_COMPLETE"))
+    file_system, location = _locate(spark, join(folder, marker))
     file_system.create(location, True).close()
 
 

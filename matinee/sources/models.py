@@ -140,12 +140,14 @@ def save_factors(model: FactorModel, folder: str) -> SavedModel:
     return _save(model.users.sparkSession, folder, tables, **parameters)
 
 
-def save_hybrid(model: HybridModel, folder: str, config: RecommenderConfig = RecommenderConfig()) -> SavedModel:
-    """Publish a hybrid, and the settings it was trained with, as the folder's newest version."""
+def save_hybrid(
+    model: HybridModel, folder: str, config: RecommenderConfig = RecommenderConfig(), **origin
+) -> SavedModel:
+    """Publish a hybrid as the folder's newest version, with its settings and any notes on its ``origin``."""
     factor_tables, parameters = _factor_parts(model.factors)
     tables = {"popularity": model.popularity, **_content_tables(model.content), **factor_tables}
     spark = model.popularity.sparkSession
-    return _save(spark, folder, tables, **parameters, blend=asdict(model.blend), config=asdict(config))
+    return _save(spark, folder, tables, **parameters, blend=asdict(model.blend), config=asdict(config), origin=origin)
 
 
 def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> SavedModel:

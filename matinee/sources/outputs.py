@@ -61,5 +61,7 @@ def read_predictions(spark: SparkSession, folder: str, runs: Mapping[str, str] =
     """Read all exported runs; the run columns come from the folder names."""
     reader = spark.read.schema(ddl({**PREDICTION_FILE_COLUMNS, **runs})).options(mode="FAILFAST", **_CSV_OPTIONS)
     # An empty field reads as null under any marker; a non-empty marker lets a quoted "" stay text.
-    rows = reader.csv(files.join(folder, "predictions"), nullValue="\0")
+    rows = reader.csv(files.join(folder, "predictions"), nullValue="\0", multiLine=True)
+    # An empty name shares the folder of null, and runs always have a name.
+    rows = rows.fillna("", list(runs))
     return rows.select(*runs, *PREDICTION_FILE_COLUMNS).withColumnRenamed("group", "group_id")

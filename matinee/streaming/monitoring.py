@@ -1,7 +1,7 @@
 """Watching classifier quality as sessions and predictions arrive.
 
 The jobs keep sums, so a late row simply adds to the day or week it belongs to. After each batch they
-rewrite a small, plain Parquet table of metrics from those sums, for dashboards.
+publish a small, plain Parquet table of metrics from those sums, for dashboards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from matinee.operators.network import Classifier
 from matinee.operators.robust import predict
 from matinee.sources import files
 from matinee.sources.merged_table import MergedTable
-from matinee.sources.outputs import write_table
+from matinee.sources.published import publish
 from matinee.sources.tables import ddl
 from matinee.streaming import runner
 
@@ -58,7 +58,7 @@ def score_sessions(sessions: DataFrame, model: Classifier, output: str, every: s
                 F.when(evaluated, log_loss()).alias("loss_sum"),
             )
             table.merge(table.combine(contributions), batch_id)
-        write_table(read_daily_groups(sessions.sparkSession, output), output, "daily_metrics")
+        publish(read_daily_groups(sessions.sparkSession, output), output, "daily_metrics", batch_id)
 
     scored = predict(sessions, model).selectExpr(
         "session_id", "date(started_at) AS utc_date", "group_id", "y AS y_true", "y_prob", "y_pred"
@@ -89,7 +89,7 @@ def track_calibration(predictions: DataFrame, output: str, every: str | None = N
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = _weekly_table(batch.sparkSession, output)
         table.merge(table.combine(batch), batch_id)
-        write_table(read_calibration(predictions.sparkSession, output), output, "weekly_calibration")
+        publish(read_calibration(predictions.sparkSession, output), output, "weekly_calibration", batch_id)
 
     contributions = predictions.where(is_usable()).withColumns(
         {

@@ -13,7 +13,7 @@ from matinee.operators.popularity import rank_by_popularity
 from matinee.operators.ratings import incomplete_ratings, interactions, latest_ratings, recent_items
 from matinee.sources import files
 from matinee.sources.merged_table import MergedTable
-from matinee.sources.outputs import write_table
+from matinee.sources.published import publish
 from matinee.sources.tables import RATING_COLUMNS, ddl
 from matinee.streaming import runner
 
@@ -30,12 +30,12 @@ def _item_table(spark: SparkSession, output: str) -> MergedTable:
 
 
 def track_popularity(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep each item's number and sum of ratings, and rewrite the table ``popularity`` from them."""
+    """Keep each item's number and sum of ratings, and publish the table ``popularity`` from them."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counts = batch.selectExpr("item_id", "bigint(rating IS NOT NULL) AS cnt", "rating AS rating_sum")
         _item_table(batch.sparkSession, output).merge(_sum_by_item(counts), batch_id)
-        write_table(read_popularity(events.sparkSession, output), output, "popularity")
+        publish(read_popularity(events.sparkSession, output), output, "popularity", batch_id)
 
     rated = events.where("item_id IS NOT NULL").select("event_id", "item_id", "rating")
     return runner.start(runner.first_deliveries(rated, "event_id"), merge, output, every)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.sources import files
+from matinee.sources.outputs import write_table
 
 
 def start(
@@ -47,9 +48,9 @@ def reused(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def append_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> None:
-    """Add a batch to an append-only table. A replayed batch takes its own place again."""
-    rows.write.mode("overwrite").parquet(files.join(output, name, f"batch_id={batch_id}"))
+def append_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> DataFrame:
+    """Add a batch to an append-only table, and return it as stored. A replayed batch takes its own place again."""
+    return write_table(rows, files.join(output, name), f"batch_id={batch_id}")
 
 
 def read_appended(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:

@@ -34,8 +34,10 @@ def serve_latest_model(requests: DataFrame, model_folder: str, output: str, ever
         nonlocal version, model, scorer
         saved = models.open_model(spark, model_folder)
         if saved.version != version:
-            model = saved.hybrid()
+            model, retired = saved.hybrid(), scorer
             version, scorer = saved.version, model.scorer()
+            if retired:
+                retired.release()
         answers = answer_requests(scorer, model.blend, batch).withColumn("model_version", F.lit(version))
         runner.append_batch(answers, output, "answers", batch_id)
 
@@ -60,15 +62,24 @@ def refresh_model(
 ) -> StreamingQuery:
     """After each batch of events, refit the hybrid on the log and all events, and publish it.
 
-    A refit reads everything, so ``every`` should be hours rather than seconds.
+    A refit reads everything, so ``every`` should be hours rather than seconds. A batch without a new
+    event publishes nothing, and neither does one that is replayed after its model went out.
     """
     spark = events.sparkSession
 
+    def is_published(batch_id: int) -> bool:
+        if models.latest_version(spark, model_folder) is None:
+            return False
+        return models.open_model(spark, model_folder).manifest.get("origin") == {"stream": output, "batch": batch_id}
+
     def refit(batch: DataFrame, batch_id: int) -> None:
-        runner.append_batch(batch, output, "events", batch_id)
+        stored = runner.append_batch(batch, output, "events", batch_id)
+        if stored.isEmpty() or is_published(batch_id):
+            return
         arrived = runner.read_appended(spark, output, "events", ddl(RATING_COLUMNS))
         ratings = log.select(*RATING_COLUMNS).unionByName(arrived)
-        models.save_hybrid(fit_hybrid(ratings, items, stop_words, config), model_folder, config)
+        model = fit_hybrid(ratings, items, stop_words, config)
+        models.save_hybrid(model, model_folder, config, stream=output, batch=batch_id)
 
     return runner.start(runner.first_deliveries(events, "event_id"), refit, output, every)
 

@@ -11,6 +11,7 @@ from matinee.operators.factors import FactorModel
 from matinee.plans.deployed import CLASSIFIER
 from matinee.sources import models, outputs, scratch
 from matinee.sources.merged_table import MergedTable
+from matinee.sources.published import publish, read_published
 from tests.compare import rows
 
 COUNTS = "key bigint, n bigint"
@@ -107,6 +108,34 @@ def test_rewriting_a_run_replaces_only_its_own_predictions(table, tmp_path):
     assert headers == {"y_true,y_prob,y_pred,group,env"}
 
 
+def test_line_breaks_and_empty_run_names_survive_an_export(table, tmp_path):
+    odd = [("", "erm", 1, 0.5, 2, env) for env in ("a\nb", "a\r\nb", "a\rb")]
+    exported = outputs.write_predictions(table(odd, PREDICTIONS), str(tmp_path))
+    assert rows(exported.drop("y_pred")) == odd
+
+
+def test_a_published_table_stays_readable_through_failures_and_replays(spark, table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path), "counts")
+    for version in range(5):
+        publish(table([(0, version)], COUNTS), str(tmp_path), "counts", version)
+    opened = read_published(spark, str(tmp_path), "counts")
+    with pytest.raises(PySparkException):
+        publish(failing(table([(0, 5)], COUNTS)), str(tmp_path), "counts", 5)
+    publish(failing(table([(0, 4)], COUNTS)), str(tmp_path), "counts", 4)
+    assert rows(read_published(spark, str(tmp_path), "counts")) == [(0, 4)]
+    publish(table([(0, 5)], COUNTS), str(tmp_path), "counts", 5)
+    assert rows(opened) + rows(read_published(spark, str(tmp_path), "counts")) == [(0, 4), (0, 5)]
+    assert len(list((tmp_path / "counts").iterdir())) == 3
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_a_checkpoint_is_measured_while_it_is_written(spark, n_rows):
+    counts = spark.range(5).where(f"id + 0 < {n_rows}").groupBy("id").count().join(spark.range(5).distinct(), "id")
+    stored, *measures = scratch.measured(counts, "count(*)", F.sum("id"))
+    assert measures == ([5, 10] if n_rows else [0, None]) and stored.count() == n_rows
+
+
 def test_working_tables_lie_in_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in scratch.store(spark.range(3)).inputFiles())

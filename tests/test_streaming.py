@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from matinee.config import RecommenderConfig
+from matinee.operators.scoring import Scorer
 from matinee.plans import deployed, streams, streams_sql
+from matinee.sources.published import read_published
 from matinee.sources.tables import stream_table, table_path
 from matinee.streaming import monitoring, ratings, serving
 from tests import samples
@@ -69,7 +71,7 @@ def test_each_session_is_scored_once(spark, tiny_tables, tmp_path):
     output, database = run_with_a_crash(spark, tiny_tables, "qoe_sessions", start, tmp_path, True), connect(tiny_tables)
     expected = database.sql(streams_sql.STREAM_SCORE_SESSIONS).to_arrow_table()
     assert_same_table(monitoring.read_daily_groups(spark, output).toArrow(), expected)
-    assert_same_table(spark.read.parquet(f"{output}/daily_metrics").toArrow(), expected)
+    assert_same_table(read_published(spark, output, "daily_metrics").toArrow(), expected)
     session_ids = database.sql("SELECT DISTINCT session_id FROM qoe_sessions ORDER BY 1").fetchall()
     assert rows(spark.read.parquet(f"{output}/predictions"), "session_id") == session_ids
 
@@ -79,7 +81,7 @@ def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, table, tmp_p
     deliver(table(events, f"event_id bigint, {samples.RATINGS}").toArrow(), tmp_path, "rating_feed")
     query = ratings.track_popularity(stream_table(spark, str(tmp_path), "rating_feed"), str(tmp_path))
     query.awaitTermination()
-    assert rows(spark.read.parquet(str(tmp_path / "popularity"))) == [(3, 2, 3.0, 1)]
+    assert rows(read_published(spark, str(tmp_path), "popularity")) == [(3, 2, 3.0, 1)]
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
 
 
@@ -87,7 +89,7 @@ def test_weekly_calibration(spark, tiny_tables, tmp_path):
     output = run_with_a_crash(spark, tiny_tables, "qoe_predictions", monitoring.track_calibration, tmp_path, False)
     expected = connect(tiny_tables).sql(streams_sql.STREAM_CALIBRATION).to_arrow_table()
     assert_same_table(monitoring.read_calibration(spark, output).toArrow(), expected)
-    assert_same_table(spark.read.parquet(f"{output}/weekly_calibration").toArrow(), expected)
+    assert_same_table(read_published(spark, output, "weekly_calibration").toArrow(), expected)
 
 
 def test_each_request_is_answered_once(spark, tiny_tables, tmp_path):
@@ -101,7 +103,10 @@ def test_each_request_is_answered_once(spark, tiny_tables, tmp_path):
     assert_same_table(serving.read_answers(spark, output).toArrow(), expected)
 
 
-def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path):
+def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path, monkeypatch):
+    """Neither a replayed batch nor one of redelivered events publishes a model in between."""
+    released, release = [], Scorer.release
+    monkeypatch.setattr(Scorer, "release", lambda scorer: released.append(release(scorer)))
     log, films = table(samples.TEN_RATINGS, samples.RATINGS), table(samples.FIVE_FILMS, samples.MOVIES)
     model_folder, output = str(tmp_path / "model"), str(tmp_path / "serving")
 
@@ -114,6 +119,9 @@ def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path
         deliver(table([(request_id, 20, 1, [1], [])], samples.REQUESTS).toArrow(), tmp_path, "rec_requests")
 
     refit_after([(1, 4, 5, 3.0, 20), (2, None, None, None, None)])
+    for commit in ("0", ".0.crc"):
+        (tmp_path / "refit" / "checkpoint" / "commits" / commit).unlink()
+    refit_after([(1, 4, 5, 3.0, 20)])
     ask(1)
     requests = stream_table(spark, str(tmp_path), "rec_requests")
     query = serving.serve_latest_model(requests, model_folder, output, every="1 second")
@@ -126,7 +134,7 @@ def test_a_running_stream_switches_to_each_refitted_model(spark, table, tmp_path
         query.stop()
     answers = serving.read_answers(spark, output, with_version=True)
     assert rows(answers, "request_id", "model_version", "cold") == [(1, 1, True), (2, 2, False)]
-    assert spark.read.parquet(str(tmp_path / "refit" / "events")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "refit" / "events")).count() == 3 and len(released) == 1
 
 
 def test_later_requests_meet_a_model_that_knows_the_users_of_the_feed(spark, tiny_tables):
