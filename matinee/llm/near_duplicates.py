@@ -91,44 +91,50 @@ def _prefix_postings(sets: DataFrame, rule: minhash.Rule) -> DataFrame:
         .withColumns({"rank": F.row_number().over(longest_first), "typical": F.sum(F.log("count")).over(whole)})
         .where(F.col("rank") >= rule.min_collisions)
     )
-    return store(prefixes.select("node", "key", "typical").join(sets.select("node", "first", "size", "tags"), "node"))
+    return store(prefixes.select("node", "key", "typical"))
 
 
-def _choose_anchors(postings: DataFrame, rule: minhash.Rule) -> DataFrame:
-    """Each node that shares a prefix list, with the best ``anchor`` among those that lead its lists."""
+def _leaders_met(postings: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a prefix list, with every ``leader``: the most ``typical`` node of such a list."""
+    lists = postings.groupBy("key").agg(F.max(F.struct("typical", "node")).alias("leader"), F.count("*").alias("n"))
+    led = join_lookup(postings, store(lists.where("n > 1").drop("n")), "key", row_bytes=64)
+    return store(led.select("node", F.col("leader.node").alias("leader"), "leader.typical").distinct())
+
+
+def _choose_anchors(met: DataFrame, nodes: DataFrame, rule: minhash.Rule) -> DataFrame:
+    """Each node's best leader as its ``anchor``, which is ``close`` if it is another with enough collisions."""
 
     @F.arrow_udf("int")
     def collisions(tags: pa.Array, other_tags: pa.Array) -> pa.Array:
         return pa.array(minhash.count_collisions(*(minhash.tag_matrix(t, rule.n_hashes) for t in (tags, other_tags))))
 
-    leaders = postings.groupBy("key").agg(F.max(F.struct("typical", "node", "tags")).alias("leader"), F.count("*").alias("n"))
-    led = join_lookup(postings, store(leaders.where("n > 1").drop("n")), "key", row_bytes=rule.n_hashes + 64)
-    merit = F.struct(
-        (F.col("leader.node") != F.col("node")).alias("other"),
-        (collisions("tags", "leader.tags") >= rule.min_collisions).alias("close"),
-        "leader.typical",
-        "leader.node",
-    )
-    same = (F.any_value(name).alias(name) for name in ("first", "size", "tags"))
-    best = led.withColumn("merit", merit).groupBy("node").agg(F.max("merit").alias("best"), *same)
-    anchor = F.col("best.node").alias("anchor"), F.expr("best.other AND best.close").alias("close")
-    return store(best.select("node", "first.row", "first.n_bytes", "size", "tags", *anchor))
+    leaders = nodes.selectExpr("node AS leader", "tags AS leader_tags")
+    for lookup, key in ((leaders, "leader"), (nodes, "node")):
+        met = join_lookup(met, lookup, key, row_bytes=rule.n_hashes + 96)
+    other = F.col("leader") != F.col("node")
+    close = other & (collisions("tags", "leader_tags") >= rule.min_collisions)
+    merits = met.withColumn("merit", F.struct(other, close.alias("close"), "typical", F.col("leader").alias("anchor")))
+    best = merits.groupBy("node", "row", "n_bytes").agg(F.max("merit").alias("best"))
+    return store(best.select("node", "row", "n_bytes", "best.anchor", "best.close"))
 
 
-def _with_texts(docs: DataFrame, nodes: DataFrame, rule: minhash.Rule) -> DataFrame:
+def _with_texts(nodes: DataFrame, docs: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Add each node's ``text``. Most nodes share a list by chance, so texts are fetched only to confirm a link."""
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    return store(join_lookup(texts, nodes, "row", row_bytes=rule.n_hashes + 96).drop("row").dropDuplicates(["node"]))
+    return join_lookup(texts, store(nodes), "row", row_bytes=row_bytes).drop("row").dropDuplicates(["node"])
 
 
-def _place(nodes: DataFrame, rule: minhash.Rule, block_bytes: int) -> DataFrame:
+def _place(nodes: DataFrame, docs: DataFrame, rule: minhash.Rule, block_bytes: int) -> DataFrame:
     """Each node's ``group`` (its anchor if they are linked, else itself) and its ``block`` of similar nodes."""
 
     @F.arrow_udf("boolean")
     def are_linked(texts: pa.Array, other_texts: pa.Array) -> pa.Array:
         return pa.array(minhash.are_linked(texts, other_texts, rule), pa.bool_())
 
-    anchors = nodes.select(F.col("node").alias("anchor"), F.col("text").alias("anchor_text"))
-    compared = join_large_lookup(nodes.where("close"), anchors, ["anchor"], "inner", hint="merge")
+    involved = nodes.where("close").selectExpr("explode(array(node, anchor)) AS node").distinct()
+    texts = store(_with_texts(nodes.join(involved, "node"), docs, row_bytes=96))
+    anchors = texts.selectExpr("node AS anchor", "text AS anchor_text")
+    compared = join_large_lookup(texts.where("close"), anchors, ["anchor"], "inner", hint="merge")
     columns = ("node", "anchor", "n_bytes")
     judged = store(
         compared.select(*columns, are_linked("text", "anchor_text").alias("linked")).unionByName(
@@ -151,7 +157,7 @@ def _tile(own: Column, other: Column) -> dict[str, Column]:
 
 
 def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> DataFrame:
-    """Each ``node`` with the blocks (``host``) that hold a node of another group with enough collisions.
+    """Each ``node`` with the blocks (``hosts``) that hold a node of another group with enough collisions.
 
     A long list is cut into segments, first of its strays and then of its largest group. Segments of
     strays meet all segments, and those of the largest group need not meet each other.
@@ -183,7 +189,7 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
         for batch in batches:
             yield from minhash.merge_lists(batch["members"], rule)
 
-    return tiles.select("members").mapInArrow(merge, "node bigint, host bigint").distinct()
+    return tiles.select("members").mapInArrow(merge, "node bigint, host bigint").groupBy("node").agg(F.collect_set("host").alias("hosts"))
 
 
 def _confirm(visitors: DataFrame, rule: minhash.Rule) -> DataFrame:
@@ -193,7 +199,7 @@ def _confirm(visitors: DataFrame, rule: minhash.Rule) -> DataFrame:
         links = minhash.link_groups(members.combine_chunks().to_batches()[0], rule)
         return pa.table({name: pa.array([pair[end] for pair in links], pa.int64()) for end, name in enumerate("ab")})
 
-    tiles = visitors.withColumns(_tile(F.col("block"), F.col("host")))
+    tiles = visitors.withColumn("host", F.explode("hosts")).withColumns(_tile(F.col("block"), F.col("host")))
     tiles = tiles.select("low", "high", "side", "group", "size", "tags", "text").groupBy("low", "high")
     return tiles.applyInArrow(link, "a bigint, b bigint")
 
@@ -204,10 +210,11 @@ def _with_winners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = _sketch(docs, rule)
     sets = _distinct_sets(sketches)
     postings = _prefix_postings(sets, rule)
-    nodes = _with_texts(docs, _choose_anchors(postings, rule), rule)
-    placed = store(_place(nodes, rule, similarity.block_bytes))
-    visits = _visits(join_lookup(postings, placed, "node"), rule, similarity.segment_nodes)
-    links = _confirm(join_lookup(nodes, placed, "node").hint("merge").join(visits, "node"), rule)
+    met, node_bytes = _leaders_met(postings), rule.n_hashes + 128
+    nodes = store(sets.join(met, "node", "left_semi").select("node", "first.row", "first.n_bytes", "size", "tags"))
+    placed = store(_place(_choose_anchors(met, nodes, rule), docs, rule, similarity.block_bytes).join(nodes, "node"))
+    visits = _visits(join_lookup(postings, placed, "node", row_bytes=node_bytes), rule, similarity.segment_nodes)
+    links = _confirm(_with_texts(placed.join(visits, "node"), docs, node_bytes + 8 * F.size("hosts")), rule)
     groups = store(relabel(placed.select("node", "group"), connected_components(links), "group"))
     members = join_lookup(sets.select("node", "set_key", "first", "copies"), groups, "node", "left")
     members = members.where("group IS NOT NULL OR copies > 1").withColumn("group", F.coalesce("group", "node"))
