@@ -104,13 +104,21 @@ def _colliding(members: pa.RecordBatch, tile: np.ndarray, rule: Rule) -> Iterato
         yield a[enough], b[enough]
 
 
-def merge_lists(tiles: pa.Array, rule: Rule) -> Iterator[pa.RecordBatch]:
-    """Count collisions within tiles of posting lists, and name the blocks where each node has partners."""
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def merge_lists(tiles: pa.Array, rule: Rule) -> pa.Table:
+    """Count collisions within tiles of posting lists: the ``nodes`` of each ``block`` with a partner in a ``host``."""
     offsets, members = ragged(tiles)
     members = pa.RecordBatch.from_struct_array(members)
-    for a, b in _colliding(members, owners(offsets), rule):
-        visits = pa.table({"node": members["node"].take(np.r_[a, b]), "host": members["block"].take(np.r_[b, a])})
-        yield from visits.group_by(["node", "host"], use_threads=False).aggregate([]).to_batches()
+    node, block = to_numpy(members["node"]), to_numpy(members["block"])
+    visits = (
+        _distinct(pa.table({"block": block[np.r_[a, b]], "host": block[np.r_[b, a]], "node": node[np.r_[a, b]]}))
+        for a, b in _colliding(members, owners(offsets), rule)
+    )
+    gathered = pa.concat_tables(visits).group_by(["block", "host"], use_threads=False).aggregate([("node", "distinct")])
+    return gathered.rename_columns({"node_distinct": "nodes"})
 
 
 def link_groups(members: pa.RecordBatch, rule: Rule) -> list[tuple[int, int]]:

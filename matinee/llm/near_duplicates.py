@@ -160,7 +160,8 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
     """Each ``node`` with the blocks (``hosts``) that hold a node of another group with enough collisions.
 
     A long list is cut into segments, first of its strays and then of its largest group. Segments of
-    strays meet all segments, and those of the largest group need not meet each other.
+    strays meet all segments, and those of the largest group need not meet each other. A segment
+    is made of whole blocks, so the partners that a node finds in a tile lie in a few of them.
     """
     lists = (
         postings.groupBy("key", "group")
@@ -175,7 +176,7 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
             F.when(F.col("n") > segment_nodes, F.ceil(F.col("main.count") / segment_nodes)).otherwise(0).alias("n_main"),
         )
     )
-    segment = "if(group <=> main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
+    segment = "if(group <=> main, n_stray + pmod(block, n_main), pmod(block, n_stray))"
     met = "explode(sequence(0, n_stray - 1 + if(group <=> main, 0, n_main)))"
     tiles = (
         join_lookup(postings, store(lists), "key", row_bytes=48)
@@ -187,9 +188,17 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
 
     def merge(batches):
         for batch in batches:
-            yield from minhash.merge_lists(batch["members"], rule)
-
-    return tiles.select("members").mapInArrow(merge, "node bigint, host bigint").groupBy("node").agg(F.collect_set("host").alias("hosts"))
+            yield from minhash.merge_lists(batch["members"], rule).to_batches()
+
+    # A node names a block once in each of its lists at most, so the gathered arrays stay block-sized.
+    return (
+        tiles.select("members")
+        .mapInArrow(merge, "block bigint, host bigint, nodes array<bigint>")
+        .groupBy("block", "host")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("node"))
+        .groupBy("node")
+        .agg(F.collect_list("host").alias("hosts"))
+    )
 
 
 def _confirm(visitors: DataFrame, rule: minhash.Rule) -> DataFrame:
