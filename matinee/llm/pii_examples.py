@@ -12,6 +12,7 @@ from collections.abc import Iterator
 _ALPHABETS = {
     "9": string.digits,
     "F": string.hexdigits[:16],
+    "B": string.ascii_uppercase + "234567",
     "Z": string.ascii_letters + string.digits,
 }
 
@@ -39,6 +40,7 @@ _KINDS = {
         ("<F*18>", "<F*32>", "<F*40>", "<Z*12>", "<Z*24>", "<w><9*3>", "<W><n>"),
         ("password=", "password: ", "passwd = ", 'token = "', "token=", "api_key=", 'secret: "', "Bearer "),
     ),
+    "access_key": (("<B*9><9*1><B*10>", "<B*19><9*1>"), ("", "", "key ", "key_id=")),
     "name": (
         ("<W> <W>",),
         ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "my name is ", "Name: ", "signed by "),
@@ -52,14 +54,15 @@ _DECOYS = (
     *("<W> <W>", "<W> <W> <W>", "is <W> <W>", "by <W> <W>", "<W>. <W> <W>", "<W>: <W> <W>", "<U> <U>", "<U>-<U>"),
     *("<w>=<w>", "<w> = <n>", '<w> = "<w>"', "<w>: <w>", "<w>=<F*18>", "commit <F*40>", "<F*32>", "<w><n>", "<U><n>"),
     *("https://<w>.com/<w>", "<w>.<w>", "@<w>", "<w>_<w>", "<w>-<w>", "[<w>]", "(<w>)"),
-    *("<w>\n<W> <W>", "<w><w><w>", "<U><U><U>"),
+    *("<w><w><w>", "<U><U><U>"),
 )
 # Words of the forms and lead-ins that are just as much at home in ordinary prose.
 _EVERYDAY_WORDS = "at dot com de to from by is my name call card phone number password token secret signed".split()
 
 
 def _word(draw: random.Random) -> str:
-    return "".join(draw.choices(string.ascii_lowercase + "éñü", k=draw.choice((1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 10, 13))))
+    length = draw.choice((1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 10, 13))
+    return "".join(draw.choices(string.ascii_lowercase + "éñü", k=length))
 
 
 def _fill(form: str, draw: random.Random) -> str:
@@ -94,14 +97,14 @@ def _filler(draw: random.Random) -> Iterator[str]:
             yield _fill(draw.choice(("<w>", "<w>", "<w>", "<W>", "<U>")), draw) + ending
 
 
-def starter_examples(n_lines: int = 3000, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def starter_examples(n_lines: int = 4000, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Lines of text, each with its spans as (kind, start, end). A third of them have none."""
     draw, examples = random.Random(seed), []
     for _ in range(n_lines):
         text, spans = "", []
         for kind in draw.choices(list(_KINDS), k=draw.randrange(3)):
             value, lead = (_fill(draw.choice(options), draw) for options in _KINDS[kind])
-            text += "".join(f"{part} " for part in _filler(draw)) + lead
+            text += "".join(part + draw.choice("      \n") for part in _filler(draw)) + lead
             spans.append((kind, len(text), len(text + value)))
             text += value + ('" ' if lead.endswith('"') else draw.choice((" ", " ", ", ", ". ")))
         examples.append((text + " ".join([*_filler(draw), *([] if spans else _filler(draw))]), spans))
