@@ -24,9 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, steps = store(links.select("a", "b")), []
     for step in count():
-        ends = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node")) for end in "ab"))
-        labels = store(ends.groupBy(F.col("a").alias("node")).agg(F.min_by(lowest.node, lowest.draw).alias("label")))
+        lower = f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b) AS lower"
+        ends = links.selectExpr("explode(array(a, b)) AS node", lower)
+        labels = store(ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64(lower, {step})) AS label")))
         steps.append(labels)
         links = store(relabel(relabel(links, labels, "a"), labels, "b").where("a != b").distinct())
         if links.isEmpty():

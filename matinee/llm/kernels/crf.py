@@ -186,6 +186,7 @@ def tag(model: dict, texts: pa.Array) -> list[tuple[int, str, int, int]]:
     continues = (labels % 2 == 0) & (kind == np.roll(kind, 1))
     firsts, lasts = np.flatnonzero((labels > 0) & ~continues), np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
     text = np.searchsorted(tokens.bounds, tokens.starts[firsts], "right") - 1
-    origin, start, end = code_points(tokens.data, np.stack([tokens.bounds[text], tokens.starts[firsts], tokens.ends[lasts]]))
+    in_bytes = np.stack([tokens.bounds[text], tokens.starts[firsts], tokens.ends[lasts]])
+    origin, start, end = code_points(tokens.data, in_bytes)
     names = [model["kinds"][number] for number in kind[firsts]]
     return list(zip(text.tolist(), names, (start - origin).tolist(), (end - origin).tolist()))

@@ -94,5 +94,6 @@ def chance(margin):
 
 def score(texts: pa.Array, table: np.ndarray, known: np.ndarray, weights: np.ndarray, intercept: float) -> np.ndarray:
     """Each text's chance of label 1. ``table`` is the presence table of the sorted ``known`` features."""
-    margins = (value * weights[look_up(known, row[maybe_present(table, row)])[1]].sum() for row, value in features(texts))
+    screened = ((row[maybe_present(table, row)], value) for row, value in features(texts))
+    margins = (value * weights[look_up(known, row)[1]].sum() for row, value in screened)
     return chance(np.fromiter(margins, float) + intercept)

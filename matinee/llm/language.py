@@ -34,10 +34,13 @@ def count_contexts(docs: DataFrame, order: int) -> DataFrame:
                 counts = ppm.count_leaves(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "node").agg(F.sum("n").alias("n"))
+
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    leaves = labelled.mapInArrow(count, "node bigint, n bigint, lang string").groupBy("lang", "node").agg(F.sum("n").alias("n"))
+    leaves = add_up(labelled.mapInArrow(count, "node bigint, n bigint, lang string"))
     endings = F.array(*(F.col("node") % 256**n_bytes + 256**n_bytes for n_bytes in range(1, order + 2)))
-    return leaves.withColumn("node", F.explode(endings)).groupBy("lang", "node").agg(F.sum("n").alias("n"))
+    return add_up(leaves.withColumn("node", F.explode(endings)))
 
 
 def _prune(counts: DataFrame, max_nodes: int) -> DataFrame:

@@ -66,7 +66,7 @@ def _sketch(docs: DataFrame, rule: minhash.Rule) -> DataFrame:
         "struct<size: bigint, set_key: binary, postings: array<bigint>, tags: binary>",
         lambda: lambda texts: pa.record_batch(minhash.sketch(texts, rule)).to_struct_array(),
     )
-    sketches = docs.select(row_key().alias("row"), F.octet_length(whole_text()).alias("n_bytes"), sketch.alias("sketch"))
+    sketches = docs.withColumns({"row": row_key(), "n_bytes": F.octet_length(whole_text()), "sketch": sketch})
     return store(sketches.select("row", "n_bytes", "sketch.*"))
 
 
@@ -74,7 +74,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` per non-empty set, with its ``copies`` and the ``first`` row that has it."""
     first = F.struct(F.isnull("row.doc_id").alias("anonymous"), "row", "n_bytes")
     same = (F.any_value(name).alias(name) for name in ("size", "postings", "tags"))
-    sets = sketches.where("size > 0").groupBy("set_key").agg(F.min(first).alias("first"), F.count("*").alias("copies"), *same)
+    by_set = sketches.where("size > 0").groupBy("set_key")
+    sets = by_set.agg(F.min(first).alias("first"), F.count("*").alias("copies"), *same)
     return store(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -169,11 +170,11 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
         .groupBy("key")
         .agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("n"))
         .where("main.count < n")
-        .select(
+        .selectExpr(
             "key",
-            F.when(F.col("n") > segment_nodes, F.col("main.group")).alias("main"),
-            F.ceil(F.expr("n - main.count") / segment_nodes).alias("n_stray"),
-            F.when(F.col("n") > segment_nodes, F.ceil(F.col("main.count") / segment_nodes)).otherwise(0).alias("n_main"),
+            f"if(n > {segment_nodes}, main.group, NULL) AS main",
+            f"ceil((n - main.count) / {segment_nodes}) AS n_stray",
+            f"if(n > {segment_nodes}, ceil(main.count / {segment_nodes}), 0) AS n_main",
         )
     )
     segment = "if(group <=> main, n_stray + pmod(block, n_main), pmod(block, n_stray))"

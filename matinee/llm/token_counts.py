@@ -60,7 +60,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 def at_context_limits(histogram: DataFrame, context_limits: Sequence[int]) -> DataFrame:
     """For each ``context_limit``: how many documents are cut, and how many tokens are kept and lost."""
     first_longer = F.when(F.col("n_tokens") > F.col("context_limit"), F.col("n_tokens"))
-    cut, their_tokens = (F.coalesce(F.min_by(name, first_longer), F.lit(0)) for name in ("docs_at_least", "tokens_at_least"))
+    cut, their_tokens = (F.zeroifnull(F.min_by(f"{unit}_at_least", first_longer)) for unit in ("docs", "tokens"))
     lost = their_tokens - cut * F.col("context_limit")
     return (
         histogram.withColumn("context_limit", F.explode(F.lit(sorted(set(context_limits))).cast("array<bigint>")))

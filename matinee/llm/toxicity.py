@@ -57,7 +57,8 @@ def fit_toxicity(
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("text")
         known, weights, intercept = ftrl.fit(shard["text"].combine_chunks(), shard["toxic"].to_numpy(), settings)
-        return pa.table({"feature": np.append(known.astype(np.int64), _INTERCEPT), "weight": np.append(weights, intercept)})
+        features = np.append(known.astype(np.int64), _INTERCEPT)
+        return pa.table({"feature": features, "weight": np.append(weights, intercept)})
 
     averaged = (
         distinct.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)))

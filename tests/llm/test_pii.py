@@ -75,10 +75,11 @@ def test_spans_of_held_out_lines(tagger):
 
 
 def test_the_tagger_adds_to_the_certain_spans(tagger, numbered):
-    text = '😀 Ask Dr. Åsa Quill, ann@example.org or (555) 010-0199.\ntoken = "0a1b2c3d4e5f6a7b8c" +4111111111111111, 1.2.3.4'
-    ((spans,),) = rows(pii.find_personal_data(numbered([text.replace("Åsa", "Ada")]), tagger), "spans")
+    text = "😀 Ask Dr. Zoë Quill, ann@example.org or (555) 010-0199.\n"
+    text += 'token = "0a1b2c3d4e5f6a7b8c" +4111111111111111, 1.2.3.4'
+    ((spans,),) = rows(pii.find_personal_data(numbered([text]), tagger), "spans")
     assert [(kind, text[start:end], certain) for kind, start, end, certain in spans] == [
-        ("name", "Åsa Quill", False),
+        ("name", "Zoë Quill", False),
         ("email", "ann@example.org", True),
         ("phone", "(555) 010-0199", False),
         ("secret", "0a1b2c3d4e5f6a7b8c", False),
@@ -88,12 +89,12 @@ def test_the_tagger_adds_to_the_certain_spans(tagger, numbered):
 
 
 def test_masking(tagger, numbered):
-    long_line = corpus.prose("line", 20_000)
+    long_line, harmless = corpus.prose("line", 20_000), "Version 2.0 of New Plan came out on 2021-03-04 for $25.99."
     masked = {
         "Call +1 (555) 010-0199, or 555-010-0123.": "Call [PHONE], or [PHONE].",
         "né 10.0.0.1@example.org é": "né [EMAIL] é",
         f"{long_line} SSN: 000-12-3456": f"{long_line} SSN: [NATIONAL_ID]",
-        "Version 2.0 of New Plan came out on 2021-03-04 for $25.99.": "Version 2.0 of New Plan came out on 2021-03-04 for $25.99.",
+        harmless: harmless,
     }
     assert rows(pii.mask_personal_data(numbered(masked), tagger)) == list(enumerate(masked.values()))
 

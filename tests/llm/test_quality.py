@@ -74,8 +74,8 @@ def test_base_measures_equal_their_definitions(table, odd_docs, references, eith
 
 def test_distances_equal_their_definitions(table, references):
     reference = references.where("lang = 'aa'").first()
-    docs = table([(0, text, "aa") for text in corpus.ODD_TEXTS], SCHEMA)
-    for text, *distances in rows(quality.judge_quality(docs, references), "text", "character_distance", "word_distance"):
+    judged = quality.judge_quality(table([(0, text, "aa") for text in corpus.ODD_TEXTS], SCHEMA), references)
+    for text, *distances in rows(judged, "text", "character_distance", "word_distance"):
         characters, words = Counter(map(character_bin, text or "")), Counter(words_of(text or ""))
         seen = [words[word] for word in reference.common]
         assert distances == pytest.approx(

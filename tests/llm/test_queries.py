@@ -74,8 +74,8 @@ def test_personal_data(with_documents):
     found = with_documents(queries.personal_data_spans)
     assert list(found.n_email) == list(found.text.str.count("@"))
     assert set(found.spans[~found.text.str.contains("[0-9@]")]) == {""}
-    only_certain = found[found.spans.str.count(":") == 2 * found.filter(regex="n_(email|ip|card|phone)").sum(axis=1)]
-    assert list(only_certain.base_sha256) == [hashlib.sha256(spans.encode()).hexdigest() for spans in only_certain.spans]
+    certain = found[found.spans.str.count(":") == 2 * found.filter(regex="n_(email|ip|card|phone)").sum(axis=1)]
+    assert list(certain.base_sha256) == [hashlib.sha256(spans.encode()).hexdigest() for spans in certain.spans]
 
 
 def test_contamination(with_documents, small_tables):

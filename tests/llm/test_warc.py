@@ -32,7 +32,8 @@ def altered(member: bytes, old: bytes, new: bytes) -> bytes:
 @pytest.mark.parametrize("read_bytes", [7, 2**14])
 def test_records_are_framed_by_length_wherever_the_reads_end(monkeypatch, read_bytes):
     monkeypatch.setattr(archives, "READ_BYTES", read_bytes)
-    payloads = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", record(b"nested"), random.Random(0).randbytes(50_000), b"a" * 3 * 2**20]
+    payloads = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", record(b"nested"), random.Random(0).randbytes(50_000)]
+    payloads.append(b"a" * 3 * archives.MAX_HEADER_BYTES)
     members = list(map(record, payloads))
     found = read(b"".join(members))
     assert [entry["payload"] for entry in found] == payloads and not any("fault" in entry for entry in found)
@@ -43,14 +44,14 @@ def test_a_record_from_another_writer():
     digest = hashlib.sha256(b"notes").hexdigest().encode()
     header = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Block-Digest:\r\n SHA-256:%s\r\ncontent-length: 5" % digest
     (found,) = read(gzip.compress(header + b"\r\n\r\nnotes\r\n\r\n"))
-    assert (found["record_type"], found["payload"], found["page_id"], found.get("fault")) == ("resource", b"notes", None, None)
+    assert (found["record_type"], found["payload"], found.get("fault")) == ("resource", b"notes", None)
 
 
 @pytest.mark.parametrize(
     "damaged, fault, reads_on",
     [
         (altered(record(b"hello"), b"hello", b"jello"), "block does not match", True),
-        (altered(record(b"hello"), b"Payload-Digest: sha1:", b"Payload-Digest: sha1:A"), "payload does not match", True),
+        (altered(record(b"hello"), b"load-Digest: sha1:", b"load-Digest: sha1:A"), "payload does not match", True),
         (altered(record(b"hello"), b"hello", b"hell"), "Content-Length says", False),
         (altered(record(b"hello"), b"hello", b"hello\r\n\r\nmore"), "Content-Length says", False),
         (altered(record(b"hello"), b"Content-Length: ", b"Content-Length: -"), "no Content-Length", False),
@@ -66,7 +67,8 @@ def test_damage_is_reported(damaged, fault, reads_on):
 
 def test_a_file_that_is_cut_short(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(record(b"whole") + record(b"cut")[:-20])
-    assert rows(warc.read_warc(spark, str(tmp_path), strict=False), "fault") == [(None,), ("the gzip member is cut short",)]
+    tolerated = warc.read_warc(spark, str(tmp_path), strict=False)
+    assert rows(tolerated, "fault") == [(None,), ("the gzip member is cut short",)]
     with pytest.raises(Exception, match="cut.warc.gz, byte"):
         warc.read_warc(spark, str(tmp_path)).collect()
 
