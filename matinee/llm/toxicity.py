@@ -61,7 +61,8 @@ def fit_toxicity(
         return pa.table({"feature": features, "weight": np.append(weights, intercept)})
 
     averaged = (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)))
+        distinct.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(fit_shard, "feature bigint, weight double")
         .groupBy("feature")
