@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.llm.frames import unwrap, whole_text, wrap
 from matinee.llm.kernels import bins, tokens
 from matinee.llm.kernels.texts import slices
@@ -46,15 +47,17 @@ def cut_pieces(
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _deal_into_pools(pieces: DataFrame, pool_size: int) -> DataFrame:
-    """Give each piece a ``pool`` by its hash. Pools swollen by repeated pieces are dealt out row by row."""
+def _deal_into_pools(pieces: DataFrame, pool_size: int) -> GroupedData:
+    """Give each piece a ``pool`` by its hash, and each pool a task. Those swollen by repeats are dealt row by row."""
     n_pools = max(1, math.ceil(pieces.count() / pool_size))
     pooled = pieces.withColumn("pool", F.pmod("draw", F.lit(n_pools)))
     if hot := find_hot_keys(pooled, ["pool"]):
-        swollen, others = hot.split(pooled)
-        spare = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(hot.n_rows / pool_size)))
-        return others.unionByName(swollen.withColumn("pool", n_pools + spare))
-    return pooled
+        (swollen, others), n_spare = hot.split(pooled), math.ceil(hot.n_rows / pool_size)
+        spare = n_pools + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_spare))
+        pooled, n_pools = others.unionByName(swollen.withColumn("pool", spare)), n_pools + n_spare
+    n_tasks = min(n_pools, limits.MAX_TASKS)
+    pooled = pooled.withColumn("task", (F.col("pool") % n_tasks).cast("int"))
+    return pooled.repartitionById(n_tasks, "task").groupBy("task", "pool")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 25_000) -> DataFrame:
@@ -76,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 25
         return pa.table({"doc": pool["doc"], "sequence_id": (pool["pool"][0].as_py() << 32) + number, "offset": offset})
 
     schema = wrapped.select("doc").schema.add("sequence_id", "long").add("offset", "long")
-    packed = _deal_into_pools(wrapped, pool_size).groupBy("pool").applyInArrow(pack_pool, schema)
+    packed = _deal_into_pools(wrapped, pool_size).applyInArrow(pack_pool, schema)
     return unwrap(packed, {"sequence_id": "sequence_id", "offset": "offset"})
 
 
