@@ -2,12 +2,15 @@
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
+
 READ_BYTES = 2**14
 MAX_HEADER_BYTES = 2**20
 _GZIP = 16 + zlib.MAX_WBITS
@@ -19,6 +22,11 @@ class ArchiveError(ValueError):
     """An archive is cut short, wrongly framed, or does not match a digest."""
 
 
+def locate(address: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address as Hadoop writes it: unescaped, and with its own name for S3."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(address, safe="/:@")))
+
+
 def _label(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 

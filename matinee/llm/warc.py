@@ -5,10 +5,8 @@ The folder must be one that all executors reach: ``hdfs://``, ``s3://``, ``gs://
 """
 
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +57,13 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, dat
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    address = quote(files.make_folder(spark, folder), safe="/:@")
+    address = files.make_folder(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches):
         if (batch := next(batches, None)) is None:
             return
-        (file_system, path), task, n_records = FileSystem.from_uri(address), TaskContext.get(), 0
+        (file_system, path), task, n_records = archives.locate(address), TaskContext.get(), 0
         draft = f"{path}/.attempt-{task.taskAttemptId()}"
         with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
             while batch is not None:
@@ -81,20 +79,27 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, dat
     return n_records or 0
 
 
-def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, strict: bool = True, whole_files: bool = False) -> DataFrame:
     """One row per record of the ``.warc.gz`` files under a folder. Revisits have no ``payload``.
 
     Block and payload digests are verified. Damage is an error; with ``strict`` off it is a row with a
-    ``fault``, after which the file is read on only if the damage was a wrong digest.
+    ``fault``, after which the file is read on only if the damage was a wrong digest. With ``whole_files``,
+    Spark fetches each file at once, which works for every store that it reaches but only up to 2 GB.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
+    def opened(entry: pa.StructScalar) -> pa.NativeFile:
+        if whole_files:
+            return pa.BufferReader(entry["content"].as_buffer())
+        file_system, path = archives.locate(entry["path"].as_py())
+        return file_system.open_input_stream(path, compression=None, buffer_size=2**20)
+
     def read_files(batches):
         rows, n_bytes = [], 0
-        for file in (path.as_py() for batch in batches for path in batch["path"]):
-            file_system, path = FileSystem.from_uri(quote(file, safe="/:@"))
-            with file_system.open_input_stream(path, compression=None, buffer_size=2**20) as stream:
+        for entry in (entry for batch in batches for entry in batch.to_struct_array()):
+            file = entry["path"].as_py()
+            with opened(entry) as stream:
                 for record in archives.read_records(stream):
                     if strict and "fault" in record:
                         raise archives.ArchiveError(f"{file}, byte {record['offset']}: {record['fault']}")
@@ -106,7 +111,8 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return listing.load(files.literal(str(folder))).select("path").mapInArrow(read_files, schema)
+    columns = ["path", "content"] if whole_files else ["path"]
+    return listing.load(files.literal(str(folder))).select(columns).mapInArrow(read_files, schema)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

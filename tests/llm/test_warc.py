@@ -65,9 +65,10 @@ def test_damage_is_reported(damaged, fault, reads_on):
     assert first["payload"] == b"before" and fault in broken["fault"] and bool(rest) == reads_on
 
 
-def test_a_file_that_is_cut_short(spark, tmp_path):
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_a_file_that_is_cut_short(spark, tmp_path, whole_files):
     (tmp_path / "cut.warc.gz").write_bytes(record(b"whole") + record(b"cut")[:-20])
-    tolerated = warc.read_warc(spark, str(tmp_path), strict=False)
+    tolerated = warc.read_warc(spark, str(tmp_path), strict=False, whole_files=whole_files)
     assert rows(tolerated, "fault") == [(None,), ("the gzip member is cut short",)]
     with pytest.raises(Exception, match="cut.warc.gz, byte"):
         warc.read_warc(spark, str(tmp_path)).collect()
