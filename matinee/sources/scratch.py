@@ -12,7 +12,7 @@ from matinee.sources import files
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset and get a temporary folder instead.
+    Only a session on a single machine may leave it unset and get a folder that goes when it ends.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="matinee-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir())
     if active is None:
         context.setCheckpointDir(folder)
     return folder
