@@ -5,6 +5,7 @@ refers to another long array: the optimiser may inline that array and recompute
 """
 
 import math
+import string
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +28,8 @@ CHARACTER_CLASSES = {
 BINS = ("space", *CHARACTER_CLASSES, "other")
 # A document without a known language borrows the reference of one of this many largest languages.
 FALLBACK_LANGUAGES = 8
+# Words are hashed into this many slots, and only those in the slot of some common word are compared with them.
+WORD_SLOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,12 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
-    """Add the histogram ``characters``. Each class is cut from the text in turn, the commonest with the spaces."""
-    rows = rows.withColumns({"rest": F.col("text"), "after_space": F.length("text") - F.col("n_spaces")})
+    """Add the histogram ``characters``. Each class is cut from the text in turn.
+
+    Unicode classes are slow to test, so a plain list of the commonest characters goes first.
+    """
+    rest = F.regexp_replace("text", f"[ {string.ascii_lowercase}]+", "")
+    rows = rows.withColumns({"rest": rest, "after_space": F.length("text") - F.col("n_spaces")})
     for name, members in CHARACTER_CLASSES.items():
         rows = rows.withColumn("rest", F.regexp_replace("rest", rf"[ {members}\x09-\x0D]+", ""))
         rows = rows.withColumn(f"after_{name}", F.length("rest"))
@@ -85,7 +92,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     shifted = (F.slice("words", first, n_triples).alias(name) for first, name in enumerate("abc", 1))
     triples = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(0), n_triples).alias("at")))
     twins = F.zip_with("triples", F.slice("triples", 2, F.size("triples")), covered)
-    lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     repeats = {
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
         "n_repeat_words": F.size(F.array_distinct(F.flatten(F.array_compact(twins)))).cast("bigint"),
@@ -116,7 +123,8 @@ def language_references(docs: DataFrame, n_common_words: int = 16) -> DataFrame:
     medians = F.array(*(F.median(F.rint(1000 * share)) + 0.001 for share in shares))
     characters = _with_characters(rows).groupBy("lang").agg(medians.alias("medians"))
     words = rows.select("lang.name", F.explode_outer("words").alias("word"))
-    counts = store(words.groupBy("name", "word").agg(F.count("word").alias("count"))).withColumn("lang", F.struct("name"))
+    counts = store(words.groupBy("name", "word").agg(F.count("word").alias("count")))
+    counts = counts.withColumn("lang", F.struct("name"))
     lettered = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
     return (
         top_k(lettered, ["lang"], [F.desc("count"), "word"], n_common_words)
@@ -145,17 +153,28 @@ def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
     return joined.withColumn("references", F.coalesce("references", fallback))
 
 
-def _with_distances(rows: DataFrame, n_common_words: int) -> DataFrame:
+def _with_distances(rows: DataFrame, references: DataFrame) -> DataFrame:
     """Add both distances from the ``reference`` with the most common words in the text."""
 
     def merit(reference: Column) -> Column:
         return F.struct(F.size(F.array_intersect("words", reference["common"])), reference.alias("reference"))
 
+    def slot(word: Column) -> Column:
+        return F.hash(word).bitwiseAND(WORD_SLOTS - 1)
+
+    def count_next(state: Column, word: Column) -> Column:
+        return F.struct(F.array_remove(state.rest, word).alias("rest"), sizes_so_far(state).alias("sizes"))
+
+    def sizes_so_far(state: Column) -> Column:
+        return F.array_append(state.sizes, F.size(state.rest))
+
     best = F.array_max(F.transform("references", merit))["reference"]
     rows = rows.withColumn("reference", F.when(F.size("references") == 1, F.col("references")[0]).otherwise(best))
-    common = (F.get("reference.common", rank) for rank in range(n_common_words))
-    seen = F.array(*(F.col("n_words") - F.size(F.array_remove("words", word)) for word in common))
-    rows = rows.withColumn("seen", F.slice(seen, 1, F.size("reference.common")))
+    (slots,) = references.select(F.explode("common").alias("word")).agg(F.collect_set(slot(F.col("word")))).first()
+    likely = F.filter("words", lambda word: slot(word).isin(slots))
+    start = F.struct(likely.alias("rest"), F.array().cast("array<int>").alias("sizes"))
+    rows = rows.withColumn("sizes", F.aggregate("reference.common", start, count_next, sizes_so_far))
+    rows = rows.withColumn("seen", F.expr("transform(reference.common, (word, i) -> sizes[i] - sizes[i + 1])"))
     distances = {
         "character_distance": jensen_shannon(F.col("characters"), F.col("reference.character_shares")),
         "word_distance": jensen_shannon(_with_rest(F.col("seen"), F.col("n_words")), F.col("reference.word_shares")),
@@ -182,9 +201,8 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
         return ((n_counted >= rules.min_counted) & (F.col(distance) ** 2 > limit**2 + by_chance)).eqNullSafe(True)
 
     references = store(references)
-    (n_common_words,) = references.agg(F.max(F.size("common"))).first()
     rows = _with_references(wrap(docs, lang=F.col("lang").cast("string"), text=whole_text()), references)
-    rows = _with_distances(_with_repeats(_with_characters(_with_words(rows))), n_common_words or 1)
+    rows = _with_distances(_with_repeats(_with_characters(_with_words(rows))), references)
     n_words, n_characters = F.col("n_words"), F.length("text").cast("bigint")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     odd_characters = too_far("character_distance", rules.max_character_distance, n_characters, len(BINS))
