@@ -3,12 +3,25 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from matinee.llm.kernels.texts import SLICE_BYTES, slices
+from matinee.llm.kernels.texts import SLICE_BYTES, release_memory, slices
+
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python ``BATCH_BYTES`` at a time, unless the session has a setting of its own.
+
+    Both sides hold several copies of a batch outside the heap, so Spark's default can use up an
+    executor's memory overhead.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -22,6 +35,7 @@ def text_udf(result_type: str, start: Callable[[], Callable], slice_bytes: int =
     ``start`` is called once per task and returns the function from a slice to its values. Only the
     text goes to Python, so the other columns may be of any type and nothing is shuffled.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -30,6 +44,8 @@ def text_udf(result_type: str, start: Callable[[], Callable], slice_bytes: int =
         for texts in batches:
             parts = [pa.array(compute(some), arrow_type) for some in slices(texts, slice_bytes)]
             yield pa.chunked_array(parts, arrow_type).combine_chunks()
+        del compute
+        release_memory()
 
     return F.arrow_udf(over_texts, spark_type)(whole_text())
 

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from matinee.kernels.arrays import gather, offsets_of
 from matinee.llm.kernels.texts import byte_table, changes, classify, code_points, flat, hash_spans, runs
 
+# Tagging takes about eighty bytes of memory for each byte of text.
+SLICE_BYTES = 2**18
+
 WORD, SHAPE, SHORT_SHAPE, CLASSES, CLASSES_AND_SIZE = range(5)
 # The features of a token: an attribute, of the token at this distance from it.
 TEMPLATES = (

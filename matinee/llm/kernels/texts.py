@@ -55,6 +55,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[first:last]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on after its task, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat(texts: pa.Array, before: str = "", after: str = "") -> tuple[bytes, np.ndarray]:
     """The UTF-8 bytes of the texts, each between ``before`` and ``after``, and where each begins."""
     before, after, nothing = (pa.scalar(part, texts.type) for part in (before, after, ""))

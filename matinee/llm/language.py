@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.frames import text_udf, whole_text
+from matinee.llm.frames import text_udf, use_small_batches, whole_text
 from matinee.llm.kernels import ppm
+from matinee.llm.kernels.texts import release_memory
 from matinee.operators.skew import join_lookup
 from matinee.sources.scratch import store
 
@@ -33,10 +34,12 @@ def count_contexts(docs: DataFrame, order: int) -> DataFrame:
             for lang in batch["lang"].unique():
                 counts = ppm.count_leaves(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
+        release_memory()
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("lang", "node").agg(F.sum("n").alias("n"))
 
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     leaves = add_up(labelled.mapInArrow(count, "node bigint, n bigint, lang string"))
     endings = F.array(*(F.col("node") % 256**n_bytes + 256**n_bytes for n_bytes in range(1, order + 2)))

@@ -27,6 +27,7 @@ from matinee import limits
 from matinee.llm.components import connected_components, relabel
 from matinee.llm.frames import row_key, text_udf, unwrap, whole_text, wrap
 from matinee.llm.kernels import minhash
+from matinee.llm.kernels.texts import release_memory
 from matinee.operators.skew import find_hot_keys, join_large_lookup, join_lookup
 from matinee.sources.scratch import store
 
@@ -190,6 +191,7 @@ def _visits(postings: DataFrame, rule: minhash.Rule, segment_nodes: int) -> Data
     def merge(batches):
         for batch in batches:
             yield from minhash.merge_lists(batch["members"], rule).to_batches()
+        release_memory()
 
     # A node names a block once in each of its lists at most, so the gathered arrays stay block-sized.
     return (

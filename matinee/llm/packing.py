@@ -2,15 +2,14 @@
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee import limits
-from matinee.llm.frames import unwrap, whole_text, wrap
+from matinee.llm.frames import unwrap, use_small_batches, whole_text, wrap
 from matinee.llm.kernels import bins, tokens
-from matinee.llm.kernels.texts import slices
+from matinee.llm.kernels.texts import release_memory, slices
 from matinee.llm.token_counts import share_vocabulary
 from matinee.operators.skew import find_hot_keys
 from matinee.sources.scratch import store
@@ -30,6 +29,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
+    use_small_batches(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(batches):
@@ -41,6 +41,8 @@ def cut_pieces(
                     text, columns = tokens.cut_pieces(offsets, ids, capacity, end_id)
                     yield pa.record_batch({"doc_id": batch["doc_id"].take(done + text), **columns})
                     done += len(offsets) - 1
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -53,7 +55,7 @@ def _deal_into_pools(pieces: DataFrame, pool_size: int) -> GroupedData:
     pooled = pieces.withColumn("pool", F.pmod("draw", F.lit(n_pools)))
     if hot := find_hot_keys(pooled, ["pool"]):
         (swollen, others), n_spare = hot.split(pooled), math.ceil(hot.n_rows / pool_size)
-        spare = n_pools + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_spare))
+        spare = n_pools + F.pmod(F.xxhash64("serial"), F.lit(n_spare))
         pooled, n_pools = others.unionByName(swollen.withColumn("pool", spare)), n_pools + n_spare
     n_tasks = min(n_pools, limits.MAX_TASKS)
     pooled = pooled.withColumn("task", (F.col("pool") % n_tasks).cast("int"))
@@ -66,20 +68,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 25
     Pieces are dealt into pools of about ``pool_size``, each a fair sample of the lengths. A task packs
     a pool by best fit and then by local search, so a pool wastes about one sequence more than packing
     everything together would. Repeated pieces each get a place; no pieces give no rows. A length
-    outside 1 to ``capacity`` is an error. For a mere plan, drop ``ids`` first and they are not shuffled.
+    outside 1 to ``capacity`` is an error. Only the lengths go to those tasks.
     """
-    wrapped = store(wrap(pieces, length=F.col("length"), draw=F.xxhash64("doc_id", "piece", "length")))
+    draw = F.xxhash64("doc_id", "piece", "length")
+    wrapped = store(wrap(pieces, serial=F.monotonically_increasing_id(), length=F.col("length"), draw=draw))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        order = np.argsort(pool["draw"].to_numpy(), kind="stable")
-        lengths = pool["length"].fill_null(0).to_numpy()[order]
+        pool = pool.sort_by([("draw", "ascending"), ("serial", "ascending")])
+        lengths = pool["length"].fill_null(0).to_numpy()
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"pieces must have 1 to {capacity} tokens")
-        number, offset = (column[np.argsort(order)] for column in bins.pack(lengths, capacity))
-        return pa.table({"doc": pool["doc"], "sequence_id": (pool["pool"][0].as_py() << 32) + number, "offset": offset})
+        number, offset = bins.pack(lengths, capacity)
+        sequence_id = (pool["pool"][0].as_py() << 32) + number
+        return pa.table({"serial": pool["serial"], "sequence_id": sequence_id, "offset": offset})
 
-    schema = wrapped.select("doc").schema.add("sequence_id", "long").add("offset", "long")
-    packed = _deal_into_pools(wrapped, pool_size).applyInArrow(pack_pool, schema)
+    pools = _deal_into_pools(wrapped.drop("doc"), pool_size)
+    places = pools.applyInArrow(pack_pool, "serial bigint, sequence_id bigint, offset bigint")
+    packed = wrapped.join(places.hint("merge"), "serial")
     return unwrap(packed, {"sequence_id": "sequence_id", "offset": "offset"})
 
 

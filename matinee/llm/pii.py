@@ -61,7 +61,7 @@ def find_personal_data(docs: DataFrame, tagger: dict) -> DataFrame:
     Spans are ordered by start, then by kind as just listed. Null and empty texts have none.
     """
     find = _span_finder(docs, tagger)
-    return docs.withColumn("spans", text_udf(SPANS_TYPE, lambda: find))
+    return docs.withColumn("spans", text_udf(SPANS_TYPE, lambda: find, crf.SLICE_BYTES))
 
 
 def mask_personal_data(docs: DataFrame, tagger: dict, length_column: str | None = None) -> DataFrame:
@@ -75,6 +75,6 @@ def mask_personal_data(docs: DataFrame, tagger: dict, length_column: str | None
     def mask(texts: pa.Array) -> list[str | None]:
         return [patterns.mask(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(find(texts))]
 
-    masked = text_udf("string", lambda: mask)
+    masked = text_udf("string", lambda: mask, crf.SLICE_BYTES)
     changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
     return docs.withColumns({name: F.coalesce(value, name) for name, value in changes.items()})

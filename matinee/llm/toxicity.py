@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.frames import text_udf, whole_text
 from matinee.llm.kernels import ftrl
-from matinee.llm.kernels.texts import presence_table
+from matinee.llm.kernels.texts import presence_table, release_memory
 from matinee.operators.skew import join_lookup
 from matinee.sources.scratch import store
 
@@ -57,6 +57,7 @@ def fit_toxicity(
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("text")
         known, weights, intercept = ftrl.fit(shard["text"].combine_chunks(), shard["toxic"].to_numpy(), settings)
+        release_memory()
         features = np.append(known.astype(np.int64), _INTERCEPT)
         return pa.table({"feature": features, "weight": np.append(weights, intercept)})
 

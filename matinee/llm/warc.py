@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.llm.frames import use_small_batches
 from matinee.llm.kernels import archives
 from matinee.operators.skew import join_lookup
 from matinee.sources import files
@@ -73,6 +74,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, dat
         file_system.move(draft, f"{path}/part-{task.partitionId():05}.warc.gz")
         yield pa.record_batch({"n_records": [n_records]})
 
+    use_small_batches(spark)
     written = plan_records(pages, min_revisit_bytes).mapInArrow(write_partition, "n_records bigint")
     (n_records,) = written.agg(F.sum("n_records")).first()
     files.mark_complete(spark, folder)
