@@ -72,7 +72,7 @@ def _search(docs: DataFrame, item_ids: list, index: dict) -> DataFrame:
         return [[(ids[item], *rest) for item, *rest in found] for found in cgk.find_items(tables, texts)]
 
     matches = text_udf("array<struct<item_id: bigint, edits: int, start: bigint, end: bigint>>", lambda: find)
-    found = store(docs.select(row_key().alias("row"), matches.alias("matches")).select("row", F.inline("matches")))
+    found = store(docs.select(row_key().alias("row"), F.inline(matches)))
     shared.destroy()
     return found
 
