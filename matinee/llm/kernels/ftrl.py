@@ -31,14 +31,14 @@ class Settings(NamedTuple):
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, float]]:
     """Each text's distinct 32-bit features, and the value they all have.
 
-    The value falls slowly beyond a hundred words, since a long text holds many features by chance.
+    The value is 1 for a hundred words and falls slowly with more, as a long text holds features by chance.
     """
     for some in slices(texts):
         words = bare_words(some)
         grams = [(hash_grams(words.hashes, *gram).astype(np.uint32), (gram[0] - 1) * gram[1]) for gram in GRAMS]
         for first, last in pairwise(words.offsets.tolist()):
             own = np.sort(np.concatenate([hashes[first : max(first, last - reach)] for hashes, reach in grams]))
-            yield own[changes(own)], (100 / max(100, last - first)) ** 0.25
+            yield own[changes(own)], (100 / max(10, last - first)) ** 0.25
 
 
 def _log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
