@@ -153,8 +153,8 @@ class Scorer:
         if not blends and not detailed:
             return _merge_lists(over_tiles(copies, LISTS_SCHEMA))
         deeper = copies.withColumn("k", F.expr(f"int(least({BLEND_DEPTH}L * greatest(k, 0), {self._n_items + 1}))"))
-        surveys = over_tiles(deeper, _DETAILED_SCHEMA).withColumnRenamed("k", "depth")
-        settled = _settle(surveys.join(lists.select("list_id", "k"), "list_id"), blends, self._n_blocks)
+        first_pass = over_tiles(deeper, _DETAILED_SCHEMA).withColumnRenamed("k", "depth")
+        settled = _settle(first_pass.join(lists.select("list_id", "k"), "list_id"), blends, self._n_blocks)
         settled, n_open = measured(settled, "sum(size(open))")
         found = settled.drop("open")
         if n_open:
@@ -182,8 +182,8 @@ def _with_term_ids(rows: DataFrame, vector: str) -> DataFrame:
     return rows.withColumn(vector, F.expr(f"transform({vector}, e -> struct(xxhash64(e.term) AS term, e.weight))"))
 
 
-def _settle(surveys: DataFrame, blends: Mapping[int, BlendRule], n_blocks: int) -> DataFrame:
-    """Each list's best surveyed ``entries`` under its whole ``ranges``, and the blocks still ``open``.
+def _settle(first_pass: DataFrame, blends: Mapping[int, BlendRule], n_blocks: int) -> DataFrame:
+    """Each list's best ``entries`` so far under its whole ``ranges``, and the blocks still ``open``.
 
     A block is open if an item that it left out could reach the last of those entries.
     """
@@ -201,10 +201,10 @@ def _settle(surveys: DataFrame, blends: Mapping[int, BlendRule], n_blocks: int)
         return cut_at.isNotNull() & (bound + TIE_MARGIN >= F.expr("get(entries, k - 1).score"))
 
     ranges, cold = F.col("ranges"), F.col("cold")
-    ends = surveys.schema["ranges"].dataType.names
+    ends = first_pass.schema["ranges"].dataType.names
     widest = F.struct(*((F.min if end.endswith("low") else F.max)(ranges[end]).alias(end) for end in ends))
     return (
-        surveys.groupBy(*_LIST_COLUMNS)
+        first_pass.groupBy(*_LIST_COLUMNS)
         .agg(
             F.expr("flatten(collect_list(entries)) AS entries"),
             widest.alias("ranges"),
