@@ -244,7 +244,7 @@ def join_large_lookup(
     if not hot:
         return rows.join(hinted, keys, how)
     hot_rows, other_rows = hot.split(rows)
-    hot_lookup, _ = hot.split(lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys}))
+    hot_lookup, _ = hot.split(lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}))
     return other_rows.join(hinted, keys, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), keys, how))
 
 

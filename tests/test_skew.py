@@ -52,6 +52,13 @@ def test_an_oversized_lookup_joins_like_a_plain_join(table, set_limits, how):
     assert rows(skew.join_lookup(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
 
 
+def test_a_hot_struct_key_joins_whatever_fields_may_be_null(spark, table, set_limits):
+    set_limits(broadcast_bytes=10)
+    facts = spark.range(20).select(F.struct(F.least("id", F.lit(2)).alias("part")).alias("key"))
+    lookup = table([({"part": 2}, "hot"), ({"part": None}, "unused")], "key struct<part: bigint>, name string")
+    assert rows(skew.join_lookup(facts, lookup, "key"), "name") == [("hot",)] * 18
+
+
 def test_top_k_cuts_groups_before_the_shuffle(table, capsys):
     best = skew.top_k(table(ROWS, SCHEMA), ["key"], [F.desc("value")], 1)
     best.explain()
