@@ -8,10 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.kernels.texts import bare_words, changes, hash_grams, look_up, maybe_present, slices
+from matinee.llm.kernels.texts import bare_words, changes, hash_grams, hash_stems, look_up, maybe_present, slices
 
 # Words, pairs of neighbours, and pairs that skip a word, as (size, stride).
 GRAMS = ((1, 1), (2, 1), (2, 2))
+# A word also counts as the word made of this many of its first letters, so that its forms share their evidence.
+STEM_LENGTHS = (4, 6)
 
 
 class Settings(NamedTuple):
@@ -36,6 +38,7 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, float]]:
     for some in slices(texts):
         words = bare_words(some)
         grams = [(hash_grams(words.hashes, *gram).astype(np.uint32), (gram[0] - 1) * gram[1]) for gram in GRAMS]
+        grams += [(hash_grams(stems, 1).astype(np.uint32), 0) for stems in hash_stems(words, STEM_LENGTHS)]
         for first, last in pairwise(words.offsets.tolist()):
             own = np.sort(np.concatenate([hashes[first : max(first, last - reach)] for hashes, reach in grams]))
             yield own[changes(own)], (100 / max(10, last - first)) ** 0.25

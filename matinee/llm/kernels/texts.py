@@ -1,6 +1,6 @@
 """Cutting Arrow string columns into bounded slices, words and 64-bit hashes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -147,6 +147,14 @@ def bare_words(texts: pa.Array) -> Words:
     return _words(data, bounds, inside)
 
 
+def hash_stems(words: Words, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each length, the hashes of the words when cut to that many code points."""
+    begins = np.flatnonzero(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
+    first = code_points(words.data, words.starts)
+    for length in lengths:
+        yield hash_spans(words.data, words.starts, np.minimum(words.ends, begins.take(first + length, mode="clip")))
+
+
 def code_points(data: bytes, positions: np.ndarray) -> np.ndarray:
     """How many code points come before each byte position."""
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)

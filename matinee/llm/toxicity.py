@@ -1,4 +1,7 @@
-"""A sparse linear toxicity classifier over hashed word n-grams and skip-grams."""
+"""A sparse linear toxicity classifier over hashed word n-grams and skip-grams.
+
+Single words also count by their stems, so a few labels cover the many forms of an inflected word.
+"""
 
 import math
 from dataclasses import dataclass
@@ -47,7 +50,7 @@ def fit_toxicity(
 
     The examples are dealt by hash into shards of about ``shard_bytes``. Each task runs FTRL-proximal
     on one shard and the weights are averaged, so the model does not depend on the cluster. L1 leaves
-    a few thousand weights; the ``max_weights`` largest bound what is collected and broadcast.
+    few weights; the ``max_weights`` largest bound what is collected and broadcast.
     """
     distinct = examples.where("toxic IN (0, 1)").groupBy(whole_text().alias("text"))
     distinct = store(distinct.agg(F.max("toxic").cast("int").alias("toxic")))

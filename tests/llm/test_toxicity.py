@@ -8,6 +8,7 @@ import pytest
 
 from matinee.llm import toxicity
 from matinee.llm.kernels import ftrl
+from matinee.llm.kernels.texts import bare_words, hash_stems
 from tests.compare import rows
 from tests.llm import corpus
 
@@ -38,6 +39,18 @@ def test_words_pairs_and_skip_pairs_are_learned_with_few_weights(model, numbered
     assert len(model.features) < 100
 
 
+def test_unseen_forms_of_an_offending_word_are_recognised(table, numbered):
+    texts = [f"{corpus.prose(seed, 40)} {'зорный' if seed % 3 else 'зоркий'}{seed}" for seed in range(180)]
+    examples = table([(text, int(seed % 3 == 0)) for seed, text in enumerate(texts[:150])], "text string, toxic int")
+    scored = toxicity.score_toxicity(numbered(texts[150:]), toxicity.fit_toxicity(examples))
+    assert rows(scored, "doc_id", "predicted") == [(seed, int(seed % 3 == 0)) for seed in range(30)]
+
+
+def test_stems_are_cut_at_code_points():
+    (stems,) = hash_stems(bare_words(pa.array(["Ärgerlich né", "", "日本語の文章 x"])), [4])
+    assert np.array_equal(stems, bare_words(pa.array(["ärge né 日本語の x"])).hashes)
+
+
 def test_the_end_of_a_text_counts(model, numbered):
     text = corpus.prose("long", 20_000)
     clean, offending = rows(toxicity.score_toxicity(numbered([text, f"{text} zork"]), model), "doc_id", "score")
