@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee import limits
 from matinee.llm.frames import row_key, text_udf, unwrap, whole_text, wrap
 from matinee.llm.kernels import cgk
-from matinee.operators.skew import join_lookup
+from matinee.llm.lookups import join_sparse
 from matinee.sources.scratch import store
 
 # A generous estimate of the index that a byte of benchmark text gives; it only sets the first cut.
@@ -94,11 +94,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated``, and for such rows the ``closest_item`` (the lowest id of a tie) and its ``edits``."""
     closest = _matches(docs, benchmark, matching).groupBy("row").agg(F.min(F.struct("edits", "item_id")).alias("best"))
-    joined = join_lookup(wrap(docs, row=row_key()), store(closest), "row", "left", row_bytes=80)
+    joined = join_sparse(wrap(docs, row=row_key()), store(closest), "row", "left", row_bytes=80)
     return unwrap(joined, {"contaminated": F.isnotnull("best"), "closest_item": "best.item_id", "edits": "best.edits"})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that match no item, unchanged. Rows are judged by their own text, whatever their ids."""
     tainted = store(_matches(docs, benchmark, matching).select("row").distinct())
-    return unwrap(join_lookup(wrap(docs, row=row_key()), tainted, "row", "left_anti", row_bytes=48))
+    return unwrap(join_sparse(wrap(docs, row=row_key()), tainted, "row", "left_anti", row_bytes=48))

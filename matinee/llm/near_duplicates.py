@@ -28,6 +28,7 @@ from matinee.llm.components import connected_components, relabel
 from matinee.llm.frames import row_key, text_udf, unwrap, whole_text, wrap
 from matinee.llm.kernels import minhash
 from matinee.llm.kernels.texts import release_memory
+from matinee.llm.lookups import join_sparse
 from matinee.operators.skew import find_hot_keys, join_large_lookup, join_lookup
 from matinee.sources.scratch import store
 
@@ -123,7 +124,7 @@ def _choose_anchors(met: DataFrame, nodes: DataFrame, rule: minhash.Rule) -> Dat
 def _with_texts(nodes: DataFrame, docs: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Add each node's ``text``. Most nodes share a list by chance, so texts are fetched only to confirm a link."""
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    return join_lookup(texts, store(nodes), "row", row_bytes=row_bytes).drop("row").dropDuplicates(["node"])
+    return join_sparse(texts, store(nodes), "row", "inner", row_bytes).dropDuplicates(["row"]).drop("row")
 
 
 def _place(nodes: DataFrame, docs: DataFrame, rule: minhash.Rule, block_bytes: int) -> DataFrame:
@@ -259,8 +260,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = _with_winners(docs, similarity).where("winner IS NOT NULL").groupBy("row", F.expr("row = winner AS wins"))
     affected = store(copies.count().where("NOT wins OR count > 1").drop("count"))
     rows = wrap(docs, row=row_key())
-    kept = join_lookup(rows, affected, "row", "left_anti", row_bytes=48)
+    kept = join_sparse(rows, affected, "row", "left_anti", row_bytes=48)
     if not affected.where("wins").isEmpty():
-        repeated = join_lookup(rows, affected.where("wins"), "row", "left_semi", row_bytes=48)
+        repeated = join_sparse(rows, affected.where("wins"), "row", "left_semi", row_bytes=48)
         kept = kept.unionByName(repeated.groupBy("row").agg(F.min_by("doc", F.to_json("doc")).alias("doc")))
     return unwrap(kept)

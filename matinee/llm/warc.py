@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from matinee.llm.frames import use_small_batches
 from matinee.llm.kernels import archives
+from matinee.llm.lookups import join_sparse
 from matinee.operators.skew import join_lookup
 from matinee.sources import files
 from matinee.sources.scratch import store
@@ -41,7 +42,7 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    planned = join_lookup(pages, store(originals.drop("copies")), "digest", "left", row_bytes=64)
+    planned = join_sparse(pages, store(originals.drop("copies")), "digest", "left", row_bytes=64)
     return planned.select("page_id", "url", "payload", F.nullif("original", "page_id").alias("original"))
 
 
