@@ -47,11 +47,17 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder, and return its path with the scheme and host of its file system."""
+    """Create a folder, and return its :func:`qualified` path."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
