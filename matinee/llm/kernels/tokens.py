@@ -1,27 +1,39 @@
 """Token ids of whole texts, by a vocabulary in the format of the ``tokenizers`` library."""
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from matinee.kernels.arrays import gather, offsets_of
+from matinee.kernels.arrays import offsets_of, to_numpy
 from matinee.llm.kernels.texts import byte_table, classify, flat, ranges_within, slices, spread
 
-# A word is encoded once in this much text, however often it occurs there.
+# The distinct words of this much text are looked up at once.
 REUSE_BYTES = 16 * 2**20
+# An encoder starts afresh once the words that it remembers, with their ids, take this much memory.
+MEMORY_BYTES = 48 * 2**20
 
-# How byte-level BPE cuts a text before merging.
+# How byte-level BPE cuts a text before merging, and how BPE with word ends does, which drops white space.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+# Normalisers that never reach from one word into the next.
+_WITHIN_WORDS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 _LETTER = byte_table(bytes.isalpha)
 _OTHER_ASCII = byte_table(lambda byte: byte.isascii() and not byte.isalpha())
 _VISIBLE = byte_table(lambda byte: b"!" <= byte <= b"~")
 _SPACE = byte_table(lambda byte: byte == b" ")
+_WHITE_SPACE = byte_table(bytes.isspace)
 
 
 def _is_plain_byte_bpe(layout: dict) -> bool:
@@ -45,67 +57,125 @@ def _ranks(layout: dict) -> dict[bytes, int]:
     return {token.translate(restore).encode("latin-1"): rank for token, rank in vocabulary if rank not in special}
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut only where ``_PRE_TOKEN`` is sure to cut them, and each text's first part."""
-    data, bounds = flat(texts)
-    cut = np.zeros(len(data) + 1, np.uint8)
-    cut[:-2] = classify(data, _SPACE)[:-1] & classify(data, _VISIBLE)[1:]
-    cut[bounds[1:] - 1] = False
-    cut[1:-1] |= classify(data, _LETTER)[:-1] & classify(data, _OTHER_ASCII)[1:]
-    cut[bounds] = True
-    edges = np.flatnonzero(cut.view(bool))
-    parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return parts, np.searchsorted(edges, bounds)
+def _drops_white_space(layout: dict) -> bool:
+    """Whether only the matches of ``_WORD`` are encoded, each on its own and always alike."""
+
+    def steps(stage: dict | None, name: str) -> list[dict]:
+        return stage.get(name, [stage]) if stage else []
+
+    split = {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True}
+    cutters = steps(layout["pre_tokenizer"], "pretokenizers")
+    return (
+        cutters[:1] == [split]
+        and all(cutter["type"] == "ByteLevel" for cutter in cutters[1:])
+        and all(step in _WITHIN_WORDS for step in steps(layout["normalizer"], "normalizers"))
+        and not layout["model"].get("dropout")
+    )
+
+
+def _is_literal(token: dict) -> bool:
+    """Whether an added token is found by its spelling alone, whatever stands around it."""
+    return not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
+
+
+def as_binary(lengths: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as a column of their bytes."""
+    buffers = [None, pa.py_buffer(ids.itemsize * offsets_of(lengths)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
 class Encoder:
-    """Gives the ids of ``tokenizers``, without added special tokens; their strings are ordinary text.
+    """Gives the ids of ``tokenizers``. No special token is added, but one that a text spells out gets its id.
 
-    Byte-level BPE never merges across words, so each distinct word is encoded once, and ordinary
-    short words by the faster ``tiktoken`` with the same vocabulary. Other vocabularies get whole texts.
+    BPE never merges across words, so each distinct word is encoded once and remembered. For byte-level
+    BPE, ordinary short words go through the faster ``tiktoken`` with the same vocabulary. A vocabulary
+    whose word boundaries are not known here gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._definition, self._quick = definition, None
-        if _is_plain_byte_bpe(layout := json.loads(definition)):
+        layout, self._definition, self._quick = json.loads(definition), definition, None
+        literal = all(map(_is_literal, layout["added_tokens"]))
+        if literal and _is_plain_byte_bpe(layout):
             self._quick = tiktoken.Encoding("", pat_str=_PRE_TOKEN, mergeable_ranks=_ranks(layout), special_tokens={})
+        self._drops_white_space = literal and _drops_white_space(layout)
+        self._added = {token["content"] for token in layout["added_tokens"]}
+        longest_first = (re.escape(token.encode()) for token in sorted(self._added, key=len, reverse=True))
+        self._added_pattern = re.compile(b"|".join(longest_first))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut only where the tokenizer is sure to cut them, and each text's first part."""
+        if not (self._quick or self._drops_white_space):
+            return texts.cast(pa.large_string()), np.arange(len(texts) + 1)
+        data, bounds = flat(texts)
+        cut = np.zeros(len(data) + 1, np.uint8)
+        if self._quick:
+            cut[:-2] = classify(data, _SPACE)[:-1] & classify(data, _VISIBLE)[1:]
+        else:
+            cut[:-1] = classify(data, _WHITE_SPACE)
+        cut[1:-1] |= classify(data, _LETTER)[:-1] & classify(data, _OTHER_ASCII)[1:]
+        # An added token ends the text before it, just as the next text does.
+        ends = [bounds]
+        if self._added and self._added_pattern.search(data):
+            for found in chain.from_iterable(self._added_pattern.finditer(data, *text) for text in pairwise(bounds)):
+                cut[found.start() : found.end()] = False
+                ends.append(found.span())
+        ends = np.concatenate(ends)
+        cut[ends - 1] = False
+        cut[ends] = True
+        edges = np.flatnonzero(cut.view(bool))
+        parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return parts, np.searchsorted(edges, bounds)
+
     def _encode_part(self, part: str) -> list[int]:
         # The two libraries may know different Unicode versions, which agree on the older scripts.
-        if self._quick and len(part) <= 64 and (part.isascii() or ord(max(part)) < 0x800):
+        if self._quick and len(part) <= 64 and (part.isascii() or ord(max(part)) < 0x800) and part not in self._added:
             return self._quick.encode_ordinary(part)
         return self._tokenizer.encode(part, add_special_tokens=False).ids
 
-    def _encode_distinct(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each text's first part, each part's number among the distinct ones, and their offsets and ids."""
-        parts, firsts = _cut_words(texts) if self._quick else (texts, np.arange(len(texts) + 1))
-        parts = parts.dictionary_encode()
-        counts, ids = [], [np.empty(0, "<u4")]
-        for some in slices(parts.dictionary, 2**16):
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of some distinct words that are new. Returns where each word's ids are remembered."""
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        wanted, places = to_numpy(pc.index_in(self._words, words), fill=-1), np.full(len(words), -1, np.int32)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new, ids = words.filter(places < 0), [self._ids]
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        for some in slices(new, 2**16):
             encoded = [self._encode_part(part) for part in some.to_numpy(zero_copy_only=False)]
-            counts += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        return firsts, parts.indices.to_numpy(), offsets_of(counts), np.concatenate(ids)
+            ids.append(as_binary(list(map(len, encoded)), np.fromiter(chain.from_iterable(encoded), "<u4")))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
+        return places
+
+    def _encode_distinct(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's first part, each part's number among the distinct ones, and their ids as bytes."""
+        parts, firsts = self._cut(texts)
+        parts = parts.dictionary_encode()
+        places = self._learn(parts.dictionary)
+        return firsts, parts.indices.to_numpy(), self._ids.take(places)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        firsts, numbers, offsets, _ = self._encode_distinct(texts)
-        return np.diff(offsets_of(np.diff(offsets)[numbers])[firsts])
+        firsts, numbers, ids = self._encode_distinct(texts)
+        return np.diff(offsets_of(pc.binary_length(ids).to_numpy()[numbers])[firsts]) // 4
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few texts at a time: where the ids of each begin, and all their ids."""
-        firsts, numbers, offsets, ids = self._encode_distinct(texts)
+        firsts, numbers, ids = self._encode_distinct(texts)
         for first, last in ranges_within(np.diff(firsts) + 1, 2**16):
-            part, position = gather(offsets, numbers[firsts[first] : firsts[last]])
-            yield np.searchsorted(part, firsts[first : last + 1] - firsts[first]), ids[position]
+            taken = ids.take(numbers[firsts[first] : firsts[last]])
+            offsets = offsets_of(pc.binary_length(taken).to_numpy())[firsts[first : last + 1] - firsts[first]] // 4
+            yield offsets, np.frombuffer(taken.buffers()[2] or b"", "<u4", offsets[-1])
 
 
 def cut_pieces(offsets: np.ndarray, ids: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, dict]:
@@ -117,6 +187,5 @@ def cut_pieces(offsets: np.ndarray, ids: np.ndarray, capacity: int, end_id: int)
     text, piece = spread(-(-sizes // capacity))
     end = (sizes[text] - 1) % capacity + 1 + piece * capacity
     length = np.minimum(end, capacity)
-    buffers = [None, pa.py_buffer(4 * offsets_of(length)), pa.py_buffer(ids)]
-    content = pa.Array.from_buffers(pa.large_binary(), len(text), buffers).cast(pa.binary())
+    content = as_binary(length, ids).cast(pa.binary())
     return text, {"piece": piece.astype(np.int32), "start": end - length, "length": length, "ids": content}

@@ -20,16 +20,23 @@ from matinee.sources.scratch import store
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
-def share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a ``tokenizers`` file to the executors; by default, the one in the folder ``$TOKENIZER_DIR``."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
+def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
+    """The path of a ``tokenizers`` file in the folder ``$TOKENIZER_DIR``."""
+    if "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
-    path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
+    """Send a ``tokenizers`` file to the executors; by default, that of :func:`vocabulary_path`."""
+    return spark.sparkContext.broadcast(Path(path or vocabulary_path()).read_text(encoding="utf-8"))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``n_tokens``, the encoded length of the whole text without special tokens; 0 if it is null."""
+    """Add ``n_tokens``, the encoded length of the whole text however long; 0 if it is null or empty.
+
+    No special token is added. Every row stays, also a repeated one, and a column of that name is replaced.
+    """
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
     return docs.withColumn("n_tokens", text_udf("bigint", lambda: Encoder(vocabulary.value).count, REUSE_BYTES))
 
@@ -42,6 +49,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     - ``truncated_tokens`` is what is left of ``total_tokens`` if this length is the context limit.
 
     Every row counts, also a repeated one. Null texts have length 0, and no documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     counts = store(count_tokens(docs, tokenizer_path).groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     sums = {"docs_at_least": F.col("n_docs"), "tokens_at_least": F.col("n_docs") * F.col("n_tokens")}

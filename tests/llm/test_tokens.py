@@ -1,7 +1,6 @@
 """Token counts and packing, against the ``tokenizers`` library and direct definitions."""
 
 import itertools
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matinee.llm import packing, token_counts
-from matinee.llm.kernels import bins
+from matinee.llm.kernels import bins, tokens
 from matinee.llm.kernels.tokens import Encoder
 from tests.compare import rows
 from tests.llm import corpus
@@ -25,12 +24,11 @@ EXAMPLES = settings(max_examples=300, deadline=None, derandomize=True, database=
 
 
 def vocabulary_path(name: str = token_counts.DEFAULT_VOCABULARY) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], name)
+    return Path(token_counts.vocabulary_path(name))
 
 
 def direct_encoder(path: Path):
     tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -63,6 +61,38 @@ def test_both_libraries_agree_on_every_token_and_every_character_of_the_quick_pa
     assert encoded(encoder, texts) == list(map(ids_of, texts))
 
 
+@pytest.fixture(scope="module")
+def word_coders():
+    path = vocabulary_path("word_bpe_49k.json")
+    return Encoder(path.read_text(encoding="utf-8")), direct_encoder(path)
+
+
+@EXAMPLES
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *"ΣİK<\u0338S"]), max_size=12).map("".join), max_size=4))
+def test_so_does_a_vocabulary_that_drops_white_space(word_coders, texts):
+    encoder, ids_of = word_coders
+    assert encoded(encoder, texts) == list(map(ids_of, texts))
+
+
+def test_a_special_token_in_a_text_gets_its_own_id(encoder, ids_of):
+    end = "<|endoftext|>"
+    texts = [f"{end}a", f"Hello {end} world", f"a\n\n {end}", end * 2, end[:5], end[5:], f"!{end}?"]
+    assert encoded(encoder, texts) == list(map(ids_of, texts)) and ids_of(texts[1])[2] == 50256
+
+
+def test_an_encoder_that_forgets_its_words_gives_the_same_ids(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 3000)
+    for seed in range(6):
+        assert encoded(encoder, [corpus.prose(seed)]) == [ids_of(corpus.prose(seed))]
+
+
+def test_a_vocabulary_with_unknown_word_boundaries_gets_whole_texts():
+    tokenizer = Tokenizer.from_file(str(vocabulary_path()))
+    tokenizer.pre_tokenizer.add_prefix_space = True
+    texts = [text or "" for text in corpus.ODD_TEXTS[:-1]]
+    assert encoded(Encoder(tokenizer.to_str()), texts) == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_another_kind_of_vocabulary(numbered):
     path, texts = vocabulary_path("word_bpe_49k.json"), corpus.ODD_TEXTS[:-1]
     counted = token_counts.count_tokens(numbered(texts), str(path))
