@@ -1,5 +1,6 @@
 """Cutting Arrow string columns into bounded slices, words and 64-bit hashes."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -55,6 +56,23 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[first:last]
 
 
+def cut_long(texts: pa.Array, boundary: re.Pattern, max_bytes: int = SLICE_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """The texts as parts, and the text of each part. A part ends at the first ``boundary`` after ``max_bytes``."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    edges, rows = [], []
+    for row in np.flatnonzero(np.diff(bounds) > max_bytes):
+        position = bounds[row]
+        while found := boundary.search(memoryview(data), position + max_bytes, bounds[row + 1]):
+            edges.append(position := found.start())
+            rows.append(row)
+    if not edges:
+        return texts, np.arange(len(texts))
+    rows, edges = (np.sort(np.append(*both)) for both in ((np.arange(len(texts)), rows), (bounds, edges)))
+    return pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(edges), data), rows
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker lives on after its task, and would keep its peak size."""
     pa.default_memory_pool().release_unused()
