@@ -10,8 +10,10 @@ from matinee.llm import (
     packing,
     pii,
     quality,
+    search,
     sharding,
     token_counts,
+    token_store,
     toxicity,
     warc,
 )
@@ -21,6 +23,7 @@ from matinee.sources import files
 from matinee.sources.scratch import shared_folder, store
 
 N_SHARDS = 8
+STORE_VOCABULARY = "word_bpe_49k.json"
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +113,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     identified = language.identify_language(docs, language.fit_languages(docs.where(~held_out())))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents of the whole corpus that match each benchmark item best, by BM25."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's ids to a compressed store and read them back: their place, number and checksum."""
+    folder = files.join(files.make_temporary_folder(spark, shared_folder(spark)), "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    token_store.write_tokens(docs, folder, token_counts.vocabulary_path(STORE_VOCABULARY))
+    read = token_store.read_tokens(spark, folder)
+    return read.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32", "n_bytes")

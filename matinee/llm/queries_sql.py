@@ -39,3 +39,36 @@ reachable AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+BENCHMARK_SEARCH = r"""
+WITH
+texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark
+),
+counts AS MATERIALIZED (
+    SELECT is_doc, id, term, count(*) AS tf
+    FROM (
+        SELECT is_doc, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+),
+lengths AS MATERIALIZED (SELECT id, sum(tf) AS n FROM counts WHERE is_doc GROUP BY id),
+norms AS (SELECT id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS norm FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts WHERE is_doc GROUP BY term
+),
+scores AS (
+    SELECT asked.id AS item_id, held.id AS doc_id,
+           sum(weight * (1000000000 * held.tf // (1000 * held.tf + 8 * norm)))::BIGINT AS score
+    FROM counts asked JOIN counts held USING (term) JOIN weights USING (term) JOIN norms ON norms.id = held.id
+    WHERE held.is_doc AND NOT asked.is_doc
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

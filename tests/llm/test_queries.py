@@ -29,10 +29,10 @@ def with_documents(spark, small_tables):
     return run
 
 
-@pytest.mark.parametrize("name", ["archive_round_trip", "near_duplicate_groups"])
+@pytest.mark.parametrize("name", ["archive_round_trip", "near_duplicate_groups", "benchmark_search"])
 def test_query_equals_its_sql(spark, small_tables, name):
     database = duckdb.connect()
-    for view in ("documents", "pages"):
+    for view in ("documents", "pages", "benchmark"):
         database.execute(f"CREATE VIEW {view} AS FROM read_parquet('{table_path(small_tables, view)}')")
     expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert_same_table(getattr(queries, name)(spark, small_tables).toArrow(), expected)
