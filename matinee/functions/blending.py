@@ -30,22 +30,3 @@ def blend_parts(entry: Column, ranges: Column, cold: Column, rule: BlendRule) ->
     prior = F.when(cold & entry.pop_rank.between(1, rule.prior_depth), rule.prior_weight / entry.pop_rank)
     parts = {"content_part": content, "factor_part": factor, "prior_part": prior.otherwise(0.0)}
     return {name: F.when(entry.score.isNotNull(), part) for name, part in parts.items()}
-
-
-def rescaled_bound(score: Column, own: Column, ranges: Column, cold: Column, rule: BlendRule) -> Column:
-    """The most that an item of a block gets under ``ranges``, if under the block's ``own`` it gets ``score`` at most.
-
-    Each part shrinks by the ratio of its two ranges and gains an offset. The total is highest if the
-    part that shrinks least makes up as much of the score as its weight allows.
-    """
-    if min(rule.content_weight, rule.factor_weight, rule.prior_weight) < 0:
-        return F.lit(float("inf"))
-    offsets, ratios = [], []
-    for side, weight in _weights(cold, rule).items():
-        width = _width(own, side)
-        start = F.when(width >= FLAT_RANGE, own[f"{side}_low"]).when(width >= 0, own[f"{side}_high"])
-        offsets.append(_scaled(start, ranges, side, weight))
-        ratios.append(F.when(width >= FLAT_RANGE, width / _width(ranges, side)).otherwise(0.0))
-    text, other = ratios[0], F.when(cold, 1.0).otherwise(ratios[1])
-    room = F.when(text > other, rule.content_weight).when(cold, rule.prior_weight).otherwise(rule.factor_weight)
-    return sum(offsets) + F.least(text, other) * score + F.abs(text - other) * F.least(score, room)

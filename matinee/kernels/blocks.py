@@ -12,6 +12,27 @@ from matinee.kernels.pages import Pages
 # A term is common if more than this share of the items have it; at most this many are.
 COMMON_TERM_SHARE = 1 / 64
 MAX_COMMON_TERMS = 128
+_PACKED_ENTRY = np.dtype([("term", "<i8"), ("weight", "<f8")])
+
+
+def pack_vectors(vectors: pa.Array) -> pa.Array:
+    """Vectors over term ids with each as its bytes, which Spark moves much faster than a list of structs."""
+    if not pa.types.is_list(vectors.type):
+        return vectors
+    offsets, entries = ragged(vectors)
+    packed = np.rec.fromarrays([to_numpy(entries.field(name)) for name in _PACKED_ENTRY.names], _PACKED_ENTRY)
+    buffers = [None, pa.py_buffer(offsets * packed.itemsize), pa.py_buffer(packed.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(vectors), buffers).cast(pa.binary())
+
+
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row offsets, terms and weights of plain or packed vectors."""
+    if pa.types.is_list(vectors.type):
+        offsets, entries = ragged(vectors)
+        return offsets, entries.field("term"), to_numpy(entries.field("weight"))
+    packed = np.frombuffer(b"".join(to_numpy(vectors)), _PACKED_ENTRY)
+    offsets = offsets_of(to_numpy(pc.binary_length(vectors))) // packed.itemsize
+    return offsets, pa.array(packed["term"]), packed["weight"]
 
 
 class Workspace:
@@ -63,10 +84,9 @@ class TermIndex:
 
     def align(self, vectors) -> np.ndarray:
         """Vectors from elsewhere, over this index's terms."""
-        offsets, entries = ragged(vectors)
-        columns = to_numpy(pc.index_in(entries.field("term"), self.terms), fill=-1)
+        offsets, terms, weights = _entries(vectors)
+        columns = to_numpy(pc.index_in(terms, self.terms), fill=-1)
         known = columns >= 0
-        weights = to_numpy(entries.field("weight"))
         return self._dense(len(vectors), owners(offsets)[known], columns[known], weights[known])
 
     def _dense(self, n_rows, rows, columns, weights) -> np.ndarray:

@@ -16,6 +16,11 @@ FLAT_RANGE = 1e-8
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def tie_level(scores: np.ndarray) -> np.ndarray:
+    """Scores as the whole numbers by which they are ranked."""
+    return np.floor(scores * 10.0**TIE_DECIMALS + 0.5)
+
+
 class Chunk:
     """A few lists facing a block. Raw scores are computed once and shared by all rules."""
 
@@ -61,12 +66,14 @@ class Chunk:
         return pa.array(scores, mask=~inside)
 
     def bounds(self, side: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each list's lowest and highest raw score: over all blocks if given, else in this one."""
-        if "ranges" in self.lists.schema.names:
-            return tuple(to_numpy(self.lists["ranges"].field(f"{side}_{end}")) for end in ("low", "high"))
+        """Each list's lowest and highest raw score, in this block or in the ``ranges`` that it brings along."""
         if side not in self._bounds:
             raw = self.raw(side)
-            self._bounds[side] = raw.min(1, initial=np.inf), raw.max(1, initial=-np.inf)
+            low, high = raw.min(1, initial=np.inf), raw.max(1, initial=-np.inf)
+            if "ranges" in self.lists.schema.names:
+                least, most = (to_numpy(self.lists["ranges"].field(f"{side}_{end}")) for end in ("low", "high"))
+                low, high = np.minimum(low, least), np.maximum(high, most)
+            self._bounds[side] = low, high
         return self._bounds[side]
 
     def scale(self, side: str, weights, out: np.ndarray) -> np.ndarray:
@@ -95,8 +102,7 @@ class Chunk:
 
     def top(self, row: np.ndarray, column: np.ndarray, score: np.ndarray) -> Entries:
         """The first ``k`` of each list's candidates."""
-        level = np.floor(score * 10.0**TIE_DECIMALS + 0.5)
-        order = np.lexsort((self.block.ids[column], -level, row))
+        order = np.lexsort((self.block.ids[column], -tie_level(score), row))
         starts = offsets_of(np.bincount(row, minlength=len(self.k)))
         kept = order[np.arange(len(row)) - starts[row[order]] < self.k[row[order]]]
         return row[kept], column[kept], score[kept]

@@ -7,15 +7,25 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import offsets_of, to_lists
 from matinee.kernels.blocks import ItemBlock
-from matinee.kernels.chunks import Chunk
+from matinee.kernels.chunks import Chunk, Entries
 from matinee.kernels.rules import Rule
 
 # How many scores of one kind exist at once in a task.
 CHUNK_SCORES = 2**20
 
+LISTS_SCHEMA = (
+    "list_id bigint, user_id bigint, k int, cold boolean, rule int, "
+    "entries array<struct<item_id: bigint, score: double, pop_rank: bigint>>"
+)
+DETAILED_SCHEMA = (
+    LISTS_SCHEMA.removesuffix(">>") + ", text: double, factor: double>>, "
+    "ranges struct<text_low: double, text_high: double, factor_low: double, factor_high: double>"
+)
 
-def _chunks(lists: pa.RecordBatch, block: ItemBlock) -> Iterator[Chunk]:
-    width = max(1, block.with_factors.stop, len(block.text.terms), len(block.text.weights) // 16)
+
+def chunks(lists: pa.RecordBatch, block: ItemBlock, min_width: int = 1) -> Iterator[Chunk]:
+    """The lists in runs for which a matrix over the block, or over ``min_width`` columns, stays small."""
+    width = max(1, min_width, block.with_factors.stop, len(block.text.terms), len(block.text.weights) // 16)
     step = max(8, CHUNK_SCORES // width)
     return (Chunk(lists.slice(start, step), block) for start in range(0, len(lists), step))
 
@@ -24,24 +34,32 @@ def _struct(fields: dict) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def as_lists(chunk: Chunk, number: int, entries: Entries, detailed: bool) -> dict:
+    """The entries of the rule with that number, as the columns of ``LISTS_SCHEMA`` or ``DETAILED_SCHEMA``."""
+    (rows, columns, scores), sides = entries, ("text", "factor") if detailed else ()
+    entry = {
+        "item_id": chunk.block.ids[columns],
+        "score": pa.array(scores, mask=np.isnan(scores)),
+        "pop_rank": chunk.block.pop_ranks[columns],
+        **{side: chunk.raw_at(side, rows, columns) for side in sides},
+    }
+    ranges = {f"{side}_{end}": bound for side in sides for end, bound in zip(("low", "high"), chunk.bounds(side))}
+    return {
+        **{name: chunk.lists[name] for name in ("list_id", "user_id", "k", "cold")},
+        "rule": np.full(len(chunk.k), number, np.int32),
+        "entries": to_lists(offsets_of(np.bincount(rows, minlength=len(chunk.k))), _struct(entry)),
+        **({"ranges": _struct(ranges)} if detailed else {}),
+    }
+
+
 def rank_batch(lists: pa.RecordBatch, block: ItemBlock, rules: Sequence[Rule], detailed: bool = False) -> pa.Table:
     """One row per list and rule, holding the list's ``entries`` from this block in rank order.
 
     ``detailed`` adds each entry's raw scores, and the ``ranges`` by which a blend scales them.
     """
-    parts, sides = [], ("text", "factor") if detailed else ()
-    for chunk in _chunks(lists, block):
-        kept = {name: chunk.lists[name] for name in ("list_id", "user_id", "k", "cold")}
-        ranges = {f"{side}_{end}": bound for side in sides for end, bound in zip(("low", "high"), chunk.bounds(side))}
-        for number, rule in enumerate(rules):
-            rows, columns, scores = rule.entries(chunk)
-            entry = {
-                "item_id": block.ids[columns],
-                "score": pa.array(scores, mask=np.isnan(scores)),
-                "pop_rank": block.pop_ranks[columns],
-                **{side: chunk.raw_at(side, rows, columns) for side in sides},
-            }
-            entries = to_lists(offsets_of(np.bincount(rows, minlength=len(chunk.k))), _struct(entry))
-            listed = {**kept, "rule": np.full(len(chunk.k), number, np.int32), "entries": entries}
-            parts.append(pa.table(listed | ({"ranges": _struct(ranges)} if detailed else {})))
+    parts = (
+        pa.table(as_lists(chunk, number, rule.entries(chunk), detailed))
+        for chunk in chunks(lists, block)
+        for number, rule in enumerate(rules)
+    )
     return pa.concat_tables(parts).combine_chunks()

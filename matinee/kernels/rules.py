@@ -1,11 +1,19 @@
-"""The rules by which a recommender turns raw scores into list entries."""
+"""The rules by which a recommender turns raw scores into list entries.
+
+A rule's ``entries`` are each list's best items of a block. Its ``ceilings`` are the most that any item of a page of
+an index can score for each list, or minus infinity if the page has no candidate.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from matinee.kernels.chunks import TIE_MARGIN, Chunk, Entries
+from matinee.kernels.bounds import SLACK, Bounds
+from matinee.kernels.chunks import FLAT_RANGE, TIE_MARGIN, Chunk, Entries
+
+# The ceiling of a page that has only padding to offer, which ranks below every score.
+PADDING_CEILING = -1e100
 
 
 def _concatenate(parts: Sequence[Entries]) -> Entries:
@@ -24,6 +32,9 @@ class TextRule:
         above = 0.0 if self.positive_only else -np.inf
         return chunk.best(chunk.raw("text"), chunk.block.with_text, above=above)
 
+    def ceilings(self, bounds: Bounds) -> np.ndarray:
+        return np.where(bounds.text_high > 0, bounds.text_high, -np.inf) if self.positive_only else bounds.text_high
+
 
 @dataclass(frozen=True)
 class FactorRule:
@@ -57,6 +68,9 @@ class FactorRule:
             done, depth = depth, 4 * depth
         return found
 
+    def ceilings(self, bounds: Bounds) -> np.ndarray:
+        return bounds.leading_factors(self.n_components)[1] + np.where(bounds.chunk.modelled, self.mean, 0.0)[:, None]
+
 
 @dataclass(frozen=True, eq=False)
 class ProbeRule:
@@ -81,6 +95,9 @@ class ProbeRule:
         filled = ~short[row]
         return _concatenate([(row[filled], column[filled], score[filled]), (np.flatnonzero(short)[place], *exact)])
 
+    def ceilings(self, bounds: Bounds) -> np.ndarray:
+        return FactorRule(self.mean).ceilings(bounds)
+
     def _probe(self, chunk: Chunk, rows: np.ndarray, k: int) -> Entries:
         pages, first, tastes = chunk.block.pages, chunk.block.with_factors.start, chunk.factors[rows]
         n_probes = pages.probes_needed(self.sample, 2 * k, self.recall)
@@ -127,6 +144,21 @@ class BlendRule:
             scores[row, block.with_text] += prior
         return self._padded(chunk, chunk.best(scores, slice(scores.shape[1])))
 
+    def ceilings(self, bounds: Bounds) -> np.ndarray:
+        pages, cold = bounds.pages, bounds.chunk.cold[:, None]
+
+        def part(side: str, highest: np.ndarray, weight: float) -> np.ndarray:
+            low, high = (end[:, None] for end in bounds.chunk.bounds(side))
+            wide = high - low >= FLAT_RANGE
+            share = (highest - np.where(wide, low, 0)) / np.where(wide, high - low, 1)
+            return share.clip(0, 1) * (wide * max(weight, 0))
+
+        ranks = np.where((pages.best_ranks > 0) & (pages.best_ranks <= self.prior_depth), pages.best_ranks, np.inf)
+        rest = np.where(cold, max(self.prior_weight, 0) / ranks, part("factor", bounds.factors[1], self.factor_weight))
+        scores = (part("text", bounds.text_high, self.content_weight) + rest) * (1 + SLACK)
+        otherwise = np.where(pages.best_ranks > 0, PADDING_CEILING, -np.inf)
+        return np.where(pages.has_text | pages.has_factors & ~cold, scores, otherwise)
+
     @staticmethod
     def _padded(chunk: Chunk, entries: Entries) -> Entries:
         rows, columns, _ = entries

@@ -40,6 +40,18 @@ class Audience(Protocol):
         """``list_id, item_id``."""
 
 
+def typed_lists(lists: DataFrame) -> DataFrame:
+    """An audience's lists with the types that scoring tasks expect, and whether each is ``cold``."""
+    return lists.withColumns(
+        {
+            "list_id": F.expr("bigint(list_id)"),
+            "user_id": F.expr("bigint(user_id)"),
+            "k": F.expr("int(k)"),
+            "cold": F.expr("NOT has_history OR factors IS NULL"),
+        }
+    )
+
+
 def _without_factors(lists: DataFrame) -> DataFrame:
     return lists.withColumn("factors", F.expr("CAST(NULL AS array<double>)"))
 

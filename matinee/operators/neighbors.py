@@ -9,12 +9,12 @@ from matinee import limits
 from matinee.functions.scores import comparable
 from matinee.kernels.arrays import to_lists
 from matinee.kernels.blocks import ItemBlock
-from matinee.kernels.ranking import rank_batch
+from matinee.kernels.ranking import LISTS_SCHEMA, rank_batch
 from matinee.kernels.rules import TextRule
 from matinee.operators import skew
 from matinee.operators.audience import Items
 from matinee.operators.content import ContentModel
-from matinee.operators.scoring import LISTS_SCHEMA, Scorer
+from matinee.operators.scoring import Scorer
 from matinee.sources.scratch import measured
 
 POSTINGS_PER_TASK = 500_000

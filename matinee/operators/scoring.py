@@ -2,59 +2,37 @@
 
 Scores exist only inside tasks, as small dense matrices; a task emits at most ``k`` entries per
 list. If the item side fits the broadcast limit, every task holds all of it and the lists stream
-past. Otherwise lists and items are both hashed into blocks within that limit, each pair of blocks
-meets in one task, and the partial lists are merged.
-
-A blend scales by each list's range over all blocks, which no such tile knows. A tile therefore ranks
-deeper than asked, by its own range, and reports raw scores. Once the ranges are merged, a bound shows
-for most tiles that no item they left out belongs to the list. Only the rest are scored again.
+past. Otherwise the items are indexed, and a list is sent only to the blocks that could change it
+(:mod:`matinee.operators.indexed_search`). Both ways give the same lists.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from matinee import limits
-from matinee.functions.blending import blend_parts, rescaled_bound
 from matinee.kernels.blocks import ItemBlock
-from matinee.kernels.chunks import TIE_DECIMALS, TIE_MARGIN
-from matinee.kernels.ranking import rank_batch
-from matinee.kernels.rules import BlendRule, Rule
-from matinee.operators import skew
-from matinee.operators.audience import Audience
+from matinee.kernels.ranking import DETAILED_SCHEMA, LISTS_SCHEMA, rank_batch
+from matinee.kernels.rules import Rule
+from matinee.operators.audience import Audience, typed_lists
 from matinee.operators.content import vector_bytes
 from matinee.operators.factors import FactorModel
+from matinee.operators.indexed_search import IndexedSearch
+from matinee.operators.item_index import build_index
 from matinee.sources.scratch import measured
 
 # A task hands over its lists in portions, so that very long ones do not pile up in memory.
 LISTS_PER_OUTPUT = 1000
 PAIRS_PER_TASK = 2 * 10**9
-# A tile lists this many times the entries that a blend needs.
-BLEND_DEPTH = 4
 
-_VECTOR = "array<struct<term: string, weight: double>>"
 _ITEM_COLUMNS = {
     "item_id": "bigint",
-    "vector": _VECTOR,
+    "vector": "array<struct<term: string, weight: double>>",
     "factors": "array<double>",
     "pop_rank": "bigint",
 }
-LISTS_SCHEMA = (
-    "list_id bigint, user_id bigint, k int, cold boolean, rule int, "
-    "entries array<struct<item_id: bigint, score: double, pop_rank: bigint>>"
-)
-_DETAILED_SCHEMA = (
-    LISTS_SCHEMA.removesuffix(">>") + ", text: double, factor: double>>, "
-    "ranges struct<text_low: double, text_high: double, factor_low: double, factor_high: double>"
-)
-_LIST_COLUMNS = ("list_id", "user_id", "k", "cold", "rule")
 
 
 class Scorer:
@@ -73,14 +51,15 @@ class Scorer:
             for name, kind in _ITEM_COLUMNS.items()
         ]
         item_bytes = vector_bytes() + F.expr("8 * coalesce(array_size(factors), 0)")
-        self._items, self._n_items, size = measured(joined.selectExpr(*columns), "count(*)", F.sum(item_bytes))
-        self._factors = factors
-        self._rank = factors.rank if factors else 0
-        self._has_text = vectors is not None
-        self._n_blocks = self._count_blocks(self._n_items, size)
-        self._shared = None
-        if self._n_blocks == 1:
+        sized = joined.selectExpr(*columns).withColumn("n_bytes", item_bytes)
+        self._items, self._n_items, size = measured(sized, "count(*)", "sum(n_bytes)")
+        self._factors, self._rank = factors, factors.rank if factors else 0
+        self._has_text, self.index = vectors is not None, None
+        if (size or 0) <= limits.max_broadcast_bytes(joined.sparkSession):
             self._shared = joined.sparkSession.sparkContext.broadcast(self._items.toArrow())
+        else:
+            self.index = build_index(self._items, self._n_items, size, self._has_text, factors is not None)
+            self._shared = self.index.shared
 
     @property
     def vectors(self) -> DataFrame:
@@ -89,8 +68,7 @@ class Scorer:
 
     def release(self) -> None:
         """Free the items on the executors. No list of this scorer can be computed afterwards."""
-        if self._shared is not None:
-            self._shared.destroy()
+        self._shared.destroy()
 
     def lists(self, audience: Audience, rules: Sequence[Rule], detailed: bool = False) -> DataFrame:
         """One row per list and rule, even an empty list, with the columns of ``LISTS_SCHEMA``.
@@ -98,8 +76,8 @@ class Scorer:
         ``rule`` is a position in ``rules``. All rules share one pass and the same raw scores.
         ``detailed`` adds those to the entries, and the list's ``ranges`` of them.
         """
-        if self._shared is None:
-            return self._lists_by_blocks(audience, tuple(rules), detailed)
+        if self.index:
+            return IndexedSearch(self.index, self._factors, rules, detailed).lists(audience, self._has_text)
         shared, rank, rules = self._shared, self._rank, tuple(rules)
 
         def fill(batches):
@@ -110,7 +88,7 @@ class Scorer:
 
         n_tasks = limits.task_count(self._items.sparkSession, audience.size() * self._n_items, PAIRS_PER_TASK)
         packed = audience.packed(self._factors, self._items.select("item_id"), n_tasks)
-        return _typed(packed).mapInArrow(fill, _DETAILED_SCHEMA if detailed else LISTS_SCHEMA)
+        return typed_lists(packed).mapInArrow(fill, DETAILED_SCHEMA if detailed else LISTS_SCHEMA)
 
     def entries(self, audience: Audience, rules: Sequence[Rule]) -> DataFrame:
         """The lists as rows: the audience's key, ``rule, rank, item_id, score, cold``."""
@@ -126,149 +104,3 @@ class Scorer:
                 "cold",
             )
         )
-
-    def _lists_by_blocks(self, audience: Audience, rules: tuple[Rule, ...], detailed: bool) -> DataFrame:
-        lists = _typed(audience.lists(self._factors))
-        if self._has_text:
-            lists = lists.join(audience.profiles(self.vectors), "list_id", "left")
-        else:
-            lists = lists.withColumn("profile", F.expr(f"CAST(NULL AS {_VECTOR})"))
-        lists = _with_term_ids(lists, "profile")
-        items = _with_term_ids(self._items, "vector").withColumn("item_block", _block("item_id", self._n_blocks))
-        seen = skew.join_lookup(audience.seen(), items.select("item_id", "item_block"), "item_id")
-        seen = seen.groupBy("list_id", "item_block").agg(F.collect_list("item_id").alias("seen"))
-        lists, seen, n_list_blocks, max_tasks = self._measure_tiles(lists, seen, len(rules))
-        list_block = _block("list_id", n_list_blocks)
-        items_and_seen = items.withColumn("list_block", _every_block(n_list_blocks)).unionByName(
-            seen.withColumn("list_block", list_block), allowMissingColumns=True
-        )
-
-        def over_tiles(copies: DataFrame, schema: str) -> DataFrame:
-            sides = copies.withColumn("list_block", list_block), items_and_seen
-            left, right = (_by_tile(side, n_list_blocks, self._n_blocks, max_tasks) for side in sides)
-            return left.cogroup(right).applyInArrow(_tile_task(rules, self._rank, schema), schema)
-
-        copies = lists.withColumn("item_block", _every_block(self._n_blocks))
-        blends = {number: rule for number, rule in enumerate(rules) if isinstance(rule, BlendRule)}
-        if not blends and not detailed:
-            return _merge_lists(over_tiles(copies, LISTS_SCHEMA))
-        deeper = copies.withColumn("k", F.expr(f"int(least({BLEND_DEPTH}L * greatest(k, 0), {self._n_items + 1}))"))
-        first_pass = over_tiles(deeper, _DETAILED_SCHEMA).withColumnRenamed("k", "depth")
-        settled = _settle(first_pass.join(lists.select("list_id", "k"), "list_id"), blends, self._n_blocks)
-        settled, n_open = measured(settled, "sum(size(open))")
-        found = settled.drop("open")
-        if n_open:
-            reopened = settled.select("list_id", "ranges", F.explode("open").alias("item_block")).distinct()
-            found = found.unionByName(over_tiles(lists.join(reopened, "list_id"), _DETAILED_SCHEMA))
-        plain = F.transform("entries", lambda entry: entry.dropFields("text", "factor"))
-        return _merge_lists(found if detailed else found.drop("ranges").withColumn("entries", plain))
-
-    def _count_blocks(self, n_rows: int, size: float | None) -> int:
-        return max(1, min(n_rows, math.ceil((size or 0) / limits.max_broadcast_bytes(self._items.sparkSession))))
-
-    def _measure_tiles(self, lists: DataFrame, seen: DataFrame, n_rules: int) -> tuple[DataFrame, DataFrame, int, int]:
-        """Both tables stored, enough list blocks for a tile to fit the limit and occupy all tasks, and those tasks."""
-        n_entries = F.least(F.greatest("k", F.lit(0)) * float(BLEND_DEPTH), F.lit(self._n_items / self._n_blocks))
-        list_bytes = vector_bytes("profile") + 8 * self._rank + n_entries * 40 * n_rules
-        lists, n_lists, lists_size = measured(lists, "count(*)", F.sum(list_bytes))
-        seen, seen_size = measured(seen, F.sum(F.size("seen") * (8 / self._n_blocks)))
-        n_tasks = 2 * limits.task_count(lists.sparkSession, n_lists * self._n_items, PAIRS_PER_TASK)
-        fitting = (self._count_blocks(n_lists, size) for size in (lists_size, seen_size))
-        return lists, seen, max(*fitting, n_tasks // self._n_blocks), 2 * n_tasks
-
-
-def _with_term_ids(rows: DataFrame, vector: str) -> DataFrame:
-    """Replace a vector's terms by 64-bit hashes, which are cheaper to copy to every tile and to look up there."""
-    return rows.withColumn(vector, F.expr(f"transform({vector}, e -> struct(xxhash64(e.term) AS term, e.weight))"))
-
-
-def _settle(first_pass: DataFrame, blends: Mapping[int, BlendRule], n_blocks: int) -> DataFrame:
-    """Each list's best ``entries`` so far under its whole ``ranges``, and the blocks still ``open``.
-
-    A block is open if an item that it left out could reach the last of those entries.
-    """
-
-    def by_rule(of_blend: Callable[[BlendRule], Column], otherwise: Column) -> Column:
-        return F.coalesce(*(F.when(F.col("rule") == n, of_blend(rule)) for n, rule in blends.items()), otherwise)
-
-    def rescored(entry: Column) -> Column:
-        score = by_rule(lambda rule: sum(blend_parts(entry, ranges, cold, rule).values()), entry.score)
-        return entry.withField("score", score)
-
-    def is_open(tile: Column) -> Column:
-        cut_at = tile.last.score + TIE_MARGIN
-        bound = by_rule(lambda rule: rescaled_bound(cut_at, tile.ranges, ranges, cold, rule), F.lit(None))
-        return cut_at.isNotNull() & (bound + TIE_MARGIN >= F.expr("get(entries, k - 1).score"))
-
-    ranges, cold = F.col("ranges"), F.col("cold")
-    ends = first_pass.schema["ranges"].dataType.names
-    widest = F.struct(*((F.min if end.endswith("low") else F.max)(ranges[end]).alias(end) for end in ends))
-    return (
-        first_pass.groupBy(*_LIST_COLUMNS)
-        .agg(
-            F.expr("flatten(collect_list(entries)) AS entries"),
-            widest.alias("ranges"),
-            F.expr("collect_list(struct(ranges, get(entries, depth - 1) AS last)) AS tiles"),
-        )
-        .withColumn("entries", _in_rank_order(F.transform("entries", rescored)))
-        .withColumn("open", F.transform(F.filter("tiles", is_open), lambda tile: _block(tile.last.item_id, n_blocks)))
-        .drop("tiles")
-    )
-
-
-def _typed(lists: DataFrame) -> DataFrame:
-    return lists.withColumns(
-        {
-            "list_id": F.expr("bigint(list_id)"),
-            "user_id": F.expr("bigint(user_id)"),
-            "k": F.expr("int(k)"),
-            "cold": F.expr("NOT has_history OR factors IS NULL"),
-        }
-    )
-
-
-def _block(key: Column | str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("bigint")), F.lit(n_blocks)).cast("int")
-
-
-def _every_block(n_blocks: int) -> Column:
-    return F.expr(f"explode(sequence(0, {n_blocks - 1}))")
-
-
-def _by_tile(rows: DataFrame, n_list_blocks: int, n_item_blocks: int, max_tasks: int) -> GroupedData:
-    # Tiles are few and equally heavy, so they are dealt out in turn; hashing would pile some up.
-    n_tasks = min(n_list_blocks * n_item_blocks, max_tasks)
-    dealt = rows.withColumn("task", F.expr(f"int((list_block * {n_item_blocks}L + item_block) % {n_tasks})"))
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", "list_block", "item_block")
-
-
-def _tile_task(rules: Sequence[Rule], rank: int, schema: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-    def run(lists, items_and_seen):
-        if not len(lists):
-            return nothing
-        items, seen = (items_and_seen.filter(items_and_seen[key].is_valid()) for key in ("item_id", "list_id"))
-        lists = lists.append_column("seen", seen["seen"].take(pc.index_in(lists["list_id"], seen["list_id"])))
-        block, detailed = ItemBlock(items, rank), "ranges" in nothing.column_names
-        return pa.concat_tables(rank_batch(batch, block, rules, detailed) for batch in lists.to_batches())
-
-    return run
-
-
-def _in_rank_order(entries: Column) -> Column:
-    """Scored entries by score and id, then padding by popularity, cut to the list's length ``k``."""
-
-    def keyed(entry: Column) -> Column:
-        level = F.coalesce(0 - F.round(entry.score, TIE_DECIMALS), entry.pop_rank)
-        return F.struct(entry.score.isNull(), level, entry.item_id, entry.alias("entry"))
-
-    return F.slice(F.sort_array(F.transform(entries, keyed)), 1, F.greatest("k", F.lit(0)))["entry"]
-
-
-def _merge_lists(partial_lists: DataFrame) -> DataFrame:
-    """One row per list and rule. An item that two passes have found counts once."""
-    gathered = partial_lists.groupBy(*(name for name in partial_lists.columns if name != "entries"))
-    by_item = gathered.agg(F.expr("sort_array(flatten(collect_list(entries))) AS entries"))
-    once = F.expr("filter(entries, (entry, i) -> NOT entry.item_id <=> get(entries, i - 1).item_id)")
-    return by_item.withColumn("entries", _in_rank_order(once)).select(*partial_lists.columns)

@@ -8,7 +8,7 @@ import pytest
 from matinee.config import RecommenderConfig
 from matinee.functions.scores import dot
 from matinee.kernels.rules import BlendRule, FactorRule, TextRule
-from matinee.operators import candidates, content, explain, neighbors, recommend, scoring
+from matinee.operators import candidates, content, explain, neighbors, recommend
 from matinee.operators.audience import Requests, Users
 from matinee.operators.popularity import recommend_popular
 from matinee.sources import models
@@ -194,17 +194,12 @@ def test_all_users_of_an_odd_log(odd_model, expected_list, table, any_blocks):
         assert lists[user] == expected_list(user, 10, history, history), user
 
 
-@pytest.mark.parametrize("depth", [1, 4])
-def test_tiles_give_the_same_lists_and_few_are_scored_twice(odd_model, table, set_limits, monkeypatch, depth):
+def test_several_rules_share_the_visits_to_an_index(odd_model, table, set_limits):
     users = Users(table(samples.rating_log(n_rows=200, n_users=40, seed=4), RATINGS), k=2)
-    rules = [BlendRule(), BlendRule(1.0, 0.0), BlendRule(0.1, 0.9, 0.5), TextRule()]
-    expected, settled, settle = rows(odd_model.scorer().entries(users, rules)), [], scoring._settle
-    monkeypatch.setattr(scoring, "BLEND_DEPTH", depth)
-    monkeypatch.setattr(scoring, "_settle", lambda *arguments: settled.append(settle(*arguments)) or settled[0])
+    rules = [BlendRule(), BlendRule(1.0, 0.0), BlendRule(0.1, 0.9, 0.5), BlendRule(-0.2, 1.0, -0.1), TextRule()]
+    expected = rows(odd_model.scorer().entries(users, rules))
     set_limits(group_rows=100, broadcast_bytes=6000)
     assert rows(odd_model.scorer().entries(users, rules)) == close_to(expected, 1e-12)
-    (open_per_list,) = settled[0].selectExpr("avg(size(open))").first()
-    assert open_per_list > 0.2 if depth == 1 else open_per_list < 0.1
 
 
 def test_explanations_split_each_score_and_name_the_closest_film(odd_model, table, any_blocks):
