@@ -9,22 +9,24 @@ from matinee.kernels.arrays import binary_to_matrix, matrix_to_binary, matrix_to
 
 
 class RatingRows:
-    """Users' non-empty rows of the rating matrix, from list columns ``item_ids`` and ``cells``."""
+    """Non-empty rows of a sparse matrix, from a list column of ids and one of their ``cells``.
 
-    def __init__(self, batch: pa.RecordBatch, sorted_item_ids: np.ndarray):
-        offsets, ids = ragged(batch["item_ids"])
+    By default those are users' rows of the rating matrix R, whose columns are items.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, sorted_ids: np.ndarray, id_column: str = "item_ids"):
+        offsets, ids = ragged(batch[id_column])
         self.starts, self.lengths = offsets[:-1], np.diff(offsets)
-        self.columns = np.searchsorted(sorted_item_ids, to_numpy(ids))
+        self.columns, self.n_columns = np.searchsorted(sorted_ids, to_numpy(ids)), len(sorted_ids)
         self.cells = to_numpy(ragged(batch["cells"])[1])
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        """``R v``: one number per user."""
+        """``R v``: one number per row."""
         return np.add.reduceat(vector.take(self.columns) * self.cells, self.starts)
 
-    def gram_times(self, vector: np.ndarray) -> np.ndarray:
-        """``R' R v``: one number per item."""
-        per_cell = np.repeat(self.times(vector), self.lengths) * self.cells
-        return np.bincount(self.columns, per_cell, len(vector))
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        """``R' u``: one number per column."""
+        return np.bincount(self.columns, np.repeat(vector, self.lengths) * self.cells, self.n_columns)
 
 
 def gram_products(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -33,7 +35,7 @@ def gram_products(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray, vecto
     for batch in batches:
         rows = RatingRows(batch, item_ids)
         for product, vector in zip(products, vectors):
-            product += rows.gram_times(vector)
+            product += rows.transposed_times(rows.times(vector))
     return products
 
 
@@ -56,11 +58,17 @@ def sorted_vectors(delivered: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
     return to_numpy(delivered["item_id"]), np.ascontiguousarray(binary_to_matrix(delivered["vector"], width).T)
 
 
-def sum_by_item(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The sum of each item's rows ``item_id, vector``, which must arrive sorted by item."""
-    ids, sums = np.empty(0, np.int64), np.empty((0, width))
+def sum_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The sum of the rows ``item_id, node, vector`` of each item and node, which must arrive together."""
+
+    def as_batch(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return by_item(keys[:, 0], sums).append_column("node", pa.array(keys[:, 1]))
+
+    keys, sums = np.empty((0, 2), np.int64), np.empty((0, width))
     for batch in batches:
-        ids, firsts = np.unique(np.append(ids[-1:], to_numpy(batch["item_id"])), return_index=True)
-        sums = np.add.reduceat(np.vstack([sums[-1:], binary_to_matrix(batch["vector"], width)]), firsts)
-        yield by_item(ids[:-1], sums[:-1])
-    yield by_item(ids[-1:], sums[-1:])
+        keys = np.vstack([keys[-1:], np.column_stack([to_numpy(batch["item_id"]), to_numpy(batch["node"])])])
+        firsts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        vectors = np.vstack([sums[-1:], binary_to_matrix(batch["vector"], width)])
+        keys, sums = keys[firsts], np.add.reduceat(vectors, firsts)
+        yield as_batch(keys[:-1], sums[:-1])
+    yield as_batch(keys[-1:], sums[-1:])

@@ -8,6 +8,7 @@ work for which a one-vector solver such as MLlib's needs hundreds. R'R itself is
 The ratings are shuffled once, into blocks of users. Only item-side vectors move after that.
 """
 
+import math
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,7 @@ from matinee.kernels import products
 from matinee.kernels.arrays import binary_to_matrix, matrix_to_lists, to_matrix, to_numpy
 from matinee.operators import skew
 from matinee.operators.factors import FactorModel
+from matinee.operators.rating_grid import USER_FACTORS, VECTORS, ItemTables, RatingGrid, user_rows
 from matinee.operators.ratings import complete_ratings, latest_ratings
 from matinee.operators.reduction import sum_over_partitions
 from matinee.sources.scratch import checkpoint, measured
@@ -31,19 +33,27 @@ MIN_CELLS_PER_TASK = 25_000
 MAX_CELLS_PER_TASK = 10_000_000
 # A basis of this many blocks is cut back to its best vectors, so its size does not grow with the passes.
 MAX_BLOCKS = 8
-
-_VECTORS = "item_id bigint, vector binary"
-_USER_FACTORS = "user_id bigint, factors array<double>"
+# Earlier factors may look converged at once, though a new and stronger component is yet to show itself.
+MIN_WARM_PASSES = 3
 
 
 @dataclass(frozen=True)
 class Decomposition:
-    """A fitted factor model, its singular values and the shape of the matrix."""
+    """A fitted factor model, its singular values, the shape of the matrix and the passes over it."""
 
     model: FactorModel
     singular_values: tuple[float, ...]
     n_users: int
     n_items: int
+    n_passes: int
+
+
+@dataclass(frozen=True)
+class WarmStart:
+    """The factors of an earlier fit, and if known the ``item_id, cnt`` of the ratings that it saw."""
+
+    factors: FactorModel
+    counts: DataFrame | None = None
 
 
 def fit_svd(
@@ -52,6 +62,7 @@ def fit_svd(
     seed: int = 42,
     tolerance: float = 0.02,
     max_passes: int = 100,
+    warm: WarmStart | None = None,
 ) -> Decomposition:
     """Fit orthonormal item factors V and user factors R V.
 
@@ -59,6 +70,9 @@ def fit_svd(
     stops when every component's residual is within ``tolerance`` of its eigenvalue; needing more than
     ``max_passes`` is an error. It starts from hashes of the item ids, so the model is the same
     wherever the vectors are kept.
+
+    A ``warm`` start meets the same tolerance, in fewer passes if the ratings have changed little. Its
+    factors may have any rank and any items.
     """
     spark = ratings.sparkSession
     rated = complete_ratings(ratings).selectExpr("bigint(user_id)", "bigint(item_id)", "rating", "ts")
@@ -67,22 +81,40 @@ def fit_svd(
     _checked_rank(n_components, n_items)
     width = min(n_items, n_components + max(n_components, 10))
     noise = f"transform(sequence(1, {width}), i -> xxhash64(item_id, i, {int(seed)}) / pow(2, 63))"
-    start = items.selectExpr("item_id", f"{noise} AS vector")
+    start = items.selectExpr("item_id", "n", f"{noise} AS vector")
+    start = (_warmed(start, warm, min(n_components, warm.factors.rank), n_items) if warm else start).drop("n")
 
     block_bytes, room = 8 * n_items * width, limits.max_local_bytes(spark)
     # A task holds a vector for each item that its users rated, so at most one for each of its cells.
     max_cells = MAX_CELLS_PER_TASK if block_bytes <= room else max(1, room // (8 * width))
-    n_tasks = limits.shard_count(spark, n_ratings, MIN_CELLS_PER_TASK, max_cells)
-    rows = _user_rows(rated, n_ratings, mean, n_tasks)
+    n_blocks = limits.shard_count(spark, n_ratings, MIN_CELLS_PER_TASK, max_cells)
+    few = n_ratings <= limits.max_group_rows(spark)
+    busy = skew.none_hot("user_id") if few else skew.find_hot_keys(rated, ["user_id"])
     with ExitStack() as cleanup:
         if block_bytes <= limits.max_broadcast_bytes(spark) and (MAX_BLOCKS + 1) * block_bytes <= room:
-            basis = _BroadcastBasis(rows, n_tasks, start, width)
+            basis = _BroadcastBasis(user_rows(_thinned(rated, busy), mean, n_blocks), n_blocks, start, width)
         else:
-            basis = _TableBasis(rows, limits.task_count(spark, MAX_BLOCKS * block_bytes, room), start, width, cleanup)
+            tables = ItemTables(limits.task_count(spark, MAX_BLOCKS * block_bytes, room), cleanup)
+            basis = _TableBasis(RatingGrid(rated, mean, busy, n_blocks, tables), start, width)
         rank = _checked_rank(n_components, min(basis.n_users, n_items))
-        eigenvalues, rotation = _block_lanczos(basis, rank, tolerance, max_passes)
+        passes = range(MIN_WARM_PASSES if warm else 1, max_passes + 1)
+        eigenvalues, rotation, n_passes = _block_lanczos(basis, rank, tolerance, passes)
         model = FactorModel(*basis.factors(rotation), mean=mean, rank=rank)
-    return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), basis.n_users, n_items)
+    return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), basis.n_users, n_items, n_passes)
+
+
+def _warmed(start: DataFrame, warm: WarmStart, n_kept: int, n_items: int) -> DataFrame:
+    """Put the earlier factors into the first columns, and aim the noise of the others at the changed items.
+
+    A new component must involve new ratings, so that is where it shows first. A trace of noise everywhere keeps
+    the columns independent, even if no earlier item is left.
+    """
+    joined, change = start.join(warm.factors.items.hint("merge"), "item_id", "left"), "n"
+    if warm.counts is not None:
+        joined, change = joined.join(warm.counts.select("item_id", "cnt"), "item_id", "left"), "n - coalesce(cnt, 0)"
+    kept = f"{math.sqrt(n_items)}D * coalesce(get(factors, i), 0) + x / 1000"
+    vector = f"transform(vector, (x, i) -> if(i < {n_kept}, {kept}, x * sqrt(abs({change}) + 0.001D)))"
+    return joined.selectExpr("item_id", f"{vector} AS vector")
 
 
 def _checked_rank(n_components: int, shorter_side: int) -> int:
@@ -92,23 +124,12 @@ def _checked_rank(n_components: int, shorter_side: int) -> int:
     return rank
 
 
-def _user_rows(rated: DataFrame, n_ratings: int, mean: float, n_blocks: int) -> DataFrame:
-    """The rows of R as ``block, user_id, item_ids, cells``, with one block in each partition.
-
-    A very busy user's repeats are reduced first, so that no user brings more than a cell per item.
-    """
-    if n_ratings > limits.max_group_rows(rated.sparkSession) and (hot := skew.find_hot_keys(rated, ["user_id"])):
-        busy, others = hot.split(rated)
-        rated = others.unionByName(latest_ratings(busy))
-    return (
-        rated.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {n_blocks}))"))
-        .repartitionById(n_blocks, "block")
-        .groupBy("block", "user_id", "item_id")
-        .agg((F.expr("max(struct(ts, rating)).rating") - mean).alias("centered"))
-        .groupBy("block", "user_id")
-        .agg(F.expr("collect_list(struct(item_id, centered)) AS rated"))
-        .selectExpr("block", "user_id", "rated.item_id AS item_ids", "rated.centered AS cells")
-    )
+def _thinned(rated: DataFrame, busy: skew.HotKeys) -> DataFrame:
+    """The ratings without the repeats of busy users, so that none of those brings more than a row per item."""
+    if not busy:
+        return rated
+    theirs, others = busy.split(rated)
+    return others.unionByName(latest_ratings(theirs))
 
 
 class _Basis(Protocol):
@@ -129,8 +150,8 @@ class _Basis(Protocol):
         """The tables of R V and of V = K times the rotation."""
 
 
-def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leading eigenvalues of R'R, and their eigenvectors as combinations of the basis.
+def _block_lanczos(basis: _Basis, rank: int, tolerance: float, passes: range) -> tuple[np.ndarray, np.ndarray, int]:
+    """The leading eigenvalues of R'R, their eigenvectors as combinations of the basis, and the passes taken.
 
     This loop sees only inner products of the basis, which are small whatever the number of items.
     """
@@ -138,7 +159,7 @@ def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int)
     _, gram = basis.orthogonalize()
     max_columns = MAX_BLOCKS * len(gram)
     normalizer = _normalizer(basis, gram, scale=0)
-    for _ in range(max_passes):
+    for n_passes in range(1, passes.stop):
         width = normalizer.shape[1]
         basis.advance(normalizer)
         overlap, gram = basis.orthogonalize()
@@ -148,13 +169,13 @@ def _block_lanczos(basis: _Basis, rank: int, tolerance: float, max_passes: int)
         eigenvalues, rotation = (np.flip(part, -1) for part in np.linalg.eigh(projected, UPLO="U"))
         newest = rotation[-width:, :rank]
         residuals = np.sqrt(np.abs(np.sum(newest * (gram @ newest), axis=0)))
-        converged = np.all(residuals <= tolerance * eigenvalues[:rank] + 1e-13 * eigenvalues[0])
+        converged = n_passes in passes and np.all(residuals <= tolerance * eigenvalues[:rank] + 1e-13 * eigenvalues[0])
         if converged or not (normalizer := _normalizer(basis, gram, scale=np.abs(projected).max())).size:
-            return eigenvalues[:rank], rotation[:, :rank]
+            return eigenvalues[:rank], rotation[:, :rank], n_passes
         if len(projected) + normalizer.shape[1] > max_columns:
             basis.restart(rotation[:, : max_columns // 2])
             projected = np.diag(eigenvalues[: max_columns // 2])
-    raise RuntimeError(f"the decomposition did not converge in {max_passes} passes")
+    raise RuntimeError(f"the decomposition did not converge in {passes.stop - 1} passes")
 
 
 def _normalizer(basis: _Basis, gram: np.ndarray, scale: float) -> np.ndarray:
@@ -205,7 +226,7 @@ class _BroadcastBasis:
         item_factors = self.columns @ rotation
         shared = self._share(item_factors)
         items = pa.table({"item_id": self.item_ids, "factors": matrix_to_lists(item_factors)})
-        users = self.rows.mapInArrow(lambda batches: products.user_factors(batches, *shared.value), _USER_FACTORS)
+        users = self.rows.mapInArrow(lambda batches: products.user_factors(batches, *shared.value), USER_FACTORS)
         return users, self.spark.createDataFrame(items)
 
     def _end_with(self, block: np.ndarray, n_kept: int) -> None:
@@ -219,20 +240,16 @@ class _BroadcastBasis:
 class _TableBasis:
     """Item-side vectors as tables, for any number of items: one for each block of K, and a last one for W.
 
-    The tables are partitioned alike, so joining them shuffles nothing, and a pass writes only the new
-    block. In a pass, an item's vector goes once to each block of users in which it is rated.
+    The tables are partitioned alike, so joining them shuffles nothing, and a pass writes only the new block.
     """
 
-    def __init__(self, rows: DataFrame, n_tasks: int, start: DataFrame, width: int, cleanup: ExitStack):
-        self.n_tasks, self.cleanup = n_tasks, cleanup
-        self.rows, self.n_users = rows, self._cache(rows)
-        needed = rows.selectExpr("block", "explode(item_ids) AS item_id").distinct()
-        self.routes = self._by_item(needed.groupBy("item_id").agg(F.collect_list("block").alias("blocks")))
+    def __init__(self, grid: RatingGrid, start: DataFrame, width: int):
+        self.grid, self.n_users, self.by_item = grid, grid.n_users, grid.by_item
 
         def pack(batches):
             return (products.by_item(batch["item_id"], to_matrix(batch["vector"], width)) for batch in batches)
 
-        self.tables = [self._by_item(start.mapInArrow(pack, _VECTORS))]
+        self.tables = [self.by_item.keep(start.mapInArrow(pack, VECTORS))]
         self.n_columns, self.n_pending, self.to_pending = 0, width, np.eye(width)
 
     def orthogonalize(self, mixing: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -246,16 +263,8 @@ class _TableBasis:
         return overlap, gram - leftover.T @ leftover
 
     def advance(self, normalizer: np.ndarray) -> None:
-        width = normalizer.shape[1]
-
-        def multiply(rows, delivered):
-            item_ids, vectors = products.sorted_vectors(delivered, width)
-            return pa.table(products.by_item(item_ids, products.gram_products(rows.to_batches(), item_ids, vectors).T))
-
-        block = self._times(self.to_pending @ normalizer)
-        parts = self._meet_ratings(block).applyInArrow(multiply, _VECTORS)
-        parts = parts.repartition(self.n_tasks, "item_id").sortWithinPartitions("item_id")
-        pending = self._by_item(parts.mapInArrow(lambda batches: products.sum_by_item(batches, width), _VECTORS))
+        width, block = normalizer.shape[1], self._times(self.to_pending @ normalizer)
+        pending = self.by_item.keep(self.grid.gram_times(block, width))
         self.tables.pop().unpersist()
         self.tables += [block, pending]
         self.n_columns, self.n_pending = self.n_columns + width, width
@@ -270,37 +279,17 @@ class _TableBasis:
     def factors(self, rotation: np.ndarray) -> tuple[DataFrame, DataFrame]:
         vectors, rank = self._times(self._over_columns(rotation)), rotation.shape[1]
 
-        def project(rows, delivered):
-            factors = products.user_factors(rows.to_batches(), *products.sorted_vectors(delivered, rank))
-            return pa.Table.from_batches(factors)
-
         def unpack(batches):
             for batch in batches:
                 factors = matrix_to_lists(binary_to_matrix(batch["vector"], rank))
                 yield pa.record_batch({"item_id": batch["item_id"], "factors": factors})
 
-        users = self._meet_ratings(vectors).applyInArrow(project, _USER_FACTORS)
-        return checkpoint(users), checkpoint(vectors.mapInArrow(unpack, "item_id bigint, factors array<double>"))
-
-    def _cache(self, table: DataFrame) -> int:
-        """Keep a table, with its partitioning, until the fit ends. Returns its number of rows."""
-        self.cleanup.callback(table.unpersist)
-        return table.persist().count()
-
-    def _by_item(self, table: DataFrame) -> DataFrame:
-        # A checkpoint alone would forget the partitioning, and a cache alone would let the lineage grow.
-        arranged = checkpoint(table).repartition(self.n_tasks, "item_id").sortWithinPartitions("item_id")
-        self._cache(arranged)
-        return arranged
+        items = vectors.mapInArrow(unpack, "item_id bigint, factors array<double>")
+        return checkpoint(self.grid.times(vectors, rank)), checkpoint(items)
 
     def _over_columns(self, rotation: np.ndarray) -> np.ndarray:
         return np.pad(rotation, ((0, self.n_pending), (0, 0)))
 
-    def _meet_ratings(self, vectors: DataFrame):
-        routed = vectors.hint("merge").join(self.routes, "item_id")
-        delivered = routed.select(F.explode("blocks").alias("block"), "item_id", "vector")
-        return self.rows.groupBy("block").cogroup(delivered.groupBy("block"))
-
     def _side_by_side(self) -> DataFrame:
         """Each item's entries of K followed by those of W, as one ``vector``."""
         names = [f"part{number}" for number in range(len(self.tables))]
@@ -320,7 +309,7 @@ class _TableBasis:
                 sums += np.vstack([vectors[:, :known].T @ combined, combined.T @ combined])
             return sums
 
-        sums = sum_over_partitions(self._side_by_side(), self.n_tasks, combination.size, multiply)
+        sums = sum_over_partitions(self._side_by_side(), self.by_item.n_tasks, combination.size, multiply)
         return sums.reshape(combination.shape)
 
     def _times(self, matrix: np.ndarray) -> DataFrame:
@@ -328,4 +317,4 @@ class _TableBasis:
             for batch in batches:
                 yield products.by_item(batch["item_id"], binary_to_matrix(batch["vector"], len(matrix)) @ matrix)
 
-        return self._by_item(self._side_by_side().mapInArrow(multiply, _VECTORS))
+        return self.by_item.keep(self._side_by_side().mapInArrow(multiply, VECTORS))

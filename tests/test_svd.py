@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from matinee.jobs.training import extend_factors
-from matinee.operators import svd
+from matinee.operators import rating_grid, svd
 from matinee.operators.audience import Users
 from matinee.operators.factors import FactorModel
+from matinee.operators.popularity import item_stats
 from matinee.operators.recommend import recommend_factors
-from matinee.operators.svd import fit_svd
+from matinee.operators.svd import WarmStart, fit_svd
 from matinee.plans import recommendations
 from matinee.sources.models import open_model
 from matinee.sources.tables import read_table
@@ -50,6 +51,55 @@ def test_both_routes_give_the_same_lists_at_the_default_tolerance(spark, small_t
     assert len(lists[0]) > 10_000 and lists[0] == lists[1]
 
 
+def test_neither_an_item_of_every_block_nor_a_user_of_every_item_is_gathered(table, set_limits, monkeypatch):
+    log = samples.rating_log(n_rows=900, n_users=150, n_items=200)
+    log += [(2**40 + user, 777, 1.0 + user % 5, 0) for user in range(150)] + [(1, item, 5.0, 99) for item in range(200)]
+    expected, longest = fit_svd(table(log, RATINGS), 2, tolerance=0.5), {}
+
+    class Watched(rating_grid.RatingGrid):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            longest["targets"] = [t.selectExpr("max(size(targets))").first()[0] for t in (self.routes, *self.relays)]
+            longest["cells"] = self.rows.selectExpr("max(size(cells))").first()[0]
+
+    monkeypatch.setattr(svd, "RatingGrid", Watched)
+    monkeypatch.setattr(svd, "MAX_CELLS_PER_TASK", 100)
+    monkeypatch.setattr(rating_grid, "FAN", 3)
+    set_limits(group_rows=100, broadcast_bytes=10_000)
+    fitted = fit_svd(table(log, RATINGS), 2, tolerance=0.5)
+    assert longest["targets"] == [3, 3, 3] and longest["cells"] < 20
+    assert (fitted.n_users, fitted.n_passes) == (expected.n_users, expected.n_passes)
+    scores = (factor_matrix(fit.model.users) @ factor_matrix(fit.model.items).T for fit in (fitted, expected))
+    np.testing.assert_allclose(*scores, atol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def earlier_fit(spark, small_tables):
+    log = read_table(spark, small_tables, "ratings")
+    return log, fit_svd(log)
+
+
+@pytest.mark.parametrize("change", ["a day of ratings", "a separate community"])
+def test_a_warm_refit_is_as_good_in_fewer_passes(table, small_tables, earlier_fit, change):
+    (log, earlier), database = earlier_fit, connect(small_tables)
+    feed = database.sql("SELECT user_id, item_id, rating, ts FROM rating_feed ORDER BY arrived_at, event_id")
+    batch = feed.limit(100).fetchall()
+    if change == "a separate community":
+        batch = [(-user, -item, 1.0 + 4 * (item % 2), 0) for user in range(1, 12) for item in range(1, 12)]
+    refit = fit_svd(log.union(table(batch, RATINGS)), warm=WarmStart(earlier.model, item_stats(log)))
+    matrix = brute_force.rating_matrix(database.sql("FROM ratings").fetchall() + batch)[2]
+    np.testing.assert_allclose(refit.singular_values, np.linalg.eigvalsh(matrix @ matrix.T)[:-51:-1] ** 0.5, rtol=0.002)
+    assert refit.n_passes < earlier.n_passes
+
+
+@pytest.mark.parametrize("item_id, rank", [("id", 2), ("id + 1000", 9)], ids=["wrong factors", "other items"])
+def test_a_useless_warm_start_still_converges(spark, table, item_id, rank):
+    items = spark.range(30).selectExpr(f"{item_id} AS item_id", f"array_repeat(float(1), {rank}) AS factors")
+    fitted = fit_svd(table(samples.rating_log(), RATINGS), 4, warm=WarmStart(FactorModel(None, items, 3.0, rank)))
+    exact = np.linalg.svd(brute_force.rating_matrix(samples.rating_log())[2], compute_uv=False)
+    np.testing.assert_allclose(fitted.singular_values, exact[:4], rtol=0.002)
+
+
 def test_a_full_basis_is_cut_back_and_still_converges(table, either_plan, monkeypatch):
     monkeypatch.setattr(svd, "MAX_BLOCKS", 2)
     log = samples.rating_log(n_rows=2000, n_users=80, n_items=120)
