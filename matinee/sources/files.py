@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What this process has created through ``make_own``. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -41,6 +44,13 @@ def list_names(spark: SparkSession, folder: str, folders_only: bool = False) ->
     )
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each name directly inside a folder was last written, in seconds since 1970."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+
 def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many names directly inside a folder match a glob pattern."""
     file_system, location = _locate(spark, join(literal(folder), pattern))
@@ -60,11 +70,29 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
+def make_own(spark: SparkSession, path: str, is_folder: bool = True) -> None:
+    """Create a folder or an empty file that is not there yet, and that :func:`remove_own` may then remove."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    (make_folder if is_folder else touch)(spark, path)
+    _own_paths.add(qualified(spark, path))
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove what this process created with :func:`make_own`, and tell whether it did. Any other path stays."""
+    if (address := qualified(spark, path)) not in _own_paths:
+        return False
+    _own_paths.discard(address)
+    file_system, location = _locate(spark, address)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that Hadoop removes when this application ends."""
     folder = join(parent, f"temporary-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    make_own(spark, folder)
+    file_system, location = _locate(spark, qualified(spark, folder))
     file_system.deleteOnExit(location)
     return folder
 
@@ -100,10 +128,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file, or write it anew."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, True).close()
+
+
 def mark_complete(spark: SparkSession, folder: str, marker: str = "_COMPLETE") -> None:
     """Record that everything in a folder has been written. An empty file cannot be half-made."""
-    file_system, location = _locate(spark, join(folder, marker))
-    file_system.create(location, True).close()
+    touch(spark, join(folder, marker))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

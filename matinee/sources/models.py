@@ -1,16 +1,20 @@
 """Saving and loading fitted models.
 
 A model folder holds numbered versions. Each has its Parquet tables, a ``model.json`` with the
-parameters, and a completion marker that is written last. Loading takes the newest complete version.
+parameters, and a completion marker that is written last. The newest complete version is in service.
 So a new model replaces the old in one step, a failed save leaves the old one in service, and jobs
-that are still reading it can finish. Old versions stay until their owner retires them. A new version
-must have every table of the current one, since running jobs will switch to it.
+that are still reading it can finish. A new version must have every table of the current one, since
+running jobs will switch to it. One saved as a *candidate* is passed over until it is promoted.
+
+Old versions stay until :func:`retire_versions` is called, which spares any that a job is :func:`reading`.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +28,10 @@ from matinee.operators.logistic import LinearModel
 from matinee.operators.network import Classifier, NetworkModel
 from matinee.operators.recommend import HybridModel
 from matinee.operators.study import Scaler
-from matinee.sources import files
+from matinee.sources import files, leases
+
+_CANDIDATE, _PROMOTED, _RETIRED = "_CANDIDATE", "_PROMOTED", "_RETIRED"
+_LEASES = "_readers"
 
 
 @dataclass(frozen=True)
@@ -84,27 +91,102 @@ def _version_path(folder: str, version: int) -> str:
     return files.join(folder, f"v{version:06d}")
 
 
+def _is_usable(spark: SparkSession, path: str) -> bool:
+    return files.is_complete(spark, path) and not files.exists(spark, files.join(path, _RETIRED))
+
+
+def _may_serve(spark: SparkSession, path: str) -> bool:
+    if not _is_usable(spark, path):
+        return False
+    return not files.exists(spark, files.join(path, _CANDIDATE)) or files.exists(spark, files.join(path, _PROMOTED))
+
+
 def latest_version(spark: SparkSession, folder: str) -> int | None:
-    """The number of the newest complete version, if there is one."""
-    complete = (v for v in _versions(spark, folder) if files.is_complete(spark, _version_path(folder, v)))
-    return next(complete, None)
+    """The number of the version in service, if there is one."""
+    return next((v for v in _versions(spark, folder) if _may_serve(spark, _version_path(folder, v))), None)
 
 
 def open_model(spark: SparkSession, folder: str, version: int | None = None) -> SavedModel:
-    """Open the given or the newest version, refusing one that is missing or half-written."""
+    """Open the given version or that in service, refusing one that is missing, half-written or retired."""
     version = version or latest_version(spark, folder)
-    if version is None or not files.is_complete(spark, _version_path(folder, version)):
-        raise FileNotFoundError(f"{folder} holds no completely written model")
+    if version is None or not _is_usable(spark, _version_path(folder, version)):
+        raise FileNotFoundError(f"{folder} holds no completely written model" + f" {version}" * bool(version))
     path = _version_path(folder, version)
     return SavedModel(spark, path, version, files.read_json(spark, files.join(path, "model.json")))
 
 
-def _save(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], **parameters) -> SavedModel:
+@contextmanager
+def reading(spark: SparkSession, folder: str, version: int | None = None) -> Iterator[SavedModel]:
+    """:func:`open_model` under a lease, so that no job retires the version before the block ends."""
+    while True:
+        wanted = version or latest_version(spark, folder) or open_model(spark, folder).version
+        with leases.hold(spark, files.join(folder, _LEASES), str(wanted)):
+            # Before the lease was there, the version may have been replaced and then retired.
+            if version or _is_usable(spark, _version_path(folder, wanted)):
+                yield open_model(spark, folder, wanted)
+                return
+
+
+def promote(candidate: SavedModel) -> None:
+    """Put a candidate into service, unless a newer version is there already."""
+    files.touch(candidate.spark, files.join(candidate.path, _PROMOTED))
+
+
+class Retirement(NamedTuple):
+    """The paths of old versions: those ``removed``, those ``closed`` but still on disk, and those ``being_read``."""
+
+    removed: list[str]
+    closed: list[str]
+    being_read: list[str]
+
+
+def check_retention(keep: int) -> None:
+    """Refuse to keep no version, since the numbers would then be used again."""
+    if keep < 1:
+        raise ValueError(f"at least the newest version must be kept, got {keep}")
+
+
+def retire_versions(spark: SparkSession, folder: str, keep: int) -> Retirement:
+    """Retire all but the newest ``keep`` complete versions, sparing the one in service and any with a reader.
+
+    A retired version can no longer be opened. Its files are removed if this application wrote them. The library
+    deletes nobody else's, so other versions are only marked ``_RETIRED``, and are then safe for their owner to delete.
+
+    A reader takes its lease and then looks for that mark, while this sets the mark and then looks for leases again.
+    So one of the two always sees the other.
+    """
+    check_retention(keep)
+    complete = [v for v in _versions(spark, folder) if files.is_complete(spark, _version_path(folder, v))]
+    outcome = Retirement([], [], [])
+
+    def has_reader(version: int) -> bool:
+        return str(version) in leases.held(spark, files.join(folder, _LEASES))
+
+    for version in reversed(complete[keep:]):
+        # A candidate is promoted under a lease, so the leases are looked at first.
+        path, is_read = _version_path(folder, version), has_reader(version)
+        if version == latest_version(spark, folder):
+            continue
+        if not is_read:
+            files.touch(spark, files.join(path, _RETIRED))
+        if is_read or has_reader(version):
+            outcome.being_read.append(path)
+        else:
+            (outcome.removed if files.remove_own(spark, path) else outcome.closed).append(path)
+    return outcome
+
+
+def _save(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], candidate: bool = False, **parameters
+) -> SavedModel:
     current = latest_version(spark, folder)
     if current and (lost := open_model(spark, folder, current).manifest["tables"].keys() - tables.keys()):
         raise ValueError(f"the model in {folder} cannot be replaced by one without {', '.join(sorted(lost))}")
     version = max(_versions(spark, folder), default=0) + 1
     path = _version_path(folder, version)
+    files.make_own(spark, path)
+    if candidate:
+        files.touch(spark, files.join(path, _CANDIDATE))
 
     def write(name: str) -> dict:
         table = files.join(path, name)
@@ -141,13 +223,16 @@ def save_factors(model: FactorModel, folder: str) -> SavedModel:
 
 
 def save_hybrid(
-    model: HybridModel, folder: str, config: RecommenderConfig = RecommenderConfig(), **origin
+    model: HybridModel, folder: str, config: RecommenderConfig = RecommenderConfig(), candidate: bool = False, **origin
 ) -> SavedModel:
-    """Publish a hybrid as the folder's newest version, with its settings and any notes on its ``origin``."""
+    """Save a hybrid as the folder's newest version, with its settings and any notes on its ``origin``.
+
+    It goes into service at once, or as a ``candidate`` only on :func:`promote`.
+    """
     factor_tables, parameters = _factor_parts(model.factors)
     tables = {"popularity": model.popularity, **_content_tables(model.content), **factor_tables}
-    spark = model.popularity.sparkSession
-    return _save(spark, folder, tables, **parameters, blend=asdict(model.blend), config=asdict(config), origin=origin)
+    parameters |= {"blend": asdict(model.blend), "config": asdict(config), "origin": origin}
+    return _save(model.popularity.sparkSession, folder, tables, candidate, **parameters)
 
 
 def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> SavedModel:

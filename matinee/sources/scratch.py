@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.sources import files
 
+# The folders that ``store`` has made for the step that this thread is running, if any.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -50,9 +55,26 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for large tables that are scanned many times.
 
     Later scans then read only the columns they need, and only the values of ``partition_by`` that they
-    ask for; those columns come last. The table goes when the application ends.
+    ask for; those columns come last. The table goes when the application or the :func:`stored_step` ends.
     """
     spark = rows.sparkSession
-    table = files.join(files.make_temporary_folder(spark, shared_folder(spark)), "rows")
+    folder = files.make_temporary_folder(spark, shared_folder(spark))
+    _step_folders.get([]).append(folder)
+    table = files.join(folder, "rows")
     rows.write.partitionBy(*partition_by).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def stored_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step, and remove the tables that it stored on the way. No other result may rely on them."""
+    folders = []
+    outer = _step_folders.set(folders)
+    try:
+        result = store(step())
+        result_folder = folders.pop()
+    finally:
+        _step_folders.reset(outer)
+        for folder in folders:
+            files.remove_own(spark, folder)
+    _step_folders.get([]).append(result_folder)
+    return result

@@ -1,5 +1,8 @@
 """Model versions, merged tables, reports and the shared working folder."""
 
+import os
+import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.factors import FactorModel
 from matinee.plans.deployed import CLASSIFIER
-from matinee.sources import models, outputs, scratch
+from matinee.sources import files, leases, models, outputs, scratch
 from matinee.sources.merged_table import MergedTable
 from matinee.sources.published import publish, read_published
 from tests.compare import rows
@@ -64,6 +67,65 @@ def test_a_model_is_not_replaced_by_one_that_its_readers_cannot_use(spark, facto
     assert models.latest_version(spark, str(tmp_path)) == 1
 
 
+def versions_on_disk(folder: Path) -> list[int]:
+    return sorted(int(path.name[1:]) for path in folder.glob("v*"))
+
+
+def test_old_versions_go_unless_they_are_being_read(spark, factor_model, tmp_path):
+    folder = str(tmp_path)
+    first = models.save_factors(factor_model(1.0), folder)
+    with models.reading(spark, folder) as saved:
+        second, _, _ = (models.save_factors(factor_model(mean), folder) for mean in (2.0, 3.0, 4.0))
+        assert models.retire_versions(spark, folder, keep=2) == ([second.path], [], [first.path])
+        assert rows(saved.factors().users) == [(1, [1.0])]
+    assert models.retire_versions(spark, folder, keep=2) == ([first.path], [], [])
+    assert versions_on_disk(tmp_path) == [3, 4] and models.save_factors(factor_model(5.0), folder).version == 5
+    with pytest.raises(ValueError, match="must be kept"):
+        models.retire_versions(spark, folder, keep=0)
+
+
+def test_a_version_that_another_application_wrote_is_closed_but_not_deleted(spark, tmp_path):
+    folder, foreign = str(tmp_path / "shared"), tmp_path / "shared" / "v000001"
+    shutil.copytree(models.save_classifier(spark, CLASSIFIER, str(tmp_path / "elsewhere")).path, foreign)
+    models.save_classifier(spark, CLASSIFIER, folder)
+    assert models.retire_versions(spark, folder, keep=1) == ([], [str(foreign)], [])
+    assert (foreign / "model.json").exists() and not files.remove_own(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        models.open_model(spark, folder, version=1)
+
+
+def test_a_reader_whose_version_retires_under_it_takes_the_next(spark, tmp_path, monkeypatch):
+    folder, hold = str(tmp_path), leases.hold
+    models.save_classifier(spark, CLASSIFIER, folder)
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(leases, "hold", hold)
+        models.save_classifier(spark, CLASSIFIER, folder)
+        models.retire_versions(spark, folder, keep=1)
+        return hold(*arguments)
+
+    monkeypatch.setattr(leases, "hold", overtaken)
+    with models.reading(spark, folder) as saved:
+        assert [saved.version] == versions_on_disk(tmp_path) == [2]
+
+
+def test_a_lease_lasts_as_long_as_its_holder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 3)
+    (tmp_path / "dead.job").touch()
+    os.utime(tmp_path / "dead.job", (0, 0))
+    with leases.hold(spark, str(tmp_path), "alive"):
+        time.sleep(3.2)
+        assert leases.held(spark, str(tmp_path)) == {"alive"}
+    assert leases.held(spark, str(tmp_path)) == set()
+
+
+def test_a_step_leaves_only_its_result(spark, table):
+    shared, earlier = Path(scratch.shared_folder(spark)), scratch.store(table([(1, 2)], COUNTS))
+    before = set(shared.glob("temporary-*"))
+    result = scratch.stored_step(spark, lambda: scratch.store(scratch.stored_step(spark, lambda: earlier)))
+    assert len(set(shared.glob("temporary-*")) ^ before) == 1 and rows(result) == rows(earlier) == [(1, 2)]
+
+
 def test_a_classifier_survives_saving(spark, tmp_path):
     models.save_classifier(spark, CLASSIFIER, str(tmp_path))
     assert models.open_model(spark, str(tmp_path)).classifier() == CLASSIFIER
