@@ -5,22 +5,22 @@ current model. With a handful of features, Newton's method is exact after about
 first-order solver takes dozens for each model separately.
 """
 
-from collections import Counter
-from collections.abc import Generator, Mapping
+from collections.abc import Callable, Generator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.classification import MAX_LOSS, sigmoid
+from matinee.operators import group_weights
+from matinee.operators.group_weights import ArrayWeights, Averages, Request, TableWeights, Update
 from matinee.operators.study import Scaler, per_cell, sql_double, symmetric
 
 # A Newton step this short is still taken, and leaves an error of about its square.
 STEP_TOLERANCE = 1e-4
 MAX_PASSES_PER_FIT = 100
-MAX_GROUPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,38 +64,10 @@ class Problem:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, and the final weights of the groups it was trained on."""
+    """A fitted model, and the function that gives the final ``group_id, weight`` of the groups it was trained on."""
 
     model: LinearModel
-    group_weights: dict[int, float]
-
-
-@dataclass(frozen=True)
-class _Expansion:
-    """Each group's mean loss, with its gradient and Hessian, at one point.
-
-    ``capped_losses`` limit each row's loss as the reports do; they drive the group weights.
-    """
-
-    groups: list[int]
-    losses: np.ndarray
-    capped_losses: np.ndarray
-    gradients: np.ndarray
-    hessians: np.ndarray
-
-
-def update_group_weights(weights: np.ndarray, losses: np.ndarray, eta: float) -> np.ndarray:
-    """Move weight towards the groups with a high loss (Sagawa et al. 2020)."""
-    raised = weights * np.exp(eta * (losses - losses.max()))
-    return raised / raised.sum()
-
-
-def collect_groups(per_group: DataFrame, group: str, n_cells: int) -> list[Row]:
-    """One row per ``cell`` and group, in order. Each group adds a weight to its cell's model, so they are bounded."""
-    found = per_group.orderBy("cell", group).limit(n_cells * MAX_GROUPS + 1).collect()
-    if max(Counter(row.cell for row in found).values(), default=0) > MAX_GROUPS:
-        raise ValueError(f"cannot train on more than {MAX_GROUPS} groups")
-    return found
+    group_weights: Callable[[], DataFrame]
 
 
 def with_cell_logits(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
@@ -118,7 +90,7 @@ def fit_logistic(
     l2: float,
     label: str = "y",
     weight: str = "1D",
-    group: str = "0L",
+    group: str | None = None,
     n_fits: int = 1,
     eta: float = 0.0,
 ) -> dict[int, Fit]:
@@ -126,57 +98,61 @@ def fit_logistic(
 
     ``label``, ``weight`` and ``group`` are SQL expressions. Groups start with equal shares of the
     loss. The model is fitted ``n_fits`` times, and the shares are updated with ``eta`` after each.
+    There may be any number of groups; too many for one process cost a pass for each update.
     """
-    rows = rows.selectExpr("*", f"double({label}) AS _y", f"{weight} AS _w", f"{group} AS _group")
-    solvers = {cell: _newton(problem, l2, n_fits, eta) for cell, problem in problems.items()}
-    points = {cell: next(solver) for cell, solver in solvers.items()}
-    fits = {}
-    for _ in range(MAX_PASSES_PER_FIT * n_fits):
-        if not points:
+    rows = rows.selectExpr("*", f"double({label}) AS _y", f"{weight} AS _w", f"{group or '0L'} AS _group")
+    measure = partial(_group_means, rows, problems)
+    weights = ArrayWeights(rows.sparkSession, measure, eta)
+    n_groups = rows.select("cell", "_group").distinct().count() if group and problems else len(problems)
+    if n_groups > group_weights.MAX_GROUPS:
+        size = len(next(iter(problems.values())).start)
+        weights = TableWeights(measure, eta, n_means=2 + size + size * (size + 1) // 2)
+    solvers = {cell: _newton(problem, l2, n_fits) for cell, problem in problems.items()}
+    requests, fits = {cell: next(solver) for cell, solver in solvers.items()}, {}
+    for _ in range((MAX_PASSES_PER_FIT + len(problems)) * n_fits):
+        if not requests:
             return fits
-        for cell, expansion in _expand(rows, problems, points).items():
+        for cell, averages in weights.answer(requests).items():
             try:
-                points[cell] = solvers[cell].send(expansion)
+                requests[cell] = solvers[cell].send(averages)
             except StopIteration as finished:
-                fits[cell] = finished.value
-                del points[cell]
+                fits[cell] = Fit(finished.value, partial(weights.table, cell))
+                del requests[cell]
     raise RuntimeError("logistic regression did not converge")
 
 
-def _newton(problem: Problem, l2: float, n_fits: int, eta: float) -> Generator[np.ndarray, _Expansion, Fit]:
-    """Yield each point at which the loss must be expanded, and finally return the fit."""
-    point = problem.start
-    penalty = np.diag([0.0, *[l2] * (len(point) - 1)])
-    here = yield point
-    weights = np.full(len(here.groups), 1 / len(here.groups))
+def _newton(problem: Problem, l2: float, n_fits: int) -> Generator[Request, Averages, LinearModel]:
+    """Ask for the averages of :func:`_group_means` wherever they are needed, and finally return the model."""
+    size, basis = len(problem.start), problem.to_centred()
+    penalty = np.diag([0.0, *[l2] * (size - 1)])
+    here = yield problem.start
 
-    def objective(parameters, expansion):
-        return weights @ expansion.losses + parameters @ penalty @ parameters / 2
+    def objective(at: Averages) -> float:
+        return at.values[0] + at.point @ penalty @ at.point / 2
 
-    def newton_step():
-        hessian = np.tensordot(weights, here.hessians, 1) + penalty
-        return -np.linalg.solve(hessian, weights @ here.gradients + penalty @ point)
+    def newton_step() -> np.ndarray:
+        hessian = basis.T @ symmetric(here.values[2 + size :], size) @ basis + penalty
+        return -np.linalg.solve(hessian, here.values[2 : 2 + size] @ basis + penalty @ here.point)
 
     for _ in range(n_fits):
         step = newton_step()
         while np.abs(step).max() > STEP_TOLERANCE:
-            there = yield point + step
-            if objective(point + step, there) <= objective(point, here) + 1e-12:
-                point, here = point + step, there
+            there = yield here.point + step
+            if objective(there) <= objective(here) + 1e-12:
+                here = there
                 step = newton_step()
             else:
                 step = step / 2
-        losses = here.capped_losses + (here.gradients + here.hessians @ step / 2) @ step
-        weights = update_group_weights(weights, losses, eta)
-    intercept, *coefficients = (point + step).tolist()
-    model = LinearModel(problem.scaler, intercept, tuple(coefficients))
-    return Fit(model, dict(zip(here.groups, weights.tolist())))
+        # The weights follow each group's capped loss after that last, short step, to second order.
+        move = basis @ step
+        second_order = (np.outer(move, move) * (1 - np.eye(size) / 2))[np.triu_indices(size)]
+        here = yield Update(here, np.concatenate([[0, 1], move, second_order]))
+    intercept, *coefficients = (here.point + step).tolist()
+    return LinearModel(problem.scaler, intercept, tuple(coefficients))
 
 
-def _expand(
-    rows: DataFrame, problems: Mapping[int, Problem], points: Mapping[int, np.ndarray]
-) -> dict[int, _Expansion]:
-    """One pass over the rows of all unfinished cells."""
+def _group_means(rows: DataFrame, problems: Mapping[int, Problem], points: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each group's mean loss, that loss capped as in the reports, and its gradient and upper Hessian."""
     features = next(iter(problems.values())).scaler.features
     size = len(features) + 1
     models = {
@@ -185,13 +161,12 @@ def _expand(
     }
     x = ["1D", *(f"_x{i}" for i in range(1, size))]
     sums = [
-        "_w",
         "_w * _loss",
         f"_w * least(_loss, {sql_double(MAX_LOSS)})",
         *(f"_slope * {value}" for value in x),
         *(f"_curvature * {x[i]} * {x[j]}" for i, j in zip(*np.triu_indices(size))),
     ]
-    totals = (
+    return (
         rows.withColumn("_model", per_cell(models))
         .where("_model IS NOT NULL")
         .selectExpr("*", *(f"`{name}` - _model[{size + i}] AS {x[i + 1]}" for i, name in enumerate(features)))
@@ -203,15 +178,6 @@ def _expand(
             "_w * _p * (1 - _p) AS _curvature",
             "greatest(_logit, 0) - _y * _logit - ln(greatest(_p, 1 - _p)) AS _loss",
         )
-        .groupBy("cell", "_group")
-        .agg(F.expr("array({}) AS sums".format(", ".join(f"sum({term})" for term in sums))))
+        .groupBy("cell", F.col("_group").alias("group"))
+        .agg(F.expr("array({}) AS means".format(", ".join(f"try_divide(sum({term}), sum(_w))" for term in sums))))
     )
-    expansions = {}
-    for cell, found in groupby(collect_groups(totals, "_group", len(points)), lambda row: row.cell):
-        _, groups, group_sums = zip(*found)
-        means = np.array(group_sums)[:, 1:] / np.array(group_sums)[:, :1]
-        basis = problems[cell].to_centred()
-        hessians = np.array([basis.T @ symmetric(upper, size) @ basis for upper in means[:, 2 + size :]])
-        gradients = means[:, 2 : 2 + size] @ basis
-        expansions[cell] = _Expansion(list(groups), means[:, 0], means[:, 1], gradients, hessians)
-    return expansions

@@ -24,7 +24,8 @@ from matinee.kernels.arrays import to_matrix
 from matinee.kernels.epochs import TRAIN, UNLABELLED, VALIDATION, Leg, Recipe
 from matinee.kernels.perceptron import initial_parameters, logits, probabilities
 from matinee.operators import robust
-from matinee.operators.logistic import LinearModel, collect_groups, update_group_weights
+from matinee.operators.group_weights import MAX_GROUPS, updated
+from matinee.operators.logistic import LinearModel
 from matinee.operators.reduction import sum_over_partitions
 from matinee.operators.study import Scaler, Study
 from matinee.sources.scratch import store
@@ -81,10 +82,7 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
     if method == "coral" and moments.n_test < 2:
         raise ValueError("covariances need at least two test rows")
     rows = _weighted_rows(study, method, config)
-    groups, group_sizes = (0,), (moments.n_train,)
-    if method == "groupdro":
-        counts = rows.where("split_name = 'train'").groupBy("cell", "group_id").count()
-        _, groups, group_sizes = zip(*collect_groups(counts, "group_id", n_cells=1))
+    groups, group_sizes = _groups(rows) if method == "groupdro" else ((0,), (moments.n_train,))
     recipe = _recipe(config, len(study.features), groups)
     legs, n_shards = _legs(rows, study, method, config, recipe)
 
@@ -108,11 +106,20 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
                 best_epoch, best = finished, parameters
             elif finished - best_epoch >= config.patience:
                 break
-        group_weights = update_group_weights(group_weights, group_losses, config.dro_eta)
+        group_weights = updated(group_weights, group_losses, config.dro_eta)
     model = NetworkModel(moments.scaler, recipe.sizes, tuple(best.tolist()))
     return Training(model, losses, best_epoch, dict(zip(groups, group_weights.tolist())))
 
 
+def _groups(rows: DataFrame) -> tuple[tuple[int, ...], ...]:
+    """The train rows' groups in order, and their sizes. Every shard holds all their weights, so they are bounded."""
+    counts = rows.where("split_name = 'train'").groupBy("group_id").count()
+    found = counts.orderBy("group_id").limit(MAX_GROUPS + 1).collect()
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"a network cannot train on more than {MAX_GROUPS} groups; the linear model can")
+    return tuple(zip(*found))
+
+
 def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...]) -> Recipe:
     return Recipe(
         sizes=(n_features, *config.hidden_sizes, 1),

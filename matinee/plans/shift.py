@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.experiment import run_experiment
 from matinee.jobs.sweep import run_sweep
-from matinee.operators import classifier_metrics, network, robust, shift
+from matinee.operators import classifier_metrics, drift, network, robust, shift
 from matinee.operators.logistic import Fit
 from matinee.operators.study import Study, only, prepare_study
 from matinee.plans import deployed
@@ -48,6 +48,12 @@ def shift_grid_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift.split_sizes(shift.draw_sessions(_sessions(spark, data_dir)), shift.shift_grid())
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which playback measurements move most when the region, device, network or bitrate policy shifts."""
+    targets = {name: shift.TARGETS[name] for name in ("region", "device", "network", "policy")}
+    return drift.feature_drift(_sessions(spark, data_dir).dropDuplicates(["session_id"]), targets)
+
+
 def importance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that give the train sessions the test mix of region, device and network."""
     return robust.stratum_weights(shift.shift_split(_sessions(spark, data_dir))).select("session_id", "weight")
@@ -101,8 +107,8 @@ def fit_group_dro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the worst-group linear classifier; its coefficients and group weights."""
     fit = _fit_and_save(spark, data_dir, "groupdro")
     rows = [("coefficient", *term) for term in fit.model.terms()]
-    rows += [("group_weight", str(group), weight) for group, weight in fit.group_weights.items()]
-    return small_table(spark, rows, "kind string, term string, estimate double")
+    weights = fit.group_weights().selectExpr("'group_weight'", "string(group_id)", "weight")
+    return small_table(spark, rows, "kind string, term string, estimate double").union(weights)
 
 
 def fit_network(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,25 @@ FROM (
     FROM sliced
 ) GROUP BY dimension, slice_value
 """
+
+FEATURE_DRIFT = """
+WITH sided AS (
+    SELECT *, unnest(['region', 'device', 'network', 'policy']) AS shift_type,
+           unnest([region_name IN ('highland', 'islands'), device = 'mobile',
+                   network IN ('cellular', 'satellite'), abr_policy = 'eager']) IS TRUE AS is_target
+    FROM (SELECT DISTINCT * FROM qoe_sessions)
+), gaps AS (
+    SELECT *, count(x) FILTER (is_target) OVER up_to / nullif(count(x) FILTER (is_target) OVER whole, 0)
+              - count(x) FILTER (NOT is_target) OVER up_to / nullif(count(x) FILTER (NOT is_target) OVER whole, 0)
+              AS gap
+    FROM sided
+    UNPIVOT INCLUDE NULLS (x FOR feature IN (rtt_ms, throughput_mbps, loss_pct, cpu_load, buffer_s, bitrate_mbps))
+    WINDOW whole AS (PARTITION BY shift_type, feature), up_to AS (PARTITION BY shift_type, feature ORDER BY x)
+)
+SELECT shift_type, feature, count(x) FILTER (NOT is_target) AS n_source, count(x) FILTER (is_target) AS n_target,
+       avg(x) FILTER (NOT is_target) AS mean_source, avg(x) FILTER (is_target) AS mean_target,
+       max(abs(gap)) AS ks_distance,
+       (row_number() OVER (PARTITION BY shift_type ORDER BY round(ks_distance, 9) DESC NULLS LAST, feature))::INT
+           AS rank
+FROM gaps GROUP BY shift_type, feature
+"""

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from matinee.operators import robust, shift
+from matinee.config import ExperimentConfig
+from matinee.operators import group_weights, robust, shift
 from matinee.operators.study import measure_study, only, prepare_study
 from matinee.plans import shift as queries
 from matinee.plans.shift_sql import SHIFTED_SESSIONS
@@ -53,11 +54,37 @@ def test_methods_reach_the_exact_minimum_on_odd_sessions(study, direct, method):
     fit = only(robust.LINEAR_METHODS[method](study))
     np.testing.assert_allclose(fit.model.parameters, direct.parameters(method), atol=1e-7)
     if method == "groupdro":
-        assert fit.group_weights == pytest.approx(direct.worst_group_fit()[1], abs=1e-8)
+        assert dict(rows(fit.group_weights())) == pytest.approx(direct.worst_group_fit()[1], abs=1e-8)
     predicted = [p for _, p in rows(robust.predict(study.split("test"), fit.model), "session_id", "y_prob")]
     np.testing.assert_allclose(predicted, brute_force.chance(direct.x_test, fit.model.parameters), atol=1e-8)
 
 
+def test_more_groups_than_one_process_holds(spark):
+    n_groups, config = group_weights.MAX_GROUPS + 500, ExperimentConfig(epochs=2, dro_eta=2.0)
+    points = spark.range(2 * n_groups).selectExpr(
+        "0 AS cell", "'train' AS split_name", "id div 2 AS group_id", "sin(id) AS a", "int(sin(id) > cos(7 * id)) AS y"
+    )
+    fit, frame = only(robust.fit_group_dro(measure_study(points, ["a"], 1), config)), points.toArrow().to_pandas()
+    x, y = ((frame[["a"]] - frame.a.mean()) / frame.a.std()).to_numpy(), frame.y.to_numpy()
+    shares = np.ones(n_groups)
+    for _ in range(config.epochs):
+        parameters = brute_force.logistic(x, y, shares[frame.group_id])
+        losses = np.bincount(frame.group_id, brute_force.losses(y, brute_force.chance(x, parameters))) / 2
+        shares *= np.exp(config.dro_eta * losses)
+    np.testing.assert_allclose(fit.model.parameters, parameters, atol=1e-7)
+    np.testing.assert_allclose(fit.group_weights().toArrow().sort_by("group_id")["weight"], shares / shares.sum(), 1e-5)
+
+
+def test_weights_in_a_table_survive_losses_that_would_overflow(table):
+    losses = [(0, 1, [1000.0]), (0, None, [999.0]), (0, 3, [0.0]), (1, 1, [5.0]), (1, 2, [7.0])]
+    means = table(losses, "cell int, group bigint, means array<double>")
+    weights, point = group_weights.TableWeights(lambda points: means, eta=1.0, n_means=1), np.zeros(1)
+    answers = weights.answer({0: group_weights.Update(group_weights.Averages(point, point), np.ones(1)), 1: point})
+    heavier = 1 / (1 + np.exp(-1))
+    assert dict(rows(weights.table(0))) == pytest.approx({1: heavier, None: 1 - heavier, 3: 0})
+    assert [answers[0].values[0], answers[1].values[0]] == pytest.approx([999 + heavier, 6])
+
+
 def test_separable_classes_have_a_finite_minimum(table):
     x, y = np.array([[-2, 1], [-1, 0], [1, 1], [2, 0.0]]), np.array([0, 0, 1, 1])
     points = table([(0, "train", int(label), *row) for label, row in zip(y, x.tolist())], POINTS)

@@ -75,14 +75,14 @@ def test_a_rerun_never_returns_stale_runs(table, tmp_path):
         run_sweep(sessions, output, methods=["erm"], shifts=[shift.Shift("device", 0.5, "device = 'tv'")])
 
 
-def test_the_bound_on_groups_holds_for_each_cell(table, tmp_path, monkeypatch):
-    sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(epochs=1)
+def test_group_weights_in_a_table_give_each_cell_the_same_result(table, tmp_path, monkeypatch):
+    sessions, config = table(samples.sessions(), samples.SESSIONS), ExperimentConfig(epochs=2, dro_eta=3.0)
     grid = {"methods": ["groupdro"], "shifts": [shift.Shift("device", 0.5), shift.Shift("region", 0.5)]}
-    monkeypatch.setattr("matinee.operators.logistic.MAX_GROUPS", 3)
-    assert run_sweep(sessions, str(tmp_path / "three"), config, **grid).where("auc > 0.5").count() == 2
-    monkeypatch.setattr("matinee.operators.logistic.MAX_GROUPS", 2)
-    with pytest.raises(ValueError, match="more than 2 groups"):
-        run_sweep(sessions, str(tmp_path / "two"), config, **grid)
+    in_arrays = run_sweep(sessions, str(tmp_path / "arrays"), config, **grid)
+    assert in_arrays.where("auc > 0.5").count() == 2
+    monkeypatch.setattr("matinee.operators.group_weights.MAX_GROUPS", 5)
+    in_a_table = run_sweep(sessions, str(tmp_path / "table"), config, **grid)
+    assert rows(in_a_table) == [pytest.approx(row, abs=1e-10) for row in rows(in_arrays)]
 
 
 def test_a_network_cell_equals_the_single_experiment(table, tmp_path):
