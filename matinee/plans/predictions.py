@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.jobs.recalibration import recalibrate
 from matinee.operators import classifier_metrics as metrics
 from matinee.sources import outputs
 from matinee.sources.scratch import new_folder
@@ -41,6 +42,12 @@ def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pointwise_metrics(_logged(spark, data_dir), RUN_AND_SPLIT).drop("accuracy", "log_loss")
 
 
+def recalibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test prediction with its chance and decision after a correction learned from the run's validation rows."""
+    corrected = recalibrate(_logged(spark, data_dir), new_folder(spark, "recalibration"))
+    return corrected.select("prediction_id", *RUN, "y_prob", "calibrated_prob", "y_pred")
+
+
 def threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's right and wrong test decisions at nine thresholds."""
     return metrics.threshold_confusion(_logged(spark, data_dir, "test"), RUN)

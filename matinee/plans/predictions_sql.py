@@ -92,3 +92,31 @@ WRITE_PREDICTIONS = f"""
 SELECT {_RUN}, y_true, y_prob, (y_prob >= 0.5)::INT AS y_pred, group_id, env
 FROM qoe_predictions WHERE split_name = 'test'
 """
+
+# The curve at a point is the largest, over all starts up to it, of the least mean over all ends from it on.
+RECALIBRATE_PREDICTIONS = f"""
+WITH points AS (
+    SELECT run_id, train_method, y_prob AS x, count(*) AS n, sum(y_true) AS hits,
+           sum(n) OVER rising AS n_so_far, sum(hits) OVER rising AS hits_so_far
+    FROM qoe_predictions WHERE split_name = 'val' AND {IS_USABLE}
+    GROUP BY run_id, train_method, y_prob WINDOW rising AS (PARTITION BY run_id, train_method ORDER BY y_prob)
+), curves AS (
+    SELECT run_id, train_method, x, max(least_mean) AS y
+    FROM (
+        SELECT run_id, train_method, b.x,
+               min((b.hits_so_far - a.hits_so_far + a.hits) / (b.n_so_far - a.n_so_far + a.n))
+                   OVER (PARTITION BY run_id, train_method, a.x ORDER BY b.x DESC) AS least_mean
+        FROM points a JOIN points b USING (run_id, train_method) WHERE a.x <= b.x
+    ) GROUP BY ALL
+), bracketed AS (
+    SELECT prediction_id, run_id, train_method, y_prob,
+           max(x) FILTER (x <= y_prob) AS x0, max(y) FILTER (x <= y_prob) AS y0,
+           min(x) FILTER (x > y_prob) AS x1, min(y) FILTER (x > y_prob) AS y1
+    FROM qoe_predictions LEFT JOIN curves USING (run_id, train_method) WHERE split_name = 'test' GROUP BY ALL
+)
+SELECT prediction_id, run_id, train_method, y_prob,
+       if(y_prob BETWEEN 0 AND 1, coalesce(y0 + (y1 - y0) * (y_prob - x0) / (x1 - x0), y0, y1), NULL)
+           AS calibrated_prob,
+       (round(calibrated_prob, 9) >= 0.5)::INT AS y_pred
+FROM bracketed
+"""
