@@ -10,12 +10,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.config import ExperimentConfig, RecommenderConfig, load_experiment_config
-from matinee.jobs import experiment, serving, sweep, training
+from matinee.jobs import experiment, promotion, recalibration, serving, sweep, training
 from matinee.operators import shift
+from matinee.operators.content import StopWords
 from matinee.operators.robust import LINEAR_METHODS
-from matinee.operators.skew import distinct_values
 from matinee.session import build_session
-from matinee.sources import files
+from matinee.sources import files, models
 from matinee.sources.delimited import read_dataset
 from matinee.sources.tables import SCHEMAS, require_columns, table_path
 
@@ -30,17 +30,20 @@ def _checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
 
 
-def _stop_words(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+def _stop_words(spark: SparkSession, arguments: argparse.Namespace) -> StopWords:
     if arguments.stop_words:
-        return distinct_values(spark.read.text(arguments.stop_words), "value")
+        return spark.read.text(arguments.stop_words).toDF("word")
     if _has_table(spark, arguments.data, "stop_words"):
-        return distinct_values(_checked_table(spark, arguments.data, "stop_words"), "word")
+        return _checked_table(spark, arguments.data, "stop_words")
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
+def _recommender_config(arguments: argparse.Namespace) -> RecommenderConfig:
+    return RecommenderConfig(**{field.name: getattr(arguments, field.name) for field in fields(RecommenderConfig)})
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    config = RecommenderConfig(**{field.name: getattr(arguments, field.name) for field in fields(RecommenderConfig)})
-    rest = (_stop_words(spark, arguments), arguments.model, arguments.report, config)
+    rest = (_stop_words(spark, arguments), arguments.model, arguments.report, _recommender_config(arguments))
     if _has_table(spark, arguments.data, "ratings"):
         ratings, items = (_checked_table(spark, arguments.data, name) for name in ("ratings", "movies"))
         report = training.train_and_evaluate(ratings, items, *rest)
@@ -49,6 +52,18 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(report.metrics(), indent=2))
 
 
+def _retrain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = (_checked_table(spark, arguments.data, name) for name in ("ratings", "rating_feed", "movies"))
+    rest = (_stop_words(spark, arguments), arguments.model, _recommender_config(arguments), arguments.keep)
+    deployed, retrained, promoted, retirement = promotion.retrain_and_promote(*inputs, *rest)
+    report = {"deployed": deployed._asdict(), "retrained": retrained._asdict(), "promoted": promoted}
+    print(json.dumps(report | retirement._asdict(), indent=2))
+
+
+def _retire(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(json.dumps(models.retire_versions(spark, arguments.model, arguments.keep)._asdict(), indent=2))
+
+
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if _has_table(spark, arguments.data, "ratings"):
         ratings, items = (_checked_table(spark, arguments.data, name) for name in ("ratings", "movies"))
@@ -83,6 +98,11 @@ def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
     results.orderBy(*sweep.RUN_KEY).show(1000)
 
 
+def _recalibrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    corrected = recalibration.recalibrate(spark.read.parquet(arguments.predictions), arguments.output)
+    recalibration.calibration_change(corrected).orderBy(*recalibration.RUN).show(1000)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser("matinee")
@@ -95,14 +115,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "fit, save and evaluate the hybrid recommender")
     serve = command("serve", _serve, "write titled lists for all or for chosen users from a saved model")
-    for options in (train, serve):
-        options.add_argument("--data", required=True, help="folder of Parquet tables or of raw files")
+    retrain = command("retrain", _retrain, "refit the hybrid, and serve it if it does better on rating_feed")
+    retire = command("retire", _retire, "close old model versions that nobody reads, and list them")
+    for options in (train, serve, retrain):
+        options.add_argument("--data", required=True, help="folder of Parquet tables, or for train and serve raw files")
+    for options in (train, serve, retrain, retire):
         options.add_argument("--model", required=True, help="folder of model versions")
+    for options in (retrain, retire):
+        options.add_argument("--keep", type=int, default=3, help="newest versions to keep; default: %(default)s")
     train.add_argument("--report", required=True, help="folder for metrics.json and rejected lines")
-    train.add_argument("--stop-words", help="text file with one word per line")
-    for field in fields(RecommenderConfig):
-        flag = "--" + field.name.replace("_", "-")
-        train.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+    for options in (train, retrain):
+        options.add_argument("--stop-words", help="text file with one word per line")
+        for field in fields(RecommenderConfig):
+            flag = "--" + field.name.replace("_", "-")
+            options.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
     serve.add_argument("--output", required=True, help="folder for the table of lists")
     chosen = serve.add_mutually_exclusive_group()
     chosen.add_argument("--user", type=int, nargs="+", help="serve only these ids, and print their lists")
@@ -119,6 +145,10 @@ def build_parser() -> argparse.ArgumentParser:
     grid.add_argument("--shift-types", nargs="+", choices=list(shift.TARGETS), default=shift.GRID_TYPES)
     grid.add_argument("--severities", nargs="+", type=int, default=shift.GRID_SEVERITIES_PCT, help="in percent")
     grid.add_argument("--network", action="store_true", help="train networks instead of linear models")
+
+    correct = command("recalibrate", _recalibrate, "correct logged test predictions by their runs' validation labels")
+    correct.add_argument("--predictions", required=True, help="Parquet table of logged predictions")
+    correct.add_argument("--output", required=True, help="folder for the curves, the predictions and the report")
     return parser
 
 

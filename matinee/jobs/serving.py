@@ -8,10 +8,11 @@ from matinee.config import RecommenderConfig
 from matinee.jobs.training import split_log
 from matinee.operators.audience import Users
 from matinee.operators.candidates import attach_titles
+from matinee.operators.content import StopWords
 from matinee.operators.factors import FactorModel
 from matinee.operators.ratings import recent_items
 from matinee.operators.recommend import HybridModel, hybrid_with_factors, recommend_hybrid
-from matinee.sources.models import open_model
+from matinee.sources.models import reading
 from matinee.sources.outputs import write_table
 from matinee.sources.tables import small_table
 
@@ -54,16 +55,16 @@ def serve_saved_model(
     ratings: DataFrame, items: DataFrame, model_folder: str, output: str, users: Chosen = None
 ) -> DataFrame:
     """Serve from a model of the training job. Its stored settings recover the same train rows."""
-    saved = open_model(ratings.sparkSession, model_folder)
-    config = saved.training_config()
-    train, _ = split_log(ratings, config)
-    return publish_lists(saved.hybrid(), train, items, output, config.k, users=users)
+    with reading(ratings.sparkSession, model_folder) as saved:
+        config = saved.training_config()
+        train, _ = split_log(ratings, config)
+        return publish_lists(saved.hybrid(), train, items, output, config.k, users=users)
 
 
 def serve_stored_factors(
     ratings: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     factors: FactorModel,
     output: str,
     config: RecommenderConfig = RecommenderConfig(),

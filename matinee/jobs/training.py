@@ -1,6 +1,5 @@
 """The recommender's training jobs."""
 
-from collections.abc import Collection
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from matinee.concurrency import in_parallel
 from matinee.config import RecommenderConfig
 from matinee.operators.audience import Users
+from matinee.operators.content import StopWords
 from matinee.operators.factors import FactorModel, fold_in_users
 from matinee.operators.ranking_metrics import evaluate_lists
 from matinee.operators.ratings import holdout_split, train_and_test
@@ -56,7 +56,7 @@ def held_out_users(train: DataFrame, test: DataFrame, k: int, n_users: int | Non
 def train_and_evaluate(
     ratings: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     model_folder: str,
     report_folder: str,
     config: RecommenderConfig = RecommenderConfig(),
@@ -74,8 +74,9 @@ def train_and_evaluate(
     report, described = TrainingReport(config.k), None
     if n_test:
         saved = models.save_hybrid(fit_hybrid(train, items, stop_words, config), model_folder, config)
-        lists = recommend_hybrid(saved.hybrid(), held_out_users(train, test, config.k, n_users))
-        quality = evaluate_lists(lists, test, [config.k]).first()
+        with models.reading(spark, model_folder, saved.version):
+            lists = recommend_hybrid(saved.hybrid(), held_out_users(train, test, config.k, n_users))
+            quality = evaluate_lists(lists, test, [config.k]).first()
         report = TrainingReport(n_train=n_train, n_test=n_test, **quality.asDict())
         described = {"path": saved.path, "version": saved.version}
     files.write_json(spark, files.join(report_folder, "report.json"), {"model": described, **report._asdict()})
@@ -86,7 +87,7 @@ def train_and_evaluate(
 def train_from_files(
     spark: SparkSession,
     data_folder: str,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     model_folder: str,
     report_folder: str,
     config: RecommenderConfig = RecommenderConfig(),

@@ -12,8 +12,14 @@ from matinee.functions.genres import genres_from_flags
 from matinee.operators import skew
 from matinee.operators.ratings import PAIR, distinct_users, interactions
 from matinee.sources.scratch import checkpoint
+from matinee.sources.tables import small_table
 
 ITEMS_PER_TASK = 200_000
+# Up to this many stop words are written into the query. More are joined as a table.
+MAX_LISTED_STOP_WORDS = 10_000
+
+# The words to leave out of text vectors, as values or as a table of any size with a column ``word``.
+StopWords = Collection[str] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -38,13 +44,36 @@ def fold_genre_flags(wide_items: DataFrame) -> DataFrame:
     return wide_items.select("item_id", "title", genres_from_flags().alias("genres"))
 
 
-def item_tokens(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """``item_id, item_text, tokens`` for every item."""
+def item_tokens(items: DataFrame, stop_words: StopWords) -> DataFrame:
+    """``item_id, item_text, tokens`` for every item. Tokens keep their order and their repeats."""
     texts = items.select("item_id", text.item_text().alias("item_text"))
-    return texts.withColumn("tokens", text.tokens("item_text", stop_words))
+    if isinstance(stop_words, DataFrame):
+        table = stop_words.select("word").dropna()
+        listed = [word for (word,) in table.limit(MAX_LISTED_STOP_WORDS + 1).collect()]
+    else:
+        table, listed = None, stop_words
+    if len(listed) <= MAX_LISTED_STOP_WORDS:
+        return texts.withColumn("tokens", text.tokens("item_text", listed))
+    return _tokens_by_join(texts, table or small_table(items.sparkSession, list(zip(listed)), "word string"))
+
 
+def _tokens_by_join(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Find the few stop words that each text has by a join, and then drop them within the text's own row.
 
-def _term_counts(items: DataFrame, stop_words: Collection[str], n_items: int) -> DataFrame:
+    So no token is ever put back in order. Texts are told apart by a hash, and a collision would do no harm.
+    """
+    keyed = texts.withColumns({"tokens": text.tokens("item_text", ()), "text_key": F.xxhash64("item_text")})
+    occurrences = keyed.select("text_key", F.explode(F.array_distinct("tokens")).alias("word"))
+    listed = checkpoint(stop_words.distinct())
+    found = skew.join_lookup(occurrences, listed, "word", "left_semi", F.octet_length("word") + 32)
+    stopped = checkpoint(found.groupBy("text_key").agg(F.collect_set("word").alias("stopped")))
+    stopped_bytes = F.expr("octet_length(string(stopped)) + 16 * size(stopped) + 32")
+    joined = skew.join_lookup(keyed, stopped, "text_key", "left", stopped_bytes)
+    kept = "filter(tokens, word -> array_contains(stopped, word) IS NOT TRUE) AS tokens"
+    return joined.selectExpr("item_id", "item_text", kept)
+
+
+def _term_counts(items: DataFrame, stop_words: StopWords, n_items: int) -> DataFrame:
     """``item_id, term, tf``, with one null term for an item that has none.
 
     The text is shuffled by item before it is exploded, so no later per-item step shuffles.
@@ -59,13 +88,13 @@ def _term_counts(items: DataFrame, stop_words: Collection[str], n_items: int) ->
     )
 
 
-def term_counts(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def term_counts(items: DataFrame, stop_words: StopWords) -> DataFrame:
     """``item_id, term, tf``: how often each word and word pair occurs in each item's text."""
     return _term_counts(items, stop_words, items.count()).where("term IS NOT NULL")
 
 
 def build_vocabulary(
-    items: DataFrame, stop_words: Collection[str], max_terms: int = 5000
+    items: DataFrame, stop_words: StopWords, max_terms: int = 5000
 ) -> DataFrame:
     """The ``max_terms`` terms with the most occurrences, with smoothed inverse frequencies."""
     n_items = items.count()
@@ -107,7 +136,7 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def fit_content(items: DataFrame, stop_words: Collection[str], max_terms: int = 5000) -> ContentModel:
+def fit_content(items: DataFrame, stop_words: StopWords, max_terms: int = 5000) -> ContentModel:
     """Fit the vocabulary and the vectors of a catalogue with one row per ``item_id``."""
     n_items = items.count()
     counts = _term_counts(items, stop_words, n_items)
@@ -115,7 +144,7 @@ def fit_content(items: DataFrame, stop_words: Collection[str], max_terms: int =
     return ContentModel(vocabulary, _unit_vectors(counts, vocabulary))
 
 
-def vectorize(items: DataFrame, stop_words: Collection[str], vocabulary: DataFrame) -> DataFrame:
+def vectorize(items: DataFrame, stop_words: StopWords, vocabulary: DataFrame) -> DataFrame:
     """Vectors for new items over a fitted vocabulary; terms outside it are ignored."""
     return _unit_vectors(_term_counts(items, stop_words, items.count()), vocabulary)
 

@@ -26,8 +26,9 @@ def closest_watched(pairs: DataFrame, history: DataFrame, vectors: DataFrame) ->
     offered = by_term(pairs.select(PAIR)).groupBy(keys).agg(F.expr("collect_list(struct(item_id, weight)) AS offered"))
     watched = by_term(distinct_pairs(history)).toDF("user_id", "because_item_id", "term", "own_weight")
     busy = skew.find_hot_keys(interactions(history), ["user_id"], bounded_by=vectors)
+    offered_bytes = F.expr("octet_length(term) + 32 + 32 * size(offered)")
     products = (
-        skew.join_large_lookup(watched, offered, keys, "inner", hint="merge", hot=busy)
+        skew.join_large_lookup(watched, offered, keys, "inner", hint="merge", hot=busy, row_bytes=offered_bytes)
         .selectExpr("user_id", "because_item_id", "own_weight", "inline(offered)")
         .groupBy(*PAIR, "because_item_id")
         .agg(F.expr("sum(own_weight * weight) AS similarity"))

@@ -1,6 +1,5 @@
 """The content, factor and hybrid recommenders. Each serves a whole audience in one job."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,11 @@ from matinee.config import RecommenderConfig
 from matinee.kernels.arrays import to_matrix
 from matinee.kernels.rules import BlendRule, FactorRule, ProbeRule, TextRule
 from matinee.operators.audience import Audience, Requests
-from matinee.operators.content import ContentModel, fit_content
+from matinee.operators.content import ContentModel, StopWords, fit_content
 from matinee.operators.factors import FactorModel
 from matinee.operators.popularity import fit_popularity
 from matinee.operators.scoring import Scorer
-from matinee.operators.svd import fit_svd
+from matinee.operators.svd import WarmStart, fit_svd
 
 
 @dataclass(frozen=True)
@@ -35,15 +34,20 @@ class HybridModel:
 def fit_hybrid(
     ratings: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     config: RecommenderConfig = RecommenderConfig(),
+    earlier: HybridModel | None = None,
 ) -> HybridModel:
-    """Fit popularity and factors on the ratings, and text vectors on the catalogue."""
+    """Fit popularity and factors on the ratings, and text vectors on the catalogue.
+
+    The factors of an ``earlier`` model, such as the one in service, only shorten the way to the new ones.
+    """
+    warm = WarmStart(earlier.factors, earlier.popularity) if earlier and earlier.factors else None
     popularity, content, factors = in_parallel(
         ratings.sparkSession,
         lambda: fit_popularity(ratings),
         lambda: fit_content(items, stop_words, config.max_terms),
-        lambda: fit_svd(ratings, config.n_components, config.seed).model,
+        lambda: fit_svd(ratings, config.n_components, config.seed, warm=warm).model,
     )
     return HybridModel(popularity, content, factors, config.blend)
 
@@ -52,7 +56,7 @@ def hybrid_with_factors(
     factors: FactorModel | None,
     ratings: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     config: RecommenderConfig = RecommenderConfig(),
 ) -> HybridModel:
     """Complete factors that were fitted earlier with fresh popularity and text vectors."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import limits
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import checkpoint, measured
 
 # Any key beyond this many of the largest holds under 0.01% of the rows, and is treated as ordinary.
 MAX_HOT_KEYS = 10_000
@@ -224,7 +224,7 @@ def join_lookup(
         needed = checkpoint(join_lookup(lookup, rows.select(key).distinct(), key, "left_semi"))
         return join_lookup(rows, needed, key, how, row_bytes)
     # The optimiser guesses sizes, far too low for arrays, and must not overrule the measurement.
-    return join_large_lookup(rows, lookup, [key], how, hint="merge")
+    return join_large_lookup(rows, lookup, [key], how, hint="merge", row_bytes=row_bytes)
 
 
 def join_large_lookup(
@@ -234,10 +234,13 @@ def join_large_lookup(
     how: str,
     hint: str | None = None,
     hot: HotKeys | None = None,
+    row_bytes: Column | int = 32,
 ) -> DataFrame:
-    """Join at most one row per key: by broadcast for the hot keys, and as usual for the rest.
+    """Join at most one row per key, as usual but for the hot keys.
 
-    ``hot`` saves the count where the hot keys are known already.
+    Their part of the lookup is measured by summing ``row_bytes``, and broadcast if it fits. Otherwise each
+    of its rows is copied to several tasks, which share out the rows of that key. ``hot`` saves the count
+    where the hot keys are known already.
     """
     keys, hinted = list(keys), lookup.hint(hint) if hint else lookup
     hot = find_hot_keys(rows, keys) if hot is None else hot
@@ -245,12 +248,18 @@ def join_large_lookup(
         return rows.join(hinted, keys, how)
     hot_rows, other_rows = hot.split(rows)
     hot_lookup, _ = hot.split(lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}))
-    return other_rows.join(hinted, keys, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), keys, how))
-
-
-def distinct_values(rows: DataFrame, column: str, at_most: int = 100_000) -> list:
-    """The sorted values of a column that plays the part of a parameter list, such as stop words."""
-    found = rows.select(column).dropna().distinct().limit(at_most + 1).collect()
-    if len(found) > at_most:
-        raise ValueError(f"{column} has more than {at_most} distinct values")
-    return sorted(value for (value,) in found)
+    hot_lookup, size = measured(hot_lookup, F.sum(F.lit(row_bytes)))
+    if (size or 0) <= limits.max_broadcast_bytes(rows.sparkSession):
+        joined = hot_rows.join(F.broadcast(hot_lookup), keys, how)
+    else:
+        joined = _join_salted(hot_rows, hot_lookup, keys, how, hot.n_rows)
+    return other_rows.join(hinted, keys, how).unionByName(joined)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, n_rows: int) -> DataFrame:
+    """Salt the rows by the task that holds them, and copy a lookup row only to the salts that its key has."""
+    n_salts = limits.task_count(rows.sparkSession, n_rows, limits.max_group_rows(rows.sparkSession))
+    # The checkpoint fixes each row's salt, also for a retry.
+    salted = checkpoint(rows.withColumn("_salt", F.spark_partition_id() % n_salts))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,12 +1,11 @@
 """The models that are in service for a folder of input tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.content import ContentModel, fit_content
 from matinee.operators.factors import FactorModel
 from matinee.operators.logistic import LinearModel
 from matinee.operators.recommend import HybridModel, hybrid_with_factors
-from matinee.operators.skew import distinct_values
 from matinee.operators.study import Scaler
 from matinee.sources.tables import SESSION_FEATURES, read_table
 
@@ -22,9 +21,9 @@ CLASSIFIER = LinearModel(
 )
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words to leave out of text vectors."""
-    return distinct_values(read_table(spark, data_dir, "stop_words"), "word")
+    return read_table(spark, data_dir, "stop_words")
 
 
 def content(spark: SparkSession, data_dir: str) -> ContentModel:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.config import RecommenderConfig
 from matinee.functions.scores import comparable
-from matinee.jobs import serving, training
+from matinee.jobs import promotion, serving, training
 from matinee.operators import explain, popularity, recommend, svd
 from matinee.operators.audience import Requests, Users
 from matinee.operators.ratings import newcomer_events
@@ -15,10 +15,8 @@ from matinee.sources.line_archive import unpack_lines
 from matinee.sources.scratch import new_folder
 from matinee.sources.tables import read_table, small_table
 
-_REPORT_COLUMNS = (
-    "n_train bigint, n_test bigint, users_evaluated bigint, "
-    "precision_at_k double, recall_at_k double, ndcg_at_k double, map_at_k double"
-)
+_MEANS = "precision_at_k double, recall_at_k double, ndcg_at_k double, map_at_k double"
+_REPORT_COLUMNS = f"n_train bigint, n_test bigint, users_evaluated bigint, {_MEANS}"
 
 
 def train_evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +47,16 @@ def train_evaluate_from_files(spark: SparkSession, data_dir: str, dataset: str =
     return small_table(spark, [(k, n_ratings, n_items, *report)], schema)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed and a retrained hybrid, measured on the feed, and which of them is in service afterwards."""
+    folder = new_folder(spark, "hybrid-model")
+    models.save_hybrid(deployed.hybrid(spark, data_dir), folder)
+    inputs = (read_table(spark, data_dir, name) for name in ("ratings", "rating_feed", "movies"))
+    outcome = promotion.retrain_and_promote(*inputs, deployed.stop_words(spark, data_dir), folder)
+    rows = [("deployed", *outcome.deployed, not outcome.promoted), ("retrained", *outcome.retrained, outcome.promoted)]
+    return small_table(spark, rows, f"model string, users_evaluated bigint, n_cold bigint, {_MEANS}, is_served boolean")
+
+
 def serve_recommendations(spark: SparkSession, data_dir: str, users: serving.Chosen = None) -> DataFrame:
     """The serving job with the stored factors: titled top-ten lists beside recent films."""
     return serving.serve_stored_factors(

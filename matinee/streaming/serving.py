@@ -1,12 +1,13 @@
 """Answering a stream of requests, and refitting the model that answers them."""
 
-from collections.abc import Collection
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.config import RecommenderConfig
+from matinee.operators.content import StopWords
 from matinee.operators.recommend import HybridModel, answer_requests, fit_hybrid
 from matinee.sources import models
 from matinee.sources.tables import RATING_COLUMNS, ddl
@@ -32,14 +33,14 @@ def serve_latest_model(requests: DataFrame, model_folder: str, output: str, ever
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         nonlocal version, model, scorer
-        saved = models.open_model(spark, model_folder)
-        if saved.version != version:
-            model, retired = saved.hybrid(), scorer
-            version, scorer = saved.version, model.scorer()
-            if retired:
-                retired.release()
-        answers = answer_requests(scorer, model.blend, batch).withColumn("model_version", F.lit(version))
-        runner.append_batch(answers, output, "answers", batch_id)
+        with models.reading(spark, model_folder) as saved:
+            if saved.version != version:
+                model, retired = saved.hybrid(), scorer
+                version, scorer = saved.version, model.scorer()
+                if retired:
+                    retired.release()
+            answers = answer_requests(scorer, model.blend, batch).withColumn("model_version", F.lit(version))
+            runner.append_batch(answers, output, "answers", batch_id)
 
     return runner.start(requests, answer, output, every)
 
@@ -54,16 +55,18 @@ def refresh_model(
     events: DataFrame,
     log: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     model_folder: str,
     output: str,
     config: RecommenderConfig = RecommenderConfig(),
     every: str | None = None,
+    keep: int | None = None,
 ) -> StreamingQuery:
     """After each batch of events, refit the hybrid on the log and all events, and publish it.
 
-    A refit reads everything, so ``every`` should be hours rather than seconds. A batch without a new
-    event publishes nothing, and neither does one that is replayed after its model went out.
+    A refit starts from the factors in service but still reads everything, so ``every`` should be hours
+    rather than seconds. A batch without a new event publishes nothing, and neither does one that is
+    replayed after its model went out. Given ``keep``, versions beyond that many are retired.
     """
     spark = events.sparkSession
 
@@ -78,8 +81,12 @@ def refresh_model(
             return
         arrived = runner.read_appended(spark, output, "events", ddl(RATING_COLUMNS))
         ratings = log.select(*RATING_COLUMNS).unionByName(arrived)
-        model = fit_hybrid(ratings, items, stop_words, config)
-        models.save_hybrid(model, model_folder, config, stream=output, batch=batch_id)
+        has_model = models.latest_version(spark, model_folder) is not None
+        with models.reading(spark, model_folder) if has_model else nullcontext() as served:
+            model = fit_hybrid(ratings, items, stop_words, config, earlier=served and served.hybrid())
+            models.save_hybrid(model, model_folder, config, stream=output, batch=batch_id)
+        if keep is not None:
+            models.retire_versions(spark, model_folder, keep)
 
     return runner.start(runner.first_deliveries(events, "event_id"), refit, output, every)
 
@@ -87,7 +94,7 @@ def refresh_model(
 def publish_first_model(
     log: DataFrame,
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     model_folder: str,
     config: RecommenderConfig = RecommenderConfig(),
 ) -> None:

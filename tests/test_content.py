@@ -27,6 +27,20 @@ def test_words_in_any_script(table):
     ]
 
 
+def test_any_number_of_stop_words_gives_the_same_tokens(spark, table, set_limits):
+    set_limits(group_rows=5, broadcast_bytes=10**6)
+    odd = [(None, "The red Red the planet, the RED", "Drama"), (7, "filler5 night filler150000", None)] * 7
+    films, listed = table(samples.catalogue() + odd, MOVIES), ["the", "ζήτα", "drama", "filler5"]
+    many = spark.range(150_000).selectExpr("concat('filler', id) AS word")
+    many = many.union(table([*zip(listed * 2), (None,), ("it's",), ("Red",)], "word string"))
+    expected = rows(content.item_tokens(films, listed))
+    assert expected[0][2] == ["red", "red", "planet", "red"]
+    for stop_words in (many, [*listed, *(f"other{n}" for n in range(20_000))]):
+        assert rows(content.item_tokens(films, stop_words)) == expected
+    catalogue = table(samples.catalogue(), MOVIES)
+    assert rows(content.fit_content(catalogue, many).vocabulary) == rows(content.build_vocabulary(catalogue, listed))
+
+
 def test_word_pairs_bridge_stop_words_and_genres(table):
     films = table([(1, "Red the Red", "Drama"), (2, "Solo", None), (3, "the", None)], MOVIES)
     assert rows(content.term_counts(films, ["the"])) == [

@@ -72,9 +72,15 @@ def test_top_k_with_a_very_large_k(spark, set_limits):
     assert rows(best, "rank", "id") == [(i + 1, i) for i in range(2000)]
 
 
-def test_a_parameter_list_has_a_bound(spark):
-    with pytest.raises(ValueError, match="more than 5"):
-        skew.distinct_values(spark.range(6), "id", at_most=5)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("name_bytes, broadcast", [(10, True), (5000, False)])
+def test_hot_lookup_rows_are_broadcast_only_if_they_fit(table, set_limits, capsys, how, name_bytes, broadcast):
+    set_limits(broadcast_bytes=1000)
+    facts, lookup = table(ROWS, SCHEMA), table([(7, "x" * name_bytes), (2, "y" * 5000)], "key bigint, name string")
+    joined = skew.join_lookup(facts, lookup, "key", how, row_bytes=F.length("name"))
+    joined.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
 def test_arrays_from_many_partitions_are_summed_in_a_tree(spark, monkeypatch):
