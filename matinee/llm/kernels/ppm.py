@@ -4,6 +4,8 @@ A node of a context tree is a number: a leading 1 and then its bytes, oldest fir
 last byte away gives the context in which that byte was seen.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,27 +13,32 @@ import pyarrow.compute as pc
 from matinee.llm.kernels.texts import changes, flat, look_up, slices
 
 SLICE_BYTES = 2 * 2**20
+WINDOW_BYTES = 3 * 2**20
 
 
 def _ending(nodes: np.ndarray, n_bytes: int) -> np.ndarray:
     return nodes & (256**n_bytes - 1) | 256**n_bytes
 
 
-def leaves(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The node of every lower-cased byte with the ``order`` before it, and each text's first node.
+def leaves(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one window at a time: the node of every lower-cased byte with the ``order`` before it, and each text's first.
 
-    A text is taken to follow line breaks.
+    A text is taken to follow line breaks. Contexts reach back across the start of a window.
     """
     data, bounds = flat(pc.utf8_lower(texts), before="\n" * order)
     ending_here = np.ndarray(len(data), ">i8", bytes(7) + data + bytes(1), strides=1)
-    in_text = np.ones(len(data), bool)
-    in_text[bounds[:-1, None] + np.arange(order)] = False
-    return _ending(ending_here.astype(np.int64)[in_text], order + 1), bounds - order * np.arange(len(bounds))
+    lead_ins, in_text = (bounds[:-1, None] + np.arange(order)).ravel(), np.ones(len(data), bool)
+    in_text[lead_ins] = False
+    for start in range(0, len(data) + 1, WINDOW_BYTES):
+        window, edges = slice(start, start + WINDOW_BYTES), bounds.clip(start, start + WINDOW_BYTES)
+        firsts = edges - np.searchsorted(lead_ins, edges)
+        yield _ending(ending_here[window].astype(np.int64)[in_text[window]], order + 1), firsts - firsts[0]
 
 
 def count_leaves(texts: pa.Array, order: int) -> pa.Table:
     """How often (``n``) each deepest ``node`` occurs in the texts."""
-    counts = pa.chunked_array(pc.value_counts(leaves(some, order)[0]) for some in slices(texts, SLICE_BYTES))
+    windows = (nodes for some in slices(texts, SLICE_BYTES) for nodes, _ in leaves(some, order))
+    counts = pa.chunked_array(map(pc.value_counts, windows))
     totals = pa.table(counts.flatten(), ["node", "n"]).group_by("node", use_threads=False).aggregate([("n", "sum")])
     return totals.select(["node", "n_sum"]).rename_columns(["node", "n"])
 
@@ -76,12 +83,12 @@ def node_bits(tree: list[tuple[np.ndarray, ...]], nodes: np.ndarray) -> np.ndarr
 
 def code_lengths(trees: list, texts: pa.Array, order: int) -> np.ndarray:
     """The bits that each text (row) takes under each tree (column)."""
-    nodes, offsets = leaves(texts, order)
-    encoded = pa.array(nodes).dictionary_encode()
-    distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-    rising, filled = np.argsort(distinct), np.flatnonzero(np.diff(offsets))
-    lengths, bits = np.zeros((len(texts), len(trees))), np.empty(len(distinct))
-    for column, tree in enumerate(trees):
-        bits[rising] = node_bits(tree, distinct[rising])
-        lengths[filled, column] = np.add.reduceat(bits.take(numbers), offsets[filled])
+    lengths = np.zeros((len(texts), len(trees)))
+    for nodes, offsets in leaves(texts, order):
+        encoded = pa.array(nodes).dictionary_encode()
+        distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+        rising, filled, bits = np.argsort(distinct), np.flatnonzero(np.diff(offsets)), np.empty(len(distinct))
+        for column, tree in enumerate(trees):
+            bits[rising] = node_bits(tree, distinct[rising])
+            lengths[filled, column] += np.add.reduceat(bits.take(numbers), offsets[filled])
     return lengths

@@ -1,7 +1,6 @@
 """Language identification by compression: a text is in the language whose model codes it in the fewest bits."""
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.llm.frames import text_udf, use_small_batches, whole_text
 from matinee.llm.kernels import ppm
 from matinee.llm.kernels.texts import release_memory
-from matinee.operators.skew import join_lookup
+from matinee.operators.skew import join_lookup, top_k
 from matinee.sources.scratch import store
 
 UNDETERMINED = "und"
+_NODE_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -46,28 +47,28 @@ def count_contexts(docs: DataFrame, order: int) -> DataFrame:
     return add_up(leaves.withColumn("node", F.explode(endings)))
 
 
-def _prune(counts: DataFrame, max_nodes: int) -> DataFrame:
-    """At most ``max_nodes`` nodes: those with the largest share of their language's bytes.
-
-    A node is never more frequent than its ending, so what remains is still a tree.
-    """
-    sizes = store(counts.where("node < 512").groupBy("lang").agg(F.sum("n").alias("n_bytes")))
-    graded = join_lookup(counts, sizes, "lang", row_bytes=F.octet_length("lang") + 32)
-    graded = graded.withColumn("rarity", F.floor(16 * F.log2(F.col("n_bytes") / F.col("n"))))
-    grades = sorted(graded.groupBy("rarity").count().collect())
-    fitting = [rarity for (rarity, _), n in zip(grades, accumulate(n for _, n in grades)) if n <= max_nodes]
-    return graded.where(F.col("rarity") <= max(fitting, default=-1)).select("lang", "node", "n")
+def training_sample(docs: DataFrame, max_texts: int) -> DataFrame:
+    """For each ``lang`` but null, its distinct whole texts, or the ``max_texts`` of them with the lowest hashes."""
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    drawn = top_k(store(labelled.select("lang", "draw").distinct()), ["lang"], ["draw"], max_texts)
+    cutoffs = store(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
+    chosen = join_lookup(labelled, cutoffs, "lang", row_bytes=F.octet_length("lang") + 32).where("draw <= cutoff")
+    return chosen.select("lang", "text").distinct()
 
 
-def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
-    """Learn from the ``text`` of every row whose ``lang`` is not null; repeated rows count again.
+def fit_languages(docs: DataFrame, order: int = 4, max_texts: int = 5000) -> LanguageModel:
+    """Learn every context of the :func:`training_sample` of at most ``max_texts`` labelled texts per language.
 
-    ``max_nodes`` bounds the model that is collected and broadcast, at about 24 bytes a node. A language
-    with only null or empty texts is not learned.
+    Nothing is pruned: a model too large for one process is an error. A repeated text counts once. A language with
+    only null or empty texts is not learned, and no rows give a model without languages.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"order must be from 0 to 6, got {order}")
-    counts = _prune(store(count_contexts(docs, order)), max_nodes).toArrow()
+    counts = store(count_contexts(training_sample(docs, max_texts), order))
+    if (n_bytes := counts.count() * _NODE_BYTES) > limits.max_local_bytes(docs.sparkSession):
+        raise ValueError(f"the model has {n_bytes} bytes; lower max_texts or order, or raise {limits.MAX_LOCAL_BYTES}")
+    counts = counts.toArrow()
     trees = {}
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], lang))
@@ -79,7 +80,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` under equal priors, and the ``bits`` of the text in it.
 
     Ties go to the first language by name. A text that is null or has no letter, like any text under a
-    model without languages, is ``und`` with score 0 and null bits.
+    model without languages, is ``und`` with score 0 and null bits. A very long text is coded whole, a window
+    at a time. Every row stays, also a repeated one, so no rows give no rows. Columns with the names of
+    the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(model.trees.values()))
     names, order = np.array([*model.trees, UNDETERMINED]), model.order

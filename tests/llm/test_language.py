@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.llm import language
@@ -56,9 +57,14 @@ def test_code_lengths_and_scores_are_exact(training, numbered, order):
         assert score == pytest.approx(1 / sum(2 ** (bits - length) for length in lengths.values()))
 
 
-def test_a_pruned_model_is_bounded_normalised_and_accurate(training, numbered):
-    model = language.fit_languages(training, max_nodes=3000)
-    assert 1500 < sum(len(level[0]) for tree in model.trees.values() for level in tree) <= 3000
+def test_a_model_of_a_bounded_sample_is_exact_normalised_and_accurate(training, numbered, monkeypatch):
+    repeated = training.union(training)
+    model, sample = language.fit_languages(repeated, max_texts=5), rows(language.training_sample(repeated, 5))
+    assert Counter(lang for lang, _ in sample) == {"aa": 5, "bb": 5, "cc": 5, "mute": 1}
+    coder, texts = direct_coder([text for lang, text in sample if lang == "aa"], 4), ["", corpus.prose(77), "é", "ab"]
+    for window_bytes in (3, 50, 10**6):
+        monkeypatch.setattr(ppm, "WINDOW_BYTES", window_bytes)
+        assert ppm.code_lengths([model.trees["aa"]], pa.array(texts), 4)[:, 0] == pytest.approx(list(map(coder, texts)))
     for context in (b" ab ", b"zzzz", b"\n\n\n\n"):
         nodes = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
         assert np.exp2(-ppm.node_bits(model.trees["aa"], nodes)).sum() == pytest.approx(1)
@@ -66,6 +72,12 @@ def test_a_pruned_model_is_bounded_normalised_and_accurate(training, numbered):
     assert dict(rows(language.identify_language(numbered(held_out), model), "text", "lang_pred")) == held_out
 
 
+def test_a_model_too_large_is_refused_rather_than_cut(training, set_limits):
+    set_limits(group_rows=1000, broadcast_bytes=10**6, local_bytes=10_000)
+    with pytest.raises(ValueError, match="lower max_texts"):
+        language.fit_languages(training)
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = language.fit_languages(odd_docs)
     found = rows(language.identify_language(odd_docs, model), "text", "lang_pred", "score")
