@@ -46,12 +46,11 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, float]]:
 
 def _log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
     """How unevenly each feature falls on the two classes (Wang and Manning 2012)."""
-    counts = np.zeros((2, n_features))
+    counts = np.zeros((2, n_features), np.int32)
     for row, label in zip(rows, labels):
         counts[label, row] += 1
     share = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    negative, positive = np.log(counts / share + 2)
-    return np.abs(positive - negative)
+    return np.abs(np.log((counts[1] / share[1] + 2) / (counts[0] / share[0] + 2)))
 
 
 def proximal_weights(z: np.ndarray, norms: np.ndarray, settings: Settings, epoch: int) -> np.ndarray:
@@ -67,7 +66,8 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> tuple[np.nda
     penalty removes the uninformative ones first; the weights returned include that scale.
     """
     rows, values = map(list, zip(*features(texts)))
-    known = np.sort(np.concatenate(rows))
+    known = np.concatenate(rows)
+    known.sort()
     known = known[~changes(known)]
     known = known[changes(known)]
     for index, row in enumerate(rows):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matinee.llm.frames import text_udf, whole_text
 from matinee.llm.kernels import ftrl
 from matinee.llm.kernels.texts import presence_table, release_memory
-from matinee.operators.skew import join_lookup
+from matinee.operators.skew import join_lookup, with_position
 from matinee.sources.scratch import store
 
 THRESHOLD = 0.3
@@ -40,41 +40,39 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_labels: int = 50_0
     return join_lookup(docs.select("doc_id", "text"), drawn, "doc_id").select("text", "toxic")
 
 
+def training_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The distinct ``text`` of the examples with ``toxic``, in the order of their hashes while ``max_bytes`` last.
+
+    A text that would take over a quarter of that is passed over, so that it cannot crowd out the others.
+    """
+    distinct = examples.where("toxic IN (0, 1)").groupBy(whole_text().alias("text"))
+    distinct = distinct.agg(F.max("toxic").cast("int").alias("toxic"))
+    sized = distinct.withColumns({"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text") + 100})
+    sized = store(sized.where(F.col("n_bytes") <= max_bytes / 4))
+    spent = with_position(sized.select("draw", "n_bytes"), [], ["draw"], "place", sums={"spent": F.col("n_bytes")})
+    (last_draw,) = spent.where(F.col("spent") <= max_bytes).agg(F.max("draw")).first()
+    return sized.where(F.col("draw") <= F.lit(last_draw)).select("text", "toxic")
+
+
 def fit_toxicity(
-    examples: DataFrame,
-    settings: ftrl.Settings = ftrl.Settings(),
-    shard_bytes: int = 16 * 2**20,
-    max_weights: int = 500_000,
+    examples: DataFrame, settings: ftrl.Settings = ftrl.Settings(), max_bytes: int = 32 * 2**20
 ) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``toxic``. A repeated text counts once, and a null one is empty.
+    """Learn from the :func:`training_sample` of at most ``max_bytes`` of the rows of ``text`` and ``toxic``.
 
-    The examples are dealt by hash into shards of about ``shard_bytes``. Each task runs FTRL-proximal
-    on one shard and the weights are averaged, so the model does not depend on the cluster. L1 leaves
-    few weights; the ``max_weights`` largest bound what is collected and broadcast.
+    FTRL-proximal is sequential, so one task learns from that sample, in the same way whatever the size of the
+    corpus or the cluster. The sample also bounds the weights, none of which is cut. A repeated text counts once,
+    and a null one is empty.
     """
-    distinct = examples.where("toxic IN (0, 1)").groupBy(whole_text().alias("text"))
-    distinct = store(distinct.agg(F.max("toxic").cast("int").alias("toxic")))
-    (n_bytes,) = distinct.agg(F.sum(F.octet_length("text") + 100)).first()
-    n_shards = max(1, math.ceil((n_bytes or 0) / shard_bytes))
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text")
-        known, weights, intercept = ftrl.fit(shard["text"].combine_chunks(), shard["toxic"].to_numpy(), settings)
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("text")
+        known, weights, intercept = ftrl.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
         release_memory()
         features = np.append(known.astype(np.int64), _INTERCEPT)
         return pa.table({"feature": features, "weight": np.append(weights, intercept)})
 
-    averaged = (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(fit_shard, "feature bigint, weight double")
-        .groupBy("feature")
-        .agg((F.sum("weight") / n_shards).alias("weight"))
-        .orderBy(F.col("feature") != _INTERCEPT, F.abs("weight").desc(), "feature")
-        .limit(max_weights + 1)
-    )
-    features, weights = (column.to_numpy() for column in averaged.toArrow().sort_by("feature").columns)
+    fitted = training_sample(examples, max_bytes).groupBy().applyInArrow(fit, "feature bigint, weight double")
+    features, weights = (column.to_numpy() for column in fitted.toArrow().sort_by("feature").columns)
     return ToxicityModel(features[1:].astype(np.uint32), weights[1:], weights[0] if len(weights) else -math.inf)
 
 
@@ -91,12 +89,13 @@ def _chance_of_toxic(docs: DataFrame, model: ToxicityModel):
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``score`` of the whole text, from 0 to 1, and ``predicted``: 1 from the threshold up, else 0.
 
-    Null and empty texts get the score of the intercept.
+    Null and empty texts get the score of the intercept, and a very long one is read to its end. Every row stays,
+    also a repeated one, so no rows give no rows. Columns with the names of the results are replaced.
     """
     scored = docs.withColumn("score", _chance_of_toxic(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, unchanged."""
+    """The rows that :func:`score_toxicity` puts below the threshold, with all their columns unchanged."""
     return docs.where(_chance_of_toxic(docs, model) < threshold)

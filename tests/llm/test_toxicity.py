@@ -1,6 +1,8 @@
 """The toxicity classifier on held-out texts. The offending words are made up for the test."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ def examples(table):
 
 @pytest.fixture(scope="module")
 def model(examples):
-    return toxicity.fit_toxicity(examples, shard_bytes=200_000)
+    return toxicity.fit_toxicity(examples)
 
 
 def test_words_pairs_and_skip_pairs_are_learned_with_few_weights(model, numbered):
@@ -58,11 +60,53 @@ def test_the_end_of_a_text_counts(model, numbered):
 
 
 def test_the_model_does_not_depend_on_partitions_or_repeats(model, examples):
-    other = toxicity.fit_toxicity(examples.union(examples).repartition(7), shard_bytes=200_000)
+    other = toxicity.fit_toxicity(examples.union(examples).repartition(7))
     assert np.array_equal(other.features, model.features)
     np.testing.assert_allclose(other.weights, model.weights)
 
 
+def direct_fit(examples: list[tuple[str, int]], s: ftrl.Settings) -> tuple[dict, float]:
+    """FTRL-proximal with a dictionary entry per feature, as the paper's first algorithm states it."""
+    texts, labels = zip(*sorted(examples))
+    held = [(row.tolist(), value) for row, value in ftrl.features(pa.array(texts))]
+    counts = [Counter(f for (row, _), y in zip(held, labels) if y == label for f in row) for label in (0, 1)]
+    known = {f for f, n in (counts[0] + counts[1]).items() if n > 1}
+    sizes = [sum(own[f] for f in known) + 1 for own in counts]
+    ratios = {f: [own[f] * sum(sizes) / size + 2 for own, size in zip(counts, sizes)] for f in known}
+    scale = {f: abs(math.log(positive / negative)) / 3 for f, (negative, positive) in ratios.items()}
+    z, n, order = defaultdict(float), defaultdict(float), np.random.default_rng(s.seed)
+    intercept = math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 0.5))
+
+    def weight(f: int, epoch: int) -> float:
+        shrunk = math.copysign(max(abs(z[f]) - s.l1 * epoch, 0), -z[f])
+        return shrunk / ((s.beta + math.sqrt(n[f])) / s.alpha + s.l2 * epoch)
+
+    for epoch in range(1, s.epochs + 1):
+        for index in order.permutation(len(texts)):
+            x = {f: scale[f] * held[index][1] for f in held[index][0] if f in known}
+            w = {f: weight(f, epoch) for f in x}
+            error = 1 / (1 + math.exp(-intercept - sum(w[f] * x[f] for f in x))) - labels[index]
+            for f in x:
+                z[f] += error * x[f] - (math.sqrt(n[f] + (error * x[f]) ** 2) - math.sqrt(n[f])) / s.alpha * w[f]
+                n[f] += (error * x[f]) ** 2
+            n["intercept"] += error**2
+            intercept -= s.alpha / (s.beta + math.sqrt(n["intercept"])) * error
+    return {f: weight(f, s.epochs) * scale[f] for f in known if weight(f, s.epochs)}, intercept
+
+
+@pytest.mark.parametrize("max_bytes", [100_000, 2**25])
+def test_weights_and_scores_equal_those_of_a_plain_learner_on_the_sample(examples, numbered, max_bytes):
+    sample = rows(toxicity.training_sample(examples, max_bytes))
+    fitted = toxicity.fit_toxicity(examples, max_bytes=max_bytes)
+    assert len(sample) == 900 or 0.98 * max_bytes < sum(len(text) + 100 for text, _ in sample) <= max_bytes
+    weights, intercept = direct_fit(sample, ftrl.Settings())
+    assert dict(zip(fitted.features.tolist(), fitted.weights)) == pytest.approx(weights, abs=1e-7)
+    texts = [labelled_text(seed)[0] for seed in range(1000, 1020)]
+    margins = [intercept + value * sum(weights.get(f, 0) for f in row) for row, value in ftrl.features(pa.array(texts))]
+    scores = [score for _, score in rows(toxicity.score_toxicity(numbered(texts), fitted), "doc_id", "score")]
+    assert scores == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins], abs=1e-7)
+
+
 def test_the_weights_minimise_the_proximal_objective():
     settings, grid = ftrl.Settings(alpha=0.5, l1=0.3, l2=0.2), np.linspace(-3, 3, 60_001)
     for z, norm in [(0.2, 1.0), (-2.0, 0.5), (4.0, 3.0)]:
