@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.llm.frames import unwrap, whole_text, wrap
 from matinee.operators.skew import join_lookup, top_k
 from matinee.sources.scratch import store
@@ -26,8 +27,6 @@ CHARACTER_CLASSES = {
     "digit": r"\p{N}",
 }
 BINS = ("space", *CHARACTER_CLASSES, "other")
-# A document without a known language borrows the reference of one of this many largest languages.
-FALLBACK_LANGUAGES = 8
 # Words are hashed into this many slots, and only those in the slot of some common word are compared with them.
 WORD_SLOTS = 4096
 
@@ -143,13 +142,15 @@ def language_references(docs: DataFrame, n_common_words: int = 16) -> DataFrame:
 
 
 def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
-    """Add ``references``: that of the row's language alone, or else those of the largest languages."""
+    """Add ``references``: that of the row's language alone, or else those of all languages."""
     reference = F.struct("common", "word_shares", "character_shares")
     lookup = references.select("lang", F.array(reference).alias("references"))
-    largest = references.orderBy(F.desc("n_words"), "lang").limit(FALLBACK_LANGUAGES)
-    (fallback,) = largest.agg(F.to_json(F.collect_list(reference))).first()
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) > limits.max_local_bytes(rows.sparkSession) / 4:
+        raise ValueError("the references are too many to hold in every task; does lang name languages?")
+    (fallback,) = references.agg(F.to_json(F.collect_list(reference))).first()
     fallback = F.from_json(F.lit(fallback), lookup.schema["references"].dataType)
-    joined = join_lookup(rows, lookup, "lang", "left", row_bytes=F.octet_length(F.to_json(F.struct("*"))))
+    joined = join_lookup(rows, lookup, "lang", "left", row_bytes)
     return joined.withColumn("references", F.coalesce("references", fallback))
 
 
@@ -192,7 +193,9 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     - ``character_distance`` and ``word_distance``: Jensen-Shannon distances from the reference of ``lang``.
 
     A null text is empty: it has zero counts and null distances, and fails. A null or unknown language
-    is judged as the best-fitting of the largest languages. Without any reference, the base rules decide.
+    is judged as the best-fitting of all languages. Without any reference, the base rules decide. A very
+    long text is measured whole. Every row stays, also a repeated one, so no rows give no rows. Columns
+    with the names of the results are replaced.
     """
 
     def too_far(distance: str, limit: float, n_counted: Column, n_bins: Column | int) -> Column:

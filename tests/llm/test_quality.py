@@ -106,6 +106,14 @@ def test_verdicts(table, references):
     assert quality.judge_quality(docs, references, too_short_to_tell).where("kept").count() == len(cases)
 
 
+def test_an_unlabelled_text_is_judged_by_its_own_language_however_small(table):
+    alphabets = ["".join(map(chr, range(0x4E00 + 16 * n, 0x4E10 + 16 * n))) for n in range(10)]
+    labelled = [(n, corpus.prose(n, 3000 - 100 * n, letters), str(n)) for n, letters in enumerate(alphabets)]
+    unlabelled = table([(n, corpus.prose("new", 150, letters), None) for n, letters in enumerate(alphabets)], SCHEMA)
+    references = quality.language_references(table(labelled, SCHEMA))
+    assert rows(quality.judge_quality(unlabelled, references), "kept") == [(True,)] * 10
+
+
 def test_without_references_the_base_rules_decide(odd_docs, no_docs):
     none = quality.language_references(no_docs)
     assert set(rows(quality.judge_quality(odd_docs, none), "base_failed", "kept")) == {(True, False), (False, True)}
