@@ -2,6 +2,7 @@
 
 Words are compared in lower case and without punctuation. A passage matches an item of n words if at
 most ``floor(edit_rate * n)`` insertions, deletions or replacements of words turn one into the other.
+In scripts that are written without spaces, such as Chinese, Japanese and Thai, each character is a word.
 """
 
 from collections.abc import Iterator
@@ -27,13 +28,13 @@ class Matching:
     """What counts as a match, and how hard to look for one.
 
     Hash tables are added until a share ``recall`` of simulated passages with the most edits allowed is
-    found. Closer passages are found more surely, and verbatim ones always. Items of fewer than
-    ``min_words`` words occur by chance and are ignored, like null and empty ones.
+    found. Closer passages are found more surely, and verbatim ones always, however short. Only an
+    item without a word matches nothing. If some, such as "Yes", would occur by chance, raise ``min_words``.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.95
-    min_words: int = 5
+    min_words: int = 1
 
     def __post_init__(self):
         if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words >= 1):
@@ -86,13 +87,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     ``benchmark`` has ``item_id`` and ``text``. The corpus is scanned once for each block of it and is
     never shuffled. Occurrences of an item that nearly touch count as one, the closest and then the
-    first. Null and empty texts match nothing; a repeated document row repeats its matches.
+    first. Null and empty texts match nothing; a repeated document row repeats its matches. A very long
+    text is searched to its end. If either table is empty, so is the result. Other columns are ignored.
     """
     return _matches(docs, benchmark, matching).select("row.doc_id", "item_id", "edits", "start", "end")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``contaminated``, and for such rows the ``closest_item`` (the lowest id of a tie) and its ``edits``."""
+    """Add ``contaminated``, and for such rows the ``closest_item`` (the lowest id of a tie) and its ``edits``.
+
+    Every row stays, and columns with those names are replaced. See :func:`find_contamination` for odd rows.
+    """
     closest = _matches(docs, benchmark, matching).groupBy("row").agg(F.min(F.struct("edits", "item_id")).alias("best"))
     joined = join_sparse(wrap(docs, row=row_key()), store(closest), "row", "left", row_bytes=80)
     return unwrap(joined, {"contaminated": F.isnotnull("best"), "closest_item": "best.item_id", "edits": "best.edits"})

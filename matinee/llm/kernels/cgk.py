@@ -59,13 +59,18 @@ def bucket_keys(windows: np.ndarray, n_walks: int) -> Iterator[tuple[int, np.nda
 
 
 def walks_needed(width: int, n_words: int, n_edits: int, recall: float) -> int:
-    """The number of walks with which this share of randomly edited items collides with the original."""
+    """The number of walks with which this share of edited items collides with the original, whatever the edits."""
+    return max(_walks_for(shifts, width, n_words, n_edits, recall) for shifts in ([-1, 0, 1], [-1], [0], [1]))
+
+
+def _walks_for(shifts: list[int], width: int, n_words: int, n_edits: int, recall: float) -> int:
     random = np.random.default_rng(0)
     originals = random.integers(1, 2**32, (_TRIALS, n_words + n_edits), np.uint32)
     edited, column = originals, np.arange(n_words + n_edits)
-    for _ in range(n_edits):
+    for done in range(n_edits):
         # A shift of 1 deletes the word at the place, 0 replaces it, and -1 inserts one there.
-        place, shift = random.integers(n_words, size=(_TRIALS, 1)), random.integers(-1, 2, (_TRIALS, 1))
+        place = random.integers(n_words - done * sum(shifts), size=(_TRIALS, 1))
+        shift = random.choice(shifts, (_TRIALS, 1))
         edited = np.take_along_axis(edited, np.clip(column + shift * (column >= place), 0, column[-1]), axis=1)
         edited = np.where((column == place) & (shift < 1), random.integers(1, 2**32, (_TRIALS, 1), np.uint32), edited)
     n_walks = 1
@@ -101,7 +106,7 @@ def build_index(items: pa.Array, edit_rate: float, recall: float, min_words: int
     An item longer than ``MAX_WINDOW`` is entered in equal parts: one of them is always edited at no
     higher a rate than the whole.
     """
-    words, parts = text_kernel.bare_words(items), defaultdict(list)
+    words, parts = text_kernel.bare_words(items, split_unspaced=True), defaultdict(list)
     for item, n_words in enumerate(np.diff(words.offsets).tolist()):
         if n_words >= min_words:
             for part in np.array_split(np.arange(n_words), math.ceil(n_words / MAX_WINDOW)):
@@ -212,7 +217,7 @@ def _stretches(positions: set[int], n_words: int, margin: int) -> list[list[int]
 
 def find_items(index: dict, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
     """Per text, the verified matches as (item, edits, start, end), in code points."""
-    words, matches = text_kernel.bare_words(texts), []
+    words, matches = text_kernel.bare_words(texts, split_unspaced=True), []
     for (text, item), positions in sorted(_candidates(index, words).items()):
         wanted = index["items"][item].split(b" ")
         allowed = allowed_edits(len(wanted), index["edit_rate"])

@@ -27,6 +27,9 @@ def classify(data: bytes, table: bytes) -> np.ndarray:
 
 _NOT_SPACE = byte_table(lambda byte: not byte.isspace())
 _WORD_BYTE = byte_table(lambda byte: byte.isalnum() or not byte.isascii())
+# Half-open ranges of code points: Thai to Myanmar, Khmer, kana to the ideographs, and two further sets of those.
+_UNSPACED_SCRIPTS = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
+_WIDE_PUNCTUATION = re.compile("|".join("！（），．：；？").encode())
 
 
 class Words(NamedTuple):
@@ -142,19 +145,30 @@ def hash_grams(hashes: np.ndarray, size: int, stride: int = 1) -> np.ndarray:
     return mix(grams)
 
 
-def _words(data: bytes, bounds: np.ndarray, inside: np.ndarray) -> Words:
-    starts, ends = runs(inside)
+def _words(data: bytes, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
     return Words(data, bounds, np.searchsorted(starts, bounds), starts, ends, hash_spans(data, starts, ends))
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A to Z in lower case."""
     data, bounds = flat(texts, after="\n")
-    return _words(data.lower(), bounds, classify(data, _NOT_SPACE))
+    return _words(data.lower(), bounds, *runs(classify(data, _NOT_SPACE)))
 
 
-def bare_words(texts: pa.Array) -> Words:
-    """Lower-case runs of letters and digits, without the punctuation between them."""
+def _unspaced_characters(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of ``_UNSPACED_SCRIPTS`` start and end in UTF-8 bytes."""
+    starts = np.flatnonzero(values >= 0xE0)
+    lead, second, third = (values[starts + step].astype(np.int64) for step in range(3))
+    is_long, bits = lead >= 0xF0, (lead & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    unspaced = np.searchsorted(np.ravel(_UNSPACED_SCRIPTS), bits << 6 * is_long, "right") % 2 == 1
+    return starts[unspaced], (starts + 3 + is_long)[unspaced]
+
+
+def bare_words(texts: pa.Array, split_unspaced: bool = False) -> Words:
+    """Lower-case runs of letters and digits, without the punctuation between them.
+
+    With ``split_unspaced``, each character of a script that is written without spaces is a word of its own.
+    """
     data, bounds = flat(pc.utf8_lower(texts), after="\n")
     inside, values = classify(data, _WORD_BYTE).copy(), np.frombuffer(data, np.uint8)
     # The signs of Latin-1 begin with the byte C2, general and CJK punctuation with E2 80 and E3 80.
@@ -162,7 +176,14 @@ def bare_words(texts: pa.Array) -> Words:
     marks = np.flatnonzero(values | 1 == 0xE3)
     inside[signs[:, None] + np.arange(2)] = False
     inside[marks[values[marks + 1] == 0x80, None] + np.arange(3)] = False
-    return _words(data, bounds, inside)
+    if not split_unspaced:
+        return _words(data, bounds, *runs(inside))
+    for mark in _WIDE_PUNCTUATION.finditer(data):
+        inside[mark.start() : mark.end()] = False
+    starts, ends = _unspaced_characters(values)
+    inside[starts] = inside[starts + 1] = inside[starts + 2] = inside[ends - 1] = False
+    merged = (np.sort(np.append(*both), kind="stable") for both in zip(runs(inside), (starts, ends)))
+    return _words(data, bounds, *merged)
 
 
 def hash_stems(words: Words, lengths: Sequence[int]) -> Iterator[np.ndarray]:

@@ -31,7 +31,7 @@ def bare(text: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def benchmark(table):
-    unusable = [(100, None), (101, ""), (102, "word"), (3, ITEMS[3]), (None, corpus.prose("unnamed", 20))]
+    unusable = [(100, None), (101, ""), (102, "?!"), (3, ITEMS[3]), (None, corpus.prose("unnamed", 20))]
     return table([*enumerate(ITEMS), *unusable], SCHEMAS["benchmark"])
 
 
@@ -42,7 +42,7 @@ def test_bit_vectors_give_the_distance_of_the_full_table(item, passage):
     assert cgk.closest_end(item, passage) == (min(distances), distances.index(min(distances)))
 
 
-@pytest.mark.parametrize("edit_rate, recall", [(0, 1), (0.1, 0.99), (0.2, 0.95), (0.3, 0.85)])
+@pytest.mark.parametrize("edit_rate, recall", [(0, 1), (0.1, 0.99), (0.2, 0.95), (0.3, 0.9)])
 def test_recall_and_exact_distances(edit_rate, recall):
     planted = [item for item in range(len(ITEMS)) for _ in range(20 if item < 22 else 2)]
     texts = [
@@ -57,6 +57,33 @@ def test_recall_and_exact_distances(edit_rate, recall):
     assert found <= expected and len(found) >= recall * len(expected)
 
 
+@pytest.mark.parametrize("removed, added", [(1, 0), (1, 1), (0, 1)], ids=["deleted", "replaced", "inserted"])
+def test_recall_when_the_whole_budget_goes_to_one_kind_of_edit(removed, added):
+    draw, texts = random.Random(0), []
+    for item in ITEMS[:21] * 25:
+        words = item.split()
+        for _ in range(len(words) // 5):
+            place = draw.randrange(len(words))
+            words[place : place + removed] = [f"x{draw.randrange(10**9)}"] * added
+        texts.append(" ".join([corpus.prose(len(texts), 9), *words, corpus.prose(-len(texts) - 1000, 20)]))
+    found = cgk.find_items(cgk.build_index(pa.array(ITEMS), 0.2, 0.95, 1), pa.array(texts))
+    assert sum(map(bool, found)) >= 0.94 * len(texts)
+
+
+def test_short_and_unspaced_items(table, numbered):
+    question = "一个水池有两个进水管，单独打开甲管需要六小时注满，问乙管需要几小时？"
+    items = table([(1, "Who wrote Moby Dick?"), (2, question), (3, "Zeugma"), (4, "ภาษาไทย𠮷")], SCHEMAS["benchmark"])
+    texts = ["So who wrote Moby-Dick, then?", f"例如{question}答", question.replace("六", "八").replace("，", ", ")]
+    texts += ["a zeugma", "xภาษาไทย𠮷x", "who wrote Moby", question[:20], "zeugmas"]
+    assert rows(decontamination.find_contamination(numbered(texts), items)) == [
+        (0, 1, 0, 3, 22),
+        (1, 2, 0, 2, 1 + len(question)),
+        (2, 2, 1, 0, len(texts[2]) - 1),
+        (3, 3, 0, 2, 8),
+        (4, 4, 0, 1, 9),
+    ]
+
+
 def test_spans_are_in_code_points_whatever_the_case_and_punctuation(numbered, benchmark):
     disguised, long_text = ITEMS[5].upper().replace(" ", ",\n— ").rstrip("."), corpus.ODD_TEXTS[-1]
     shuffled, half = " ".join(random.Random(0).sample(ITEMS[9].split(), 32)), ITEMS[9][: len(ITEMS[9]) // 2]
