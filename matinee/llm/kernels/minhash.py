@@ -44,6 +44,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
                 yield own[changes(own)]
 
 
+def shingle_lists(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The :func:`shingle_sets` as signed numbers."""
+    return [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]
+
+
 def sketch(texts: pa.Array, rule: Rule) -> dict:
     """Each text's set as its size, a 128-bit key, and its signature in two forms.
 

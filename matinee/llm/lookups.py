@@ -51,7 +51,7 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_byte
     n_blocks = min(math.ceil(n_keys * _AMPLE_BITS / _BLOCK_BITS), max_bytes // _BLOCK_ROW_BYTES)
     bits_per_key = min(n_blocks * _BLOCK_BITS / n_keys, _AMPLE_BITS)
     if bits_per_key < _FEWEST_BITS:
-        return join_large_lookup(rows, lookup, [key], how, hint="merge")
+        return join_large_lookup(rows, lookup, [key], how, hint="merge", row_bytes=row_bytes)
     possible, unmatched = screen(rows, lookup, key, n_blocks, round(bits_per_key * math.log(2)))
-    joined = join_large_lookup(possible, lookup, [key], how, hint="merge")
+    joined = join_large_lookup(possible, lookup, [key], how, hint="merge", row_bytes=row_bytes)
     return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined

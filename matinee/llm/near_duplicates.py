@@ -10,8 +10,10 @@
 5. Nodes meet those blocks with their texts, links are confirmed on the full sets, and the links
    between groups are closed into components.
 
-No list, tile or number of partners is capped. Only the members of a family that are not linked with
-its centre cost a comparison with each of the others, and that work is spread over tiles.
+No list, tile or number of partners is capped. Pages of one template crowd the same lists without being
+linked; counting the shingles that each has to itself proves so without comparing them. Only the other
+members of a family that are not linked with its centre cost a comparison with each of the rest, and
+that work is spread over tiles.
 """
 
 import math
@@ -32,6 +34,9 @@ from matinee.llm.lookups import join_sparse
 from matinee.operators.skew import find_hot_keys, join_large_lookup, join_lookup
 from matinee.sources.scratch import store
 
+# A group that is no node.
+_DISTANT = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,7 +45,8 @@ class Similarity:
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle, and one without words is linked with nothing. A pair exactly at the
     threshold has too few collisions with chance ``miss_chance`` at most, and closer pairs far less.
-    ``segment_nodes`` and ``block_bytes`` size the tiles, and do not change the result.
+    ``segment_nodes`` and ``block_bytes`` size the tiles, and a list is crowded from ``crowd_groups`` on;
+    none of them changes the result.
     """
 
     shingle_words: int = 5
@@ -49,6 +55,7 @@ class Similarity:
     miss_chance: float = 1e-6
     segment_nodes: int = 1024
     block_bytes: int = 2**20
+    crowd_groups: int = 256
 
     def rule(self) -> minhash.Rule:
         """These settings with the number of collisions that they call for."""
@@ -137,7 +144,8 @@ def _place(nodes: DataFrame, docs: DataFrame, rule: minhash.Rule, block_bytes: i
     involved = nodes.where("close").selectExpr("explode(array(node, anchor)) AS node").distinct()
     texts = store(_with_texts(nodes.join(involved, "node"), docs, row_bytes=96))
     anchors = texts.selectExpr("node AS anchor", "text AS anchor_text")
-    compared = join_large_lookup(texts.where("close"), anchors, ["anchor"], "inner", hint="merge")
+    anchor_bytes = F.octet_length("anchor_text") + 32
+    compared = join_large_lookup(texts.where("close"), anchors, ["anchor"], "inner", "merge", row_bytes=anchor_bytes)
     columns = ("node", "anchor", "n_bytes")
     judged = store(
         compared.select(*columns, are_linked("text", "anchor_text").alias("linked")).unionByName(
@@ -153,6 +161,27 @@ def _place(nodes: DataFrame, docs: DataFrame, rule: minhash.Rule, block_bytes: i
     )
 
 
+def _thin_crowds(postings: DataFrame, docs: DataFrame, rule: minhash.Rule, crowd_groups: int) -> DataFrame:
+    """In crowded lists, let all the lone nodes that cannot be linked with each other count as one group.
+
+    A node's *own* shingles are those that no other node of any crowded list has; they add to a union but not to an
+    intersection. If a node would miss the threshold even with a partner that has all its other shingles and equally
+    many of its own, it is *distant*. Two distant nodes are never linked.
+    """
+    crowded = store(postings.where("group = node").groupBy("key").count().where(F.col("count") >= crowd_groups))
+    if crowded.isEmpty():
+        return postings
+    crowd = join_lookup(postings, crowded, "key", "left_semi").select("node", "row", "size").distinct()
+    shingles = text_udf("array<bigint>", lambda: lambda texts: minhash.shingle_lists(texts, rule.shingle_words))
+    held = _with_texts(crowd, docs, row_bytes=96).select("node", "size", F.explode(shingles).alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("node", "size")))
+    own = holders.where("n = 1").groupBy("node", "size").agg(F.count("*").alias("own"))
+    distant = own.where(~rule.links(F.col("size") - F.col("own"), F.col("size"), F.col("size")))
+    marked = join_lookup(join_lookup(postings, crowded, "key", "left"), store(distant.drop("size")), "node", "left")
+    group = F.expr(f"if(group = node AND count IS NOT NULL AND own IS NOT NULL, {_DISTANT}, group)")
+    return marked.withColumn("group", group).drop("count", "own")
+
+
 def _tile(own: Column, other: Column) -> dict[str, Column]:
     """Where two sets of nodes meet. Two different ones are the sides; within one, the groups are."""
     side = F.when(own == other, F.col("group")).otherwise(own)
@@ -226,7 +255,8 @@ def _with_winners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     met, node_bytes = _leaders_met(postings), rule.n_hashes + 128
     nodes = store(sets.join(met, "node", "left_semi").select("node", "first.row", "first.n_bytes", "size", "tags"))
     placed = store(_place(_choose_anchors(met, nodes, rule), docs, rule, similarity.block_bytes).join(nodes, "node"))
-    visits = _visits(join_lookup(postings, placed, "node", row_bytes=node_bytes), rule, similarity.segment_nodes)
+    postings = join_lookup(postings, placed, "node", row_bytes=node_bytes)
+    visits = _visits(_thin_crowds(postings, docs, rule, similarity.crowd_groups), rule, similarity.segment_nodes)
     links = _confirm(_with_texts(placed.join(visits, "node"), docs, node_bytes + 8 * F.size("hosts")), rule)
     groups = store(relabel(placed.select("node", "group"), connected_components(links), "group"))
     members = join_lookup(sets.select("node", "set_key", "first", "copies"), groups, "node", "left")
@@ -241,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is named by the smallest id that links lead to, which is null only if all are. Rows
     are linked by their texts alone, so rows that share an id may be in different components. A null
-    text has no words, and no rows give no rows.
+    text has no words, a very long one counts whole, and no rows give no rows. Other columns are ignored.
     """
     component = F.coalesce("winner", "row")["doc_id"]
     return _with_winners(docs, similarity).select(

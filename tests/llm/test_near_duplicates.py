@@ -56,10 +56,24 @@ def test_groups_equal_those_from_all_pairs(numbered):
 
 def test_small_tiles_and_split_hot_keys_lose_no_link(numbered, set_limits):
     set_limits(group_rows=40, broadcast_bytes=2000)
-    texts, tiled = families(), Similarity(shingle_words=2, segment_nodes=16, block_bytes=20_000)
+    texts, tiled = families(), Similarity(shingle_words=2, segment_nodes=16, block_bytes=20_000, crowd_groups=8)
     assert rows(near_duplicates.near_duplicate_groups(numbered(texts), tiled)) == expected_groups(texts, 2)
 
 
+def test_pages_of_one_template_are_not_compared_and_their_near_copies_are_still_found(numbered, monkeypatch):
+    template, confirm, n_compared = corpus.prose("template", 200), near_duplicates._confirm, []
+    texts = [f"{template} {corpus.prose(seed, 36)}" for seed in range(300)]
+    texts += [corpus.edited(texts[7], 2, 0)]
+
+    def spy(visitors, rule):
+        n_compared.append(visitors.selectExpr("sum(size(hosts))").first()[0])
+        return confirm(visitors, rule)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", spy)
+    groups = near_duplicates.near_duplicate_groups(numbered(texts), Similarity(block_bytes=8000, crowd_groups=4))
+    assert rows(groups) == expected_groups(texts, 5) and n_compared[0] < 4 * len(texts)
+
+
 def test_collisions_at_the_threshold_are_binomial():
     rule = Similarity(shingle_words=1).rule()
     texts = [" ".join(f"{pair}-{word}" for word in range(n)) for pair in range(2000) for n in (40, 50)]
