@@ -4,6 +4,7 @@ Label 0 is outside any span; kind k begins with label 2k + 1 and goes on with 2k
 a chain that starts from and returns to label 0.
 """
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +12,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.kernels.arrays import gather, offsets_of
-from matinee.llm.kernels.texts import byte_table, changes, classify, code_points, flat, hash_spans, runs
+from matinee.llm.kernels.texts import (
+    byte_table,
+    changes,
+    classify,
+    code_points,
+    cut_long,
+    flat,
+    hash_spans,
+    runs,
+    spaced_words,
+)
 
 # Tagging takes about eighty bytes of memory for each byte of text.
 SLICE_BYTES = 2**18
+_MARGIN_BYTES = 2**12
+_TOKEN_BREAK = re.compile(rb"[\s,;:]")
 
 WORD, SHAPE, SHORT_SHAPE, CLASSES, CLASSES_AND_SIZE = range(5)
 # The features of a token: an attribute, of the token at this distance from it.
@@ -22,6 +35,7 @@ TEMPLATES = (
     *((WORD, distance) for distance in (-3, -2, -1, 0, 1)),
     *((attribute, distance) for attribute in (SHAPE, SHORT_SHAPE) for distance in (-2, -1, 0, 1, 2)),
     (SHAPE, 3),
+    (CLASSES, -1),
     (CLASSES, 0),
     (CLASSES_AND_SIZE, 0),
 )
@@ -38,6 +52,20 @@ _SHAPE = byte_table(
 )
 _CLASS_BIT = byte_table(lambda shape: 1 << (b"xXd@.".find(shape) + 1))
 _SIZE_STEPS = (2, 3, 5, 8, 12, 16, 20, 21, 32)
+# Common given names that are no ordinary words. With a capital they form a class of their own.
+GIVEN_NAMES = """
+    Aaron Adam Ahmed Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara
+    Benjamin Brian Carlos Carmen Catherine Charles Charlotte Christine Christopher Claire Claudia Daniel David Deborah
+    Diego Donald Edward Elena Elizabeth Emily Emma Eric Fatima Francisco François George Giovanni Hannah Hans Helen
+    Henry Hiroshi Isabel Isabelle Ivan Jacob Jacques James Jane Jason Javier Jean Jeffrey Jennifer Jessica John Jonathan
+    Jorge José Joseph Joshua Juan Julia Julie Jürgen Karen Katherine Kenneth Kevin Klaus Laura Linda Lisa Louis Lucas
+    Luis Manuel Marco Margaret Maria María Marie Mary Matthew Melissa Michael Michel Michelle Miguel Mohammed Monika
+    Nancy Nathalie Nicholas Nicolas Nicole Olga Oliver Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Philippe
+    Pierre Priya Rachel Rahul Rebecca Richard Robert Ryan Sabine Samuel Sandra Sara Sarah Simon Sofia Sophie Stefan
+    Stephanie Stephen Steven Susan Thomas Timothy Ursula William Wolfgang Yuki
+""".split()
+_GIVEN_HASHES = spaced_words(pa.array(GIVEN_NAMES)).hashes
+_TITLE_CASE, _GIVEN_BIT = 0b110, np.uint64(64)
 
 
 class Tokens(NamedTuple):
@@ -62,8 +90,10 @@ def tokenize(texts: pa.Array) -> Tokens:
     kept = np.flatnonzero(visible & (changes(shape) | ~continues))
     short, short_starts = shape[kept].tobytes(), np.flatnonzero(~continues[kept])
     classes = np.bitwise_or.reduceat(classify(short, _CLASS_BIT), short_starts).astype(np.uint64)
+    words, titled = hash_spans(data.lower(), starts, ends), np.flatnonzero(classes == _TITLE_CASE)
+    classes[titled[np.isin(words[titled], _GIVEN_HASHES)]] |= _GIVEN_BIT
     attributes = [
-        hash_spans(data.lower(), starts, ends),
+        words,
         hash_spans(shape.tobytes(), starts, ends),
         hash_spans(short, short_starts, np.append(short_starts, len(short))[1:]),
         classes,
@@ -181,7 +211,24 @@ def fit(texts: list[str], spans: list[list[tuple[str, int, int]]], epochs: int,
 
 
 def tag(model: dict, texts: pa.Array) -> list[tuple[int, str, int, int]]:
-    """The spans of the best labelling as (text, kind, start, end), in code points."""
+    """The spans of the best labelling as (text, kind, start, end), in code points.
+
+    A text longer than ``SLICE_BYTES`` is tagged in windows. Each has a margin on both sides that is far wider than
+    features and chains reach, and keeps the spans that start between the margins.
+    """
+    if len(texts) != 1 or pc.binary_length(texts)[0].as_py() <= SLICE_BYTES:
+        return _tag_whole(model, texts)
+    parts, _ = cut_long(texts, _TOKEN_BREAK, _MARGIN_BYTES)
+    origins, step, found = offsets_of(pc.utf8_length(parts).to_numpy()).tolist(), SLICE_BYTES // _MARGIN_BYTES, []
+    for first in range(0, len(parts), step):
+        before, last = max(first - 1, 0), min(first + step, len(parts))
+        window, shift = pa.array(["".join(parts[before : last + 1].to_pylist())]), origins[before]
+        spans = ((0, kind, start + shift, end + shift) for _, kind, start, end in _tag_whole(model, window))
+        found += [span for span in spans if origins[first] <= span[2] < origins[last]]
+    return found
+
+
+def _tag_whole(model: dict, texts: pa.Array) -> list[tuple[int, str, int, int]]:
     tokens = tokenize(texts)
     scores = emission_scores(model["weights"], feature_rows(tokens, model["vocabularies"]))
     labels = decode(scores, model["transitions"], tokens.is_break)

@@ -58,7 +58,9 @@ def find_personal_data(docs: DataFrame, tagger: dict) -> DataFrame:
 
     Certain spans are emails, IPv4 addresses, card numbers that pass the Luhn check, and international
     phone numbers; different kinds may overlap. The tagger adds whatever is not inside one of them.
-    Spans are ordered by start, then by kind as just listed. Null and empty texts have none.
+    Spans are ordered by start, then by kind as just listed. Null and empty texts have none, and a very
+    long one is tagged whole, a window at a time. Every row stays, also a repeated one, so no rows give
+    no rows. A column named ``spans`` is replaced.
     """
     find = _span_finder(docs, tagger)
     return docs.withColumn("spans", text_udf(SPANS_TYPE, lambda: find, crf.SLICE_BYTES))

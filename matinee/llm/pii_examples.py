@@ -9,6 +9,8 @@ import re
 import string
 from collections.abc import Iterator
 
+from matinee.llm.kernels.crf import GIVEN_NAMES
+
 _ALPHABETS = {
     "9": string.digits,
     "F": string.hexdigits[:16],
@@ -18,6 +20,7 @@ _ALPHABETS = {
 
 # For each kind, the forms of its values and the phrases that lead up to one. In a form, <9*4> is four
 # characters of that alphabet, <n> a number below 256, and <w>, <W> and <U> a word in lower, title and upper case.
+# <G> is a common given name.
 _KINDS = {
     "email": (
         ("<w>@<w>.com", "<w>.<w>@<w>.org", "<w>.<n>@<w><9*1>.<w>.net", "<W>_<w><n>@<w>.de", "<w> [at] <w> [dot] com"),
@@ -42,10 +45,13 @@ _KINDS = {
     ),
     "access_key": (("<B*9><9*1><B*10>", "<B*19><9*1>"), ("", "", "key ", "key_id=")),
     "name": (
-        ("<W> <W>",),
-        ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "my name is ", "Name: ", "signed by "),
+        ("<W>", "<W> <W>", "<W> <W>", "<G>", "<G> <W>"),
+        ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "Name: ", "signed by "),
     ),
 }
+# A common given name and a surname need no lead-in.
+_FULL_NAMES = (("<G> <W>", "<G> <W>", "<G> <W>", "<G> <G> <W>", "<G> <W>-<W>"), ("", "", "", "to ", "by ", "Dear "))
+_PATTERNS = (*_KINDS.items(), ("name", _KINDS["name"]), ("name", _FULL_NAMES))
 # Things that resemble personal data, or its lead-ins, and are none.
 _DECOYS = (
     *("<9*4>-<9*2>-<9*2>", "<9*2>/<9*2>/<9*4>", "<9*2>.<9*2>.<9*4>", "<9*2>:<9*2>", "<9*4>-<9*4>", "(<9*4>)", "(<n>)"),
@@ -54,7 +60,7 @@ _DECOYS = (
     *("<W> <W>", "<W> <W> <W>", "is <W> <W>", "by <W> <W>", "<W>. <W> <W>", "<W>: <W> <W>", "<U> <U>", "<U>-<U>"),
     *("<w>=<w>", "<w> = <n>", '<w> = "<w>"', "<w>: <w>", "<w>=<F*18>", "commit <F*40>", "<F*32>", "<w><n>", "<U><n>"),
     *("https://<w>.com/<w>", "<w>.<w>", "@<w>", "<w>_<w>", "<w>-<w>", "[<w>]", "(<w>)"),
-    *("<w><w><w>", "<U><U><U>"),
+    *("<w><w><w>", "<U><U><U>", "<G> <w>", "<G>, <W>", "<G>. <W>", "Dear <W>", "<W>-<W>"),
 )
 # Words of the forms and lead-ins that are just as much at home in ordinary prose.
 _EVERYDAY_WORDS = "at dot com de to from by is my name call card phone number password token secret signed".split()
@@ -70,6 +76,8 @@ def _fill(form: str, draw: random.Random) -> str:
         code, count = slot.groups()
         if count:
             return "".join(draw.choices(_ALPHABETS[code], k=int(count)))
+        if code == "G":
+            return draw.choice(GIVEN_NAMES)
         if code == "n":
             return str(draw.randrange(draw.choice((10, 100, 256, 256))))
         return {"w": str.lower, "W": str.title, "U": str.upper}[code](_word(draw))
@@ -97,13 +105,13 @@ def _filler(draw: random.Random) -> Iterator[str]:
             yield _fill(draw.choice(("<w>", "<w>", "<w>", "<W>", "<U>")), draw) + ending
 
 
-def starter_examples(n_lines: int = 4000, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def starter_examples(n_lines: int = 6000, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Lines of text, each with its spans as (kind, start, end). A third of them have none."""
     draw, examples = random.Random(seed), []
     for _ in range(n_lines):
         text, spans = "", []
-        for kind in draw.choices(list(_KINDS), k=draw.randrange(3)):
-            value, lead = (_fill(draw.choice(options), draw) for options in _KINDS[kind])
+        for kind, pattern in draw.choices(_PATTERNS, k=draw.randrange(3)):
+            value, lead = (_fill(draw.choice(options), draw) for options in pattern)
             text += "".join(part + draw.choice("      \n") for part in _filler(draw)) + lead
             spans.append((kind, len(text), len(text + value)))
             text += value + ('" ' if lead.endswith('"') else draw.choice((" ", " ", ", ", ". ")))

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,47 @@ def test_spans_of_held_out_lines(tagger):
     assert len(found & expected) >= 0.95 * max(len(found), len(expected))
 
 
+# Sentences written by hand, about people and numbers made up for the test, with each span as [kind|text].
+WRITTEN = """
+Please send the report to [name|John Smith] before Friday.
+Dear [name|Alice Johnson], thank you for your order.
+Dr. [name|Watson] examined the patient twice.
+We spoke with Mrs. [name|Okafor] about the lease.
+The talk by Prof. [name|Ingrid Halvorsen] starts at noon.
+[name|Maria Fernandez] and [name|Pierre Dubois] wrote the appendix.
+Hello, my name is [name|Tobias Lindqvist] and I need help.
+The contract was signed by [name|Emily Carter-Reed] in spring.
+Yesterday [name|David Miller] moved to a new office.
+Ask Mr. [name|Brandt] whether the parcel arrived.
+You can call [phone|555-010-0142] after six.
+Our fax: [phone|(555) 010-0177] is rarely checked.
+The form lists [national_id|000-12-3456] as the number on file.
+Log in with password: [secret|hunter422] and change it.
+Mail [email|kim.lee@example.org] for a quote.
+The United Nations met in New York on 2021-03-04.
+Dear Customer, version 2.4 of Acme Studio costs $25.99.
+The Pacific Ocean covers about 165,250,000 square kilometres.
+Chapter Seven explains how Linear Algebra is used.
+"""
+
+
+def test_precision_and_recall_of_each_kind_on_written_sentences(tagger):
+    lines, mark = WRITTEN.strip().splitlines(), r"\[(\w+)\|(.*?)]"
+    texts = [re.sub(mark, r"\2", line) for line in lines]
+    expected = {(row, *span) for row, line in enumerate(lines) for span in re.findall(mark, line)}
+    found = {(row, kind, texts[row][start:end]) for row, kind, start, end in crf.tag(tagger, pa.array(texts))}
+    assert found <= expected
+    for kind, n_expected in Counter(kind for _, kind, _ in expected).items():
+        assert sum(span[1] == kind for span in found) >= 0.9 * n_expected, kind
+
+
+def test_a_long_text_gets_the_same_spans_in_windows(tagger, monkeypatch):
+    text = pa.array([" ".join(line for line, _ in starter_examples(1500, seed=8))])
+    whole = crf.tag(tagger, text)
+    monkeypatch.setattr(crf, "SLICE_BYTES", 2**13)
+    assert len(whole) > 1000 and crf.tag(tagger, text) == whole
+
+
 def test_the_tagger_adds_to_the_certain_spans(tagger, numbered):
     text = "😀 Ask Dr. Zoë Quill, ann@example.org or (555) 010-0199.\n"
     text += 'token = "0a1b2c3d4e5f6a7b8c" +4111111111111111, 1.2.3.4'
