@@ -26,6 +26,7 @@ def cut_pieces(
     A row has ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length``, the
     ``ids`` as little-endian unsigned 32-bit numbers, and their checksum ``ids_crc32``. A null or empty
     text is the end id alone. Every row is cut on its own, so null and repeated ids are carried along.
+    A very long text is encoded whole. No rows give no rows, and other columns are left behind.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")

@@ -29,7 +29,8 @@ def assign_shards(docs: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows with equal or null keys share a shard and take neighbouring slots, ordered by their content.
     Equal texts under different keys spread like any others. A shard too large for one task is
-    numbered in range slices. No rows give no rows.
+    numbered in range slices. No rows give no rows. Texts of any length are carried along, and
+    columns with the names of the results are replaced.
     """
     wrapped = wrap(docs, key=F.col(key), shard=shard_of(key, n_shards), content=F.xxhash64(F.to_json(F.struct("*"))))
     numbered = with_position(wrapped, ["shard"], ["key", "content"], "position")

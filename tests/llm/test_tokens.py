@@ -182,3 +182,17 @@ def test_a_storm_of_one_row_is_spread_over_pools(table, set_limits):
 def test_a_piece_that_fits_no_sequence_is_refused(table):
     with pytest.raises(Exception, match="1 to 8 tokens"):
         packing.pack_pieces(table([(1, 0, 9)], "doc_id bigint, piece int, length bigint"), 8).collect()
+
+
+def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """By trying every bin for every piece."""
+    if not lengths:
+        return len(loads)
+    options = {tuple(sorted((*loads[:i], load + lengths[0], *loads[i + 1 :]))) for i, load in enumerate((*loads, 0))}
+    return min(fewest_bins(lengths[1:], capacity, option) for option in options if option[-1] <= capacity)
+
+
+def test_small_packings_are_optimal_or_one_bin_more():
+    cases = np.random.default_rng(0).integers(3, 14, (150, 8))
+    excess = [len(set(bins.pack(lengths, 20)[0])) - fewest_bins(lengths.tolist(), 20) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
