@@ -2,9 +2,13 @@
 
 Toxic documents go first, so that a group of copies is never represented by one that is then dropped.
 Personal data is masked after the searches for copies and benchmark items, which need the original words.
+
+Every stage reads texts whole, however long, and turns no rows into no rows. Rows are judged by their own
+text, so ids may be null or repeated. All stages but the last pass other columns on, whatever their names.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +16,22 @@ from matinee.llm import decontamination, near_duplicates, packing, pii, toxicity
 from matinee.llm.queries import toxicity_model
 from matinee.llm.tables import read_table
 from matinee.session import build_session
-from matinee.sources.scratch import store
+from matinee.sources.scratch import stored_step
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier of the folder's labels rejects. Without labels, all stay."""
+    """Drop the documents that the classifier of the folder's labels rejects. Without labels, all stay.
+
+    A null text is judged as an empty one, and the copies of a repeated row share their fate.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group linked by five-word shingles at a similarity of 0.8, and all wordless rows."""
+    """Keep one row of each group linked by five-word shingles at a similarity of 0.8, and all wordless rows.
+
+    The row with the smallest id stays, and of a repeated row one copy. A null text has no words.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -36,7 +46,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids, in pieces placed in 1024-token sequences. A null text is the end id alone."""
+    """Every document's token ids, in pieces placed in 1024-token sequences. A null text is the end id alone.
+
+    A repeated row is packed again, and only ``doc_id`` is left of the columns.
+    """
     return packing.pack_pieces(packing.cut_pieces(docs))
 
 
@@ -50,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back.
+
+    A stage's working tables are removed as soon as its result is there.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = stored_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
