@@ -19,6 +19,8 @@ from matinee.llm.kernels.texts import byte_table, classify, flat, ranges_within,
 REUSE_BYTES = 16 * 2**20
 # An encoder starts afresh once the words that it remembers, with their ids, take this much memory.
 MEMORY_BYTES = 48 * 2**20
+_BYTES_PER_CALL = 2**12
+_MARK = "\x01"
 
 # How byte-level BPE cuts a text before merging, and how BPE with word ends does, which drops white space.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +35,7 @@ _LETTER = byte_table(bytes.isalpha)
 _OTHER_ASCII = byte_table(lambda byte: byte.isascii() and not byte.isalpha())
 _VISIBLE = byte_table(lambda byte: b"!" <= byte <= b"~")
 _SPACE = byte_table(lambda byte: byte == b" ")
-_WHITE_SPACE = byte_table(bytes.isspace)
+_AS_SPACE = byte_table(lambda byte: ord(" " if byte.isspace() else byte))
 
 
 def _is_plain_byte_bpe(layout: dict) -> bool:
@@ -122,7 +124,8 @@ class Encoder:
         if self._quick:
             cut[:-2] = classify(data, _SPACE)[:-1] & classify(data, _VISIBLE)[1:]
         else:
-            cut[:-1] = classify(data, _WHITE_SPACE)
+            data = data.translate(_AS_SPACE)
+            cut[:-1] = classify(data, _SPACE)
         cut[1:-1] |= classify(data, _LETTER)[:-1] & classify(data, _OTHER_ASCII)[1:]
         # An added token ends the text before it, just as the next text does.
         ends = [bounds]
@@ -143,6 +146,16 @@ class Encoder:
             return self._quick.encode_ordinary(part)
         return self._tokenizer.encode(part, add_special_tokens=False).ids
 
+    def _encode_parts(self, parts: np.ndarray) -> pa.Array:
+        """Each part's ids as bytes. Where spaces leave no trace, one call with marks between the parts does for all."""
+        if self._drops_white_space and len(mark := self._encode_part(_MARK)) == 1:
+            (encoded,) = self._tokenizer.encode_batch_fast([f" {_MARK} ".join(parts)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            if len(marks := np.flatnonzero(ids == mark[0])) == len(parts) - 1:
+                return as_binary(np.diff(marks, prepend=-1, append=len(ids)) - 1, np.delete(ids, marks))
+        encoded = list(map(self._encode_part, parts))
+        return as_binary(list(map(len, encoded)), np.fromiter(chain.from_iterable(encoded), "<u4"))
+
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode those of some distinct words that are new. Returns where each word's ids are remembered."""
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
@@ -151,9 +164,7 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new, ids = words.filter(places < 0), [self._ids]
         places[places < 0] = len(self._words) + np.arange(len(new))
-        for some in slices(new, 2**16):
-            encoded = [self._encode_part(part) for part in some.to_numpy(zero_copy_only=False)]
-            ids.append(as_binary(list(map(len, encoded)), np.fromiter(chain.from_iterable(encoded), "<u4")))
+        ids += (self._encode_parts(some.to_numpy(zero_copy_only=False)) for some in slices(new, _BYTES_PER_CALL))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
         return places
 
