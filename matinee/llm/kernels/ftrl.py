@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.kernels.texts import bare_words, changes, hash_grams, hash_stems, look_up, maybe_present, slices
+from matinee.llm.kernels import texts as text_kernel
+from matinee.llm.kernels.texts import Words, bare_words, changes, distinct, hash_grams, look_up, maybe_present, slices
 
 # Words, pairs of neighbours, and pairs that skip a word, as (size, stride).
 GRAMS = ((1, 1), (2, 1), (2, 2))
@@ -30,18 +31,38 @@ class Settings(NamedTuple):
     seed: int = 42
 
 
+def _grams(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Each kind of feature at every word, and how many further words it reaches over."""
+    grams = [(hash_grams(hashes, *gram), (gram[0] - 1) * gram[1]) for gram in GRAMS]
+    grams += [(hash_grams(stems, 1), 0) for stems in text_kernel.hash_stems(words, STEM_LENGTHS)]
+    return [(values.astype(np.uint32), reach) for values, reach in grams]
+
+
+def _value(n_words: int) -> float:
+    return (100 / max(10, n_words)) ** 0.25
+
+
+def _features_by_part(text: pa.Array) -> tuple[np.ndarray, float]:
+    found, n_words, reach = [], 0, max((size - 1) * stride for size, stride in GRAMS)
+    for words, hashes in text_kernel.words_by_part(text, bare_words, reach):
+        found.append(distinct([values for values, _ in _grams(words, hashes)]))
+        n_words += len(words.hashes)
+    return distinct(found), _value(n_words)
+
+
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, float]]:
     """Each text's distinct 32-bit features, and the value they all have.
 
     The value is 1 for a hundred words and falls slowly with more, as a long text holds features by chance.
     """
     for some in slices(texts):
+        if text_kernel.is_long(some):
+            yield _features_by_part(some)
+            continue
         words = bare_words(some)
-        grams = [(hash_grams(words.hashes, *gram).astype(np.uint32), (gram[0] - 1) * gram[1]) for gram in GRAMS]
-        grams += [(hash_grams(stems, 1).astype(np.uint32), 0) for stems in hash_stems(words, STEM_LENGTHS)]
+        grams = _grams(words, words.hashes)
         for first, last in pairwise(words.offsets.tolist()):
-            own = np.sort(np.concatenate([hashes[first : max(first, last - reach)] for hashes, reach in grams]))
-            yield own[changes(own)], (100 / max(10, last - first)) ** 0.25
+            yield distinct([values[first : max(first, last - reach)] for values, reach in grams]), _value(last - first)
 
 
 def _log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import gather, matrix_to_lists, offsets_of, owners, ragged, to_numpy
+from matinee.llm.kernels import texts as text_kernel
 from matinee.llm.kernels.texts import changes, hash_grams, mix, odd_numbers, ranges_within, slices, spaced_words, spread
 
 _PAIRS_AT_ONCE = 2**16
@@ -34,14 +35,18 @@ class Rule(NamedTuple):
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text. Fewer words make one shingle, and no word none."""
     for some in slices(texts):
-        words = spaced_words(some)
-        shingles = hash_grams(words.hashes, shingle_words)
-        for first, last in pairwise(words.offsets.tolist()):
+        if text_kernel.is_long(some):
+            hashes = np.concatenate([part for _, part in text_kernel.words_by_part(some, spaced_words, 0)])
+            offsets = [0, len(hashes)]
+        else:
+            words = spaced_words(some)
+            hashes, offsets = words.hashes, words.offsets.tolist()
+        shingles = hash_grams(hashes, shingle_words)
+        for first, last in pairwise(offsets):
             if last - first < shingle_words:
-                yield hash_grams(words.hashes[first:last], last - first)
+                yield hash_grams(hashes[first:last], last - first)
             else:
-                own = np.sort(shingles[first : last - shingle_words + 1])
-                yield own[changes(own)]
+                yield text_kernel.distinct([shingles[first : last - shingle_words + 1]])
 
 
 def shingle_lists(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

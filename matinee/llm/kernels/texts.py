@@ -30,6 +30,7 @@ _WORD_BYTE = byte_table(lambda byte: byte.isalnum() or not byte.isascii())
 # Half-open ranges of code points: Thai to Myanmar, Khmer, kana to the ideographs, and two further sets of those.
 _UNSPACED_SCRIPTS = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
 _WIDE_PUNCTUATION = re.compile("|".join("！（），．：；？").encode())
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 class Words(NamedTuple):
@@ -186,6 +187,27 @@ def bare_words(texts: pa.Array, split_unspaced: bool = False) -> Words:
     return _words(data, bounds, *merged)
 
 
+def is_long(some: pa.Array) -> bool:
+    """Whether one of the :func:`slices` is a single text above their size."""
+    return len(some) == 1 and pc.binary_length(some)[0].as_py() > SLICE_BYTES
+
+
+def words_by_part(text: pa.Array, split: Callable, n_carried: int) -> Iterator[tuple[Words, np.ndarray]]:
+    """A long text's words a part at a time, and their hashes behind those of the ``n_carried`` words before."""
+    parts, hashes = cut_long(text, _WHITE_SPACE, SLICE_BYTES)[0], np.empty(0, np.uint64)
+    for number in range(len(parts)):
+        words = split(parts[number : number + 1])
+        hashes = np.append(hashes[max(0, len(hashes) - n_carried) :], words.hashes)
+        yield words, hashes
+
+
+def distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The sorted distinct values of some arrays."""
+    values = np.concatenate(parts)
+    values.sort()
+    return values[changes(values)]
+
+
 def hash_stems(words: Words, lengths: Sequence[int]) -> Iterator[np.ndarray]:
     """For each length, the hashes of the words when cut to that many code points."""
     begins = np.flatnonzero(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
