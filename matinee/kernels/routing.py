@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matinee.kernels.arrays import offsets_of, owners, ragged, to_lists, to_numpy
 from matinee.kernels.blocks import ItemBlock, pack_vectors
@@ -59,8 +60,8 @@ def _by_block(pages: Directory, wanted: np.ndarray, promise: np.ndarray) -> np.n
 def choose_blocks(chunk: Chunk, pages: Directory, found: Sequence[Entries], wave: Wave) -> tuple[pa.Array, np.ndarray]:
     """The blocks that each list visits in this wave, and whether it has put off any that may matter.
 
-    ``found`` holds each rule's entries from the head. Lists that come from an earlier wave also bring the k-th
-    entries found there as ``floors``, and the blocks that are ``done``.
+    ``found`` holds each rule's entries from the head. Lists that come from an earlier wave also bring their
+    exact ranges, the k-th entries found there as ``floors``, and the blocks that are ``done``.
     """
     bounds, lists = Bounds(chunk, pages), chunk.lists
     asking, is_later = (to_numpy(lists["k"]) > 0)[:, None], "floors" in lists.schema.names
@@ -69,14 +70,14 @@ def choose_blocks(chunk: Chunk, pages: Directory, found: Sequence[Entries], wave
         levels = tie_level(rule.ceilings(bounds))
         wanted = asking & _can_displace(levels, pages, *_last_entries(chunk, entries))
         if is_later:
-            earlier = lists["floors"].flatten()[number :: len(found)]
+            earlier = pc.list_element(lists["floors"], number)
             floors, ids = to_numpy(earlier.field("score"), np.nan), to_numpy(earlier.field("item_id"), 0)
             wanted &= _can_displace(levels, pages, floors, ids)
         pairs = _by_block(pages, wanted, levels)
         now = np.arange(len(pairs)) - np.searchsorted(pairs >> 32, pairs >> 32) < (wave.n_probes or np.inf)
         chosen.append(pairs[now])
         put_off.append(pairs[~now])
-    if wave.detailed:
+    if wave.detailed and not is_later:
         beyond = asking & bounds.beyond_ranges(wave.explained)
         chosen.append(_by_block(pages, beyond, np.zeros(beyond.shape)))
     visits = np.unique(np.concatenate(chosen))

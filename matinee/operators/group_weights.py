@@ -69,8 +69,9 @@ class ArrayWeights:
         found = self.measure(requests).orderBy("cell", "group").limit(MAX_GROUPS).collect()
         for cell, own in groupby(found, lambda row: row.cell):
             _, self.groups[cell], means = zip(*own)
+            means = np.array(means, float)
             weights = self.weights.setdefault(cell, np.full(len(means), 1 / len(means)))
-            answers[cell] = Averages(requests[cell], weights @ means, np.array(means))
+            answers[cell] = Averages(requests[cell], weights @ means, means)
         return answers
 
     def table(self, cell: int) -> DataFrame:

@@ -22,11 +22,11 @@ from matinee.sources.scratch import checkpoint, measured
 
 HEAD = -1
 HEAD_ITEMS = 8192
-PAGE_ITEMS = 128
+PAGE_ITEMS = 64
 MAX_PAGES = 16_384
 # Scoring a block of this share of the broadcast limit costs about as much as sending a list to it.
 BLOCK_SHARE = 1 / 16
-# Items are sorted by their weights for this many of the heaviest terms of the catalogue.
+# Items are sorted by which of this many of the catalogue's heaviest terms they have.
 SORT_TERMS = 128
 # Next to text, factors this many times shorter than the longest matter too little to be sorted apart.
 NEGLIGIBLE_LENGTH_RATIO = 16
@@ -70,12 +70,12 @@ def _head_ids(items: DataFrame, n_items: int, n_bytes: int, has_text: bool, has_
 
 
 def _text_key(items: DataFrame) -> Column:
-    """An item's heavy terms with their rounded weights, those first that add most to an average profile's score."""
-    totals = items.select(F.inline("vector")).groupBy("term").agg(F.sum("weight").alias("total"))
-    heaviest = totals.orderBy(F.desc("total"), "term").limit(SORT_TERMS).collect()
-    entries = ", ".join(f"{term}L, {total!r}D" for term, total in heaviest) or "0L, 0D"
-    graded = f"struct(-e.weight * map({entries})[e.term] AS loss, struct(e.term, int(6 * e.weight)) AS key)"
-    return F.expr(f"sort_array(filter(transform(vector, e -> {graded}), e -> e.loss IS NOT NULL)).key")
+    """An item's widespread terms, those first that weigh most both in the item and in the catalogue."""
+    totals = items.select(F.inline("vector")).groupBy("term").agg(F.sqrt(F.sum("weight")).alias("reach"))
+    heaviest = totals.orderBy(F.desc("reach"), "term").limit(SORT_TERMS).collect()
+    reaches = ", ".join(f"{term}L, {reach!r}D" for term, reach in heaviest) or "0L, 0D"
+    graded = f"transform(vector, e -> struct(e.weight * map({reaches})[e.term] AS pull, e.term))"
+    return F.expr(f"sort_array(filter({graded}, e -> e.pull IS NOT NULL), false).term")
 
 
 def _sort_keys(items: DataFrame, has_text: bool, has_factors: bool) -> dict[str, Column]:
@@ -83,7 +83,7 @@ def _sort_keys(items: DataFrame, has_text: bool, has_factors: bool) -> dict[str,
         leading = "slice(sort_array(transform(factors, (x, i) -> struct(-abs(x), 2 * i + int(x > 0) AS axis))), 1, 3)"
         return {"band": F.floor(4 * F.log2("length")), "likeness": F.expr(f"{leading}.axis")}
     longest = has_factors and items.agg(F.max("length")).first()[0] or 1.0
-    band = F.ceil(F.log2(F.greatest(F.col("length") / longest, F.lit(1 / NEGLIGIBLE_LENGTH_RATIO))))
+    band = F.ceil(F.log(4.0, F.greatest(F.col("length") / longest, F.lit(1 / NEGLIGIBLE_LENGTH_RATIO))))
     return {"band": band, "likeness": _text_key(items)}
 
 

@@ -248,7 +248,10 @@ def join_large_lookup(
         return rows.join(hinted, keys, how)
     hot_rows, other_rows = hot.split(rows)
     hot_lookup, _ = hot.split(lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}))
-    hot_lookup, size = measured(hot_lookup, F.sum(F.lit(row_bytes)))
+    if isinstance(row_bytes, int) and list(hot.keys) == keys:
+        size = row_bytes * len(hot.hashes)
+    else:
+        hot_lookup, size = measured(hot_lookup, F.sum(F.lit(row_bytes)))
     if (size or 0) <= limits.max_broadcast_bytes(rows.sparkSession):
         joined = hot_rows.join(F.broadcast(hot_lookup), keys, how)
     else:
