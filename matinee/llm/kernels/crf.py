@@ -52,7 +52,7 @@ _SHAPE = byte_table(
 )
 _CLASS_BIT = byte_table(lambda shape: 1 << (b"xXd@.".find(shape) + 1))
 _SIZE_STEPS = (2, 3, 5, 8, 12, 16, 20, 21, 32)
-# Common given names that are no ordinary words. With a capital they form a class of their own.
+# Common given names that are no ordinary words. They form a class of their own, and another before a capital.
 GIVEN_NAMES = """
     Aaron Adam Ahmed Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara
     Benjamin Brian Carlos Carmen Catherine Charles Charlotte Christine Christopher Claire Claudia Daniel David Deborah
@@ -65,7 +65,7 @@ GIVEN_NAMES = """
     Stephanie Stephen Steven Susan Thomas Timothy Ursula William Wolfgang Yuki
 """.split()
 _GIVEN_HASHES = spaced_words(pa.array(GIVEN_NAMES)).hashes
-_TITLE_CASE, _GIVEN_BIT = 0b110, np.uint64(64)
+_TITLE_CASE, _GIVEN_BIT, _FULL_NAME_BIT = 0b110, np.uint64(64), np.uint64(128)
 
 
 class Tokens(NamedTuple):
@@ -79,6 +79,14 @@ class Tokens(NamedTuple):
     attributes: list[np.ndarray]
 
 
+def _shapes(data: bytes) -> np.ndarray:
+    """The shape of every byte. The capitals of Latin-1 are C3 followed by 80 to 9E; other letters count as small."""
+    shape, values = classify(data, _SHAPE).copy(), np.frombuffer(data, np.uint8)
+    accented = np.flatnonzero(values == 0xC3)
+    shape[accented[values[accented + 1] < 0x9F]] = ord("X")
+    return shape
+
+
 def tokenize(texts: pa.Array) -> Tokens:
     """The tokens of all the texts, back to back."""
     data, bounds = flat(texts, after=_BETWEEN_TEXTS)
@@ -86,12 +94,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     in_word[1:-1] |= classify(data, _JOINER).view(bool)[1:-1] & in_word[:-2] & in_word[2:]
     continues, visible = in_word & np.roll(in_word, 1), classify(data, _VISIBLE).view(bool)
     starts, ends = np.flatnonzero(visible & ~continues), np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
-    shape = classify(data, _SHAPE)
+    shape = _shapes(data)
     kept = np.flatnonzero(visible & (changes(shape) | ~continues))
     short, short_starts = shape[kept].tobytes(), np.flatnonzero(~continues[kept])
     classes = np.bitwise_or.reduceat(classify(short, _CLASS_BIT), short_starts).astype(np.uint64)
     words, titled = hash_spans(data.lower(), starts, ends), np.flatnonzero(classes == _TITLE_CASE)
-    classes[titled[np.isin(words[titled], _GIVEN_HASHES)]] |= _GIVEN_BIT
+    given = titled[np.isin(words[titled], _GIVEN_HASHES)]
+    classes[given] |= np.where(shape[starts[given + 1]] == ord("X"), _FULL_NAME_BIT, _GIVEN_BIT)
     attributes = [
         words,
         hash_spans(shape.tobytes(), starts, ends),

@@ -45,12 +45,15 @@ _KINDS = {
     ),
     "access_key": (("<B*9><9*1><B*10>", "<B*19><9*1>"), ("", "", "key ", "key_id=")),
     "name": (
-        ("<W>", "<W> <W>", "<W> <W>", "<G>", "<G> <W>"),
+        ("<W>", "<W> <W>", "<W> <W>", "<G>"),
         ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "Name: ", "signed by "),
     ),
 }
 # A common given name and a surname need no lead-in.
-_FULL_NAMES = (("<G> <W>", "<G> <W>", "<G> <W>", "<G> <G> <W>", "<G> <W>-<W>"), ("", "", "", "to ", "by ", "Dear "))
+_FULL_NAMES = (
+    ("<G> <W>", "<G> <W>", "<G> <W>", "<G> <G> <W>", "<G> <W>-<W>"),
+    ("", "", "", "", "to ", "by ", "Dear ", "Dr. "),
+)
 _PATTERNS = (*_KINDS.items(), ("name", _KINDS["name"]), ("name", _FULL_NAMES))
 # Things that resemble personal data, or its lead-ins, and are none.
 _DECOYS = (
@@ -100,6 +103,8 @@ def _filler(draw: random.Random) -> Iterator[str]:
             yield _near_miss(draw)
         elif choice < 0.45:
             yield from [draw.choice(_EVERYDAY_WORDS)] * draw.choice((1, 1, 1, 6))
+        elif choice < 0.47:
+            yield from [_fill("<W>", draw)[: draw.choice((1, 9))]] * 6
         else:
             ending = draw.choice(("", "", "", "", ",", ".", draw.choice(string.punctuation) * draw.randint(1, 3)))
             yield _fill(draw.choice(("<w>", "<w>", "<w>", "<W>", "<U>")), draw) + ending
