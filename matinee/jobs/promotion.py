@@ -10,6 +10,7 @@ from matinee.kernels.chunks import TIE_DECIMALS
 from matinee.operators.audience import Users
 from matinee.operators.content import StopWords
 from matinee.operators.ranking_metrics import evaluate_lists
+from matinee.operators.ratings import interactions
 from matinee.operators.recommend import HybridModel, fit_hybrid
 from matinee.sources import files, models
 from matinee.sources.scratch import measured
@@ -67,7 +68,7 @@ def retrain_and_promote(
         fitted = fit_hybrid(ratings, items, stop_words, config, earlier=incumbent.hybrid())
         version = models.save_hybrid(fitted, model_folder, config, candidate=True).version
         with models.reading(spark, model_folder, version) as challenger:
-            users = Users.among(later, ratings, config.k)
+            users = Users.among(interactions(later), ratings, config.k)
             deployed, retrained = in_parallel(
                 spark,
                 lambda: measure_quality(incumbent.hybrid(), users, later),

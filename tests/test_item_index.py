@@ -94,9 +94,10 @@ def test_lists_that_only_ties_fill_visit_no_block(models, table, set_limits, vis
     set_limits(group_rows=10**5, broadcast_bytes=LIMIT)
     requests = Requests(table([(1, None, 3, [], [1]), (2, None, 3, [N_ITEMS], None)], REQUESTS))
     lowest = [item for (item,) in rows(models["vectors"], "item_id")[:4]]
-    found = rows(Scorer(models["vectors"]).entries(requests, [TextRule()]), "request_id", "item_id", "score")
+    scorer = Scorer(models["vectors"])
+    found = rows(scorer.entries(requests, [TextRule()]), "request_id", "item_id", "score")
     assert found == [(1, item, 0.0) for item in lowest if item != 1][:3] + [(2, item, 0.0) for item in lowest[:3]]
-    assert visits == []
+    assert rows(scorer.entries(Requests(table([], REQUESTS)), [TextRule()])) == visits == []
 
 
 @pytest.mark.parametrize("limit", [LIMIT, LIMIT // 4], ids=["pages within blocks", "blocks within pages"])

@@ -10,6 +10,7 @@ from matinee.config import RecommenderConfig
 from matinee.jobs import promotion
 from matinee.operators.audience import Users
 from matinee.operators.factors import FactorModel
+from matinee.operators.ratings import interactions
 from matinee.operators.recommend import hybrid_with_factors
 from matinee.plans import deployed, evaluation_sql, recommendations
 from matinee.sources import models
@@ -30,7 +31,8 @@ def inputs(table, tmp_path):
     """The job's first arguments, with a model in service that knows no tastes."""
     log, films = table(LOG, RATINGS), table([(item, "Film", None) for item in range(8)], MOVIES)
     models.save_hybrid(hybrid_with_factors(None, log, films, []), str(tmp_path / "model"))
-    return log, table([*LIKED, (99, 5, None, None)], RATINGS), films, [], str(tmp_path / "model")
+    later = table([*LIKED, (99, 5, None, None), (98, None, 1.0, 0), (None, 1, 1.0, 0)], RATINGS)
+    return log, later, films, [], str(tmp_path / "model")
 
 
 def test_a_better_model_is_promoted_and_an_equal_one_is_not(spark, inputs, tmp_path):
@@ -47,6 +49,11 @@ def test_a_better_model_is_promoted_and_an_equal_one_is_not(spark, inputs, tmp_p
     assert (decision["in_service"], decision["retrained"]) == (2, {"version": 3, **equal.retrained._asdict()})
 
 
+def test_without_later_ratings_the_deployed_model_stays(inputs):
+    log, later, *rest = inputs
+    assert promotion.retrain_and_promote(log, later.limit(0), *rest, CONFIG)[:3] == ((0,) * 6, (0,) * 6, False)
+
+
 def test_a_run_that_fails_leaves_the_deployed_model_in_service(spark, inputs, monkeypatch):
     def fail(*arguments):
         raise RuntimeError("stopped")
@@ -81,4 +88,5 @@ def test_the_ready_made_query_against_the_exact_decomposition(spark, table, tiny
     log, feed, films = (read_table(spark, tiny_tables, name) for name in ("ratings", "rating_feed", "movies"))
     factors = FactorModel(user_factors, item_factors, mean, 50)
     model = hybrid_with_factors(factors, log, films, deployed.stop_words(spark, tiny_tables))
-    assert new[1:7] == pytest.approx(promotion.measure_quality(model, Users.among(feed, log), feed), rel=0.05)
+    quality = promotion.measure_quality(model, Users.among(interactions(feed), log), feed)
+    assert new[1:3] == quality[:2] and new[3:7] == pytest.approx(quality[2:], rel=0.05)
