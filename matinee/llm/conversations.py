@@ -44,33 +44,35 @@ _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _SPEAKERS = {"s": paths.SYSTEM, "u": paths.USER, "a": paths.ASSISTANT}
 
 
-def _diagnosed(messages: DataFrame) -> DataFrame:
-    """Each message with its ``fault``, its ``position`` of ``n_messages``, and the ``n_bytes`` up to its end."""
-    role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    rows = messages.select("conv_id", F.col("turn").cast("bigint"), role, text)
-    long = skew.find_hot_keys(rows, ["conv_id"])
+def _gathered(rows: DataFrame, long: skew.HotKeys, part_bytes: int) -> DataFrame:
+    """Number the messages, find their faults and gather them. Without ``long`` conversations, that is one shuffle."""
     sums = {"n_bytes": F.octet_length("role").cast("bigint") + F.octet_length("text") + MESSAGE_BYTES}
     placed = skew.with_position(rows, ["conv_id"], ["turn", "role", "text"], "position", "n_messages", sums, hot=long)
-    digest, same = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)), ["conv_id", "digest"]
-    repeated = skew.find_hot_keys(long.split(rows)[0].withColumn("digest", digest), same) if long else long
-    placed = skew.with_group_stats(placed.withColumn("digest", digest), same, {"first": F.min("position")}, repeated)
+    placed = placed.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
+    same = ["conv_id", "digest"]
+    placed, repeated = (store(placed), None) if long else (placed, skew.none_hot(*same))
+    placed = skew.with_group_stats(placed, same, {"first": F.min("position")}, repeated)
+
     ending = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
     fault = F.when(ending == "", "blank").when(F.col("first") < F.col("position"), "duplicate")
-    return placed.withColumn("fault", fault.when(~ending.isin(*".!?"), "truncated"))
+    message = F.struct("position", "turn", "role", "text", fault.when(~ending.isin(*".!?"), "truncated").alias("fault"))
+    parts = placed.groupBy("conv_id", F.expr(f"n_bytes div {part_bytes} AS stretch")).agg(
+        F.min("position").alias("part"),
+        F.expr("count(*) = max(n_messages) AS whole"),
+        F.expr("max(position) = max(n_messages) AS final"),
+        F.sort_array(F.collect_list(message)).alias("messages"),
+    )
+    return parts.drop("stretch")
 
 
 def _parts(messages: DataFrame, part_bytes: int) -> DataFrame:
     """``conv_id, part, whole, final, messages``, where a part is named by the position of its first message."""
-    gathered = F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text", "fault")))
-    parts = _diagnosed(messages).groupBy("conv_id", F.expr(f"n_bytes div {part_bytes}").alias("stretch"))
-    return store(
-        parts.agg(
-            F.min("position").alias("part"),
-            F.expr("count(*) = max(n_messages) AS whole"),
-            F.expr("max(position) = max(n_messages) AS final"),
-            gathered.alias("messages"),
-        ).drop("stretch")
-    )
+    role, text = whole_text("role").alias("role"), whole_text().alias("text")
+    rows = messages.select("conv_id", F.col("turn").cast("bigint"), role, text)
+    long = skew.find_hot_keys(rows, ["conv_id"])
+    theirs, others = long.split(rows) if long else (None, rows)
+    parts = _gathered(others, skew.none_hot("conv_id"), part_bytes)
+    return store(parts.union(_gathered(theirs, long, part_bytes)) if long else parts)
 
 
 def _speaker(role: Column) -> Column:

@@ -30,13 +30,14 @@ def faults_of(messages: list[tuple]) -> list[str | None]:
 
 
 def cheapest(messages: list[tuple], costs: Costs) -> tuple[int, str, tuple]:
-    """Extends every script by every edit, and keeps the best for each string of initials that can still be mended."""
+    """Extends every script by every edit. Of those that can still end well, the best per last eight roles stay."""
 
     def best_of(scripts):
         best = {}
-        for script in sorted(scripts, key=lambda script: (script[0], script[1] + "~")):
-            best.setdefault("".join(role[:1] or "?" for role, _ in script[2]), script)
-        return [script for initials, script in best.items() if re.fullmatch("s?(ua)*u?", initials)]
+        for script in sorted(scripts):
+            if re.fullmatch("s?(ua)*u?", initials := "".join([role[:1] or "?" for role, _ in script[2]])):
+                best.setdefault(initials[-8:], script)
+        return list(best.values())
 
     def with_insertions(scripts):
         for (cost, audit, kept), n in itertools.product(scripts, range(3)):
