@@ -1,8 +1,8 @@
 """Who is to be served: users of a log, explicit requests, or items looking for neighbours.
 
 An audience is a set of lists to fill, each with a ``list_id``, a ``user_id``, a length ``k``, a
-history and a set of seen items. The scorer asks for it in one of two shapes. If the items fit in
-one block it takes ``packed`` rows that hold everything about a list. Otherwise it takes ``lists``,
+history and a set of seen items. The scorer asks for it in one of two shapes. If the items can be
+broadcast it takes ``packed`` rows that hold everything about a list. Otherwise it takes ``lists``,
 ``profiles`` and ``seen`` as separate tables, because a history may then be too long for one row.
 """
 
@@ -47,6 +47,7 @@ def typed_lists(lists: DataFrame) -> DataFrame:
             "list_id": F.expr("bigint(list_id)"),
             "user_id": F.expr("bigint(user_id)"),
             "k": F.expr("int(k)"),
+            "factors": F.expr("CAST(factors AS array<double>)"),
             "cold": F.expr("NOT has_history OR factors IS NULL"),
         }
     )

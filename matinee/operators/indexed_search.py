@@ -57,9 +57,9 @@ class IndexedSearch:
         self.schema = DETAILED_SCHEMA if self.wave.detailed else LISTS_SCHEMA
         self.columns = StructType.fromDDL(self.schema).names
 
-    def lists(self, audience: Audience, has_text: bool) -> DataFrame:
+    def lists(self, audience: Audience) -> DataFrame:
         """One row per list and rule."""
-        lists, seen = self._prepare(audience, has_text)
+        lists, seen = self._prepare(audience)
         first, n_visitors = self._route(lists, self.wave)
         found = first.where("finished").select(self.columns)
         if n_visitors:
@@ -73,9 +73,9 @@ class IndexedSearch:
         plain = F.transform("entries", lambda entry: entry.dropFields("text", "factor"))
         return found.drop("ranges").withColumn("entries", plain)
 
-    def _prepare(self, audience: Audience, has_text: bool) -> tuple[DataFrame, DataFrame]:
+    def _prepare(self, audience: Audience) -> tuple[DataFrame, DataFrame]:
         """The lists with their profiles and what they have seen of the head, and what they have seen of each block."""
-        items = self.index.items
+        items, has_text = self.index.items, self.index.has_text
 
         def seen_by_block() -> DataFrame:
             placed = skew.join_lookup(audience.seen(), items.select("item_id", "block"), "item_id")

@@ -43,6 +43,7 @@ class ItemIndex:
     shared: Broadcast
     n_blocks: int
     block_items: float
+    has_text: bool
 
 
 def with_term_ids(rows: DataFrame, vector: str) -> DataFrame:
@@ -78,11 +79,11 @@ def _text_key(items: DataFrame) -> Column:
     return F.expr(f"sort_array(filter({graded}, e -> e.pull IS NOT NULL), false).term")
 
 
-def _sort_keys(items: DataFrame, has_text: bool, has_factors: bool) -> dict[str, Column]:
+def _sort_keys(items: DataFrame, has_text: bool, longest: float) -> dict[str, Column]:
+    """A band of factor lengths; then the text, or without one the signed axes along which the factors reach most."""
     if not has_text:
         leading = "slice(sort_array(transform(factors, (x, i) -> struct(-abs(x), 2 * i + int(x > 0) AS axis))), 1, 3)"
         return {"band": F.floor(4 * F.log2("length")), "likeness": F.expr(f"{leading}.axis")}
-    longest = has_factors and items.agg(F.max("length")).first()[0] or 1.0
     band = F.ceil(F.log(4.0, F.greatest(F.col("length") / longest, F.lit(1 / NEGLIGIBLE_LENGTH_RATIO))))
     return {"band": band, "likeness": _text_key(items)}
 
@@ -130,14 +131,15 @@ def _directory(tail: DataFrame, page_bytes: int) -> DataFrame:
         page_bytes *= 2 ** math.ceil(2 * math.log2(size / room))
 
 
-def build_index(items: DataFrame, n_items: int, n_bytes: int, has_text: bool, has_factors: bool) -> ItemIndex:
+def build_index(items: DataFrame, n_items: int, n_bytes: int) -> ItemIndex:
     """Index stored rows ``item_id, vector, factors, pop_rank, n_bytes``, given their number and total size."""
     spark = items.sparkSession
     items = with_term_ids(items, "vector").withColumns({"length": F.expr(_LENGTH), "mass": F.expr(_MASS)})
+    items, longest, has_text = measured(items, "max(length)", "count(vector) > 0")
     head_ids, keys = in_parallel(
         spark,
-        lambda: F.broadcast(_head_ids(items, n_items, n_bytes, has_text, has_factors)),
-        lambda: _sort_keys(items, has_text, has_factors),
+        lambda: F.broadcast(_head_ids(items, n_items, n_bytes, has_text, has_factors=longest is not None)),
+        lambda: _sort_keys(items, has_text, longest or 1.0),
     )
     head, tail = (items.join(head_ids, "item_id", how) for how in ("left_semi", "left_anti"))
 
@@ -156,4 +158,4 @@ def build_index(items: DataFrame, n_items: int, n_bytes: int, has_text: bool, ha
         lambda: _directory(placed.where(F.col("block") != HEAD), min(page_bytes, block_bytes)).toArrow(),
     )
     shared = spark.sparkContext.broadcast((head, pages.sort_by("page")))
-    return ItemIndex(placed, shared, n_blocks=last_block + 1, block_items=n_items * block_bytes / n_bytes)
+    return ItemIndex(placed, shared, last_block + 1, n_items * block_bytes / n_bytes, has_text)

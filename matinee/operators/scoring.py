@@ -54,11 +54,11 @@ class Scorer:
         sized = joined.selectExpr(*columns).withColumn("n_bytes", item_bytes)
         self._items, self._n_items, size = measured(sized, "count(*)", "sum(n_bytes)")
         self._factors, self._rank = factors, factors.rank if factors else 0
-        self._has_text, self.index = vectors is not None, None
+        self.index = None
         if (size or 0) <= limits.max_broadcast_bytes(joined.sparkSession):
             self._shared = joined.sparkSession.sparkContext.broadcast(self._items.toArrow())
         else:
-            self.index = build_index(self._items, self._n_items, size, self._has_text, factors is not None)
+            self.index = build_index(self._items, self._n_items, size)
             self._shared = self.index.shared
 
     @property
@@ -77,7 +77,7 @@ class Scorer:
         ``detailed`` adds those to the entries, and the list's ``ranges`` of them.
         """
         if self.index:
-            return IndexedSearch(self.index, self._factors, rules, detailed).lists(audience, self._has_text)
+            return IndexedSearch(self.index, self._factors, rules, detailed).lists(audience)
         shared, rank, rules = self._shared, self._rank, tuple(rules)
 
         def fill(batches):

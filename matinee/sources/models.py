@@ -110,7 +110,7 @@ def open_model(spark: SparkSession, folder: str, version: int | None = None) ->
     """Open the given version or that in service, refusing one that is missing, half-written or retired."""
     version = version or latest_version(spark, folder)
     if version is None or not _is_usable(spark, _version_path(folder, version)):
-        raise FileNotFoundError(f"{folder} holds no completely written model" + f" {version}" * bool(version))
+        raise FileNotFoundError(f"{folder} holds no completely written model, or not the version asked for")
     path = _version_path(folder, version)
     return SavedModel(spark, path, version, files.read_json(spark, files.join(path, "model.json")))
 
@@ -119,7 +119,8 @@ def open_model(spark: SparkSession, folder: str, version: int | None = None) ->
 def reading(spark: SparkSession, folder: str, version: int | None = None) -> Iterator[SavedModel]:
     """:func:`open_model` under a lease, so that no job retires the version before the block ends."""
     while True:
-        wanted = version or latest_version(spark, folder) or open_model(spark, folder).version
+        if (wanted := version or latest_version(spark, folder)) is None:
+            raise FileNotFoundError(f"{folder} holds no completely written model")
         with leases.hold(spark, files.join(folder, _LEASES), str(wanted)):
             # Before the lease was there, the version may have been replaced and then retired.
             if version or _is_usable(spark, _version_path(folder, wanted)):

@@ -13,12 +13,15 @@ from matinee.operators.audience import Requests
 from matinee.operators.factors import FactorModel
 from matinee.operators.indexed_search import IndexedSearch
 from matinee.operators.scoring import Scorer
-from tests.compare import rows
+from matinee.plans import recommendations, recommendations_sql
+from tests.compare import assert_same_table, connect, rows
 from tests.samples import REQUESTS
 
 N_ITEMS, N_USERS, RANK = 12_000, 120, 6
 LIMIT = 1_000_000
 VECTOR = "array<struct<term: string, weight: double>>"
+# A user, the length of their list, and how many items they have seen.
+ODD_REQUESTS = [(1, 0, 0), (2, 300, 0), (3, 5, N_ITEMS // 2), (None, 200, N_ITEMS - 150), (4, 5, N_ITEMS)]
 
 
 def text_vector(random: np.random.Generator) -> list[tuple]:
@@ -55,9 +58,6 @@ def requests(table):
     return Requests(table(asked, REQUESTS))
 
 
-ODD_REQUESTS = [(1, 0, 0), (2, 300, 0), (3, 5, N_ITEMS // 2), (None, 200, N_ITEMS - 150), (4, 5, N_ITEMS)]
-
-
 @pytest.fixture
 def visits(monkeypatch):
     """Collects, for each wave, how many blocks the lists visit together."""
@@ -90,6 +90,14 @@ def test_equal_lists_from_few_of_all_tiles(models, requests, set_limits, visits,
     assert sum(shared.nbytes for shared in scorer.index.shared.value) <= limit
 
 
+@pytest.mark.parametrize("name", ["recommend_hybrid", "recommend_content", "recommend_svd"])
+def test_ready_made_queries_equal_their_sql_through_an_index(spark, tiny_tables, set_limits, visits, name):
+    set_limits(group_rows=10**5, broadcast_bytes=LIMIT)
+    expected = connect(tiny_tables).sql(getattr(recommendations_sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(recommendations, name)(spark, tiny_tables).toArrow(), expected)
+    assert visits
+
+
 def test_lists_that_only_ties_fill_visit_no_block(models, table, set_limits, visits):
     set_limits(group_rows=10**5, broadcast_bytes=LIMIT)
     requests = Requests(table([(1, None, 3, [], [1]), (2, None, 3, [N_ITEMS], None)], REQUESTS))
