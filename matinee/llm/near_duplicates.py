@@ -34,7 +34,7 @@ from matinee.llm.lookups import join_sparse
 from matinee.operators.skew import find_hot_keys, join_large_lookup, join_lookup
 from matinee.sources.scratch import store
 
-# A group that is no node.
+# The distant nodes of a list skip each other by counting as this one group, which is no node.
 _DISTANT = -1
 
 
@@ -161,25 +161,28 @@ def _place(nodes: DataFrame, docs: DataFrame, rule: minhash.Rule, block_bytes: i
     )
 
 
-def _thin_crowds(postings: DataFrame, docs: DataFrame, rule: minhash.Rule, crowd_groups: int) -> DataFrame:
-    """In crowded lists, let all the lone nodes that cannot be linked with each other count as one group.
+def _mark_distant(placed: DataFrame, postings: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``distant_in``: the crowded lists in which a node need not meet any other that is distant there.
 
     A node's *own* shingles are those that no other node of any crowded list has; they add to a union but not to an
     intersection. If a node would miss the threshold even with a partner that has all its other shingles and equally
-    many of its own, it is *distant*. Two distant nodes are never linked.
+    many of its own, it is distant, so two distant nodes are never linked. The members of a group are not marked,
+    since they skip each other already.
     """
-    crowded = store(postings.where("group = node").groupBy("key").count().where(F.col("count") >= crowd_groups))
+    rule, first_members = similarity.rule(), placed.where("group = node").select("node")
+    groups = join_lookup(postings, first_members, "node", "left_semi").groupBy("key").count()
+    crowded = store(groups.where(F.col("count") >= similarity.crowd_groups))
     if crowded.isEmpty():
-        return postings
-    crowd = join_lookup(postings, crowded, "key", "left_semi").select("node", "row", "size").distinct()
+        return placed.withColumn("distant_in", F.lit(None).cast("array<bigint>"))
+    keys = F.collect_list("key").alias("distant_in")
+    crowd = store(placed.join(join_lookup(postings, crowded, "key", "left_semi").groupBy("node").agg(keys), "node"))
     shingles = text_udf("array<bigint>", lambda: lambda texts: minhash.shingle_lists(texts, rule.shingle_words))
-    held = _with_texts(crowd, docs, row_bytes=96).select("node", "size", F.explode(shingles).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("node", "size")))
-    own = holders.where("n = 1").groupBy("node", "size").agg(F.count("*").alias("own"))
-    distant = own.where(~rule.links(F.col("size") - F.col("own"), F.col("size"), F.col("size")))
-    marked = join_lookup(join_lookup(postings, crowded, "key", "left"), store(distant.drop("size")), "node", "left")
-    group = F.expr(f"if(group = node AND count IS NOT NULL AND own IS NOT NULL, {_DISTANT}, group)")
-    return marked.withColumn("group", group).drop("count", "own")
+    held = _with_texts(crowd.select("node", "row"), docs, row_bytes=96).withColumn("shingle", F.explode(shingles))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    close = rule.links(F.col("size") - F.col("own"), F.col("size"), F.col("size"))
+    distant = crowd.where("group = node").join(own, "node").where(~close)
+    return store(placed.join(distant.select("node", "distant_in"), "node", "left"))
 
 
 def _tile(own: Column, other: Column) -> dict[str, Column]:
@@ -255,8 +258,10 @@ def _with_winners(docs: DataFrame, similarity: Similarity) -> DataFrame:
     met, node_bytes = _leaders_met(postings), rule.n_hashes + 128
     nodes = store(sets.join(met, "node", "left_semi").select("node", "first.row", "first.n_bytes", "size", "tags"))
     placed = store(_place(_choose_anchors(met, nodes, rule), docs, rule, similarity.block_bytes).join(nodes, "node"))
-    postings = join_lookup(postings, placed, "node", row_bytes=node_bytes)
-    visits = _visits(_thin_crowds(postings, docs, rule, similarity.crowd_groups), rule, similarity.segment_nodes)
+    marked_bytes = node_bytes + 8 * F.zeroifnull(F.array_size("distant_in"))
+    postings = join_lookup(postings, _mark_distant(placed, postings, docs, similarity), "node", row_bytes=marked_bytes)
+    postings = postings.withColumn("group", F.expr(f"if(array_contains(distant_in, key), {_DISTANT}, group)"))
+    visits = _visits(postings, rule, similarity.segment_nodes)
     links = _confirm(_with_texts(placed.join(visits, "node"), docs, node_bytes + 8 * F.size("hosts")), rule)
     groups = store(relabel(placed.select("node", "group"), connected_components(links), "group"))
     members = join_lookup(sets.select("node", "set_key", "first", "copies"), groups, "node", "left")
