@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from matinee.concurrency import in_parallel
 from matinee.config import RecommenderConfig
 from matinee.kernels.chunks import TIE_DECIMALS
+from matinee.kernels.rules import BlendRule
 from matinee.operators.audience import Users
 from matinee.operators.content import StopWords
 from matinee.operators.ranking_metrics import evaluate_lists
 from matinee.operators.ratings import interactions
-from matinee.operators.recommend import HybridModel, fit_hybrid
+from matinee.operators.recommend import fit_hybrid
+from matinee.operators.scoring import Scorer
 from matinee.sources import files, models
 from matinee.sources.scratch import measured
 
@@ -36,10 +38,9 @@ class Outcome(NamedTuple):
     retirement: models.Retirement
 
 
-def measure_quality(model: HybridModel, users: Users, later: DataFrame) -> Quality:
-    """How well a model's lists for the users foresee their ``later`` interactions."""
-    scorer = model.scorer()
-    lists, n_cold = measured(scorer.lists(users, [model.blend]), "count_if(cold)")
+def measure_quality(scorer: Scorer, blend: BlendRule, users: Users, later: DataFrame) -> Quality:
+    """How well a model's lists for the users foresee their ``later`` interactions. This releases the scorer."""
+    lists, n_cold = measured(scorer.lists(users, [blend]), "count_if(cold)")
     scorer.release()
     entries = lists.selectExpr("user_id", "posexplode(entries.item_id) AS (place, item_id)")
     means = evaluate_lists(entries.selectExpr("user_id", "place + 1 AS rank", "item_id"), later, [users.k])
@@ -65,14 +66,15 @@ def retrain_and_promote(
     spark = ratings.sparkSession
     models.check_retention(keep)
     with models.reading(spark, model_folder) as incumbent:
-        fitted = fit_hybrid(ratings, items, stop_words, config, earlier=incumbent.hybrid())
+        served = incumbent.hybrid()
+        fitted = fit_hybrid(ratings, items, stop_words, config, earlier=served)
         version = models.save_hybrid(fitted, model_folder, config, candidate=True).version
         with models.reading(spark, model_folder, version) as challenger:
             users = Users.among(interactions(later), ratings, config.k)
             deployed, retrained = in_parallel(
                 spark,
-                lambda: measure_quality(incumbent.hybrid(), users, later),
-                lambda: measure_quality(challenger.hybrid(), users, later),
+                lambda: measure_quality(served.scorer(), served.blend, users, later),
+                lambda: measure_quality(challenger.prepare_serving(), fitted.blend, users, later),
             )
             promoted = round(retrained.ndcg_at_k, TIE_DECIMALS) > round(deployed.ndcg_at_k, TIE_DECIMALS)
             if promoted:

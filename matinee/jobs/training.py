@@ -13,7 +13,7 @@ from matinee.operators.content import StopWords
 from matinee.operators.factors import FactorModel, fold_in_users
 from matinee.operators.ranking_metrics import evaluate_lists
 from matinee.operators.ratings import holdout_split, train_and_test
-from matinee.operators.recommend import fit_hybrid, recommend_hybrid
+from matinee.operators.recommend import fit_hybrid
 from matinee.sources import files, models
 from matinee.sources.delimited import read_dataset
 from matinee.sources.outputs import write_table
@@ -75,7 +75,7 @@ def train_and_evaluate(
     if n_test:
         saved = models.save_hybrid(fit_hybrid(train, items, stop_words, config), model_folder, config)
         with models.reading(spark, model_folder, saved.version):
-            lists = recommend_hybrid(saved.hybrid(), held_out_users(train, test, config.k, n_users))
+            lists = saved.prepare_serving().entries(held_out_users(train, test, config.k, n_users), [config.blend])
             quality = evaluate_lists(lists, test, [config.k]).first()
         report = TrainingReport(n_train=n_train, n_test=n_test, **quality.asDict())
         described = {"path": saved.path, "version": saved.version}

@@ -15,6 +15,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,10 +50,15 @@ _ROUTED = (
 
 
 class IndexedSearch:
-    """The way through an index for some rules. ``explained`` keeps raw scores and ranges in the result."""
+    """The way through an index for some rules. ``explained`` keeps raw scores and ranges in the result.
 
-    def __init__(self, index: ItemIndex, factors: FactorModel | None, rules: Sequence[Rule], explained: bool):
-        self.index, self.factors, self.rank = index, factors, factors.rank if factors else 0
+    ``shared`` is the broadcast of the index's head and directory.
+    """
+
+    def __init__(
+        self, index: ItemIndex, shared: Broadcast, factors: FactorModel | None, rules: Sequence[Rule], explained: bool
+    ):
+        self.index, self.shared, self.factors, self.rank = index, shared, factors, factors.rank if factors else 0
         self.spark, self.wave = index.items.sparkSession, Wave(tuple(rules), explained, FIRST_PROBES)
         self.schema = DETAILED_SCHEMA if self.wave.detailed else LISTS_SCHEMA
         self.columns = StructType.fromDDL(self.schema).names
@@ -95,7 +101,7 @@ class IndexedSearch:
 
     def _route(self, lists: DataFrame, wave: Wave) -> tuple[DataFrame, int]:
         """The lists' entries from the head with the blocks that they must visit, and how many visit any."""
-        shared, rank = self.index.shared, self.rank
+        shared, rank = self.shared, self.rank
 
         def route(batches):
             head, pages = ItemBlock(shared.value[0], rank), Directory(shared.value[1], rank)
@@ -132,7 +138,7 @@ class IndexedSearch:
         return calls.where("seen IS NOT NULL").drop("n_bytes"), loads, n_tasks
 
     def _visit(self, routed: DataFrame, seen: DataFrame) -> DataFrame:
-        """Each list's entries from each of its ``blocks``."""
+        """Each list's entries from each of its ``blocks``. A list goes to one tile of a block, an item to all."""
         copies = routed.withColumn("block", F.explode("blocks"))
         copies = copies.drop("rule", "entries", "finished", "put_off", "blocks", "seen")
         seen, loads, n_tasks = self._plan_tiles(copies, seen)
@@ -144,8 +150,7 @@ class IndexedSearch:
             dealt = dealt.withColumn("task", F.expr(f"int((block + {_TILE_STRIDE} * tile) % {n_tasks})"))
             return dealt.repartitionById(n_tasks, "task").groupBy("task", "block", "tile")
 
-        items = self.index.items.select("block", "item_id", "vector", "factors", "pop_rank")
-        tiles = by_tile(copies).cogroup(by_tile(items.unionByName(seen, allowMissingColumns=True)))
+        tiles = by_tile(copies).cogroup(by_tile(self.index.items.unionByName(seen, allowMissingColumns=True)))
         return tiles.applyInArrow(_tile_task(self.wave, self.rank, self.schema), self.schema)
 
     def _merge(self, *parts: DataFrame) -> DataFrame:

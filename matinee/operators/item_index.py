@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from matinee.concurrency import in_parallel
 from matinee.operators import skew
 from matinee.sources.scratch import checkpoint, measured
 
+ITEM_COLUMNS = ("item_id", "vector", "factors", "pop_rank")
 HEAD = -1
 HEAD_ITEMS = 8192
 PAGE_ITEMS = 64
@@ -37,14 +38,23 @@ _MASS = "aggregate(vector.weight, 0D, (total, weight) -> total + weight)"
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """``items`` has each item's ``block``, or ``HEAD``. ``shared`` holds the head and the directory as Arrow tables."""
+    """The ``items`` with each one's ``block`` or ``HEAD``, and the summaries of their ``pages``.
+
+    It was built for a broadcast limit of ``max_bytes``, and a block has about ``block_items`` items.
+    """
 
     items: DataFrame
-    shared: Broadcast
+    pages: DataFrame
+    max_bytes: int
     n_blocks: int
     block_items: float
     has_text: bool
 
+    def head_and_directory(self) -> tuple[pa.Table, pa.Table]:
+        """What every task needs. Together they take at most ``max_bytes``."""
+        head = self.items.where(F.col("block") == HEAD).select(*ITEM_COLUMNS)
+        return tuple(in_parallel(self.items.sparkSession, head.toArrow, self.pages.toArrow))
+
 
 def with_term_ids(rows: DataFrame, vector: str) -> DataFrame:
     """Replace a vector's terms by 64-bit hashes, which are cheaper to move and to look up, unless that is done."""
@@ -133,7 +143,7 @@ def _directory(tail: DataFrame, page_bytes: int) -> DataFrame:
 
 def build_index(items: DataFrame, n_items: int, n_bytes: int) -> ItemIndex:
     """Index stored rows ``item_id, vector, factors, pop_rank, n_bytes``, given their number and total size."""
-    spark = items.sparkSession
+    spark, max_bytes = items.sparkSession, limits.max_broadcast_bytes(items.sparkSession)
     items = with_term_ids(items, "vector").withColumns({"length": F.expr(_LENGTH), "mass": F.expr(_MASS)})
     items, longest, has_text = measured(items, "max(length)", "count(vector) > 0")
     head_ids, keys = in_parallel(
@@ -144,7 +154,7 @@ def build_index(items: DataFrame, n_items: int, n_bytes: int) -> ItemIndex:
     head, tail = (items.join(head_ids, "item_id", how) for how in ("left_semi", "left_anti"))
 
     # Both sizes are powers of two, so that either pages make up whole blocks, or blocks whole pages.
-    wanted = BLOCK_SHARE * limits.max_broadcast_bytes(spark), n_bytes / min(n_items / PAGE_ITEMS, MAX_PAGES)
+    wanted = BLOCK_SHARE * max_bytes, n_bytes / min(n_items / PAGE_ITEMS, MAX_PAGES)
     block_bytes, page_bytes = (2 ** round(math.log2(max(1, size))) for size in wanted)
     sums = {"end": F.col("n_bytes")}
     tail = skew.with_position(tail, [], [*keys, "item_id"], "position", sums=sums, sort_keys=keys)
@@ -152,10 +162,6 @@ def build_index(items: DataFrame, n_items: int, n_bytes: int) -> ItemIndex:
     placed = tail.drop("position", "end").unionByName(head.withColumn("block", F.lit(HEAD)), allowMissingColumns=True)
     placed, last_block = measured(placed, "max(block)")
 
-    head, pages = in_parallel(
-        spark,
-        placed.where(F.col("block") == HEAD).select("item_id", "vector", "factors", "pop_rank").toArrow,
-        lambda: _directory(placed.where(F.col("block") != HEAD), min(page_bytes, block_bytes)).toArrow(),
-    )
-    shared = spark.sparkContext.broadcast((head, pages.sort_by("page")))
-    return ItemIndex(placed, shared, last_block + 1, n_items * block_bytes / n_bytes, has_text)
+    pages = _directory(placed.where(F.col("block") != HEAD), min(page_bytes, block_bytes))
+    block_items = n_items * block_bytes / n_bytes
+    return ItemIndex(placed.select("block", *ITEM_COLUMNS), pages, max_bytes, last_block + 1, block_items, has_text)

@@ -12,6 +12,7 @@ from matinee.kernels.rules import BlendRule, FactorRule, ProbeRule, TextRule
 from matinee.operators.audience import Audience, Requests
 from matinee.operators.content import ContentModel, StopWords, fit_content
 from matinee.operators.factors import FactorModel
+from matinee.operators.item_index import ItemIndex
 from matinee.operators.popularity import fit_popularity
 from matinee.operators.scoring import Scorer
 from matinee.operators.svd import WarmStart, fit_svd
@@ -19,16 +20,20 @@ from matinee.operators.svd import WarmStart, fit_svd
 
 @dataclass(frozen=True)
 class HybridModel:
-    """The three fitted models and their blend. Without factors, every user is served as cold."""
+    """The three fitted models and their blend. Without factors, every user is served as cold.
+
+    A saved model may bring the ``index`` of a large catalogue along, which is otherwise built when needed.
+    """
 
     popularity: DataFrame
     content: ContentModel
     factors: FactorModel | None
     blend: BlendRule = BlendRule()
+    index: ItemIndex | None = None
 
     def scorer(self) -> Scorer:
         """Prepare the item side for serving."""
-        return Scorer(self.content.vectors, self.factors, self.popularity)
+        return Scorer(self.content.vectors, self.factors, self.popularity, self.index)
 
 
 def fit_hybrid(

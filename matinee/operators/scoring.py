@@ -20,7 +20,7 @@ from matinee.operators.audience import Audience, typed_lists
 from matinee.operators.content import vector_bytes
 from matinee.operators.factors import FactorModel
 from matinee.operators.indexed_search import IndexedSearch
-from matinee.operators.item_index import build_index
+from matinee.operators.item_index import ItemIndex, build_index
 from matinee.sources.scratch import measured
 
 # A task hands over its lists in portions, so that very long ones do not pile up in memory.
@@ -36,13 +36,17 @@ _ITEM_COLUMNS = {
 
 
 class Scorer:
-    """The item side of some models, prepared once to serve any number of audiences."""
+    """The item side of some models, prepared once to serve any number of audiences.
+
+    An ``index`` that was built for the same models earlier is used if it fits the broadcast limit.
+    """
 
     def __init__(
         self,
         vectors: DataFrame | None = None,
         factors: FactorModel | None = None,
         popularity: DataFrame | None = None,
+        index: ItemIndex | None = None,
     ):
         parts = [part for part in (vectors, factors and factors.items, popularity) if part is not None]
         joined = reduce(lambda left, right: left.join(right, "item_id", "full"), parts)
@@ -52,18 +56,17 @@ class Scorer:
         ]
         item_bytes = vector_bytes() + F.expr("8 * coalesce(array_size(factors), 0)")
         sized = joined.selectExpr(*columns).withColumn("n_bytes", item_bytes)
-        self._items, self._n_items, size = measured(sized, "count(*)", "sum(n_bytes)")
-        self._factors, self._rank = factors, factors.rank if factors else 0
-        self.index = None
-        if (size or 0) <= limits.max_broadcast_bytes(joined.sparkSession):
-            self._shared = joined.sparkSession.sparkContext.broadcast(self._items.toArrow())
-        else:
-            self.index = build_index(self._items, self._n_items, size)
-            self._shared = self.index.shared
+        self._items, self._factors, self._rank, self.index = sized, factors, factors.rank if factors else 0, index
+        max_bytes = limits.max_broadcast_bytes(sized.sparkSession)
+        if index is None or index.max_bytes > max_bytes:
+            self._items, self._n_items, size = measured(sized, "count(*)", "sum(n_bytes)")
+            self.index = build_index(self._items, self._n_items, size) if (size or 0) > max_bytes else None
+        for_every_task = self.index.head_and_directory() if self.index else self._items.toArrow()
+        self._shared = sized.sparkSession.sparkContext.broadcast(for_every_task)
 
     @property
     def vectors(self) -> DataFrame:
-        """The catalogue's text vectors, from the stored copy."""
+        """The catalogue's text vectors, from a stored copy."""
         return self._items.where("vector IS NOT NULL").select("item_id", "vector")
 
     def release(self) -> None:
@@ -77,7 +80,7 @@ class Scorer:
         ``detailed`` adds those to the entries, and the list's ``ranges`` of them.
         """
         if self.index:
-            return IndexedSearch(self.index, self._factors, rules, detailed).lists(audience)
+            return IndexedSearch(self.index, self._shared, self._factors, rules, detailed).lists(audience)
         shared, rank, rules = self._shared, self._rank, tuple(rules)
 
         def fill(batches):

@@ -24,14 +24,16 @@ from matinee.config import RecommenderConfig
 from matinee.kernels.rules import BlendRule
 from matinee.operators.content import ContentModel
 from matinee.operators.factors import FactorModel
+from matinee.operators.item_index import ItemIndex
 from matinee.operators.logistic import LinearModel
 from matinee.operators.network import Classifier, NetworkModel
 from matinee.operators.recommend import HybridModel
+from matinee.operators.scoring import Scorer
 from matinee.operators.study import Scaler
 from matinee.sources import files, leases
 
 _CANDIDATE, _PROMOTED, _RETIRED = "_CANDIDATE", "_PROMOTED", "_RETIRED"
-_LEASES = "_readers"
+_LEASES, _INDEX = "_readers", "index"
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,24 @@ class SavedModel:
     def hybrid(self) -> HybridModel:
         """Everything needed to serve."""
         factors = self.factors() if "factors" in self.manifest else None
-        return HybridModel(self._table("popularity"), self.content(), factors, BlendRule(**self.manifest["blend"]))
+        blend = BlendRule(**self.manifest["blend"])
+        return HybridModel(self._table("popularity"), self.content(), factors, blend, self._index())
+
+    def _index(self) -> ItemIndex | None:
+        if latest_version(self.spark, files.join(self.path, _INDEX)) is None:
+            return None
+        saved = open_model(self.spark, files.join(self.path, _INDEX))
+        return ItemIndex(saved._table("items"), saved._table("pages"), **saved.manifest["sizes"])
+
+    def prepare_serving(self) -> Scorer:
+        """The hybrid's scorer. If that has to index the catalogue, the index is saved here for all later jobs."""
+        model = self.hybrid()
+        scorer = model.scorer()
+        if scorer.index and not model.index:
+            sizes = vars(scorer.index).copy()
+            tables = {name: sizes.pop(name) for name in ("items", "pages")}
+            _save(self.spark, files.join(self.path, _INDEX), tables, sizes=sizes)
+        return scorer
 
     def training_config(self) -> RecommenderConfig:
         """The settings of the job that fitted a hybrid."""

@@ -12,8 +12,11 @@ from matinee.operators import item_index
 from matinee.operators.audience import Requests
 from matinee.operators.factors import FactorModel
 from matinee.operators.indexed_search import IndexedSearch
+from matinee.operators.recommend import recommend_hybrid
 from matinee.operators.scoring import Scorer
-from matinee.plans import recommendations, recommendations_sql
+from matinee.plans import deployed, recommendations, recommendations_sql
+from matinee.sources.models import open_model, save_hybrid
+from matinee.sources.tables import read_table
 from tests.compare import assert_same_table, connect, rows
 from tests.samples import REQUESTS
 
@@ -87,7 +90,7 @@ def test_equal_lists_from_few_of_all_tiles(models, requests, set_limits, visits,
     scorer = Scorer(**sides)
     assert rows(scorer.entries(requests, rules)) == [pytest.approx(row, abs=1e-11) for row in expected]
     assert scorer.index.n_blocks > 40 and 0 < sum(visits) < max_share * requests.size() * scorer.index.n_blocks
-    assert sum(shared.nbytes for shared in scorer.index.shared.value) <= limit
+    assert sum(shared.nbytes for shared in scorer.index.head_and_directory()) <= limit
 
 
 @pytest.mark.parametrize("name", ["recommend_hybrid", "recommend_content", "recommend_svd"])
@@ -98,6 +101,16 @@ def test_ready_made_queries_equal_their_sql_through_an_index(spark, tiny_tables,
     assert visits
 
 
+def test_a_saved_model_keeps_its_index(spark, tiny_tables, tmp_path, set_limits, visits, monkeypatch):
+    saved = save_hybrid(deployed.hybrid(spark, tiny_tables), str(tmp_path))
+    asked = Requests(read_table(spark, tiny_tables, "rec_requests"))
+    expected = rows(recommend_hybrid(saved.hybrid(), asked).drop("score"))
+    set_limits(group_rows=10**5, broadcast_bytes=LIMIT)
+    saved.prepare_serving()
+    monkeypatch.delattr("matinee.operators.scoring.build_index")
+    assert rows(recommend_hybrid(open_model(spark, str(tmp_path)).hybrid(), asked).drop("score")) == expected and visits
+
+
 def test_lists_that_only_ties_fill_visit_no_block(models, table, set_limits, visits):
     set_limits(group_rows=10**5, broadcast_bytes=LIMIT)
     requests = Requests(table([(1, None, 3, [], [1]), (2, None, 3, [N_ITEMS], None)], REQUESTS))
@@ -113,7 +126,7 @@ def test_no_item_scores_outside_the_bounds_of_its_pages(models, set_limits, limi
     set_limits(group_rows=5000, broadcast_bytes=limit)
     index, random = Scorer(**models).index, np.random.default_rng(2)
     items = index.items.where(index.items.block != item_index.HEAD).toArrow()
-    pages, terms = Directory(index.shared.value[1], RANK), ItemBlock(items, RANK).text.terms.to_numpy()
+    pages, terms = Directory(index.head_and_directory()[1], RANK), ItemBlock(items, RANK).text.terms.to_numpy()
     profiles = [list(zip(random.choice(terms, n, False).tolist(), random.random(n) ** 3)) for n in (0, 5, 60, 3000)]
     lists = {"k": [1] * 4, "cold": [False] * 4, "factors": random.normal(size=(4, RANK)).tolist(), "seen": [[-1]] * 4}
     lists = pa.record_batch(lists | {"profile": pa.array(profiles, items["vector"].type)})

@@ -88,5 +88,5 @@ def test_the_ready_made_query_against_the_exact_decomposition(spark, table, tiny
     log, feed, films = (read_table(spark, tiny_tables, name) for name in ("ratings", "rating_feed", "movies"))
     factors = FactorModel(user_factors, item_factors, mean, 50)
     model = hybrid_with_factors(factors, log, films, deployed.stop_words(spark, tiny_tables))
-    quality = promotion.measure_quality(model, Users.among(interactions(feed), log), feed)
+    quality = promotion.measure_quality(model.scorer(), model.blend, Users.among(interactions(feed), log), feed)
     assert new[1:3] == quality[:2] and new[3:7] == pytest.approx(quality[2:], rel=0.05)
