@@ -7,9 +7,12 @@ which blocks could beat it. Only those get a copy of the list, in at most two wa
    items, so it also visits every block that could widen those ranges.
 2. The ranges are now exact and the threshold is nearly so. The list visits all blocks that could still beat it.
 
-Each visit returns at most k entries. A block that no list asks for is not even shuffled.
+Each visit returns at most k entries. A block that no list asks for is not even shuffled. Neighbouring blocks form a
+*shelf* of up to the broadcast limit, and one copy of a list serves all its visits there. So even a list that the
+bounds cannot help is not copied once for every block.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 from matinee import limits
 from matinee.concurrency import in_parallel
 from matinee.functions.blending import blend_parts
+from matinee.kernels.arrays import owners, ragged, to_numpy
 from matinee.kernels.blocks import ItemBlock
 from matinee.kernels.bounds import Directory
 from matinee.kernels.chunks import TIE_DECIMALS
@@ -33,15 +37,15 @@ from matinee.kernels.rules import BlendRule, Rule
 from matinee.operators import skew
 from matinee.operators.audience import Audience, typed_lists
 from matinee.operators.factors import FactorModel
-from matinee.operators.item_index import HEAD, ItemIndex, with_term_ids
+from matinee.operators.item_index import BLOCK_SHARE, HEAD, ItemIndex, with_term_ids
 from matinee.sources.scratch import checkpoint, measured
 
 # In the first wave, a list visits this many blocks for each rule.
 FIRST_PROBES = 3
 LISTS_PER_TASK = 100_000
-VISITS_PER_TILE = 5000
-# Blocks are dealt to tasks in turn, and the tiles of one block this prime number of tasks apart.
-_TILE_STRIDE = 1_000_003
+VISITS_PER_TASK = 500_000
+# A shelf's tiles are dealt to tasks in turn, starting this prime number of tasks after those of the shelf before.
+_SHELF_STRIDE = 1_000_003
 
 _LIST_COLUMNS = ("list_id", "user_id", "k", "cold")
 _ROUTED = (
@@ -123,34 +127,55 @@ class IndexedSearch:
         done = F.when(~moved, F.col("blocks")).alias("done")
         return returning.select(*_LIST_COLUMNS, "factors", "profile", "seen", *states.columns[1:], done)
 
-    def _plan_tiles(self, copies: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """What visitors have seen of their blocks, each visited block's ``n_tiles``, and a number of tasks.
+    def _plan_tiles(self, visitors: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+        """What visitors have seen of each shelf, the shelves' loads, the blocks on a shelf, and a number of tasks.
 
-        The visitors of a busy block are dealt into as many tiles as their measured number and size call for.
+        A load has the ``visited`` blocks as bits, and the ``n_tiles`` into which the shelf's visitors are dealt.
+        Wider shelves mean fewer copies of lists but more items in each tile; the width balances the two.
         """
+        n_visits, list_bytes = visitors.selectExpr("sum(size(blocks))", "sum(n_bytes)").first()
+        n_tasks = 2 * limits.task_count(self.spark, n_visits, VISITS_PER_TASK)
+        balance = list_bytes * self.index.n_blocks / (n_tasks * BLOCK_SHARE * self.index.max_bytes)
+        width = round(min(max(math.sqrt(balance), 1), 1 / BLOCK_SHARE))
+
         entry_bytes = 48.0 * len(self.wave.rules) * F.least("k", F.lit(self.index.block_items))
-        calls = copies.select("list_id", "block", (F.length("profile") + 8 * self.rank + entry_bytes).alias("n_bytes"))
-        calls, n_visits = measured(calls.join(seen.hint("merge"), ["list_id", "block"], "left"), "count(*)")
-        load = F.expr("sum(n_bytes + 8 * coalesce(array_size(seen), 0))") / limits.max_broadcast_bytes(self.spark)
-        n_tiles = F.least(F.ceil(F.greatest(load, F.count("*") / VISITS_PER_TILE)), F.count("*"))
-        loads, all_tiles = measured(calls.groupBy("block").agg(n_tiles.alias("n_tiles")), "sum(n_tiles)")
-        n_tasks = min(all_tiles, 2 * limits.task_count(self.spark, n_visits, 10 * VISITS_PER_TILE))
-        return calls.where("seen IS NOT NULL").drop("n_bytes"), loads, n_tasks
+        visits = visitors.select("list_id", "k", "n_bytes", F.explode("blocks").alias("block"))
+        calls = checkpoint(
+            visits.join(seen.hint("merge"), ["list_id", "block"], "left")
+            .groupBy("list_id", F.expr(f"block div {width} AS shelf"))
+            .agg(
+                F.expr(f"bit_or(shiftleft(1L, block % {width})) AS visited"),
+                F.expr("flatten(collect_list(seen)) AS seen"),
+                (F.max("n_bytes") + F.sum(entry_bytes)).alias("n_bytes"),
+            )
+        )
+        by_size = F.expr("sum(n_bytes + 8 * size(seen))") / limits.max_broadcast_bytes(self.spark)
+        by_work = F.sum(F.bit_count("visited")) * (n_tasks / n_visits)
+        n_tiles = F.least(F.ceil(F.greatest(by_size, by_work)), F.count("*"))
+        loads = checkpoint(calls.groupBy("shelf").agg(F.bit_or("visited").alias("visited"), n_tiles.alias("n_tiles")))
+        return calls.where("size(seen) > 0").select("list_id", "shelf", "seen"), loads, width, n_tasks
 
     def _visit(self, routed: DataFrame, seen: DataFrame) -> DataFrame:
-        """Each list's entries from each of its ``blocks``. A list goes to one tile of a block, an item to all."""
-        copies = routed.withColumn("block", F.explode("blocks"))
-        copies = copies.drop("rule", "entries", "finished", "put_off", "blocks", "seen")
-        seen, loads, n_tasks = self._plan_tiles(copies, seen)
+        """Each list's entries from each of its ``blocks``. A list goes to one tile of a shelf, an item to all."""
+        visitors = routed.where("blocks IS NOT NULL").drop("rule", "entries", "finished", "put_off", "seen")
+        list_bytes = F.length("profile") + 8 * self.rank + 64
+        seen, loads, width, n_tasks = self._plan_tiles(visitors.withColumn("n_bytes", list_bytes), seen)
 
-        def by_tile(rows: DataFrame) -> GroupedData:
-            own = F.array(F.pmod(F.xxhash64("list_id"), "n_tiles"))
-            tile = F.explode(F.when(F.isnull("list_id"), F.expr("sequence(0, n_tiles - 1)")).otherwise(own))
-            dealt = skew.join_lookup(rows, loads, "block").withColumn("tile", tile).drop("n_tiles")
-            dealt = dealt.withColumn("task", F.expr(f"int((block + {_TILE_STRIDE} * tile) % {n_tasks})"))
-            return dealt.repartitionById(n_tasks, "task").groupBy("task", "block", "tile")
+        def with_load(rows: DataFrame, shelf: str) -> DataFrame:
+            return skew.join_lookup(rows.withColumn("shelf", F.expr(shelf)), loads, "shelf")
 
-        tiles = by_tile(copies).cogroup(by_tile(self.index.items.unionByName(seen, allowMissingColumns=True)))
+        def by_tile(rows: DataFrame) -> GroupedData:
+            dealt = rows.withColumn("task", F.expr(f"int((shelf * {_SHELF_STRIDE} + tile) % {n_tasks})"))
+            return dealt.drop("visited", "n_tiles").repartitionById(n_tasks, "task").groupBy("task", "shelf", "tile")
+
+        own_tile = {"tile": F.pmod(F.xxhash64("list_id"), "n_tiles")}
+        copies = with_load(visitors, f"explode(array_distinct(transform(blocks, block -> block div {width})))")
+        copies = copies.withColumns(own_tile | {"blocks": F.expr(f"filter(blocks, b -> b div {width} = shelf)")})
+        items = with_load(self.index.items.where(F.col("block") != HEAD), f"block div {width}")
+        items = items.where(f"getbit(visited, pmod(block, {width})) = 1")
+        items = items.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
+        items_and_seen = items.unionByName(with_load(seen, "shelf").withColumns(own_tile), allowMissingColumns=True)
+        tiles = by_tile(copies).cogroup(by_tile(items_and_seen))
         return tiles.applyInArrow(_tile_task(self.wave, self.rank, self.schema), self.schema)
 
     def _merge(self, *parts: DataFrame) -> DataFrame:
@@ -187,8 +212,12 @@ def _tile_task(wave: Wave, rank: int, schema: str) -> Callable[[pa.Table, pa.Tab
             return nothing
         items, seen = (items_and_seen.filter(items_and_seen[key].is_valid()) for key in ("item_id", "list_id"))
         lists = lists.append_column("seen", seen["seen"].take(pc.index_in(lists["list_id"], seen["list_id"])))
-        block = ItemBlock(items, rank)
-        return pa.concat_tables(rank_batch(batch, block, wave.rules, wave.detailed) for batch in lists.to_batches())
+        (offsets, wanted), found = ragged(lists["blocks"]), []
+        for number in wanted.unique():
+            block = ItemBlock(items.filter(pc.equal(items["block"], number)), rank)
+            visitors = lists.take(owners(offsets)[to_numpy(pc.equal(wanted, number))])
+            found += (rank_batch(batch, block, wave.rules, wave.detailed) for batch in visitors.to_batches())
+        return pa.concat_tables(found)
 
     return run
 
