@@ -240,7 +240,7 @@ def join_large_lookup(
 
     Their part of the lookup is measured by summing ``row_bytes``, and broadcast if it fits. Otherwise each
     of its rows is copied to several tasks, which share out the rows of that key. ``hot`` saves the count
-    where the hot keys are known already.
+    where the hot keys are known already. With a column for ``row_bytes``, a key may have several rows.
     """
     keys, hinted = list(keys), lookup.hint(hint) if hint else lookup
     hot = find_hot_keys(rows, keys) if hot is None else hot
