@@ -3,23 +3,25 @@
 Words are compared in lower case and without punctuation. A passage matches an item of n words if at
 most ``floor(edit_rate * n)`` insertions, deletions or replacements of words turn one into the other.
 In scripts that are written without spaces, such as Chinese, Japanese and Thai, each character is a word.
+
+The corpus is scanned once. Hash tables that fit the broadcast limit go to every task, and nothing is shuffled.
+Larger ones are built by the executors and joined (:mod:`matinee.llm.benchmark_index`).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import astuple, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import limits
+from matinee.llm.benchmark_index import search_by_join
 from matinee.llm.frames import row_key, text_udf, unwrap, whole_text, wrap
 from matinee.llm.kernels import cgk
 from matinee.llm.lookups import join_sparse
-from matinee.sources.scratch import store
+from matinee.sources.scratch import measured, store
 
-# A generous estimate of the index that a byte of benchmark text gives; it only sets the first cut.
+# About the least index that a byte of benchmark text gives. A benchmark that may fit is indexed and then measured.
 _INDEX_BYTES_PER_BYTE = 32
 
 
@@ -41,31 +43,7 @@ class Matching:
             raise ValueError(f"need an edit rate from 0 to 0.3, a recall below 1 and at least one word, got {self}")
 
 
-def _index_within(items: list[Row], matching: Matching, max_bytes: int) -> Iterator[tuple[list, dict]]:
-    """The items' ids and index, or those of their halves if it is measured to be too large."""
-    texts = pa.array([item.text for item in items], pa.string())
-    index = cgk.build_index(texts, matching.edit_rate, matching.recall, matching.min_words)
-    if len(items) <= 1 or cgk.index_bytes(index) <= max_bytes:
-        yield [item.item_id for item in items], index
-    else:
-        for half in (items[: len(items) // 2], items[len(items) // 2 :]):
-            yield from _index_within(half, matching, max_bytes)
-
-
-def _indexed_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[list, dict]]:
-    """The whole benchmark, in blocks whose index is small enough to broadcast."""
-    max_bytes, block, n_bytes = limits.max_broadcast_bytes(benchmark.sparkSession), [], 0
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    for item in items.toLocalIterator():
-        if n_bytes * _INDEX_BYTES_PER_BYTE > max_bytes:
-            yield from _index_within(block, matching, max_bytes)
-            block, n_bytes = [], 0
-        block.append(item)
-        n_bytes += len(item.text.encode()) + 8
-    yield from _index_within(block, matching, max_bytes)
-
-
-def _search(docs: DataFrame, item_ids: list, index: dict) -> DataFrame:
+def _search_by_broadcast(docs: DataFrame, item_ids: list, index: dict) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((item_ids, index))
 
     def find(texts: pa.Array) -> list:
@@ -79,16 +57,24 @@ def _search(docs: DataFrame, item_ids: list, index: dict) -> DataFrame:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    return reduce(DataFrame.unionByName, (_search(docs, *block) for block in _indexed_blocks(benchmark, matching)))
+    max_bytes = limits.max_broadcast_bytes(benchmark.sparkSession)
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+    items, n_bytes = measured(items, "coalesce(sum(octet_length(text) + 8), 0)")
+    if n_bytes * _INDEX_BYTES_PER_BYTE <= max_bytes:
+        few = items.toArrow()
+        index = cgk.build_index(few["text"].combine_chunks(), *astuple(matching))
+        if not n_bytes or cgk.index_bytes(index) <= max_bytes:
+            return _search_by_broadcast(docs, few["item_id"].to_pylist(), index)
+    return search_by_join(docs, items, n_bytes, *astuple(matching))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per verified match: ``doc_id``, ``item_id``, ``edits``, and ``start`` and ``end`` in code points.
 
-    ``benchmark`` has ``item_id`` and ``text``. The corpus is scanned once for each block of it and is
-    never shuffled. Occurrences of an item that nearly touch count as one, the closest and then the
-    first. Null and empty texts match nothing; a repeated document row repeats its matches. A very long
-    text is searched to its end. If either table is empty, so is the result. Other columns are ignored.
+    ``benchmark`` has ``item_id`` and ``text``, and may be of any size. Occurrences of an item that nearly
+    touch count as one, the closest and then the first. Null and empty texts match nothing; a repeated
+    document row repeats its matches. A very long text is searched to its end. If either table is empty,
+    so is the result. Other columns are ignored.
     """
     return _matches(docs, benchmark, matching).select("row.doc_id", "item_id", "edits", "start", "end")
 

@@ -8,7 +8,9 @@ a few sampled steps then find such pairs (Zhang and Zhang 2017).
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,20 @@ TABLES_PER_WALK = 8
 SAMPLES_PER_TABLE = 4
 _SCREEN_GRAMS = (1, 2, 3)
 _TRIALS = 1000
+_ALL_WALKS = slice(None)
+
+
+class Parts(NamedTuple):
+    """Parts of items: each one's ``item``, the words ``skipped`` before it, and its ``length`` in words."""
+
+    item: np.ndarray
+    skipped: np.ndarray
+    length: np.ndarray
+
+
+def words_of(texts: pa.Array) -> Words:
+    """The words by which items and documents are compared."""
+    return text_kernel.bare_words(texts, split_unspaced=True)
 
 
 def allowed_edits(n_words: int, edit_rate: float) -> int:
@@ -29,33 +45,38 @@ def allowed_edits(n_words: int, edit_rate: float) -> int:
     return math.floor(n_words * edit_rate + 1e-9)
 
 
-def embed(windows: np.ndarray, n_walks: int) -> np.ndarray:
-    """The word under each walk at each step, as (step, walk, window). Past a window's end it is 0.
+def embed(windows: np.ndarray, n_walks: int, walks: slice = _ALL_WALKS) -> np.ndarray:
+    """The word under each chosen walk at each step, as (step, walk, window). Past a window's end it is 0.
 
     Walks stop a little before most reach the end, since padding would tell no windows apart.
     """
     n_windows, width = windows.shape
     n_steps = math.ceil(1.75 * width)
-    coins = odd_numbers(2, n_walks, n_steps).astype(np.uint32)
+    coins = odd_numbers(2, n_walks, n_steps)[walks].astype(np.uint32)
     padded = np.pad(windows, ((0, 0), (0, n_steps - width))).ravel()
-    position = np.tile(np.arange(n_windows) * n_steps, (n_walks, 1))
-    embedded = np.empty((n_steps, n_walks, n_windows), np.uint32)
+    position = np.tile(np.arange(n_windows) * n_steps, (len(coins), 1))
+    embedded = np.empty((n_steps, len(coins), n_windows), np.uint32)
     for step, current in enumerate(embedded):
         padded.take(position, out=current, mode="clip")
         position += (current * coins[:, step, None]) >> 31
     return embedded
 
 
-def bucket_keys(windows: np.ndarray, n_walks: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For some windows at a time: the index of the first, and their keys as (table, window)."""
+def bucket_keys(windows: np.ndarray, n_walks: int, walks: slice = _ALL_WALKS) -> Iterator[tuple[int, np.ndarray]]:
+    """For some windows at a time: the index of the first, and their keys as (table, window) for the chosen walks.
+
+    Keys differ between tables and between widths, so all can be kept together.
+    """
     shape = (n_walks, TABLES_PER_WALK, SAMPLES_PER_TABLE)
-    draws, weights, walk = odd_numbers(3, *shape) >> 1, odd_numbers(4, *shape), np.arange(n_walks)[:, None]
-    at_once = max(1, 2**14 // n_walks)
+    draws, weights = odd_numbers(3, *shape)[walks] >> 1, odd_numbers(4, *shape)[walks]
+    if not len(draws):
+        return
+    walk, at_once = np.arange(len(draws))[:, None], max(1, 2**14 // len(draws))
     for first in range(0, len(windows), at_once):
-        embedded = embed(windows[first : first + at_once], n_walks)
+        embedded = embed(windows[first : first + at_once], n_walks, walks)
         steps = (draws % len(embedded)).astype(np.int64)
         keys = sum(embedded[steps[..., i], walk] * weights[..., i, None] for i in range(SAMPLES_PER_TABLE))
-        yield first, (keys + draws[..., :1]).reshape(n_walks * TABLES_PER_WALK, -1)
+        yield first, (keys + (draws[..., :1] + windows.shape[1])).reshape(len(draws) * TABLES_PER_WALK, -1)
 
 
 def walks_needed(width: int, n_words: int, n_edits: int, recall: float) -> int:
@@ -100,33 +121,60 @@ def _spelled(words: Words, first: int, last: int) -> list[bytes]:
     return [words.data[start:end] for start, end in spans]
 
 
-def build_index(items: pa.Array, edit_rate: float, recall: float, min_words: int) -> dict:
-    """The hash tables of the items, one set for each width of window.
+def spell(words: Words) -> list[bytes]:
+    """Each text's words with a space between them."""
+    return [b" ".join(_spelled(words, first, last)) for first, last in zip(words.offsets, words.offsets[1:])]
+
+
+def screened_grams(words: Words) -> dict[int, np.ndarray]:
+    """The hashes of the q-grams by which windows are screened, for each q."""
+    return {size: hash_grams(words.hashes, size) for size in _SCREEN_GRAMS}
+
 
-    An item longer than ``MAX_WINDOW`` is entered in equal parts: one of them is always edited at no
-    higher a rate than the whole.
+def cut_item(n_words: int, min_words: int) -> list[tuple[int, int, int]]:
+    """The width of window, the first word and the length of each part in which an item is entered.
+
+    An item longer than ``MAX_WINDOW`` has equal parts: one of them is always edited at no higher a rate than the whole.
     """
-    words, parts = text_kernel.bare_words(items, split_unspaced=True), defaultdict(list)
+    parts = np.array_split(np.arange(n_words), math.ceil(n_words / MAX_WINDOW)) if n_words >= min_words else []
+    return [(_width(len(part)), int(part[0]), len(part)) for part in parts]
+
+
+def parts_by_width(words: Words, min_words: int) -> dict[int, Parts]:
+    """The parts of some items, by rising width of window."""
+    parts = defaultdict(list)
     for item, n_words in enumerate(np.diff(words.offsets).tolist()):
-        if n_words >= min_words:
-            for part in np.array_split(np.arange(n_words), math.ceil(n_words / MAX_WINDOW)):
-                parts[_width(len(part))].append((item, part[0], len(part)))
-    tables = []
-    for width, entries in sorted(parts.items()):
-        item, skipped, length = np.array(entries).T
-        starts, n_edits = words.offsets[item] + skipped, allowed_edits(length.max(), edit_rate)
-        n_walks = walks_needed(width, int(length.max()), n_edits, recall)
-        keys = np.hstack([keys for _, keys in bucket_keys(_windows(words, starts, starts + length, width), n_walks)])
+        for width, skipped, length in cut_item(n_words, min_words):
+            parts[width].append((item, skipped, length))
+    return {width: Parts(*np.array(entries).T) for width, entries in sorted(parts.items())}
+
+
+def table_shape(width: int, longest: int, edit_rate: float, recall: float) -> dict:
+    """The ``width``, ``n_edits`` and ``n_walks`` of the hash tables for parts of up to ``longest`` words."""
+    n_edits = allowed_edits(longest, edit_rate)
+    return {"width": width, "n_edits": n_edits, "n_walks": walks_needed(width, longest, n_edits, recall)}
+
+
+def part_keys(words: Words, parts: Parts, width: int, n_walks: int) -> np.ndarray:
+    """The keys of the parts, as (table, part)."""
+    starts = words.offsets[parts.item] + parts.skipped
+    return np.hstack([keys for _, keys in bucket_keys(_windows(words, starts, starts + parts.length, width), n_walks)])
+
+
+def build_index(items: pa.Array, edit_rate: float, recall: float, min_words: int) -> dict:
+    """The hash tables of the items, one set for each width of window."""
+    words, tables = words_of(items), []
+    for width, parts in parts_by_width(words, min_words).items():
+        shape = table_shape(width, int(parts.length.max()), edit_rate, recall)
+        keys = part_keys(words, parts, width, shape["n_walks"])
         order = np.argsort(keys, axis=None)
-        tables.append(
-            {"width": width, "n_edits": n_edits, "n_walks": n_walks, "item": item, "skipped": skipped}
-            | {"keys": keys.ravel()[order], "part": (order % len(item)).astype(np.int32)}
-        )
+        buckets = {"keys": keys.ravel()[order], "part": (order % len(parts.item)).astype(np.int32)}
+        tables.append(shape | buckets | {"item": parts.item, "skipped": parts.skipped})
     return {
         "tables": tables,
         "has_key": presence_table(np.concatenate([np.empty(0, np.uint64), *(table["keys"] for table in tables)])),
-        "has_gram": {size: presence_table(hash_grams(words.hashes, size)) for size in _SCREEN_GRAMS},
-        "items": [b" ".join(_spelled(words, *words.offsets[i : i + 2])) for i in range(len(items))],
+        "has_gram": {size: presence_table(grams) for size, grams in screened_grams(words).items()},
+        "items": spell(words),
         "edit_rate": edit_rate,
     }
 
@@ -138,7 +186,7 @@ def index_bytes(index: dict) -> int:
     return sum(array.nbytes for array in arrays) + sum(len(item) + 40 for item in index["items"])
 
 
-def _open_windows(words: Words, known: dict, width: int, n_edits: int) -> tuple[np.ndarray, np.ndarray]:
+def _possible_starts(words: Words, known: dict, width: int, n_edits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the text of every window at which a match could start.
 
     An edit spoils at most q of a window's q-grams, so one with too few that occur in any item needs
@@ -155,33 +203,44 @@ def _open_windows(words: Words, known: dict, width: int, n_edits: int) -> tuple[
     return starts, text
 
 
-def _candidates(index: dict, words: Words) -> dict[tuple[int, int], set[int]]:
-    """For each text and item that share a bucket, the word positions at which the item would start."""
+def open_windows(tables: Sequence[dict], words: Words, has_gram: Callable) -> Iterator[tuple]:
+    """For each width: its table, and the first words and the texts of the windows that must be embedded.
+
+    ``has_gram(q, hashes)`` may be false only for q-grams that no item has.
+    """
     known = {
-        size: offsets_of(np.pad(maybe_present(table, hash_grams(words.hashes, size)), (0, MAX_WINDOW + size)))
-        for size, table in index["has_gram"].items()
+        size: offsets_of(np.pad(has_gram(size, hash_grams(words.hashes, size)), (0, MAX_WINDOW + size)))
+        for size in _SCREEN_GRAMS
     }
-    found = defaultdict(set)
-    for table in index["tables"]:
-        starts, texts = _open_windows(words, known, table["width"], table["n_edits"])
-        for first in range(0, len(starts), 2**14):
-            start, text = starts[first : first + 2**14], texts[first : first + 2**14]
-            windows = _windows(words, start, words.offsets[text + 1], table["width"])
-            for window, part in _collisions(table, index["has_key"], windows):
-                pairs = zip(text[window].tolist(), table["item"][part].tolist())
-                for pair, position in zip(pairs, (start[window] - table["skipped"][part]).tolist()):
-                    found[pair].add(position)
-    return found
+    for table in tables:
+        yield table, *_possible_starts(words, known, table["width"], table["n_edits"])
+
+
+def probes(windows: Iterable[tuple], words: Words, has_key: Callable, walks: slice = _ALL_WALKS) -> Iterator[tuple]:
+    """Those keys of the :func:`open_windows` that pass ``has_key``, some at a time as (table, text, start, key)."""
+    for table, starts, texts in windows:
+        for done in range(0, len(starts), 2**14):
+            start, text = starts[done : done + 2**14], texts[done : done + 2**14]
+            some = _windows(words, start, words.offsets[text + 1], table["width"])
+            for first, keys in bucket_keys(some, table["n_walks"], walks):
+                row, window = np.nonzero(has_key(keys))
+                yield table, text[first + window], start[first + window], keys[row, window]
 
 
-def _collisions(table: dict, has_key: np.ndarray, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct pairs of a window and a part of an item that share a bucket."""
-    for first, keys in bucket_keys(windows, table["n_walks"]):
-        row, window = np.nonzero(maybe_present(has_key, keys))
-        low, high = (np.searchsorted(table["keys"], keys[row, window], side) for side in ("left", "right"))
+def _candidates(index: dict, words: Words) -> dict[tuple[int, int], set[int]]:
+    """For each text and item that share a bucket, the word positions at which the item would start."""
+    windows = open_windows(index["tables"], words, lambda size, grams: maybe_present(index["has_gram"][size], grams))
+    found = defaultdict(set)
+    for table, text, start, key in probes(windows, words, partial(maybe_present, index["has_key"])):
+        low, high = (np.searchsorted(table["keys"], key, side) for side in ("left", "right"))
         hit, step = spread(high - low)
-        pairs = np.unique((first + window[hit]) * len(table["item"]) + table["part"][low[hit] + step])
-        yield np.divmod(pairs, len(table["item"]))
+        part = table["part"][low[hit] + step]
+        _, distinct = np.unique(start[hit] * len(table["item"]) + part, return_index=True)
+        hit, part = hit[distinct], part[distinct]
+        pairs = zip(text[hit].tolist(), table["item"][part].tolist())
+        for pair, position in zip(pairs, (start[hit] - words.offsets[text[hit]] - table["skipped"][part]).tolist()):
+            found[pair].add(position)
+    return found
 
 
 def closest_end(item: Sequence, passage: Sequence) -> tuple[int, int]:
@@ -205,7 +264,7 @@ def closest_end(item: Sequence, passage: Sequence) -> tuple[int, int]:
     return best
 
 
-def _stretches(positions: set[int], n_words: int, margin: int) -> list[list[int]]:
+def _stretches(positions: Collection[int], n_words: int, margin: int) -> list[list[int]]:
     """Disjoint word ranges that hold an item at each of the positions, with a margin on both sides."""
     stretches = []
     for position in sorted(positions):
@@ -215,14 +274,17 @@ def _stretches(positions: set[int], n_words: int, margin: int) -> list[list[int]
     return stretches
 
 
-def find_items(index: dict, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
-    """Per text, the verified matches as (item, edits, start, end), in code points."""
-    words, matches = text_kernel.bare_words(texts, split_unspaced=True), []
-    for (text, item), positions in sorted(_candidates(index, words).items()):
-        wanted = index["items"][item].split(b" ")
-        allowed = allowed_edits(len(wanted), index["edit_rate"])
+def verify(words: Words, candidates: Mapping, items: Sequence[bytes], edit_rate: float) -> np.ndarray:
+    """The matches near the candidates, as rows (text, item, edits, start, end) in code points.
+
+    ``candidates`` maps a text and one of the spelled ``items`` to word positions within that text.
+    """
+    matches = []
+    for (text, item), positions in sorted(candidates.items()):
+        wanted = items[item].split(b" ")
+        allowed, (origin, limit) = allowed_edits(len(wanted), edit_rate), words.offsets[text : text + 2]
         for first, last in _stretches(positions, len(wanted), 2 * allowed):
-            first, last = max(first, words.offsets[text]), min(last, words.offsets[text + 1])
+            first, last = origin + max(first, 0), min(origin + last, limit)
             passage = _spelled(words, first, last)
             edits, end = closest_end(wanted, passage)
             if edits <= allowed:
@@ -230,8 +292,13 @@ def find_items(index: dict, texts: pa.Array) -> list[list[tuple[int, int, int, i
                 span = (words.bounds[text], words.starts[first + start], words.ends[first + end - 1])
                 matches.append((text, item, edits, *span))
     matches = np.array(matches, np.int64).reshape(-1, 6)
-    matches[:, 3:] = text_kernel.code_points(words.data, matches[:, 3:])
-    found = [[] for _ in range(len(texts))]
-    for text, item, edits, origin, start, end in matches.tolist():
-        found[text].append((item, edits, start - origin, end - origin))
+    places = text_kernel.code_points(words.data, matches[:, 3:])
+    return np.hstack([matches[:, :3], places[:, 1:] - places[:, :1]])
+
+
+def find_items(index: dict, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
+    """Per text, the verified matches as (item, edits, start, end), in code points."""
+    words, found = words_of(texts), [[] for _ in range(len(texts))]
+    for text, *match in verify(words, _candidates(index, words), index["items"], index["edit_rate"]).tolist():
+        found[text].append(tuple(match))
     return found

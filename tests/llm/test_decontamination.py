@@ -2,13 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm import decontamination
-from matinee.llm.kernels import cgk
+from matinee.llm import benchmark_index, decontamination
+from matinee.llm.kernels import bloom, cgk
 from matinee.llm.tables import SCHEMAS
 from tests.compare import rows
 from tests.llm import corpus
@@ -95,12 +96,46 @@ def test_spans_are_in_code_points_whatever_the_case_and_punctuation(numbered, be
     ]
 
 
-def test_a_benchmark_too_large_to_broadcast_is_searched_in_blocks(numbered, benchmark, set_limits):
-    set_limits(broadcast_bytes=270_000)
-    blocks = list(decontamination._indexed_blocks(benchmark, decontamination.Matching()))
-    assert len(blocks) > 2 and all(cgk.index_bytes(index) <= 270_000 or len(ids) == 1 for ids, index in blocks)
-    found = decontamination.find_contamination(numbered(ITEMS), benchmark)
-    assert rows(found, "doc_id", "item_id", "edits") == [(item, item, 0) for item in range(len(ITEMS))]
+def test_the_filter_has_all_its_hashes_and_few_others():
+    entered, absent = np.random.default_rng(0).integers(2**64, size=(2, 100_000), dtype=np.uint64)
+    slots = np.zeros(bloom.slots_for(len(entered), 2**30), np.uint64)
+    for slot, bits in bloom.marks(entered, len(slots)):
+        np.bitwise_or.at(slots, slot, bits)
+    assert bloom.contains(slots, entered).all() and bloom.contains(slots, absent).mean() < 0.002
+
+
+@pytest.mark.parametrize("limit, group_rows, n_shares", [(270_000, 10**5, 1), (15_000, 20, 2)], ids=["roomy", "tight"])
+def test_a_benchmark_too_large_to_broadcast_gives_equal_matches_in_one_scan(
+    spark, table, benchmark, set_limits, monkeypatch, limit, group_rows, n_shares
+):
+    edited = [f"{corpus.prose(n, 9)} {corpus.edited(item, len(bare(item)) // 6, n)}" for n, item in enumerate(ITEMS)]
+    texts = [*ITEMS, *edited, " é😀 ".join(ITEMS), *corpus.ODD_TEXTS, *[ITEMS[9]] * 30]
+    docs = table([*enumerate(texts), *[(None, corpus.prose("unnamed", 20))] * 2], corpus.TEXTS)
+    expected = rows(decontamination.find_contamination(docs, benchmark))
+    n_read, sizes, broadcast_filter = spark.sparkContext.accumulator(0), [], benchmark_index._broadcast_filter
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def weighed(*arguments):
+        shared = broadcast_filter(*arguments)
+        sizes.append(shared.value.nbytes)
+        return shared
+
+    monkeypatch.setattr(benchmark_index, "_broadcast_filter", weighed)
+    monkeypatch.setattr(benchmark_index, "BATCH_BYTES", limit // 4)
+    set_limits(group_rows, limit)
+    found = rows(decontamination.find_contamination(docs.mapInArrow(counted, docs.schema), benchmark))
+    assert found == expected and {(item, item, 0) for item in range(len(ITEMS))} <= {match[:3] for match in found}
+    assert n_read.value == docs.count() and len(sizes) > n_shares and max(sizes) <= limit
+
+
+def test_the_joined_search_of_empty_and_wordless_tables(table, odd_docs, no_docs, benchmark, set_limits):
+    set_limits(broadcast_bytes=100_000)
+    assert rows(decontamination.find_contamination(no_docs, benchmark)) == []
+    assert rows(decontamination.find_contamination(odd_docs, table([(1, "?!"), (2, None)], SCHEMAS["benchmark"]))) == []
 
 
 def test_rows_are_judged_by_their_own_text(table, odd_docs, benchmark):
