@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import to_matrix, to_numpy
+from matinee.kernels.arrays import gather, owners, ragged, to_lists, to_matrix, to_numpy
 from matinee.kernels.blocks import TermIndex, Workspace
 from matinee.kernels.chunks import Chunk
 
@@ -13,22 +13,30 @@ from matinee.kernels.chunks import Chunk
 TERM_DEPTHS = (64, 12)
 # Bounds are widened by this share, which is far more than rounding can move a score.
 SLACK = 1e-12
+# Bounds are tightened for about this many terms of pages at a time.
+TERMS_AT_ONCE = 2**16
 
 
 class Directory:
     """The summaries of all pages. Page ``i`` has its items in the blocks ``first_blocks[i]`` to ``last_blocks[i]``.
 
-    For text it holds an inverted index of each page's highest weight per term, another of the lowest weights of
-    terms that all its items have, and the largest sum of an item's weights. For factors it holds the longest
-    vector's length and the box around all vectors.
+    For text it holds an inverted index of each page's terms, with the highest ``weight`` and the lowest (``low``)
+    among the items that have them: all for ``shared`` terms, some for ``scattered`` ones. It also knows the largest sum
+    of an item's weights, and of their squares. For factors it holds the longest vector's length and the box around all.
     """
 
     def __init__(self, pages: pa.Table, rank: int):
         self.first_blocks, self.last_blocks = to_numpy(pages["first_block"]), to_numpy(pages["last_block"])
         self.lowest_ids, self.best_ranks = to_numpy(pages["lowest_id"]), to_numpy(pages["best_rank"], fill=0)
         self.has_text, self.has_factors = (to_numpy(pages[name].is_valid()) for name in ("mass", "length"))
-        self.masses, self.lengths = (to_numpy(pages[name], fill=0.0) for name in ("mass", "length"))
-        self.highest, self.lowest = (TermIndex(pages[name], Workspace()) for name in ("highest", "lowest"))
+        self.masses, self.squares, self.lengths = (to_numpy(pages[name], 0.0) for name in ("mass", "square", "length"))
+        (offsets, shared), (other_offsets, scattered) = ragged(pages["shared"]), ragged(pages["scattered"])
+        by_page = np.argsort(np.append(owners(offsets), owners(other_offsets)), kind="stable")
+        terms = pa.concat_arrays([shared, scattered.cast(shared.type)]).take(by_page)
+        self.term_lows, self.everywhere = to_numpy(terms.field("low")), by_page < len(shared)
+        self.highest = TermIndex(to_lists(offsets + other_offsets, terms), Workspace())
+        least = pa.StructArray.from_arrays([shared.field("term"), shared.field("low")], ["term", "weight"])
+        self.lowest = TermIndex(to_lists(offsets, least), Workspace())
         lows, highs = to_matrix(pages["lows"], rank), to_matrix(pages["highs"], rank)
         self.centres, self.radii = (highs + lows) / 2, (highs - lows) / 2
 
@@ -45,6 +53,10 @@ class Bounds:
     def __init__(self, chunk: Chunk, pages: Directory):
         self.chunk, self.pages = chunk, pages
 
+    @cached_property
+    def _profiles(self) -> np.ndarray:
+        return self.pages.highest.align(self.chunk.lists["profile"])
+
     @cached_property
     def text_high(self) -> np.ndarray:
         """The block-max bound (Ding and Suel 2011), tightened for profiles with many light terms.
@@ -52,8 +64,7 @@ class Bounds:
         No one item has all the terms of its page. So for any level, weights up to that level add at most the
         level times the item's mass, and only the excess above it meets the page's highest weights.
         """
-        index, high = self.pages.highest, np.inf
-        profiles = index.align(self.chunk.lists["profile"])
+        index, profiles, high = self.pages.highest, self._profiles, np.inf
         heaviest = np.pad(profiles, ((0, 0), (0, TERM_DEPTHS[0] + 1)))
         heaviest.sort(axis=1)
         for depth in TERM_DEPTHS:
@@ -61,6 +72,30 @@ class Bounds:
             high = np.minimum(high, index.dot(np.maximum(profiles - level, 0)) + level * self.pages.masses)
         return np.where(self.pages.has_text, high * (1 + SLACK), -np.inf)
 
+    def tighten_text(self, doubtful: np.ndarray) -> None:
+        """Lower ``text_high`` in the doubtful cells by a costlier bound, which uses the length of the vectors.
+
+        For any price, a score is at most the price times the item's squared length, plus ``x * (p - price * x)`` for
+        each term of weight x in the item and p in the profile. Each such gain is bounded alone, over the weights that
+        the term has in the page. A term that weighs much in its items and little in the profile then adds nothing,
+        and counts against the page if all its items have it. Half of the score to beat is about the best price.
+        """
+        pages, index, high = self.pages, self.pages.highest, self.text_high
+        cells = np.argwhere(doubtful & (high > 0))
+        if not len(cells):
+            return
+        best, n_terms = self.chunk.bounds("text")[1], np.diff(index.offsets)[cells[:, 1]].sum()
+        for some in np.array_split(cells, 1 + n_terms // TERMS_AT_ONCE):
+            row, page = some.T
+            prices = np.maximum(best[row], high[row, page] / 4) / 2
+            cell, at = gather(index.offsets, page)
+            liking, price = self._profiles[row[cell], index.columns[at]], prices[cell]
+            weight = np.clip(liking / (2 * price), pages.term_lows[at], index.weights[at])
+            gain = weight * (liking - price * weight)
+            gains = np.bincount(cell, gain * (pages.everywhere[at] | (gain > 0)), len(some))
+            bound = prices * pages.squares[page] * (1 + SLACK) + gains + SLACK * np.abs(gains)
+            high[row, page] = np.minimum(high[row, page], bound)
+
     @cached_property
     def text_low(self) -> np.ndarray:
         """What the terms that all items of a page have give at least."""

@@ -57,15 +57,10 @@ def _by_block(pages: Directory, wanted: np.ndarray, promise: np.ndarray) -> np.n
     return pairs[np.sort(np.unique(pairs, return_index=True)[1])]
 
 
-def choose_blocks(chunk: Chunk, pages: Directory, found: Sequence[Entries], wave: Wave) -> tuple[pa.Array, np.ndarray]:
-    """The blocks that each list visits in this wave, and whether it has put off any that may matter.
-
-    ``found`` holds each rule's entries from the head. Lists that come from an earlier wave also bring their
-    exact ranges, the k-th entries found there as ``floors``, and the blocks that are ``done``.
-    """
-    bounds, lists = Bounds(chunk, pages), chunk.lists
+def _open_pages(bounds: Bounds, found: Sequence[Entries], wave: Wave) -> Iterator[tuple]:
+    """For each rule and for the ranges: the pages that may matter, their promise, and how many blocks to visit."""
+    chunk, pages, lists = bounds.chunk, bounds.pages, bounds.chunk.lists
     asking, is_later = (to_numpy(lists["k"]) > 0)[:, None], "floors" in lists.schema.names
-    chosen, put_off = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for number, (rule, entries) in enumerate(zip(wave.rules, found)):
         levels = tie_level(rule.ceilings(bounds))
         wanted = asking & _can_displace(levels, pages, *_last_entries(chunk, entries))
@@ -73,15 +68,30 @@ def choose_blocks(chunk: Chunk, pages: Directory, found: Sequence[Entries], wave
             earlier = pc.list_element(lists["floors"], number)
             floors, ids = to_numpy(earlier.field("score"), np.nan), to_numpy(earlier.field("item_id"), 0)
             wanted &= _can_displace(levels, pages, floors, ids)
-        pairs = _by_block(pages, wanted, levels)
-        now = np.arange(len(pairs)) - np.searchsorted(pairs >> 32, pairs >> 32) < (wave.n_probes or np.inf)
-        chosen.append(pairs[now])
-        put_off.append(pairs[~now])
+        yield wanted, levels, wave.n_probes or np.inf
     if wave.detailed and not is_later:
         beyond = asking & bounds.beyond_ranges(wave.explained)
-        chosen.append(_by_block(pages, beyond, np.zeros(beyond.shape)))
+        yield beyond, np.zeros(beyond.shape), np.inf
+
+
+def choose_blocks(chunk: Chunk, pages: Directory, found: Sequence[Entries], wave: Wave) -> tuple[pa.Array, np.ndarray]:
+    """The blocks that each list visits in this wave, and whether it has put off any that may matter.
+
+    ``found`` holds each rule's entries from the head. Lists that come from an earlier wave also bring their
+    exact ranges, the k-th entries found there as ``floors``, and the blocks that are ``done``. Cheap text bounds
+    close most pages, and only the others get a closer look.
+    """
+    bounds, lists = Bounds(chunk, pages), chunk.lists
+    if pages.has_text.any():
+        bounds.tighten_text(np.any([wanted for wanted, _, _ in _open_pages(bounds, found, wave)], axis=0))
+    chosen, put_off = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for wanted, promise, n_probes in _open_pages(bounds, found, wave):
+        pairs = _by_block(pages, wanted, promise)
+        now = np.arange(len(pairs)) - np.searchsorted(pairs >> 32, pairs >> 32) < n_probes
+        chosen.append(pairs[now])
+        put_off.append(pairs[~now])
     visits = np.unique(np.concatenate(chosen))
-    if is_later:
+    if "done" in lists.schema.names:
         offsets, done = ragged(lists["done"])
         visits = np.setdiff1d(visits, owners(offsets) << 32 | to_numpy(done))
     left = np.setdiff1d(np.concatenate(put_off), visits)

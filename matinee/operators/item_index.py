@@ -32,8 +32,10 @@ SORT_TERMS = 128
 # Next to text, factors this many times shorter than the longest matter too little to be sorted apart.
 NEGLIGIBLE_LENGTH_RATIO = 16
 
+_ENTRY_BYTES = {"shared": 24, "scattered": 16, "lows": 8, "highs": 8}
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x))"
 _MASS = "aggregate(vector.weight, 0D, (total, weight) -> total + weight)"
+_SQUARE = "aggregate(vector.weight, 0D, (total, weight) -> total + weight * weight)"
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,18 @@ def with_term_ids(rows: DataFrame, vector: str) -> DataFrame:
 
 
 def _head_ids(items: DataFrame, n_items: int, n_bytes: int, has_text: bool, has_factors: bool) -> DataFrame:
-    """The longest factors, the most popular items, the lowest ids for ties, and the emptiest and a spread of texts."""
+    """The longest factors, the most popular items, the lowest ids for ties, and the emptiest and plainest texts.
+
+    A mean of many texts keeps little but widespread terms, so the texts that have no others are the best for most.
+    """
     max_item_bytes = 4 * n_bytes / n_items
     n_places = min(HEAD_ITEMS, limits.max_broadcast_bytes(items.sparkSession) / 2 / max_item_bytes)
     claims = [("pop_rank", F.asc("pop_rank"), 1)]
     if has_factors:
         claims += [("factors", F.desc("length"), 8), ("factors", F.asc("item_id"), 1)]
     if has_text:
-        claims += [("vector", F.xxhash64("item_id"), 4), ("vector", F.asc("item_id"), 1), ("vector", F.asc("mass"), 2)]
+        plainest = F.struct(-F.round("plainness", 2), F.xxhash64("item_id"))
+        claims += [("vector", plainest, 4), ("vector", F.asc("item_id"), 1), ("vector", F.asc("mass"), 2)]
     per_share, fitting = n_places / sum(share for *_, share in claims), items.where(F.col("n_bytes") <= max_item_bytes)
     picks = (
         fitting.where(F.isnotnull(side)).orderBy(order, "item_id").select("item_id").limit(int(share * per_share))
@@ -80,22 +86,27 @@ def _head_ids(items: DataFrame, n_items: int, n_bytes: int, has_text: bool, has_
     return checkpoint(reduce(DataFrame.union, picks).distinct())
 
 
-def _text_key(items: DataFrame) -> Column:
-    """An item's widespread terms, those first that weigh most both in the item and in the catalogue."""
+def _text_keys(items: DataFrame) -> dict[str, Column]:
+    """An item's ``widespread`` terms, and its ``plainness``: their part of its squared length.
+
+    Those terms come first that weigh most both in the item and in the catalogue.
+    """
     totals = items.select(F.inline("vector")).groupBy("term").agg(F.sqrt(F.sum("weight")).alias("reach"))
     heaviest = totals.orderBy(F.desc("reach"), "term").limit(SORT_TERMS).collect()
     reaches = ", ".join(f"{term}L, {reach!r}D" for term, reach in heaviest) or "0L, 0D"
-    graded = f"transform(vector, e -> struct(e.weight * map({reaches})[e.term] AS pull, e.term))"
-    return F.expr(f"sort_array(filter({graded}, e -> e.pull IS NOT NULL), false).term")
+    graded = f"transform(vector, e -> struct(e.weight * map({reaches})[e.term] AS pull, e.term, e.weight))"
+    kept = f"filter({graded}, e -> e.pull IS NOT NULL)"
+    plainness = f"aggregate({kept}, 0D, (total, e) -> total + e.weight * e.weight)"
+    return {"widespread": F.expr(f"sort_array({kept}, false).term"), "plainness": F.expr(plainness)}
 
 
-def _sort_keys(items: DataFrame, has_text: bool, longest: float) -> dict[str, Column]:
+def _sort_keys(has_text: bool, longest: float) -> dict[str, Column]:
     """A band of factor lengths; then the text, or without one the signed axes along which the factors reach most."""
     if not has_text:
         leading = "slice(sort_array(transform(factors, (x, i) -> struct(-abs(x), 2 * i + int(x > 0) AS axis))), 1, 3)"
         return {"band": F.floor(4 * F.log2("length")), "likeness": F.expr(f"{leading}.axis")}
     band = F.ceil(F.log(4.0, F.greatest(F.col("length") / longest, F.lit(1 / NEGLIGIBLE_LENGTH_RATIO))))
-    return {"band": band, "likeness": _text_key(items)}
+    return {"band": band, "likeness": F.struct("widespread", "plainness")}
 
 
 def _summaries(tail: DataFrame, page_bytes: int) -> DataFrame:
@@ -107,6 +118,7 @@ def _summaries(tail: DataFrame, page_bytes: int) -> DataFrame:
         F.min("item_id").alias("lowest_id"),
         F.min("pop_rank").alias("best_rank"),
         F.count("vector").alias("n_texts"),
+        F.max(F.expr(_SQUARE)).alias("square"),
         *(F.max(name).alias(name) for name in ("mass", "length")),
     )
 
@@ -116,13 +128,16 @@ def _summaries(tail: DataFrame, page_bytes: int) -> DataFrame:
         return ends.groupBy("page").agg(F.expr(f"sort_array(collect_list(struct(key, low, high, n))) AS {name}"))
 
     terms, box = extremes(F.inline("vector"), "terms"), extremes(F.posexplode("factors"), "box")
+    # Weights are rounded outwards to save room, but not those of shared terms: a page of copies must be seen to tie.
+    exact = "t.key AS term, t.high AS weight, t.low"
+    rounded = "t.key AS term, float(t.high * 1.000001D) AS weight, float(t.low * 0.999999D) AS low"
     return (
         totals.join(terms, "page", "left")
         .join(box, "page", "left")
         .selectExpr(
             *totals.drop("n_texts").columns,
-            "transform(terms, t -> struct(t.key AS term, t.high AS weight)) AS highest",
-            "transform(filter(terms, t -> t.n = n_texts), t -> struct(t.key AS term, t.low AS weight)) AS lowest",
+            f"transform(filter(terms, t -> t.n = n_texts), t -> struct({exact})) AS shared",
+            f"transform(filter(terms, t -> t.n < n_texts), t -> struct({rounded})) AS scattered",
             "box.low AS lows",
             "box.high AS highs",
         )
@@ -132,9 +147,9 @@ def _summaries(tail: DataFrame, page_bytes: int) -> DataFrame:
 def _directory(tail: DataFrame, page_bytes: int) -> DataFrame:
     """The summaries of the smallest pages, from ``page_bytes`` up, that are measured to fit."""
     room = limits.max_broadcast_bytes(tail.sparkSession) / 2
-    n_entries = " + ".join(f"coalesce(array_size({name}), 0)" for name in ("highest", "lowest", "lows"))
+    list_bytes = " + ".join(f"{size} * coalesce(array_size({name}), 0)" for name, size in _ENTRY_BYTES.items())
     while True:
-        pages, n_pages, size = measured(_summaries(tail, page_bytes), "count(*)", f"sum(64 + 16 * ({n_entries}))")
+        pages, n_pages, size = measured(_summaries(tail, page_bytes), "count(*)", f"sum(72 + {list_bytes})")
         if n_pages <= 1 or size <= room:
             return pages
         # Merged pages keep most of their terms, so they must grow by more than the excess.
@@ -143,20 +158,18 @@ def _directory(tail: DataFrame, page_bytes: int) -> DataFrame:
 
 def build_index(items: DataFrame, n_items: int, n_bytes: int) -> ItemIndex:
     """Index stored rows ``item_id, vector, factors, pop_rank, n_bytes``, given their number and total size."""
-    spark, max_bytes = items.sparkSession, limits.max_broadcast_bytes(items.sparkSession)
+    max_bytes = limits.max_broadcast_bytes(items.sparkSession)
     items = with_term_ids(items, "vector").withColumns({"length": F.expr(_LENGTH), "mass": F.expr(_MASS)})
     items, longest, has_text = measured(items, "max(length)", "count(vector) > 0")
-    head_ids, keys = in_parallel(
-        spark,
-        lambda: F.broadcast(_head_ids(items, n_items, n_bytes, has_text, has_factors=longest is not None)),
-        lambda: _sort_keys(items, has_text, longest or 1.0),
-    )
+    if has_text:
+        items = checkpoint(items.withColumns(_text_keys(items)))
+    head_ids = F.broadcast(_head_ids(items, n_items, n_bytes, has_text, has_factors=longest is not None))
     head, tail = (items.join(head_ids, "item_id", how) for how in ("left_semi", "left_anti"))
 
     # Both sizes are powers of two, so that either pages make up whole blocks, or blocks whole pages.
     wanted = BLOCK_SHARE * max_bytes, n_bytes / min(n_items / PAGE_ITEMS, MAX_PAGES)
     block_bytes, page_bytes = (2 ** round(math.log2(max(1, size))) for size in wanted)
-    sums = {"end": F.col("n_bytes")}
+    keys, sums = _sort_keys(has_text, longest or 1.0), {"end": F.col("n_bytes")}
     tail = skew.with_position(tail, [], [*keys, "item_id"], "position", sums=sums, sort_keys=keys)
     tail = tail.selectExpr("*", "end - n_bytes AS start", f"int((end - n_bytes) div {block_bytes}) AS block")
     placed = tail.drop("position", "end").unionByName(head.withColumn("block", F.lit(HEAD)), allowMissingColumns=True)

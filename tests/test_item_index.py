@@ -133,6 +133,7 @@ def test_no_item_scores_outside_the_bounds_of_its_pages(models, set_limits, limi
     for block in range(index.n_blocks):
         chunk = Chunk(lists, ItemBlock(items.filter(items["block"].to_numpy() == block), RANK))
         bounds, own = Bounds(chunk, pages), (pages.first_blocks <= block) & (block <= pages.last_blocks)
+        bounds.tighten_text(own)
         for side, (low, high) in {"text": (bounds.text_low, bounds.text_high), "factor": bounds.factors}.items():
             least, most = chunk.bounds(side)
             assert (low[:, own].min(axis=1) <= least).all() and (most <= high[:, own].max(axis=1)).all()

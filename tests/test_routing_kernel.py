@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.kernels.bounds import Directory
+from matinee.kernels.bounds import Bounds, Directory
 from matinee.kernels.chunks import Chunk
 from matinee.kernels.routing import Wave, choose_blocks
 from matinee.kernels.rules import BlendRule, FactorRule, TextRule
@@ -14,18 +14,19 @@ from tests.test_ranking_kernel import FACTORS, IDS, VECTORS, block_of
 HEAD, N_BLOCKS = -1, 4
 RULES = [TextRule(), TextRule(True), FactorRule(3.0), FactorRule(3.0, 1), BlendRule(), BlendRule(-0.5, 0.2, 0.9, 3)]
 TERMS = pa.list_(pa.struct({"term": pa.string(), "weight": pa.float64()}))
+WEIGHTS = pa.list_(pa.struct({"term": pa.string(), "weight": pa.float64(), "low": pa.float64()}))
 NUMBERS = pa.list_(pa.float64())
 PAGES = pa.schema(
     dict.fromkeys(["first_block", "last_block", "lowest_id", "best_rank"], pa.int64())
-    | {"mass": pa.float64(), "length": pa.float64(), "highest": TERMS, "lowest": TERMS}
-    | {"lows": NUMBERS, "highs": NUMBERS}
+    | dict.fromkeys(["mass", "square", "length"], pa.float64())
+    | {"shared": WEIGHTS, "scattered": WEIGHTS, "lows": NUMBERS, "highs": NUMBERS}
 )
 ITEMS = st.tuples(st.integers(HEAD - 2, N_BLOCKS - 1), st.none() | VECTORS, st.none() | FACTORS)
 
 
 def page_of(block: int, items: dict, popular: list) -> dict:
     vectors, factors = ([item[side] for item in items.values() if item[side] is not None] for side in (1, 2))
-    weights = {term: [vector.get(term, 0) for vector in vectors] for term in set().union(*vectors)}
+    weights = {term: [vector[term] for vector in vectors if term in vector] for term in set().union(*vectors)}
     return {
         "first_block": block,
         "last_block": block,
@@ -33,8 +34,9 @@ def page_of(block: int, items: dict, popular: list) -> dict:
         "best_rank": min((popular.index(item) + 1 for item in items if item in popular), default=None),
         "mass": max((sum(vector.values()) for vector in vectors), default=None),
         "length": max(map(np.linalg.norm, factors), default=None),
-        "highest": [(term, max(values)) for term, values in weights.items()],
-        "lowest": [(term, min(values)) for term, values in weights.items()],
+        "square": max((sum(weight**2 for weight in vector.values()) for vector in vectors), default=None),
+        "shared": [(term, max(some), min(some)) for term, some in weights.items() if len(some) == len(vectors)],
+        "scattered": [(term, max(some), min(some)) for term, some in weights.items() if len(some) < len(vectors)],
         "lows": list(map(min, zip(*factors))),
         "highs": list(map(max, zip(*factors))),
     }
@@ -75,3 +77,31 @@ def test_no_block_with_an_entry_or_an_end_of_a_range_is_skipped(items, popular,
     no_floor = [[{"score": np.nan, "item_id": 0}]]
     second_wave = reached(lists | {"ranges": [ranges], "floors": no_floor, "done": [[N_BLOCKS]]}, None)
     assert set(everything.block.ids[rule.entries(everything)[1]]) <= second_wave.keys()
+
+
+def text_bounds(vectors: list[dict], head: list[dict], profile: dict) -> tuple[float, float, float]:
+    """The best score of a page, its tightened bound and its cheap one."""
+    lists = {"k": [1], "cold": [True], "factors": pa.array([None], NUMBERS), "seen": [[-1]]}
+    lists["profile"] = pa.array([list(profile.items())], TERMS)
+    items, head = ({number: (0, vector, None) for number, vector in enumerate(some)} for some in (vectors, head))
+    bounds = Bounds(chunk_of(lists, head, []), Directory(pa.Table.from_pylist([page_of(0, items, [])], PAGES), rank=2))
+    cheap = bounds.text_high.item()
+    bounds.tighten_text(np.ones((1, 1), bool))
+    return chunk_of(lists, items, []).raw("text").max(), bounds.text_high.item(), cheap
+
+
+WEIGHTED = st.dictionaries(st.sampled_from("abcdefg"), st.floats(1e-6, 1e3))
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(WEIGHTED, min_size=1, max_size=5), st.lists(WEIGHTED, max_size=2), WEIGHTED)
+def test_the_tightened_bound_holds_for_vectors_of_any_length(vectors, head, profile):
+    best, tight, cheap = text_bounds(vectors, head, profile)
+    assert best <= tight <= cheap
+
+
+def test_title_words_that_are_scattered_over_a_page_do_not_add_up():
+    page = [{"western": 0.28, f"word{n}": 0.96} for n in range(10)]
+    profile = {"drama": 0.3} | {f"word{n}": 0.1 for n in range(10)}
+    best, tight, cheap = text_bounds(page, [{"drama": 1.0}], profile)
+    assert best < tight < 0.15 and cheap > 0.9
