@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.concurrency import in_parallel
 from matinee.config import ExperimentConfig
-from matinee.operators import robust
+from matinee.operators import group_weights, robust
 from matinee.operators.classifier_metrics import reliability_bins, summarize_runs, worst_group_metrics
 from matinee.operators.network import fit_network
 from matinee.operators.study import prepare_study
@@ -55,11 +55,20 @@ def run_experiment(
     worst_auc = groups.selectExpr("min(auc) AS worst_group_auc").first()
     metrics = {**summary.asDict(), **worst_auc.asDict(), "best_epoch": training.best_epoch}
     if method == "groupdro":
-        metrics["group_weights"] = {str(group): weight for group, weight in training.group_weights.items()}
+        metrics |= _report_weights(training.group_weights(), folder)
     files.write_json(spark, files.join(folder, "metrics.json"), metrics)
     return Run(folder, predictions, metrics)
 
 
+def _report_weights(weights: DataFrame, folder: str) -> dict:
+    """Few groups' weights are an entry of the metrics. Those of many become the report ``group_weights``."""
+    few = weights.limit(group_weights.MAX_GROUPS + 1).collect()
+    if len(few) <= group_weights.MAX_GROUPS:
+        return {"group_weights": {str(group): weight for group, weight in sorted(few)}}
+    write_report(weights, folder, "group_weights")
+    return {}
+
+
 def _new_run_folder(spark: SparkSession, output: str, method: str) -> str:
     name = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}_{method}"
     candidates = (files.join(output, f"{name}_{attempt}" if attempt else name) for attempt in count())

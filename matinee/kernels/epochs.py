@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import to_matrix, to_numpy
+from matinee.kernels.arrays import matrix_to_lists, to_matrix, to_numpy
 from matinee.kernels.perceptron import adam_step, gradient, log_losses, logits
 
 TRAIN, VALIDATION, UNLABELLED = range(3)
@@ -16,7 +16,7 @@ TRAIN, VALIDATION, UNLABELLED = range(3)
 
 @dataclass(frozen=True)
 class Recipe:
-    """The settings that hold for all epochs and shards."""
+    """The settings that hold for all epochs and shards. Without ``groups``, each shard lists its own."""
 
     sizes: tuple[int, ...]
     groups: tuple[int, ...]
@@ -31,10 +31,12 @@ class Recipe:
     def pack(self, rows: pa.Table) -> pa.Table:
         """A shard's rows ``role, y, weight, group_id, x`` as one matrix, in the order of their ``draw``."""
         rows = rows.sort_by("draw")
-        group = np.searchsorted(self.groups, to_numpy(rows["group_id"]))
-        columns = [*(to_numpy(rows[name]) for name in ("role", "y", "weight")), group]
-        matrix = np.column_stack([*columns, to_matrix(rows["x"], self.sizes[0])])
-        return pa.table({"shard": rows["shard"][:1], "matrix": [matrix.tobytes()], "leg": rows["leg"][:1]})
+        role, y, weight, group_id = (to_numpy(rows[name]) for name in ("role", "y", "weight", "group_id"))
+        own = np.unique(group_id[role == TRAIN]).astype(np.int64)
+        group = np.searchsorted(self.groups or own, group_id)
+        matrix = np.column_stack([role, y, weight, group, to_matrix(rows["x"], self.sizes[0])])
+        packed = {"matrix": [matrix.tobytes()], "groups": matrix_to_lists(own[None])}
+        return pa.table({"shard": rows["shard"][:1], **packed, "leg": rows["leg"][:1]})
 
 
 class LegSums(NamedTuple):
@@ -86,6 +88,14 @@ class Leg:
                 sums += self._run_shard(shard, np.frombuffer(matrix.as_py()).reshape(-1, 4 + self.recipe.sizes[0]))
         return sums
 
+    def run_apart(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For shards that bring the ``emphasis`` of their own ``groups``: their ``losses``, and all other ``sums``."""
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            emphasis = to_numpy(shard["emphasis"].flatten())
+            numbers, losses, state = np.split(replace(self, emphasis=emphasis).run([shard]), [4, 4 + len(emphasis)])
+            sums = np.append(numbers, state).tobytes()
+            yield pa.record_batch({"sums": [sums], "groups": shard["groups"], "losses": matrix_to_lists(losses[None])})
+
     def _run_shard(self, shard: int, matrix: np.ndarray) -> np.ndarray:
         recipe, state, group_losses = self.recipe, self.start.copy(), np.zeros(len(self.emphasis))
         (role, y, weight), group, x = matrix[:, :3].T, matrix[:, 3].astype(int), matrix[:, 4:]

@@ -10,6 +10,7 @@ The model follows from the rows and the settings alone: cores only decide which
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,8 @@ from matinee.kernels.arrays import to_matrix
 from matinee.kernels.epochs import TRAIN, UNLABELLED, VALIDATION, Leg, Recipe
 from matinee.kernels.perceptron import initial_parameters, logits, probabilities
 from matinee.operators import robust
-from matinee.operators.group_weights import MAX_GROUPS, updated
 from matinee.operators.logistic import LinearModel
-from matinee.operators.reduction import sum_over_partitions
+from matinee.operators.network_groups import FewGroups, count_groups
 from matinee.operators.study import Scaler, Study
 from matinee.sources.scratch import store
 
@@ -61,12 +61,15 @@ Classifier = LinearModel | NetworkModel
 
 @dataclass(frozen=True)
 class Training:
-    """The best epoch's model, and ``(train_loss, val_loss)`` after every epoch."""
+    """The best epoch's model, and ``(train_loss, val_loss)`` after every epoch.
+
+    ``group_weights`` gives the last epoch's ``group_id, weight``.
+    """
 
     model: NetworkModel
     losses: list[tuple[float, float]]
     best_epoch: int
-    group_weights: dict[int, float]
+    group_weights: Callable[[], DataFrame]
 
 
 def _inputs(scaler: Scaler) -> Column:
@@ -82,22 +85,22 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
     if method == "coral" and moments.n_test < 2:
         raise ValueError("covariances need at least two test rows")
     rows = _weighted_rows(study, method, config)
-    groups, group_sizes = _groups(rows) if method == "groupdro" else ((0,), (moments.n_train,))
-    recipe = _recipe(config, len(study.features), groups)
+    if method == "groupdro":
+        groups = count_groups(rows.where("split_name = 'train'"), config.dro_eta)
+    else:
+        groups = FewGroups(rows.sparkSession, {0: moments.n_train}, config.dro_eta)
+    recipe = _recipe(config, len(study.features), groups.ids)
     legs, n_shards = _legs(rows, study, method, config, recipe)
 
     parameters = initial_parameters(recipe.sizes, config.seed)
     state, n_steps = np.vstack([parameters, np.zeros((2, len(parameters)))]), 0.0
-    group_weights = np.full(len(groups), 1 / len(groups))
     losses, best_epoch, best = [], 0, None
     for finished in range(config.epochs + 1):
-        parameters, emphasis = state[0], group_weights * moments.n_train / group_sizes
-        split_losses, group_losses = np.zeros(2), np.zeros(len(groups))
+        parameters, split_losses = state[0], np.zeros(2)
         for shards in legs:
-            leg = Leg(recipe, finished, parameters, state, n_steps, emphasis, trains=finished < config.epochs)
-            sums = leg.unpack(sum_over_partitions(shards, math.ceil(n_shards / len(legs)), leg.size, leg.run))
+            leg = Leg(recipe, finished, parameters, state, n_steps, groups.emphasis, trains=finished < config.epochs)
+            sums = groups.run(leg, shards, math.ceil(n_shards / len(legs)))
             split_losses += sums.train_loss / moments.n_train, sums.val_loss / moments.n_val
-            group_losses += sums.group_losses / group_sizes
             if sums.n_rows:
                 state, n_steps = sums.state / sums.n_rows, sums.steps / sums.n_rows
         if finished:
@@ -106,18 +109,9 @@ def fit_network(study: Study, method: str = "erm", config: ExperimentConfig = Ex
                 best_epoch, best = finished, parameters
             elif finished - best_epoch >= config.patience:
                 break
-        group_weights = updated(group_weights, group_losses, config.dro_eta)
+        groups.end_epoch()
     model = NetworkModel(moments.scaler, recipe.sizes, tuple(best.tolist()))
-    return Training(model, losses, best_epoch, dict(zip(groups, group_weights.tolist())))
-
-
-def _groups(rows: DataFrame) -> tuple[tuple[int, ...], ...]:
-    """The train rows' groups in order, and their sizes. Every shard holds all their weights, so they are bounded."""
-    counts = rows.where("split_name = 'train'").groupBy("group_id").count()
-    found = counts.orderBy("group_id").limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"a network cannot train on more than {MAX_GROUPS} groups; the linear model can")
-    return tuple(zip(*found))
+    return Training(model, losses, best_epoch, groups.table)
 
 
 def _recipe(config: ExperimentConfig, n_features: int, groups: tuple[int, ...]) -> Recipe:
@@ -169,5 +163,6 @@ def _legs(
         .selectExpr("*", f"int(shard % {n_legs}) AS leg", f"int(shard % {n_tasks}) AS task")
     )
     shards = dealt.repartitionById(n_tasks, "task").groupBy("task", "shard")
-    packed = store(shards.applyInArrow(lambda shard: recipe.pack(shard), "shard bigint, matrix binary, leg int"), "leg")
+    schema = "shard bigint, matrix binary, groups array<bigint>, leg int"
+    packed = store(shards.applyInArrow(lambda shard: recipe.pack(shard), schema), "leg")
     return [packed.where(F.col("leg") == leg) for leg in range(n_legs)], n_shards

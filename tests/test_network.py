@@ -14,7 +14,7 @@ from matinee.config import ExperimentConfig, load_experiment_config
 from matinee.jobs.experiment import run_experiment
 from matinee.kernels import perceptron
 from matinee.kernels.epochs import UNLABELLED
-from matinee.operators import network, robust
+from matinee.operators import group_weights, network, robust
 from matinee.operators.study import measure_study, prepare_study
 from matinee.plans import shift as queries
 from matinee.plans.shift_sql import SHIFTED_SESSIONS
@@ -130,6 +130,32 @@ def test_a_strong_coral_weight_narrows_the_gap_between_hidden_covariances(odd_st
     assert gap(10_000) < gap(0) / 4
 
 
+def test_group_weights_in_a_table_train_the_same_network(odd_study, monkeypatch):
+    # One group has half of the rows, and most of the others are missing from any one shard and leg.
+    spread = F.expr("if(session_id % 2 = 0, -1, session_id % 199)")
+    study = replace(odd_study, rows=odd_study.rows.withColumn("group_id", spread))
+    config = replace(QUICK, epochs=2, learning_rate=0.02, dro_eta=1.0, **SHARDED)
+    in_array = network.fit_network(study, "groupdro", config)
+    monkeypatch.setattr(group_weights, "MAX_GROUPS", 5)
+    in_table = network.fit_network(study, "groupdro", config)
+    np.testing.assert_allclose(in_table.losses, in_array.losses, atol=1e-6)
+    np.testing.assert_allclose(in_table.model.parameters, in_array.model.parameters, atol=1e-6)
+    assert dict(rows(in_table.group_weights())) == pytest.approx(dict(rows(in_array.group_weights())), rel=1e-5)
+
+
+def test_more_groups_than_one_process_holds(spark):
+    n_groups = group_weights.MAX_GROUPS + 500
+    # The label follows the feature, except in every hundredth group.
+    points = spark.range(n_groups + 100).selectExpr(
+        *("0 AS cell", f"if(id < {n_groups}, 'train', 'val') AS split_name", "id AS session_id", "id AS group_id"),
+        *("sin(id) AS a", "int((sin(id) > 0) != (id % 100 = 0)) AS y"),
+    )
+    config = replace(QUICK, epochs=1, learning_rate=0.05, dro_eta=1.0)
+    weights = network.fit_network(measure_study(points, ["a"], 1), "groupdro", config).group_weights()
+    weights = weights.toArrow().sort_by("group_id")["weight"].to_numpy()
+    assert len(weights) == n_groups and weights.sum() == pytest.approx(1) and weights[::100].sum() > 0.03
+
+
 def test_a_strong_eta_lowers_the_loss_of_the_worst_group(table):
     random = np.random.default_rng(0)
     # The label follows the feature in three groups, and opposes it in a fourth.
