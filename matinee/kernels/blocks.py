@@ -25,7 +25,7 @@ def pack_vectors(vectors: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(vectors), buffers).cast(pa.binary())
 
 
-def _entries(vectors: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def vector_entries(vectors: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """The row offsets, terms and weights of plain or packed vectors."""
     if pa.types.is_list(vectors.type):
         offsets, entries = ragged(vectors)
@@ -84,7 +84,7 @@ class TermIndex:
 
     def align(self, vectors) -> np.ndarray:
         """Vectors from elsewhere, over this index's terms."""
-        offsets, terms, weights = _entries(vectors)
+        offsets, terms, weights = vector_entries(vectors)
         columns = to_numpy(pc.index_in(terms, self.terms), fill=-1)
         known = columns >= 0
         return self._dense(len(vectors), owners(offsets)[known], columns[known], weights[known])

@@ -1,39 +1,72 @@
 """Why each item is in a user's list."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.functions.blending import blend_parts
 from matinee.functions.scores import comparable
+from matinee.kernels.blocks import pack_vectors
+from matinee.kernels.closest import CLOSEST_SCHEMA, closest_batch
 from matinee.operators import skew
 from matinee.operators.audience import Users
-from matinee.operators.content import vector_bytes
-from matinee.operators.ratings import PAIR, distinct_pairs, interactions
+from matinee.operators.item_index import with_term_ids
+from matinee.operators.ratings import PAIR, interactions
 from matinee.operators.recommend import HybridModel
-from matinee.sources.scratch import store
+from matinee.sources.scratch import measured, store
+
+VECTOR_BYTES_PER_TASK = 32 * 2**20
+
+
+def _packed(vectors: DataFrame) -> DataFrame:
+    def pack(batches):
+        return (batch.set_column(1, "vector", pack_vectors(batch["vector"])) for batch in batches)
+
+    filled = with_term_ids(vectors.where("size(vector) > 0").selectExpr("bigint(item_id)", "vector"), "vector")
+    return filled.mapInArrow(pack, "item_id bigint, vector binary")
+
+
+def _in_parts(rows: DataFrame, busy: skew.HotKeys, n_items: int) -> tuple[DataFrame, int]:
+    """Deal a busy user's distinct watched items into parts, and their offered ones to every ``part``.
+
+    Also returns about how many rows that leaves.
+    """
+    if not busy:
+        return rows.selectExpr("*", "0L AS part"), busy.n_other_rows
+    theirs, others = busy.split(rows)
+    n_parts = max(1, math.ceil(min(n_items, busy.n_rows) / limits.max_group_rows(rows.sparkSession)))
+    parts = f"if(offered, sequence(0L, {n_parts - 1}), array(pmod(xxhash64(item_id), {n_parts})))"
+    dealt = others.selectExpr("*", "0L AS part").union(theirs.distinct().selectExpr("*", f"explode({parts})"))
+    return dealt, busy.n_other_rows + min(busy.n_rows, n_items * len(busy.hashes))
 
 
 def closest_watched(pairs: DataFrame, history: DataFrame, vectors: DataFrame) -> DataFrame:
     """For a few items per user: the watched item with the most similar text, if any shares a term with it.
 
-    Both sides meet on user and term, so only items with a common term are ever compared.
+    A user's offered and watched items meet in one task, and only the winners leave it. Vectors that can be
+    broadcast are attached after the shuffle, which then moves nothing but ids.
     """
 
-    def by_term(rows: DataFrame) -> DataFrame:
-        return skew.join_lookup(rows, vectors, "item_id", row_bytes=vector_bytes()).select(*PAIR, F.inline("vector"))
-
-    keys = ["user_id", "term"]
-    offered = by_term(pairs.select(PAIR)).groupBy(keys).agg(F.expr("collect_list(struct(item_id, weight)) AS offered"))
-    watched = by_term(distinct_pairs(history)).toDF("user_id", "because_item_id", "term", "own_weight")
-    busy = skew.find_hot_keys(interactions(history), ["user_id"], bounded_by=vectors)
-    offered_bytes = F.expr("octet_length(term) + 32 + 32 * size(offered)")
-    products = (
-        skew.join_large_lookup(watched, offered, keys, "inner", hint="merge", hot=busy, row_bytes=offered_bytes)
-        .selectExpr("user_id", "because_item_id", "own_weight", "inline(offered)")
-        .groupBy(*PAIR, "because_item_id")
-        .agg(F.expr("sum(own_weight * weight) AS similarity"))
+    def side(rows: DataFrame, offered: bool) -> DataFrame:
+        return interactions(rows).selectExpr("bigint(user_id)", "bigint(item_id)", f"{offered} AS offered")
+
+    row_bytes, both = F.length("vector") + 32, side(pairs, True).union(side(history, False))
+    packed, n_items, mean_bytes = measured(_packed(vectors), "count(*)", F.avg(row_bytes))
+    dealt, n_rows = _in_parts(both, skew.find_hot_keys(both, ["user_id"]), n_items)
+    n_tasks = limits.task_count(pairs.sparkSession, n_rows * (mean_bytes or 0), VECTOR_BYTES_PER_TASK)
+    keys, items = ["user_id", "part"], "collect_list(struct(item_id, vector)) FILTER (WHERE {}) AS {}"
+    winners = (
+        skew.join_lookup(dealt.repartition(n_tasks, *keys), packed, "item_id", row_bytes=row_bytes)
+        # After a broadcast join the rows still lie like this, and Spark leaves the shuffle out.
+        .repartition(n_tasks, *keys)
+        .groupBy(keys)
+        .agg(F.expr(items.format("offered", "offered")), F.expr(items.format("NOT offered", "watched")))
+        .where("size(offered) > 0 AND size(watched) > 0")
+        .mapInArrow(lambda batches: map(closest_batch, batches), CLOSEST_SCHEMA)
     )
-    return skew.top_k(products, PAIR, [comparable("similarity").desc(), "because_item_id"], 1).drop("rank")
+    return skew.top_k(winners, PAIR, [comparable("similarity").desc(), "because_item_id"], 1).drop("rank")
 
 
 def explain_lists(model: HybridModel, users: Users) -> DataFrame:

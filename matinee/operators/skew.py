@@ -21,11 +21,15 @@ MIN_SLICE_ROWS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, identified by their hashes."""
+    """The keys with too many rows for one task, identified by their hashes.
+
+    They have ``n_rows`` rows, and all other keys ``n_other_rows`` if those were counted.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     n_rows: int
+    n_other_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -51,15 +55,20 @@ def find_hot_keys(
     """
     if bounded_by is not None and bounded_by.count() <= limits.max_group_rows(rows.sparkSession):
         return none_hot(*keys)
-    largest = (
-        rows.groupBy(F.expr(_hash_sql(keys)))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-        .where(F.col("count") > limits.max_group_rows(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+    # Every key also counts towards the null hash, which so leads the result with the total.
+    listed = f"if(n > {limits.max_group_rows(rows.sparkSession)}, array(NULL, hash), array(NULL))"
+    counts = (
+        rows.groupBy(F.expr(_hash_sql(keys)).alias("hash"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+        .selectExpr(f"explode({listed}) AS hash", "coalesce(n, 0) AS n")
+        .groupBy("hash")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.isnotnull("hash"), F.desc("n"))
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return HotKeys(tuple(keys), tuple(key for key, _ in largest), sum(n for _, n in largest))
+    largest = dict(counts.collect())
+    n_rows, n_hot_rows = largest.pop(None, 0), sum(largest.values())
+    return HotKeys(tuple(keys), tuple(largest), n_hot_rows, n_rows - n_hot_rows)
 
 
 def none_hot(*keys: str) -> HotKeys:

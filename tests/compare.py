@@ -1,6 +1,9 @@
 """Comparing tables as multisets of rows."""
 
+import io
 import os
+import re
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -43,3 +46,11 @@ def rows(frame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as sorted tuples, nulls first."""
     found = map(tuple, (frame.select(*columns) if columns else frame).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def shuffled_columns(frame) -> list[set[str]]:
+    """The names of the columns that each shuffle of a DataFrame's plan moves."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

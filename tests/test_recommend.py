@@ -13,7 +13,7 @@ from matinee.operators.audience import Requests, Users
 from matinee.operators.popularity import recommend_popular
 from matinee.sources import models
 from tests import brute_force, samples
-from tests.compare import rows
+from tests.compare import rows, shuffled_columns
 from tests.samples import MOVIES, RATINGS, REQUESTS
 
 
@@ -215,6 +215,26 @@ def test_explanations_split_each_score_and_name_the_closest_film(odd_model, tabl
         assert found[3:6] == (None,) * 3 if score is None else sum(found[3:6]) == pytest.approx(score, abs=1e-12)
 
 
+def test_the_closest_film_is_found_without_shuffling_terms_or_vectors(spark):
+    """Films have the same text if their ids agree modulo 7, and the history takes several chunks."""
+    text = "array(struct(string(id % 7) AS term, 0.8D AS weight), struct('drama' AS term, 0.6D AS weight))"
+    vectors = spark.range(5000).selectExpr("id AS item_id", f"{text} AS vector")
+    pairs = spark.range(70).selectExpr("1L AS user_id", "id AS item_id")
+    history = spark.range(4999, 699, -1).where("id % 7 < 6").selectExpr("1L AS user_id", "id AS item_id")
+    closest = explain.closest_watched(pairs, history, vectors)
+    assert not {"term", "vector", "weight"} & set().union(*shuffled_columns(closest))
+    expected = [(1, item, 700 + item % 7, 1.0) if item % 7 < 6 else (1, item, 700, 0.36) for item in range(70)]
+    assert rows(closest) == close_to(expected)
+
+
+def test_nothing_is_closest_without_a_shared_term(table, either_plan):
+    films = [(1, [{"term": "red", "weight": 1.0}]), (2, [{"term": "blue", "weight": 1.0}]), (3, [])]
+    vectors = table(films, "item_id bigint, vector array<struct<term: string, weight: double>>")
+    pairs, history = (table([(1, item, 3.0, 0) for item in items], RATINGS) for items in ([1, 3, 9], [2, 2, 3, 8]))
+    assert rows(explain.closest_watched(pairs, history, vectors)) == []
+    assert rows(explain.closest_watched(pairs, history, vectors.limit(0))) == []
+
+
 def test_a_long_dot_product_stays_out_of_whole_stage_code_generation(spark, capsys):
     vectors = spark.range(3).selectExpr("array_repeat(double(id), 50) AS v").repartition(2)
     products = vectors.select(dot("v", "v", 50).alias("product"))
