@@ -4,8 +4,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from matinee.kernels.arrays import binary_to_matrix, matrix_to_binary, matrix_to_lists, ragged, to_numpy
+from matinee.kernels.arrays import binary_to_matrix, matrix_to_binary, matrix_to_lists, offsets_of, ragged, to_numpy
 
 
 class RatingRows:
@@ -52,23 +53,32 @@ def by_item(item_ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"item_id": item_ids, "vector": matrix_to_binary(matrix)})
 
 
-def sorted_vectors(delivered: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows ``item_id, vector`` as the sorted ids and the vectors over them."""
+def sorted_vectors(delivered: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Some rows with ``item_id, vector`` as their other columns by id, the sorted ids, and the vectors over them."""
     delivered = delivered.sort_by("item_id")
-    return to_numpy(delivered["item_id"]), np.ascontiguousarray(binary_to_matrix(delivered["vector"], width).T)
+    vectors = binary_to_matrix(delivered["vector"], len(delivered["vector"][0].as_py()) // 8)
+    return delivered.drop("vector"), to_numpy(delivered["item_id"]), np.ascontiguousarray(vectors.T)
 
 
 def sum_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The sum of the rows ``item_id, node, vector`` of each item and node, which must arrive together."""
+    """The sum of the rows ``item_id, vector, node, start`` of each item and node, which must arrive together.
+
+    A row's vector may be a strip of the whole, that begins at the entry ``start``.
+    """
 
     def as_batch(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return by_item(keys[:, 0], sums).append_column("node", pa.array(keys[:, 1]))
+        whole = by_item(keys[:, 0], sums).append_column("node", pa.array(keys[:, 1]))
+        return whole.append_column("start", pa.array(np.zeros(len(keys), np.int32)))
 
     keys, sums = np.empty((0, 2), np.int64), np.empty((0, width))
     for batch in batches:
+        carried = sums[-1:]
         keys = np.vstack([keys[-1:], np.column_stack([to_numpy(batch["item_id"]), to_numpy(batch["node"])])])
-        firsts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
-        vectors = np.vstack([sums[-1:], binary_to_matrix(batch["vector"], width)])
-        keys, sums = keys[firsts], np.add.reduceat(vectors, firsts)
+        is_first = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+        keys, runs = keys[is_first], np.cumsum(is_first)[len(carried) :] - 1
+        values, lengths = binary_to_matrix(batch["vector"], 1).ravel(), to_numpy(pc.binary_length(batch["vector"])) // 8
+        shifts = np.repeat(runs * width + to_numpy(batch["start"]) - offsets_of(lengths)[:-1], lengths)
+        sums = np.bincount(np.arange(len(values)) + shifts, values, len(keys) * width).reshape(-1, width)
+        sums[: len(carried)] += carried
         yield as_batch(keys[:-1], sums[:-1])
     yield as_batch(keys[-1:], sums[-1:])

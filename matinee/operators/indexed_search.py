@@ -1,39 +1,37 @@
 """Exact top-k lists from an item index, by the threshold algorithm (Fagin, Lotem and Naor 2003) over its blocks.
 
 A list is first ranked against the head, where it lies. Its k-th score there is a threshold, and the directory tells
-which blocks could beat it. Only those get a copy of the list, in at most two waves:
+which blocks could beat it. Only those are scored for the list, in at most two waves:
 
 1. The list visits its few most promising blocks. A blend scales by the list's lowest and highest scores over all
    items, so it also visits every block that could widen those ranges.
 2. The ranges are now exact and the threshold is nearly so. The list visits all blocks that could still beat it.
 
-Each visit returns at most k entries. A block that no list asks for is not even shuffled. Neighbouring blocks form a
-*shelf* of up to the broadcast limit, and one copy of a list serves all its visits there. So even a list that the
-bounds cannot help is not copied once for every block.
+Where the bounds help little, most lists visit most blocks, and copies of either side would grow with the square of
+the data. So neither is copied. Lists are stored once in *bundles*, and the blocks that any of them asks for once in
+*shelves*. A task holds a few bundles and reads a few shelves past them, as a block nested-loop join does. It scores
+only the chosen blocks, and returns at most k entries per list.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee import limits
 from matinee.concurrency import in_parallel
 from matinee.functions.blending import blend_parts
-from matinee.kernels.arrays import owners, ragged, to_numpy
 from matinee.kernels.blocks import ItemBlock
 from matinee.kernels.bounds import Directory
 from matinee.kernels.chunks import TIE_DECIMALS
-from matinee.kernels.ranking import DETAILED_SCHEMA, LISTS_SCHEMA, rank_batch
+from matinee.kernels.ranking import DETAILED_SCHEMA, LISTS_SCHEMA
 from matinee.kernels.routing import Wave, route_batch
 from matinee.kernels.rules import BlendRule, Rule
+from matinee.kernels.visits import BUNDLE_SCHEMA, SHELF_SCHEMA, pack_bundle, pack_shelf, visit_shelves
 from matinee.operators import skew
 from matinee.operators.audience import Audience, typed_lists
 from matinee.operators.factors import FactorModel
@@ -43,9 +41,11 @@ from matinee.sources.scratch import checkpoint, measured
 # In the first wave, a list visits this many blocks for each rule.
 FIRST_PROBES = 3
 LISTS_PER_TASK = 100_000
-VISITS_PER_TASK = 500_000
-# A shelf's tiles are dealt to tasks in turn, starting this prime number of tasks after those of the shelf before.
-_SHELF_STRIDE = 1_000_003
+# A shelf, and the bundles of one task, each take about this share of what one process may hold.
+PACKED_SHARE = 1 / 4
+SHELVES_PER_TASK = 16
+# A list has a row for each run of this many blocks, which bounds the seen items in a row.
+BLOCKS_PER_ROW = 1024
 
 _LIST_COLUMNS = ("list_id", "user_id", "k", "cold")
 _ROUTED = (
@@ -127,56 +127,43 @@ class IndexedSearch:
         done = F.when(~moved, F.col("blocks")).alias("done")
         return returning.select(*_LIST_COLUMNS, "factors", "profile", "seen", *states.columns[1:], done)
 
-    def _plan_tiles(self, visitors: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-        """What visitors have seen of each shelf, the shelves' loads, the blocks on a shelf, and a number of tasks.
-
-        A load has the ``visited`` blocks as bits, and the ``n_tiles`` into which the shelf's visitors are dealt.
-        Wider shelves mean fewer copies of lists but more items in each tile; the width balances the two.
-        """
-        n_visits, list_bytes = visitors.selectExpr("sum(size(blocks))", "sum(n_bytes)").first()
-        n_tasks = 2 * limits.task_count(self.spark, n_visits, VISITS_PER_TASK)
-        balance = list_bytes * self.index.n_blocks / (n_tasks * BLOCK_SHARE * self.index.max_bytes)
-        width = round(min(max(math.sqrt(balance), 1), 1 / BLOCK_SHARE))
-
-        entry_bytes = 48.0 * len(self.wave.rules) * F.least("k", F.lit(self.index.block_items))
-        visits = visitors.select("list_id", "k", "n_bytes", F.explode("blocks").alias("block"))
-        calls = checkpoint(
-            visits.join(seen.hint("merge"), ["list_id", "block"], "left")
-            .groupBy("list_id", F.expr(f"block div {width} AS shelf"))
-            .agg(
-                F.expr(f"bit_or(shiftleft(1L, block % {width})) AS visited"),
-                F.expr("flatten(collect_list(seen)) AS seen"),
-                (F.max("n_bytes") + F.sum(entry_bytes)).alias("n_bytes"),
-            )
+    def _shelves(self, visitors: DataFrame, shelf_blocks: int) -> DataFrame:
+        """The blocks that any list visits, as one row per shelf."""
+        asked, n_blocks = measured(visitors.select(F.explode("blocks").alias("block")).distinct(), "count(*)")
+        items = skew.join_lookup(self.index.items, asked, "block", "left_semi")
+        by_shelf = items.withColumn("shelf", F.expr(f"block div {shelf_blocks}")).groupBy("shelf")
+        shelves = checkpoint(by_shelf.applyInArrow(pack_shelf, SHELF_SCHEMA))
+        return shelves.coalesce(math.ceil(n_blocks / shelf_blocks / SHELVES_PER_TASK))
+
+    def _bundles(self, visitors: DataFrame, seen: DataFrame, shelf_blocks: int, task_bytes: float) -> DataFrame:
+        """The lists with their ``blocks`` and their seen items, as one row per Arrow batch."""
+        keys, run = ["list_id", "run"], f"block div {BLOCKS_PER_ROW}"
+        rows = visitors.withColumn("run", F.expr(f"explode(array_distinct(transform(blocks, block -> {run})))"))
+        rows = rows.withColumn("blocks", F.expr(f"filter(blocks, block -> {run} = run)"))
+        seen = seen.where(F.col("block") != HEAD).withColumn("run", F.expr(run))
+        row_bytes = F.expr(f"length(profile) + 4 * size(blocks) + {8 * self.rank + 64} AS n_bytes")
+        (n_bytes,) = rows.select(row_bytes).union(seen.selectExpr("8 * size(seen)")).agg(F.sum("n_bytes")).first()
+        seen = seen.groupBy(keys).agg(F.expr("flatten(collect_list(seen)) AS seen"))
+        return checkpoint(
+            rows.repartition(limits.task_count(self.spark, n_bytes or 0, task_bytes), *keys)
+            .join(seen.hint("merge"), keys, "left")
+            .withColumn("visitor", F.monotonically_increasing_id())
+            .mapInArrow(lambda batches: (pack_bundle(batch, shelf_blocks) for batch in batches), BUNDLE_SCHEMA)
         )
-        by_size = F.expr("sum(n_bytes + 8 * size(seen))") / limits.max_broadcast_bytes(self.spark)
-        by_work = F.sum(F.bit_count("visited")) * (n_tasks / n_visits)
-        n_tiles = F.least(F.ceil(F.greatest(by_size, by_work)), F.count("*"))
-        loads = checkpoint(calls.groupBy("shelf").agg(F.bit_or("visited").alias("visited"), n_tiles.alias("n_tiles")))
-        return calls.where("size(seen) > 0").select("list_id", "shelf", "seen"), loads, width, n_tasks
 
     def _visit(self, routed: DataFrame, seen: DataFrame) -> DataFrame:
-        """Each list's entries from each of its ``blocks``. A list goes to one tile of a shelf, an item to all."""
+        """Each list's best entries from its ``blocks``, in one row per rule and task."""
         visitors = routed.where("blocks IS NOT NULL").drop("rule", "entries", "finished", "put_off", "seen")
-        list_bytes = F.length("profile") + 8 * self.rank + 64
-        seen, loads, width, n_tasks = self._plan_tiles(visitors.withColumn("n_bytes", list_bytes), seen)
-
-        def with_load(rows: DataFrame, shelf: str) -> DataFrame:
-            return skew.join_lookup(rows.withColumn("shelf", F.expr(shelf)), loads, "shelf")
-
-        def by_tile(rows: DataFrame) -> GroupedData:
-            dealt = rows.withColumn("task", F.expr(f"int((shelf * {_SHELF_STRIDE} + tile) % {n_tasks})"))
-            return dealt.drop("visited", "n_tiles").repartitionById(n_tasks, "task").groupBy("task", "shelf", "tile")
-
-        own_tile = {"tile": F.pmod(F.xxhash64("list_id"), "n_tiles")}
-        copies = with_load(visitors, f"explode(array_distinct(transform(blocks, block -> block div {width})))")
-        copies = copies.withColumns(own_tile | {"blocks": F.expr(f"filter(blocks, b -> b div {width} = shelf)")})
-        items = with_load(self.index.items.where(F.col("block") != HEAD), f"block div {width}")
-        items = items.where(f"getbit(visited, pmod(block, {width})) = 1")
-        items = items.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
-        items_and_seen = items.unionByName(with_load(seen, "shelf").withColumns(own_tile), allowMissingColumns=True)
-        tiles = by_tile(copies).cogroup(by_tile(items_and_seen))
-        return tiles.applyInArrow(_tile_task(self.wave, self.rank, self.schema), self.schema)
+        wave, rank, room = self.wave, self.rank, PACKED_SHARE * limits.max_local_bytes(self.spark)
+        shelf_blocks = max(1, int(room / (BLOCK_SHARE * max(1, self.index.max_bytes))))
+        shelves, bundles = in_parallel(
+            self.spark,
+            lambda: self._shelves(visitors, shelf_blocks),
+            lambda: self._bundles(visitors, seen, shelf_blocks, room),
+        )
+        # Spark holds a partition of the right side and streams one of the left.
+        meetings = shelves.join(bundles.hint("shuffle_replicate_nl"), F.expr("array_contains(shelves, shelf)"))
+        return meetings.select("items", "lists").mapInArrow(lambda met: visit_shelves(met, wave, rank), self.schema)
 
     def _merge(self, *parts: DataFrame) -> DataFrame:
         """One row per list and rule, with blends scored under the widest ranges. An item counts once."""
@@ -204,24 +191,6 @@ def _spread(lists: DataFrame, n_lists: int) -> DataFrame:
     return lists.repartition(limits.task_count(lists.sparkSession, n_lists, LISTS_PER_TASK), "list_id")
 
 
-def _tile_task(wave: Wave, rank: int, schema: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-    def run(lists, items_and_seen):
-        if not len(lists):
-            return nothing
-        items, seen = (items_and_seen.filter(items_and_seen[key].is_valid()) for key in ("item_id", "list_id"))
-        lists = lists.append_column("seen", seen["seen"].take(pc.index_in(lists["list_id"], seen["list_id"])))
-        (offsets, wanted), found = ragged(lists["blocks"]), []
-        for number in wanted.unique():
-            block = ItemBlock(items.filter(pc.equal(items["block"], number)), rank)
-            visitors = lists.take(owners(offsets)[to_numpy(pc.equal(wanted, number))])
-            found += (rank_batch(batch, block, wave.rules, wave.detailed) for batch in visitors.to_batches())
-        return pa.concat_tables(found)
-
-    return run
-
-
 def _in_rank_order(entries: Column) -> Column:
     """Scored entries by score and id, then padding by popularity, cut to the list's length ``k``."""
 

@@ -1,6 +1,9 @@
 """The centred rating matrix R, cut in both directions for products with item-side vectors that are tables.
 
 Ordinary users are hashed into blocks of whole rows, and an item's vector travels to each block that has rated it.
+The fewer the blocks, the less travels. So blocks are large, and a block's work is shared by cutting the vectors into
+*strips* of a few entries, which are multiplied independently. A *tile* is one block with one strip.
+
 Neither a popular item nor a busy user may burden one task:
 
 - An item rated in more than ``FAN`` blocks is relayed down a tree over the blocks, and its partial sums climb the
@@ -9,6 +12,8 @@ Neither a popular item nor a busy user may burden one task:
   vector per such user.
 """
 
+import math
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -16,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee import limits
 from matinee.kernels import products
@@ -26,9 +33,10 @@ from matinee.operators.reduction import sum_over_partitions
 from matinee.sources.scratch import checkpoint, measured
 
 FAN = 256
+USERS_AT_ONCE = 50_000
 VECTORS = "item_id bigint, vector binary"
 USER_FACTORS = "user_id bigint, factors array<double>"
-_SUMS = f"{VECTORS}, node bigint"
+_SUMS = f"{VECTORS}, node bigint, start int"
 
 
 def user_rows(rated: DataFrame, mean: float, n_blocks: int) -> DataFrame:
@@ -66,8 +74,11 @@ class ItemTables:
 class RatingGrid:
     """R, ready to multiply tables ``item_id, vector`` that ``by_item`` keeps."""
 
-    def __init__(self, rated: DataFrame, mean: float, busy: skew.HotKeys, n_blocks: int, by_item: ItemTables):
+    def __init__(
+        self, rated: DataFrame, mean: float, busy: skew.HotKeys, n_blocks: int, n_strips: int, by_item: ItemTables
+    ):
         self.by_item, self.busy_ids = by_item, np.empty(0, np.int64)
+        self.n_blocks, self.n_strips = n_blocks, n_strips
         if busy:
             theirs, rated = busy.split(rated)
             cells = F.collect_list(F.struct("user_id", (F.col("rating") - mean).alias("centered")))
@@ -77,6 +88,16 @@ class RatingGrid:
         self.rows = user_rows(rated, mean, n_blocks)
         self.n_users = by_item.cache(self.rows) + len(self.busy_ids)
         self.routes, self.relays, self.n_deliveries = self._plan_routes(n_blocks)
+        self.tiles = self._by_tile(self._in_strips(self.rows, n_strips))
+        by_item.cache(self.tiles)
+
+    @staticmethod
+    def _in_strips(rows: DataFrame, n_strips: int) -> DataFrame:
+        return rows.withColumn("strip", F.expr(f"explode(sequence(0, {n_strips - 1}))"))
+
+    def _by_tile(self, rows: DataFrame) -> DataFrame:
+        tiled = rows.withColumn("tile", F.col("block") * self.n_strips + F.col("strip")).drop("block", "strip")
+        return tiled.repartitionById(self.n_blocks * self.n_strips, "tile")
 
     def _plan_routes(self, n_blocks: int) -> tuple[DataFrame, list[DataFrame], int]:
         """Each item's ``targets``; the tables, from the top, that pass ``relayed`` items on; and the pairs served."""
@@ -94,7 +115,13 @@ class RatingGrid:
         routes = first_hops.toDF("item_id", "node", "relayed").groupBy("item_id", "relayed").agg(targets)
         return self.by_item.keep(routes), relays, n_pairs
 
-    def _meet_rows(self, vectors: DataFrame):
+    def _meet_rows(self, vectors: DataFrame, width: int, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Call ``work`` with each tile's batches of rows, and the :func:`products.sorted_vectors` of its strip."""
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+        def run(rows, strips):
+            return work(rows.to_batches(USERS_AT_ONCE), *products.sorted_vectors(strips)) if len(strips) else nothing
+
         def passed_on(rows: DataFrame) -> DataFrame:
             return rows.select("item_id", "relayed", "vector", F.explode("targets").alias("node"))
 
@@ -105,7 +132,10 @@ class RatingGrid:
                 relayed = passed_on(relayed.hint("merge").join(relay, ["item_id", "node"]))
             delivered = delivered.where("NOT relayed").union(relayed)
         delivered = delivered.selectExpr("int(node) AS block", "item_id", "vector", "if(relayed, node, 0) AS node")
-        return self.rows.groupBy("block").cogroup(delivered.groupBy("block"))
+        step = math.ceil(width / self.n_strips)
+        strips = self._in_strips(delivered, math.ceil(width / step)).withColumn("start", F.col("strip") * step)
+        strips = self._by_tile(strips.withColumn("vector", F.expr(f"substring(vector, 8 * start + 1, {8 * step})")))
+        return self.tiles.groupBy("tile").cogroup(strips.groupBy("tile")).applyInArrow(run, schema)
 
     def _busy_times(self, vectors: DataFrame, width: int) -> np.ndarray:
         """The busy users' rows of R V, one vector of V in each row of the result."""
@@ -129,17 +159,16 @@ class RatingGrid:
                 columns = products.RatingRows(batch, user_ids, "user_id")
                 yield products.by_item(batch["item_id"], np.column_stack([columns.times(taste) for taste in tastes]))
 
-        return self.columns.mapInArrow(multiply, VECTORS).selectExpr("*", "0L AS node")
+        return self.columns.mapInArrow(multiply, VECTORS).selectExpr("*", "0L AS node", "0 AS start")
 
     def gram_times(self, vectors: DataFrame, width: int) -> DataFrame:
         """R'R V, as ``item_id, vector``."""
 
-        def multiply(rows, delivered):
-            item_ids, matrix = products.sorted_vectors(delivered, width)
-            sums = products.by_item(item_ids, products.gram_products(rows.to_batches(), item_ids, matrix).T)
-            return pa.table(sums).append_column("node", delivered.drop("vector").sort_by("item_id")["node"])
+        def multiply(rows, labels, item_ids, matrix):
+            sums = pa.table(products.by_item(item_ids, products.gram_products(rows, item_ids, matrix).T))
+            return sums.append_column("node", labels["node"]).append_column("start", labels["start"])
 
-        spark, sums = vectors.sparkSession, self._meet_rows(vectors).applyInArrow(multiply, _SUMS)
+        spark, sums = vectors.sparkSession, self._meet_rows(vectors, width, multiply, _SUMS)
         n_tasks = limits.task_count(spark, 8 * width * self.n_deliveries, limits.max_local_bytes(spark))
         for level in range(len(self.relays) + 1):
             sums = sums.withColumn("node", F.expr(f"node div {FAN}"))
@@ -152,11 +181,13 @@ class RatingGrid:
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """R V, as ``user_id, factors``."""
 
-        def project(rows, delivered):
-            factors = products.user_factors(rows.to_batches(), *products.sorted_vectors(delivered, width))
-            return pa.Table.from_batches(factors)
+        def project(rows, labels, item_ids, matrix):
+            factors = pa.Table.from_batches(products.user_factors(rows, item_ids, matrix))
+            return factors.append_column("start", pa.repeat(labels["start"][0], len(factors)))
 
-        users = self._meet_rows(vectors).applyInArrow(project, USER_FACTORS)
+        strips = self._meet_rows(vectors, width, project, f"{USER_FACTORS}, start int")
+        whole = F.expr("flatten(sort_array(collect_list(struct(start, factors))).factors) AS factors")
+        users = strips.groupBy("user_id").agg(whole)
         if not len(self.busy_ids):
             return users
         busy = pa.table({"user_id": self.busy_ids, "factors": matrix_to_lists(self._busy_times(vectors, width).T)})

@@ -5,7 +5,7 @@ model. This is block Lanczos iteration (Golub and Underwood 1977; Musco and Musc
 over the ratings multiplies a whole block of item-side vectors by R'R, so a handful of passes do the
 work for which a one-vector solver such as MLlib's needs hundreds. R'R itself is never formed.
 
-The ratings are shuffled once, into blocks of users. Only item-side vectors move after that.
+The ratings are arranged once, in blocks of users. Only item-side vectors move after that.
 """
 
 import math
@@ -31,6 +31,10 @@ from matinee.sources.scratch import checkpoint, measured
 
 MIN_CELLS_PER_TASK = 25_000
 MAX_CELLS_PER_TASK = 10_000_000
+# The room that a cell takes in a task that holds its whole block.
+CELL_BYTES = 32
+# Strips of the vectors are made narrower than this only to fit memory, since each travels with its own keys.
+MIN_STRIP_WIDTH = 16
 # A basis of this many blocks is cut back to its best vectors, so its size does not grow with the passes.
 MAX_BLOCKS = 8
 # Earlier factors may look converged at once, though a new and stronger component is yet to show itself.
@@ -85,17 +89,16 @@ def fit_svd(
     start = (_warmed(start, warm, min(n_components, warm.factors.rank), n_items) if warm else start).drop("n")
 
     block_bytes, room = 8 * n_items * width, limits.max_local_bytes(spark)
-    # A task holds a vector for each item that its users rated, so at most one for each of its cells.
-    max_cells = MAX_CELLS_PER_TASK if block_bytes <= room else max(1, room // (8 * width))
-    n_blocks = limits.shard_count(spark, n_ratings, MIN_CELLS_PER_TASK, max_cells)
+    n_tasks = limits.shard_count(spark, n_ratings, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK)
     few = n_ratings <= limits.max_group_rows(spark)
     busy = skew.none_hot("user_id") if few else skew.find_hot_keys(rated, ["user_id"])
     with ExitStack() as cleanup:
         if block_bytes <= limits.max_broadcast_bytes(spark) and (MAX_BLOCKS + 1) * block_bytes <= room:
-            basis = _BroadcastBasis(user_rows(_thinned(rated, busy), mean, n_blocks), n_blocks, start, width)
+            basis = _BroadcastBasis(user_rows(_thinned(rated, busy), mean, n_tasks), n_tasks, start, width)
         else:
             tables = ItemTables(limits.task_count(spark, MAX_BLOCKS * block_bytes, room), cleanup)
-            basis = _TableBasis(RatingGrid(rated, mean, busy, n_blocks, tables), start, width)
+            shape = _grid_shape(n_ratings, n_items, width, n_tasks, room)
+            basis = _TableBasis(RatingGrid(rated, mean, busy, *shape, tables), start, width)
         rank = _checked_rank(n_components, min(basis.n_users, n_items))
         passes = range(MIN_WARM_PASSES if warm else 1, max_passes + 1)
         eigenvalues, rotation, n_passes = _block_lanczos(basis, rank, tolerance, passes)
@@ -103,6 +106,14 @@ def fit_svd(
     return Decomposition(model, tuple(np.sqrt(eigenvalues.clip(0)).tolist()), basis.n_users, n_items, n_passes)
 
 
+def _grid_shape(n_ratings: int, n_items: int, width: int, n_tasks: int, room: int) -> tuple[int, int]:
+    """As few blocks as fit a task, and enough strips that those fit too and that about ``n_tasks`` have work."""
+    n_blocks = math.ceil(n_ratings / min(MAX_CELLS_PER_TASK, max(1, room // CELL_BYTES)))
+    # A task holds about four copies of a strip for each item that its users rated, so at most for each of its cells.
+    to_fit = 4 * 8 * width * min(n_items, n_ratings / n_blocks) / room
+    return n_blocks, min(width, math.ceil(max(to_fit, min(n_tasks / n_blocks, width // MIN_STRIP_WIDTH))))
+
+
 def _warmed(start: DataFrame, warm: WarmStart, n_kept: int, n_items: int) -> DataFrame:
     """Put the earlier factors into the first columns, and aim the noise of the others at the changed items.
 

@@ -8,7 +8,7 @@ from matinee.kernels.blocks import ItemBlock
 from matinee.kernels.bounds import Bounds, Directory
 from matinee.kernels.chunks import Chunk
 from matinee.kernels.rules import BlendRule, FactorRule, TextRule
-from matinee.operators import item_index
+from matinee.operators import indexed_search, item_index
 from matinee.operators.audience import Requests
 from matinee.operators.factors import FactorModel
 from matinee.operators.indexed_search import IndexedSearch
@@ -17,7 +17,7 @@ from matinee.operators.scoring import Scorer
 from matinee.plans import deployed, recommendations, recommendations_sql
 from matinee.sources.models import open_model, save_hybrid
 from matinee.sources.tables import read_table
-from tests.compare import assert_same_table, connect, rows
+from tests.compare import assert_same_table, connect, rows, shuffled_columns
 from tests.samples import REQUESTS
 
 N_ITEMS, N_USERS, RANK = 12_000, 120, 6
@@ -138,3 +138,19 @@ def test_no_item_scores_outside_the_bounds_of_its_pages(models, set_limits, limi
             least, most = chunk.bounds(side)
             assert (low[:, own].min(axis=1) <= least).all() and (most <= high[:, own].max(axis=1)).all()
     assert (len(pages) < index.n_blocks) == (limit < LIMIT)
+
+
+def test_visits_copy_neither_lists_nor_items_and_return_few_rows(models, requests, set_limits, monkeypatch):
+    rules, waves, visit = [BlendRule(), TextRule()], [], IndexedSearch._visit
+    expected = rows(Scorer(**models).entries(requests, rules))
+
+    def watched(search, routed, seen):
+        waves.append(visit(search, routed, seen))
+        return waves[-1]
+
+    monkeypatch.setattr(IndexedSearch, "_visit", watched)
+    monkeypatch.setattr(indexed_search, "BLOCKS_PER_ROW", 50, raising=False)
+    set_limits(group_rows=10**5, broadcast_bytes=LIMIT, local_bytes=LIMIT)
+    assert rows(Scorer(**models).entries(requests, rules)) == [pytest.approx(row, abs=1e-11) for row in expected]
+    assert not {"profile", "vector"} & set().union(*shuffled_columns(waves[0]))
+    assert max(n_rows for *_, n_rows in waves[0].groupBy("list_id", "rule").count().collect()) <= 4

@@ -142,3 +142,22 @@ def test_folding_in_adds_each_new_user_once(spark, table, tmp_path):
     assert rows(extend_factors(FactorModel(users, items, 3.0, 2), feed, str(tmp_path))) == [(2, [2.5, 2.0], 2)]
     assert rows(extend_factors(open_model(spark, str(tmp_path)).factors(), feed, str(tmp_path))) == []
     assert rows(open_model(spark, str(tmp_path)).factors().users) == [(1, [9.0, 9.0]), (2, [2.5, 2.0])]
+
+
+def test_little_memory_cuts_the_vectors_into_strips_instead_of_copying_them(table, set_limits, monkeypatch):
+    log = table(samples.rating_log(n_rows=900, n_users=150, n_items=200), RATINGS)
+    expected, deliveries = fit_svd(log, 2, tolerance=0.5), []
+
+    class Watched(rating_grid.RatingGrid):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            deliveries.append(self.n_deliveries)
+
+    monkeypatch.setattr(svd, "RatingGrid", Watched)
+    set_limits(group_rows=100, local_bytes=30_000)
+    fitted = fit_svd(log, 2, tolerance=0.5)
+    set_limits(group_rows=1000, local_bytes=15_000)
+    for fit in (fitted, fit_svd(log, 2, tolerance=0.5)):
+        scores = (factor_matrix(one.model.users) @ factor_matrix(one.model.items).T for one in (fit, expected))
+        np.testing.assert_allclose(*scores, atol=1e-9)
+    assert deliveries[0] <= expected.n_items and deliveries[1] <= 2 * expected.n_items
