@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee import limits
@@ -11,10 +11,12 @@ from matinee.functions import text
 from matinee.functions.genres import genres_from_flags
 from matinee.operators import skew
 from matinee.operators.ratings import PAIR, distinct_users, interactions
-from matinee.sources.scratch import checkpoint
+from matinee.sources.scratch import checkpoint, measured
 from matinee.sources.tables import small_table
 
 ITEMS_PER_TASK = 200_000
+# A task adds up about this many weights of watched items, so that its sums stay in memory.
+WEIGHTS_PER_TASK = 2_000_000
 # Up to this many stop words are written into the query. More are joined as a table.
 MAX_LISTED_STOP_WORDS = 10_000
 
@@ -157,24 +159,31 @@ def term_weights(vectors: DataFrame) -> DataFrame:
 def user_profiles(history: DataFrame, vectors: DataFrame, key: str = "user_id") -> DataFrame:
     """``key, term, weight``: the mean vector of the catalogued items in each history.
 
-    Repeats count each time, and are folded into counts first. Vectors that can be broadcast are
-    exploded only after the last shuffle.
+    Repeats count each time. Histories are dealt to as many tasks as their terms need, and vectors are exploded
+    only after the last shuffle. A busy user's history stays spread by item, and its partial sums are added up.
     """
-    entries = history.where(f"{key} IS NOT NULL AND item_id IS NOT NULL")
-    views = entries.groupBy(key, "item_id").agg(F.count("*").alias("views"))
-    vectors = checkpoint(vectors)
-    catalogued = skew.join_lookup(views, vectors.select("item_id"), "item_id", "left_semi")
-
-    def average(counted: DataFrame) -> DataFrame:
-        return (
-            skew.join_lookup(counted, vectors, "item_id", row_bytes=vector_bytes())
-            .selectExpr(key, "views / n_views AS share", "inline(vector)")
-            .groupBy(key, "term")
-            .agg(F.expr("sum(share * weight) AS weight"))
-        )
-
-    hot = skew.find_hot_keys(entries, [key], bounded_by=vectors)
-    return skew.with_group_stats(catalogued, [key], {"n_views": F.sum("views")}, hot, then=average)
+    entries = history.where(f"{key} IS NOT NULL AND item_id IS NOT NULL").select(key, "item_id")
+    vectors, n_terms = measured(vectors, "avg(array_size(vector))")
+    busy = skew.find_hot_keys(entries, [key])
+    n_tasks = limits.task_count(history.sparkSession, busy.n_other_rows * max(1, n_terms or 0), WEIGHTS_PER_TASK)
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        return skew.join_lookup(rows, vectors, "item_id", row_bytes=vector_bytes())
+
+    def summed(rows: DataFrame) -> DataFrame:
+        weights = rows.selectExpr(key, "share", "inline(vector)")
+        return weights.groupBy(key, "term").agg(F.expr("sum(share * weight) AS weight"))
+
+    catalogued = skew.join_lookup(entries, vectors.select("item_id"), "item_id", "left_semi")
+    theirs, others = busy.split(catalogued) if busy else (None, catalogued)
+    shares = others.repartition(n_tasks, key).withColumn("share", 1 / F.count("*").over(Window.partitionBy(key)))
+    # After a broadcast join the rows still lie like this, and Spark leaves the shuffle out.
+    profiles = summed(with_vectors(shares).repartition(n_tasks, key))
+    if not busy:
+        return profiles
+    views = theirs.groupBy(key, "item_id").agg(F.count("*").alias("views"))
+    totals = F.broadcast(views.groupBy(key).agg(F.sum("views").alias("n_views")))
+    return profiles.union(summed(with_vectors(views.join(totals, key).selectExpr("*", "views / n_views AS share"))))
 
 
 def content_scores(pairs: DataFrame, history: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from matinee.operators import content, neighbors
 from matinee.plans import text, text_sql
 from tests import brute_force, samples
-from tests.compare import connect, rows
+from tests.compare import connect, rows, shuffled_columns
 from tests.samples import MOVIES, RATINGS
 
 
@@ -107,3 +107,15 @@ def test_approximate_neighbors_when_a_third_of_the_films_are_copies(table, set_l
     weights = content.term_weights(model.vectors).collect()
     set_limits(group_rows=40)
     assert_nearly_the_best_neighbors(neighbors.similar_items_approx(model, block_size=32), weights)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 100], ids=["broadcast vectors", "shuffled vectors"])
+def test_profiles_are_summed_in_tasks_that_do_not_grow_with_the_log(spark, set_limits, monkeypatch, broadcast_bytes):
+    set_limits(group_rows=1000, broadcast_bytes=broadcast_bytes)
+    monkeypatch.setattr(content, "WEIGHTS_PER_TASK", 200)
+    vector = "array(struct(string(id) AS term, 0.8D AS weight), struct('drama' AS term, 0.6D AS weight))"
+    vectors = spark.range(2).selectExpr("id AS item_id", f"{vector} AS vector")
+    profiles = content.user_profiles(spark.range(1200).selectExpr("id div 2 AS user_id", "id % 2 AS item_id"), vectors)
+    assert not any("term" in columns for columns in shuffled_columns(profiles))
+    assert rows(profiles) == [(user, *e) for user in range(600) for e in (("0", 0.4), ("1", 0.4), ("drama", 0.6))]
+    assert np.bincount([task for (task,) in profiles.selectExpr("spark_partition_id()").collect()]).max() < 250
