@@ -12,6 +12,8 @@ MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
 MAX_LOCAL_BYTES = "spark.matinee.maxLocalBytes"
 MAX_TASKS = 200_000
+# Narrow rows take ten times the room in a sort or a hash table that they take in a shuffle, so they go by number.
+ROWS_PER_TASK = 500_000
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """Preparing a rating log (``user_id, item_id, rating, ts``) for training and evaluation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,25 +51,33 @@ def keep_active_users(ratings: DataFrame, min_interactions: int = 10) -> DataFra
     return counted.where(F.col("_n") >= min_interactions).drop("_n")
 
 
-def shuffle_within_user(ratings: DataFrame, seed: int = 42) -> DataFrame:
+def shuffle_within_user(
+    ratings: DataFrame, seed: int = 42, then: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Number each user's interactions in a seeded random order, as ``pos`` of ``n_rows``.
 
     The order comes from a hash of the row, so neither input order nor a retried task changes it.
+    ``then`` is further per-user work, which reuses the shuffle by user.
     """
     draw = F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id"))
     order = ["_draw", "ts", "rating"]
     return skew.with_position(
-        interactions(ratings), ["user_id"], order, "pos", size="n_rows", sort_keys={"_draw": draw}
+        interactions(ratings), ["user_id"], order, "pos", size="n_rows", sort_keys={"_draw": draw}, then=then
     )
 
 
 def holdout_split(
-    ratings: DataFrame, test_ratio: float = 0.2, min_interactions: int = 10, seed: int = 42
+    ratings: DataFrame,
+    test_ratio: float = 0.2,
+    min_interactions: int = 10,
+    seed: int = 42,
+    then: Callable[[DataFrame], DataFrame] = lambda split: split,
 ) -> DataFrame:
     """Label the interactions of active users ``train`` or ``test`` in ``split_name``.
 
     The first ``test_ratio`` of a user's shuffled rows, and at least one, are held out. If that
-    would leave nothing to train on, only the last row is held out.
+    would leave nothing to train on, only the last row is held out. ``then`` is further per-user
+    work on the split, such as :func:`seen_and_relevant`, which reuses the shuffle by user.
     """
     if not 0 <= test_ratio <= 1:
         raise ValueError(f"test_ratio must lie between 0 and 1, got {test_ratio}")
@@ -75,8 +85,12 @@ def holdout_split(
     n_test = F.greatest(F.floor(n_rows * float(test_ratio)), F.lit(1))
     held_out = F.when(n_test < n_rows, pos <= n_test).otherwise(pos == n_rows)
     split_name = F.when(held_out, "test").otherwise("train").alias("split_name")
-    active = shuffle_within_user(ratings, seed).where(n_rows >= min_interactions)
-    return active.select("user_id", "pos", "item_id", "rating", "ts", split_name)
+
+    def labelled(shuffled: DataFrame) -> DataFrame:
+        active = shuffled.where(n_rows >= min_interactions)
+        return then(active.select("user_id", "pos", "item_id", "rating", "ts", split_name))
+
+    return shuffle_within_user(ratings, seed, labelled)
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -122,29 +122,41 @@ def with_position(
     sums: Mapping[str, Column] | None = None,
     sort_keys: Mapping[str, Column] | None = None,
     hot: HotKeys | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``name``, in 64 bits.
 
     ``size`` names a column for the group's number of rows, and ``sums`` adds inclusive running sums
     of non-null values. ``sort_keys`` are computed columns for ``order``, such as hashes, that stay
-    out of the shuffle and the result. ``hot`` is as in :func:`with_group_stats`.
+    out of the shuffle and the result. ``hot`` and ``then`` are as in :func:`with_group_stats`.
     """
     sums, sort_keys = dict(sums or {}), dict(sort_keys or {})
     hot = find_hot_keys(rows, keys) if hot is None else hot
     hot_rows, other_rows = hot.split(rows) if hot else (None, rows)
-    grouped = other_rows.repartition(*keys) if keys else other_rows
+    grouped = _grouped(other_rows, keys, hot.n_other_rows)
     group = Window.partitionBy(*keys).orderBy(*order)
     columns = _running_sums(group, {name: F.lit(1), **sums})
     if size:
         columns[size] = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     numbered = grouped.withColumns(sort_keys).withColumns(columns).drop(*sort_keys)
     if not hot:
-        return numbered
+        return then(numbered)
     slice_rows = max(limits.max_group_rows(rows.sparkSession), MIN_SLICE_ROWS)
     n_slices = limits.task_count(rows.sparkSession, hot.n_rows, slice_rows)
     sliced = _slices(hot_rows.withColumns(sort_keys), hot, order, n_slices).drop(*sort_keys)
     shifted = _number_slices(sliced, hot, name, size or "_size", sums, n_slices)
-    return numbered.union(shifted.select(*numbered.columns))
+    return then(numbered).union(then(shifted.select(*numbered.columns)))
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring each group together. Many rows get a fixed number of tasks, which adaptive execution does not merge."""
+    spark = rows.sparkSession
+    n_tasks = limits.task_count(spark, n_rows, limits.ROWS_PER_TASK)
+    if not keys:
+        return rows
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def _running_sums(group: WindowSpec, sums: Mapping[str, Column]) -> dict[str, Column]:

@@ -40,7 +40,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_seen_relevant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of the split, and whether it is seen in training, relevant in testing, or both."""
-    return ratings.seen_and_relevant(holdout_split(spark, data_dir))
+    return ratings.holdout_split(read_table(spark, data_dir, "ratings"), then=ratings.seen_and_relevant)
 
 
 def center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

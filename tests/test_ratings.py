@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
+from matinee import limits
 from matinee.jobs import ingest
 from matinee.operators import popularity, ratings
-from matinee.plans.ratings import item_reach_approx
+from matinee.plans.ratings import item_reach_approx, user_seen_relevant
 from tests import samples
 from tests.compare import connect, rows
 from tests.samples import MOVIES, RATINGS
@@ -99,3 +100,16 @@ def test_reach_is_close_to_the_number_of_distinct_users(spark, small_tables):
 def test_reach_ignores_repeats_and_nulls_at_any_size(spark):
     log = spark.range(200_000).selectExpr("nullif(id % 50000, 0) AS user_id", "if(id < 4, 1L, 2L) AS item_id")
     assert dict(rows(popularity.approximate_reach(log))) == pytest.approx({1: 3, 2: 49_999}, rel=0.05)
+
+
+def test_seen_and_relevant_come_from_tasks_that_do_not_grow_with_the_log(spark, tmp_path, set_limits, monkeypatch):
+    """User 0 is busy, and has every item three times."""
+    log = spark.range(6300).selectExpr("if(id < 300, 0, id div 10)", "id % 100", "3D", "id")
+    log.toDF("user_id", "item_id", "rating", "ts").write.parquet(str(tmp_path / "ratings.parquet"))
+    split = ratings.holdout_split(spark.read.parquet(str(tmp_path / "ratings.parquet")))
+    expected = rows(ratings.seen_and_relevant(split))
+    set_limits(group_rows=200)
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 500)
+    found = rows(user_seen_relevant(spark, str(tmp_path)).selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == expected and len(expected) == 6100
+    assert max(Counter(row[-1] for row in found).values()) < 1000
