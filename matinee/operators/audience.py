@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee import limits
 from matinee.operators import skew
 from matinee.operators.content import user_profiles
 from matinee.operators.factors import FactorModel
@@ -57,6 +58,10 @@ def _without_factors(lists: DataFrame) -> DataFrame:
     return lists.withColumn("factors", F.expr("CAST(NULL AS array<double>)"))
 
 
+def _folded(views: DataFrame) -> DataFrame:
+    return views.groupBy("user_id", "scored_id").agg(F.sum("views").alias("views"))
+
+
 def _packed_profiles(history: DataFrame, vectors: DataFrame) -> DataFrame:
     profile = F.expr("collect_list(struct(term, weight)) AS profile")
     return user_profiles(history, vectors, "list_id").groupBy("list_id").agg(profile)
@@ -99,14 +104,16 @@ class Users:
         # Unscored items fold into one null and repeats into counts, so even the busiest user's row
         # has no more entries than the block, whose size the scorer has checked.
         scored = F.broadcast(item_ids.selectExpr("item_id", "item_id AS scored_id"))
-        views = (
-            self.log.where("user_id IS NOT NULL")
-            .join(scored, "item_id", "left")
-            .groupBy("user_id", "scored_id")
-            .agg(F.count("item_id").alias("views"))
-        )
+        known = self.log.where("user_id IS NOT NULL")
+        viewed = "bigint(item_id IS NOT NULL) AS views"
+        views = known.join(scored, "item_id", "left").selectExpr("user_id", "scored_id", viewed)
+        # Most pairs occur once, so folding them before the shuffle would fill memory for nothing, except for busy users.
+        if busy := skew.find_hot_keys(known, ["user_id"]):
+            theirs, others = busy.split(views)
+            views = others.union(_folded(theirs))
+        n_tasks = max(n_tasks, limits.task_count(known.sparkSession, busy.n_other_rows, limits.ROWS_PER_TASK))
         users = (
-            views.repartition(n_tasks, "user_id")
+            _folded(views.repartition(n_tasks, "user_id"))
             .groupBy("user_id")
             .agg(
                 F.expr("sum(views) > 0 AS has_history"),

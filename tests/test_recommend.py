@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from matinee import limits
 from matinee.config import RecommenderConfig
 from matinee.functions.scores import dot
 from matinee.kernels.rules import BlendRule, FactorRule, TextRule
@@ -242,3 +243,13 @@ def test_a_long_dot_product_stays_out_of_whole_stage_code_generation(spark, caps
     products.explain()
     plan = capsys.readouterr().out
     assert "*(" in plan and not any("*(" in line for line in plan.splitlines() if "AS product" in line)
+
+
+def test_histories_are_packed_in_tasks_that_do_not_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 200)
+    log = spark.range(2400).selectExpr("id div 4 AS user_id", "element_at(array(1L, 1L, 7L, NULL), int(id % 4 + 1))")
+    packed = Users(log.toDF("user_id", "item_id")).packed(None, spark.range(3).toDF("item_id"), n_tasks=1)
+    assert len(shuffled_columns(packed)) == 1
+    found = rows(packed.selectExpr("user_id", "has_history", "history", "spark_partition_id()"))
+    assert [row[:3] for row in found] == [(user, True, [(1, 2)]) for user in range(600)]
+    assert np.bincount([row[3] for row in found]).max() < 100
