@@ -149,12 +149,17 @@ def _write_runs(
     quality = {}
     if models:
         scored = store(_predict(drawn, models)).withColumn("train_method", F.lit(method))
+        # Runs that shift nothing share their model and their labelled test rows, so the first is measured for all.
+        unshifted = [cell for cell, shift in enumerate(models) if shift.shift_type == "none" or shift.severity == 0]
+        distinct = scored.where(~F.col("cell").isin(unshifted[1:]))
         summaries, _ = in_parallel(
             spark,
-            lambda: summarize_runs(scored, ["cell"]).select("cell", *_METRICS).collect(),
+            lambda: summarize_runs(distinct, ["cell"]).select("cell", *_METRICS).collect(),
             lambda: write_predictions(name_cells(scored, list(models)), output, RUN_KEY),
         )
-        quality = {list(models)[cell]: metrics for cell, *metrics in summaries}
+        by_cell = {cell: metrics for cell, *metrics in summaries}
+        by_cell |= {cell: by_cell.get(unshifted[0], ()) for cell in unshifted}
+        quality = {list(models)[cell]: metrics for cell, metrics in by_cell.items()}
     rows = [
         (method, shift.shift_type, shift.severity_pct, cell.n_train, cell.n_test, *quality.get(shift, ()))
         for shift, cell in moments.items()

@@ -2,7 +2,8 @@
 
 A pass over the data is one aggregation that returns the loss, gradient and Hessian of every cell's
 current model. With a handful of features, Newton's method is exact after about six passes, where a
-first-order solver takes dozens for each model separately.
+first-order solver takes dozens for each model separately. The rows are derived and packed into
+arrays once per fit, so a pass does nothing but the arithmetic.
 """
 
 from collections.abc import Callable, Generator, Mapping
@@ -10,10 +11,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.classification import MAX_LOSS, sigmoid
+from matinee.kernels.logistic import PACKS_SCHEMA, SUMS_SCHEMA, newton_sums, pack_rows
 from matinee.operators import group_weights
 from matinee.operators.group_weights import ArrayWeights, Averages, Request, TableWeights, Update
 from matinee.operators.study import Scaler, per_cell, sql_double, symmetric
@@ -100,13 +103,31 @@ def fit_logistic(
     loss. The model is fitted ``n_fits`` times, and the shares are updated with ``eta`` after each.
     There may be any number of groups; too many for one process cost a pass for each update.
     """
-    rows = rows.selectExpr("*", f"double({label}) AS _y", f"{weight} AS _w", f"{group or '0L'} AS _group")
-    measure = partial(_group_means, rows, problems)
-    weights = ArrayWeights(rows.sparkSession, measure, eta)
-    n_groups = rows.select("cell", "_group").distinct().count() if group and problems else len(problems)
-    if n_groups > group_weights.MAX_GROUPS:
-        size = len(next(iter(problems.values())).start)
-        weights = TableWeights(measure, eta, n_means=2 + size + size * (size + 1) // 2)
+    if not problems:
+        return {}
+    features = next(iter(problems.values())).scaler.features
+    numbers = {"weight": weight, "y": label} | {f"x{i}": f"`{name}`" for i, name in enumerate(features)}
+    doubles = (f"double({value}) AS {name}" for name, value in numbers.items())
+    rows = rows.where(F.col("cell").isin(*problems)).selectExpr("int(cell)", f"{group or '0L'} AS group", *doubles)
+    group_type, size = dict(rows.dtypes)["group"], len(features) + 1
+    packs = rows.mapInArrow(pack_rows, PACKS_SCHEMA.format(group_type)).persist(StorageLevel.DISK_ONLY)
+    try:
+        measure, runs = partial(_group_means, packs, problems), packs.select(F.inline(F.arrays_zip("cells", "groups")))
+        weights = ArrayWeights(rows.sparkSession, measure, eta)
+        if (runs.distinct().count() if group else len(problems)) > group_weights.MAX_GROUPS:
+            weights = TableWeights(measure, eta, _n_means(size))
+        return _solve(problems, weights, l2, n_fits)
+    finally:
+        packs.unpersist()
+
+
+def _n_means(size: int) -> int:
+    return 2 + size + size * (size + 1) // 2
+
+
+def _solve(
+    problems: Mapping[int, Problem], weights: ArrayWeights | TableWeights, l2: float, n_fits: int
+) -> dict[int, Fit]:
     solvers = {cell: _newton(problem, l2, n_fits) for cell, problem in problems.items()}
     requests, fits = {cell: next(solver) for cell, solver in solvers.items()}, {}
     for _ in range((MAX_PASSES_PER_FIT + len(problems)) * n_fits):
@@ -151,33 +172,17 @@ def _newton(problem: Problem, l2: float, n_fits: int) -> Generator[Request, Aver
     return LinearModel(problem.scaler, intercept, tuple(coefficients))
 
 
-def _group_means(rows: DataFrame, problems: Mapping[int, Problem], points: Mapping[int, np.ndarray]) -> DataFrame:
+def _group_means(packs: DataFrame, problems: Mapping[int, Problem], points: Mapping[int, np.ndarray]) -> DataFrame:
     """Each group's mean loss, that loss capped as in the reports, and its gradient and upper Hessian."""
-    features = next(iter(problems.values())).scaler.features
-    size = len(features) + 1
     models = {
-        cell: [*problems[cell].to_centred() @ point, *problems[cell].scaler.means]
+        cell: np.append(problems[cell].to_centred() @ point, problems[cell].scaler.means)
         for cell, point in points.items()
     }
-    x = ["1D", *(f"_x{i}" for i in range(1, size))]
-    sums = [
-        "_w * _loss",
-        f"_w * least(_loss, {sql_double(MAX_LOSS)})",
-        *(f"_slope * {value}" for value in x),
-        *(f"_curvature * {x[i]} * {x[j]}" for i, j in zip(*np.triu_indices(size))),
-    ]
+    schema = SUMS_SCHEMA.format(packs.schema["groups"].dataType.elementType.simpleString())
+    totals = ", ".join(f"sum(sums[{i + 1}])" for i in range(_n_means(len(next(iter(points.values()))))))
     return (
-        rows.withColumn("_model", per_cell(models))
-        .where("_model IS NOT NULL")
-        .selectExpr("*", *(f"`{name}` - _model[{size + i}] AS {x[i + 1]}" for i, name in enumerate(features)))
-        .selectExpr("*", " + ".join(f"_model[{i}] * {value}" for i, value in enumerate(x)) + " AS _logit")
-        .selectExpr("*", "1 / (1 + exp(-_logit)) AS _p")
-        .selectExpr(
-            "*",
-            "_w * (_p - _y) AS _slope",
-            "_w * _p * (1 - _p) AS _curvature",
-            "greatest(_logit, 0) - _y * _logit - ln(greatest(_p, 1 - _p)) AS _loss",
-        )
-        .groupBy("cell", F.col("_group").alias("group"))
-        .agg(F.expr("array({}) AS means".format(", ".join(f"try_divide(sum({term}), sum(_w))" for term in sums))))
+        packs.mapInArrow(lambda batches: newton_sums(batches, models, MAX_LOSS), schema)
+        .groupBy("cell", "group")
+        .agg(F.expr(f"array({totals}) AS totals"), F.expr("sum(sums[0]) AS weight"))
+        .selectExpr("cell", "group", "transform(totals, total -> try_divide(total, weight)) AS means")
     )

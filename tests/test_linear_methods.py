@@ -1,5 +1,7 @@
 """Shifted splits and the four linear methods, against direct NumPy solutions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -142,3 +144,16 @@ def test_worst_group_table(spark, tiny_tables, direct_on_tables):
     expected |= {("group_weight", str(group)): weight for group, weight in weights.items()}
     found = {(kind, term): value for kind, term, value in queries.fit_group_dro(spark, tiny_tables).collect()}
     assert found == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_rows_are_derived_once_for_all_passes_of_a_fit(spark, study):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    fit = only(robust.fit_group_dro(replace(study, rows=study.rows.mapInArrow(counted, study.rows.schema))))
+    assert n_read.value == study.rows.count()
+    np.testing.assert_allclose(fit.model.parameters, only(robust.fit_group_dro(study)).model.parameters, atol=1e-9)
